@@ -13,6 +13,9 @@ _INTEGER = r"[+-]?[0-9]++"
 _ID_LIST = r"[-+0-9,]*+"
 _NUMBER = r"\s*[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\s*"
 
+# A line of two integers with up to this many bytes has no room for 19 digits in either.
+_TOO_SHORT_TO_OVERFLOW = 20
+
 
 def is_blank(line: Column) -> Column:
     """Whether a line is empty or holds only spaces and tabs."""
@@ -24,13 +27,16 @@ def field(line: Column, position: int, separator: str = ",") -> Column:
     return F.split_part(line, F.lit(separator), F.lit(position))
 
 
-def is_integer(text: Column) -> Column:
-    return text.rlike(rf"^{_INTEGER}\z") & text.try_cast("long").isNotNull()
+def first_two_fields(line: Column) -> tuple[Column, Column]:
+    """The first two fields of a line that has a comma, without splitting the rest."""
+    return F.substring_index(line, ",", 1), F.substring_index(F.substring_index(line, ",", 2), ",", -1)
 
 
 def is_pair_line(line: Column) -> Column:
     """Whether the first two comma-separated fields are integers. Further fields are ignored."""
-    return is_integer(field(line, 1)) & is_integer(field(line, 2))
+    first, second = (text.try_cast("long").isNotNull() for text in first_two_fields(line))
+    in_range = (F.octet_length(line) <= _TOO_SHORT_TO_OVERFLOW) | (first & second)
+    return line.rlike(rf"^{_INTEGER},{_INTEGER}(?:,|\z)") & in_range
 
 
 def id_list(text: Column) -> Column:
@@ -48,7 +54,7 @@ def is_search_state_line(line: Column) -> Column:
     return (
         line.rlike(rf"^{_INTEGER}:{_ID_LIST}:[0-9]++\z")
         & _starts_with_readable_ids(line)
-        & is_integer(field(line, 3, ":"))
+        & field(line, 3, ":").try_cast("long").isNotNull()
     )
 
 

@@ -37,6 +37,9 @@ def estimate_hop_plot(edges: DataFrame, max_hops: int, precision: int = 10) -> D
 
 def _merge_along_edges(edges: DataFrame, hops: int, precision: int) -> tuple[DataFrame, list[int]]:
     """Every vertex's estimated ``size`` after the last hop, and the sum of sizes after each."""
+    # A sketch that was filled item by item gives an estimate that depends on the items' order.
+    # Merged with itself, it is estimated from its registers alone.
+    size = F.hll_sketch_estimate(F.hll_union("sketch", "sketch"))
     with Graph(edges) as graph:
         own = graph.vertices.groupBy("id").agg(F.hll_sketch_agg("id", precision).alias("sketch"))
         state = materialize(own.withColumn("size", F.lit(1).cast("long")))
@@ -47,7 +50,7 @@ def _merge_along_edges(edges: DataFrame, hops: int, precision: int) -> tuple[Dat
                 sent.unionByName(state.df.select("id", "sketch"))
                 .groupBy("id")
                 .agg(F.hll_union_agg("sketch").alias("sketch"))
-                .withColumn("size", F.hll_sketch_estimate("sketch"))
+                .withColumn("size", size)
             )
             state = state.succeeded_by(merged, pairs=total("size"))
             totals.append(state.metrics["pairs"])

@@ -46,12 +46,6 @@ class Folder:
         names = (entry.getPath().getName() for entry in entries if entry.isDirectory())
         return sorted(name for name in names if not name.startswith((".", "_")))
 
-    def signature(self) -> str:
-        """Text that changes when files are added, removed or resized."""
-        summary = self._fs.getContentSummary(self._path)
-        modified = self._fs.getFileStatus(self._path).getModificationTime()
-        return f"{self.path} files={summary.getFileCount()} bytes={summary.getLength()} at={modified}"
-
     def write_text(self, name: str, text: str) -> None:
         """Create a small file inside this folder. An existing file is never replaced."""
         stream = self._fs.create((self / name)._path, False)

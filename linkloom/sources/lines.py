@@ -8,22 +8,35 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from linkloom.functions import parsing
 from linkloom.functions.formatting import UNREACHED
 from linkloom.functions.parsing import field
 
 LINE = "line_text"
+EDGE_SCHEMA = StructType().add("src", "long").add("dst", "long")
+COUNT_SCHEMA = StructType().add("id", "long").add("followers", "long")
+
+
+def parse_pairs(lines: DataFrame, schema: StructType, strict: bool = False) -> DataFrame:
+    """Lines that begin with two integers, as the two columns of ``schema``."""
+    line = F.col(LINE)
+    columns = {
+        column.name: text.try_cast(column.dataType)
+        for column, text in zip(schema, parsing.first_two_fields(line), strict=True)
+    }
+    return _parse(lines, parsing.is_pair_line(line), strict, **columns)
 
 
 def parse_edges(lines: DataFrame, strict: bool = False) -> DataFrame:
     """``follower,followee`` lines as ``src`` and ``dst``."""
-    return _parse_pairs(lines, "src", "dst", strict)
+    return parse_pairs(lines, EDGE_SCHEMA, strict)
 
 
 def parse_counts(lines: DataFrame, strict: bool = False) -> DataFrame:
     """``id,count`` lines as ``id`` and ``followers``."""
-    return _parse_pairs(lines, "id", "followers", strict)
+    return parse_pairs(lines, COUNT_SCHEMA, strict)
 
 
 def parse_text_edges(lines: DataFrame, strict: bool = False) -> DataFrame:
@@ -74,22 +87,12 @@ def bad_edge_lines(lines: DataFrame) -> DataFrame:
     return classified.where(~F.col("status").isin("ok", "blank")).drop("src", "dst")
 
 
-def checked(valid: Column, line: Column, strict: bool) -> Column:
-    """A filter for valid lines. Being a filter, its check cannot be pruned away with a column."""
-    if not strict:
-        return valid
-    failure = F.raise_error(F.concat(F.lit("unreadable line: "), line))
-    return F.when(valid, True).when(parsing.is_blank(line), False).otherwise(failure)
-
-
 def _parse(lines: DataFrame, valid: Column, strict: bool, **columns: Column) -> DataFrame:
-    return lines.where(checked(valid, F.col(LINE), strict)).withColumns(columns).drop(LINE)
-
-
-def _parse_pairs(lines: DataFrame, first: str, second: str, strict: bool) -> DataFrame:
-    line = F.col(LINE)
-    columns = {first: field(line, 1).try_cast("long"), second: field(line, 2).try_cast("long")}
-    return _parse(lines, parsing.is_pair_line(line), strict, **columns)
+    if strict:
+        # The check is part of the filter, so it cannot be pruned away with an unused column.
+        failure = F.raise_error(F.concat(F.lit("unreadable line: "), LINE))
+        valid = F.when(valid, True).when(parsing.is_blank(F.col(LINE)), False).otherwise(failure)
+    return lines.where(valid).withColumns(columns).drop(LINE)
 
 
 def _adjacency_columns() -> dict[str, Column]:

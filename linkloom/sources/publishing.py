@@ -50,8 +50,11 @@ class Publisher:
 
 def run_digest(spark: SparkSession, job: str, inputs: Sequence[str], **settings: object) -> str:
     """Text that is equal for runs of one job over unchanged inputs with the same settings."""
-    signatures = [existing_folder(spark, path).signature() for path in inputs]
-    recipe = repr((job, signatures, sorted(settings.items())))
+    paths = [existing_folder(spark, path).path for path in inputs]
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(paths)
+    # Only the listing is read, not the content of the files.
+    [(listing,)] = files.selectExpr("bit_xor(xxhash64(path, length, modificationTime))").collect()
+    recipe = repr((job, paths, listing, sorted(settings.items())))
     return hashlib.blake2b(recipe.encode(), digest_size=16).hexdigest()
 
 

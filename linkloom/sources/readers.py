@@ -6,25 +6,29 @@ Unreadable lines are skipped, or fail the job when ``strict``. Blank lines never
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from linkloom.functions.parsing import is_integer
 from linkloom.sources import lines
 from linkloom.sources.folders import Folder
 
-# The fields are declared as text because the CSV source's own number parsing accepts digits of
-# any script and does not look at columns that a query leaves unused.
-PAIR_SCHEMA = "first string, second string"
-
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """Every line as ``line_text``."""
     return spark.read.text(path).withColumnRenamed("value", lines.LINE)
 
 
+def read_csv_pairs(spark: SparkSession, path: str, schema: StructType, strict: bool) -> DataFrame:
+    """Headerless CSV files whose first two fields are the integer columns that ``schema`` declares.
+
+    Spark's CSV source does not fit: it accepts digits of any script, does not check columns that a
+    query leaves unused, and aborts on a line with very many fields.
+    """
+    return lines.parse_pairs(read_lines(spark, path), schema, strict)
+
+
 def read_edges(spark: SparkSession, path: str, strict: bool = False) -> DataFrame:
     """``follower,followee`` or ``start,end`` CSV files as ``src`` and ``dst``."""
-    return _read_pairs(spark, path, strict).toDF("src", "dst")
+    return read_csv_pairs(spark, path, lines.EDGE_SCHEMA, strict)
 
 
 def read_text_edges(spark: SparkSession, path: str, strict: bool = False) -> DataFrame:
@@ -34,7 +38,7 @@ def read_text_edges(spark: SparkSession, path: str, strict: bool = False) -> Dat
 
 def read_counts(spark: SparkSession, path: str, strict: bool = False) -> DataFrame:
     """``id,count`` CSV files as ``id`` and ``followers``."""
-    return _read_pairs(spark, path, strict).toDF("id", "followers")
+    return read_csv_pairs(spark, path, lines.COUNT_SCHEMA, strict)
 
 
 def read_adjacency(spark: SparkSession, path: str, strict: bool = False) -> DataFrame:
@@ -56,11 +60,3 @@ def read_distances(spark: SparkSession, path: str) -> DataFrame:
 def read_centroids(spark: SparkSession, path: str, strict: bool = False) -> DataFrame:
     """All ``centroid,error`` files of one saved model as ``centroid`` and ``mse``."""
     return lines.parse_centroids(read_lines(spark, path), strict)
-
-
-def _read_pairs(spark: SparkSession, path: str, strict: bool) -> DataFrame:
-    fields = spark.read.schema(PAIR_SCHEMA).csv(path, quote="", mode="PERMISSIVE").fillna("")
-    first, second = F.col("first"), F.col("second")
-    valid = is_integer(first) & is_integer(second)
-    readable = fields.where(lines.checked(valid, F.concat_ws(",", first, second), strict))
-    return readable.select(first.try_cast("long"), second.try_cast("long"))

@@ -1,7 +1,9 @@
-"""Comparing a DataFrame with the result of DuckDB SQL over the same warehouse folder."""
+"""Bringing results into forms that can be compared: plain values, lines, and DuckDB tables."""
 
 from __future__ import annotations
 
+from pathlib import Path
+
 import duckdb
 import numpy as np
 import pyarrow as pa
@@ -10,6 +12,29 @@ from pyspark.sql import DataFrame
 from linkloom.sources.warehouse import SCHEMAS
 
 
+def rows(df: DataFrame) -> list[tuple]:
+    """All rows in ascending order, nulls first. Times are in UTC."""
+    table = df.toArrow()
+    values = zip(*(column.to_pylist() for column in table.columns))
+    return sorted(values, key=lambda row: [(value is not None, value) for value in row])
+
+
+def by_id(df: DataFrame) -> dict:
+    """The other column, or columns, by the first one, which must be unique."""
+    listed = rows(df)
+    keyed = {key: values[0] if len(values) == 1 else tuple(values) for key, *values in listed}
+    assert len(keyed) == len(listed)
+    return keyed
+
+
+def lines_in(folder: str | Path) -> list[str]:
+    return sorted(line for part in Path(folder).glob("part-*") for line in part.read_text().split())
+
+
+def physical_plan(df: DataFrame) -> str:
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
 def connect(warehouse: str) -> duckdb.DuckDBPyConnection:
     connection = duckdb.connect()
     connection.sql("SET TimeZone = 'UTC'")
