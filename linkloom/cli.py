@@ -109,7 +109,9 @@ def main(argv: Sequence[str] | None = None) -> None:
         result.show(show, truncate=80)
 
 
-def _run(spark: SparkSession, job: Callable[..., DataFrame], arguments: dict[str, Any]) -> DataFrame:
+def _run(
+    spark: SparkSession, job: Callable[..., DataFrame], arguments: dict[str, Any]
+) -> DataFrame:
     for name, value in arguments.items():
         if name.endswith(("_folder", "_table")):
             existing_folder(spark, value)

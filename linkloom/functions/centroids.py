@@ -2,25 +2,27 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from linkloom.functions.literals import double_sql
+
 NO_TIER = -1
 
 
-def position_of_least(values: Sequence[Column]) -> Column:
-    """Position, from 0, of the smallest value; the first one wins a tie."""
-    candidates = F.array(*values).cast("array<double>")
-    return (F.array_position(candidates, F.array_min(candidates)) - 1).cast("int")
+def position_of_least(expressions: Iterable[str]) -> Column:
+    """Position, from 0, of the smallest of some SQL expressions; the first one wins a tie."""
+    candidates = f"CAST(array({', '.join(expressions)}) AS array<double>)"
+    return F.expr(f"int(array_position({candidates}, array_min({candidates})) - 1)")
 
 
-def nearest_cluster(value: Column, centroids: Sequence[float]) -> Column:
+def nearest_cluster(column: str, centroids: Sequence[float]) -> Column:
     """Position of the nearest of the ascending ``centroids``; a tie goes to the smaller one."""
-    return position_of_least([F.abs(value - float(centroid)) for centroid in centroids])
+    return position_of_least(f"abs(`{column}` - {double_sql(centroid)})" for centroid in centroids)
 
 
-def follower_tier(followers: Column, centroids: Sequence[float]) -> Column:
+def follower_tier(column: str, centroids: Sequence[float]) -> Column:
     """The cluster of a follower count. Accounts without followers are not clustered."""
-    return F.when(followers > 0, nearest_cluster(followers, centroids)).otherwise(NO_TIER)
+    return F.when(F.col(column) > 0, nearest_cluster(column, centroids)).otherwise(NO_TIER)

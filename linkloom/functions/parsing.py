@@ -29,7 +29,9 @@ def field(line: Column, position: int, separator: str = ",") -> Column:
 
 def first_two_fields(line: Column) -> tuple[Column, Column]:
     """The first two fields of a line that has a comma, without splitting the rest."""
-    return F.substring_index(line, ",", 1), F.substring_index(F.substring_index(line, ",", 2), ",", -1)
+    return F.substring_index(line, ",", 1), F.substring_index(
+        F.substring_index(line, ",", 2), ",", -1
+    )
 
 
 def is_pair_line(line: Column) -> Column:

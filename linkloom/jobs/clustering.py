@@ -47,8 +47,9 @@ def cluster_counts(
         width = small_table(spark, [(float(band_width),)], "width double")
         start = [row.centroid for row in kmeans.draw_from_bands(width, k, seed).collect()]
     publisher = Publisher(spark, "kmeans", [count_folder], k=k, start=start, strict=strict)
+    fitting = KMeans(readers.read_counts(spark, count_folder, strict), "followers", k)
     history = []
-    for model in KMeans(readers.read_counts(spark, count_folder, strict), "followers", k).fit(start):
+    for model in fitting.fit(start):
         _publish_model(spark, publisher, model, f"{output}/iteration-{model.iteration}")
         history.append(("", model))
     return models_table(spark, history).drop("model_name")
@@ -127,13 +128,17 @@ def choose_k(
 ) -> DataFrame:
     """Cluster id,count files near-optimally for each K from 2 up, and save them in OUTPUT/k-K."""
     publisher = Publisher(spark, "choose-k", [count_folder], max_k=max_k, strict=strict)
-    return save_best_tiers(readers.read_counts(spark, count_folder, strict), publisher, output, max_k)
+    return save_best_tiers(
+        readers.read_counts(spark, count_folder, strict), publisher, output, max_k
+    )
 
 
 def save_best_tiers(counts: DataFrame, publisher: Publisher, output: str, max_k: int) -> DataFrame:
     """Fit and publish the models of ``choose_k`` for rows with ``followers``."""
     fitted = tiers.best_tiers(counts, "followers", range(2, max_k + 1))
-    as_saved = fitted.selectExpr("concat('k-', k) AS model_name", "centroid", "sse / members AS mse")
+    as_saved = fitted.selectExpr(
+        "concat('k-', k) AS model_name", "centroid", "sse / members AS mse"
+    )
     for name, model in kmeans.load_models(as_saved).items():
         _publish_model(counts.sparkSession, publisher, model, f"{output}/{name}")
     return fitted

@@ -65,7 +65,9 @@ def edges_to_distances(
 ) -> DataFrame:
     """Build OUTPUT/adjacency from edge files, then search it into OUTPUT/distances."""
     build_adjacency(spark, edge_folder, f"{output}/adjacency", strict)
-    return search_distances(spark, source, f"{output}/adjacency", f"{output}/distances", strict=True)
+    return search_distances(
+        spark, source, f"{output}/adjacency", f"{output}/distances", strict=True
+    )
 
 
 def two_source_distances(
@@ -79,4 +81,6 @@ def two_source_distances(
     """Find every account's hops from each of two sources, up to a limit."""
     adjacency = readers.read_adjacency(spark, adjacency_folder, strict)
     sources = [first_source, second_source]
-    return distances.distances_side_by_side(adjacency_to_edges(adjacency), sources, max_hops, adjacency)
+    return distances.distances_side_by_side(
+        adjacency_to_edges(adjacency), sources, max_hops, adjacency
+    )

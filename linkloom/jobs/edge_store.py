@@ -39,7 +39,7 @@ class EdgeStore:
         self.table.replace("first-crawl", edges.distinct().withColumns(undated))
 
     def merge_events(self, label: str, usable: DataFrame) -> None:
-        """Merge a batch of usable events. It costs a write of the batch, not a read of the table."""
+        """Merge a batch of usable events. Only the batch is written; the table is not read."""
         self.table.upsert(label, events.last_events(usable))
 
     def override(self, label: str, pairs: DataFrame) -> None:
@@ -52,7 +52,7 @@ class EdgeStore:
         return self.table.read(version).where("following").select("src", "dst")
 
     def dated_edges(self) -> DataFrame:
-        """The edges as ``follower``, ``followee`` and ``last_followed_at`` (null without events)."""
+        """The edges as ``follower``, ``followee`` and ``last_followed_at``, if an event says."""
         present = self.table.read().where("following").select("src", "dst", "event_time")
         return present.toDF("follower", "followee", "last_followed_at")
 

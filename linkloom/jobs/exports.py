@@ -53,7 +53,7 @@ def publish_influence(
     table = influence_table(spark, output)
     if not table.has(label):
         edges = materialize(simple_edges(read_edge_table(spark, edges_table))).df
-        figures = triangles_per_account(edges).join(pagerank(edges, iterations).ranks, "id")
+        figures = triangles_per_account(edges).join(pagerank(edges, iterations), "id")
         named = figures.withColumnsRenamed({"id": "account_id", "rank": "pagerank"})
         listed = read_table(spark, accounts_table, "accounts").join(named, "account_id", "left")
         table.replace(label, listed.fillna(0, ["followers", "followees", "mutuals", "triangles"]))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from linkloom.functions.aggregates import peak
 from linkloom.plans.joins import lookup_join
 from linkloom.plans.lineage import materialize
 from linkloom.sources import lines
@@ -49,11 +50,13 @@ def gate_edge_files(spark: SparkSession, lines_table: str, output: str) -> DataF
     )
 
     def write(folder: str) -> None:
-        report = materialize(verdicts)
+        report = materialize(verdicts, widest_value=peak(F.octet_length("file_name")))
         report.df.write.parquet(f"{folder}/report")
         accepted = report.df.where("accepted").select("file_name")
         edges = classified.where(status == "ok").select("file_name", "line_id", "src", "dst")
-        passed = lookup_join(edges, accepted, "file_name", report.rows, "left_semi")
+        passed = lookup_join(
+            edges, accepted, "file_name", report.rows, "left_semi", **report.metrics
+        )
         passed.select("src", "dst").withColumnsRenamed(_AS_STORED).write.parquet(f"{folder}/edges")
 
     publisher.publish(output, write)

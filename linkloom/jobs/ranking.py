@@ -11,7 +11,7 @@ from linkloom.sources.readers import read_edges
 
 def rank_chains(spark: SparkSession, k: int) -> DataFrame:
     """Generate k chains of k vertices, rank them for k iterations and list them by rank."""
-    return all_places(pagerank(chain_graph(spark, k), k, sink_id=CHAIN_SINK).ranks).orderBy("place")
+    return all_places(pagerank(chain_graph(spark, k), k, sink_id=CHAIN_SINK)).orderBy("place")
 
 
 def rank_accounts(
@@ -23,5 +23,5 @@ def rank_accounts(
     strict: bool = False,
 ) -> DataFrame:
     """Rank the accounts of edge files and list them by rank."""
-    ranking = pagerank(read_edges(spark, edge_folder, strict), iterations, damping, sink_id)
-    return all_places(ranking.ranks).orderBy("place")
+    ranks = pagerank(read_edges(spark, edge_folder, strict), iterations, damping, sink_id)
+    return all_places(ranks).orderBy("place")

@@ -43,7 +43,7 @@ def reflected_version(derived: StoredTable) -> int:
 
 
 def catch_up_counts(edges: EdgeStore, counts: StoredTable) -> DataFrame:
-    """Update, insert and delete counts. Returns the followers each ``id`` ``gained`` and ``lost``."""
+    """Update, insert and delete counts. Returns what each ``id`` ``gained`` and ``lost``."""
     label = label_for(edges.table)
     if not counts.version:
         counts.replace(label, follower_counts(edges.edges()))
@@ -106,6 +106,6 @@ def refresh_ranks(
     label, saved = label_for(edges.table), table.read()
     if not table.has(label):
         start, iterations = (saved, later_iterations) if table.version else (None, first_iterations)
-        table.replace(label, pagerank(materialize(edges.edges()).df, iterations, start=start).ranks)
+        table.replace(label, pagerank(materialize(edges.edges()).df, iterations, start=start))
     both = table.read().join(saved.toDF("id", "saved_rank"), "id", "left")
     return both.select("id", "saved_rank", "rank")

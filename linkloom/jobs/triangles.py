@@ -1,4 +1,4 @@
-"""Two-hop paths and triangles from edge files. ``max_id`` keeps only edges with both ids below it."""
+"""Two-hop paths and triangles from edge files. ``max_id`` keeps edges with both ids below it."""
 
 from __future__ import annotations
 

@@ -40,9 +40,9 @@ def neighbor_pages(edges: DataFrame, page_size: int) -> DataFrame:
         single = lookup_join(paged, long.df, "src", long.rows, "left_anti")
         several = lookup_join(count_copies(edges), long.df, "src", long.rows, "left_semi")
         paged = single.unionByName(_number_pages(several, page_size))
-    return paged.groupBy(F.col("src").alias("id"), "page_no").agg(
-        F.sort_array(F.collect_list("dst")).alias("neighbors")
-    )
+    # Lists gain nothing from being combined before the shuffle, so the rows move first.
+    pages = paged.repartition("src", "page_no").groupBy(F.col("src").alias("id"), "page_no")
+    return pages.agg(F.sort_array(F.collect_list("dst")).alias("neighbors"))
 
 
 def adjacency_to_edges(adjacency: DataFrame) -> DataFrame:

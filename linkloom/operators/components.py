@@ -13,11 +13,13 @@ from linkloom.operators.distances import in_both_directions
 from linkloom.operators.edges import both_ways, simple_edges, vertices, without_loops
 from linkloom.operators.graph import Graph
 from linkloom.operators.search import spread
-from linkloom.plans.joins import lookup_join
+from linkloom.plans.joins import lookup_both_ends, lookup_join
 from linkloom.plans.lineage import Snapshot, materialize
 from linkloom.plans.rows import small_table
 
-DIAMETER_SCHEMA = "component_size long, from_id long, to_id long, lower_bound long, upper_bound long"
+DIAMETER_SCHEMA = (
+    "component_size long, from_id long, to_id long, lower_bound long, upper_bound long"
+)
 
 
 def weak_components(edges: DataFrame) -> DataFrame:
@@ -27,19 +29,16 @@ def weak_components(edges: DataFrame) -> DataFrame:
     renamed to the smallest hash among itself and its neighbours, which merges vertices and shrinks
     the graph by a constant factor. Passes grow with the logarithm of its size, not its diameter.
     """
+    smallest = F.min(F.least(shuffled_id("src"), shuffled_id("dst"))).alias("name")
+    remaining = materialize(edges.select("src", "dst").distinct())
     renamings: list[Snapshot] = []
-    remaining, stored = edges.select("src", "dst").distinct(), None
-    while stored is None or stored.rows:
-        smallest = F.min(F.least(shuffled_id("src"), shuffled_id("dst"))).alias("name")
-        names = materialize(both_ways(remaining).groupBy(F.col("src").alias("id")).agg(smallest))
+    while remaining.rows or not renamings:
+        names = materialize(both_ways(remaining.df).groupBy(F.col("src").alias("id")).agg(smallest))
         renamings.append(names)
-        contracted = simple_edges(
-            _at_both_ends(remaining, names).selectExpr(
-                "least(src_name, dst_name) AS src", "greatest(src_name, dst_name) AS dst"
-            )
+        renamed = lookup_both_ends(remaining.df, names.df, names.rows).selectExpr(
+            "least(src_name, dst_name) AS src", "greatest(src_name, dst_name) AS dst"
         )
-        stored = stored.succeeded_by(contracted) if stored else materialize(contracted)
-        remaining = stored.df
+        remaining = remaining.succeeded_by(simple_edges(renamed))
 
     # Names are unique only within a pass, so a component is known by its last name and pass.
     final = renamings[-1].df.withColumn("depth", F.lit(len(renamings) - 1))
@@ -78,7 +77,7 @@ def strong_components(edges: DataFrame) -> DataFrame:
             )
         )
         found.append(labels.df.where("above = below").selectExpr("id", "above AS label"))
-        undecided = _at_both_ends(remaining.df, labels).where(
+        undecided = lookup_both_ends(remaining.df, labels.df, labels.rows).where(
             "src_above <=> dst_above AND src_below <=> dst_below"
             " AND (src_above = src_below) IS NOT TRUE"
         )
@@ -118,19 +117,11 @@ def _farthest(graph: Graph, source: int) -> tuple[int, Row]:
     return reached.rows, farthest
 
 
-def _at_both_ends(edges: DataFrame, per_vertex: Snapshot) -> DataFrame:
-    """The edges with both ends in ``per_vertex``, and its columns as ``src_*`` and ``dst_*``."""
-    values = per_vertex.df.columns[1:]
-    for end in ("src", "dst"):
-        named = per_vertex.df.toDF(end, *(f"{end}_{value}" for value in values))
-        edges = lookup_join(edges, named, end, per_vertex.rows)
-    return edges
-
-
 def _without_dead_ends(edges: DataFrame) -> Snapshot:
     """Drop the vertices that lack followers or followees; they cannot lie on a cycle."""
     passable = materialize(degrees(edges).where("in_degree > 0 AND out_degree > 0").select("id"))
-    return passable.succeeded_by(_at_both_ends(edges, passable).select("src", "dst"))
+    between = lookup_both_ends(edges, passable.df, passable.rows)
+    return passable.succeeded_by(between.select("src", "dst"))
 
 
 def _describe_groups(members: DataFrame, group: list[str]) -> DataFrame:

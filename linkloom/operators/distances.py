@@ -14,7 +14,7 @@ from linkloom.operators.degrees import follower_counts
 from linkloom.operators.edges import both_ways
 from linkloom.operators.graph import Graph
 from linkloom.operators.search import spread
-from linkloom.plans.joins import lookup_join
+from linkloom.plans.joins import lookup_both_ends, lookup_join
 from linkloom.plans.lineage import materialize
 
 
@@ -58,7 +58,7 @@ def distances_side_by_side(
     max_hops: int | None = 10,
     extra_vertices: DataFrame | None = None,
 ) -> DataFrame:
-    """Every vertex's distances from a few sources, as the columns ``dist1``, ``dist2`` and so on."""
+    """Every vertex's distances from a few sources, as ``dist1``, ``dist2`` and so on."""
     with Graph(edges, extra_vertices) as graph:
         seeds = _own_lane(graph.vertices.where(F.col("id").isin(*sources)))
         reached = spread(graph, seeds, ["source_id"], max_hops=max_hops)
@@ -92,7 +92,9 @@ def shortest_routes(edges: DataFrame, sources: DataFrame) -> DataFrame:
             {"parent_id": F.lit(None).cast(edges.schema["src"].dataType), "route": F.array("id")}
         )
         route = F.array_append(F.min_by("route", "src"), F.col("dst"))
-        reached = spread(graph, seeds, carry=[F.min("src").alias("parent_id"), route.alias("route")])
+        reached = spread(
+            graph, seeds, carry=[F.min("src").alias("parent_id"), route.alias("route")]
+        )
     return reached.df
 
 
@@ -105,7 +107,7 @@ def frontier_sizes(distances: DataFrame) -> DataFrame:
 
 
 def diameter_lower_bound(distances: DataFrame) -> DataFrame:
-    """One row: the largest value of each ``distN`` as ``farthestN``, and the largest of them all."""
+    """One row: the largest value of each ``distN`` as ``farthestN``, and the largest of all."""
     columns = [column for column in distances.columns if column != "id"]
     farthest = distances.agg(*(F.max(c).alias(c.replace("dist", "farthest")) for c in columns))
     return farthest.withColumn("diameter_bound", F.array_max(F.array(*farthest.columns)))
@@ -125,7 +127,8 @@ def bow_tie_regions(edges: DataFrame) -> DataFrame:
             F.expr("min(dist) FILTER (WHERE backward) AS hops_to_centre"),
         )
     )
-    downstream, upstream = F.col("hops_from_centre").isNotNull(), F.col("hops_to_centre").isNotNull()
+    downstream = F.col("hops_from_centre").isNotNull()
+    upstream = F.col("hops_to_centre").isNotNull()
     region = F.when(downstream & upstream, "core").when(upstream, "upstream")
     return hops.withColumn("region", region.when(downstream, "downstream").otherwise("other"))
 
@@ -156,10 +159,7 @@ def refresh_distances(edges: DataFrame, before: DataFrame, changes: DataFrame) -
     to the nearest such change still hold, and the search goes on from there.
     """
     known = materialize(before.where("dist IS NOT NULL"))
-    placed = changes
-    for end, how in (("src", "inner"), ("dst", "left")):
-        ends = known.df.selectExpr(f"id AS {end}", f"dist AS {end}_dist")
-        placed = lookup_join(placed, ends, end, known.rows, how)
+    placed = lookup_both_ends(changes, known.df, known.rows, "left")
     shortcut = F.expr("change > 0 AND (dst_dist IS NULL OR dst_dist > src_dist + 1)")
     cut = F.expr("change < 0 AND dst_dist = src_dist + 1")
     sound_up_to = placed.where(shortcut | cut).agg(F.min("src_dist")).first()[0]

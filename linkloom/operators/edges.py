@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+CHAIN_SINK = 0
+
 
 def filter_max_id(edges: DataFrame, max_id: int | None) -> DataFrame:
     """Edges whose two ids are both strictly below ``max_id``; all edges if it is ``None``."""
@@ -62,16 +64,13 @@ def mutual_follows(edges: DataFrame) -> DataFrame:
 
 
 def reconcile_vertices(edges: DataFrame, listed: DataFrame) -> DataFrame:
-    """Each id's ``status``: ``linked``, ``unlisted`` (only in edges) or ``isolated`` (only listed)."""
+    """Each id's ``status``: ``linked``, ``unlisted``, or ``isolated`` if it has no edge."""
     ends = edges.select(F.explode(F.array("src", "dst")).alias("id"), F.lit(False).alias("listed"))
     seen = ends.unionByName(listed.select("id", F.lit(True).alias("listed")))
     status = F.when(F.bool_and("listed"), "isolated").when(F.bool_or("listed"), "linked")
     return seen.groupBy("id").agg(status.otherwise("unlisted").alias("status"))
 
 
-CHAIN_SINK = 0
-
-
 def chain_graph(spark: SparkSession, k: int) -> DataFrame:
     """``k`` chains of ``k`` vertices, numbered from 1. Each chain ends in ``CHAIN_SINK``."""
     if k < 0:

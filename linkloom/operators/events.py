@@ -65,7 +65,9 @@ def follow_spells(edges: DataFrame, events: DataFrame) -> DataFrame:
     pair = ["src", "dst"]
     log = materialize(events.distinct()).df
     stored = materialize(edges.join(log.select(*pair).distinct(), pair, "left_semi"))
-    marked = lookup_join(log, stored.df.withColumn("stored", F.lit(True)), pair, stored.rows, "left")
+    marked = lookup_join(
+        log, stored.df.withColumn("stored", F.lit(True)), pair, stored.rows, "left"
+    )
     following, was_stored = F.col("following"), F.col("stored").isNotNull()
     switches = (
         Ordered.of(marked, pair, EVENT_ORDER)
@@ -74,7 +76,9 @@ def follow_spells(edges: DataFrame, events: DataFrame) -> DataFrame:
         .sum_before(opened=following.cast("int"))
     )
     spell_no = was_stored.cast("int") + F.col("opened") + following.cast("int")
-    ends = switches.df.select(*pair, spell_no.cast("int").alias("spell_no"), following, "event_time")
+    ends = switches.df.select(
+        *pair, spell_no.cast("int").alias("spell_no"), following, "event_time"
+    )
     return (
         ends.unionByName(edges.withColumn("spell_no", F.lit(1)), allowMissingColumns=True)
         .groupBy(*pair, "spell_no")
@@ -93,7 +97,9 @@ def follow_bursts(follows: DataFrame, gap: timedelta, min_follows: int) -> DataF
     """
     slotted = materialize(follows.withColumn("slot", time_slot("event_time", gap))).df
     slots = slotted.groupBy("src", "slot").agg(
-        F.min("event_time").alias("first"), F.max("event_time").alias("last"), F.count("*").alias("n")
+        F.min("event_time").alias("first"),
+        F.max("event_time").alias("last"),
+        F.count("*").alias("n"),
     )
     in_order = Window.partitionBy("src").orderBy("slot")
     continues = F.col("first") <= F.lag("last").over(in_order) + F.lit(gap)

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from linkloom.functions.aggregates import peak, total
 from linkloom.operators.degrees import degrees
@@ -21,23 +20,28 @@ class Graph:
 
     Columns of ``edges`` besides ``src`` and ``dst`` are ``layers``: they divide the edges into
     graphs on the same vertices that are traversed side by side, such as the two directions.
+    ``message_weight`` makes partitions smaller for messages that are larger than a few numbers.
     """
 
-    def __init__(self, edges: DataFrame, extra_vertices: DataFrame | None = None) -> None:
+    def __init__(
+        self, edges: DataFrame, extra_vertices: DataFrame | None = None, message_weight: float = 1
+    ) -> None:
         counted = materialize(
-            degrees(edges, extra_vertices), edges=total("out_degree"), widest=peak("out_degree")
+            degrees(edges, extra_vertices), total=total("out_degree"), peak=peak("out_degree")
         )
         self.degrees = counted.df
         self.vertex_count = counted.rows
         self.layers = [column for column in edges.columns if column not in ("src", "dst")]
         load = counted.df.selectExpr("id AS src", "out_degree AS left_rows", "1 AS right_rows")
-        self._split = KeySplit(load, ["src"], counted.metrics["edges"], counted.metrics["widest"])
+        self._split = KeySplit(load, ["src"], **counted.metrics, row_weight=message_weight)
         self._keys = ["src", *self.layers, *self._split.salt]
-        self._edges = (
-            self._split.left(count_copies(edges))
-            .repartition(self._split.tasks, *self._keys)
-            .sortWithinPartitions(*self._keys)
-        )
+        # Copies of one edge all go to the same task, so next to hubs they are merged beforehand.
+        # Otherwise they are merged where they land, which takes no shuffle of its own.
+        if self._split.salt:
+            placed = self._split.left(count_copies(edges), self.layers)
+        else:
+            placed = count_copies(self._split.left(edges, self.layers))
+        self._edges = placed.sortWithinPartitions(*self._keys)
 
     def __enter__(self) -> Graph:
         # Spark relies on the partitioning of a cache only once the cache has been filled.
@@ -60,5 +64,5 @@ class Graph:
 
         The result has ``src``, ``dst``, the edge's ``copies`` and the other columns of ``state``.
         """
-        senders = self._split.right(state.withColumnRenamed("id", "src"))
+        senders = self._split.right(state.withColumnRenamed("id", "src"), self.layers)
         return self._edges.join(senders.hint("merge"), self._keys)

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from linkloom.functions.centroids import nearest_cluster
 from linkloom.functions.hashing import uniform
+from linkloom.functions.literals import double_array
 from linkloom.plans.lineage import materialize
 
 # A run ends after this many iterations, or once its score moves by no more than the tolerance.
@@ -148,7 +149,7 @@ def value_histogram(points: DataFrame, column: str) -> DataFrame:
 
 
 def initial_centroids(points: DataFrame, column: str, k: int, seed: int) -> DataFrame:
-    """One random centroid in each of ``k`` equal bands up to the largest point, if it is positive."""
+    """One random centroid in each of ``k`` equal bands from 0 up to the largest point."""
     width = points.agg((F.max(column) / k).alias("width")).where("width > 0")
     return draw_from_bands(width, k, seed)
 
@@ -167,8 +168,8 @@ def draw_from_bands(width: DataFrame, k: int, seed: int) -> DataFrame:
 def assign_clusters(points: DataFrame, column: str, centroids: Iterable[float]) -> DataFrame:
     """Add the nearest ``centroid`` and its position ``cluster_no``; no rows without centroids."""
     ordered = sorted(set(centroids))
-    assigned = points.withColumn("cluster_no", nearest_cluster(F.col(column), ordered))
-    centroid = F.get(F.lit(ordered).cast("array<double>"), "cluster_no")
+    assigned = points.withColumn("cluster_no", nearest_cluster(column, ordered))
+    centroid = F.get(double_array(ordered), "cluster_no")
     return assigned.withColumn("centroid", centroid).where(F.lit(bool(ordered)))
 
 
@@ -180,11 +181,11 @@ def update_centroids(histogram: DataFrame, models: Mapping[str, Sequence[float]]
     """
     value, points = F.col("value").cast("double"), F.col("points")
     choices = [
-        F.struct(F.lit(name), nearest_cluster(value, ordered), F.lit([float(c) for c in ordered]))
+        F.struct(F.lit(name), nearest_cluster("value", ordered), double_array(ordered))
         for name, ordered in models.items()
     ]
     shape = "struct<model_name: string, cluster_no: int, centroids: array<double>>"
-    each_model = F.array(*(choice.cast(shape) for choice in choices)).cast(f"array<{shape}>")
+    each_model = F.array(*choices).cast(f"array<{shape}>")
     error = value - F.col("old_centroid")
     return (
         histogram.select("*", F.inline(each_model))

@@ -6,35 +6,24 @@ Every copy of an edge carries its own share of the follower's rank. Ranks always
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass
+from itertools import count
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from linkloom.functions.aggregates import peak, total
+from linkloom.functions.literals import double_array
 from linkloom.operators.edges import vertices
 from linkloom.operators.graph import Graph
-from linkloom.plans.lineage import STEPS_PER_SNAPSHOT, materialize
+from linkloom.plans.lineage import materialize
 from linkloom.plans.ordering import top_places, with_places
+from linkloom.plans.rows import small_table
 
 # Ranks that agree to this many decimals are tied; finer differences depend on summation order.
 RANK_DECIMALS = 10
 
-
-@dataclass(frozen=True)
-class Step:
-    """The rank on dead ends before an iteration, and the total change of rank in it."""
-
-    dangling_mass: float
-    movement: float
-
-
-@dataclass(frozen=True)
-class Ranking:
-    """Each vertex's ``rank``, and a trace of the iterations that led to it."""
-
-    ranks: DataFrame
-    steps: list[Step]
+# Iterations per block: a multiple of the lengths of the most common closed cycles, 1, 2 and 3.
+_BLOCK = 6
 
 
 def pagerank(
@@ -43,25 +32,38 @@ def pagerank(
     damping: float = 1.0,
     sink_id: int | None = None,
     start: DataFrame | None = None,
-) -> Ranking:
-    """Run a fixed number of iterations, by default without damping.
+) -> DataFrame:
+    """Every vertex's ``rank`` after a fixed number of iterations, by default without damping.
 
     Vertices start at their rank in ``start``, or else at 1/N, scaled to sum to 1. ``sink_id`` names
     a dummy that marks dead ends: it is no vertex, and edges into it are no edges.
     """
     with _graph_without(edges, sink_id) as graph:
-        even = F.lit(1 / max(graph.vertex_count, 1))
-        state = graph.degrees.select("id", "out_degree", even.alias("restart"), even.alias("rank"))
+        state = _even_ranks(graph)
         if start is not None:
-            given = state.drop("rank").join(start.select("id", "rank"), "id", "left")
-            filled = materialize(given.withColumn("rank", F.coalesce("rank", even)), sum=F.sum("rank"))
-            state = filled.df.withColumn("rank", F.col("rank") / filled.metrics["sum"])
-        return _iterate(graph, state, iterations, damping)
+            given = state.join(start.selectExpr("id", "rank AS given"), "id", "left")
+            filled = given.selectExpr("id", "out_degree", "coalesce(given, rank) AS rank")
+            stored = materialize(filled, sum=F.sum("rank"))
+            state = stored.df.withColumn("rank", F.col("rank") / stored.metrics["sum"])
+        return _Walk(graph, state, damping).ranks_after(iterations)
 
 
 def pagerank_step(edges: DataFrame, ranks: DataFrame, sink_id: int | None = None) -> DataFrame:
     """The ranks after one more undamped iteration."""
-    return pagerank(edges, 1, sink_id=sink_id, start=ranks).ranks
+    return pagerank(edges, 1, sink_id=sink_id, start=ranks)
+
+
+def trace_pagerank(edges: DataFrame, iterations: int, damping: float = 1.0) -> DataFrame:
+    """Per ``iteration``, the ``dangling_mass`` before it and the ``movement`` of rank in it."""
+    steps = []
+    with Graph(edges) as graph:
+        walk = _Walk(graph, _even_ranks(graph), damping)
+        for number in range(1, iterations + 1 if graph.vertex_count else 1):
+            mass = walk.state.metrics["dangling"]
+            walk.advance(movement=total(F.abs(F.col("rank") - F.col("previous"))))
+            steps.append((number, mass, walk.state.metrics["movement"]))
+    schema = "iteration int, dangling_mass double, movement double"
+    return small_table(edges.sparkSession, steps, schema)
 
 
 def personalized_pagerank(
@@ -73,36 +75,51 @@ def personalized_pagerank(
         shares = trusted.df.withColumn("rank", F.lit(1 / max(trusted.rows, 1)))
         if not trusted.rows:
             return shares
-        state = graph.degrees.select("id", "out_degree").join(shares, "id", "left").fillna(0.0)
-        return _iterate(graph, state.withColumn("restart", F.col("rank")), iterations, damping).ranks
+        state = graph.degrees.join(shares, "id", "left").selectExpr(
+            "id", "out_degree", "coalesce(rank, 0) AS rank", "int(rank IS NOT NULL) AS favoured"
+        )
+        return _Walk(graph, state, damping, favoured=trusted.rows).ranks_after(iterations)
 
 
 def settled_pagerank(edges: DataFrame, damping: float = 0.85, error: float = 1e-3) -> DataFrame:
     """Damped ranks, each provably within the relative ``error`` of its limit.
 
     The limit is proportional to the solution of x = 1 + damping * incoming(x), in which dead ends
-    simply leak (Del Corso, Gulli and Romani, 2005). That needs no total over all vertices, so
-    several iterations run as one Spark job, and the result is scaled once at the end.
+    simply leak (Del Corso, Gulli and Romani, 2005). That needs no total over all vertices, so a
+    block of iterations runs as one Spark job. What converges slowest is rank that circles in closed
+    groups, which grows as a geometric series; each block's ``estimate`` adds the rest of that
+    series (Haveliwala and others, 2003).
     """
     if not 0 < damping < 1 or error <= 0:
         raise ValueError("damping must lie between 0 and 1, and error must be positive")
+    grown = (1 + damping * F.col("incoming")).alias("rank")
+    ratio = damping**_BLOCK
+    estimate = (F.col("rank") - ratio * F.col("previous")) / (1 - ratio)
+    change = peak(F.abs(F.col("estimate") - F.col("previous_estimate")) / F.col("rank"))
     with Graph(edges) as graph:
         # x(v) sums walks that end at v. Their mean length is at most `horizon`, because x(v) >= 1
-        # and all walks of length k together weigh at most N * damping**k. If no x grew by more than
-        # the share g in the last m iterations, at most g * horizon / m of its limit is missing.
+        # and all walks of length k together weigh at most N * damping**k. So if no estimate moved
+        # by more than the share c in the last block, each is within c * horizon / _BLOCK of its
+        # limit. Scaling to a sum of 1 can double that.
         horizon = math.log(max(graph.vertex_count, 1) / (1 - damping), 1 / damping)
         horizon += 1 / (1 - damping)
-        enough = error / (1 + error) * STEPS_PER_SNAPSHOT / horizon
-        state = materialize(graph.degrees.select("id", "out_degree", F.lit(1.0).alias("rank")))
-        grown = (1 + damping * F.col("incoming")).alias("rank")
-        growth = peak(1 - F.col("previous") / F.col("rank"))
-        while state.metrics.get("growth", math.inf) > enough:
+        enough = error / (2 + error) * _BLOCK / horizon
+        own = graph.degrees.select("id", "out_degree")
+        state = materialize(own.selectExpr("*", "1.0D AS rank", "1.0D AS estimate"))
+        for blocks in count(1):
             ranks = state.df
-            for _ in range(STEPS_PER_SNAPSHOT):
-                gathered = _gather(graph, ranks, state.df, ["out_degree"])
-                ranks = gathered.select("id", "out_degree", "previous", grown)
-            state = state.succeeded_by(ranks, growth=growth, sum=F.sum("rank"))
-    return state.df.select("id", (F.col("rank") / state.metrics["sum"]).alias("rank"))
+            for _ in range(_BLOCK - 1):
+                ranks = _gather(graph, ranks, own).select("id", "out_degree", grown)
+            before = state.df.selectExpr(
+                "id", "out_degree", "rank AS previous", "estimate AS previous_estimate"
+            )
+            after = _gather(graph, ranks, before).select(*before.columns, grown)
+            state = state.succeeded_by(
+                after.withColumn("estimate", estimate), change=change, sum=F.sum("estimate")
+            )
+            if blocks > 1 and state.metrics["change"] <= enough:
+                break
+    return state.df.select("id", (F.col("estimate") / state.metrics["sum"]).alias("rank"))
 
 
 def dangling_mass(edges: DataFrame, ranks: DataFrame, sink_id: int | None = None) -> DataFrame:
@@ -136,7 +153,9 @@ def with_follower_places(top: DataFrame, counts: DataFrame) -> DataFrame:
         .agg(F.sum("accounts").alias("accounts"))
     )
     ahead = F.sum("accounts").over(Window.orderBy(F.desc("followers"))) - F.col("accounts")
-    return listed.join(histogram.select("followers", (ahead + 1).alias("follower_place")), "followers")
+    return listed.join(
+        histogram.select("followers", (ahead + 1).alias("follower_place")), "followers"
+    )
 
 
 def _graph_without(edges: DataFrame, sink_id: int | None) -> Graph:
@@ -146,34 +165,57 @@ def _graph_without(edges: DataFrame, sink_id: int | None) -> Graph:
     return Graph(edges.where(real), vertices(edges.where(~real)).where(F.col("id") != sink_id))
 
 
-def _iterate(graph: Graph, start: DataFrame, iterations: int, damping: float) -> Ranking:
-    """Iterate from ``id``, ``out_degree``, ``rank`` and ``restart``, the share of returned rank."""
-    if iterations < 0 or not 0 <= damping <= 1:
-        raise ValueError("iterations must not be negative, and damping must lie from 0 to 1")
-    dangling: Column = total(F.when(F.col("out_degree") == 0, F.col("rank")))
-    movement: Column = total(F.abs(F.col("rank") - F.col("previous")))
-    state = materialize(start, dangling=dangling)
-    steps = []
-    for _ in range(iterations if state.rows else 0):
-        mass = state.metrics["dangling"]
-        returned = 1 - damping + damping * mass
-        rank = damping * F.col("incoming") + returned * F.col("restart")
-        gathered = _gather(graph, state.df, state.df, ["out_degree", "restart"])
-        ranked = gathered.select("id", "out_degree", "restart", "previous", rank.alias("rank"))
-        state = state.succeeded_by(ranked, dangling=dangling, movement=movement)
-        steps.append(Step(mass, state.metrics["movement"]))
-    return Ranking(state.df.select("id", "rank"), steps)
+def _even_ranks(graph: Graph) -> DataFrame:
+    even = F.lit(1 / max(graph.vertex_count, 1))
+    return graph.degrees.select("id", "out_degree", even.alias("rank"))
+
 
+class _Walk:
+    """Stored ranks that advance one iteration at a time, from ``id``, ``out_degree`` and ``rank``.
 
-def _gather(graph: Graph, ranks: DataFrame, stored: DataFrame, kept: list[str]) -> DataFrame:
-    """Each vertex's ``incoming`` rank, next to its stored columns and ``previous`` rank.
+    Rank that follows no edge is handed to all vertices, or, if the number of ``favoured`` vertices
+    is given, to those with a 1 in the column of that name.
+    """
 
-    The stored rows ride along in the shuffle that sums the messages, which saves a join.
+    def __init__(
+        self, graph: Graph, start: DataFrame, damping: float, favoured: int | None = None
+    ) -> None:
+        if not 0 <= damping <= 1:
+            raise ValueError("damping must lie from 0 to 1")
+        self._graph = graph
+        self._damping = damping
+        self._receivers = favoured or graph.vertex_count
+        # Either index depends on the row, so that Spark does not fold the array into a number.
+        self._receives = F.col("favoured") if favoured else F.expr("int(out_degree >= 0)")
+        self._dangling = total(F.when(F.col("out_degree") == 0, F.col("rank")))
+        self.state = materialize(start, dangling=self._dangling)
+
+    def ranks_after(self, iterations: int) -> DataFrame:
+        if iterations < 0:
+            raise ValueError("iterations must not be negative")
+        for _ in range(iterations if self.state.rows else 0):
+            self.advance()
+        return self.state.df.select("id", "rank")
+
+    def advance(self, **comparisons: Column) -> None:
+        """One iteration. ``comparisons`` are aggregates over ``rank`` and the ``previous`` rank."""
+        returned = 1 - self._damping + self._damping * self.state.metrics["dangling"]
+        share = F.get(double_array([0, returned / self._receivers]), self._receives)
+        rank = (self._damping * F.col("incoming") + share).alias("rank")
+        ranks = self.state.df.drop("previous")
+        own = ranks.withColumnRenamed("rank", "previous") if comparisons else ranks.drop("rank")
+        ranked = _gather(self._graph, ranks, own).select(*own.columns, rank)
+        self.state = self.state.succeeded_by(ranked, dangling=self._dangling, **comparisons)
+
+
+def _gather(graph: Graph, ranks: DataFrame, own: DataFrame) -> DataFrame:
+    """Each row of ``own``, which has one per vertex, with the vertex's ``incoming`` rank.
+
+    Those rows ride along in the shuffle that sums the messages, which saves a join.
     """
     messages = graph.send(ranks.where("out_degree > 0 AND rank > 0")).selectExpr(
         "dst AS id", "rank / out_degree * copies AS incoming"
     )
-    own = stored.selectExpr("id", "0.0D AS incoming", "rank AS previous", *kept)
-    carried = [F.max(column).alias(column) for column in ("previous", *kept)]
+    carried = [F.expr(f"max({column}) AS {column}") for column in own.columns if column != "id"]
     rows = own.unionByName(messages, allowMissingColumns=True)
-    return rows.groupBy("id").agg(F.sum("incoming").alias("incoming"), *carried)
+    return rows.groupBy("id").agg(F.expr("coalesce(sum(incoming), 0) AS incoming"), *carried)

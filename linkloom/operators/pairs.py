@@ -10,9 +10,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkloom.operators.degrees import degrees
-from linkloom.operators.edges import both_ways, reverse_edges, simple_edges, without_loops
-from linkloom.plans.joins import fan_out_join, lookup_join
-from linkloom.plans.lineage import materialize
+from linkloom.operators.edges import both_ways, simple_edges, without_loops
+from linkloom.plans.joins import fan_out_join, lookup_both_ends, lookup_join
+from linkloom.plans.lineage import Snapshot, materialize
 
 PAIR = ["src", "dst"]
 GAP = ["from_id", "to_id"]
@@ -21,18 +21,19 @@ GAP = ["from_id", "to_id"]
 def describe_pairs(pairs: DataFrame, edges: DataFrame) -> DataFrame:
     """One row per distinct ``src`` and ``dst``.
 
-    ``src_follows`` and ``dst_follows`` tell the direct edges, ``routes`` counts the accounts between
-    the two, and ``dst_followers`` the followers of ``dst``. ``common_followers`` follow both, and
-    ``overlap`` is their share of those who follow either.
+    ``src_follows`` and ``dst_follows`` tell the direct edges, ``routes`` counts the accounts
+    between the two, and ``dst_followers`` the followers of ``dst``. ``common_followers`` follow
+    both, and ``overlap`` is their share of those who follow either.
     """
     graph = Neighborhoods(edges)
-    sized = materialize(graph.with_degrees(pairs.select(*PAIR).distinct())).df
-    facts = (
-        _fact(graph.linked(sized), "src_follows")
-        .union(_fact(reverse_edges(graph.linked(reverse_edges(sized))), "dst_follows"))
-        .union(_fact(graph.routes(sized), "route"))
-        .union(_fact(graph.common_followers(sized), "common"))
+    sized = graph.with_degrees(pairs)
+    questions = (
+        sized.df.selectExpr(*PAIR, "src AS from_id", "dst AS to_id", "'src_follows' AS fact")
+        .union(sized.df.selectExpr(*PAIR, "dst", "src", "'dst_follows'"))
+        .union(graph.step_closer(sized).withColumn("fact", F.lit("route")))
+        .union(graph.step_to_followers(sized).withColumn("fact", F.lit("common")))
     )
+    facts = graph.linked(questions, *GAP)
     fact = F.col("fact")
     counted = facts.groupBy(*PAIR).agg(
         F.bool_or(fact == "src_follows").alias("src_follows"),
@@ -41,7 +42,7 @@ def describe_pairs(pairs: DataFrame, edges: DataFrame) -> DataFrame:
         F.count_if(fact == "common").alias("common_followers"),
     )
     return (
-        sized.join(counted, PAIR, "left")
+        sized.df.join(counted, PAIR, "left")
         .fillna({"src_follows": False, "dst_follows": False, "routes": 0, "common_followers": 0})
         .select(
             *counted.columns,
@@ -63,13 +64,13 @@ def pair_separation(pairs: DataFrame, edges: DataFrame) -> DataFrame:
     The search runs from both ends, and twice moves whichever end has fewer edges to follow.
     """
     graph = Neighborhoods(edges)
-    apart = materialize(graph.with_degrees(without_loops(pairs.select(*PAIR)).distinct())).df
+    apart = graph.with_degrees(without_loops(pairs))
     after_one = materialize(graph.step_closer(apart)).df
-    first, second = graph.linked(apart), graph.linked(after_one, *GAP)
+    first, second = graph.linked(apart.df), graph.linked(after_one, *GAP)
     near = materialize(_fewest_hops(_fact(first, 1), _fact(second, 2)))
     still_open = materialize(lookup_join(after_one, near.df, PAIR, near.rows, "left_anti"))
-    gaps = materialize(graph.with_degrees(still_open.df.select(*GAP).distinct().toDF(*PAIR)))
-    bridged = graph.routes(gaps.df).select(*PAIR).distinct().toDF(*GAP)
+    gaps = graph.with_degrees(still_open.df.select(*GAP).toDF(*PAIR))
+    bridged = graph.routes(gaps).select(*PAIR).distinct().toDF(*GAP)
     third = lookup_join(still_open.df, bridged, GAP, gaps.rows, "left_semi")
     found = materialize(_fewest_hops(near.df, _fact(third, 3)))
     separation = F.when(F.col("src") == F.col("dst"), 0).otherwise(F.col("fact"))
@@ -84,19 +85,18 @@ class Neighborhoods:
         self._edges = materialize(simple_edges(edges))
         self._degrees = materialize(degrees(self._edges.df))
 
-    def with_degrees(self, pairs: DataFrame) -> DataFrame:
-        """Add ``src_in``, ``src_out``, ``dst_in`` and ``dst_out``."""
-        for end in PAIR:
-            sizes = self._degrees.df.toDF(end, f"{end}_in", f"{end}_out")
-            pairs = lookup_join(pairs, sizes, end, self._degrees.rows, "left")
-        return pairs.fillna(0)
+    def with_degrees(self, pairs: DataFrame) -> Snapshot:
+        """The distinct pairs with ``src_in``, ``src_out``, ``dst_in`` and ``dst_out``."""
+        sizes = self._degrees.df.toDF("id", "in", "out")
+        sized = lookup_both_ends(pairs.select(*PAIR).distinct(), sizes, self._degrees.rows, "left")
+        return materialize(sized.fillna(0))
 
     def linked(self, rows: DataFrame, start: str = "src", end: str = "dst") -> DataFrame:
         """The rows with an edge from the column ``start`` to the column ``end``."""
         edges = self._edges.df.toDF(start, end)
         return lookup_join(rows, edges, [start, end], self._edges.rows, "left_semi")
 
-    def step_closer(self, sized: DataFrame) -> DataFrame:
+    def step_closer(self, sized: Snapshot) -> DataFrame:
         """Every gap ``from_id`` to ``to_id`` that remains after one hop from the cheaper end."""
         backward = F.col("dst_in") < F.col("src_out")
         stepped = self._neighbors(sized, from_dst=backward, backward=backward)
@@ -104,22 +104,21 @@ class Neighborhoods:
             *PAIR, "if(backward, src, neighbor) AS from_id", "if(backward, neighbor, dst) AS to_id"
         )
 
-    def routes(self, sized: DataFrame) -> DataFrame:
+    def routes(self, sized: Snapshot) -> DataFrame:
         """One row for each account that ``src`` follows and that follows ``dst``."""
         return self.linked(self.step_closer(sized), *GAP)
 
-    def common_followers(self, sized: DataFrame) -> DataFrame:
-        """One row for each account that follows both ends."""
+    def step_to_followers(self, sized: Snapshot) -> DataFrame:
+        """The gap from each follower of the less followed end to the other end."""
         from_dst = F.col("dst_in") < F.col("src_in")
         followers = self._neighbors(sized, from_dst=from_dst, backward=F.lit(True))
-        asked = followers.selectExpr(*PAIR, "neighbor", "if(id = dst, src, dst) AS other_end")
-        return self.linked(asked, "neighbor", "other_end")
+        return followers.selectExpr(*PAIR, "neighbor AS from_id", "if(id = dst, src, dst) AS to_id")
 
-    def _neighbors(self, sized: DataFrame, from_dst: Column, backward: Column) -> DataFrame:
+    def _neighbors(self, sized: Snapshot, from_dst: Column, backward: Column) -> DataFrame:
         start = F.when(from_dst, F.col("dst")).otherwise(F.col("src"))
-        starts = sized.select(*PAIR, start.alias("id"), backward.alias("backward"))
+        starts = sized.df.select(*PAIR, start.alias("id"), backward.alias("backward"))
         links = both_ways(self._edges.df).toDF("id", "neighbor", "backward")
-        return fan_out_join(starts, links, ["id", "backward"], 2 * self._edges.rows)
+        return fan_out_join(starts, links, ["id", "backward"], sized.rows, 2 * self._edges.rows)
 
 
 def _fact(rows: DataFrame, value: str | int) -> DataFrame:

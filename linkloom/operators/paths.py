@@ -1,6 +1,7 @@
 """Two-hop paths a->b->c: counting them, listing them and closing them.
 
-Every copy of an edge makes its own paths, round trips count, and a self-follow pairs with itself.
+Every copy of an edge makes its own paths, a path may end where it began, and a self-follow pairs
+with itself.
 """
 
 from __future__ import annotations
@@ -41,11 +42,14 @@ def two_hop_paths(edges: DataFrame, strategy: Strategy = "auto") -> DataFrame:
     numbered = expand_copies(count_copies(edges.select("src", "dst")))
     first = numbered.df.toDF("src", "via", "first_copy")
     second = numbered.df.toDF("via", "dst", "second_copy")
-    return fan_out_join(first, second, "via", numbered.rows, strategy).select("src", "dst")
+    joined = fan_out_join(first, second, "via", numbered.rows, numbered.rows, strategy)
+    return joined.select("src", "dst")
 
 
-def with_closing_edges(paths: DataFrame, edges: DataFrame, strategy: Strategy = "auto") -> DataFrame:
-    """The rows of ``paths`` with an edge from ``dst`` back to ``src``, and its ``closing_edges``."""
+def with_closing_edges(
+    paths: DataFrame, edges: DataFrame, strategy: Strategy = "auto"
+) -> DataFrame:
+    """The rows of ``paths`` that have ``closing_edges`` from ``dst`` back to ``src``."""
     closing = materialize(count_copies(reverse_edges(edges)).toDF("src", "dst", "closing_edges"))
     closed = lookup_join(paths, closing.df, ["src", "dst"], closing.rows, strategy=strategy)
     return closed.select(*paths.columns, "closing_edges")

@@ -17,6 +17,7 @@ from linkloom.operators.edges import without_loops
 from linkloom.operators.graph import Graph
 from linkloom.plans.lineage import materialize
 from linkloom.plans.rows import small_table
+from linkloom.plans.sizing import ORDINARY_ROW_BYTES
 
 
 def estimate_audiences(edges: DataFrame, hops: int, precision: int = 11) -> DataFrame:
@@ -40,7 +41,7 @@ def _merge_along_edges(edges: DataFrame, hops: int, precision: int) -> tuple[Dat
     # A sketch that was filled item by item gives an estimate that depends on the items' order.
     # Merged with itself, it is estimated from its registers alone.
     size = F.hll_sketch_estimate(F.hll_union("sketch", "sketch"))
-    with Graph(edges) as graph:
+    with Graph(edges, message_weight=2**precision / ORDINARY_ROW_BYTES) as graph:
         own = graph.vertices.groupBy("id").agg(F.hll_sketch_agg("id", precision).alias("sketch"))
         state = materialize(own.withColumn("size", F.lit(1).cast("long")))
         totals = []

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from linkloom.functions.aggregates import total
 from linkloom.functions.centroids import position_of_least
+from linkloom.functions.literals import double_sql
 from linkloom.plans.lineage import materialize
 
 FEATURES = ("followers", "followees", "mutuals")
@@ -46,15 +47,15 @@ def fit_roles(accounts: DataFrame, k: int) -> list[Centre]:
 
 def nearest_role(centres: Sequence[Centre]) -> Column:
     """The position of the centre nearest to a row's ``FEATURES``."""
-    return position_of_least([_squared_distance(centre) for centre in centres])
+    return position_of_least(map(_squared_distance, centres))
 
 
-def _squared_distance(centre: Centre) -> Column:
-    gaps = [F.log1p(feature) - value for feature, value in zip(FEATURES, centre, strict=True)]
-    return sum(gap * gap for gap in gaps)
+def _squared_distance(centre: Centre) -> str:
+    coordinates = zip(FEATURES, centre, strict=True)
+    return " + ".join(f"pow(log1p({name}) - {double_sql(value)}, 2)" for name, value in coordinates)
 
 
 def _worst_served(points: DataFrame, centres: Sequence[Centre]) -> Centre:
-    distance = F.array_min(F.array(*map(_squared_distance, centres))) if centres else F.lit(1)
+    distance = F.expr(f"array_min(array({', '.join(map(_squared_distance, centres)) or 1}))")
     worst = points.orderBy((distance * F.col("count")).desc(), *FEATURES)
     return tuple(worst.select(*map(F.log1p, FEATURES)).first())

@@ -70,7 +70,9 @@ class _TwoHops:
             )
             followed = self._among_hubs(self._edges.df.toDF("src", "hub"))
             largest = F.max(F.struct("hub_degree", "hub")).alias("largest")
-            self.hub_of = materialize(followed.groupBy("src").agg(largest).select("src", "largest.*"))
+            self.hub_of = materialize(
+                followed.groupBy("src").agg(largest).select("src", "largest.*")
+            )
             self._hub_edges = materialize(
                 self._among_hubs(self._edges.df.toDF("hub", "dst")).select("hub", "dst")
             )
@@ -88,7 +90,9 @@ class _TwoHops:
         ``routes`` leaves out the route through the hub; ``via_hub`` says if there is one. The ends
         in ``also`` are included in any case.
         """
-        own = lookup_join(self._edges.df, self.hub_of.df.drop("hub_degree"), "src", self.hub_of.rows)
+        own = lookup_join(
+            self._edges.df, self.hub_of.df.drop("hub_degree"), "src", self.hub_of.rows
+        )
         paths = self._second_hop(own.where("dst != hub"))
         ends = materialize(_tally(["src", "hub", "dst"], paths, own, also)).df
         marked = self._hub_edges.df.withColumn("via_hub", F.lit(True))
@@ -109,8 +113,8 @@ class _TwoHops:
         return lookup_join(rows, self._hubs, "hub", self.degrees.metrics["hubs"])
 
     def _second_hop(self, first: DataFrame) -> DataFrame:
-        second = self._edges.df.toDF("via", "dst")
-        return fan_out_join(first.withColumnRenamed("dst", "via"), second, "via", self._edges.rows)
+        second, most = self._edges.df.toDF("via", "dst"), self._edges.rows
+        return fan_out_join(first.withColumnRenamed("dst", "via"), second, "via", most, most)
 
 
 def _tally(

@@ -1,4 +1,4 @@
-"""Summaries of follower counts: quantiles, near-optimal tiers, and who follows whom across tiers."""
+"""Summaries of follower counts: quantiles, near-optimal tiers, and follows across tiers."""
 
 from __future__ import annotations
 
@@ -87,7 +87,7 @@ def best_tiers(points: DataFrame, column: str, ks: Sequence[int]) -> DataFrame:
 
 def tier_mixing(edges: DataFrame, centroids: Sequence[float]) -> DataFrame:
     """The ``edges`` from each ``follower_tier`` to each ``followee_tier``, and their share."""
-    tier = follower_tier(F.col("followers"), centroids)
+    tier = follower_tier("followers", centroids)
     tiers = materialize(follower_counts(edges).select("id", tier.alias("tier")))
     counted = count_copies(edges).where(F.lit(bool(centroids)))
     # Summing per follower first leaves at most one row per tier for the second join.
@@ -112,7 +112,9 @@ def _refine(histogram: DataFrame, spans: Sequence[tuple[int, int]]) -> list[_Ran
     starts = []
     for lowest, highest in spans:
         # Decimals, because the difference of two 64-bit values may not fit into 64 bits.
-        offset = (value.cast("decimal(20)") - lowest) % ((highest - lowest) // _PIECES_PER_RANGE + 1)
+        offset = (value.cast("decimal(20)") - lowest) % (
+            (highest - lowest) // _PIECES_PER_RANGE + 1
+        )
         starts.append(F.when(value.between(lowest, highest), (value - offset).cast("long")))
     above = (value - F.col("start")).cast("double")
     members, first, second = F.sum(points), F.sum(above * points), F.sum(above * above * points)

@@ -28,10 +28,8 @@ PATTERNS = (
     "all_mutual",
 )
 
-# An estimate is accepted when its allowed error is this many standard errors wide, and rests on
-# enough ties for the standard error itself to be trusted.
+# An estimate is accepted when its allowed error is this many standard errors wide.
 _STANDARD_ERRORS = 5
-_MIN_SAMPLED_TIES = 1000
 
 
 def closed_walk_count(
@@ -65,7 +63,7 @@ def triangle_count(
 
 
 def sweep_id_bounds(edges: DataFrame, bounds: Sequence[int]) -> DataFrame:
-    """``edges``, ``paths``, ``closed_walks`` and ``triangles`` at each ``max_id``, in one search."""
+    """``edges``, ``paths``, ``closed_walks`` and ``triangles`` per ``max_id``, in one search."""
     kept = filter_max_id(edges, max(bounds))
     walks = under_each_bound(_walks(TripleIndex(ties(kept))), F.col("top_id"), bounds)
     every_bound = small_table(edges.sparkSession, [(bound,) for bound in bounds], "max_id long")
@@ -160,25 +158,25 @@ def estimate_triangles(edges: DataFrame, error: float = 0.1, seed: int = 0) -> D
     """One row: ``triangles_estimate``, within the relative ``error`` of the number of cycles.
 
     Lists are shipped and intersected for a hashed sample of the ties only; that is the one step
-    whose cost grows faster than the graph. Each cycle is counted at its least connected tie, so no
-    tie carries much weight. The sample grows until its own variance shows that it is large enough.
+    whose cost grows faster than the graph. A tie's chance is proportional to the most cycles it can
+    hold, so none can stand for more than 2 / rate of them, and a dense spot cannot go unnoticed.
+    The rate grows until Bernstein's bound, with the sample's own variance, is within the error.
     """
     index = TripleIndex(ties(edges))
-    rate = min(1.0, 20 * (_STANDARD_ERRORS / error) ** 2 / max(index.ties.rows, 1))
+    rate = min(1.0, 4 * (_STANDARD_ERRORS / error) ** 2 / max(index.ties.rows, 1))
     while True:
+        chance = F.least(rate * F.col("candidates"), F.lit(1.0))
         per_tie = (
-            index.triples(where=uniform(seed, "a", "b") < rate)
-            .groupBy("a", "b")
+            index.triples(where=uniform(seed, "a", "b") < chance)
+            .groupBy("a", "b", chance.alias("chance"))
             .agg(F.sum(_cycles_in_triple()).alias("cycles"))
-            .where("cycles > 0")
         )
-        sampled, found, squares = per_tie.agg(
-            F.count("*"), total("cycles"), total(F.col("cycles") * F.col("cycles"))
-        ).first()
-        margin = _STANDARD_ERRORS * math.sqrt(squares * (1 - rate))
-        if rate == 1 or (sampled >= _MIN_SAMPLED_TIES and margin <= error * found):
-            estimate = round(found / rate)
-            return small_table(edges.sparkSession, [(estimate,)], "triangles_estimate long")
+        scaled = F.col("cycles") / F.col("chance")
+        spread = scaled * scaled * (1 - F.col("chance"))
+        estimate, variance = per_tie.agg(total(scaled), total(spread)).first()
+        margin = _STANDARD_ERRORS * math.sqrt(variance) + _STANDARD_ERRORS**2 / 3 * 2 / rate
+        if rate == 1 or margin <= error * estimate:
+            return small_table(edges.sparkSession, [(round(estimate),)], "triangles_estimate long")
         rate = min(1.0, rate * 4)
 
 
@@ -198,7 +196,9 @@ def _count_per_member(index: TripleIndex, groups: DataFrame) -> DataFrame:
     return index.contacts.df.join(counted, "id", "left").fillna(0, ["triangles"])
 
 
-def _walks(index: TripleIndex, closing: Closing = "inner", strategy: Strategy = "auto") -> DataFrame:
+def _walks(
+    index: TripleIndex, closing: Closing = "inner", strategy: Strategy = "auto"
+) -> DataFrame:
     """All closed three-step walks, as rows with a number of ``walks`` and their ``top_id``."""
 
     def walks(first: Column, second: Column, last: Column) -> Column:

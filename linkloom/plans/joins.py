@@ -1,6 +1,6 @@
 """Equi-joins that stay balanced when one key holds a large share of the rows.
 
-Both joins broadcast their right side when its counted size allows. Otherwise they shuffle, and
+These joins broadcast a side when its counted size allows. Otherwise they shuffle, and
 first spread every key that would overload a task over several tasks. Adaptive execution alone
 is not enough for this: it judges skew by input size, and a hub's cost lies in the output.
 """
@@ -13,12 +13,21 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from linkloom.plans.lineage import materialize
-from linkloom.plans.sizing import Strategy, fits_broadcast, table_bytes, tasks_for
+from linkloom.functions import aggregates
+from linkloom.plans.lineage import Snapshot, materialize
+from linkloom.plans.sizing import (
+    MAX_ROWS_PER_TASK,
+    Strategy,
+    fits_broadcast,
+    table_bytes,
+    tasks_for,
+)
 
 # Tiles are smaller than a task's share so that a few of them may land in the same task.
 TILES_PER_TASK = 4
 
+_TYPICAL_FAN_OUT = 10
+
 
 class KeySplit:
     """Cuts the join work of each hot key into a grid of tiles.
@@ -27,48 +36,52 @@ class KeySplit:
     exactly one tile. A key is hot when it has more than one task's share of all work. Hence there
     are fewer hot keys than tasks, and their list can always be broadcast.
 
-    ``load`` has one row per key with its ``left_rows`` and ``right_rows``; ``total`` and ``peak``
-    are the sum and the maximum of their product.
+    ``load`` has one row per key with its ``left_rows`` and ``right_rows``. ``peak`` is their
+    largest product, and ``total`` at least the sum of all. A row counts as ``row_weight`` ordinary
+    ones.
     """
 
-    def __init__(self, load: DataFrame, on: Sequence[str], total: float, peak: float) -> None:
-        self.tasks = tasks_for(load.sparkSession, total)
-        self.salt: list[str] = []
+    def __init__(
+        self, load: DataFrame, on: Sequence[str], total: float, peak: float, row_weight: float = 1
+    ) -> None:
+        self._tasks = tasks_for(load.sparkSession, total * row_weight)
         self._on = list(on)
-        share = total / self.tasks
-        if peak <= share:
+        share = total / self._tasks
+        self.salt = ["_task", "_tile"] if peak > share else []
+        if not self.salt:
             return
         left, right = F.col("left_rows"), F.col("right_rows")
         tiles = F.ceil(_work() * TILES_PER_TASK / share)
         height = F.least(F.ceil(F.sqrt(left / right * tiles)), tiles, left)
         width = F.least(F.ceil(tiles / height), right)
-        self.salt = ["_tile_row", "_tile_column"]
         self._grids = load.where(_work() > share).select(
             *on, height.alias("_height"), width.alias("_width")
         )
 
-    @classmethod
-    def measure(cls, load: DataFrame, on: Sequence[str]) -> KeySplit:
-        stored = materialize(load, total=F.sum(_work()), peak=F.max(_work()))
-        return cls(stored.df, on, stored.metrics["total"] or 0, stored.metrics["peak"] or 0)
-
-    def left(self, df: DataFrame) -> DataFrame:
-        """``df`` with the salt columns of the left side."""
-        return self._salted(df, _pick(df, "_height"), _each("_width")) if self.salt else df
+    def left(self, df: DataFrame, also_on: Sequence[str] = ()) -> DataFrame:
+        """``df`` partitioned as the left side of a join on the keys, ``also_on`` and ``salt``."""
+        return self._placed(df, also_on, _pick(df, "_height"), _each("_width"))
 
-    def right(self, df: DataFrame) -> DataFrame:
-        """``df`` with the salt columns of the right side."""
-        return self._salted(df, _each("_height"), _pick(df, "_width")) if self.salt else df
+    def right(self, df: DataFrame, also_on: Sequence[str] = ()) -> DataFrame:
+        """``df`` partitioned as the right side of that join."""
+        return self._placed(df, also_on, _each("_height"), _pick(df, "_width"))
 
     def join(self, left: DataFrame, right: DataFrame, how: str) -> DataFrame:
         keys = [*self._on, *self.salt]
-        placed_left = self.left(left).repartition(self.tasks, *keys)
-        placed_right = self.right(right).repartition(self.tasks, *keys)
-        return placed_left.join(placed_right.hint("merge"), keys, how).drop(*self.salt)
-
-    def _salted(self, df: DataFrame, row: Column, column: Column) -> DataFrame:
-        sized = df.join(F.broadcast(self._grids), self._on, "left")
-        return sized.select(*df.columns, row.alias("_tile_row"), column.alias("_tile_column"))
+        return self.left(left).join(self.right(right).hint("merge"), keys, how).drop(*self.salt)
+
+    def _placed(self, df: DataFrame, also_on: Sequence[str], row: str, column: str) -> DataFrame:
+        if not self.salt:
+            return df.repartition(self._tasks, *self._on, *also_on)
+        # A key's tiles go to consecutive tasks; hashed, several would pile up in one.
+        task = f"int(pmod(hash({_listed(self._on)}) + _tile, {self._tasks})) AS _task"
+        return (
+            df.join(F.broadcast(self._grids), self._on, "left")
+            .selectExpr("*", f"{row} AS _row", f"{column} AS _column")
+            .select(*df.columns, F.expr("_row * coalesce(_width, 1) + _column AS _tile"))
+            .selectExpr("*", task)
+            .repartitionById(self._tasks, "_task")
+        )
 
 
 def lookup_join(
@@ -78,34 +91,71 @@ def lookup_join(
     table_rows: int,
     how: Literal["inner", "left", "left_semi", "left_anti"] = "inner",
     strategy: Strategy = "auto",
+    widest_value: int | None = None,
 ) -> DataFrame:
     """Join ``rows``, whose keys may be hot, to a ``table`` with few rows per key.
 
-    ``table_rows`` is a counted upper bound on the rows of ``table``. Equal rows stay in one task,
-    so collapse copies beforehand.
+    ``table_rows`` is a counted upper bound on the rows of ``table``, and ``widest_value`` one on
+    the bytes of its text values, if it has any. Of a large table that is asked for few keys, only
+    their rows are shuffled. Equal rows stay in one task, so collapse copies beforehand.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    if fits_broadcast(rows.sparkSession, table_bytes(table, table_rows), strategy):
+    spark = rows.sparkSession
+    if fits_broadcast(spark, table_bytes(table, table_rows, widest_value), strategy):
         return rows.join(F.broadcast(table), keys, how)
-    load = rows.groupBy(*keys).agg(F.count("*").alias("left_rows"))
-    return KeySplit.measure(load.withColumn("right_rows", F.lit(1)), keys).join(rows, table, how)
+    load = _count_lookups(rows, keys)
+    asked = load.df.select(*keys)
+    if fits_broadcast(spark, table_bytes(asked, load.rows), strategy):
+        table = table.join(F.broadcast(asked), keys, "left_semi")
+    work = load.metrics["total"] + table_rows
+    return KeySplit(load.df, keys, work, load.metrics["peak"]).join(rows, table, how)
+
+
+def lookup_both_ends(
+    pairs: DataFrame,
+    table: DataFrame,
+    table_rows: int,
+    how: Literal["inner", "left"] = "inner",
+    strategy: Strategy = "auto",
+) -> DataFrame:
+    """Add to ``src`` and ``dst`` the columns of a per-``id`` table, as ``src_*`` and ``dst_*``.
+
+    This is ``lookup_join`` twice over, with one search for hot keys that serves both joins.
+    """
+    named = {
+        end: table.toDF(*(end if name == "id" else f"{end}_{name}" for name in table.columns))
+        for end in ("src", "dst")
+    }
+    if fits_broadcast(pairs.sparkSession, table_bytes(table, table_rows), strategy):
+        for end, side in named.items():
+            pairs = pairs.join(F.broadcast(side), end, how)
+        return pairs
+    load = _count_lookups(pairs.select(F.explode(F.array(*named)).alias("id")), ["id"])
+    work = load.metrics["total"] + table_rows
+    for end, side in named.items():
+        split = KeySplit(load.df.withColumnRenamed("id", end), [end], work, load.metrics["peak"])
+        pairs = split.join(pairs, side, how)
+    return pairs
 
 
 def fan_out_join(
     left: DataFrame,
     right: DataFrame,
     on: str | Sequence[str],
+    left_rows: int,
     right_rows: int,
     strategy: Strategy = "auto",
 ) -> DataFrame:
     """Inner join in which a key may have many rows on both sides.
 
-    Tasks are sized by the exact number of output rows. ``right_rows`` is a counted upper bound on
-    the rows of ``right``. Equal rows stay in one task, so collapse or number copies beforehand.
+    Tasks are sized by the exact number of output rows. ``left_rows`` and ``right_rows`` are counted
+    upper bounds. Equal rows stay in one task, so collapse or number copies beforehand.
     """
     keys = [on] if isinstance(on, str) else list(on)
     if fits_broadcast(left.sparkSession, table_bytes(right, right_rows), strategy):
-        return left.join(F.broadcast(right), keys)
+        return _spread_out(left, left_rows).join(F.broadcast(right), keys)
+    if fits_broadcast(left.sparkSession, table_bytes(left, left_rows), strategy):
+        return F.broadcast(left).join(right, keys)
     sides = left.select(*keys, F.lit(True).alias("_left")).unionByName(
         right.select(*keys, F.lit(False).alias("_left"))
     )
@@ -114,16 +164,37 @@ def fan_out_join(
         F.greatest(F.count_if("_left"), F.lit(1)).alias("left_rows"),
         F.greatest(F.count_if(~F.col("_left")), F.lit(1)).alias("right_rows"),
     )
-    return KeySplit.measure(load, keys).join(left, right, "inner")
+    measured = _measure(load)
+    return KeySplit(measured.df, keys, **measured.metrics).join(left, right, "inner")
+
+
+def _spread_out(df: DataFrame, rows: int) -> DataFrame:
+    """Give a small input, which may be a single file, as many tasks as its output will need."""
+    if rows > MAX_ROWS_PER_TASK:
+        return df
+    return df.repartition(tasks_for(df.sparkSession, rows * _TYPICAL_FAN_OUT), *df.columns)
+
+
+def _count_lookups(rows: DataFrame, keys: Sequence[str]) -> Snapshot:
+    per_key = rows.groupBy(*keys).agg(F.count("*").alias("left_rows"))
+    return _measure(per_key.withColumn("right_rows", F.lit(1)))
+
+
+def _measure(load: DataFrame) -> Snapshot:
+    return materialize(load, total=aggregates.total(_work()), peak=aggregates.peak(_work()))
 
 
 def _work() -> Column:
     return F.col("left_rows").cast("double") * F.col("right_rows")
 
 
-def _pick(df: DataFrame, size: str) -> Column:
-    return F.pmod(F.xxhash64(*df.columns), F.coalesce(size, F.lit(1)))
+def _pick(df: DataFrame, size: str) -> str:
+    return f"if({size} > 1, pmod(xxhash64({_listed(df.columns)}), {size}), 0)"
+
+
+def _each(size: str) -> str:
+    return f"explode(sequence(0, coalesce({size}, 1) - 1))"
 
 
-def _each(size: str) -> Column:
-    return F.explode(F.sequence(F.lit(0), F.coalesce(size, F.lit(1)) - 1))
+def _listed(columns: Sequence[str]) -> str:
+    return ", ".join(f"`{column}`" for column in columns)

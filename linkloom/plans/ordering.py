@@ -13,6 +13,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from linkloom.functions.aggregates import peak
 from linkloom.plans.lineage import materialize
 
 
@@ -21,6 +22,7 @@ class Ordered:
     """Rows in the order ``order`` within each ``group``. The order must have no ties."""
 
     _sliced: DataFrame
+    _slices: int
     _group: Sequence[str]
     _order: Sequence[Column | str]
 
@@ -28,14 +30,15 @@ class Ordered:
     def of(cls, df: DataFrame, group: Sequence[str], order: Sequence[Column | str]) -> Ordered:
         # Range bounds come from a sample, so the slices are stored to give all readers the same.
         sliced = df.repartitionByRange(*group, *order).withColumn("_slice", F.spark_partition_id())
-        return cls(materialize(sliced).df, group, order)
+        stored = materialize(sliced, last=peak("_slice"))
+        return cls(stored.df, stored.metrics["last"] + 1, group, order)
 
     @property
     def df(self) -> DataFrame:
         return self._sliced.drop("_slice")
 
     def where(self, condition: Column) -> Ordered:
-        """The rows that meet ``condition``, stored so that later steps don't repeat earlier ones."""
+        """The rows that meet ``condition``, stored so that earlier steps are not repeated."""
         return replace(self, _sliced=materialize(self._sliced.where(condition)).df)
 
     def sum_before(self, **values: Column) -> Ordered:
@@ -66,6 +69,7 @@ class Ordered:
         return (
             rows.withColumn("_real", F.lit(True))
             .unionByName(carried_in.withColumn("_real", F.lit(False)), allowMissingColumns=True)
+            .repartitionById(self._slices, "_slice")
             .withColumns(running(piece, "_real", *self._order))
             .where("_real")
             .drop("_real")

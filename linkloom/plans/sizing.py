@@ -12,6 +12,7 @@ from pyspark.sql.types import BooleanType, DoubleType, IntegralType, TimestampTy
 Strategy = Literal["auto", "shuffle", "broadcast"]
 STRATEGIES: tuple[str, ...] = get_args(Strategy)
 
+ORDINARY_ROW_BYTES = 64
 MIN_ROWS_PER_TASK = 25_000
 MAX_ROWS_PER_TASK = 4_000_000
 MAX_REQUESTED_BROADCAST_BYTES = 256 * 1024**2
@@ -26,11 +27,15 @@ def tasks_for(spark: SparkSession, rows: float) -> int:
     return max(1, to_fill_cores, math.ceil(rows / MAX_ROWS_PER_TASK))
 
 
-def table_bytes(df: DataFrame, rows: int) -> float:
-    """Upper bound on the data in ``rows`` rows of ``df``; infinite if a column has no fixed width."""
-    if all(isinstance(field.dataType, _FIXED_WIDTH_TYPES) for field in df.schema):
-        return 8 * len(df.schema) * rows
-    return math.inf
+def table_bytes(df: DataFrame, rows: int, widest_value: int | None = None) -> float:
+    """Upper bound on the data in ``rows`` rows of ``df``.
+
+    Columns of varying width make it infinite, unless their ``widest_value`` has been measured.
+    """
+    varying = sum(not isinstance(field.dataType, _FIXED_WIDTH_TYPES) for field in df.schema)
+    if varying and widest_value is None:
+        return math.inf
+    return rows * (8 * len(df.schema) + varying * (widest_value or 0))
 
 
 def fits_broadcast(spark: SparkSession, size_bytes: float, strategy: Strategy = "auto") -> bool:

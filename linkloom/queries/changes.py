@@ -91,7 +91,9 @@ def triangle_count_refresh(spark: SparkSession, warehouse: str) -> DataFrame:
     """How many triangles the events formed and broke."""
     tables = Warehouse(spark, warehouse)
     before = tables.edges().distinct()
-    return compare_triangles(before, apply_events(before, usable_events(tables.table("follow_events"))))
+    return compare_triangles(
+        before, apply_events(before, usable_events(tables.table("follow_events")))
+    )
 
 
 TRIANGLE_COUNT_REFRESH_SQL = f"""
@@ -143,7 +145,8 @@ known AS (
     FROM (SELECT DISTINCT unnest([src, dst]) AS id FROM new_edges)
     LEFT JOIN (FROM earlier WHERE step = 10) USING (id)),
 {ranking("later", "SELECT id, given / sum(given) OVER (), even FROM known", 5, "new_edges")}
-SELECT id AS account_id, saved_rank, rank AS pagerank FROM later JOIN known USING (id) WHERE step = 5"""
+SELECT id AS account_id, saved_rank, rank AS pagerank
+FROM later JOIN known USING (id) WHERE step = 5"""
 
 
 def _loaded_store(tables: Warehouse) -> str:

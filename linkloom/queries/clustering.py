@@ -22,7 +22,9 @@ def initial_centroids(spark: SparkSession, warehouse: str, k: int = 4, seed: int
 def update_centroids(spark: SparkSession, warehouse: str) -> DataFrame:
     """How each saved model fits today's counts, and where one iteration moves its centroids."""
     tables = Warehouse(spark, warehouse)
-    models = {name: model.centroids for name, model in kmeans.load_models(tables.centroids()).items()}
+    models = {
+        name: model.centroids for name, model in kmeans.load_models(tables.centroids()).items()
+    }
     return kmeans.update_centroids(kmeans.value_histogram(tables.counts(), "followers"), models)
 
 
@@ -48,7 +50,7 @@ def kmeans_repair(spark: SparkSession, warehouse: str, k: int = 4) -> DataFrame:
 
 
 def kmeans_choose_k(spark: SparkSession, warehouse: str, max_k: int = 8) -> DataFrame:
-    """Near-optimal clusterings of the count lines for each K from 2, to choose K by their errors."""
+    """Near-optimal clusterings of the count lines for each K from 2, to choose K by error."""
     tables = Warehouse(spark, warehouse)
     publisher = Publisher(spark, "choose-k", [tables.path("count_lines")], max_k=max_k)
     return clustering.save_best_tiers(tables.counts(), publisher, scratch_path(spark), max_k)
@@ -86,4 +88,5 @@ def account_role_clusters(spark: SparkSession, warehouse: str) -> DataFrame:
 
 def _history(tables: Warehouse, k: int, start: list[float] | None) -> DataFrame:
     models = kmeans.KMeans(follower_counts(tables.edges()), "followers", k).fit(start)
-    return clustering.models_table(tables.spark, (("", model) for model in models)).drop("model_name")
+    unnamed = [("", model) for model in models]
+    return clustering.models_table(tables.spark, unnamed).drop("model_name")

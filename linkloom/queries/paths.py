@@ -80,7 +80,8 @@ TWO_HOP_HOTSPOTS_SQL = f"""
 WITH {EDGES}, {DEGREES}
 SELECT (row_number() OVER (ORDER BY paths DESC, id))::INT AS place, id AS account_id,
        in_degree, out_degree, paths, paths / sum(paths) OVER () AS path_share
-FROM (SELECT *, in_degree * out_degree AS paths FROM degrees) WHERE paths > 0 QUALIFY place <= 100"""
+FROM (SELECT *, in_degree * out_degree AS paths FROM degrees)
+WHERE paths > 0 QUALIFY place <= 100"""
 
 
 def id_bound_for_path_budget(spark: SparkSession, warehouse: str) -> DataFrame:
@@ -141,7 +142,9 @@ def approx_three_hop_audience(spark: SparkSession, warehouse: str) -> DataFrame:
 def pair_connections(spark: SparkSession, warehouse: str) -> DataFrame:
     """Each stored pair's direct follows, two-hop routes and shared followers."""
     tables = Warehouse(spark, warehouse)
-    return pairs.pair_connections(tables.pairs(), tables.edges()).drop("src", "dst", "dst_followers")
+    return pairs.pair_connections(tables.pairs(), tables.edges()).drop(
+        "src", "dst", "dst_followers"
+    )
 
 
 PAIR_CONNECTIONS_SQL = f"""
@@ -179,5 +182,7 @@ SELECT pair_id, min(hops) AS separation FROM found GROUP BY pair_id"""
 
 def follow_prediction(spark: SparkSession, warehouse: str) -> DataFrame:
     """For each looked-at account that is not followed yet, the learned chance that it will be."""
-    tables = map(Warehouse(spark, warehouse).path, ("account_pairs", "follow_edges", "follow_events"))
+    tables = map(
+        Warehouse(spark, warehouse).path, ("account_pairs", "follow_edges", "follow_events")
+    )
     return predict_follows(spark, *tables, scratch_path(spark))

@@ -9,7 +9,6 @@ from linkloom.jobs.ranking import rank_chains
 from linkloom.operators import edges, pagerank
 from linkloom.operators.degrees import follower_counts
 from linkloom.plans.lineage import scratch_path
-from linkloom.plans.rows import small_table
 from linkloom.queries.sql_parts import (
     CLOSED_WALKS,
     DEGREES,
@@ -63,7 +62,7 @@ SELECT id AS account_id, rank AS pagerank FROM ranks WHERE step = 1"""
 def dangling_mass(spark: SparkSession, warehouse: str) -> DataFrame:
     """The rank that sits on accounts that follow nobody after one iteration."""
     follows = Warehouse(spark, warehouse).edges()
-    return pagerank.dangling_mass(follows, pagerank.pagerank(follows, 1).ranks)
+    return pagerank.dangling_mass(follows, pagerank.pagerank(follows, 1))
 
 
 DANGLING_MASS_SQL = f"""
@@ -73,7 +72,7 @@ SELECT coalesce(sum(rank), 0) AS mass FROM ranks ANTI JOIN edges ON src = id WHE
 
 def pagerank_undamped(spark: SparkSession, warehouse: str, iterations: int = 10) -> DataFrame:
     """Every account's undamped PageRank."""
-    ranks = pagerank.pagerank(Warehouse(spark, warehouse).edges(), iterations).ranks
+    ranks = pagerank.pagerank(Warehouse(spark, warehouse).edges(), iterations)
     return ranks.toDF("account_id", "pagerank")
 
 
@@ -84,9 +83,8 @@ SELECT id AS account_id, rank AS pagerank FROM ranks WHERE step = 10"""
 
 def pagerank_trace(spark: SparkSession, warehouse: str, iterations: int = 10) -> DataFrame:
     """Per iteration, how much rank sits on dead ends and how much the ranks still move."""
-    steps = pagerank.pagerank(Warehouse(spark, warehouse).edges(), iterations).steps
-    rows = [(number, s.dangling_mass, s.movement) for number, s in enumerate(steps, start=1)]
-    return small_table(spark, rows, "round_no int, dangling_mass double, movement double")
+    trace = pagerank.trace_pagerank(Warehouse(spark, warehouse).edges(), iterations)
+    return trace.withColumnRenamed("iteration", "round_no")
 
 
 PAGERANK_TRACE_SQL = f"""
@@ -100,7 +98,7 @@ WHERE later.step = earlier.step + 1 GROUP BY later.step"""
 def top_ranks(spark: SparkSession, warehouse: str, limit: int = 100) -> DataFrame:
     """The highest-ranked accounts, next to their standing by plain follower count."""
     follows = Warehouse(spark, warehouse).edges()
-    top = pagerank.top_ranks(pagerank.pagerank(follows, 10).ranks, limit)
+    top = pagerank.top_ranks(pagerank.pagerank(follows, 10), limit)
     return pagerank.with_follower_places(top, follower_counts(follows)).selectExpr(
         "place", "id AS account_id", "rank AS pagerank", "followers", "follower_place"
     )
@@ -153,7 +151,7 @@ FROM accounts"""
 
 
 def _chain_count(tables: Warehouse) -> int:
-    """The largest k for which k iterations over k * k vertices are no more work than the node list."""
+    """The largest k whose cube, the work of ranking k chains, is at most the account count."""
     accounts = tables.accounts().count()
     nearest = round(accounts ** (1 / 3))
     return nearest if nearest**3 <= accounts else nearest - 1

@@ -7,7 +7,8 @@ EDGES = """edges AS (
     WHERE follower IS NOT NULL AND followee IS NOT NULL)"""
 
 SIMPLE_EDGES = """edges AS (
-    SELECT DISTINCT follower AS src, followee AS dst FROM follow_edges WHERE follower <> followee)"""
+    SELECT DISTINCT follower AS src, followee AS dst FROM follow_edges
+    WHERE follower <> followee)"""
 
 CONTACTS = """edges AS (
     SELECT follower AS src, followee AS dst FROM follow_edges WHERE follower <> followee
@@ -39,7 +40,8 @@ USABLE_EVENTS = """usable AS (
 
 LAST_EVENTS = f"""{USABLE_EVENTS}, latest AS (
     SELECT *, count(*) OVER (PARTITION BY src, dst) AS events FROM usable
-    QUALIFY row_number() OVER (PARTITION BY src, dst ORDER BY event_time DESC, event_id DESC) = 1)"""
+    QUALIFY row_number() OVER (
+        PARTITION BY src, dst ORDER BY event_time DESC, event_id DESC) = 1)"""
 
 OLD_AND_NEW_EDGES = f"""{EDGES}, {LAST_EVENTS},
 old_edges AS (SELECT DISTINCT * FROM edges),
@@ -105,7 +107,9 @@ def search(name: str, sources: str, edges: str = "edges") -> str:
     ANTI JOIN recurring.{name} seen ON seen.source_id = f.source_id AND seen.id = e.dst)"""
 
 
-def ranking(name: str, start: str, iterations: str | int, edges: str = "edges", d: float = 1) -> str:
+def ranking(
+    name: str, start: str, iterations: str | int, edges: str = "edges", d: float = 1
+) -> str:
     """``name(step, id, rank, restart)``: PageRank from a query with the last three columns."""
     return f"""{name}_shares AS (
     SELECT src, dst, 1 / count(*) OVER (PARTITION BY src) AS share FROM {edges}),

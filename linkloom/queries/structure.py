@@ -74,7 +74,8 @@ def mutual_follows(spark: SparkSession, warehouse: str) -> DataFrame:
 
 MUTUAL_FOLLOWS_SQL = f"""
 WITH {SIMPLE_EDGES}
-SELECT src AS low_id, dst AS high_id FROM edges WHERE src < dst INTERSECT SELECT dst, src FROM edges"""
+SELECT src AS low_id, dst AS high_id FROM edges WHERE src < dst
+INTERSECT SELECT dst, src FROM edges"""
 
 
 def follower_counts(spark: SparkSession, warehouse: str) -> DataFrame:
@@ -89,7 +90,8 @@ WITH {EDGES} SELECT dst AS account_id, count(*) AS followers FROM edges GROUP BY
 
 def account_degrees(spark: SparkSession, warehouse: str) -> DataFrame:
     """The in-degree and out-degree of every vertex."""
-    return degrees.degrees(Warehouse(spark, warehouse).edges()).withColumnRenamed("id", "account_id")
+    counted = degrees.degrees(Warehouse(spark, warehouse).edges())
+    return counted.withColumnRenamed("id", "account_id")
 
 
 ACCOUNT_DEGREES_SQL = f"WITH {EDGES}, {DEGREES} SELECT * RENAME (id AS account_id) FROM degrees"
@@ -168,7 +170,8 @@ def adjacency_lists(spark: SparkSession, warehouse: str) -> DataFrame:
 
 
 ADJACENCY_LISTS_SQL = f"""
-WITH {EDGES} SELECT src AS account_id, list(dst ORDER BY dst) AS followees FROM edges GROUP BY src"""
+WITH {EDGES}
+SELECT src AS account_id, list(dst ORDER BY dst) AS followees FROM edges GROUP BY src"""
 
 
 def follower_list_pages(spark: SparkSession, warehouse: str) -> DataFrame:

@@ -1,25 +1,30 @@
-"""Session settings that suit the jobs in this package."""
+"""Getting a Spark session, and changing its settings for a moment."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
-DEFAULT_SETTINGS = {
-    "spark.sql.session.timeZone": "UTC",
-    # Streams remember every event id, which is more state than the heap should hold.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
 
+def build_session(name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
+    """A session that shows times in UTC. The master and all sizing are left to the cluster."""
+    options = {"spark.sql.session.timeZone": "UTC", **(settings or {})}
+    return SparkSession.builder.appName(name).config(map=options).getOrCreate()
 
-def build_session(name: str = "linkloom", settings: Mapping[str, str] | None = None) -> SparkSession:
-    """A session with ``DEFAULT_SETTINGS`` wherever neither ``settings`` nor the cluster differ."""
-    spark = SparkSession.builder.appName(name).config(map=dict(settings or {})).getOrCreate()
-    for setting, value in DEFAULT_SETTINGS.items():
-        if spark.conf.get(setting, None) is None:
-            spark.conf.set(setting, value)
-    return spark
+
+@contextmanager
+def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply ``settings`` inside the block, and put back what was there before."""
+    before = {key: spark.conf.get(key, None) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)

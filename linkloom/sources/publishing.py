@@ -8,6 +8,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import SparkSession
 
+from linkloom.plans.lineage import scratch_scope
 from linkloom.sources.folders import SUCCESS_MARKER, Folder
 
 
@@ -27,7 +28,10 @@ class Publisher:
         self._stamp = f"_MADE_BY_{run_digest(spark, job, inputs, **settings)}"
 
     def publish(self, path: str, write: Callable[[str], object]) -> None:
-        """Make ``path`` hold what ``write`` puts into the folder that it is given."""
+        """Make ``path`` hold what ``write`` puts into the folder that it is given.
+
+        Snapshots that ``write`` takes on its way are removed when it returns.
+        """
         target = Folder(self._spark, path)
         for source in self._inputs:
             if source.contains(target) or target.contains(source):
@@ -38,7 +42,8 @@ class Publisher:
             raise FileExistsError(f"{target.path} exists and is not the output of this same job")
         draft = target.parent / f".{target.name}.{uuid.uuid4().hex}"
         try:
-            write(draft.path)
+            with scratch_scope(self._spark):
+                write(draft.path)
             if not draft.is_complete():
                 draft.write_text(SUCCESS_MARKER, "")
             draft.write_text(self._stamp, "")

@@ -66,7 +66,9 @@ def track_trending_accounts(
         .withColumn("window_start", F.col("window.start"))
     )
     # Spark keeps only each task's best rows per window before it shuffles for this ranking.
-    place = F.row_number().over(Window.partitionBy("window_start").orderBy(F.desc("net_gain"), "id"))
+    place = F.row_number().over(
+        Window.partitionBy("window_start").orderBy(F.desc("net_gain"), "id")
+    )
 
     def rank_again(label: str, batch: Snapshot) -> None:
         gains.upsert(label, batch.df)
@@ -105,10 +107,12 @@ def track_tier_changes(
         scored = (
             before.join(after, "id", "full")
             .fillna(0)
-            .withColumn("tier_before", follower_tier(F.col("followers_before"), centroids))
-            .withColumn("tier_after", follower_tier(F.col("followers_after"), centroids))
+            .withColumn("tier_before", follower_tier("followers_before", centroids))
+            .withColumn("tier_after", follower_tier("followers_after", centroids))
+        )
+        changed.replace_matching(
+            label_for(counts), moved, scored.where("tier_before != tier_after")
         )
-        changed.replace_matching(label_for(counts), moved, scored.where("tier_before != tier_after"))
 
     stream.run(stream.handling("tiers", usable_events(stream.events(event_folder)), score_again))
     return changed.read()

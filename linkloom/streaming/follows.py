@@ -1,7 +1,7 @@
 """Patterns in the stream of follows and unfollows.
 
 An event counts once, however late or often it arrives. These jobs therefore set no watermark, and
-their state grows with the log; run them with the RocksDB state store.
+their state grows with the log.
 """
 
 from __future__ import annotations
@@ -24,7 +24,9 @@ STATE_SCHEMA = (
     "src long, dst long, following boolean, event_id long, event_time timestamp, events long"
 )
 FOLLOWS_SCHEMA = "src long, event_id long, dst long, event_time timestamp"
-BURSTS_SCHEMA = "src long, started_at timestamp, ended_at timestamp, follow_count long, followees long"
+BURSTS_SCHEMA = (
+    "src long, started_at timestamp, ended_at timestamp, follow_count long, followees long"
+)
 CLOSURES_SCHEMA = "event_id long, src long, dst long, triangles long"
 
 
@@ -103,12 +105,13 @@ def track_triangle_closures(stream: Stream, event_folder: str, edges_table: str)
     graph = Neighborhoods(read_edge_table(stream.spark, edges_table))
 
     def add_closures(label: str, batch: Snapshot) -> None:
-        returns = materialize(graph.with_degrees(reverse_edges(batch.df).distinct()))
-        closing = reverse_edges(graph.routes(returns.df))
+        returns = graph.with_degrees(reverse_edges(batch.df))
+        closing = reverse_edges(graph.routes(returns))
         counted = closing.groupBy(*PAIR).agg(F.count("*").alias("triangles"))
-        table.upsert(label, lookup_join(batch.df, counted, PAIR, returns.rows))
+        table.upsert(label, lookup_join(batch.df.distinct(), counted, PAIR, returns.rows))
 
-    follows = without_loops(_follows(stream, event_folder)).dropDuplicates(["event_id"])
+    # The table is keyed by event, so a redelivery adds no row and the stream needs no state.
+    follows = without_loops(_follows(stream, event_folder))
     stream.run(stream.handling("closures", follows, add_closures))
     return table.read()
 

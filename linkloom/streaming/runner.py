@@ -9,21 +9,33 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 
 from linkloom.plans.lineage import Snapshot, materialize, scratch_scope
+from linkloom.session import temporary_settings
 from linkloom.sources.lines import LINE
 from linkloom.sources.warehouse import SCHEMAS
 
+# The jobs remember every event id, which is more state than the heap should hold.
+STATE_DEFAULTS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 @dataclass(frozen=True)
 class Stream:
     """One streaming job. ``state`` holds its checkpoints and tables, and must be shared storage.
 
     Without ``poll_seconds`` the job ends when it has caught up with the files that are there.
+    ``state_partitions`` defaults to the session's shuffle partitions, and is fixed by the first
+    run.
     """
 
     spark: SparkSession
     state: str
     files_per_batch: int | None = None
     poll_seconds: int | None = None
+    state_partitions: int | None = None
 
     def path(self, name: str) -> str:
         return f"{self.state}/{name}"
@@ -60,14 +72,21 @@ class Stream:
         """Run the queries side by side until all have ended or one fails."""
         queries = []
         try:
-            for writer in writers:
-                queries.append(writer.start())
+            with temporary_settings(self.spark, self._state_settings()):
+                for writer in writers:
+                    queries.append(writer.start())
             while queries:
                 queries = [query for query in queries if not query.awaitTermination(1)]
         finally:
             for query in queries:
                 query.stop()
 
+    def _state_settings(self) -> dict[str, str]:
+        settings = {key: self.spark.conf.get(key, value) for key, value in STATE_DEFAULTS.items()}
+        if self.state_partitions is not None:
+            settings["spark.sql.shuffle.partitions"] = str(self.state_partitions)
+        return settings
+
     def _reader(self) -> DataStreamReader:
         reader = self.spark.readStream
         if self.files_per_batch is not None:

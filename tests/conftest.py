@@ -10,18 +10,15 @@ from pyspark.sql import SparkSession
 from linkloom.plans import sizing
 from linkloom.plans.lineage import CHECKPOINT_SETTING
 from linkloom.plans.rows import small_table
-from linkloom.session import build_session
+from linkloom.session import build_session, temporary_settings
 
 pytest.register_assert_rewrite("tests.comparing")
 
-BROADCAST_SETTING = "spark.sql.autoBroadcastJoinThreshold"
-
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> Iterator[SparkSession]:
     settings = {
         "spark.master": "local[*]",
-        "spark.driver.memory": "4g",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -76,6 +73,5 @@ def text_folder(tmp_path):
 def as_if_large(spark, monkeypatch) -> Iterator[None]:
     """Makes small inputs take the paths of large ones: many tasks, and no table is broadcast."""
     monkeypatch.setattr(sizing, "MAX_ROWS_PER_TASK", 40)
-    spark.conf.set(BROADCAST_SETTING, "-1")
-    yield
-    spark.conf.unset(BROADCAST_SETTING)
+    with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        yield

@@ -92,7 +92,8 @@ def test_quantiles_are_points_of_nearly_the_right_rank(points_of):
     assert [per_mille for per_mille, _ in found] == [250, 900, 990, 999]
     for per_mille, value in found:
         assert value in values
-        assert np.mean(values < value) - 0.0005 <= per_mille / 1000 <= np.mean(values <= value) + 0.0005
+        assert np.mean(values < value) <= per_mille / 1000 + 0.0005
+        assert np.mean(values <= value) >= per_mille / 1000 - 0.0005
 
 
 @pytest.mark.parametrize(
@@ -129,7 +130,9 @@ def test_best_tiers_are_nearly_optimal(points_of, values):
 def test_nearly_all_accounts_are_nearest_to_the_mean_of_their_role(spark, counts):
     counts = [tuple(map(abs, row)) for row in counts]
     accounts = small_table(spark, counts, "followers long, followees long, mutuals long")
-    found = np.array(rows(accounts.withColumn("role", roles.nearest_role(roles.fit_roles(accounts, 4)))))
+    found = np.array(
+        rows(accounts.withColumn("role", roles.nearest_role(roles.fit_roles(accounts, 4))))
+    )
     points, assigned = np.log1p(found[:, :3]), found[:, 3]
     assert set(assigned) == set(range(min(4, len(set(counts)))))
     means = np.array([points[assigned == role].mean(axis=0) for role in sorted(set(assigned))])

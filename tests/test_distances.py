@@ -25,12 +25,14 @@ def test_every_vertex_gets_a_row(edges_of, source, expected):
 
 def test_a_deep_search_runs_to_its_end(edges_of, monkeypatch):
     monkeypatch.setattr(search, "_MAX_FRONTIERS", 2)
-    assert reached(distances.shortest_distances(edges_of(CHAIN), 1)) == brute_force.distances(CHAIN, 1)
+    found = distances.shortest_distances(edges_of(CHAIN), 1)
+    assert reached(found) == brute_force.distances(CHAIN, 1)
 
 
 def test_a_search_with_split_hubs_and_a_thin_tail(edges_of, as_if_large):
     graph = [(1, n) for n in range(300)] + [(299, 300), (300, 301), (301, 5), (301, 302)]
-    assert reached(distances.shortest_distances(edges_of(graph), 1)) == brute_force.distances(graph, 1)
+    found = distances.shortest_distances(edges_of(graph), 1)
+    assert reached(found) == brute_force.distances(graph, 1)
 
 
 def test_each_source_has_its_own_column_and_hop_limit(edges_of):
@@ -42,7 +44,9 @@ def test_each_source_has_its_own_column_and_hop_limit(edges_of):
 
 
 def test_relaxing_advances_all_columns_by_one_hop(spark, edges_of):
-    state = small_table(spark, [(1, 0, None), (2, 5, 0), (3, None, None)], "id long, a long, b long")
+    state = small_table(
+        spark, [(1, 0, None), (2, 5, 0), (3, None, None)], "id long, a long, b long"
+    )
     relaxed = distances.relax_distances(edges_of("1,2 2,3 3,4"), state)
     assert by_id(relaxed) == {1: (0, None), 2: (1, 0), 3: (6, 1)}
 
@@ -56,7 +60,9 @@ def test_resuming_corrects_distances_that_were_too_long(spark, edges_of):
 def test_ties_go_to_the_smallest_source_and_parent(edges_of, ids_of):
     diamond = edges_of("1,3 1,2 3,4 2,5 4,6 5,6 7,4 9,1")
     nearest = by_id(distances.nearest_source(diamond, ids_of(7, 3, 3, 50)))
-    assert (nearest[4], nearest[6], nearest[7], nearest[9]) == ((3, 1), (3, 2), (7, 0), (None, None))
+    assert (nearest[4], nearest[6], nearest[7], nearest[9]) == (
+        (3, 1), (3, 2), (7, 0), (None, None)
+    )
     routes = by_id(distances.shortest_routes(diamond, ids_of(1)))
     assert (routes[1], routes[6]) == ((0, None, [1]), (3, 4, [1, 3, 4, 6]))
 

@@ -77,7 +77,9 @@ def test_a_crawl_replaces_the_lists_it_covers_once(spark, store, merge, tmp_path
 def test_counts_are_updated_inserted_and_deleted_once(spark, store, merge, tmp_path):
     output = f"{tmp_path}/counts"
     refresh.refresh_counts(spark, store, output)
-    events = [event(1, 1, 2, "unfollow", 0), event(2, 1, 4, "follow", 0), event(3, 1, 9, "follow", 0)]
+    events = [
+        event(1, 1, 2, "unfollow", 0), event(2, 1, 4, "follow", 0), event(3, 1, 9, "follow", 0)
+    ]
     merge(*events, event(4, 2, 3, "follow", 0), event(5, 8, 3, "unfollow", 0))
     expected = {2: (1, 0, 1, 0), 3: (1, 0, 0, 1), 4: (2, 1, 0, 3), 9: (0, 1, 0, 1)}
     assert by_id(refresh.refresh_counts(spark, store, output)) == expected

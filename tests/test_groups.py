@@ -21,13 +21,16 @@ def test_weak_components_with_split_hubs(edges_of, as_if_large):
 @pytest.mark.parametrize("seed", [2, 3])
 def test_strong_components(edges_of, seed):
     graph = sparse_graph(seed)
-    assert by_id(components.strong_components(edges_of(graph))) == brute_force.strong_components(graph)
+    found = components.strong_components(edges_of(graph))
+    assert by_id(found) == brute_force.strong_components(graph)
 
 
 def test_the_diameter_is_that_of_the_largest_component_not_the_busiest(edges_of):
     star = [(100, leaf) for leaf in range(101, 107)]
     tree = [(1, 2), (3, 2), (3, 4), (4, 5), (6, 3), (6, 7), (7, 7)]
-    [(size, start, end, lower, upper)] = rows(components.approximate_diameter(edges_of(star + tree)))
+    [(size, start, end, lower, upper)] = rows(
+        components.approximate_diameter(edges_of(star + tree))
+    )
     assert size == 7
     assert lower == brute_force.distances(brute_force.undirected(tree), start)[end]
     assert lower <= 4 <= upper <= 2 * lower
@@ -42,7 +45,8 @@ def test_core_numbers(edges_of):
 @pytest.mark.parametrize("min_support", [2, 9])
 def test_truss(edges_of, min_support):
     graph = odd_graph(2)
-    assert rows(cohesion.truss(edges_of(graph), min_support)) == brute_force.truss(graph, min_support)
+    found = cohesion.truss(edges_of(graph), min_support)
+    assert rows(found) == brute_force.truss(graph, min_support)
 
 
 def test_labels_spread_only_over_mutual_follows(edges_of):

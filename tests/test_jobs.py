@@ -6,6 +6,8 @@ import pytest
 from pyspark.errors import PySparkException
 
 from linkloom.jobs import clustering, counts, distances, exports, ingest, triangles
+from linkloom.plans.lineage import scratch_path
+from linkloom.sources.folders import Folder
 from tests.comparing import by_id, lines_in, rows
 from tests.samples import TINY_TEXT, write_table
 
@@ -79,6 +81,14 @@ def test_a_search_from_edges_uses_finished_adjacency_files_again(spark, edge_fol
     assert sorted(path.name for path in Path(output).iterdir()) == ["adjacency", "distances"]
 
 
+def test_a_search_leaves_no_snapshots_behind(spark, text_folder, output):
+    scratch = Folder(spark, scratch_path(spark)).parent
+    before = scratch.subfolders()
+    state = distances.search_distances(spark, 1, text_folder("adjacency", "1:2"), output)
+    assert scratch.subfolders() == before
+    assert rows(state) == [(1, [2], 0), (2, [], 1)]
+
+
 def test_a_stopped_search_is_finished_from_its_state_alone(spark, text_folder, output):
     folder = text_folder("adjacency", "1:2\n2:3\n3:4,1\n4:5\n", "2:1\n5:6,3\n7:1\n8:\n9:1:0\n")
     stopped = distances.search_distances(spark, 1, folder, f"{output}/stopped", max_hops=2)

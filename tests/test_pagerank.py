@@ -17,17 +17,22 @@ def test_each_chain_ends_in_the_sink(spark):
 def test_chain_ranks_are_the_known_fractions(spark, chain):
     k = len(chain)
     ranked = rank_chains(spark, k).collect()
-    assert {row.id: row.rank for row in ranked} == pytest.approx(dict(enumerate(chain * k, start=1)))
+    assert {row.id: row.rank for row in ranked} == pytest.approx(
+        dict(enumerate(chain * k, start=1))
+    )
     assert [row.id for row in ranked] == [c * k + at for at in range(k, 0, -1) for c in range(k)]
     assert [row.place for row in ranked] == list(range(1, k * k + 1))
 
 
-def test_the_mass_on_dead_ends_is_traced(spark):
+def test_edges_into_the_sink_leave_their_rank_dangling(spark):
     chains = chain_graph(spark, 3)
-    ranking = pagerank.pagerank(chains, 2, sink_id=CHAIN_SINK)
-    assert [step.dangling_mass for step in ranking.steps] == pytest.approx([1 / 3, 4 / 9])
-    mass = pagerank.dangling_mass(chains, ranking.ranks, CHAIN_SINK)
-    assert rows(mass) == [(pytest.approx(16 / 27),)]
+    ranks = pagerank.pagerank(chains, 2, sink_id=CHAIN_SINK)
+    assert rows(pagerank.dangling_mass(chains, ranks, CHAIN_SINK)) == [(pytest.approx(16 / 27),)]
+
+
+def test_dangling_mass_and_movement_are_traced(edges_of):
+    trace = by_id(pagerank.trace_pagerank(edges_of("0,1 1,2"), 2))
+    assert trace == {1: pytest.approx((1 / 3, 4 / 9)), 2: pytest.approx((4 / 9, 10 / 27))}
 
 
 def test_one_step_from_given_ranks(spark, edges_of):
@@ -38,7 +43,7 @@ def test_one_step_from_given_ranks(spark, edges_of):
 
 def test_ranks_with_repeats_loops_and_split_hubs(edges_of, as_if_large):
     graph = odd_graph(1) + [(1, n) for n in range(100)]
-    ranks = by_id(pagerank.pagerank(edges_of(graph), 3, damping=0.9).ranks)
+    ranks = by_id(pagerank.pagerank(edges_of(graph), 3, damping=0.9))
     assert ranks == pytest.approx(brute_force.pagerank(graph, 3, 0.9), rel=1e-9)
     assert sum(ranks.values()) == pytest.approx(1)
 
@@ -57,5 +62,7 @@ def test_trust_stays_zero_where_none_arrives(edges_of, ids_of):
 
 
 def test_noise_in_the_last_digits_does_not_decide_a_place(spark):
-    ranks = small_table(spark, [(2, 0.3 + 1e-15), (1, 0.3), (3, 0.4), (4, 0.0)], "id long, rank double")
+    ranks = small_table(
+        spark, [(2, 0.3 + 1e-15), (1, 0.3), (3, 0.4), (4, 0.0)], "id long, rank double"
+    )
     assert rows(pagerank.top_ranks(ranks, 3).select("place", "id")) == [(1, 3), (2, 1), (3, 2)]

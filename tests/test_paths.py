@@ -29,7 +29,9 @@ def test_the_cardinality_is_the_number_of_paths(edges_of):
 @pytest.mark.parametrize(("closing", "strategy"), [("inner", "shuffle"), ("semi", "broadcast")])
 def test_closing_counts_each_copy_or_only_one(edges_of, closing, strategy):
     graph = odd_graph(3)
-    closed = paths.close_paths(edges_of(brute_force.paths(graph)), edges_of(graph), closing, strategy)
+    closed = paths.close_paths(
+        edges_of(brute_force.paths(graph)), edges_of(graph), closing, strategy
+    )
     assert rows(closed) == sorted(brute_force.closed_paths(graph, closing))
 
 
@@ -90,4 +92,6 @@ def test_pair_separation(spark, edges_of):
     asked, table = numbered_pairs(spark, ids)
     expected = {n: hops[a][b] if hops[a].get(b, 4) < 4 else None for n, (a, b) in asked.items()}
     assert set(expected.values()) == {0, 1, 2, 3, None}
-    assert by_id(pairs.pair_separation(table, edges_of(graph)).select("n", "separation")) == expected
+    assert by_id(
+        pairs.pair_separation(table, edges_of(graph)).select("n", "separation")
+    ) == expected

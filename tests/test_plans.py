@@ -14,6 +14,7 @@ from linkloom.plans import rows as row_tools
 from linkloom.plans import sizing
 from linkloom.plans.joins import fan_out_join, lookup_join
 from linkloom.plans.ordering import Ordered, with_places
+from linkloom.session import temporary_settings
 from linkloom.sources.warehouse import Warehouse
 from tests.comparing import physical_plan, rows
 from tests.samples import TINY
@@ -26,9 +27,8 @@ def largest_task_share(df):
 
 @pytest.fixture
 def many_slices(spark):
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    yield
-    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    with temporary_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        yield
 
 
 def test_broadcasts_need_a_size_within_the_limit(spark, edges_of):
@@ -51,12 +51,29 @@ def test_a_split_lookup_equals_a_plain_join(edges_of, as_if_large, how):
     assert largest_task_share(joined) < 0.35
 
 
+def test_a_large_table_is_not_squeezed_into_the_tasks_of_a_few_lookups(edges_of, as_if_large):
+    table = edges_of([(key, -key) for key in range(400)]).toDF("src", "value")
+    joined = lookup_join(edges_of("7,1"), table, "src", 400)
+    assert joined.rdd.getNumPartitions() >= 10
+    assert rows(joined) == [(7, 1, -7)]
+
+
+def test_a_large_table_is_filtered_by_a_few_keys_before_it_is_shuffled(edges_of):
+    joined = lookup_join(
+        edges_of("7,1 8,1"), edges_of(TINY).toDF("src", "value"), "src", 10**6, "left"
+    )
+    assert "LeftSemi" in physical_plan(joined)
+    assert rows(joined) == [(7, 1, 1), (8, 1, None)]
+
+
 def test_a_key_that_is_hot_on_both_sides_is_spread_over_tasks(edges_of, as_if_large):
     left = edges_of([(7, n) for n in range(40)] + [(n, n) for n in range(20)])
-    right = edges_of([(7, n) for n in range(15)] + [(n, n) for n in range(10, 30)]).toDF("src", "to")
-    joined = fan_out_join(left, right, "src", 35)
+    right = edges_of([(7, n) for n in range(15)] + [(n, n) for n in range(10, 30)])
+    right = right.toDF("src", "other")
+    joined = fan_out_join(left, right, "src", 60, 35)
     assert rows(joined) == rows(left.join(right, "src"))
     assert largest_task_share(joined) < 0.2
+    assert "hashpartitioning" not in physical_plan(joined)
 
 
 def test_running_values_carry_across_slices(edges_of, many_slices):

@@ -33,8 +33,12 @@ def test_the_model_does_as_well_on_held_out_examples_as_the_best_fit_to_them(spa
 
 def test_chances_stay_strictly_between_zero_and_one(spark):
     for labels in ([False, False], [True, True], [False, True]):
-        examples = small_table(spark, [(0, 1, False, labels[0]), (9, 1, False, labels[1])], EXAMPLES)
-        scores = [row[-1] for row in rows(examples.withColumn("p", fit_follow_model(examples).chance()))]
+        examples = small_table(
+            spark, [(0, 1, False, labels[0]), (9, 1, False, labels[1])], EXAMPLES
+        )
+        scores = [
+            row[-1] for row in rows(examples.withColumn("p", fit_follow_model(examples).chance()))
+        ]
         assert all(0 < score < 1 for score in scores)
         assert brute_force.log_loss(scores, labels) < 0.01
 

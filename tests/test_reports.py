@@ -53,6 +53,7 @@ def test_report_on_empty_tables(spark, empty_warehouse, name):
 
 def test_kmeans_reports_equal_brute_force(spark, warehouse):
     counts = list(Counter(dst for _, dst in stored_edges(warehouse)).values())
-    for report, top in ((clustering.kmeans_history, max(counts)), (clustering.kmeans_repair, 564512)):
+    tops = {clustering.kmeans_history: max(counts), clustering.kmeans_repair: 564512}
+    for report, top in tops.items():
         expected = brute_force.kmeans(counts, [top * eighths / 8 for eighths in (1, 3, 5, 7)], 4)
         np.testing.assert_allclose(rows(report(spark, warehouse)), expected, rtol=1e-12)

@@ -120,5 +120,7 @@ def test_compaction_changes_no_row_and_a_late_row_loses(spark, edges_of, tmp_pat
 def test_a_part_of_a_table_can_be_replaced(spark, edges_of, tmp_path):
     table = StoredTable(spark, str(tmp_path), SCHEMA, ["src", "dst"])
     table.replace("first", edges_of("1,1 1,2 2,1 3,1"))
-    table.replace_matching("second", materialize(edges_of("1,0 2,0").drop("dst")), edges_of("1,2 1,3"))
+    table.replace_matching(
+        "second", materialize(edges_of("1,0 2,0").drop("dst")), edges_of("1,2 1,3")
+    )
     assert rows(table.read()) == [(1, 2), (1, 3), (3, 1)]

@@ -85,7 +85,8 @@ def test_follow_backs_are_found_whichever_half_arrives_first(feed):
     assert rows(follows.track_follow_backs(*feed.arguments)) == []
     feed.forget_last_batch()
     feed.events(backs[1], event(7, 1, 2, "follow", 100))
-    assert rows(follows.track_follow_backs(*feed.arguments)) == [(7, 1, 1, 2, 30), (7, 2, 1, 2, 86400)]
+    matches = follows.track_follow_backs(*feed.arguments)
+    assert rows(matches) == [(7, 1, 1, 2, 30), (7, 2, 1, 2, 86400)]
 
 
 def test_a_late_follow_joins_two_sittings(feed):
@@ -103,11 +104,14 @@ def test_a_late_follow_joins_two_sittings(feed):
 def test_triangle_closures(feed, tmp_path):
     crawl = [(2, 3), (2, 3), (3, 1), (2, 4), (4, 1), (2, 2), (2, 1), (1, 2)]
     edges = write_table(tmp_path / "crawl.parquet", "follow_edges", crawl)
-    feed.events(event(1, 1, 2, "follow", 0), event(2, 1, 1, "follow", 0), event(3, 9, 2, "follow", 0))
+    feed.events(
+        event(1, 1, 2, "follow", 0), event(2, 1, 1, "follow", 0), event(3, 9, 2, "follow", 0)
+    )
     follows.track_triangle_closures(*feed.arguments, edges)
     feed.forget_last_batch()
     feed.events(event(1, 1, 2, "follow", 0), event(4, 1, 2, "follow", 1))
-    assert rows(follows.track_triangle_closures(*feed.arguments, edges)) == [(1, 1, 2, 2), (4, 1, 2, 2)]
+    closures = follows.track_triangle_closures(*feed.arguments, edges)
+    assert rows(closures) == [(1, 1, 2, 2), (4, 1, 2, 2)]
 
 
 def test_an_account_that_returns_to_its_tier_leaves_the_list(feed, text_folder, tmp_path):
@@ -123,10 +127,12 @@ def test_an_account_that_returns_to_its_tier_leaves_the_list(feed, text_folder,
 def test_clusters_learn_from_each_batch_once(feed, text_folder):
     arguments = (*feed.arguments, text_folder("model", "0,1\n100,1\n"))
     feed.text("1,2\n2,4\n3,90\n4,110\nid,count\n")
-    assert rows(clustering.track_clusters(*arguments, k=2, decay=0.5)) == [(0, 3, 1, 2), (1, 100, 100, 2)]
+    model = clustering.track_clusters(*arguments, k=2, decay=0.5)
+    assert rows(model) == [(0, 3, 1, 2), (1, 100, 100, 2)]
     feed.forget_last_batch()
     feed.text("5,7\n")
-    assert rows(clustering.track_clusters(*arguments, k=2, decay=0.5)) == [(0, 5, 4.5, 2), (1, 100, 100, 1)]
+    model = clustering.track_clusters(*arguments, k=2, decay=0.5)
+    assert rows(model) == [(0, 5, 4.5, 2), (1, 100, 100, 1)]
 
 
 def test_a_faded_cluster_is_dropped_and_the_worst_one_split(spark):

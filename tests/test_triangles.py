@@ -44,7 +44,8 @@ def test_walks_of_any_multigraph_equal_its_closed_paths(spark, graph, closing, s
 
 def test_text_ids_form_triangles_only_when_they_are_spelled_alike(spark):
     graph = [("a", "b"), ("b", "1"), ("1", "a"), ("b", "2"), ("02", "a")]
-    assert rows(triangles.triangle_count(small_table(spark, graph, "src string, dst string"))) == [(3, 1)]
+    edges = small_table(spark, graph, "src string, dst string")
+    assert rows(triangles.triangle_count(edges)) == [(3, 1)]
 
 
 def test_listing_with_split_hubs(edges_of, as_if_large):
