@@ -36,6 +36,7 @@ from linkloom.streaming.runner import Stream
 
 COMMANDS: dict[str, Callable[..., DataFrame]] = {
     "ingest": ingest.ingest_edge_files,
+    "number-lines": ingest.number_lines,
     "gate": ingest.gate_edge_files,
     "count-followers": counts.count_followers,
     "count-followers-as-tuples": counts.count_followers_as_tuples,
@@ -65,6 +66,7 @@ COMMANDS: dict[str, Callable[..., DataFrame]] = {
     "merge-crawl": edge_store.merge_crawl,
     "refresh-counts": refresh.refresh_counts,
     "refresh-distances": refresh.refresh_distances,
+    "refresh-triangles": refresh.refresh_triangles,
     "refresh-ranks": refresh.refresh_ranks,
     "track-counts": live_counts.track_follower_counts,
     "track-trending": live_counts.track_trending_accounts,

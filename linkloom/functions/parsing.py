@@ -29,9 +29,8 @@ def field(line: Column, position: int, separator: str = ",") -> Column:
 
 def first_two_fields(line: Column) -> tuple[Column, Column]:
     """The first two fields of a line that has a comma, without splitting the rest."""
-    return F.substring_index(line, ",", 1), F.substring_index(
-        F.substring_index(line, ",", 2), ",", -1
-    )
+    both = F.substring_index(line, ",", 2)
+    return F.substring_index(line, ",", 1), F.substring_index(both, ",", -1)
 
 
 def is_pair_line(line: Column) -> Column:
@@ -41,9 +40,14 @@ def is_pair_line(line: Column) -> Column:
     return line.rlike(rf"^{_INTEGER},{_INTEGER}(?:,|\z)") & in_range
 
 
+def tokens(text: Column) -> Column:
+    """The comma-separated parts of a text, without the empty ones."""
+    return F.array_remove(F.split(text, ","), "")
+
+
 def id_list(text: Column) -> Column:
-    """Comma-separated ids as an array. Empty tokens are skipped; unreadable ones become null."""
-    return F.array_remove(F.split(text, ","), "").try_cast("array<long>")
+    """Comma-separated ids as an array; unreadable ones become null."""
+    return tokens(text).try_cast("array<long>")
 
 
 def is_adjacency_line(line: Column) -> Column:

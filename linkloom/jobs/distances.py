@@ -8,6 +8,7 @@ from linkloom.operators import distances
 from linkloom.operators.adjacency import adjacency_lists, adjacency_to_edges
 from linkloom.plans.lineage import materialize
 from linkloom.sources import readers, writers
+from linkloom.sources.lines import parse_search_state
 from linkloom.sources.publishing import Publisher
 
 
@@ -45,13 +46,11 @@ def search_distances(
 
     def write(folder: str) -> None:
         if resume:
-            saved = materialize(readers.read_distances(spark, graph_folder)).df
-            if not saved.where((saved.dist == 0) & (saved.id != source)).isEmpty():
-                raise ValueError(f"{graph_folder} was not searched from {source}")
+            saved = _read_state_of(spark, source, graph_folder)
             edges = adjacency_to_edges(saved)
             found = distances.resume_distances(edges, saved.drop("neighbors"), max_hops)
         else:
-            adjacency = materialize(readers.read_adjacency(spark, graph_folder, strict)).df
+            adjacency = _read_graph(spark, graph_folder, strict)
             edges = adjacency_to_edges(adjacency)
             found = distances.shortest_distances(edges, source, max_hops, adjacency)
         writers.write_distances(found.join(adjacency_lists(edges), "id", "left"), folder)
@@ -84,3 +83,17 @@ def two_source_distances(
     return distances.distances_side_by_side(
         adjacency_to_edges(adjacency), sources, max_hops, adjacency
     )
+
+
+def _read_graph(spark: SparkSession, folder: str, strict: bool) -> DataFrame:
+    adjacency = materialize(readers.read_adjacency(spark, folder, strict))
+    if not adjacency.rows and not parse_search_state(readers.read_lines(spark, folder)).isEmpty():
+        raise ValueError(f"{folder} holds the state of a search; resume it instead")
+    return adjacency.df
+
+
+def _read_state_of(spark: SparkSession, source: int, folder: str) -> DataFrame:
+    saved = materialize(readers.read_distances(spark, folder)).df
+    if not saved.where((saved.dist == 0) & (saved.id != source)).isEmpty():
+        raise ValueError(f"{folder} was not searched from {source}")
+    return saved

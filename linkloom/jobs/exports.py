@@ -12,7 +12,7 @@ from linkloom.operators.triangles import triangles_per_account
 from linkloom.plans.lineage import materialize
 from linkloom.sources.publishing import Publisher, run_digest
 from linkloom.sources.stored_table import StoredTable
-from linkloom.sources.warehouse import read_edge_table, read_table
+from linkloom.sources.warehouse import STORED_NAMES, read_edge_table, read_table
 
 INFLUENCE_SCHEMA = (
     "account_id long, followers long, followees long, mutuals long, triangles long, pagerank double"
@@ -41,7 +41,11 @@ def export_follow_history(
     publisher = Publisher(spark, "follow-history", [edges_table, events_table])
     edges = read_edge_table(spark, edges_table).distinct()
     events = usable_events(read_table(spark, events_table, "follow_events"))
-    publisher.publish(output, lambda folder: follow_spells(edges, events).write.parquet(folder))
+
+    def write(folder: str) -> None:
+        follow_spells(edges, events).withColumnsRenamed(STORED_NAMES).write.parquet(folder)
+
+    publisher.publish(output, write)
     return spark.read.parquet(output)
 
 

@@ -8,12 +8,11 @@ from pyspark.sql import functions as F
 from linkloom.functions.aggregates import peak
 from linkloom.plans.joins import lookup_join
 from linkloom.plans.lineage import materialize
+from linkloom.plans.ordering import with_places
 from linkloom.sources import lines
 from linkloom.sources.publishing import Publisher
 from linkloom.sources.readers import read_lines
-from linkloom.sources.warehouse import read_table
-
-_AS_STORED = {"src": "follower", "dst": "followee"}
+from linkloom.sources.warehouse import STORED_NAMES, read_table
 
 
 def ingest_edge_files(spark: SparkSession, edge_folder: str, output: str) -> DataFrame:
@@ -25,11 +24,31 @@ def ingest_edge_files(spark: SparkSession, edge_folder: str, output: str) -> Dat
     raw = read_lines(spark, edge_folder)
 
     def write(folder: str) -> None:
-        lines.parse_edges(raw).withColumnsRenamed(_AS_STORED).write.parquet(f"{folder}/edges")
+        lines.parse_edges(raw).withColumnsRenamed(STORED_NAMES).write.parquet(f"{folder}/edges")
         lines.bad_edge_lines(raw).write.parquet(f"{folder}/quarantine")
 
     publisher.publish(output, write)
-    return lines.classify_edge_lines(raw).where("status != 'blank'").withColumnsRenamed(_AS_STORED)
+    not_blank = lines.classify_edge_lines(raw).where("status != 'blank'")
+    return not_blank.withColumnsRenamed(STORED_NAMES)
+
+
+def number_lines(spark: SparkSession, edge_folder: str, output: str) -> DataFrame:
+    """Store delivered files as a table of numbered raw lines, for the gate and for crawl merges."""
+    publisher = Publisher(spark, "number-lines", [edge_folder])
+    # A block of a file is read in order by one task, so these three columns order the lines.
+    placed = spark.read.text(edge_folder).selectExpr(
+        "_metadata.file_name AS file_name",
+        "_metadata.file_block_start AS block",
+        "monotonically_increasing_id() AS position",
+        f"value AS {lines.LINE}",
+    )
+
+    def write(folder: str) -> None:
+        numbered = with_places(placed, ["file_name", "block", "position"])
+        numbered.selectExpr("place AS line_id", "file_name", lines.LINE).write.parquet(folder)
+
+    publisher.publish(output, write)
+    return read_table(spark, output, "edge_lines")
 
 
 def gate_edge_files(spark: SparkSession, lines_table: str, output: str) -> DataFrame:
@@ -56,8 +75,8 @@ def gate_edge_files(spark: SparkSession, lines_table: str, output: str) -> DataF
         edges = classified.where(status == "ok").select("file_name", "line_id", "src", "dst")
         passed = lookup_join(
             edges, accepted, "file_name", report.rows, "left_semi", **report.metrics
-        )
-        passed.select("src", "dst").withColumnsRenamed(_AS_STORED).write.parquet(f"{folder}/edges")
+        ).select("src", "dst")
+        passed.withColumnsRenamed(STORED_NAMES).write.parquet(f"{folder}/edges")
 
     publisher.publish(output, write)
     return spark.read.schema(verdicts.schema).parquet(f"{output}/report")

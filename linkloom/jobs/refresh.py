@@ -15,6 +15,7 @@ from linkloom.operators import distances
 from linkloom.operators.degrees import follower_counts
 from linkloom.operators.edges import vertices
 from linkloom.operators.pagerank import pagerank
+from linkloom.operators.triangles import list_triangles, triangles_through
 from linkloom.plans.lineage import materialize
 from linkloom.plans.rows import small_table
 from linkloom.sources.stored_table import StoredTable
@@ -33,6 +34,11 @@ def ranks_table(spark: SparkSession, path: str) -> StoredTable:
     return StoredTable(spark, path, "id long, rank double", ["id"])
 
 
+def triangles_table(spark: SparkSession, path: str) -> StoredTable:
+    """One row: the number of cycles of three different accounts."""
+    return StoredTable(spark, path, "triangles long", key=[])
+
+
 def label_for(upstream: StoredTable) -> str:
     return f"upto-{upstream.version}"
 
@@ -93,6 +99,25 @@ def refresh_distances(spark: SparkSession, source: int, store: str, output: str)
     )
 
 
+def refresh_triangles(spark: SparkSession, store: str, output: str) -> DataFrame:
+    """Bring the stored triangle count up to date by searching around the changed edges only."""
+    edges = EdgeStore.existing(spark, store)
+    table = triangles_table(spark, output)
+    before = table.read().agg(total("triangles")).first()[0]
+    formed = broken = 0
+    if not table.version:
+        formed = list_triangles(edges.edges()).count()
+    elif not table.has(label_for(edges.table)):
+        reflected = reflected_version(table)
+        changes = materialize(edges.changes_after(reflected)).df
+        formed = triangles_through(edges.edges(), changes.where("change > 0")).count()
+        broken = triangles_through(edges.edges(reflected), changes.where("change < 0")).count()
+    after = before + formed - broken
+    table.replace(label_for(edges.table), small_table(spark, [(after,)], "triangles long"))
+    schema = "triangles_before long, formed long, broken long, triangles_after long"
+    return small_table(spark, [(before, formed, broken, after)], schema)
+
+
 def refresh_ranks(
     spark: SparkSession,
     store: str,

@@ -146,16 +146,12 @@ def with_follower_places(top: DataFrame, counts: DataFrame) -> DataFrame:
     """
     stored = materialize(counts).df
     listed = top.join(stored, "id", "left").fillna(0, ["followers"])
-    histogram = (
-        stored.select("followers", F.lit(1).alias("accounts"))
-        .union(top.select(F.lit(0), F.lit(0)))
-        .groupBy("followers")
-        .agg(F.sum("accounts").alias("accounts"))
-    )
+    # The count 0 needs a place too, although it is in no row of ``counts``.
+    nobody = small_table(top.sparkSession, [(0, 0)], "followers long, accounts long")
+    histogram = stored.groupBy("followers").agg(F.count("*").alias("accounts")).union(nobody)
     ahead = F.sum("accounts").over(Window.orderBy(F.desc("followers"))) - F.col("accounts")
-    return listed.join(
-        histogram.select("followers", (ahead + 1).alias("follower_place")), "followers"
-    )
+    places = histogram.select("followers", (ahead + 1).alias("follower_place"))
+    return listed.join(places, "followers")
 
 
 def _graph_without(edges: DataFrame, sink_id: int | None) -> Graph:

@@ -105,8 +105,9 @@ class Neighborhoods:
         )
 
     def routes(self, sized: Snapshot) -> DataFrame:
-        """One row for each account that ``src`` follows and that follows ``dst``."""
-        return self.linked(self.step_closer(sized), *GAP)
+        """One row for each account ``via`` that ``src`` follows and that follows ``dst``."""
+        closed = self.linked(self.step_closer(sized), *GAP)
+        return closed.selectExpr(*PAIR, "if(from_id = src, to_id, from_id) AS via")
 
     def step_to_followers(self, sized: Snapshot) -> DataFrame:
         """The gap from each follower of the less followed end to the other end."""

@@ -1,8 +1,8 @@
 """Estimates of how many accounts lie within a few hops, where listing them would cost too much.
 
 Each vertex holds a HyperLogLog sketch of the accounts that reach it, and each hop merges into it
-the sketches of its followers (Boldi, Rosa and Vigna, 2011). A hop costs one bounded message per
-edge, and merging gives the same result in any order.
+the sketches of its followers (Boldi, Rosa and Vigna, 2011). Only sketches that have just grown are
+sent, each has a bounded size, and merging gives the same result in any order.
 """
 
 from __future__ import annotations
@@ -43,14 +43,16 @@ def _merge_along_edges(edges: DataFrame, hops: int, precision: int) -> tuple[Dat
     size = F.hll_sketch_estimate(F.hll_union("sketch", "sketch"))
     with Graph(edges, message_weight=2**precision / ORDINARY_ROW_BYTES) as graph:
         own = graph.vertices.groupBy("id").agg(F.hll_sketch_agg("id", precision).alias("sketch"))
-        state = materialize(own.withColumn("size", F.lit(1).cast("long")))
+        state = materialize(own.selectExpr("*", "true AS grew", "1L AS size"))
         totals = []
         for _ in range(hops):
-            sent = graph.send(state.df).select(F.col("dst").alias("id"), "sketch")
+            sent = graph.send(state.df.where("grew")).selectExpr("dst AS id", "sketch")
+            kept = state.df.selectExpr("id", "sketch", "xxhash64(sketch) AS digest")
             merged = (
-                sent.unionByName(state.df.select("id", "sketch"))
+                sent.unionByName(kept, allowMissingColumns=True)
                 .groupBy("id")
-                .agg(F.hll_union_agg("sketch").alias("sketch"))
+                .agg(F.hll_union_agg("sketch").alias("sketch"), F.max("digest").alias("digest"))
+                .selectExpr("id", "sketch", "xxhash64(sketch) != digest AS grew")
                 .withColumn("size", size)
             )
             state = state.succeeded_by(merged, pairs=total("size"))

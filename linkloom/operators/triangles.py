@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from linkloom.functions.aggregates import total
 from linkloom.functions.hashing import uniform
 from linkloom.operators.degrees import tie_ends
-from linkloom.operators.edges import filter_max_id, simple_edges, ties
+from linkloom.operators.edges import filter_max_id, reverse_edges, simple_edges, ties, without_loops
+from linkloom.operators.pairs import Neighborhoods
 from linkloom.operators.paths import Closing, size_below_bounds, under_each_bound
 from linkloom.operators.triples import TripleIndex
 from linkloom.plans.joins import lookup_join
@@ -83,11 +84,17 @@ def sweep_id_bounds(edges: DataFrame, bounds: Sequence[int]) -> DataFrame:
 
 def list_triangles(edges: DataFrame) -> DataFrame:
     """Each cycle of three different accounts once, starting at its smallest id."""
-    first = F.least("a", "b", "c")
-    second = F.expr("CASE first_id WHEN a THEN b WHEN b THEN c ELSE a END")
-    third = F.expr("CASE first_id WHEN a THEN c WHEN b THEN a ELSE b END")
-    started = _cycles(TripleIndex(ties(edges))).withColumn("first_id", first)
-    return started.select("first_id", second.alias("second_id"), third.alias("third_id"))
+    return _from_smallest_id(_cycles(TripleIndex(ties(edges))))
+
+
+def triangles_through(edges: DataFrame, chosen: DataFrame) -> DataFrame:
+    """The rows of ``list_triangles`` that use any of the ``chosen`` edges of the graph.
+
+    Only the shorter neighbour list of each chosen edge is walked.
+    """
+    graph = Neighborhoods(edges)
+    returns = graph.routes(graph.with_degrees(reverse_edges(without_loops(chosen))))
+    return _from_smallest_id(returns.selectExpr("dst AS a", "src AS b", "via AS c")).distinct()
 
 
 def triangles_per_account(edges: DataFrame) -> DataFrame:
@@ -186,6 +193,14 @@ def _cycles(index: TripleIndex) -> DataFrame:
     return index.triples().selectExpr(both_senses).where("least(ab, bc, ca) > 0")
 
 
+def _from_smallest_id(cycles: DataFrame) -> DataFrame:
+    return cycles.withColumn("first_id", F.least("a", "b", "c")).selectExpr(
+        "first_id",
+        "CASE first_id WHEN a THEN b WHEN b THEN c ELSE a END AS second_id",
+        "CASE first_id WHEN a THEN c WHEN b THEN a ELSE b END AS third_id",
+    )
+
+
 def _cycles_in_triple() -> Column:
     return F.expr("int(least(ab, bc, ca) > 0) + int(least(ac, cb, ba) > 0)")
 

@@ -95,6 +95,8 @@ def lookup_join(
 ) -> DataFrame:
     """Join ``rows``, whose keys may be hot, to a ``table`` with few rows per key.
 
+    For a semi or anti join, the keys of ``table`` must be distinct.
+
     ``table_rows`` is a counted upper bound on the rows of ``table``, and ``widest_value`` one on
     the bytes of its text values, if it has any. Of a large table that is asked for few keys, only
     their rows are shuffled. Equal rows stay in one task, so collapse copies beforehand.
@@ -107,8 +109,12 @@ def lookup_join(
     asked = load.df.select(*keys)
     if fits_broadcast(spark, table_bytes(asked, load.rows), strategy):
         table = table.join(F.broadcast(asked), keys, "left_semi")
-    work = load.metrics["total"] + table_rows
-    return KeySplit(load.df, keys, work, load.metrics["peak"]).join(rows, table, how)
+    split = KeySplit(load.df, keys, load.metrics["total"] + table_rows, load.metrics["peak"])
+    if how in ("inner", "left"):
+        return split.join(rows, table, how)
+    # Spark would move a semi or anti join below the partitioning, and so shuffle ``rows`` twice.
+    marked = split.join(rows, table.select(*keys, F.lit(True).alias("_found")), "left")
+    return marked.where(F.isnull("_found") == (how == "left_anti")).drop("_found")
 
 
 def lookup_both_ends(

@@ -57,8 +57,7 @@ FROM new_edges LEFT JOIN latest USING (src, dst)"""
 def follow_history(spark: SparkSession, warehouse: str) -> DataFrame:
     """Every follow as spells with a start and an end."""
     tables = map(Warehouse(spark, warehouse).path, ("follow_edges", "follow_events"))
-    spells = export_follow_history(spark, *tables, scratch_path(spark))
-    return spells.withColumnsRenamed({"src": "follower", "dst": "followee"})
+    return export_follow_history(spark, *tables, scratch_path(spark))
 
 
 FOLLOW_HISTORY_SQL = f"""
@@ -88,7 +87,11 @@ FROM old_edges o FULL JOIN new_edges n USING (src, dst) GROUP BY ALL"""
 
 
 def triangle_count_refresh(spark: SparkSession, warehouse: str) -> DataFrame:
-    """How many triangles the events formed and broke."""
+    """How many triangles the events formed and broke.
+
+    With no stored count to start from, one search over both graphs is the cheapest way. To keep a
+    count up to date from the changed edges alone, use ``jobs.refresh.refresh_triangles``.
+    """
     tables = Warehouse(spark, warehouse)
     before = tables.edges().distinct()
     return compare_triangles(

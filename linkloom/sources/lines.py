@@ -50,6 +50,13 @@ def parse_adjacency(lines: DataFrame, strict: bool = False) -> DataFrame:
     return _parse(lines, parsing.is_adjacency_line(F.col(LINE)), strict, **_adjacency_columns())
 
 
+def parse_text_adjacency(lines: DataFrame, strict: bool = False) -> DataFrame:
+    """Adjacency lines whose ids stay text. A line needs an id and exactly one colon."""
+    line = F.col(LINE)
+    valid, neighbors = line.rlike(r"^[^:]++:[^:]*+\z"), parsing.tokens(field(line, 2, ":"))
+    return _parse(lines, valid, strict, id=field(line, 1, ":"), neighbors=neighbors)
+
+
 def parse_search_state(lines: DataFrame, strict: bool = False) -> DataFrame:
     """``id:n1,n2:distance`` lines as ``id``, ``neighbors`` and ``dist`` (null if unreached)."""
     line = F.col(LINE)

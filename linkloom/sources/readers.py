@@ -46,6 +46,11 @@ def read_adjacency(spark: SparkSession, path: str, strict: bool = False) -> Data
     return lines.parse_adjacency(read_lines(spark, path), strict)
 
 
+def read_text_adjacency(spark: SparkSession, path: str, strict: bool = False) -> DataFrame:
+    """Adjacency files with the ids left as text."""
+    return lines.parse_text_adjacency(read_lines(spark, path), strict)
+
+
 def read_distances(spark: SparkSession, path: str) -> DataFrame:
     """Saved search state as ``id``, ``neighbors`` and ``dist``.
 

@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from linkloom.sources import lines
 
+STORED_NAMES = {"src": "follower", "dst": "followee"}
+
 SCHEMAS = {
     "follow_edges": "follower long, followee long",
     "follow_events": (

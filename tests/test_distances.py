@@ -1,8 +1,10 @@
 import pytest
 
 from linkloom.operators import distances, reach, search
+from linkloom.operators.adjacency import adjacency_to_edges
 from linkloom.operators.betweenness import source_betweenness
 from linkloom.plans.rows import small_table
+from linkloom.sources.readers import read_text_adjacency
 from tests import brute_force
 from tests.comparing import by_id, rows
 from tests.samples import LARGEST_ID, TINY, odd_graph, stored_edges
@@ -35,6 +37,13 @@ def test_a_search_with_split_hubs_and_a_thin_tail(edges_of, as_if_large):
     assert reached(found) == brute_force.distances(graph, 1)
 
 
+def test_a_search_over_text_ids(spark, text_folder):
+    folder = text_folder("adjacency", "ann:07,,bo\n7:cy\nbo:\nno colon\n:ann\nann:cy:1")
+    adjacency = read_text_adjacency(spark, folder)
+    found = distances.shortest_distances(adjacency_to_edges(adjacency), "ann", None, adjacency)
+    assert by_id(found) == {"ann": 0, "07": 1, "bo": 1, "7": None, "cy": None}
+
+
 def test_each_source_has_its_own_column_and_hop_limit(edges_of):
     found = distances.distances_side_by_side(edges_of(TINY), [1, 4, 1, 99], max_hops=2)
     assert reached(found.select("id", "dist1")) == {1: 0, 2: 1, 3: 2}

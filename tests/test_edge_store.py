@@ -4,8 +4,9 @@ import pytest
 
 from linkloom.jobs import edge_store, exports, refresh
 from linkloom.jobs.edge_store import EdgeStore
+from tests import brute_force
 from tests.comparing import by_id, rows
-from tests.samples import at, event, write_table
+from tests.samples import at, event, odd_graph, write_table
 
 CRAWL = [(1, 2), (1, 2), (2, 3), (3, 4), (4, 4), (None, 5)]
 
@@ -100,6 +101,20 @@ def test_only_changed_distances_are_written(spark, store, merge, tmp_path):
     assert by_id(table.read()) == {1: 0, 2: 1, 4: 1}
 
 
+def test_the_triangle_count_follows_from_the_changed_edges(spark, edges_of, tmp_path):
+    edges = sorted(set(odd_graph(1)), key=hash)
+    before, after = edges[20:], edges[:-20]
+    old, new = brute_force.cycles(before), brute_force.cycles(after)
+    store, output = f"{tmp_path}/store", f"{tmp_path}/triangles"
+    EdgeStore(spark, store).load(edges_of(before))
+    assert rows(refresh.refresh_triangles(spark, store, output)) == [(0, len(old), 0, len(old))]
+    log = [event(n, *e, "follow" if e in after else "unfollow", 0) for n, e in enumerate(edges)]
+    edge_store.merge_events(spark, write_table(tmp_path / "log", "follow_events", log), store)
+    refreshed = refresh.refresh_triangles(spark, store, output)
+    assert rows(refreshed) == [(len(old), len(new - old), len(old - new), len(new))]
+    assert rows(refresh.refresh_triangles(spark, store, output)) == [(len(new), 0, 0, len(new))]
+
+
 def test_ranks_restart_from_the_stored_ones(spark, store, merge, tmp_path):
     output = f"{tmp_path}/ranks"
     refresh.refresh_ranks(spark, store, output, first_iterations=1)

@@ -1,5 +1,6 @@
 """Batch jobs from files to files. The broken lines in this file are made up for the tests."""
 
+import math
 from pathlib import Path
 
 import pytest
@@ -7,6 +8,7 @@ from pyspark.errors import PySparkException
 
 from linkloom.jobs import clustering, counts, distances, exports, ingest, triangles
 from linkloom.plans.lineage import scratch_path
+from linkloom.session import temporary_settings
 from linkloom.sources.folders import Folder
 from tests.comparing import by_id, lines_in, rows
 from tests.samples import TINY_TEXT, write_table
@@ -35,6 +37,15 @@ def test_ingest_separates_edges_from_bad_lines_once(spark, text_folder, output):
     assert quarantine == [("5", "short"), ("follower,followee", "bad_id")]
 
 
+def test_lines_are_numbered_in_order_across_the_blocks_of_a_file(spark, text_folder, output):
+    files = [[f"{n},{n * n}" for n in range(200, 0, -1)], ["", "x"]]
+    folder = text_folder("edges", *("\n".join(listed) for listed in files))
+    with temporary_settings(spark, {"spark.sql.files.maxPartitionBytes": "300"}):
+        numbered = rows(ingest.number_lines(spark, folder, output))
+    expected = [(f"file-{n}.txt", line) for n, listed in enumerate(files) for line in listed]
+    assert numbered == [(line_id, *row) for line_id, row in enumerate(expected, start=1)]
+
+
 def test_the_gate_publishes_nothing_from_a_file_with_a_bad_line(spark, tmp_path, output):
     delivered = [(1, "a", "1,2"), (2, "a", " "), (3, "A", "3,4"), (4, "A", "x"), (5, "A", "5,")]
     table = write_table(tmp_path / "lines.parquet", "edge_lines", delivered)
@@ -93,6 +104,8 @@ def test_a_stopped_search_is_finished_from_its_state_alone(spark, text_folder, o
     folder = text_folder("adjacency", "1:2\n2:3\n3:4,1\n4:5\n", "2:1\n5:6,3\n7:1\n8:\n9:1:0\n")
     stopped = distances.search_distances(spark, 1, folder, f"{output}/stopped", max_hops=2)
     assert by_id(stopped.where("dist IS NOT NULL").drop("neighbors")) == {1: 0, 2: 1, 3: 2}
+    with pytest.raises(ValueError, match="resume it"):
+        distances.search_distances(spark, 1, f"{output}/stopped", f"{output}/done")
     with pytest.raises(ValueError, match="not searched from"):
         distances.search_distances(spark, 2, f"{output}/stopped", f"{output}/done", resume=True)
     distances.search_distances(spark, 1, f"{output}/stopped", f"{output}/done", resume=True)
@@ -145,6 +158,14 @@ def test_the_model_for_each_k_is_saved(spark, count_folder, output):
     assert lines_in(f"{output}/k-3") == ["10.0,100.0", "102.0,4.0", "50.0,100.0"]
 
 
+def test_the_centres_of_the_roles_are_saved(spark, tmp_path, output):
+    crawl = write_table(tmp_path / "crawl.parquet", "follow_edges", [(1, 9), (2, 9), (2, 9)])
+    roles = by_id(clustering.cluster_roles(spark, crawl, output))
+    assert roles == {1: (0, 1, 0, 0), 2: (0, 1, 0, 0), 9: (2, 0, 0, 1)}
+    centres = [pytest.approx((0, 0, math.log(2), 0)), pytest.approx((1, math.log(3), 0, 0))]
+    assert rows(spark.read.parquet(output)) == centres
+
+
 def test_a_new_influence_table_replaces_the_earlier_one(spark, tmp_path, output):
     accounts = write_table(tmp_path / "accounts.parquet", "accounts", [(1,), (9,)])
     for day, edges in enumerate([[(1, 2)], [(1, 2), (2, 1)]]):

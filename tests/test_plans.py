@@ -47,6 +47,7 @@ def test_a_split_lookup_equals_a_plain_join(edges_of, as_if_large, how):
     many = edges_of([(key, n) for n in range(100) for key in (1, 2, n)] + [(None, 0)])
     table = edges_of([(key, -key) for key in range(1, 50, 2)]).toDF("src", "value")
     joined = lookup_join(many, table, "src", 25, how)
+    assert physical_plan(joined).count("- Exchange") == 2
     assert rows(joined) == rows(many.join(table, "src", how))
     assert largest_task_share(joined) < 0.35
 
