@@ -1,22 +1,19 @@
-"""Computed numbers as literals. SQL text takes one call to the JVM, a ``Column`` one per number."""
+"""Computed numbers as SQL. A text takes one call to the JVM, a ``Column`` several per number."""
 
 from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
 
 def double_sql(value: float) -> str:
-    """SQL for exactly this number."""
+    """Exactly this number."""
     return f"double('{float(value)!r}')"
 
 
-def double_array(values: Iterable[float]) -> Column:
-    """A constant array.
+def array_sql(values: Iterable[float]) -> str:
+    """A constant array of doubles.
 
     Spark compiles a single number into its generated code, but passes an array in as data. A loop
     that keeps its changing numbers in an array therefore reuses its compiled code.
     """
-    return F.expr(f"CAST(array({', '.join(map(double_sql, values))}) AS array<double>)")
+    return f"CAST(array({', '.join(map(double_sql, values))}) AS array<double>)"

@@ -35,8 +35,9 @@ class EdgeStore:
 
     def load(self, edges: DataFrame) -> None:
         """Store the first crawl. Once a store has one, this does nothing."""
+        distinct = edges.select("src", "dst").distinct()
         undated = {"event_time": F.lit(None), "event_id": F.lit(None), "following": F.lit(True)}
-        self.table.replace("first-crawl", edges.distinct().withColumns(undated))
+        self.table.replace("first-crawl", distinct.withColumns(undated))
 
     def merge_events(self, label: str, usable: DataFrame) -> None:
         """Merge a batch of usable events. Only the batch is written; the table is not read."""

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkloom.functions.aggregates import peak, total
-from linkloom.operators.edges import both_ways, without_loops
+from linkloom.operators.edges import without_loops
 from linkloom.operators.graph import Graph
 from linkloom.operators.search import spread
 from linkloom.plans.lineage import combine, materialize
@@ -20,7 +20,7 @@ def source_betweenness(edges: DataFrame, sources: DataFrame) -> DataFrame:
     ``beyond``: the sum of 1 / routes over all shortest continuations from a vertex. Repeats and
     self-follows are ignored.
     """
-    with Graph(both_ways(without_loops(edges))) as graph:
+    with Graph(without_loops(edges), two_way=True) as graph:
         seeds = graph.vertices_among(sources).selectExpr(
             "id", "id AS source_id", "false AS backward", "0 AS dist", "1.0D AS routes"
         )

@@ -27,7 +27,7 @@ def core_numbers(edges: DataFrame) -> DataFrame:
     tied = materialize(ties(without_loops(edges)).select("src", "dst"))
     at_least = F.sum("count").over(Window.partitionBy("dst").orderBy(F.desc("core")))
     dropped = F.col("core") < F.col("previous")
-    with Graph(both_ways(tied.df).drop("backward")) as graph:
+    with Graph(both_ways(tied.df)) as graph:
         start = graph.degrees.selectExpr(
             "id", "out_degree AS contacts", "out_degree AS core", "out_degree + 1 AS previous"
         )

@@ -62,7 +62,7 @@ def strong_components(edges: DataFrame) -> DataFrame:
     found = [vertices(edges).withColumn("label", F.lit(None).cast("long"))]
     remaining = _without_dead_ends(materialize(simple_edges(edges)).df)
     while remaining.rows:
-        with Graph(both_ways(remaining.df)) as graph:
+        with Graph(remaining.df, two_way=True) as graph:
             starts = graph.degrees
             if len(found) == 1:
                 starts = starts.orderBy(F.desc("out_degree"), "id").limit(1)
@@ -94,7 +94,7 @@ def approximate_diameter(edges: DataFrame) -> DataFrame:
     depth of any one search, which gives ``upper_bound``.
     """
     linked = without_loops(edges)
-    with Graph(both_ways(linked).drop("backward")) as graph:
+    with Graph(both_ways(linked)) as graph:
         busiest = graph.degrees.orderBy(F.desc("out_degree"), "id").first()
         if busiest is None:
             return small_table(edges.sparkSession, [], DIAMETER_SCHEMA)

@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from linkloom.operators.degrees import follower_counts
-from linkloom.operators.edges import both_ways
 from linkloom.operators.graph import Graph
 from linkloom.operators.search import spread
 from linkloom.plans.joins import lookup_both_ends, lookup_join
@@ -115,9 +114,9 @@ def diameter_lower_bound(distances: DataFrame) -> DataFrame:
 
 def bow_tie_regions(edges: DataFrame) -> DataFrame:
     """Every vertex's hops from and to the account with the most followers, and its ``region``."""
-    counts = follower_counts(edges.distinct())
+    counts = follower_counts(edges.select("src", "dst").distinct())
     centre = counts.orderBy(F.desc("followers"), "id").limit(1).select("id")
-    with Graph(both_ways(edges)) as graph:
+    with Graph(edges, two_way=True) as graph:
         reached = spread(graph, in_both_directions(_at_zero(centre)))
     hops = (
         reached.df.unionByName(graph.vertices, allowMissingColumns=True)
@@ -139,7 +138,7 @@ def landmark_estimates(pairs: DataFrame, edges: DataFrame, landmarks: DataFrame)
     ``upper_bound`` is the detour's length and ``landmark_id`` the smallest landmark that gives it.
     The distance table grows with the number of landmarks, so keep to a few dozen.
     """
-    with Graph(both_ways(edges)) as graph:
+    with Graph(edges, two_way=True) as graph:
         seeds = in_both_directions(_own_lane(graph.vertices_among(landmarks)))
         reached = spread(graph, seeds, ["source_id"])
     to_landmark = reached.df.where("backward").selectExpr("id AS src", "source_id", "dist AS there")
@@ -170,7 +169,7 @@ def refresh_distances(edges: DataFrame, before: DataFrame, changes: DataFrame) -
 
 
 def in_both_directions(seeds: DataFrame) -> DataFrame:
-    """Each seed once for either layer of a graph built from ``both_ways``."""
+    """Each seed once for either layer of a two-way graph."""
     return seeds.withColumn("backward", F.explode(F.lit([False, True])))
 
 

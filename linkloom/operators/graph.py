@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 
 from linkloom.functions.aggregates import peak, total
 from linkloom.operators.degrees import degrees
+from linkloom.operators.edges import both_ways
 from linkloom.plans.joins import KeySplit
 from linkloom.plans.lineage import materialize
 from linkloom.plans.rows import count_copies
@@ -18,20 +19,26 @@ class Graph:
     cache is only an accelerator: a lost block is rebuilt from the input. Use the graph in a
     ``with`` block; ``degrees`` and all operator results stay valid after it.
 
-    Columns of ``edges`` besides ``src`` and ``dst`` are ``layers``: they divide the edges into
-    graphs on the same vertices that are traversed side by side, such as the two directions.
+    A ``two_way`` graph has two layers that are traversed side by side: state rows whose column
+    ``backward`` is true travel against the edges. Its degrees count both layers.
     ``message_weight`` makes partitions smaller for messages that are larger than a few numbers.
     """
 
     def __init__(
-        self, edges: DataFrame, extra_vertices: DataFrame | None = None, message_weight: float = 1
+        self,
+        edges: DataFrame,
+        extra_vertices: DataFrame | None = None,
+        *,
+        two_way: bool = False,
+        message_weight: float = 1,
     ) -> None:
+        edges = both_ways(edges) if two_way else edges.select("src", "dst")
         counted = materialize(
             degrees(edges, extra_vertices), total=total("out_degree"), peak=peak("out_degree")
         )
         self.degrees = counted.df
         self.vertex_count = counted.rows
-        self.layers = [column for column in edges.columns if column not in ("src", "dst")]
+        self.layers = ["backward"] if two_way else []
         load = counted.df.selectExpr("id AS src", "out_degree AS left_rows", "1 AS right_rows")
         self._split = KeySplit(load, ["src"], **counted.metrics, row_weight=message_weight)
         self._keys = ["src", *self.layers, *self._split.salt]
@@ -42,14 +49,21 @@ class Graph:
         else:
             placed = count_copies(self._split.left(edges, self.layers))
         self._edges = placed.sortWithinPartitions(*self._keys)
+        self._kept: list[DataFrame] = []
 
     def __enter__(self) -> Graph:
         # Spark relies on the partitioning of a cache only once the cache has been filled.
-        self._edges.persist().count()
+        self.keep(self._edges).count()
         return self
 
     def __exit__(self, *_: object) -> None:
-        self._edges.unpersist()
+        while self._kept:
+            self._kept.pop().unpersist()
+
+    def keep(self, df: DataFrame) -> DataFrame:
+        """Cache a table that every iteration reads, until the ``with`` block ends."""
+        self._kept.append(df.persist())
+        return df
 
     @property
     def vertices(self) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from linkloom.functions.centroids import nearest_cluster
 from linkloom.functions.hashing import uniform
-from linkloom.functions.literals import double_array
+from linkloom.functions.literals import array_sql
 from linkloom.plans.lineage import materialize
 
 # A run ends after this many iterations, or once its score moves by no more than the tolerance.
@@ -169,7 +169,7 @@ def assign_clusters(points: DataFrame, column: str, centroids: Iterable[float])
     """Add the nearest ``centroid`` and its position ``cluster_no``; no rows without centroids."""
     ordered = sorted(set(centroids))
     assigned = points.withColumn("cluster_no", nearest_cluster(column, ordered))
-    centroid = F.get(double_array(ordered), "cluster_no")
+    centroid = F.get(F.expr(array_sql(ordered)), "cluster_no")
     return assigned.withColumn("centroid", centroid).where(F.lit(bool(ordered)))
 
 
@@ -181,7 +181,7 @@ def update_centroids(histogram: DataFrame, models: Mapping[str, Sequence[float]]
     """
     value, points = F.col("value").cast("double"), F.col("points")
     choices = [
-        F.struct(F.lit(name), nearest_cluster("value", ordered), double_array(ordered))
+        F.struct(F.lit(name), nearest_cluster("value", ordered), F.expr(array_sql(ordered)))
         for name, ordered in models.items()
     ]
     shape = "struct<model_name: string, cluster_no: int, centroids: array<double>>"

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from linkloom.functions.aggregates import peak, total
-from linkloom.functions.literals import double_array
+from linkloom.functions.literals import array_sql, double_sql
 from linkloom.operators.edges import vertices
 from linkloom.operators.graph import Graph
 from linkloom.plans.lineage import materialize
@@ -104,7 +104,7 @@ def settled_pagerank(edges: DataFrame, damping: float = 0.85, error: float = 1e-
         horizon = math.log(max(graph.vertex_count, 1) / (1 - damping), 1 / damping)
         horizon += 1 / (1 - damping)
         enough = error / (2 + error) * _BLOCK / horizon
-        own = graph.degrees.select("id", "out_degree")
+        own = graph.keep(graph.degrees.select("id", "out_degree"))
         state = materialize(own.selectExpr("*", "1.0D AS rank", "1.0D AS estimate"))
         for blocks in count(1):
             ranks = state.df
@@ -182,7 +182,8 @@ class _Walk:
         self._damping = damping
         self._receivers = favoured or graph.vertex_count
         # Either index depends on the row, so that Spark does not fold the array into a number.
-        self._receives = F.col("favoured") if favoured else F.expr("int(out_degree >= 0)")
+        self._receives = "favoured" if favoured else "int(out_degree >= 0)"
+        self._own = graph.keep(start.drop("rank"))
         self._dangling = total(F.when(F.col("out_degree") == 0, F.col("rank")))
         self.state = materialize(start, dangling=self._dangling)
 
@@ -196,11 +197,12 @@ class _Walk:
     def advance(self, **comparisons: Column) -> None:
         """One iteration. ``comparisons`` are aggregates over ``rank`` and the ``previous`` rank."""
         returned = 1 - self._damping + self._damping * self.state.metrics["dangling"]
-        share = F.get(double_array([0, returned / self._receivers]), self._receives)
-        rank = (self._damping * F.col("incoming") + share).alias("rank")
-        ranks = self.state.df.drop("previous")
-        own = ranks.withColumnRenamed("rank", "previous") if comparisons else ranks.drop("rank")
-        ranked = _gather(self._graph, ranks, own).select(*own.columns, rank)
+        shares = array_sql([0, returned / self._receivers])
+        rank = f"{double_sql(self._damping)} * incoming + get({shares}, {self._receives}) AS rank"
+        own = self._own
+        if comparisons:
+            own = self.state.df.selectExpr(*own.columns, "rank AS previous")
+        ranked = _gather(self._graph, self.state.df, own).selectExpr(*own.columns, rank)
         self.state = self.state.succeeded_by(ranked, dangling=self._dangling, **comparisons)
 
 

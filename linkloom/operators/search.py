@@ -52,7 +52,11 @@ def spread(
 
 
 def _improvements(offers: DataFrame, known: Snapshot, key: list[str], senders: int) -> Snapshot:
-    """Store the offers that beat all known values. In a search's long tail, nothing known moves."""
+    """Store the offers that beat all known values.
+
+    Most hops of a search are a long tail with few offers. There the offers are counted first, so
+    that they can pick out their rivals, instead of all known values being shuffled again.
+    """
     spark = offers.sparkSession
     rivals = known.df.select(*key, "dist")
     same_vertex = " AND ".join(f"offer.{column} = rival.{column}" for column in key)

@@ -3,9 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import astuple, dataclass
-from functools import reduce
-from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import DataFrame, Window
@@ -29,20 +27,13 @@ _PIECES_PER_RANGE = 64
 _HIDDEN_ERROR_SHARE = 0.005
 
 
-@dataclass(frozen=True, order=True)
-class _Range:
+class _Range(NamedTuple):
     lowest: int
     highest: int
     members: int
-    mean: float
+    centroid: float
     sse: float
 
-    def merged(self, above: _Range) -> _Range:
-        members, gap = self.members + above.members, above.mean - self.mean
-        share = above.members / members
-        sse = self.sse + above.sse + gap * gap * self.members * share
-        return _Range(self.lowest, above.highest, members, self.mean + gap * share, sse)
-
 
 def estimate_quantiles(points: DataFrame, column: str, per_milles: Sequence[int]) -> DataFrame:
     """The ``value`` of an integer column at each ``per_mille``, with a rank error near 0.01%."""
@@ -71,18 +62,22 @@ def best_tiers(points: DataFrame, column: str, ks: Sequence[int]) -> DataFrame:
     possible = [k for k in ks if k <= histogram.rows]
     if not possible:
         return small_table(points.sparkSession, [], TIERS_SCHEMA)
-    most = max(possible)
     ranges = _refine(histogram.df, [(histogram.metrics["lowest"], histogram.metrics["highest"])])
     while True:
-        splits = _join_optimally(sorted(ranges), most)
+        starts, between = _join_optimally(sorted(ranges), max(possible))
         hidden = sum(piece.sse for piece in ranges)
-        if most in splits and hidden <= _HIDDEN_ERROR_SHARE * sum(t.sse for t in splits[most]):
+        if max(possible) in starts and hidden <= _HIDDEN_ERROR_SHARE * between:
             break
         ranges.sort(key=lambda piece: (piece.highest > piece.lowest, piece.sse), reverse=True)
         coarse = [(piece.lowest, piece.highest) for piece in ranges[:_RANGES_SPLIT_PER_PASS]]
         ranges[:_RANGES_SPLIT_PER_PASS] = _refine(histogram.df, coarse)
-    rows = [(k, number, *astuple(tier)) for k in possible for number, tier in enumerate(splits[k])]
-    return small_table(points.sparkSession, rows, TIERS_SCHEMA)
+    each_k = ", ".join(f"{k}, array({', '.join(f'{s}L' for s in starts[k])})" for k in possible)
+    placed = (
+        histogram.df.selectExpr("*", f"stack({len(possible)}, {each_k}) AS (k, starts)")
+        .withColumn("cluster_no", F.expr("size(filter(starts, start -> start <= value)) - 1"))
+        .withColumn("start", F.get("starts", "cluster_no"))
+    )
+    return _summarise(placed, "k", "cluster_no")
 
 
 def tier_mixing(edges: DataFrame, centroids: Sequence[float]) -> DataFrame:
@@ -108,37 +103,39 @@ def tier_mixing(edges: DataFrame, centroids: Sequence[float]) -> DataFrame:
 
 def _refine(histogram: DataFrame, spans: Sequence[tuple[int, int]]) -> list[_Range]:
     """Cut each span of values into equal pieces, and summarise those that hold points."""
-    value, points = F.col("value"), F.col("points")
-    starts = []
+    value, starts = F.col("value"), []
     for lowest, highest in spans:
+        width = (highest - lowest) // _PIECES_PER_RANGE + 1
         # Decimals, because the difference of two 64-bit values may not fit into 64 bits.
-        offset = (value.cast("decimal(20)") - lowest) % (
-            (highest - lowest) // _PIECES_PER_RANGE + 1
-        )
+        offset = (value.cast("decimal(20)") - lowest) % width
         starts.append(F.when(value.between(lowest, highest), (value - offset).cast("long")))
-    above = (value - F.col("start")).cast("double")
-    members, first, second = F.sum(points), F.sum(above * points), F.sum(above * above * points)
-    sse = F.when(F.max(value) > F.min(value), second - first * first / members)
-    pieces = (
-        histogram.withColumn("start", F.coalesce(*starts))
-        .where("start IS NOT NULL")
-        .groupBy("start")
-        .agg(
-            F.min(value),
-            F.max(value),
-            members,
-            F.col("start") + first / members,
-            F.greatest(sse, F.lit(0.0)),
-        )
+    placed = histogram.withColumn("start", F.coalesce(*starts)).where("start IS NOT NULL")
+    return [_Range(*row) for row in _summarise(placed).collect()]
+
+
+def _summarise(placed: DataFrame, *keys: str) -> DataFrame:
+    """The fields of a ``_Range`` per ``start``. Sums are taken from there, to keep them precise."""
+    above, points = F.col("value").cast("decimal(20)") - F.col("start"), F.col("points")
+    members = F.sum(points)
+    first, second = (F.sum(F.pow(above, power) * points) for power in (1, 2))
+    summary = placed.groupBy(*keys, "start").agg(
+        F.min("value").alias("lowest"),
+        F.max("value").alias("highest"),
+        members.alias("members"),
+        (F.col("start") + first / members).alias("centroid"),
+        F.when(F.count("*") > 1, F.abs(second - first * first / members)).otherwise(0).alias("sse"),
     )
-    return [_Range(*row) for row in pieces.drop("start").collect()]
+    return summary.drop("start")
 
 
-def _join_optimally(ranges: Sequence[_Range], most: int) -> dict[int, list[_Range]]:
-    """For each k up to ``most``, the runs of ascending ``ranges`` with the least total error."""
+def _join_optimally(ranges: Sequence[_Range], most: int) -> tuple[dict[int, list[int]], float]:
+    """Join ascending ``ranges`` into runs with the least error, for each k up to ``most``.
+
+    Returns the lowest value of each run by k, and the error that joining adds at ``most`` runs.
+    """
     size = len(ranges)
     weight = np.array([piece.members for piece in ranges], dtype=float)
-    mean = np.array([piece.mean for piece in ranges])
+    mean = np.array([piece.centroid for piece in ranges])
     least = np.full((most + 1, size + 1), np.inf)
     least[0, 0] = 0.0
     last_start = np.zeros((most + 1, size + 1), dtype=int)
@@ -147,10 +144,10 @@ def _join_optimally(ranges: Sequence[_Range], most: int) -> dict[int, list[_Rang
         members, first, second = (np.cumsum((weight[:end] * gap**p)[::-1])[::-1] for p in range(3))
         options = least[:-1, :end] + (second - first * first / members)
         least[1:, end], last_start[1:, end] = options.min(axis=1), options.argmin(axis=1)
-    splits = {}
+    starts = {}
     for k in range(1, min(most, size) + 1):
         cuts = [size]
         for runs in range(k, 0, -1):
             cuts.insert(0, last_start[runs, cuts[0]])
-        splits[k] = [reduce(_Range.merged, ranges[start:end]) for start, end in pairwise(cuts)]
-    return splits
+        starts[k] = [ranges[at].lowest for at in cuts[:-1]]
+    return starts, least[most, size]

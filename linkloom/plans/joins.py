@@ -1,8 +1,8 @@
 """Equi-joins that stay balanced when one key holds a large share of the rows.
 
-These joins broadcast a side when its counted size allows. Otherwise they shuffle, and
-first spread every key that would overload a task over several tasks. Adaptive execution alone
-is not enough for this: it judges skew by input size, and a hub's cost lies in the output.
+These joins broadcast a side when its counted size allows. Otherwise they shuffle, and first spread
+every key that would overload a task over several tasks. Adaptive execution alone is not enough for
+this: it judges skew by input size, and a hub's cost lies in the output.
 """
 
 from __future__ import annotations
@@ -34,7 +34,7 @@ class KeySplit:
 
     A left row goes to one row of the grid and a right row to one column, so every pair meets in
     exactly one tile. A key is hot when it has more than one task's share of all work. Hence there
-    are fewer hot keys than tasks, and their list can always be broadcast.
+    are fewer hot keys than ``sizing.MAX_TASKS``, and their list can always be broadcast.
 
     ``load`` has one row per key with its ``left_rows`` and ``right_rows``. ``peak`` is their
     largest product, and ``total`` at least the sum of all. A row counts as ``row_weight`` ordinary
@@ -54,9 +54,8 @@ class KeySplit:
         tiles = F.ceil(_work() * TILES_PER_TASK / share)
         height = F.least(F.ceil(F.sqrt(left / right * tiles)), tiles, left)
         width = F.least(F.ceil(tiles / height), right)
-        self._grids = load.where(_work() > share).select(
-            *on, height.alias("_height"), width.alias("_width")
-        )
+        hot = load.where(_work() > share)
+        self._grids = materialize(hot.select(*on, height.alias("_height"), width.alias("_width")))
 
     def left(self, df: DataFrame, also_on: Sequence[str] = ()) -> DataFrame:
         """``df`` partitioned as the left side of a join on the keys, ``also_on`` and ``salt``."""
@@ -76,7 +75,7 @@ class KeySplit:
         # A key's tiles go to consecutive tasks; hashed, several would pile up in one.
         task = f"int(pmod(hash({_listed(self._on)}) + _tile, {self._tasks})) AS _task"
         return (
-            df.join(F.broadcast(self._grids), self._on, "left")
+            df.join(F.broadcast(self._grids.df), self._on, "left")
             .selectExpr("*", f"{row} AS _row", f"{column} AS _column")
             .select(*df.columns, F.expr("_row * coalesce(_width, 1) + _column AS _tile"))
             .selectExpr("*", task)
@@ -154,8 +153,8 @@ def fan_out_join(
 ) -> DataFrame:
     """Inner join in which a key may have many rows on both sides.
 
-    Tasks are sized by the exact number of output rows. ``left_rows`` and ``right_rows`` are counted
-    upper bounds. Equal rows stay in one task, so collapse or number copies beforehand.
+    A shuffle is sized by the exact number of output rows. ``left_rows`` and ``right_rows`` are
+    counted upper bounds. Equal rows stay in one task, so collapse or number copies beforehand.
     """
     keys = [on] if isinstance(on, str) else list(on)
     if fits_broadcast(left.sparkSession, table_bytes(right, right_rows), strategy):

@@ -15,6 +15,7 @@ STRATEGIES: tuple[str, ...] = get_args(Strategy)
 ORDINARY_ROW_BYTES = 64
 MIN_ROWS_PER_TASK = 25_000
 MAX_ROWS_PER_TASK = 4_000_000
+MAX_TASKS = 100_000
 MAX_REQUESTED_BROADCAST_BYTES = 256 * 1024**2
 
 _FIXED_WIDTH_TYPES = (BooleanType, DoubleType, IntegralType, TimestampType)
@@ -22,9 +23,12 @@ _BYTE_UNITS = {"": 1, "k": 1024, "m": 1024**2, "g": 1024**3, "t": 1024**4, "p":
 
 
 def tasks_for(spark: SparkSession, rows: float) -> int:
-    """Enough tasks to bound the rows in each, and to use all cores when there is work for them."""
+    """Enough tasks to bound the rows in each, and to use all cores when there is work for them.
+
+    Beyond ``MAX_TASKS``, keeping track of shuffle blocks costs more than letting tasks spill.
+    """
     to_fill_cores = min(spark.sparkContext.defaultParallelism, math.ceil(rows / MIN_ROWS_PER_TASK))
-    return max(1, to_fill_cores, math.ceil(rows / MAX_ROWS_PER_TASK))
+    return min(max(1, to_fill_cores, math.ceil(rows / MAX_ROWS_PER_TASK)), MAX_TASKS)
 
 
 def table_bytes(df: DataFrame, rows: int, widest_value: int | None = None) -> float:

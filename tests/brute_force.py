@@ -49,7 +49,7 @@ def all_distances(edges, sources):
     for source in sources:
         dist, queue = {source: 0}, [source]
         for account in queue:
-            for other in out[account] - dist.keys():
+            for other in out[account].difference(dist):
                 dist[other] = dist[account] + 1
                 queue.append(other)
         found[source] = dist

@@ -101,9 +101,10 @@ def test_quantiles_are_points_of_nearly_the_right_rank(points_of):
     [
         heavy_tailed(3, 500),
         [SMALLEST_ID, LARGEST_ID, *(10**12 + n * n for n in range(40))],
+        [n * 10**13 + step for n in range(8) for step in (0, 1, 5)],
         [4, 4, 5, 9],
     ],
-    ids=["heavy tail", "extreme scales", "few values"],
+    ids=["heavy tail", "extreme scales", "tight and far apart", "few values"],
 )
 def test_best_tiers_are_nearly_optimal(points_of, values):
     found = rows(tiers.best_tiers(points_of(values), "x", [3, 5, 8]))

@@ -20,7 +20,7 @@ class Feed:
     def __init__(self, spark, folder: Path) -> None:
         self._input, self._state = folder / "input", folder / "state"
         self._input.mkdir()
-        self.stream = Stream(spark, str(self._state), files_per_batch=1)
+        self.stream = Stream(spark, str(self._state), files_per_batch=1, state_partitions=2)
         self.arguments = (self.stream, str(self._input))
 
     def events(self, *events: tuple) -> None:
