@@ -111,8 +111,8 @@ def edges_to_tiers(
     counts = count_followers(spark, edge_folder, f"{output}/counts", strict)
 
     def write_model(folder: str) -> None:
-        *_, last = Model(()), *KMeans(counts, "followers", k).fit()
-        _write_model(spark, last, folder)
+        history = list(KMeans(counts, "followers", k).fit())
+        _write_model(spark, history[-1] if history else Model(()), folder)
 
     def write_tiers(folder: str) -> None:
         scored = score_with_saved_model(counts, f"{output}/model")
@@ -128,9 +128,8 @@ def choose_k(
 ) -> DataFrame:
     """Cluster id,count files near-optimally for each K from 2 up, and save them in OUTPUT/k-K."""
     publisher = Publisher(spark, "choose-k", [count_folder], max_k=max_k, strict=strict)
-    return save_best_tiers(
-        readers.read_counts(spark, count_folder, strict), publisher, output, max_k
-    )
+    counts = readers.read_counts(spark, count_folder, strict)
+    return save_best_tiers(counts, publisher, output, max_k)
 
 
 def save_best_tiers(counts: DataFrame, publisher: Publisher, output: str, max_k: int) -> DataFrame:

@@ -6,7 +6,6 @@ Every copy of an edge carries its own share of the follower's rank. Ranks always
 from __future__ import annotations
 
 import math
-from itertools import count
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -92,33 +91,15 @@ def settled_pagerank(edges: DataFrame, damping: float = 0.85, error: float = 1e-
     """
     if not 0 < damping < 1 or error <= 0:
         raise ValueError("damping must lie between 0 and 1, and error must be positive")
-    grown = (1 + damping * F.col("incoming")).alias("rank")
-    ratio = damping**_BLOCK
-    estimate = (F.col("rank") - ratio * F.col("previous")) / (1 - ratio)
     change = peak(F.abs(F.col("estimate") - F.col("previous_estimate")) / F.col("rank"))
     with Graph(edges) as graph:
-        # x(v) sums walks that end at v. Their mean length is at most `horizon`, because x(v) >= 1
-        # and all walks of length k together weigh at most N * damping**k. So if no estimate moved
-        # by more than the share c in the last block, each is within c * horizon / _BLOCK of its
-        # limit. Scaling to a sum of 1 can double that.
-        horizon = math.log(max(graph.vertex_count, 1) / (1 - damping), 1 / damping)
-        horizon += 1 / (1 - damping)
-        enough = error / (2 + error) * _BLOCK / horizon
+        enough = _harmless_change(graph.vertex_count, damping, error)
         own = graph.keep(graph.degrees.select("id", "out_degree"))
-        state = materialize(own.selectExpr("*", "1.0D AS rank", "1.0D AS estimate"))
-        for blocks in count(1):
-            ranks = state.df
-            for _ in range(_BLOCK - 1):
-                ranks = _gather(graph, ranks, own).select("id", "out_degree", grown)
-            before = state.df.selectExpr(
-                "id", "out_degree", "rank AS previous", "estimate AS previous_estimate"
-            )
-            after = _gather(graph, ranks, before).select(*before.columns, grown)
-            state = state.succeeded_by(
-                after.withColumn("estimate", estimate), change=change, sum=F.sum("estimate")
-            )
-            if blocks > 1 and state.metrics["change"] <= enough:
-                break
+        start = own.selectExpr("*", "1.0D AS rank", "1.0D AS estimate")
+        state = materialize(_run_block(graph, start, own, damping))
+        while state.metrics.get("change", math.inf) > enough:
+            advanced = _run_block(graph, state.df, own, damping)
+            state = state.succeeded_by(advanced, change=change, sum=F.sum("estimate"))
     return state.df.select("id", (F.col("estimate") / state.metrics["sum"]).alias("rank"))
 
 
@@ -166,6 +147,29 @@ def _even_ranks(graph: Graph) -> DataFrame:
     return graph.degrees.select("id", "out_degree", even.alias("rank"))
 
 
+def _run_block(graph: Graph, state: DataFrame, own: DataFrame, damping: float) -> DataFrame:
+    """The unscaled ``rank`` and its ``estimate`` a block later, next to their previous values."""
+    grown = (1 + damping * F.col("incoming")).alias("rank")
+    ranks = state
+    for _ in range(_BLOCK - 1):
+        ranks = _gather(graph, ranks, own).select(*own.columns, grown)
+    before = state.selectExpr(*own.columns, "rank AS previous", "estimate AS previous_estimate")
+    after = _gather(graph, ranks, before).select(*before.columns, grown)
+    ratio = damping**_BLOCK
+    return after.withColumn("estimate", (F.col("rank") - ratio * F.col("previous")) / (1 - ratio))
+
+
+def _harmless_change(vertex_count: int, damping: float, error: float) -> float:
+    """The relative change in one block below which all estimates are within ``error``.
+
+    x(v) sums the walks that end at v. Their mean length is at most ``horizon``, because x(v) >= 1
+    and all walks of length k together weigh at most N * damping**k. So after a change of c, an
+    estimate is within c * horizon / _BLOCK of its limit. Scaling to a sum of 1 can double that.
+    """
+    horizon = math.log(max(vertex_count, 1) / (1 - damping), 1 / damping) + 1 / (1 - damping)
+    return error / (2 + error) * _BLOCK / horizon
+
+
 class _Walk:
     """Stored ranks that advance one iteration at a time, from ``id``, ``out_degree`` and ``rank``.
 

@@ -46,6 +46,10 @@ class Folder:
         names = (entry.getPath().getName() for entry in entries if entry.isDirectory())
         return sorted(name for name in names if not name.startswith((".", "_")))
 
+    def size(self) -> int:
+        """The bytes in all files inside."""
+        return self._fs.getContentSummary(self._path).getLength()
+
     def write_text(self, name: str, text: str) -> None:
         """Create a small file inside this folder. An existing file is never replaced."""
         stream = self._fs.create((self / name)._path, False)

@@ -24,7 +24,7 @@ from linkloom.sources.folders import Folder
 UPSERTS_BEFORE_COMPACTION = 16
 
 _LABEL = r"[\w-]+"
-_COMMIT_FOLDER = re.compile(rf"(\d+)\.(full|upsert)\.({_LABEL})\.[0-9a-f]+")
+_COMMIT_FOLDER = re.compile(rf"(\d+)\.(full|upsert|merged)\.({_LABEL})\.[0-9a-f]+")
 
 
 @dataclass(frozen=True)
@@ -87,9 +87,7 @@ class StoredTable:
             on = [column for column in self._key if column in matching.df.columns]
             rows = lookup_join(rows, matching.df.select(*on), on, matching.rows, "left_semi")
         if len(commits) > 1:
-            newest_first = [F.desc(column) for column in (*self._newest_by, "_version")]
-            age = F.row_number().over(Window.partitionBy(*self._key).orderBy(*newest_first))
-            rows = rows.withColumn("_age", age).where("_age = 1")
+            rows = self._newest(rows)
         return rows.where("NOT _deleted").select(*columns)
 
     def keys_written_after(self, version: int) -> DataFrame:
@@ -108,8 +106,9 @@ class StoredTable:
             return
         deleted = F.lit(False) if delete_where is None else delete_where.eqNullSafe(True)
         self._commit("upsert", label, rows.withColumn("_deleted", deleted))
-        if len(self._live_commits(self.version)) > UPSERTS_BEFORE_COMPACTION:
-            self._commit("full", label, self.read().withColumn("_deleted", F.lit(False)))
+        base, *upserts = self._live_commits(self.version)
+        if len(upserts) >= UPSERTS_BEFORE_COMPACTION:
+            self._compact(label, base, upserts)
 
     def replace_matching(self, label: str, matching: Snapshot, rows: DataFrame) -> None:
         """Make ``rows`` the whole content of the part of the table that ``matching`` selects."""
@@ -117,10 +116,26 @@ class StoredTable:
         both = rows.withColumn("_stays", F.lit(True)).join(present, self._key, "full")
         self.upsert(label, both, delete_where=F.isnull("_stays"))
 
+    def _compact(self, label: str, base: _Commit, upserts: Sequence[_Commit]) -> None:
+        """Merge the upserts into one. A large base is rewritten only once they rival its size."""
+        base_bytes, *upsert_bytes = (Folder(self._spark, c.path).size() for c in (base, *upserts))
+        if base.kind == "full" and 2 * sum(upsert_bytes) < base_bytes:
+            self._commit("merged", label, self._newest(self._scan(upserts)))
+        else:
+            self._commit("full", label, self.read().withColumn("_deleted", F.lit(False)))
+
     def _live_commits(self, version: int) -> list[_Commit]:
-        visible = [commit for commit in self._commits if commit.version <= version]
-        base = max((commit.version for commit in visible if commit.kind == "full"), default=0)
-        return [commit for commit in visible if commit.version >= base]
+        live: list[_Commit] = []
+        for commit in self._commits:
+            if commit.version <= version:
+                kept = {"full": [], "merged": live[:1], "upsert": live}[commit.kind]
+                live = [*kept, commit]
+        return live
+
+    def _newest(self, rows: DataFrame) -> DataFrame:
+        newest_first = [F.desc(column) for column in (*self._newest_by, "_version")]
+        age = F.row_number().over(Window.partitionBy(*self._key).orderBy(*newest_first))
+        return rows.withColumn("_age", age).where("_age = 1")
 
     def _scan(self, commits: Sequence[_Commit]) -> DataFrame:
         if not commits:

@@ -11,6 +11,7 @@ from linkloom.plans import sizing
 from linkloom.plans.lineage import CHECKPOINT_SETTING
 from linkloom.plans.rows import small_table
 from linkloom.session import build_session, temporary_settings
+from tests.samples import write_odd_warehouse, write_warehouse
 
 pytest.register_assert_rewrite("tests.comparing")
 
@@ -40,6 +41,15 @@ def warehouse() -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
 
 
+@pytest.fixture(scope="session")
+def warehouses(spark, warehouse, tmp_path_factory) -> dict[str, str]:
+    return {
+        "given": warehouse,
+        "odd": write_odd_warehouse(tmp_path_factory.mktemp("odd")),
+        "empty": write_warehouse(tmp_path_factory.mktemp("empty")),
+    }
+
+
 @pytest.fixture
 def edges_of(spark):
     """Builds an edge table from pairs, or from text such as ``"1,2 2,3"``."""

@@ -67,6 +67,35 @@ def write_warehouse(folder: Path, **tables: list[tuple]) -> str:
     return str(folder)
 
 
+def write_odd_warehouse(folder: Path) -> str:
+    """A small warehouse with extreme ids, times and names, nulls, repeats and bad lines."""
+    draw, graph = random.Random(0), odd_graph(7)
+    ids = [*sorted({end for edge in graph for end in edge}), 500, None]
+    dirt = ["", " \t", "1", "1,", "x,1", "1, 2", f"{LARGEST_ID + 1},1", "+01,-0,9", "1:2:3", "1:x"]
+    edge_text = [f"{src},{dst}" for src, dst in odd_graph(8, edges=30)] + dirt
+    lists = [f"{a}:{draw.choice(ids[:-1])},,{draw.choice(ids[:-1])}" for a in ids[:-1] * 2]
+    counts = [f"{n},{int(draw.paretovariate(0.6)) - 3}" for n in range(200)] + dirt
+    models = [("current", line) for line in ("2,1", "2.0,3", " 4 , 1e1", "-5,0", "NaN,1", "9e9,0")]
+    models += [("Current", "7,1"), ("", "0,0"), ("a/b %20*é", "3.5,1"), ("unreadable", "c,e")]
+    minutes = [-30_000_000.5, 0, 10, 20.001, 360, 1440, 1450, 5_000_000, None]
+    kinds = ["follow"] * 4 + ["unfollow"] * 2 + ["FOLLOW", None]
+    choices = (ids[::3], ids[::3], kinds, minutes, (-25_000, 0))
+    log = [event(n - 99, *map(draw.choice, choices)) for n in range(400)]
+    log += [event(400 + n, *edge, "unfollow", 5) for n, edge in enumerate(graph[::4])] + log[:30]
+    return write_warehouse(
+        folder,
+        follow_edges=[*graph, (None, 1), (1, None), (None, None), (600, None)],
+        follow_events=[*log, event(LARGEST_ID, None, 1, "follow", 0)],
+        accounts=[(account,) for account in ids[3:-1]] + [(n,) for n in range(700, 705)],
+        search_sources=[(LARGEST_ID,), (SMALLEST_ID,), (0,), (0,), (24,), (500,)],
+        account_pairs=[(n, draw.choice(ids), draw.choice(ids)) for n in range(-5, 200)],
+        edge_lines=[(n, ("a", "A", "")[n // 30], line) for n, line in enumerate(edge_text)],
+        adjacency_lines=list(enumerate([*lists, "900:", *dirt])),
+        count_lines=list(enumerate(counts)),
+        centroid_lines=[(n, *line) for n, line in enumerate(models)],
+    )
+
+
 def stored_edges(warehouse: str) -> list[tuple[int, int]]:
     table = pq.read_table(f"{warehouse}/follow_edges.parquet").drop_null()
     return list(zip(table["follower"].to_pylist(), table["followee"].to_pylist()))

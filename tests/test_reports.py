@@ -1,7 +1,8 @@
-"""The ready-made reports, against their SQL statements and on empty tables."""
+"""The ready-made reports, against their SQL statements on given, odd and empty tables."""
 
 import sys
 from collections import Counter
+from concurrent.futures import ThreadPoolExecutor
 
 import numpy as np
 import pytest
@@ -10,7 +11,7 @@ from linkloom.queries import clustering, paths, triangles
 from linkloom.queries.catalog import REPORTS
 from tests import brute_force
 from tests.comparing import assert_matches_sql, physical_plan, rows
-from tests.samples import stored_edges, write_warehouse
+from tests.samples import stored_edges
 
 STATEMENTS = {
     **{
@@ -30,25 +31,28 @@ ESTIMATES_OF_NOTHING = {
 
 
 @pytest.fixture(scope="module")
-def empty_warehouse(spark, tmp_path_factory):
-    return write_warehouse(tmp_path_factory.mktemp("empty"))
+def started(request, spark, warehouses):
+    """Starts the reports of all selected tests side by side; each alone leaves most cores idle."""
+    selected = [item for item in request.session.items if "started" in item.fixturenames]
+    cases = [(item.callspec.params["name"], item.callspec.params["tables"]) for item in selected]
+    pool = ThreadPoolExecutor(max_workers=4)
+    yield {case: pool.submit(REPORTS[case[0]], spark, warehouses[case[1]]) for case in cases}
+    pool.shutdown(cancel_futures=True)
 
 
+@pytest.mark.parametrize("tables", ["given", "odd", "empty"])
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_report_equals_its_statement(spark, warehouse, name):
-    result = REPORTS[name](spark, warehouse)
+def test_report_equals_its_statement(started, warehouses, name, tables):
+    result = started[name, tables].result()
     plan = physical_plan(result)
     assert not any(step in plan for step in ("Cartesian", "NestedLoop", "Python"))
-    assert_matches_sql(result, STATEMENTS[name], warehouse)
+    assert_matches_sql(result, STATEMENTS[name], warehouses[tables])
 
 
-@pytest.mark.parametrize("name", REPORTS)
-def test_report_on_empty_tables(spark, empty_warehouse, name):
-    result = REPORTS[name](spark, empty_warehouse)
-    if name in STATEMENTS:
-        assert_matches_sql(result, STATEMENTS[name], empty_warehouse)
-    else:
-        assert rows(result) == ESTIMATES_OF_NOTHING.get(name, [])
+@pytest.mark.parametrize("tables", ["empty"])
+@pytest.mark.parametrize("name", [name for name in REPORTS if name not in STATEMENTS])
+def test_report_without_a_statement_copes_with_no_rows(started, name, tables):
+    assert rows(started[name, tables].result()) == ESTIMATES_OF_NOTHING.get(name, [])
 
 
 def test_kmeans_reports_equal_brute_force(spark, warehouse):

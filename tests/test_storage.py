@@ -117,6 +117,20 @@ def test_compaction_changes_no_row_and_a_late_row_loses(spark, edges_of, tmp_pat
     assert len({Path(name).parent for name in table.read().inputFiles()}) == 2
 
 
+def test_small_upserts_are_merged_without_rewriting_a_large_table(
+    spark, edges_of, tmp_path, monkeypatch
+):
+    monkeypatch.setattr(stored_table, "UPSERTS_BEFORE_COMPACTION", 2)
+    table = StoredTable(spark, str(tmp_path), SCHEMA, ["src"])
+    table.replace("first", edges_of([(n, n) for n in range(5000)]))
+    base = set(table.read().inputFiles())
+    for number, batch in enumerate(["1,-1 2,20", "2,21", "3,30"]):
+        table.upsert(f"batch-{number}", edges_of(batch), delete_where=F.col("dst") < 0)
+    latest = StoredTable(spark, str(tmp_path), SCHEMA, ["src"]).read()
+    assert rows(latest.where("src < 5")) == [(0, 0), (2, 21), (3, 30), (4, 4)]
+    assert len({Path(name).parent for name in set(latest.inputFiles()) ^ base}) == 1
+
+
 def test_a_part_of_a_table_can_be_replaced(spark, edges_of, tmp_path):
     table = StoredTable(spark, str(tmp_path), SCHEMA, ["src", "dst"])
     table.replace("first", edges_of("1,1 1,2 2,1 3,1"))
