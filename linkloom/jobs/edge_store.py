@@ -59,10 +59,9 @@ class EdgeStore:
 
     def changes_after(self, version: int) -> DataFrame:
         """The edges that have come (``change`` 1) or gone (-1) since a version of the table."""
-        touched = materialize(self.table.keys_written_after(version))
-        before = self.table.read(version, touched).withColumn("change", F.lit(-1))
-        after = self.table.read(matching=touched).withColumn("change", F.lit(1))
-        net = before.union(after).where("following").groupBy("src", "dst")
+        before, after = self.table.before_and_after(version)
+        signed = before.withColumn("change", F.lit(-1)).union(after.withColumn("change", F.lit(1)))
+        net = signed.where("following").groupBy("src", "dst")
         return net.agg(F.sum("change").alias("change")).where("change != 0")
 
 

@@ -13,9 +13,15 @@ from linkloom.operators.edges import both_ways, mutual_follows, ties, without_lo
 from linkloom.operators.graph import Graph
 from linkloom.operators.triples import TripleIndex
 from linkloom.plans.joins import lookup_join
-from linkloom.plans.lineage import materialize, repeat
+from linkloom.plans.lineage import Snapshot, materialize, repeat
 from linkloom.plans.sizing import fits_broadcast, table_bytes
 
+_SIDES = (["a", "b"], ["a", "c"], ["b", "c"])
+_TIE = ["one", "other"]
+
+# A pass that touches this many times fewer rows than there are works on those rows alone.
+_SPARSE_RATIO = 20
+
 
 def core_numbers(edges: DataFrame) -> DataFrame:
     """Each account's ``core``: the largest k such that it is in a set where all have k contacts.
@@ -26,22 +32,16 @@ def core_numbers(edges: DataFrame) -> DataFrame:
     """
     tied = materialize(ties(without_loops(edges)).select("src", "dst"))
     at_least = F.sum("count").over(Window.partitionBy("dst").orderBy(F.desc("core")))
-    dropped = F.col("core") < F.col("previous")
     with Graph(both_ways(tied.df)) as graph:
         start = graph.degrees.selectExpr(
             "id", "out_degree AS contacts", "out_degree AS core", "out_degree + 1 AS previous"
         )
-        affected = total(F.when(dropped, F.col("contacts")))
+        affected = total(F.expr("if(core < previous, contacts, 0)"))
         state = materialize(start, affected=affected)
         while state.metrics["affected"]:
-            votes = graph.send(state.df)
-            listeners = graph.send(state.df.where(dropped)).select("dst")
-            few = state.metrics["affected"] < graph.vertex_count
-            size = table_bytes(listeners, state.metrics["affected"])
-            if few and fits_broadcast(edges.sparkSession, size):
-                votes = votes.join(F.broadcast(listeners), "dst", "left_semi")
             supported = (
-                votes.groupBy("dst", "core")
+                _only_to_affected(graph, graph.send(state.df), state)
+                .groupBy("dst", "core")
                 .count()
                 .select(F.col("dst").alias("id"), F.least("core", at_least).alias("supported"))
                 .groupBy("id")
@@ -63,19 +63,27 @@ def truss(edges: DataFrame, min_support: int = 2) -> DataFrame:
         raise ValueError("min_support must be positive")
     # Triples come in one global order of the accounts, so a tie always has its ends the same way.
     triangles = materialize(TripleIndex(ties(edges)).triples().select("a", "b", "c"))
+    is_weak = F.col("support") < min_support
     while True:
-        sides = triangles.df.selectExpr("stack(3, a, b, a, c, b, c) AS (one, other)")
-        support = sides.groupBy("one", "other").agg(F.count("*").alias("support"))
-        weak = materialize(support.where(F.col("support") < min_support).drop("support"))
-        if not weak.rows:
-            return support.selectExpr(
+        support = materialize(_count_sides(triangles.df), weak=F.count_if(is_weak))
+        if not support.metrics["weak"]:
+            return support.df.selectExpr(
                 "least(one, other) AS src", "greatest(one, other) AS dst", "support"
             )
+        weak, count = support.df.where(is_weak).select(*_TIE), support.metrics["weak"]
+        # A few weak ties weaken only a few more. That chain is followed without counting all anew.
+        while count * _SPARSE_RATIO < support.rows:
+            lost = _count_sides(_resting_on(triangles.df, weak, count)).toDF(*_TIE, "lost")
+            left = lookup_join(lost, support.df, _TIE, support.rows)
+            grown = materialize(left.where(F.expr("support - lost") < min_support).select(*_TIE))
+            if grown.rows == count:
+                break
+            weak, count = grown.df, grown.rows
         sound = triangles.df
-        for side in (["a", "b"], ["a", "c"], ["b", "c"]):
-            sound = lookup_join(sound, weak.df.toDF(*side), side, weak.rows, "left_anti")
+        for side in _SIDES:
+            sound = lookup_join(sound, weak.toDF(*side), side, count, "left_anti")
         triangles = triangles.succeeded_by(sound)
-        weak.discard()
+        support.discard()
 
 
 def label_communities(edges: DataFrame, iterations: int) -> DataFrame:
@@ -97,3 +105,32 @@ def label_communities(edges: DataFrame, iterations: int) -> DataFrame:
     sizes = materialize(labels.groupBy("community_id").agg(F.count("*").alias("community_size")))
     sized = lookup_join(labels, sizes.df, "community_id", sizes.rows)
     return sized.select("id", "community_id", "community_size")
+
+
+def _only_to_affected(graph: Graph, votes: DataFrame, state: Snapshot) -> DataFrame:
+    """Drop, before they are shuffled, the votes for accounts whose core number cannot change."""
+    news = graph.send(state.df.where("core < previous"))
+    affected, most = news.select("dst"), state.metrics["affected"]
+    if most > graph.vertex_count:
+        # A hub's drop reaches everyone, but matters only to those whom it has fallen below.
+        lowest = news.groupBy(F.col("dst").alias("id")).agg(F.min("core").alias("lowest"))
+        undercut = lowest.join(state.df, "id").where("lowest < core")
+        stored = materialize(undercut.selectExpr("id AS dst"))
+        affected, most = stored.df, stored.rows
+    if fits_broadcast(votes.sparkSession, table_bytes(affected, most)):
+        return votes.join(F.broadcast(affected), "dst", "left_semi")
+    return votes
+
+
+def _count_sides(triangles: DataFrame) -> DataFrame:
+    sides = triangles.selectExpr("stack(3, a, b, a, c, b, c) AS (one, other)")
+    return sides.groupBy(*_TIE).agg(F.count("*").alias("support"))
+
+
+def _resting_on(triangles: DataFrame, weak: DataFrame, count: int) -> DataFrame:
+    """The triangles that have any of the ``count`` ``weak`` ties as a side."""
+    marks = [f"weak_{one}{other}" for one, other in _SIDES]
+    for side, mark in zip(_SIDES, marks, strict=True):
+        marked = weak.toDF(*side).withColumn(mark, F.lit(True))
+        triangles = lookup_join(triangles, marked, side, count, "left")
+    return triangles.dropna(how="all", subset=marks)

@@ -7,6 +7,7 @@ import re
 from typing import Literal, get_args
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DoubleType, IntegralType, TimestampType
 
 Strategy = Literal["auto", "shuffle", "broadcast"]
@@ -57,3 +58,8 @@ def fits_broadcast(spark: SparkSession, size_bytes: float, strategy: Strategy =
     threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
     number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", threshold).groups()
     return size_bytes <= int(number) * _BYTE_UNITS[unit]
+
+
+def broadcast_if_small(df: DataFrame, rows: int) -> DataFrame:
+    """For joins without hot keys: mark ``df`` for broadcast if its counted ``rows`` allow."""
+    return F.broadcast(df) if fits_broadcast(df.sparkSession, table_bytes(df, rows)) else df

@@ -17,8 +17,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from linkloom.plans.joins import lookup_join
-from linkloom.plans.lineage import Snapshot
+from linkloom.plans.lineage import Snapshot, materialize
 from linkloom.plans.rows import small_table
+from linkloom.plans.sizing import broadcast_if_small
 from linkloom.sources.folders import Folder
 
 UPSERTS_BEFORE_COMPACTION = 16
@@ -54,6 +55,7 @@ class StoredTable:
         self._spark = spark
         self._folder = Folder(spark, path)
         self._schema = f"{schema}, _deleted boolean, _version int"
+        self._columns = StructType.fromDDL(schema).names
         self._key = list(key)
         self._newest_by = list(newest_by)
         self._commits = [
@@ -80,20 +82,18 @@ class StoredTable:
         ``matching`` holds distinct values of some of the key columns. Only their rows are read,
         and they are picked out before anything is shuffled if it is small.
         """
-        commits = self._live_commits(self.version if version is None else version)
-        rows = self._scan(commits)
-        columns = rows.columns[:-2]
-        if matching is not None:
-            on = [column for column in self._key if column in matching.df.columns]
-            rows = lookup_join(rows, matching.df.select(*on), on, matching.rows, "left_semi")
-        if len(commits) > 1:
-            rows = self._newest(rows)
-        return rows.where("NOT _deleted").select(*columns)
+        return self._visible(self._versions(self.version if version is None else version, matching))
 
     def keys_written_after(self, version: int) -> DataFrame:
         """The distinct keys that later upserts wrote or deleted."""
-        later = [c for c in self._commits if c.version > version and c.kind == "upsert"]
-        return self._scan(later).select(*self._key).distinct()
+        return self._upserts_after(version).select(*self._key).distinct()
+
+    def before_and_after(self, version: int) -> tuple[DataFrame, DataFrame]:
+        """The rows of those keys at ``version`` and now, from one scan of the table."""
+        touched = materialize(self.keys_written_after(version))
+        before = materialize(self._versions(version, touched)).df
+        after = self._newest(before.unionByName(self._upserts_after(version)))
+        return self._visible(before), self._visible(after)
 
     def replace(self, label: str, rows: DataFrame) -> None:
         """Make ``rows`` the whole content of the table."""
@@ -116,6 +116,24 @@ class StoredTable:
         both = rows.withColumn("_stays", F.lit(True)).join(present, self._key, "full")
         self.upsert(label, both, delete_where=F.isnull("_stays"))
 
+    def _versions(self, version: int, matching: Snapshot | None) -> DataFrame:
+        commits = self._live_commits(version)
+        rows = self._scan(commits)
+        if matching is not None:
+            on = [column for column in self._key if column in matching.df.columns]
+            keys = matching.df.select(*on)
+            if on == self._key:
+                rows = rows.join(broadcast_if_small(keys, matching.rows), on, "left_semi")
+            else:
+                rows = lookup_join(rows, keys, on, matching.rows, "left_semi")
+        return self._newest(rows) if len(commits) > 1 else rows
+
+    def _visible(self, rows: DataFrame) -> DataFrame:
+        return rows.where("NOT _deleted").select(*self._columns)
+
+    def _upserts_after(self, version: int) -> DataFrame:
+        return self._scan([c for c in self._commits if c.version > version and c.kind == "upsert"])
+
     def _compact(self, label: str, base: _Commit, upserts: Sequence[_Commit]) -> None:
         """Merge the upserts into one. A large base is rewritten only once they rival its size."""
         base_bytes, *upsert_bytes = (Folder(self._spark, c.path).size() for c in (base, *upserts))
@@ -135,7 +153,7 @@ class StoredTable:
     def _newest(self, rows: DataFrame) -> DataFrame:
         newest_first = [F.desc(column) for column in (*self._newest_by, "_version")]
         age = F.row_number().over(Window.partitionBy(*self._key).orderBy(*newest_first))
-        return rows.withColumn("_age", age).where("_age = 1")
+        return rows.withColumn("_age", age).where("_age = 1").drop("_age")
 
     def _scan(self, commits: Sequence[_Commit]) -> DataFrame:
         if not commits:

@@ -49,6 +49,15 @@ def test_truss(edges_of, min_support):
     assert rows(found) == brute_force.truss(graph, min_support)
 
 
+def test_a_truss_follows_a_chain_of_weakened_ties(edges_of):
+    # Two fans over one path come apart from the ends of the path, one account at a time.
+    fans = [(centre, n) for centre in (98, 99) for n in range(200, 206)]
+    graph = list(combinations(range(24), 2)) + fans + [(n, n + 1) for n in range(200, 205)]
+    expected = brute_force.truss(graph, 2)
+    assert len(expected) == 24 * 23 // 2
+    assert rows(cohesion.truss(edges_of(graph))) == expected
+
+
 def test_labels_spread_only_over_mutual_follows(edges_of):
     friends = [*combinations([1, 2, 3], 2), *combinations([7, 8, 9], 2), (3, 9)]
     graph = [*brute_force.undirected(friends), (1, 7), (20, 1), (21, 21)]
