@@ -27,12 +27,12 @@ def map_texts(
 ) -> Column:
     """Apply ``function`` to whole texts, about ``block_bytes`` at a time. Null counts as empty."""
 
-    def apply(texts):
+    def apply(texts: pa.Array) -> pa.Array:
         texts = texts.fill_null("")
         parts = blocks(byte_lengths(texts), block_bytes)
         return pa.concat_arrays([function(texts[part]) for part in parts])
 
-    udf = F.arrow_udf(apply, result_type, F.ArrowUDFType.SCALAR)
+    udf = F.arrow_udf(apply, result_type)
     # Without this mark, a filter on the result would make Spark run the function a second time.
     return udf.asNondeterministic()(F.make_valid_utf8(F.col(text_col).cast("string")))
 

@@ -2,12 +2,27 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import os
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkloom.llm import language, quality, repeats, simhash
+from linkloom.llm import (
+    language,
+    main_text,
+    mixing,
+    neighbours,
+    packing,
+    quality,
+    repeats,
+    secrets,
+    simhash,
+)
 
 FOLDS, HELD_OUT_FOLD = 4, 2
+SOURCE_EXPONENT = 0.5
+TOKENIZER_FILE = "byte_bpe_50k.json"
+QUERY_STRIDE, NEIGHBOURS = 20, 20
 
 QUALITY_MEASURES_SQL = r"""
 WITH split AS (
@@ -37,6 +52,17 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def default_tokenizer() -> str:
+    """The path of ``TOKENIZER_FILE`` in the folder that the variable ``TOKENIZER_DIR`` names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
+
+
+def secret_model(docs: DataFrame) -> secrets.SecretModel:
+    """Formats learned from the corpus's own sure secrets, and from examples of published ones."""
+    examples = secrets.example_credentials(docs.sparkSession)
+    return secrets.fit_secrets(secrets.matched_credentials(docs).union(examples), docs)
+
+
 def language_id(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's predicted language, by a model that never saw the ``held_out`` quarter."""
     fold = F.crc32(F.col("doc_id").cast("string")) % FOLDS
@@ -84,3 +110,50 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 def quality_ablations(spark: SparkSession, folder: str) -> DataFrame:
     """For each rule of each policy: how many documents fail it, and how many fail it alone."""
     return quality.ablations(quality.build_ledger(read_table(spark, folder, "documents")))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Every page's main text, by a model of common layouts and of the crawl's own articles."""
+    pages = read_table(spark, folder, "pages")
+    labelled = main_text.layout_pages(spark).union(main_text.self_labelled_pages(pages))
+    extracted = main_text.extract_main_text(pages, main_text.fit_extractor(labelled))
+    return extracted.selectExpr("page_id", "url", "text", "bigint(length(text)) AS n_chars")
+
+
+def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """One shuffled epoch in which a source's share follows the square root of its size."""
+    docs = read_table(spark, folder, "documents")
+    return mixing.mix_sources(docs, mixing.tempered_weights(SOURCE_EXPONENT))
+
+
+def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's secrets, with the counts and a digest of those that the patterns find."""
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("secrets", lambda span: span.kind.isin(*kinds))
+
+    def listed(spans: Column) -> Column:
+        spelled = F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
+        return F.array_join(spelled, ",")
+
+    docs = read_table(spark, folder, "documents")
+    return secrets.find_secrets(docs, secret_model(docs)).select(
+        "doc_id",
+        *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in secrets.BASE_PATTERNS),
+        F.sha2(listed(of_kinds(*secrets.BASE_PATTERNS)), 256).alias("base_sha256"),
+        listed(F.col("secrets")).alias("spans"),
+    )
+
+
+def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each piece of each document lies in the training sequences, with a checksum of it."""
+    pieces = packing.pack_documents(read_table(spark, folder, "documents"), default_tokenizer())
+    checked = pieces.withColumn("token_ids", F.crc32("token_ids"))
+    return checked.withColumnRenamed("token_ids", "ids_crc32")
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The nearest embeddings, among all, of those whose id is a multiple of ``QUERY_STRIDE``."""
+    vectors = read_table(spark, folder, "embeddings")
+    asked = vectors.where(F.col("vec_id") % QUERY_STRIDE == 0)
+    return neighbours.search(neighbours.build_index(vectors), asked, NEIGHBOURS)
