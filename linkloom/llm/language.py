@@ -87,8 +87,8 @@ def fit_languages(
     """Learn from the rows that have both a text and a language.
 
     Of a language with more rows, a sample of about ``texts_per_language`` is drawn by a hash of the
-    text. Tasks count the n-grams, so only the model itself is collected. More than
-    ``MAX_LANGUAGES`` different labels are refused; without rows, no language is learned.
+    text, and copies count once. Tasks count the n-grams, so only the model itself is collected.
+    More than ``MAX_LANGUAGES`` different labels are refused; without rows, no language is learned.
     """
     spark = labelled.sparkSession
     rows = labelled.select(text_col, lang_col).toDF("text", "lang").dropna()
@@ -100,6 +100,7 @@ def fit_languages(
         rows.join(F.broadcast(small_table(spark, rates, "lang string, no int, rate double")), "lang")
         .where(uniform(0, "text") < F.col("rate"))
         .select("no", F.make_valid_utf8("text").alias("text"))
+        .distinct()
         .repartition(spark.sparkContext.defaultParallelism)
     )
     counted = sample.mapInArrow(partial(_count, alphabet=_alphabet()), "no long, slot long, n long")
