@@ -44,7 +44,7 @@ class Automaton:
     def log_likelihoods(
         self, data: np.ndarray, starts: np.ndarray, lengths: np.ndarray
     ) -> np.ndarray:
-        """Of some ASCII ranges of ``data``; minus infinity where a class or length is unheard of."""
+        """Of some ASCII ranges of ``data``; minus infinity for an unseen class or length."""
         totals = np.full(len(starts), -np.inf)
         alive = np.flatnonzero((lengths >= self.shortest) & (lengths <= self.longest))
         totals[alive] = 0

@@ -136,7 +136,7 @@ def _own_features(block: Block) -> list[str]:
 
 
 def _headline(page: Page) -> Block | None:
-    """The heading that looks most like one; a site's name in its masthead has no prose beside it."""
+    """The likeliest heading. A site's name in its masthead has no prose beside it."""
     beside = Counter()
     for block in page.blocks:
         if block.element.block.tag not in HEADINGS:
@@ -149,7 +149,8 @@ def _headline(page: Page) -> Block | None:
         in_title = 3 * len(block.text) > len(page.title) and block.text in page.title
         is_first_level = block.element.block.tag == "h1"
         leads = in_content or container.cue != "header" and beside[container] > 0
-        return (in_title + is_first_level) * (1 + 2 * leads) - (block.link_share > 0), len(block.text)
+        weight = (in_title + is_first_level) * (1 + 2 * leads) - (block.link_share > 0)
+        return weight, len(block.text)
 
     headings = (block for block in page.blocks if block.element.block.tag in HEADINGS)
     return max((block for block in headings if signs(block)[0] > 1), key=signs, default=None)

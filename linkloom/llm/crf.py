@@ -71,7 +71,9 @@ def fit_crf(chains: Chains, labels: np.ndarray, relations: int, penalty: float =
 
 
 class _Likelihood:
-    def __init__(self, chains: Chains, labels: np.ndarray, names: list[str], relations: int) -> None:
+    def __init__(
+        self, chains: Chains, labels: np.ndarray, names: list[str], relations: int
+    ) -> None:
         layout = Lockstep(chains.lengths)
         column = {name: number for number, name in enumerate(names)}
         known = [[column[f] for f in chains.features[n] if f in column] for n in layout.order]

@@ -110,5 +110,6 @@ def surviving_pairs(
         apart = ours.take(query, axis=0) - theirs.take(candidate, axis=0)
         partial = partial + np.einsum("nd,nd->n", apart, apart)
         alive = np.flatnonzero(partial <= share * allowed + _ROUNDING_SLACK)
-        query, candidate, partial, allowed = (a[alive] for a in (query, candidate, partial, allowed))
+        query, candidate = query[alive], candidate[alive]
+        partial, allowed = partial[alive], allowed[alive]
     return query, candidate

@@ -96,8 +96,9 @@ def fit_languages(
     if len(sizes) > MAX_LANGUAGES:
         raise ValueError(f"{lang_col} holds more than {MAX_LANGUAGES} different languages")
     rates = [(lang, number, texts_per_language / n) for number, (lang, n) in enumerate(sizes)]
+    numbered = small_table(spark, rates, "lang string, no int, rate double")
     sample = (
-        rows.join(F.broadcast(small_table(spark, rates, "lang string, no int, rate double")), "lang")
+        rows.join(F.broadcast(numbered), "lang")
         .where(uniform(0, "text") < F.col("rate"))
         .select("no", F.make_valid_utf8("text").alias("text"))
         .distinct()

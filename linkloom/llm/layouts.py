@@ -13,7 +13,14 @@ import string
 from linkloom.llm.dom import CUES
 
 # The HTML element that is made for a kind of region, where there is one.
-_ELEMENTS = {"menu": "nav", "header": "header", "footer": "footer", "sidebar": "aside", "form": "form"}
+_ELEMENTS = {
+    "menu": "nav",
+    "header": "header",
+    "footer": "footer",
+    "sidebar": "aside",
+    "form": "form",
+}
+_INSERTS = ["h2", "h2", "h3", "pre", "list", "list", "quote", "table", "figure"]
 
 
 def labelled_page(seed: int) -> tuple[str, str]:
@@ -77,7 +84,7 @@ class _Designer:
     def _passage(self, tag: str, variety: float) -> str:
         if not self._chance(variety):
             return self._kept(tag, self._sentence(1, self._draw.choice([4, 25, 60, 60, 140])))
-        match self._draw.choice(["h2", "h2", "h3", "pre", "list", "list", "quote", "table", "figure"]):
+        match self._draw.choice(_INSERTS):
             case "list":
                 items = (self._kept("li", self._sentence(1, 16)) for _ in self._times(2, 6))
                 return "<{0}>{1}</{0}>".format(self._draw.choice(["ul", "ol"]), "".join(items))
@@ -86,7 +93,8 @@ class _Designer:
             case "quote":
                 return self._kept("blockquote", self._sentence(5, 40))
             case "table":
-                cells = ([self._kept(c, self._words(1, 4)) for _ in "ab"] for c in ("th", "td", "td"))
+                rows = (("th", "th"), ("td", "td"), ("td", "td"))
+                cells = ([self._kept(cell, self._words(1, 4)) for cell in row] for row in rows)
                 return f"<table>{''.join('<tr>' + ''.join(row) for row in cells)}</table>"
             case "figure":
                 return f"<figure><img>{self._kept('figcaption', self._sentence(3, 15))}</figure>"
@@ -115,7 +123,8 @@ class _Designer:
         tag = self._draw.choice(["h1", "h2", "div", "div"])
         name = f'<a href="/">{site}</a>' if self._chance(0.5) else site
         motto = f"<p>{self._sentence(3, 14)}</p>" * self._chance(0.4)
-        return self._region("header", f"<{tag}>{name}</{tag}>{motto}{self._menu() * self._chance(0.4)}")
+        menu = self._menu() * self._chance(0.4)
+        return self._region("header", f"<{tag}>{name}</{tag}>{motto}{menu}")
 
     def _menu(self) -> str:
         return self._region("menu", self._links(2))

@@ -40,7 +40,7 @@ def layout_pages(spark: SparkSession, pages: int = LAYOUT_PAGES) -> DataFrame:
 def self_labelled_pages(
     pages: DataFrame, sample_pages: int = SELF_LABELLED_PAGES, html_col: str = "html"
 ) -> DataFrame:
-    """Of about ``sample_pages`` pages, those that mark an article, as ``html`` with its ``text``."""
+    """Of about ``sample_pages`` pages, those that mark an article, as ``html`` and ``text``."""
     sample = _sample(pages.select(F.col(html_col).alias("html")), sample_pages)
     return sample.withColumn("text", map_texts(_marked_texts, "html", "string")).where("text != ''")
 

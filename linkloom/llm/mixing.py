@@ -67,7 +67,8 @@ def mix_sources(
     table, copies, run = (spare_name(docs, name) for name in ("_poisson", "_copies", "_run"))
     key = F.struct(F.col(source_col).alias("source"))
     facts = rates.df.select(F.struct("source").alias("key"), "repetition_rate", "poisson")
-    rated = attach(docs, key, facts.withColumnRenamed("poisson", table), rates.metrics["bytes"] or 0)
+    facts = facts.withColumnRenamed("poisson", table)
+    rated = attach(docs, key, facts, rates.metrics["bytes"] or 0)
 
     drawn = rated.withColumn(copies, uniform(seed, id_col, text_col))
     below = F.filter(F.col(table)["cdf"], lambda chance: chance <= F.col(copies))
@@ -114,7 +115,8 @@ def _repetition_rates(weighted: DataFrame, epochs: float) -> tuple[Snapshot, flo
         layout = pa.struct({"least": pa.int64(), "cdf": pa.list_(pa.float64())})
         return pa.array(map(poisson_table, means.to_pylist()), layout)
 
-    rates = sources.df.select("source", rate.alias("repetition_rate"), tables(rate).alias("poisson"))
+    rates = sources.df.select("source", rate.alias("repetition_rate"))
+    rates = rates.withColumn("poisson", tables("repetition_rate"))
     name_bytes = F.coalesce(F.octet_length(F.col("source").cast("string")), F.lit(0))
     row_bytes = name_bytes + 8 * (F.size("poisson.cdf") + 8)
     return store(rates, bytes=F.sum(row_bytes), peak=F.max("repetition_rate")), wanted

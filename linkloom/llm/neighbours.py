@@ -38,6 +38,8 @@ CALIBRATION_QUERIES = 200
 
 _KMEANS_STEPS = 10
 _ROWS_PER_STEP = 1024
+_VECTOR = "id long, vector array<double>"
+_ROUTED = f"{_VECTOR}, visits array<struct<shard long, lists array<int>>>, home long"
 _FOUND = "query_id long, vec_id long, score double"
 
 
@@ -97,7 +99,8 @@ def build_index(
     def assign(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in _in_steps(batches):
             matrix = quantizer.matrix(batch["vector"])
-            batch = batch.append_column("list", pa.array((matrix @ quantizer.centroids.T).argmax(1)))
+            nearest = (matrix @ quantizer.centroids.T).argmax(axis=1)
+            batch = batch.append_column("list", pa.array(nearest))
             for number, block in enumerate(quantizer.blocks(matrix)):
                 offsets = np.arange(0, block.size + 1, block.shape[1], dtype=np.int32)
                 column = pa.ListArray.from_arrays(offsets, block.ravel())
@@ -105,7 +108,7 @@ def build_index(
             yield batch
 
     blocks = (f"block_{number} array<float>" for number in range(len(quantizer.widths)))
-    schema = f"id long, vector array<double>, list long, {', '.join(blocks)}"
+    schema = f"{_VECTOR}, list long, {', '.join(blocks)}"
     assigned = usable.succeeded_by(usable.df.mapInArrow(assign, schema)).df
     sizes = dict(assigned.groupBy("list").count().collect())
     offsets = arrays.offsets_of(np.array([sizes.get(n, 0) for n in range(lists)], np.int64))
@@ -150,8 +153,7 @@ def search(
         probes=probes or _probes_for_recall(index, _sample(asked, CALIBRATION_QUERIES, 0), k),
         k=k,
     )
-    schema = "id long, vector array<double>, visits array<struct<shard long, lists array<int>>>, home long"
-    routed = asked.succeeded_by(asked.df.mapInArrow(route, schema)).df
+    routed = asked.succeeded_by(asked.df.mapInArrow(route, _ROUTED)).df
     shares = critical_shares(index.quantizer.widths, significance)
 
     def visit(with_floors: DataFrame, condition: str) -> DataFrame:
@@ -169,8 +171,8 @@ def _usable(vectors: DataFrame, id_col: str, vector_col: str) -> Snapshot:
     rows = vectors.select(F.col(id_col).cast("long"), F.col(vector_col).cast("array<double>"))
     finite = F.forall("vector", lambda value: F.coalesce(F.abs(value) < math.inf, F.lit(False)))
     usable = F.isnotnull("id") & finite & F.exists("vector", lambda value: value != 0)
-    once = rows.toDF("id", "vector").where(usable).groupBy("id").agg(F.min("vector").alias("vector"))
-    return store(once, width=F.max(F.size("vector")))
+    by_id = rows.toDF("id", "vector").where(usable).groupBy("id")
+    return store(by_id.agg(F.min("vector").alias("vector")), width=F.max(F.size("vector")))
 
 
 def _sample(rows: Snapshot, size: int, seed: int) -> pa.Table:
@@ -238,8 +240,8 @@ def _route(
         heads = arrays.run_heads(query) | arrays.run_heads(shard)
         by_shard = arrays.lists_by_owner(np.cumsum(heads) - 1, heads.sum(), lists.astype(np.int32))
         visits = arrays.record(shard=shard[heads], lists=by_shard)
-        batch = batch.append_column("visits", arrays.lists_by_owner(query[heads], len(batch), visits))
-        yield batch.append_column("home", pa.array(home))
+        visits = arrays.lists_by_owner(query[heads], len(batch), visits)
+        yield batch.append_column("visits", visits).append_column("home", pa.array(home))
 
 
 def _scan(index: VectorIndex, visits: DataFrame, k: int, shares: list[float]) -> DataFrame:

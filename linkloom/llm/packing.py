@@ -35,7 +35,9 @@ _TEXT_BLOCK_BYTES = 512 * 1024
 _WINDOW_GROWTH = 1.002
 _SEQUENCE_BITS_PER_TASK = 32
 _ID_TYPE = np.dtype("<u4")
-_PIECES = "start long, length long, token_ids binary, doc_tokens long, sequence_id long, offset long"
+_PIECES = (
+    "start long, length long, token_ids binary, doc_tokens long, sequence_id long, offset long"
+)
 
 
 class _Piece(NamedTuple):
@@ -76,7 +78,7 @@ def pack_documents(
             sequences = _sequences([len(doc) for doc in tokens], capacity, grain)
             yield _as_rows(ids, tokens, sequences, numbers)
 
-    texts = docs.select(id_col, F.coalesce(F.make_valid_utf8(text_col), F.lit(""))).toDF("id", "text")
+    texts = docs.select(id_col, F.make_valid_utf8(text_col)).toDF("id", "text").fillna("", "text")
     schema = f"id {texts.schema['id'].dataType.simpleString()}, {_PIECES}"
     return texts.mapInArrow(pack, schema).withColumnRenamed("id", id_col)
 

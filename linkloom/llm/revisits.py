@@ -16,7 +16,7 @@ from linkloom.plans.ordering import Ordered
 
 NOT_MODIFIED_PROFILE = "http://netpreserve.org/warc/1.1/revisit/server-not-modified"
 
-# Headers that a 304 response may not update: those of the stored bytes, and those of one connection.
+# Headers that a 304 response may not update: those of the stored bytes or of one connection.
 PROTECTED_HEADERS = (
     "content-encoding",
     "content-length",
@@ -135,7 +135,8 @@ def _merged(stored: Column, fresh: Column) -> Column:
         return ~name.isin(*PROTECTED_HEADERS) & ~F.array_contains(per_connection, name)
 
     def stays(entry: Column) -> Column:
-        renewed = F.exists(fresh, lambda new: F.lower(new["name"]).eqNullSafe(F.lower(entry["name"])))
+        name = F.lower(entry["name"])
+        renewed = F.exists(fresh, lambda new: F.lower(new["name"]).eqNullSafe(name))
         return ~(renewed & permitted(entry))
 
     return F.concat(F.filter(stored, stays), F.filter(fresh, permitted))

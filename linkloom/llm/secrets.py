@@ -83,7 +83,7 @@ class SecretModel:
 
 
 def example_credentials(spark: SparkSession, per_kind: int = 150) -> DataFrame:
-    """Random ``kind`` and ``value`` rows in the ``PUBLISHED_FORMATS``; none is a real credential."""
+    """Random ``kind`` and ``value`` rows in the ``PUBLISHED_FORMATS``; all are made up."""
     draw = random.Random(0)
 
     def spell(part: str | tuple[str, int, int]) -> str:
@@ -154,7 +154,7 @@ def find_secrets(
 
 
 def redacted(text: Column, secrets: Column, placeholder: str = PLACEHOLDER) -> Column:
-    """``text`` with one placeholder for each stretch of overlapping ``secrets``; null stays null."""
+    """``text`` with one placeholder for each stretch of overlapping ``secrets``."""
     values = F.sort_array(F.transform(secrets, lambda s: F.array(s.value_start, s.end)))
 
     def state(done: Column, reached: Column) -> Column:
@@ -274,6 +274,7 @@ def _prose_likelihoods(
     """The log-likelihood of each range as an ordinary word, in whatever case it is written."""
     chars, firsts = data[arrays.ranges(starts, lengths)], arrays.offsets_of(lengths)[:-1]
     symbols = _numbered(_PROSE_SYMBOLS, chars)
-    before, switches = np.roll(symbols, 1), arrays.run_heads(_numbered([string.ascii_uppercase], chars))
+    before = np.roll(symbols, 1)
+    switches = arrays.run_heads(_numbered([string.ascii_uppercase], chars))
     before[firsts], switches[firsts] = 0, False
     return np.add.reduceat(scores[before, symbols] + _CASE_SWITCH_SCORE * switches, firsts)

@@ -11,6 +11,7 @@ from collections.abc import Iterable, Iterator
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 RECORD_SCHEMA = (
     "record_id string, record_type string, target_uri string, date timestamp, profile string, "
@@ -36,7 +37,7 @@ def read_warc(spark: SparkSession, path: str) -> DataFrame:
     that its file breaks off in is ``truncated``.
     """
     files = spark.read.format("binaryFile").load(path).select("content")
-    frames = files.mapInArrow(_unpack, "warc_head string, http_head string, payload binary, cut boolean")
+    frames = files.mapInArrow(_unpack, from_arrow_schema(_FRAMES))
 
     def field(name: str) -> Column:
         value = F.regexp_extract("warc_head", rf"(?i)\nWARC-{name}:[ \t]*([^\r\n]*)", 1)
@@ -74,7 +75,7 @@ def write_warc(records: DataFrame, path: str) -> None:
         line("WARC-Record-ID", F.col("record_id")),
         line("WARC-Type", F.col("record_type")),
         line("WARC-Target-URI", F.col("target_uri")),
-        line("WARC-Date", F.concat(F.replace(in_utc.cast("string"), *map(F.lit, " T")), F.lit("Z"))),
+        line("WARC-Date", F.regexp_replace(in_utc.cast("string"), "(.+) (.+)", "$1T$2Z")),
         line("WARC-Profile", F.col("profile")),
         line("WARC-Truncated", F.when(F.col("truncated"), "unspecified")),
         line("Content-Type", F.when(F.isnotnull("status"), "application/http; msgtype=response")),
@@ -82,8 +83,9 @@ def write_warc(records: DataFrame, path: str) -> None:
         F.lit("\r\n"),
         "block",
     )
-    blocks = records.withColumn("block", F.concat_ws("", http_head, F.col("payload").cast("string")))
-    writer = blocks.select(record).write.option("zlib.compress.level", "BEST_SPEED")
+    block = F.concat_ws("", http_head, F.col("payload").cast("string"))
+    lines = records.withColumn("block", block).select(record)
+    writer = lines.write.option("zlib.compress.level", "BEST_SPEED")
     writer.text(path, compression="gzip", lineSep="\r\n\r\n")
 
 

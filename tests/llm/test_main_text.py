@@ -70,9 +70,9 @@ def test_viterbi_finds_the_best_of_all_labellings():
     crf = Crf({str(n): score for n, score in enumerate(scores)}, draw.normal(size=(2, 2, 2)))
     found = crf.decode(Chains(lengths, [[str(n)] for n in range(13)], relations))
     for items in np.split(np.arange(13), np.cumsum(lengths)[:-1]):
+        steps = crf.transitions[relations[items[1:]]]
         totals = {
-            labels: scores[items] @ labels
-            + sum(crf.transitions[r, a, b] for r, (a, b) in zip(relations[items[1:]], pairwise(labels)))
+            labels: scores[items] @ labels + sum(s[ab] for s, ab in zip(steps, pairwise(labels)))
             for labels in product((0, 1), repeat=len(items))
         }
         assert tuple(found[items]) == max(totals, key=totals.get)
@@ -97,7 +97,8 @@ def test_a_hand_written_page_with_elements_with_class_names_and_with_neither(ext
     paragraphs = [f"{prose(words, words)}." for words in (60, 45, 50, 25, 20)]
     namings = (dict(zip(REGION_NAMES, names)) for names in zip(*REGION_NAMES.values()))
     article = ["Otters return to the river", *paragraphs[:2], "What next", paragraphs[2]]
-    assert extract([NEWS_PAGE.format(*paragraphs, **n) for n in namings]) == ["\n".join(article)] * 3
+    sources = [NEWS_PAGE.format(*paragraphs, **names) for names in namings]
+    assert extract(sources) == ["\n".join(article)] * 3
 
 
 def test_odd_pages(extract):

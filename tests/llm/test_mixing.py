@@ -25,7 +25,7 @@ def inverted(mean, draw):
 
 @pytest.fixture
 def corpus(spark):
-    source = "CASE WHEN id < 9000 THEN 'web' WHEN id < 9900 THEN 'books' WHEN id > 9900 THEN 'x' END"
+    source = "if(id < 9000, 'web', if(id < 9900, 'books', if(id > 9900, 'unwanted', NULL)))"
     return spark.range(10_000).selectExpr("id AS doc_id", "'same' AS text", f"{source} AS source")
 
 
@@ -78,10 +78,11 @@ def test_the_query_equals_brute_force(spark, warehouse):
     per_weight = sum(sizes.values()) / sum(map(math.sqrt, sizes.values()))
     table = queries.read_table(spark, warehouse, "documents")
     draws = by_id(table.select("doc_id", uniform(0, F.col("doc_id"), F.col("text"))))
+    rates = {source: per_weight / math.sqrt(size) for source, size in sizes.items()}
     expected = [
         (doc["doc_id"], number)
         for doc in docs
-        for number in range(inverted(per_weight / sizes[doc["source"]] ** 0.5, draws[doc["doc_id"]]))
+        for number in range(inverted(rates[doc["source"]], draws[doc["doc_id"]]))
     ]
     found = queries.mixed_sources(spark, warehouse).select("doc_id", "copy_no")
     assert rows(found) == sorted(expected)

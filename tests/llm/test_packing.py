@@ -26,7 +26,7 @@ def as_bytes(ids):
 
 
 def tiled_lengths(pieces, key, position):
-    """The length of each document or sequence, which its pieces must cover without gap or overlap."""
+    """The length of each document or sequence, which its pieces must cover exactly once."""
     ends = defaultdict(int)
     for piece in sorted(pieces, key=lambda piece: piece[position]):
         assert piece[position] == ends[piece[key]] and piece["length"] > 0

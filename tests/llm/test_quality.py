@@ -3,7 +3,7 @@ import random
 import duckdb
 import pytest
 
-from linkloom.llm import quality, queries
+from linkloom.llm import queries
 from linkloom.llm.quality import POLICIES, RULES, Rule, ablations, apply_policy, build_ledger
 from tests.comparing import by_id, rows
 from tests.llm.samples import prose, records, with_clutter
@@ -84,7 +84,7 @@ def test_repeated_rows_and_other_columns_pass_through(docs_of):
 def test_no_rows(docs_of):
     ledger = build_ledger(docs_of([]))
     assert rows(apply_policy(ledger)) == []
-    assert {row[2:] for row in rows(ablations(ledger, [quality.BASE_POLICY]))} == {(0, 0, 0, 0, None)}
+    assert {row[2:] for row in rows(ablations(ledger))} == {(0, 0, 0, 0, None)}
 
 
 def test_rules_cannot_share_a_bit(docs_of):

@@ -14,7 +14,7 @@ from tests.llm.samples import prose, records, stored, with_clutter
 def brute_force(texts, window):
     """For each text, its removed spans and its kept bytes."""
     encoded = [(text or "").encode() for text in texts]
-    seen = Counter(data[at : at + window] for data in encoded for at in range(len(data) - window + 1))
+    seen = Counter(raw[at : at + window] for raw in encoded for at in range(len(raw) - window + 1))
     for data in encoded:
         gone = [False] * len(data)
         for at in range(len(data) - window + 1):

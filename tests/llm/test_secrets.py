@@ -69,7 +69,7 @@ def test_held_out_credentials_are_found_without_a_keyword(spark, docs_of, model)
 
 
 def test_ordinary_long_words_are_left_alone(docs_of, model):
-    words = "internationalization AbstractSingletonProxyFactoryBeanHelper HK-THEINTENTIONOFTHEORATION"
+    words = "internationalization AbstractSingletonProxyFactoryBean HK-THEINTENTIONOFTHEORATION"
     texts = [words, "https://www.example.com/a/long/path_to-some.html", prose(500).upper()]
     assert spans_of(docs_of(texts), model) == [[], [], []]
 
@@ -89,7 +89,7 @@ def test_redaction_covers_overlapping_secrets_once(docs_of, model):
     scanned = find_secrets(docs, model)
     cleaned = rows(scanned.select("doc_id", redacted(F.col("text"), F.col("secrets")), "found"))
     clean = 'é token = "[SECRET]" and [SECRET], [SECRET]'
-    assert cleaned == [(None, None, "mine"), (1, clean, "mine"), (1, clean, "mine"), (2, "", "mine")]
+    assert cleaned == [(None, None, "mine"), *[(1, clean, "mine")] * 2, (2, "", "mine")]
 
 
 def test_no_rows(docs_of, model):

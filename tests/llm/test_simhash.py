@@ -60,8 +60,8 @@ def test_odd_texts_and_ids(docs_of):
 
 
 def test_exactly_one_row_of_each_group_stays(docs_of, as_if_large):
-    first, second, third = (prose(900, seed) for seed in range(3))
-    texts = [(4, first), (2, f"{first} end"), (None, first), (6, second), (6, second), (None, third)]
+    a, b, c = (prose(900, seed) for seed in range(3))
+    texts = [(4, a), (2, f"{a} end"), (None, a), (6, b), (6, b), (None, c)]
     kept = drop_near_duplicates(with_clutter(docs_of(texts), "repeated key"))
     assert rows(kept) == [(*texts[n], "mine", "mine") for n in (5, 1, 3)]
 
