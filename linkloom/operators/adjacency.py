@@ -1,4 +1,4 @@
-"""Neighbour lists. No list is ever built beyond a set length; longer ones go on in further rows."""
+"""Neighbour lists, whole or in pages."""
 
 from __future__ import annotations
 
@@ -12,37 +12,28 @@ from linkloom.plans.lineage import materialize
 from linkloom.plans.ordering import Ordered
 from linkloom.plans.rows import count_copies
 
-# About 200 MB as a line of text, which is still well within what one Spark value can hold.
-LONGEST_LIST = 10_000_000
+NEIGHBORS_PER_SORT = 1_000_000
 
 
-def adjacency_lists(edges: DataFrame, longest: int = LONGEST_LIST) -> DataFrame:
-    """The ascending ``neighbors`` of each follower ``id``, repeats kept.
+def adjacency_lists(edges: DataFrame) -> DataFrame:
+    """One row per follower ``id`` with its ascending ``neighbors``, repeats kept.
 
-    An account with more than ``longest`` edges gets several rows, which all readers add up.
+    A long list is sorted in pages by several tasks, and the pages are then joined in order. A list
+    beyond the 2 GB that one Spark value can hold fails the job; ``neighbor_pages`` has no limit.
     """
-    return neighbor_pages(edges, longest).drop("page_no")
+    short, long = _short_and_long(edges, NEIGHBORS_PER_SORT)
+    if long is None:
+        return short.drop("page_no")
+    pages = F.sort_array(F.collect_list(F.struct("page_no", "neighbors")))
+    return short.drop("page_no").union(long.groupBy("id").agg(F.flatten(pages["neighbors"])))
 
 
 def neighbor_pages(edges: DataFrame, page_size: int) -> DataFrame:
-    """Each follower's ascending ``neighbors``, cut into full pages numbered from 0.
-
-    Lists that fit on one page take a single aggregation. Only the others pay for a distributed
-    sort, which finds each neighbour's page without bringing the list together.
-    """
+    """Each follower's ascending ``neighbors``, cut into full pages numbered from 0."""
     if page_size < 1:
         raise ValueError("page_size must be positive")
-    edges = edges.select("src", "dst")
-    sizes = edges.groupBy("src").count()
-    long = materialize(sizes.where(F.col("count") > page_size).select("src"))
-    paged = edges.withColumn("page_no", F.lit(0))
-    if long.rows:
-        single = lookup_join(paged, long.df, "src", long.rows, "left_anti")
-        several = lookup_join(count_copies(edges), long.df, "src", long.rows, "left_semi")
-        paged = single.unionByName(_number_pages(several, page_size))
-    # Lists gain nothing from being combined before the shuffle, so the rows move first.
-    pages = paged.repartition("src", "page_no").groupBy(F.col("src").alias("id"), "page_no")
-    return pages.agg(F.sort_array(F.collect_list("dst")).alias("neighbors"))
+    short, long = _short_and_long(edges, page_size)
+    return short if long is None else short.union(long)
 
 
 def adjacency_to_edges(adjacency: DataFrame) -> DataFrame:
@@ -61,6 +52,29 @@ def sample_subgraph(edges: DataFrame, share: float, seed: int) -> DataFrame:
     return listed.withColumn("neighbors", F.coalesce("neighbors", F.array()))
 
 
+def _short_and_long(edges: DataFrame, page_size: int) -> tuple[DataFrame, DataFrame | None]:
+    """The pages of the lists that fit on one, and those of the longer lists, if there are any.
+
+    Short lists take a single aggregation. Only the others pay for a distributed sort, which finds
+    each neighbour's page without bringing the list together.
+    """
+    edges = edges.select("src", "dst")
+    sizes = edges.groupBy("src").count()
+    long = materialize(sizes.where(F.col("count") > page_size).select("src"))
+    paged = edges.withColumn("page_no", F.lit(0))
+    if not long.rows:
+        return _gather_pages(paged), None
+    single = lookup_join(paged, long.df, "src", long.rows, "left_anti")
+    several = lookup_join(count_copies(edges), long.df, "src", long.rows, "left_semi")
+    return _gather_pages(single), _gather_pages(_number_pages(several, page_size))
+
+
+def _gather_pages(paged: DataFrame) -> DataFrame:
+    # Lists gain nothing from being combined before the shuffle, so the rows move first.
+    pages = paged.repartition("src", "page_no").groupBy(F.col("src").alias("id"), "page_no")
+    return pages.agg(F.sort_array(F.collect_list("dst")).alias("neighbors"))
+
+
 def _number_pages(counted: DataFrame, page_size: int) -> DataFrame:
     """One row per copy of each edge, with its ``page_no``. Copies may straddle many pages."""
     placed = Ordered.of(counted, ["src"], ["dst"]).sum_before(start=F.col("copies")).df

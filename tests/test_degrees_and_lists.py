@@ -30,7 +30,9 @@ def test_the_profile_counts_repeats_loops_and_nulls(edges_of):
     assert rows(degrees.profile(table)) == [(8, 2, 4, 2, 4, 1, 0, 2, 2, pytest.approx(2 / 3))]
 
 
-def test_adjacency_lists_expand_to_the_same_edges(edges_of):
+@pytest.mark.parametrize("page_size", [2, 1000])
+def test_adjacency_lists_expand_to_the_same_edges(edges_of, monkeypatch, page_size):
+    monkeypatch.setattr(adjacency, "NEIGHBORS_PER_SORT", page_size)
     graph = odd_graph(1)
     lists = adjacency.adjacency_lists(edges_of(graph))
     assert by_id(lists) == {a: sorted(dst for src, dst in graph if src == a) for a, _ in graph}
