@@ -3,14 +3,18 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
+from itertools import pairwise
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from linkloom.functions.literals import double_sql
+from linkloom.functions.literals import array_sql, double_sql
 
 NO_TIER = -1
 
+# Up to this many centroids are compared one by one in generated code; more are searched by halving.
+_FEW_CENTROIDS = 64
+
 
 def position_of_least(expressions: Iterable[str]) -> Column:
     """Position, from 0, of the smallest of some SQL expressions; the first one wins a tie."""
@@ -20,9 +24,25 @@ def position_of_least(expressions: Iterable[str]) -> Column:
 
 def nearest_cluster(column: str, centroids: Sequence[float]) -> Column:
     """Position of the nearest of the ascending ``centroids``; a tie goes to the smaller one."""
-    return position_of_least(f"abs(`{column}` - {double_sql(centroid)})" for centroid in centroids)
+    if len(centroids) > _FEW_CENTROIDS:
+        return nearest_in_array(column, array_sql(centroids), len(centroids))
+    neighbours = pairwise(map(double_sql, centroids))
+    passed = "".join(f" + int({_prefers_upper(column, *pair)})" for pair in neighbours)
+    return F.when(F.isnotnull(column) & F.lit(bool(centroids)), F.expr(f"0{passed}"))
+
+
+def nearest_in_array(column: str, centroids: str, longest: int) -> Column:
+    """``nearest_cluster`` for an array of up to ``longest`` centroids, which is given in SQL."""
+    steps = ", ".join(str(1 << bit) for bit in reversed(range(max(longest, 1).bit_length())))
+    lower, upper = (f"get({centroids}, place + step - {back})" for back in (1, 0))
+    advance = f"(place, step) -> if({_prefers_upper(column, lower, upper)}, place + step, place)"
+    return F.when(F.isnotnull(column), F.expr(f"aggregate(array({steps}), 0, {advance})"))
 
 
 def follower_tier(column: str, centroids: Sequence[float]) -> Column:
     """The cluster of a follower count. Accounts without followers are not clustered."""
     return F.when(F.col(column) > 0, nearest_cluster(column, centroids)).otherwise(NO_TIER)
+
+
+def _prefers_upper(column: str, lower: str, upper: str) -> str:
+    return f"{upper} - `{column}` < `{column}` - {lower}"

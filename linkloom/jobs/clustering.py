@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
+from dataclasses import astuple
 from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -156,12 +157,15 @@ def cluster_roles(spark: SparkSession, edges_table: str, output: str, k: int = 4
 
 
 def models_table(spark: SparkSession, models: Iterable[tuple[str, Model]]) -> DataFrame:
-    """Named models as one row per cluster; ``round_no`` is the number of the iteration."""
-    rows = (
-        (name, model.iteration, number, cluster.centroid, cluster.mse, cluster.members, model.score)
-        for name, model in models
-        for number, cluster in enumerate(model.clusters)
-    )
+    """Named models as one row per cluster; ``round_no`` is the number of the iteration.
+
+    A ``score`` that does not fit into 64 bits is null.
+    """
+    rows = []
+    for name, model in models:
+        score = model.score if model.score.bit_length() < 64 else None
+        for number, cluster in enumerate(model.clusters):
+            rows.append((name, model.iteration, number, *astuple(cluster), score))
     return small_table(spark, rows, MODELS_SCHEMA)
 
 

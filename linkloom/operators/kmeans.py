@@ -7,17 +7,21 @@ that returns k rows, and any number of models advance in the same pass.
 from __future__ import annotations
 
 import math
+import sys
 from collections import defaultdict
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkloom.functions.centroids import nearest_cluster
+from linkloom.functions.aggregates import peak, total
+from linkloom.functions.centroids import nearest_cluster, nearest_in_array
 from linkloom.functions.hashing import uniform
 from linkloom.functions.literals import array_sql
 from linkloom.plans.lineage import materialize
+from linkloom.plans.rows import small_table
+from linkloom.plans.sizing import fits_broadcast
 
 # A run ends after this many iterations, or once its score moves by no more than the tolerance.
 # The first score has no predecessor and is compared with a placeholder.
@@ -25,9 +29,6 @@ MAX_ITERATIONS = 11
 SCORE_TOLERANCE = 7
 PLACEHOLDER_SCORE = 10
 
-MAX_SAVED_CENTROIDS = 10_000
-_LARGEST_SCORE = 2**63 - 1
-
 
 @dataclass(frozen=True, order=True)
 class Cluster:
@@ -51,7 +52,8 @@ class Model:
 
     @property
     def score(self) -> int:
-        return min(sum(math.floor(cluster.mse) for cluster in self.clusters), _LARGEST_SCORE)
+        """The sum of the truncated errors, which may need more than 64 bits."""
+        return sum(math.floor(min(cluster.mse, sys.float_info.max)) for cluster in self.clusters)
 
     @property
     def worst(self) -> int:
@@ -71,6 +73,49 @@ class Model:
         return sorted({*centroids, (beside[0] + split) / 2, (split + beside[-1]) / 2})
 
 
+@dataclass(frozen=True)
+class ModelTable:
+    """One row per ``model_name`` with its ascending ``centroids``, and the measured sizes."""
+
+    df: DataFrame
+    longest: int
+    size_bytes: int
+
+    @classmethod
+    def saved(cls, rows: DataFrame) -> ModelTable:
+        """From rows of ``model_name`` and ``centroid``, which stay on the cluster."""
+        ascending = F.sort_array(F.collect_list("centroid")).alias("centroids")
+        stored = materialize(
+            rows.select("model_name", "centroid").distinct().groupBy("model_name").agg(ascending),
+            longest=peak(F.size("centroids")),
+            size_bytes=total(F.expr("8L * size(centroids) + octet_length(model_name)")),
+        )
+        return cls(stored.df, **stored.metrics)
+
+    @classmethod
+    def listed(cls, spark: SparkSession, models: Mapping[str, Sequence[float]]) -> ModelTable:
+        df = small_table(spark, models.items(), "model_name string, centroids array<double>")
+        size = sum(8 * len(centroids) + len(name.encode()) for name, centroids in models.items())
+        return cls(df, max(map(len, models.values())), size)
+
+    def assign(self, histogram: DataFrame) -> DataFrame:
+        """Each row once per model, with the ``cluster_no`` and ``old_centroid`` of its ``value``.
+
+        Models that are too large to broadcast are sent to each of a few tiles of the values.
+        """
+        spark = histogram.sparkSession
+        small = fits_broadcast(spark, self.size_bytes)
+        tiles = 1 if small else spark.sparkContext.defaultParallelism
+        models = self.df.selectExpr("*", f"explode(sequence(0, {tiles - 1})) AS tile")
+        return (
+            histogram.selectExpr("*", f"pmod(hash(value), {tiles}) AS tile")
+            .join(models.hint("broadcast" if small else "merge"), "tile")
+            .withColumn("cluster_no", nearest_in_array("value", "centroids", self.longest))
+            .withColumn("old_centroid", F.get("centroids", "cluster_no"))
+            .drop("tile", "centroids")
+        )
+
+
 @dataclass(frozen=True)
 class _Run:
     centroids: Sequence[float]
@@ -121,7 +166,8 @@ class KMeans:
     def _advance(self, runs: dict[str, _Run]) -> Iterator[tuple[str, Model]]:
         while runs:
             centroids = {name: run.centroids for name, run in runs.items()}
-            updated = update_centroids(self._histogram.df, centroids)
+            models = ModelTable.listed(self._histogram.df.sparkSession, centroids)
+            updated = update_centroids(self._histogram.df, models)
             fitted = _group_clusters(updated.drop("cluster_no", "old_centroid").collect())
             for name, clusters in fitted.items():
                 run = runs.pop(name)
@@ -173,23 +219,16 @@ def assign_clusters(points: DataFrame, column: str, centroids: Iterable[float])
     return assigned.withColumn("centroid", centroid).where(F.lit(bool(ordered)))
 
 
-def update_centroids(histogram: DataFrame, models: Mapping[str, Sequence[float]]) -> DataFrame:
-    """One iteration for each named list of ascending centroids, in one pass over a histogram.
+def update_centroids(histogram: DataFrame, models: ModelTable) -> DataFrame:
+    """One iteration for each of the ``models``, in one pass over a histogram.
 
     Each ``old_centroid`` that attracts ``members`` gets a row with their mean ``centroid`` and
     their mean squared distance ``mse`` from the old one.
     """
     value, points = F.col("value").cast("double"), F.col("points")
-    choices = [
-        F.struct(F.lit(name), nearest_cluster("value", ordered), F.expr(array_sql(ordered)))
-        for name, ordered in models.items()
-    ]
-    shape = "struct<model_name: string, cluster_no: int, centroids: array<double>>"
-    each_model = F.array(*choices).cast(f"array<{shape}>")
     error = value - F.col("old_centroid")
     return (
-        histogram.select("*", F.inline(each_model))
-        .withColumn("old_centroid", F.get("centroids", "cluster_no"))
+        models.assign(histogram)
         .groupBy("model_name", "cluster_no", "old_centroid")
         .agg(
             (F.sum(value * points) / F.sum(points)).alias("centroid"),
@@ -205,10 +244,7 @@ def load_models(saved: DataFrame) -> dict[str, Model]:
     Equal centroids merge and keep the larger error.
     """
     merged = saved.groupBy("model_name", "centroid").agg(F.max("mse"))
-    rows = merged.limit(MAX_SAVED_CENTROIDS + 1).collect()
-    if len(rows) > MAX_SAVED_CENTROIDS:
-        raise ValueError(f"saved models may hold at most {MAX_SAVED_CENTROIDS} centroids")
-    return {name: Model(clusters) for name, clusters in _group_clusters(rows).items()}
+    return {name: Model(clusters) for name, clusters in _group_clusters(merged.collect()).items()}
 
 
 def load_model(saved: DataFrame) -> Model:

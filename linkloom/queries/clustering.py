@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from linkloom.jobs import clustering
 from linkloom.operators import kmeans, tiers
 from linkloom.operators.degrees import follower_counts
+from linkloom.operators.silhouettes import silhouettes
 from linkloom.plans.lineage import scratch_path
 from linkloom.queries.sql_parts import CENTROIDS, DEGREES, EDGES, POINTS, tier_of
 from linkloom.sources.publishing import Publisher
@@ -22,9 +23,7 @@ def initial_centroids(spark: SparkSession, warehouse: str, k: int = 4, seed: int
 def update_centroids(spark: SparkSession, warehouse: str) -> DataFrame:
     """How each saved model fits today's counts, and where one iteration moves its centroids."""
     tables = Warehouse(spark, warehouse)
-    models = {
-        name: model.centroids for name, model in kmeans.load_models(tables.centroids()).items()
-    }
+    models = kmeans.ModelTable.saved(tables.centroids())
     return kmeans.update_centroids(kmeans.value_histogram(tables.counts(), "followers"), models)
 
 
@@ -38,6 +37,31 @@ SELECT model_name, cluster_no, old_centroid, avg(followers) AS centroid,
 FROM joined GROUP BY ALL"""
 
 
+def cluster_silhouettes(spark: SparkSession, warehouse: str) -> DataFrame:
+    """How well each cluster of each saved model stands apart in today's counts, from -1 to 1."""
+    tables = Warehouse(spark, warehouse)
+    return silhouettes(tables.counts(), "followers", kmeans.ModelTable.saved(tables.centroids()))
+
+
+CLUSTER_SILHOUETTES_SQL = f"""
+WITH {POINTS}, {CENTROIDS}, placed AS (
+    SELECT model_name, cluster_no, x, n
+    FROM (SELECT followers::HUGEINT AS x, count(*) AS n FROM points GROUP BY x), centroids
+    QUALIFY row_number() OVER (PARTITION BY model_name, x ORDER BY abs(x - centroid), centroid) = 1
+), apart AS (
+    SELECT p.*, p.cluster_no = q.cluster_no AS own,
+           sum(abs(p.x - q.x) * q.n) / nullif(sum(q.n) - own::INT, 0) AS mean
+    FROM placed p JOIN placed q USING (model_name)
+    GROUP BY p.model_name, p.cluster_no, p.x, p.n, q.cluster_no
+), compared AS (
+    SELECT model_name, cluster_no, x, n,
+           min(mean) FILTER (own) AS a, min(mean) FILTER (NOT own) AS b
+    FROM apart GROUP BY ALL)
+SELECT model_name, cluster_no, sum(n)::BIGINT AS members,
+       sum(n * if(a IS NULL, 0 * b, (b - a) / greatest(a, b))) / sum(n) AS silhouette
+FROM compared GROUP BY ALL"""
+
+
 def kmeans_history(spark: SparkSession, warehouse: str, k: int = 4) -> DataFrame:
     """Every model of a k-means run on the crawl's follower counts, started at band middles."""
     return _history(Warehouse(spark, warehouse), k, None)

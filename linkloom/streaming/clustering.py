@@ -63,23 +63,24 @@ def track_clusters(
 def learn_from_batch(
     clusters: Sequence[FadingCluster], counts: DataFrame, k: int, decay: float
 ) -> list[FadingCluster]:
-    """The ascending clusters after fading, repair, and one pass over non-empty ``counts``."""
+    """The ascending clusters after fading and one pass over non-empty ``counts``, repaired."""
     faded = [cluster._replace(weight=cluster.weight * decay) for cluster in clusters]
-    if len(faded) < k:
-        faded = _repaired(faded, k, *counts.agg(F.min("followers"), F.max("followers")).first())
+    faded = _repaired(faded, k, counts)
+    model = kmeans.ModelTable.listed(counts.sparkSession, {"": [c.centroid for c in faded]})
     histogram = kmeans.value_histogram(counts, "followers")
-    for won in kmeans.update_centroids(histogram, {"": [c.centroid for c in faded]}).collect():
+    for won in kmeans.update_centroids(histogram, model).collect():
         variance = max(won.mse - (won.centroid - won.old_centroid) ** 2, 0.0)
         newcomers = FadingCluster(won.centroid, variance, won.members)
         faded[won.cluster_no] = faded[won.cluster_no].merged(newcomers)
-    return sorted(cluster for cluster in faded if cluster.weight >= 1)
+    return _repaired(sorted(cluster for cluster in faded if cluster.weight >= 1), k, counts)
 
 
-def _repaired(
-    clusters: Sequence[FadingCluster], k: int, lowest: float, highest: float
-) -> list[FadingCluster]:
+def _repaired(clusters: list[FadingCluster], k: int, counts: DataFrame) -> list[FadingCluster]:
     """Split worst clusters until there are ``k``. Each half gets half of the weight and spread."""
-    clusters = list(clusters) or [FadingCluster((lowest + highest) / 2, 0.0, 0.0)]
+    if len(clusters) >= k:
+        return clusters
+    lowest, highest = counts.agg(F.min("followers"), F.max("followers")).first()
+    clusters = clusters or [FadingCluster((lowest + highest) / 2, 0.0, 0.0)]
     for _ in range(k - len(clusters)):
         model = kmeans.Model(tuple(kmeans.Cluster(c.centroid, c.mse) for c in clusters))
         split = clusters.pop(model.worst)

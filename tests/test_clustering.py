@@ -1,11 +1,15 @@
 import random
+from collections import defaultdict
 from dataclasses import astuple
+from statistics import fmean
 
 import numpy as np
 import pytest
 
+from linkloom.jobs.clustering import models_table
 from linkloom.operators import kmeans, roles, tiers
-from linkloom.operators.kmeans import Cluster, KMeans, Model
+from linkloom.operators.kmeans import Cluster, KMeans, Model, ModelTable
+from linkloom.operators.silhouettes import silhouettes
 from linkloom.plans.rows import small_table
 from tests import brute_force
 from tests.comparing import rows
@@ -66,13 +70,52 @@ def test_a_tie_goes_to_the_smaller_of_the_distinct_centroids(points_of):
     assert rows(kmeans.assign_clusters(points_of([5]), "x", [])) == []
 
 
-def test_saved_models_merge_equal_centroids_and_have_a_size_limit(spark, monkeypatch):
+def test_saved_models_merge_equal_centroids(spark):
     lines = [("a", 5.0, 1.0), ("a", 5.0, 7.0), ("A", 1.0, 2.0)]
     saved = small_table(spark, lines, "model_name string, centroid double, mse double")
     assert kmeans.load_models(saved) == {"a": Model((Cluster(5, 7),)), "A": Model((Cluster(1, 2),))}
-    monkeypatch.setattr(kmeans, "MAX_SAVED_CENTROIDS", 1)
-    with pytest.raises(ValueError, match="at most"):
-        kmeans.load_models(saved)
+
+
+def test_scores_beyond_64_bits_do_not_end_a_run(spark, points_of):
+    saved = Model(tuple(Cluster(centroid, 1) for centroid in (10, 300, 9000, 200_000)))
+    fitting = KMeans(points_of([n * n * 10**9 for n in range(1, 41)]), "x", 4)
+    *_, last = fitting.resume({"wild": saved})
+    found = rows(models_table(spark, [last]).select("cluster_no", "round_no", "members", "score"))
+    assert found == [(number, 9, members, None) for number, members in enumerate((18, 9, 7, 6))]
+
+
+def test_a_model_of_many_centroids_is_updated_as_a_table(spark, points_of, as_if_large):
+    name = "if(id > 0, 'many', 'one') AS model_name"
+    saved = spark.range(12_001).selectExpr(name, "id * 4D AS centroid")
+    values = [-5, 6, 7, 7, 9, 47_998, 10**6]
+    histogram = kmeans.value_histogram(points_of(values), "x")
+    updated = kmeans.update_centroids(histogram, ModelTable.saved(saved))
+    members = [("many", 0, 2), ("many", 1, 3), ("many", 11_998, 1), ("many", 11_999, 1)]
+    assert rows(updated.select("model_name", "cluster_no", "members")) == [*members, ("one", 0, 7)]
+    assigned = kmeans.assign_clusters(points_of(values), "x", range(4, 404, 4))
+    assert [row[1] for row in rows(assigned)] == [0, 0, 1, 1, 1, 99, 99]
+
+
+@pytest.mark.parametrize("shift", [0, 10**15])
+def test_silhouettes_equal_those_from_all_pairs(spark, points_of, as_if_large, shift):
+    values = [value + shift for value in [*heavy_tailed(7, 150), 10**9]]
+    centroids = [float(centroid + shift) for centroid in (-50, 0, 4, 90, 10**8, 10**9)]
+    clusters = defaultdict(list)
+    for value in values:
+        clusters[min(range(6), key=lambda n: abs(value - centroids[n]))].append(value)
+
+    def score(x, own):
+        others = (fmean(abs(x - y) for y in each) for each in clusters.values() if each is not own)
+        a, b = sum(abs(x - y) for y in own) / max(len(own) - 1, 1), min(others)
+        return (b - a) / max(a, b) if len(own) > 1 else 0
+
+    expected = [
+        ("six", number, len(own), pytest.approx(fmean(score(x, own) for x in own), abs=1e-12))
+        for number, own in sorted(clusters.items())
+    ]
+    lines = [("one", 3.0), *(("six", centroid) for centroid in centroids)]
+    models = ModelTable.saved(small_table(spark, lines, "model_name string, centroid double"))
+    assert rows(silhouettes(points_of(values), "x", models)) == [("one", 0, 151, None), *expected]
 
 
 def test_starting_centroids_lie_in_their_bands_and_follow_the_seed(points_of):
