@@ -6,6 +6,9 @@ end is only looked up. A pair that involves a hub therefore costs no more than i
 
 from __future__ import annotations
 
+import copy
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,6 +16,7 @@ from linkloom.operators.degrees import degrees
 from linkloom.operators.edges import both_ways, simple_edges, without_loops
 from linkloom.plans.joins import fan_out_join, lookup_both_ends, lookup_join
 from linkloom.plans.lineage import Snapshot, materialize
+from linkloom.plans.pruning import listed_keys
 
 PAIR = ["src", "dst"]
 GAP = ["from_id", "to_id"]
@@ -122,6 +126,28 @@ class Neighborhoods:
         return fan_out_join(starts, links, ["id", "backward"], sized.rows, 2 * self._edges.rows)
 
 
+class RouteIndex(Neighborhoods):
+    """Neighborhoods that are stored in order of either end, for many small sets of pairs."""
+
+    def __init__(self, edges: DataFrame) -> None:
+        self._edges = materialize(simple_edges(edges).sort("src", "dst"))
+        self._incoming = materialize(self._edges.df.sort("dst", "src")).df
+        self._degrees = materialize(degrees(self._edges.df).sort("id"))
+
+    def between(self, pairs: DataFrame) -> Neighborhoods:
+        """A view for the ``routes`` of ``pairs``, which reads only their edges if they are few."""
+        starts, ends = listed_keys(pairs, "src"), listed_keys(pairs, "dst")
+        if starts is None or ends is None:
+            return self
+        leaving = self._edges.df.where(f"src IN {starts}")
+        arriving = self._incoming.where(f"dst IN {ends} AND src NOT IN {starts}")
+        sizes = self._degrees.df.where(f"id IN {starts} OR id IN {ends}")
+        view = copy.copy(self)
+        view._edges = replace(self._edges, df=leaving.union(arriving))
+        view._degrees = replace(self._degrees, df=sizes)
+        return view
+
+
 def _fact(rows: DataFrame, value: str | int) -> DataFrame:
     return rows.select(*PAIR, F.lit(value).alias("fact"))
 

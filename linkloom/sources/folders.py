@@ -50,6 +50,19 @@ class Folder:
         """The bytes in all files inside."""
         return self._fs.getContentSummary(self._path).getLength()
 
+    def listing(self) -> list[tuple[str, int]]:
+        """The relative path and the bytes of every file inside that is not hidden, in order."""
+        found = []
+        for entry in self._fs.listStatus(self._path):
+            name = entry.getPath().getName()
+            if name.startswith((".", "_")):
+                continue
+            if entry.isDirectory():
+                found += [(f"{name}/{path}", size) for path, size in (self / name).listing()]
+            else:
+                found.append((name, entry.getLen()))
+        return sorted(found)
+
     def write_text(self, name: str, text: str) -> None:
         """Create a small file inside this folder. An existing file is never replaced."""
         stream = self._fs.create((self / name)._path, False)

@@ -16,8 +16,9 @@ class Publisher:
     """Writes the output folders of one run of a job.
 
     Each folder is built under a hidden name and renamed when it is whole. It is stamped with a
-    digest of the job's name, input folders and settings. A later run with the same stamp keeps the
-    folder and skips the work; anything else found at the path is an error, and is left untouched.
+    digest of the job's name, input folders and settings, and one of the folder's own files, since
+    an object store renames file by file. A later run that gets the same stamp keeps the folder
+    and skips the work; anything else found at the path is an error, and is left untouched.
     """
 
     def __init__(
@@ -25,7 +26,7 @@ class Publisher:
     ) -> None:
         self._spark = spark
         self._inputs = [Folder(spark, path) for path in inputs]
-        self._stamp = f"_MADE_BY_{run_digest(spark, job, inputs, **settings)}"
+        self._run = run_digest(spark, job, inputs, **settings)
 
     def publish(self, path: str, write: Callable[[str], object]) -> None:
         """Make ``path`` hold what ``write`` puts into the folder that it is given.
@@ -36,22 +37,25 @@ class Publisher:
         for source in self._inputs:
             if source.contains(target) or target.contains(source):
                 raise ValueError(f"output {target.path} overlaps input {source.path}")
-        if (target / self._stamp).exists():
-            return
         if target.exists():
-            raise FileExistsError(f"{target.path} exists and is not the output of this same job")
+            if target.is_complete() and (target / self._stamp(target)).exists():
+                return
+            raise FileExistsError(f"{target.path} exists and is not the whole output of this job")
         draft = target.parent / f".{target.name}.{uuid.uuid4().hex}"
         try:
             with scratch_scope(self._spark):
                 write(draft.path)
             if not draft.is_complete():
                 draft.write_text(SUCCESS_MARKER, "")
-            draft.write_text(self._stamp, "")
+            draft.write_text(self._stamp(draft), "")
             draft.move_to(target)
         except BaseException:
             draft.remove()
             raise
 
+    def _stamp(self, folder: Folder) -> str:
+        return f"_MADE_BY_{self._run}_WITH_{_digest(folder.listing())}"
+
 
 def run_digest(spark: SparkSession, job: str, inputs: Sequence[str], **settings: object) -> str:
     """Text that is equal for runs of one job over unchanged inputs with the same settings."""
@@ -59,8 +63,7 @@ def run_digest(spark: SparkSession, job: str, inputs: Sequence[str], **settings:
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(paths)
     # Only the listing is read, not the content of the files.
     [(listing,)] = files.selectExpr("bit_xor(xxhash64(path, length, modificationTime))").collect()
-    recipe = repr((job, paths, listing, sorted(settings.items())))
-    return hashlib.blake2b(recipe.encode(), digest_size=16).hexdigest()
+    return _digest((job, paths, listing, sorted(settings.items())))
 
 
 def existing_folder(spark: SparkSession, path: str) -> Folder:
@@ -68,3 +71,7 @@ def existing_folder(spark: SparkSession, path: str) -> Folder:
     if not folder.exists():
         raise FileNotFoundError(f"input {folder.path} does not exist")
     return folder
+
+
+def _digest(value: object) -> str:
+    return hashlib.blake2b(repr(value).encode(), digest_size=16).hexdigest()

@@ -2,7 +2,8 @@
 
 Every change is a new numbered folder that counts only once its success marker exists, so a stopped
 write leaves the table as it was. An upsert writes just the changed rows; reads keep the newest row
-of each key. A table has one writer at a time, and old folders are never removed.
+of each key. Rows are stored in order of their key. A table has one writer at a time, and old
+folders are never removed.
 """
 
 from __future__ import annotations
@@ -18,8 +19,10 @@ from pyspark.sql.types import StructType
 
 from linkloom.plans.joins import lookup_join
 from linkloom.plans.lineage import Snapshot, materialize
+from linkloom.plans.pruning import WRITE_SETTINGS, listed_keys
 from linkloom.plans.rows import small_table
-from linkloom.plans.sizing import broadcast_if_small
+from linkloom.plans.sizing import broadcast_if_small, fits_broadcast, table_bytes
+from linkloom.session import temporary_settings
 from linkloom.sources.folders import Folder
 
 UPSERTS_BEFORE_COMPACTION = 16
@@ -76,13 +79,20 @@ class StoredTable:
     def has(self, label: str) -> bool:
         return any(commit.label == label for commit in self._commits)
 
-    def read(self, version: int | None = None, matching: Snapshot | None = None) -> DataFrame:
+    def read(
+        self,
+        version: int | None = None,
+        matching: Snapshot | None = None,
+        where: Column | None = None,
+    ) -> DataFrame:
         """The rows as of ``version``, by default the latest.
 
-        ``matching`` holds distinct values of some of the key columns. Only their rows are read,
-        and they are picked out before anything is shuffled if it is small.
+        ``matching`` holds distinct values of some of the key columns, and ``where`` is a condition
+        on key columns. Both pick their rows out before anything is shuffled. If they narrow down
+        the first key column, the rest of the files is not even read.
         """
-        return self._visible(self._versions(self.version if version is None else version, matching))
+        version = self.version if version is None else version
+        return self._visible(self._versions(version, matching, where))
 
     def keys_written_after(self, version: int) -> DataFrame:
         """The distinct keys that later upserts wrote or deleted."""
@@ -112,22 +122,47 @@ class StoredTable:
 
     def replace_matching(self, label: str, matching: Snapshot, rows: DataFrame) -> None:
         """Make ``rows`` the whole content of the part of the table that ``matching`` selects."""
-        present = self.read(matching=matching).select(*self._key)
-        both = rows.withColumn("_stays", F.lit(True)).join(present, self._key, "full")
+        self.exchange(label, self.read(matching=matching), rows)
+
+    def exchange(self, label: str, old: DataFrame, new: DataFrame) -> None:
+        """Write the ``new`` rows, and delete the keys that only the ``old`` ones have."""
+        both = new.withColumn("_stays", F.lit(True)).join(old.select(*self._key), self._key, "full")
         self.upsert(label, both, delete_where=F.isnull("_stays"))
 
-    def _versions(self, version: int, matching: Snapshot | None) -> DataFrame:
+    def _versions(
+        self, version: int, matching: Snapshot | None, where: Column | None = None
+    ) -> DataFrame:
         commits = self._live_commits(version)
-        rows = self._scan(commits)
+        where = F.lit(True) if where is None else where
+        if matching is None and len(commits) > 1:
+            base, upserts = (self._scan(part).where(where) for part in (commits[:1], commits[1:]))
+            return self._overlay(base, upserts)
+        rows = self._scan(commits).where(where)
         if matching is not None:
-            on = [column for column in self._key if column in matching.df.columns]
-            keys = matching.df.select(*on)
-            if on == self._key:
-                rows = rows.join(broadcast_if_small(keys, matching.rows), on, "left_semi")
-            else:
-                rows = lookup_join(rows, keys, on, matching.rows, "left_semi")
+            rows = self._among(rows, matching)
         return self._newest(rows) if len(commits) > 1 else rows
 
+    def _overlay(self, base: DataFrame, upserts: DataFrame) -> DataFrame:
+        """The newest rows. While the upserts' keys can be broadcast, no other row is shuffled."""
+        touched = upserts.select(*self._key)
+        if not fits_broadcast(self._spark, table_bytes(touched, touched.count())):
+            return self._newest(base.unionByName(upserts))
+        untouched = base.join(F.broadcast(touched), self._key, "left_anti")
+        if self._newest_by:
+            upserts = upserts.unionByName(base.join(F.broadcast(touched), self._key, "left_semi"))
+        return untouched.unionByName(self._newest(upserts))
+
+    def _among(self, rows: DataFrame, matching: Snapshot) -> DataFrame:
+        on = [column for column in self._key if column in matching.df.columns]
+        keys = matching.df.select(*on)
+        if listed := listed_keys(keys, on[0]):
+            rows = rows.where(f"{on[0]} IN {listed}")
+            if len(on) == 1:
+                return rows
+        if on == self._key:
+            return rows.join(broadcast_if_small(keys, matching.rows), on, "left_semi")
+        return lookup_join(rows, keys, on, matching.rows, "left_semi")
+
     def _visible(self, rows: DataFrame) -> DataFrame:
         return rows.where("NOT _deleted").select(*self._columns)
 
@@ -166,6 +201,12 @@ class StoredTable:
         version = self.version + 1
         path = f"{self._folder.path}/{version:09d}.{kind}.{label}.{uuid.uuid4().hex}"
         typed = [F.col(f.name).cast(f.dataType) for f in StructType.fromDDL(self._schema)]
-        writer = rows.withColumn("_version", F.lit(version)).select(*typed).write
-        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(path)
+        rows = rows.withColumn("_version", F.lit(version)).select(*typed)
+        if self._key:
+            # An upsert has few files and is soon compacted, so it does without a global sort.
+            sort = rows.sortWithinPartitions if kind == "upsert" else rows.sort
+            rows = sort(self._key)
+        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+        with temporary_settings(self._spark, WRITE_SETTINGS):
+            writer.parquet(path)
         self._commits.append(_Commit(version, kind, label, path))

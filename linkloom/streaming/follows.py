@@ -8,13 +8,13 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkloom.operators import events
 from linkloom.operators.edges import reverse_edges, without_loops
-from linkloom.operators.pairs import PAIR, Neighborhoods
-from linkloom.plans.joins import lookup_join
+from linkloom.operators.pairs import PAIR, RouteIndex
+from linkloom.plans.joins import fan_out_join, lookup_join
 from linkloom.plans.lineage import Snapshot, materialize
 from linkloom.sources.stored_table import StoredTable
 from linkloom.sources.warehouse import read_edge_table
@@ -27,6 +27,7 @@ FOLLOWS_SCHEMA = "src long, event_id long, dst long, event_time timestamp"
 BURSTS_SCHEMA = (
     "src long, started_at timestamp, ended_at timestamp, follow_count long, followees long"
 )
+FOLLOW_BACKS_SCHEMA = "event_id long, back_event_id long, src long, dst long, delay_seconds long"
 CLOSURES_SCHEMA = "event_id long, src long, dst long, triangles long"
 
 
@@ -52,29 +53,45 @@ def track_follow_state(stream: Stream, event_folder: str) -> DataFrame:
 def track_follow_backs(stream: Stream, event_folder: str, within_hours: int = 24) -> DataFrame:
     """Append to STATE/follow_backs each pair of a follow and a later one that returns it in time.
 
-    Time slots are part of the join key, so a follow is compared only with those near it in time,
-    and a busy pair's history is spread over many partitions.
+    Follows are kept in STATE/follows in order of time, and a batch reads only those near its own.
+    They are joined by pair and time slot, and a pair that is busy in one slot is split over tasks.
     """
-    within = timedelta(hours=within_hours)
-    follows = without_loops(_follows(stream, event_folder)).dropDuplicates(["event_id"])
+    follows, within = _follows_table(stream), timedelta(hours=within_hours)
+    key = ["event_id", "back_event_id"]
+    matches = StoredTable(stream.spark, stream.path("follow_backs"), FOLLOW_BACKS_SCHEMA, key)
     slot = events.time_slot("event_time", within)
-    first = follows.withColumn("slot", F.explode(F.array(slot, slot + 1)))
-    back = follows.select(
-        F.col("dst").alias("src"),
-        F.col("src").alias("dst"),
-        slot.alias("slot"),
-        F.col("event_id").alias("back_event_id"),
-        F.col("event_time").alias("back_time"),
-    )
-    delay = F.unix_micros("back_time") - F.unix_micros("event_time")
-    matches = (
-        first.join(back, [*PAIR, "slot"])
-        .withColumn("delay", delay)
-        .where(F.col("delay").between(1, within // timedelta(microseconds=1)))
-        .selectExpr("event_id", "back_event_id", *PAIR, "delay DIV 1000000 AS delay_seconds")
-    )
-    stream.run(stream.appending("follow_backs", matches))
-    return stream.spark.read.schema(matches.schema).parquet(stream.path("follow_backs"))
+
+    def add_matches(label: str, batch: Snapshot) -> None:
+        reach = _during(*_spans(batch.df, [], within).first())
+        known = follows.read(where=reach).withColumn("new", F.lit(False))
+        both = known.unionByName(batch.df.withColumn("new", F.lit(True)))
+        once = both.groupBy(*batch.df.columns).agg(F.bool_and("new").alias("new"))
+        near = materialize(once)
+        new = near.df.where("new").drop("new")
+        asking = new.withColumn("slot", F.explode(F.sequence(slot - 1, slot + 1)))
+        others = near.df.select("dst", "src", slot, "event_id", "event_time", "new")
+        others = others.toDF(*PAIR, "slot", "other_id", "other_time", "other_is_new")
+        # Two new follows meet twice, so only the earlier one reports them.
+        found = (
+            fan_out_join(asking, others, [*PAIR, "slot"], 3 * batch.rows, near.rows)
+            .withColumn("delay", F.unix_micros("other_time") - F.unix_micros("event_time"))
+            .where(F.abs("delay").between(1, within // timedelta(microseconds=1)))
+            .where("delay > 0 OR NOT other_is_new")
+            .selectExpr(
+                "if(delay > 0, event_id, other_id) AS event_id",
+                "if(delay > 0, other_id, event_id) AS back_event_id",
+                "if(delay > 0, src, dst) AS src",
+                "if(delay > 0, dst, src) AS dst",
+                "abs(delay) DIV 1000000 AS delay_seconds",
+            )
+        )
+        # The matches go first: once its follows are stored, a replayed batch has no new ones.
+        matches.upsert(label, found)
+        follows.upsert(label, new)
+
+    arriving = without_loops(_follows(stream, event_folder))
+    stream.run(stream.handling("follow_backs", arriving, add_matches))
+    return matches.read()
 
 
 def track_follow_bursts(
@@ -82,18 +99,26 @@ def track_follow_bursts(
 ) -> DataFrame:
     """Keep in STATE/bursts the sittings in which an account followed many others.
 
-    A late follow can join two sittings, so the follows are kept in STATE/follows, and the sittings
-    of every account that a batch touches are worked out again.
+    A late follow can join two sittings, so the follows are kept in STATE/follows in order of time.
+    A batch works out again only the period around each account's new follows. That period holds all
+    sittings they can touch: flagged ones are known, and others last less than min_follows gaps.
     """
-    follows = StoredTable(stream.spark, stream.path("follows"), FOLLOWS_SCHEMA, ["src", "event_id"])
+    follows, gap = _follows_table(stream), timedelta(minutes=gap_minutes)
     bursts = StoredTable(stream.spark, stream.path("bursts"), BURSTS_SCHEMA, ["src", "started_at"])
-    gap = timedelta(minutes=gap_minutes)
 
     def flag_again(label: str, batch: Snapshot) -> None:
         follows.upsert(label, batch.df.distinct())
-        active = materialize(batch.df.select("src").distinct())
-        flagged = events.follow_bursts(follows.read(matching=active), gap, min_follows)
-        bursts.replace_matching(label, active, flagged)
+        around = materialize(_spans(batch.df, ["src"], min_follows * gap))
+        known = lookup_join(bursts.read(matching=around), around.df, "src", around.rows)
+        first, last = F.unix_micros("started_at"), F.unix_micros("ended_at")
+        touched = materialize(known.where((first <= F.col("until")) & (last >= F.col("since")))).df
+        covering = around.df.union(touched.select("src", first, last)).groupBy("src")
+        ends = {"since": F.min("since"), "until": F.max("until")}
+        periods = materialize(covering.agg(*ends.values()).toDF("src", *ends), **ends)
+        recent = follows.read(where=_during(**periods.metrics))
+        nearby = lookup_join(recent, periods.df, "src", periods.rows)
+        inside = nearby.where("unix_micros(event_time) BETWEEN since AND until")
+        bursts.exchange(label, touched, events.follow_bursts(inside, gap, min_follows))
 
     stream.run(stream.handling("bursts", _follows(stream, event_folder), flag_again))
     return bursts.read()
@@ -102,9 +127,10 @@ def track_follow_bursts(
 def track_triangle_closures(stream: Stream, event_folder: str, edges_table: str) -> DataFrame:
     """Add to STATE/closures each follow that closes triangles with the edges of a fixed crawl."""
     table = StoredTable(stream.spark, stream.path("closures"), CLOSURES_SCHEMA, ["event_id"])
-    graph = Neighborhoods(read_edge_table(stream.spark, edges_table))
+    index = RouteIndex(read_edge_table(stream.spark, edges_table))
 
     def add_closures(label: str, batch: Snapshot) -> None:
+        graph = index.between(reverse_edges(batch.df))
         returns = graph.with_degrees(reverse_edges(batch.df))
         closing = reverse_edges(graph.routes(returns))
         counted = closing.groupBy(*PAIR).agg(F.count("*").alias("triangles"))
@@ -118,3 +144,20 @@ def track_triangle_closures(stream: Stream, event_folder: str, edges_table: str)
 
 def _follows(stream: Stream, event_folder: str) -> DataFrame:
     return events.usable_events(stream.events(event_folder)).where("following").drop("following")
+
+
+def _follows_table(stream: Stream) -> StoredTable:
+    return StoredTable(stream.spark, stream.path("follows"), FOLLOWS_SCHEMA, events.EVENT_ORDER)
+
+
+def _spans(follows: DataFrame, keys: list[str], margin: timedelta) -> DataFrame:
+    """For each value of ``keys``, the period of its follows plus a margin, in microseconds."""
+    micros, extra = F.unix_micros("event_time"), margin // timedelta(microseconds=1)
+    return follows.groupBy(*keys).agg(
+        (F.min(micros) - extra).alias("since"), (F.max(micros) + extra).alias("until")
+    )
+
+
+def _during(since: int | None, until: int | None) -> Column:
+    bounds = (F.timestamp_micros(F.lit(micros).cast("long")) for micros in (since, until))
+    return F.col("event_time").between(*bounds)

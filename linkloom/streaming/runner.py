@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 
 from linkloom.plans.lineage import Snapshot, materialize, scratch_scope
+from linkloom.plans.pruning import READ_SETTINGS
 from linkloom.session import temporary_settings
 from linkloom.sources.lines import LINE
 from linkloom.sources.warehouse import SCHEMAS
@@ -62,7 +63,7 @@ class Stream:
         """
 
         def on_batch(batch: DataFrame, number: int) -> None:
-            with scratch_scope(self.spark):
+            with scratch_scope(self.spark), temporary_settings(self.spark, READ_SETTINGS):
                 # A stream's own session plans without adaptive execution; the job's session has it.
                 handle(f"batch-{number}", materialize(batch).read_by(self.spark))
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from pathlib import Path
 
 import duckdb
@@ -35,6 +36,30 @@ def physical_plan(df: DataFrame) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def plan_steps(df: DataFrame) -> Iterator[tuple[str, dict[str, int]]]:
+    """Run ``df``, and yield the name and the metrics of each step of its final plan."""
+    df.collect()
+    pending = [df._jdf.queryExecution().executedPlan()]
+    for step in pending:
+        kind = step.getClass().getSimpleName()
+        if kind == "AdaptiveSparkPlanExec":
+            pending.append(step.executedPlan())
+        elif kind.endswith("QueryStageExec"):
+            pending.append(step.plan())
+        else:
+            as_java = df.sparkSession._jvm.scala.jdk.javaapi.CollectionConverters.asJava
+            pending.extend(as_java(step.children()))
+            yield kind, {name: metric.value() for name, metric in as_java(step.metrics()).items()}
+
+
+def rows_scanned(df: DataFrame) -> int:
+    return sum(m["numOutputRows"] for kind, m in plan_steps(df) if kind == "FileSourceScanExec")
+
+
+def rows_shuffled(df: DataFrame) -> int:
+    return sum(metrics.get("shuffleRecordsWritten", 0) for _, metrics in plan_steps(df))
+
+
 def connect(warehouse: str) -> duckdb.DuckDBPyConnection:
     connection = duckdb.connect()
     connection.sql("SET TimeZone = 'UTC'")

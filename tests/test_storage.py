@@ -9,10 +9,12 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from linkloom.plans.lineage import materialize, scratch_path, scratch_scope
+from linkloom.plans.pruning import READ_SETTINGS
+from linkloom.session import temporary_settings
 from linkloom.sources import stored_table
 from linkloom.sources.publishing import Publisher
 from linkloom.sources.stored_table import StoredTable
-from tests.comparing import lines_in, rows
+from tests.comparing import lines_in, rows, rows_scanned, rows_shuffled
 
 SCHEMA = "src long, dst long"
 
@@ -74,6 +76,18 @@ def test_the_output_of_another_run_is_neither_reused_nor_replaced(
     assert lines_in(output) == ["1,2"]
 
 
+def test_a_stamped_folder_that_lacks_a_part_is_not_reused(spark, text_folder, tmp_path):
+    publisher = Publisher(spark, "job", [text_folder("input", "1,2")])
+
+    def write(folder):
+        spark.range(0, 10, 1, 2).write.csv(f"{folder}/table")
+
+    publisher.publish(f"{tmp_path}/output", write)
+    next(tmp_path.glob("output/table/part-*")).unlink()
+    with pytest.raises(FileExistsError, match="not the whole output"):
+        publisher.publish(f"{tmp_path}/output", write)
+
+
 def test_missing_and_overlapping_folders_are_refused(spark, edges_of, text_folder, tmp_path):
     source = text_folder("input", "1,2")
     with pytest.raises(FileNotFoundError):
@@ -138,3 +152,22 @@ def test_a_part_of_a_table_can_be_replaced(spark, edges_of, tmp_path):
         "second", materialize(edges_of("1,0 2,0").drop("dst")), edges_of("1,2 1,3")
     )
     assert rows(table.read()) == [(1, 2), (1, 3), (3, 1)]
+
+
+@pytest.mark.parametrize("newest_by", [[], ["dst"]])
+def test_a_small_upsert_does_not_make_reads_shuffle_the_table(spark, edges_of, tmp_path, newest_by):
+    table = StoredTable(spark, str(tmp_path), SCHEMA, ["src"], newest_by)
+    table.replace("first", spark.range(50_000).selectExpr("id AS src", "id AS dst"))
+    table.upsert("second", edges_of("5,6 7,0 -1,1"))
+    assert rows_shuffled(table.read()) <= 5
+    assert rows(table.read().where("src IN (5, 7)")) == [(5, 6), (7, 7 if newest_by else 0)]
+
+
+@pytest.mark.parametrize("kind", ["long", "timestamp"])
+def test_a_few_keys_are_read_without_the_rest_of_the_files(spark, tmp_path, kind):
+    table = StoredTable(spark, str(tmp_path), f"key {kind}, n long", ["key", "n"])
+    table.replace("first", spark.range(1_000_000).selectExpr("id * 7919 % 500000 key", "id n"))
+    keys = materialize(spark.range(12).selectExpr(f"CAST(pow(id, 5) AS {kind}) AS key"))
+    with temporary_settings(spark, READ_SETTINGS):
+        found = table.read(matching=keys)
+        assert found.count() == 24 and rows_scanned(found) < 200_000

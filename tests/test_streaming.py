@@ -4,6 +4,9 @@ Each test runs a job, stops it as if it had died just before it could record its
 done, delivers more files, and runs it again.
 """
 
+import random
+from dataclasses import replace
+from itertools import product
 from pathlib import Path
 
 import pytest
@@ -89,6 +92,31 @@ def test_follow_backs_are_found_whichever_half_arrives_first(feed):
     assert rows(matches) == [(7, 1, 1, 2, 30), (7, 2, 1, 2, 86400)]
 
 
+def test_a_busy_pair_and_shuffled_deliveries_equal_brute_force(feed, tmp_path, as_if_large):
+    draw = random.Random(0)
+    pairs = draw.choices([(1, 2), (2, 1), (1, 3), (3, 1)], [9, 9, 1, 1], k=150)
+    log = [(n, *pair, draw.randrange(700)) for n, pair in enumerate(pairs)]
+    for part in (log[:130], log[125:135], log[135:]):
+        feed.events(*(event(n, src, dst, "follow", minute) for n, src, dst, minute in part))
+    assert rows(follows.track_follow_backs(*feed.arguments, within_hours=1)) == [
+        (n, m, a, b, 60 * (back - minute))
+        for (n, a, b, minute), (m, c, d, back) in product(log, log)
+        if (a, b) == (d, c) and 0 < back - minute <= 60
+    ]
+    sittings = []
+    for src, minute, dst in sorted((src, minute, dst) for _, src, dst, minute in log):
+        if not sittings or sittings[-1][0] != src or minute > sittings[-1][1][-1] + 10:
+            sittings.append((src, [], set()))
+        sittings[-1][1].append(minute)
+        sittings[-1][2].add(dst)
+    stream = replace(feed.stream, state=f"{tmp_path}/bursts")
+    assert rows(follows.track_follow_bursts(stream, feed.arguments[1], min_follows=3)) == [
+        (src, at(minutes[0]), at(minutes[-1]), len(minutes), len(followees))
+        for src, minutes, followees in sittings
+        if len(minutes) >= 3
+    ]
+
+
 def test_a_late_follow_joins_two_sittings(feed):
     minutes = [0, 10, 30, 31, 41.1]
     sitting = [event(n, 1, n % 3, "follow", minute) for n, minute in enumerate(minutes)]
@@ -139,7 +167,7 @@ def test_a_faded_cluster_is_dropped_and_the_worst_one_split(spark):
     batch = small_table(spark, [(0,), (2,), (20,), (22,)], "followers long")
     clusters = [FadingCluster(10, 1, 4), FadingCluster(1000, 1, 4)]
     faded = clustering.learn_from_batch(clusters, batch, k=2, decay=0)
-    assert faded == [FadingCluster(11, 101, 4)]
+    assert faded == [FadingCluster(5.5, 25.25, 2), FadingCluster(16.5, 25.25, 2)]
     repaired = [FadingCluster(1, 1, 2), FadingCluster(21, 1, 2)]
     assert clustering.learn_from_batch(faded, batch, k=2, decay=0) == repaired
     assert clustering.learn_from_batch([], batch, k=2, decay=0) == repaired
