@@ -2,23 +2,27 @@
 
 Repeats and self-follows are ignored. Results are exact. A *hub* is an account with more paths
 through it than the graph has edges; listing those would cost its followers times its followees.
-So the paths through an account's largest hub are not listed. The account's other paths are, and
-each of their ends is looked up in that hub's list.
+So accounts are grouped into *circles* by the set of hubs that they follow. The lists of a circle's
+hubs are merged once for all its members, and the list of its largest hub is only looked up. An
+account lists just its other paths, and looks each of their ends up in its circle.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from linkloom.functions.aggregates import total
+from linkloom.functions.aggregates import peak, total
 from linkloom.operators.degrees import degrees
 from linkloom.operators.edges import reverse_edges, simple_edges
 from linkloom.plans.joins import fan_out_join, lookup_join
-from linkloom.plans.lineage import materialize
+from linkloom.plans.lineage import Snapshot, materialize
 from linkloom.plans.ordering import Ordered
 from linkloom.plans.rows import expand_copies
 
+_CIRCLE = ["circle", "hub"]
+_BYTES_PER_HUB = 48
+
 
 def recommend_follows(edges: DataFrame, limit: int) -> DataFrame:
     """For each ``src``, the accounts ``dst`` it does not follow that most of its followees follow.
@@ -28,8 +32,8 @@ def recommend_follows(edges: DataFrame, limit: int) -> DataFrame:
     hops = _TwoHops(edges)
     candidates = hops.ends_without_hub()
     if hops.has_hubs:
-        with_hub = hops.ends_with_hub(hops.first_of_hub(limit))
-        routes = F.col("routes") + F.col("via_hub").cast("long")
+        with_hub = hops.ends_with_hub(hops.best_of_circle(limit))
+        routes = F.col("routes") + F.col("hub_routes")
         candidates = candidates.unionByName(
             with_hub.select("src", "dst", routes.alias("routes"), "followed")
         )
@@ -47,10 +51,9 @@ def two_hop_audience(edges: DataFrame) -> DataFrame:
     hops = _TwoHops(reverse_edges(edges))
     parts = hops.ends_without_hub().where("src != dst").select("src", F.lit(1).alias("accounts"))
     if hops.has_hubs:
-        itself = hops.hub_of.df.select("src", "hub", F.col("src").alias("dst"))
-        beside_hub = hops.ends_with_hub(itself).where("NOT via_hub").select("src", F.lit(1))
-        hub_less_itself = hops.hub_of.df.select("src", F.col("hub_degree") - 1)
-        parts = parts.union(beside_hub).union(hub_less_itself)
+        itself = hops.members.df.withColumn("dst", F.col("src"))
+        beside_hubs = hops.ends_with_hub(itself).where("hub_routes = 0").select("src", F.lit(1))
+        parts = parts.union(beside_hubs).union(hops.hub_reach().selectExpr("src", "reach - 1"))
     audiences = parts.groupBy(F.col("src").alias("id")).agg(total("accounts").alias("audience"))
     followers = hops.degrees.df.select("id", F.col("out_degree").alias("followers"))
     return followers.join(audiences, "id", "left").fillna(0, ["audience"])
@@ -65,58 +68,87 @@ class _TwoHops:
         self.degrees = materialize(degrees(self._edges.df), hubs=F.count_if(is_hub))
         self.has_hubs = self.degrees.metrics["hubs"] > 0
         if self.has_hubs:
-            self._hubs = self.degrees.df.where(is_hub).selectExpr(
-                "id AS hub", "out_degree AS hub_degree"
-            )
-            followed = self._among_hubs(self._edges.df.toDF("src", "hub"))
-            largest = F.max(F.struct("hub_degree", "hub")).alias("largest")
-            self.hub_of = materialize(
-                followed.groupBy("src").agg(largest).select("src", "largest.*")
-            )
-            self._hub_edges = materialize(
-                self._among_hubs(self._edges.df.toDF("hub", "dst")).select("hub", "dst")
-            )
+            self._form_circles(self.degrees.df.where(is_hub).select("id", "out_degree"))
 
     def ends_without_hub(self) -> DataFrame:
         """``routes`` and ``followed`` for all ends of the accounts that follow no hub."""
         own = self._edges.df
         if self.has_hubs:
-            own = lookup_join(own, self.hub_of.df, "src", self.hub_of.rows, "left_anti")
+            own = lookup_join(own, self.members.df, "src", self.members.rows, "left_anti")
         return _tally(["src", "dst"], self._second_hop(own), own)
 
     def ends_with_hub(self, also: DataFrame) -> DataFrame:
-        """The same for the other accounts, but for ends that only their ``hub`` leads to.
+        """The same for the ``members`` of circles, but for ends that only their hubs lead to.
 
-        ``routes`` leaves out the route through the hub; ``via_hub`` says if there is one. The ends
-        in ``also`` are included in any case.
+        The ``hub_routes`` are not among the ``routes``. The ends in ``also`` are always included.
         """
-        own = lookup_join(
-            self._edges.df, self.hub_of.df.drop("hub_degree"), "src", self.hub_of.rows
+        own = lookup_join(self._edges.df, self.members.df, "src", self.members.rows)
+        paths = self._second_hop(self._with_hubs(own, "dst", "left_anti"))
+        return self._with_hub_routes(_tally(["src", *_CIRCLE, "dst"], paths, own, also))
+
+    def hub_reach(self) -> DataFrame:
+        """Each member with the ``reach`` of its hubs: how many different accounts they follow."""
+        further = self._with_hub_routes(self._merged.df.drop("lesser")).where("largest IS NULL")
+        counts = self._circles.df.select("circle", "hub_degree")
+        counts = counts.union(further.select("circle", F.lit(1)))
+        reach = counts.groupBy("circle").agg(F.sum("hub_degree").alias("reach"))
+        return lookup_join(self.members.df, reach, "circle", self._circles.rows)
+
+    def best_of_circle(self, wanted: int) -> DataFrame:
+        """For each member, enough of its circle's best ends to hold ``wanted`` new ones."""
+        needs = self.degrees.df.selectExpr("id AS src", f"out_degree + {wanted + 1} AS copies")
+        asked = materialize(self.members.df.join(needs, "src")).df
+        most = asked.groupBy(*_CIRCLE).agg(F.max("copies").alias("copies"))
+        of_largest = _firsts(most, self._hub_edges, "hub", ["dst"]).select(*_CIRCLE, "dst")
+        pool = self._with_hub_routes(of_largest.union(self._merged.df.drop("lesser")).distinct())
+        ranked = materialize(pool.select("circle", "dst", "hub_routes"))
+        return _firsts(asked, ranked, "circle", [F.desc("hub_routes"), "dst"])
+
+    def _form_circles(self, hubs: DataFrame) -> None:
+        """A circle is named after its first member. With m edges there are at most sqrt(m) hubs."""
+        self._hubs = hubs
+        by_size = F.expr("sort_array(collect_list(struct(hub_degree, dst AS hub)), false) AS hubs")
+        to_hubs = self._with_hubs(self._edges.df, "dst")
+        followed = materialize(to_hubs.groupBy("src").agg(by_size)).df
+        named = followed.groupBy("hubs").agg(F.min("src").alias("circle"))
+        self._circles = materialize(
+            named.selectExpr("*", "hubs[0].hub AS hub", "hubs[0].hub_degree AS hub_degree"),
+            widest_value=peak(F.size("hubs")) * _BYTES_PER_HUB,
+        )
+        joined = lookup_join(
+            followed, self._circles.df, "hubs", self._circles.rows, **self._circles.metrics
         )
-        paths = self._second_hop(own.where("dst != hub"))
-        ends = materialize(_tally(["src", "hub", "dst"], paths, own, also)).df
-        marked = self._hub_edges.df.withColumn("via_hub", F.lit(True))
-        found = lookup_join(ends, marked, ["hub", "dst"], self._hub_edges.rows, "left")
-        return found.fillna(False, ["via_hub"])
-
-    def first_of_hub(self, wanted: int) -> DataFrame:
-        """Enough of the smallest ids in each account's hub's list to hold ``wanted`` new ones."""
-        own_degrees = self.degrees.df.select(F.col("id").alias("src"), "out_degree")
-        needed = F.least("hub_degree", F.col("out_degree") + 1 + wanted).alias("copies")
-        asked = expand_copies(self.hub_of.df.join(own_degrees, "src").select("src", "hub", needed))
-        ordered = Ordered.of(self._hub_edges.df, ["hub"], ["dst"]).sum_before(before=F.lit(1))
-        numbered = ordered.df.select("hub", "dst", (F.col("before") + 1).alias("copy_no"))
-        first = lookup_join(asked.df, numbered, ["hub", "copy_no"], self._hub_edges.rows)
-        return first.drop("copy_no")
-
-    def _among_hubs(self, rows: DataFrame) -> DataFrame:
-        return lookup_join(rows, self._hubs, "hub", self.degrees.metrics["hubs"])
+        self.members = materialize(joined.select("src", *_CIRCLE))
+        lists = self._with_hubs(self._edges.df, "src", "left_semi")
+        self._hub_edges = materialize(lists.selectExpr("src AS hub", "dst"))
+        lesser = self._circles.df.selectExpr(*_CIRCLE, "explode(hubs.hub) AS dst")
+        merged = self._second_hop(lesser.where("dst != hub")).groupBy(*_CIRCLE, "dst")
+        self._merged = materialize(merged.agg(F.count("*").alias("lesser")))
+
+    def _with_hub_routes(self, ends: DataFrame) -> DataFrame:
+        """Add the routes to ``dst`` through a circle's ``largest`` hub and its ``lesser`` ones."""
+        marked = self._hub_edges.df.withColumn("largest", F.lit(1))
+        ends = materialize(ends).df
+        ends = lookup_join(ends, marked, ["hub", "dst"], self._hub_edges.rows, "left")
+        ends = lookup_join(ends, self._merged.df, [*_CIRCLE, "dst"], self._merged.rows, "left")
+        return ends.withColumn("hub_routes", F.expr("coalesce(largest, 0) + coalesce(lesser, 0)"))
+
+    def _with_hubs(self, rows: DataFrame, end: str, how: str = "inner") -> DataFrame:
+        hubs = self._hubs.toDF(end, "hub_degree")
+        return lookup_join(rows, hubs, end, self.degrees.metrics["hubs"], how)
 
     def _second_hop(self, first: DataFrame) -> DataFrame:
         second, most = self._edges.df.toDF("via", "dst"), self._edges.rows
         return fan_out_join(first.withColumnRenamed("dst", "via"), second, "via", most, most)
 
 
+def _firsts(asked: DataFrame, lists: Snapshot, key: str, order: list[Column | str]) -> DataFrame:
+    """Each row of ``asked`` with as many of the first rows of its list as it has ``copies``."""
+    numbered = Ordered.of(lists.df, [key], order).sum_before(before=F.lit(1)).df
+    numbered = numbered.select(key, "dst", (F.col("before") + 1).alias("copy_no"))
+    return lookup_join(expand_copies(asked).df, numbered, [key, "copy_no"], lists.rows)
+
+
 def _tally(
     key: list[str], paths: DataFrame, direct: DataFrame, also: DataFrame | None = None
 ) -> DataFrame:

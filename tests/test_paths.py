@@ -4,15 +4,20 @@ from itertools import product
 import pytest
 
 from linkloom.operators import pairs, paths, second_degree
+from linkloom.plans.joins import fan_out_join
 from linkloom.plans.rows import small_table
 from tests import brute_force
-from tests.comparing import by_id, rows
+from tests.comparing import by_id, rows, rows_scanned
 from tests.samples import odd_graph, sparse_graph
 
 # Two accounts that each lie on more two-hop paths than the graph has edges.
 WITH_HUBS = odd_graph(4, edges=30) + [
     edge for n in range(3, 30) for edge in ((n, 1), (1, n + 5), (n + 9, 2), (2, n))
 ]
+# Three hubs with overlapping lists, most of whose followers follow two or all of them.
+SHARED_HUBS = odd_graph(5, edges=30) + [(1, 2), (3, 1)]
+SHARED_HUBS += [(n, hub) for hub in (1, 2, 3) for n in range(4, 70) if n % (hub + 2)]
+SHARED_HUBS += [(hub, n) for hub in (1, 2, 3) for n in range(90 - 25 * hub, 120, hub)]
 
 
 @pytest.mark.parametrize("strategy", ["shuffle", "broadcast"])
@@ -46,22 +51,46 @@ def test_the_bound_for_a_budget_is_the_largest_that_fits(edges_of, graph):
     assert rows(paths.bounds_for_path_budgets(edges_of(graph), list(budgets))) == expected
 
 
-def test_suggestions_are_exact_although_paths_through_hubs_are_not_listed(edges_of):
-    out, expected = brute_force.neighbors(brute_force.simple(WITH_HUBS)), []
+@pytest.mark.parametrize("graph", [WITH_HUBS, SHARED_HUBS], ids=["two hubs", "shared hubs"])
+def test_suggestions_are_exact_although_paths_through_hubs_are_not_listed(edges_of, graph):
+    out, expected = brute_force.neighbors(brute_force.simple(graph)), []
     for a in list(out):
         routes = Counter(c for b in out[a] for c in out[b] - out[a] - {a})
         best = sorted(routes, key=lambda c: (-routes[c], c))[:3]
         expected += [(a, place, c, routes[c]) for place, c in enumerate(best, start=1)]
-    assert rows(second_degree.recommend_follows(edges_of(WITH_HUBS), 3)) == sorted(expected)
+    assert rows(second_degree.recommend_follows(edges_of(graph), 3)) == sorted(expected)
 
 
-def test_audiences_are_exact_although_paths_through_hubs_are_not_listed(edges_of):
-    fans = brute_force.neighbors((dst, src) for src, dst in brute_force.simple(WITH_HUBS))
+@pytest.mark.parametrize("graph", [WITH_HUBS, SHARED_HUBS], ids=["two hubs", "shared hubs"])
+def test_audiences_are_exact_although_paths_through_hubs_are_not_listed(edges_of, graph):
+    fans = brute_force.neighbors((dst, src) for src, dst in brute_force.simple(graph))
     expected = {
         v: (len(fans[v]), len(fans[v].union(*(fans[b] for b in fans[v])) - {v}))
-        for v in brute_force.vertices(brute_force.simple(WITH_HUBS))
+        for v in brute_force.vertices(brute_force.simple(graph))
     }
-    assert by_id(second_degree.two_hop_audience(edges_of(WITH_HUBS))) == expected
+    assert by_id(second_degree.two_hop_audience(edges_of(graph))) == expected
+
+
+def test_hubs_with_the_same_followers_cost_no_product(edges_of, monkeypatch, as_if_large):
+    listed = []
+
+    def counting_join(*arguments):
+        listed.append(fan_out_join(*arguments))
+        return listed[-1]
+
+    monkeypatch.setattr(second_degree, "fan_out_join", counting_join)
+    graph = [edge for hub in (1, 2, 3) for n in range(10, 110) for edge in ((n, hub), (hub, -n))]
+    audiences = by_id(second_degree.two_hop_audience(edges_of(graph)))
+    assert (audiences[-10], audiences[1], audiences[10]) == ((3, 103), (100, 100), (0, 0))
+    assert sum(joined.count() for joined in listed) == 200
+
+
+def test_routes_of_few_pairs_read_only_part_of_an_index(spark, edges_of):
+    index = pairs.RouteIndex(spark.range(1_000_000).selectExpr("id AS src", "id + 1 AS dst"))
+    asked = edges_of("10,12 10,13")
+    graph = index.between(asked)
+    routes = graph.routes(graph.with_degrees(asked))
+    assert rows_scanned(routes) < 200_000 and rows(routes) == [(10, 12, 11)]
 
 
 def numbered_pairs(spark, ids):
