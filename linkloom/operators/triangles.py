@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,11 +12,19 @@ from pyspark.sql import functions as F
 from linkloom.functions.aggregates import total
 from linkloom.functions.hashing import uniform
 from linkloom.operators.degrees import tie_ends
-from linkloom.operators.edges import filter_max_id, reverse_edges, simple_edges, ties, without_loops
+from linkloom.operators.edges import (
+    both_ways,
+    filter_max_id,
+    reverse_edges,
+    simple_edges,
+    ties,
+    without_loops,
+)
 from linkloom.operators.pairs import Neighborhoods
 from linkloom.operators.paths import Closing, size_below_bounds, under_each_bound
 from linkloom.operators.triples import TripleIndex
 from linkloom.plans.joins import lookup_join
+from linkloom.plans.lineage import materialize
 from linkloom.plans.rows import small_table
 from linkloom.plans.sizing import Strategy
 
@@ -31,6 +40,10 @@ PATTERNS = (
 
 # An estimate is accepted when its allowed error is this many standard errors wide.
 _STANDARD_ERRORS = 5
+_FIRST_SAMPLE_EDGES = 50_000
+# A set of edges of which a sample expects this many is taken to be seen in it.
+_EDGES_TO_BE_SEEN = 5
+_DEGREE_ERROR = 0.25
 
 
 def closed_walk_count(
@@ -164,27 +177,49 @@ def compare_triangles(before: DataFrame, after: DataFrame) -> DataFrame:
 def estimate_triangles(edges: DataFrame, error: float = 0.1, seed: int = 0) -> DataFrame:
     """One row: ``triangles_estimate``, within the relative ``error`` of the number of cycles.
 
-    Lists are shipped and intersected for a hashed sample of the ties only; that is the one step
-    whose cost grows faster than the graph. A tie's chance is proportional to the most cycles it can
-    hold, so none can stand for more than 2 / rate of them, and a dense spot cannot go unnoticed.
-    The rate grows until Bernstein's bound, with the sample's own variance, is within the error.
+    A hashed sample of the edges is drawn first, and only the edges next to it are shuffled. The
+    sample grows until its own variance, and the most cycles that a dense spot too small to be seen
+    could hold, are within the error. Its size depends on the share of edges in cycles, and hardly
+    on the size of the graph.
     """
-    index = TripleIndex(ties(edges))
-    rate = min(1.0, 4 * (_STANDARD_ERRORS / error) ** 2 / max(index.ties.rows, 1))
-    while True:
-        chance = F.least(rate * F.col("candidates"), F.lit(1.0))
-        per_tie = (
-            index.triples(where=uniform(seed, "a", "b") < chance)
-            .groupBy("a", "b", chance.alias("chance"))
-            .agg(F.sum(_cycles_in_triple()).alias("cycles"))
-        )
-        scaled = F.col("cycles") / F.col("chance")
-        spread = scaled * scaled * (1 - F.col("chance"))
-        estimate, variance = per_tie.agg(total(scaled), total(spread)).first()
-        margin = _STANDARD_ERRORS * math.sqrt(variance) + _STANDARD_ERRORS**2 / 3 * 2 / rate
-        if rate == 1 or margin <= error * estimate:
+    edges = without_loops(edges).select("src", "dst")
+    size = edges.agg(F.approx_count_distinct(F.xxhash64("src", "dst"))).first()[0]
+    rate = _FIRST_SAMPLE_EDGES / max(size, 1)
+    while rate < 1:
+        credit = F.col("credit") / rate
+        sampled = _credits(edges, edges.where(uniform(seed, "src", "dst") < rate))
+        estimate, squares = sampled.agg(total(credit), total(credit * credit)).first()
+        unseen = (_EDGES_TO_BE_SEEN / rate) ** 1.5 / 3
+        if _STANDARD_ERRORS * math.sqrt(squares * (1 - rate)) + unseen <= error * estimate:
             return small_table(edges.sparkSession, [(round(estimate),)], "triangles_estimate long")
-        rate = min(1.0, rate * 4)
+        rate *= 4
+    return _cycles(TripleIndex(ties(edges))).agg(F.count("*").alias("triangles_estimate"))
+
+
+def _credits(edges: DataFrame, sample: DataFrame) -> DataFrame:
+    """Each sampled edge's ``credit``: its shares of all the cycles that it lies in.
+
+    A cycle is shared among its edges in inverse proportion to the degree of their quieter end. An
+    edge in very many cycles has two busy ends, so little depends on whether it was drawn.
+    """
+    returns = materialize(reverse_edges(sample).distinct())
+    leaving, arriving = (
+        lookup_join(edges, returns.df.select(end).distinct(), end, returns.rows, "left_semi")
+        for end in ("src", "dst")
+    )
+    nearby = Neighborhoods(leaving.unionByName(arriving))
+    cycles = materialize(nearby.routes(nearby.with_degrees(returns.df)))
+
+    members = cycles.df.selectExpr("explode(array(src, dst, via)) AS src").distinct()
+    contacts = lookup_join(both_ways(edges), members, "src", 3 * cycles.rows, "left_semi")
+    degree = F.greatest(F.approx_count_distinct("dst", _DEGREE_ERROR), F.lit(1))
+    quietness = materialize(contacts.groupBy("src").agg((1 / degree).alias("q")))
+    weighted = cycles.df
+    for member in ("src", "dst", "via"):
+        side = quietness.df.toDF(member, f"{member}_q")
+        weighted = lookup_join(weighted, side, member, quietness.rows)
+    own, *others = (F.greatest(*ends) for ends in combinations(("src_q", "dst_q", "via_q"), 2))
+    return weighted.groupBy("src", "dst").agg(F.sum(own / sum(others, own)).alias("credit"))
 
 
 def _cycles(index: TripleIndex) -> DataFrame:
