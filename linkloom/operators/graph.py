@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from linkloom.functions.aggregates import peak, total
 from linkloom.operators.degrees import degrees
@@ -10,6 +11,10 @@ from linkloom.operators.edges import both_ways
 from linkloom.plans.joins import KeySplit
 from linkloom.plans.lineage import materialize
 from linkloom.plans.rows import count_copies
+from linkloom.plans.sizing import fits_broadcast, table_bytes
+
+# State that is this many times smaller than the set of vertices is sent to the edges as a whole.
+_SPARSE_RATIO = 10
 
 
 class Graph:
@@ -73,10 +78,15 @@ class Graph:
         """The vertices that occur in ``ids``, once each."""
         return self.vertices.join(ids.select("id").distinct(), "id", "left_semi")
 
-    def send(self, state: DataFrame) -> DataFrame:
+    def send(self, state: DataFrame, rows: int | None = None) -> DataFrame:
         """Pass each row of ``state`` along the distinct edges that leave its ``id`` in its layer.
 
         The result has ``src``, ``dst``, the edge's ``copies`` and the other columns of ``state``.
+        If a counted bound on its ``rows`` shows the state to be small, it just filters the edges.
         """
-        senders = self._split.right(state.withColumnRenamed("id", "src"), self.layers)
-        return self._edges.join(senders.hint("merge"), self._keys)
+        senders = state.withColumnRenamed("id", "src")
+        sparse = rows is not None and rows * _SPARSE_RATIO <= self.vertex_count
+        if sparse and fits_broadcast(state.sparkSession, table_bytes(state, rows)):
+            edges = self._edges.drop(*self._split.salt)
+            return edges.join(F.broadcast(senders), ["src", *self.layers])
+        return self._edges.join(self._split.right(senders, self.layers).hint("merge"), self._keys)

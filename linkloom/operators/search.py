@@ -42,7 +42,7 @@ def spread(
     found, hops = [frontier], 0
     while frontier.rows and (max_hops is None or hops < max_hops):
         known = combine(found)
-        offers = graph.send(frontier.df).groupBy(*arrival).agg(best, *carry)
+        offers = graph.send(frontier.df, frontier.rows).groupBy(*arrival).agg(best, *carry)
         frontier = _improvements(offers, known, [*searches, "id"], frontier.rows)
         if len(found) >= _MAX_FRONTIERS:
             found = [known.succeeded_by(known.df)]
