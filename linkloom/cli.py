@@ -21,6 +21,7 @@ from linkloom.jobs import (
     edge_store,
     exports,
     ingest,
+    numbering,
     prediction,
     ranking,
     refresh,
@@ -38,6 +39,7 @@ COMMANDS: dict[str, Callable[..., DataFrame]] = {
     "ingest": ingest.ingest_edge_files,
     "number-lines": ingest.number_lines,
     "gate": ingest.gate_edge_files,
+    "renumber": numbering.renumber_accounts,
     "count-followers": counts.count_followers,
     "count-followers-as-tuples": counts.count_followers_as_tuples,
     "count-paths": triangles.count_two_hop_paths,
@@ -48,6 +50,7 @@ COMMANDS: dict[str, Callable[..., DataFrame]] = {
     "expand-adjacency": distances.expand_adjacency,
     "search": distances.search_distances,
     "search-edges": distances.edges_to_distances,
+    "extend-search": distances.extend_search,
     "search-two-sources": distances.two_source_distances,
     "rank-chains": ranking.rank_chains,
     "rank": ranking.rank_accounts,
@@ -146,6 +149,8 @@ def _add_arguments(command: argparse.ArgumentParser, function: Callable) -> None
 
 def _reading(hint: Any) -> dict[str, Any]:
     """How argparse is to read a value of a type."""
+    if hint == int | str:
+        return {"type": str}
     if isinstance(hint, UnionType):
         (hint,) = (option for option in get_args(hint) if option is not NoneType)
     if hint is bool:

@@ -22,3 +22,8 @@ def adjacency_line(account: Column | str, neighbors: Column | str) -> Column:
 def search_state_line(account: Column | str, neighbors: Column | str, dist: Column | str) -> Column:
     """``id:n1,n2:distance``; a null distance is written as ``UNREACHED``."""
     return F.concat_ws(":", adjacency_line(account, neighbors), F.coalesce(dist, F.lit(UNREACHED)))
+
+
+def guarded(line: Column) -> Column:
+    """``line``, after a blank one if it opens with U+FEFF, which is lost at the start of a file."""
+    return F.when(line.startswith("\ufeff"), F.concat(F.lit("\n"), line)).otherwise(line)

@@ -1,99 +1,160 @@
-"""Adjacency files, and the searches that run on them."""
+"""Adjacency files, and the searches that run on them.
+
+Ids are 64-bit integers. With ``text_ids`` they are plain text instead, taken exactly as it stands.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from linkloom.operators import distances
 from linkloom.operators.adjacency import adjacency_lists, adjacency_to_edges
 from linkloom.plans.lineage import materialize
 from linkloom.sources import readers, writers
-from linkloom.sources.lines import parse_search_state
+from linkloom.sources.lines import INTEGER_IDS, TEXT_IDS, IdFormat
 from linkloom.sources.publishing import Publisher
+from linkloom.sources.readers import read_lines
 
 
 def build_adjacency(
-    spark: SparkSession, edge_folder: str, output: str, strict: bool = False
+    spark: SparkSession, edge_folder: str, output: str, strict: bool = False, text_ids: bool = False
 ) -> DataFrame:
     """Turn edge files into id:n1,n2 lines."""
-    publisher = Publisher(spark, "adjacency", [edge_folder], strict=strict)
-    edges = readers.read_edges(spark, edge_folder, strict)
+    publisher = Publisher(spark, "adjacency", [edge_folder], strict=strict, text_ids=text_ids)
+    edges = _format(text_ids).edges(read_lines(spark, edge_folder), strict)
     publisher.publish(output, lambda to: writers.write_adjacency(adjacency_lists(edges), to))
-    return readers.read_adjacency(spark, output)
+    return _read_adjacency(spark, output, False, text_ids)
 
 
-def expand_adjacency(spark: SparkSession, adjacency_folder: str, strict: bool = False) -> DataFrame:
+def expand_adjacency(
+    spark: SparkSession, adjacency_folder: str, strict: bool = False, text_ids: bool = False
+) -> DataFrame:
     """Turn id:n1,n2 lines back into edges."""
-    return adjacency_to_edges(readers.read_adjacency(spark, adjacency_folder, strict))
+    return adjacency_to_edges(_read_adjacency(spark, adjacency_folder, strict, text_ids))
 
 
 def search_distances(
     spark: SparkSession,
-    source: int,
+    source: int | str,
     graph_folder: str,
     output: str,
     max_hops: int | None = None,
     resume: bool = False,
     strict: bool = False,
+    text_ids: bool = False,
 ) -> DataFrame:
     """Find the hops from one source to every account, and write id:n1,n2:distance lines.
 
     GRAPH_FOLDER holds adjacency files or, with resume, the output of an earlier search from the
     same source that max_hops stopped.
     """
+    ids = _format(text_ids)
+    source = ids.value(source)
     settings = {"source": source, "max_hops": max_hops, "resume": resume, "strict": strict}
     publisher = Publisher(spark, "distances", [graph_folder], **settings)
 
     def write(folder: str) -> None:
         if resume:
-            saved = _read_state_of(spark, source, graph_folder)
+            saved = _searched_from(source, readers.read_distances(spark, graph_folder, ids))
             edges = adjacency_to_edges(saved)
             found = distances.resume_distances(edges, saved.drop("neighbors"), max_hops)
         else:
-            adjacency = _read_graph(spark, graph_folder, strict)
+            adjacency = _read_graph(spark, graph_folder, strict, ids)
             edges = adjacency_to_edges(adjacency)
             found = distances.shortest_distances(edges, source, max_hops, adjacency)
-        writers.write_distances(found.join(adjacency_lists(edges), "id", "left"), folder)
+        _write_state(found, edges, folder)
 
     publisher.publish(output, write)
-    return readers.read_distances(spark, output)
+    return readers.read_distances(spark, output, ids)
+
+
+def extend_search(
+    spark: SparkSession,
+    source: int | str,
+    graph_folder: str,
+    output: str,
+    strict: bool = False,
+    text_ids: bool = False,
+) -> DataFrame:
+    """Search any mix of state and adjacency files, to carry a saved search on into new lists.
+
+    All files in GRAPH_FOLDER and its subfolders are one input, whichever tool wrote them. A line
+    with three fields is state, whose distance is trusted until a shorter route turns up.
+    """
+    ids = _format(text_ids)
+    source = ids.value(source)
+    publisher = Publisher(spark, "extended-search", [graph_folder], source=source, strict=strict)
+
+    def write(folder: str) -> None:
+        raw = read_lines(spark, graph_folder, subfolders=True)
+        known = _searched_from(source, ids.adjacency_and_state(raw, strict))
+        edges = adjacency_to_edges(known)
+        found = distances.resume_distances(edges, known.drop("neighbors"), source=source)
+        _write_state(found, edges, folder)
+
+    publisher.publish(output, write)
+    return readers.read_distances(spark, output, ids)
 
 
 def edges_to_distances(
-    spark: SparkSession, source: int, edge_folder: str, output: str, strict: bool = False
+    spark: SparkSession,
+    source: int | str,
+    edge_folder: str,
+    output: str,
+    strict: bool = False,
+    text_ids: bool = False,
+    max_hops: int | None = None,
 ) -> DataFrame:
     """Build OUTPUT/adjacency from edge files, then search it into OUTPUT/distances."""
-    build_adjacency(spark, edge_folder, f"{output}/adjacency", strict)
+    source, adjacency = _format(text_ids).value(source), f"{output}/adjacency"
+    build_adjacency(spark, edge_folder, adjacency, strict, text_ids)
     return search_distances(
-        spark, source, f"{output}/adjacency", f"{output}/distances", strict=True
+        spark, source, adjacency, f"{output}/distances", max_hops, strict=True, text_ids=text_ids
     )
 
 
 def two_source_distances(
     spark: SparkSession,
-    first_source: int,
-    second_source: int,
+    first_source: int | str,
+    second_source: int | str,
     adjacency_folder: str,
     max_hops: int = 10,
     strict: bool = False,
+    text_ids: bool = False,
 ) -> DataFrame:
     """Find every account's hops from each of two sources, up to a limit."""
-    adjacency = readers.read_adjacency(spark, adjacency_folder, strict)
-    sources = [first_source, second_source]
+    adjacency = _read_adjacency(spark, adjacency_folder, strict, text_ids)
+    sources = [_format(text_ids).value(source) for source in (first_source, second_source)]
     return distances.distances_side_by_side(
         adjacency_to_edges(adjacency), sources, max_hops, adjacency
     )
 
 
-def _read_graph(spark: SparkSession, folder: str, strict: bool) -> DataFrame:
-    adjacency = materialize(readers.read_adjacency(spark, folder, strict))
-    if not adjacency.rows and not parse_search_state(readers.read_lines(spark, folder)).isEmpty():
+def _format(text_ids: bool) -> IdFormat:
+    return TEXT_IDS if text_ids else INTEGER_IDS
+
+
+def _read_adjacency(spark: SparkSession, folder: str, strict: bool, text_ids: bool) -> DataFrame:
+    read = readers.read_text_adjacency if text_ids else readers.read_adjacency
+    return read(spark, folder, strict)
+
+
+def _read_graph(spark: SparkSession, folder: str, strict: bool, ids: IdFormat) -> DataFrame:
+    raw = read_lines(spark, folder)
+    adjacency = materialize(ids.adjacency(raw, strict))
+    if not adjacency.rows and not ids.state(raw, False).isEmpty():
         raise ValueError(f"{folder} holds the state of a search; resume it instead")
     return adjacency.df
 
 
-def _read_state_of(spark: SparkSession, source: int, folder: str) -> DataFrame:
-    saved = materialize(readers.read_distances(spark, folder)).df
-    if not saved.where((saved.dist == 0) & (saved.id != source)).isEmpty():
-        raise ValueError(f"{folder} was not searched from {source}")
-    return saved
+def _searched_from(source: int | str, state: DataFrame) -> DataFrame:
+    other_start = (F.col("dist") == 0) & (F.col("id") != source)
+    saved = materialize(state, other_starts=F.count_if(other_start))
+    if saved.metrics["other_starts"]:
+        raise ValueError(f"the saved state was not searched from {source}")
+    return saved.df
+
+
+def _write_state(found: DataFrame, edges: DataFrame, folder: str) -> None:
+    writers.write_distances(found.join(adjacency_lists(edges), "id", "left"), folder)

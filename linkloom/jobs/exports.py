@@ -53,9 +53,11 @@ def publish_influence(
     spark: SparkSession, accounts_table: str, edges_table: str, output: str, iterations: int = 10
 ) -> DataFrame:
     """Publish a new version of the table of each listed account's counts, triangles and rank."""
-    label = run_digest(spark, "influence", [accounts_table, edges_table], iterations=iterations)
+    run = run_digest(spark, "influence", [accounts_table, edges_table], iterations=iterations)
     table = influence_table(spark, output)
-    if not table.has(label):
+    # With the version in the label, an input that was published before can be published again.
+    if table.last_label != f"{run}-{table.version}":
+        label = f"{run}-{table.version + 1}"
         edges = materialize(simple_edges(read_edge_table(spark, edges_table))).df
         figures = triangles_per_account(edges).join(pagerank(edges, iterations), "id")
         named = figures.withColumnsRenamed({"id": "account_id", "rank": "pagerank"})

@@ -18,18 +18,23 @@ from linkloom.sources.warehouse import STORED_NAMES, read_table
 def ingest_edge_files(spark: SparkSession, edge_folder: str, output: str) -> DataFrame:
     """Load edge files into the table OUTPUT/edges, and put bad lines into OUTPUT/quarantine.
 
-    Returns every line that is not blank, with its ``status`` and its two ids.
+    OUTPUT/lines, which is returned, holds every line that is not blank with its status and its ids.
     """
     publisher = Publisher(spark, "ingest", [edge_folder])
-    raw = read_lines(spark, edge_folder)
+    classified = lines.classify_edge_lines(read_lines(spark, edge_folder))
+    not_blank = classified.where("status != 'blank'").withColumnsRenamed(STORED_NAMES)
+
+    def stored_lines(folder: str) -> DataFrame:
+        return spark.read.schema(not_blank.schema).parquet(f"{folder}/lines")
 
     def write(folder: str) -> None:
-        lines.parse_edges(raw).withColumnsRenamed(STORED_NAMES).write.parquet(f"{folder}/edges")
-        lines.bad_edge_lines(raw).write.parquet(f"{folder}/quarantine")
+        not_blank.write.parquet(f"{folder}/lines")
+        parsed, ids = stored_lines(folder), STORED_NAMES.values()
+        parsed.where("status = 'ok'").select(*ids).write.parquet(f"{folder}/edges")
+        parsed.where("status != 'ok'").drop(*ids).write.parquet(f"{folder}/quarantine")
 
     publisher.publish(output, write)
-    not_blank = lines.classify_edge_lines(raw).where("status != 'blank'")
-    return not_blank.withColumnsRenamed(STORED_NAMES)
+    return stored_lines(output)
 
 
 def number_lines(spark: SparkSession, edge_folder: str, output: str) -> DataFrame:

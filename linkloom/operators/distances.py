@@ -43,9 +43,16 @@ def shortest_distances(
     return graph.vertices.join(reached.df, "id", "left")
 
 
-def resume_distances(edges: DataFrame, saved: DataFrame, max_hops: int | None = None) -> DataFrame:
-    """Improve the ``saved`` distances, which may be any upper bounds, by up to ``max_hops``."""
+def resume_distances(
+    edges: DataFrame, saved: DataFrame, max_hops: int | None = None, source: int | str | None = None
+) -> DataFrame:
+    """Improve the ``saved`` distances, which may be any upper bounds, by up to ``max_hops``.
+
+    Name the ``source`` if it may have joined the graph only since they were saved.
+    """
     with Graph(edges, saved) as graph:
+        if source is not None:
+            saved = saved.unionByName(_at_zero(graph.vertices.where(F.col("id") == source)))
         seeds = _nearest(saved.where("dist IS NOT NULL"))
         reached = spread(graph, seeds, max_hops=max_hops)
     return _nearest(reached.df.unionByName(graph.vertices, allowMissingColumns=True))

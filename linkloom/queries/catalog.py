@@ -8,6 +8,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from linkloom.queries import (
+    audiences,
     changes,
     clustering,
     distances,
@@ -18,9 +19,11 @@ from linkloom.queries import (
     triangles,
 )
 
+_MODULES = (audiences, changes, clustering, distances, groups, paths, ranking, structure, triangles)
+
 REPORTS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     name: function
-    for module in (changes, clustering, distances, groups, paths, ranking, structure, triangles)
+    for module in _MODULES
     for name, function in inspect.getmembers(module, inspect.isfunction)
     if function.__module__ == module.__name__ and not name.startswith("_")
 }

@@ -51,7 +51,9 @@ FROM ranks WHERE step = (FROM size)"""
 
 def pagerank_step(spark: SparkSession, warehouse: str) -> DataFrame:
     """Every account's rank after one undamped iteration from equal ranks."""
-    return pagerank_undamped(spark, warehouse, iterations=1)
+    follows = Warehouse(spark, warehouse).edges()
+    equal = edges.vertices(follows).selectExpr("id", "1.0D AS rank")
+    return pagerank.pagerank_step(follows, equal).toDF("account_id", "pagerank")
 
 
 PAGERANK_STEP_SQL = f"""

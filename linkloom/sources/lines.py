@@ -6,6 +6,9 @@ are always skipped. Other unreadable lines are skipped too, or fail the job when
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -45,6 +48,13 @@ def parse_text_edges(lines: DataFrame, strict: bool = False) -> DataFrame:
     return _parse(lines, field(line, 2) != "", strict, src=field(line, 1), dst=field(line, 2))
 
 
+def parse_named_edges(lines: DataFrame, strict: bool = False) -> DataFrame:
+    """Text edges that adjacency lines can hold: both ids are present and have no colon."""
+    line = F.col(LINE)
+    valid = line.rlike(r"^[^,:]++,[^,:]++(?:,|\z)")
+    return _parse(lines, valid, strict, src=field(line, 1), dst=field(line, 2))
+
+
 def parse_adjacency(lines: DataFrame, strict: bool = False) -> DataFrame:
     """``id:n1,n2`` lines as ``id`` and ``neighbors``. An id may have several lines."""
     return _parse(lines, parsing.is_adjacency_line(F.col(LINE)), strict, **_adjacency_columns())
@@ -52,17 +62,42 @@ def parse_adjacency(lines: DataFrame, strict: bool = False) -> DataFrame:
 
 def parse_text_adjacency(lines: DataFrame, strict: bool = False) -> DataFrame:
     """Adjacency lines whose ids stay text. A line needs an id and exactly one colon."""
-    line = F.col(LINE)
-    valid, neighbors = line.rlike(r"^[^:]++:[^:]*+\z"), parsing.tokens(field(line, 2, ":"))
-    return _parse(lines, valid, strict, id=field(line, 1, ":"), neighbors=neighbors)
+    valid = F.col(LINE).rlike(r"^[^:]++:[^:]*+\z")
+    return _parse(lines, valid, strict, **_text_adjacency_columns())
 
 
 def parse_search_state(lines: DataFrame, strict: bool = False) -> DataFrame:
     """``id:n1,n2:distance`` lines as ``id``, ``neighbors`` and ``dist`` (null if unreached)."""
+    valid = parsing.is_search_state_line(F.col(LINE))
+    return _parse(lines, valid, strict, **_adjacency_columns(), dist=_distance())
+
+
+def parse_text_search_state(lines: DataFrame, strict: bool = False) -> DataFrame:
+    """Search state lines whose ids stay text."""
     line = F.col(LINE)
-    dist = F.nullif(field(line, 3, ":").try_cast("long"), F.lit(UNREACHED))
-    valid = parsing.is_search_state_line(line)
-    return _parse(lines, valid, strict, **_adjacency_columns(), dist=dist)
+    in_range = field(line, 3, ":").try_cast("long").isNotNull()
+    valid = line.rlike(r"^[^:]++:[^:]*+:[0-9]++\z") & in_range
+    return _parse(lines, valid, strict, **_text_adjacency_columns(), dist=_distance())
+
+
+@dataclass(frozen=True)
+class IdFormat:
+    """How one kind of account id is read: by itself, and in each kind of graph file."""
+
+    value: Callable[[int | str], int | str]
+    edges: Callable[[DataFrame, bool], DataFrame]
+    adjacency: Callable[[DataFrame, bool], DataFrame]
+    state: Callable[[DataFrame, bool], DataFrame]
+
+    def adjacency_and_state(self, lines: DataFrame, strict: bool) -> DataFrame:
+        """Lines of three fields as state, and all others as adjacency lines without a ``dist``."""
+        is_state = F.col(LINE).rlike("^[^:]*+:[^:]*+:")
+        lists = self.adjacency(lines.where(~is_state), strict)
+        return self.state(lines.where(is_state), strict).unionByName(lists, True)
+
+
+INTEGER_IDS = IdFormat(int, parse_edges, parse_adjacency, parse_search_state)
+TEXT_IDS = IdFormat(str, parse_named_edges, parse_text_adjacency, parse_text_search_state)
 
 
 def parse_centroids(lines: DataFrame, strict: bool = False) -> DataFrame:
@@ -108,3 +143,12 @@ def _adjacency_columns() -> dict[str, Column]:
         "id": field(line, 1, ":").try_cast("long"),
         "neighbors": parsing.id_list(field(line, 2, ":")),
     }
+
+
+def _text_adjacency_columns() -> dict[str, Column]:
+    line = F.col(LINE)
+    return {"id": field(line, 1, ":"), "neighbors": parsing.tokens(field(line, 2, ":"))}
+
+
+def _distance() -> Column:
+    return F.nullif(field(F.col(LINE), 3, ":").try_cast("long"), F.lit(UNREACHED))

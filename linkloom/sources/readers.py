@@ -12,9 +12,10 @@ from linkloom.sources import lines
 from linkloom.sources.folders import Folder
 
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
+def read_lines(spark: SparkSession, path: str, subfolders: bool = False) -> DataFrame:
     """Every line as ``line_text``."""
-    return spark.read.text(path).withColumnRenamed("value", lines.LINE)
+    text = spark.read.text(path, recursiveFileLookup=subfolders)
+    return text.withColumnRenamed("value", lines.LINE)
 
 
 def read_csv_pairs(spark: SparkSession, path: str, schema: StructType, strict: bool) -> DataFrame:
@@ -51,7 +52,9 @@ def read_text_adjacency(spark: SparkSession, path: str, strict: bool = False) ->
     return lines.parse_text_adjacency(read_lines(spark, path), strict)
 
 
-def read_distances(spark: SparkSession, path: str) -> DataFrame:
+def read_distances(
+    spark: SparkSession, path: str, ids: lines.IdFormat = lines.INTEGER_IDS
+) -> DataFrame:
     """Saved search state as ``id``, ``neighbors`` and ``dist``.
 
     A lost line would silently lengthen distances, so the folder must be complete and every line
@@ -59,7 +62,7 @@ def read_distances(spark: SparkSession, path: str) -> DataFrame:
     """
     if not Folder(spark, path).is_complete():
         raise ValueError(f"{path} does not hold a completely written search state")
-    return lines.parse_search_state(read_lines(spark, path), strict=True)
+    return ids.state(read_lines(spark, path), True)
 
 
 def read_centroids(spark: SparkSession, path: str, strict: bool = False) -> DataFrame:

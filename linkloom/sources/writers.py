@@ -6,7 +6,7 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from linkloom.functions.formatting import adjacency_line, search_state_line, tuple_line
+from linkloom.functions.formatting import adjacency_line, guarded, search_state_line, tuple_line
 from linkloom.sources.folders import SUCCESS_MARKER, Folder
 
 
@@ -22,12 +22,12 @@ def write_tuples(pairs: DataFrame, path: str) -> None:
 
 def write_adjacency(adjacency: DataFrame, path: str) -> None:
     """``id`` and ``neighbors`` as ``id:n1,n2`` lines."""
-    adjacency.select(adjacency_line("id", "neighbors")).write.text(path)
+    adjacency.select(guarded(adjacency_line("id", "neighbors"))).write.text(path)
 
 
 def write_distances(state: DataFrame, path: str) -> None:
     """``id``, ``neighbors`` and ``dist`` as ``id:n1,n2:distance`` lines."""
-    state.select(search_state_line("id", "neighbors", "dist")).write.text(path)
+    state.select(guarded(search_state_line("id", "neighbors", "dist"))).write.text(path)
 
 
 def write_centroids(spark: SparkSession, model: Iterable[tuple[float, float]], path: str) -> None:

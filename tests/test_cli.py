@@ -23,6 +23,7 @@ def test_every_command_has_help_and_needs_arguments(command, capsys):
         ("count-triangles {edges}-absent", "does not exist"),
         ("count-followers {edges} {edges}", "overlaps"),
         ("cluster {edges} {edges}-out 0 --start 1", "must be positive"),
+        ("search ann {edges} {edges}-out", "invalid literal"),
         ("report unknown {edges}", "top_followed"),
     ],
 )
@@ -46,6 +47,15 @@ def test_a_list_option(spark, text_folder, tmp_path):
     assert lines_in(tmp_path / "models" / "iteration-0") == ["12.0,4.0", "2.0,5.0"]
 
 
+def test_a_graph_of_names_is_searched_and_resumed(spark, text_folder, tmp_path):
+    edges = text_folder("edges", "ann,bob\nbob,07\nbob,Zoë\n07,7\nc:d,ann\n,ann\n")
+    cli.main(["search-edges", "ann", edges, f"{tmp_path}/stopped", "--text-ids", "--max-hops", "1"])
+    assert "07:7:9223372036854775807" in lines_in(tmp_path / "stopped" / "distances")
+    resumed = ["ann", f"{tmp_path}/stopped/distances", f"{tmp_path}/done", "--text-ids", "--resume"]
+    cli.main(["search", *resumed])
+    assert lines_in(tmp_path / "done") == ["07:7:2", "7::3", "Zoë::2", "ann:bob:0", "bob:07,Zoë:1"]
+
+
 def test_a_streaming_command(spark, text_folder, tmp_path, capsys):
     edges = text_folder("edges", "1,7\n2,7\n")
     cli.main(["track-counts", edges, f"{tmp_path}/state", "--files-per-batch", "1"])

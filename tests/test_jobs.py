@@ -6,7 +6,7 @@ from pathlib import Path
 import pytest
 from pyspark.errors import PySparkException
 
-from linkloom.jobs import clustering, counts, distances, exports, ingest, triangles
+from linkloom.jobs import clustering, counts, distances, exports, ingest, numbering, triangles
 from linkloom.plans.lineage import scratch_path
 from linkloom.session import temporary_settings
 from linkloom.sources.folders import Folder
@@ -112,6 +112,38 @@ def test_a_stopped_search_is_finished_from_its_state_alone(spark, text_folder, o
     assert lines_in(f"{output}/done") == [*SEARCHED, f"8::{UNREACHED}"]
 
 
+def test_a_saved_search_goes_on_into_new_lists(spark, text_folder, tmp_path, output):
+    text_folder("mixed/from another tool", f"1:3,2:0\n2::1\n3:4:1\n4:5:2\n5::3\n9:8:{UNREACHED}\n")
+    text_folder("mixed/crawled", "1:5\n2:9\nbad\n7:1\n", f"8::{UNREACHED}\n6:\n")
+    distances.extend_search(spark, 1, f"{tmp_path}/mixed", output)
+    reached = ["1:2,3,5:0", "2:9:1", "3:4:1", "4:5:2", "5::1", "8::3", "9:8:2"]
+    assert lines_in(output) == sorted([*reached, f"6::{UNREACHED}", f"7:1:{UNREACHED}"])
+    with pytest.raises(ValueError, match="not searched from"):
+        distances.extend_search(spark, 7, f"{tmp_path}/mixed", f"{output}-2")
+    with pytest.raises(PySparkException, match="unreadable line: bad"):
+        distances.extend_search(spark, 1, f"{tmp_path}/mixed", f"{output}-3", strict=True)
+
+
+def test_a_name_keeps_a_byte_order_mark_at_the_start_of_a_file(spark, text_folder, output):
+    folder = text_folder("edges", "\n\ufeffann,ann\n")
+    state = distances.edges_to_distances(spark, "\ufeffann", folder, output, text_ids=True)
+    assert rows(state) == [("ann", [], 1), ("\ufeffann", ["ann"], 0)]
+
+
+def test_a_later_crawl_changes_no_account_number(spark, text_folder, output):
+    crawls = [text_folder("first", "90,-4\n90,-4\n7,7\n"), text_folder("later", "3,90\n1,3\nx\n")]
+    first, later, again = (
+        rows(numbering.renumber_accounts(spark, folder, f"{output}/numbers", f"{output}/{run}"))
+        for run, folder in enumerate([*crawls, crawls[0]])
+    )
+    assert first == again == [(7, 7, 2, 2), (90, -4, 3, 1), (90, -4, 3, 1)]
+    assert later == [(1, 3, 4, 5), (3, 90, 5, 3)]
+    assert rows(numbering.numbers_table(spark, f"{output}/numbers").keys_written_after(1)) == [
+        (1,),
+        (3,),
+    ]
+
+
 @pytest.fixture
 def count_folder(text_folder):
     return text_folder("counts", "1,0\n2,20\n3,40\n4,60\n5,100\n6,104\nid,count\n")
@@ -173,3 +205,8 @@ def test_a_new_influence_table_replaces_the_earlier_one(spark, tmp_path, output)
         exports.publish_influence(spark, accounts, crawl, output, iterations=0)
     published = exports.influence_table(spark, output).read()
     assert by_id(published) == {1: (1, 1, 1, 0, 0.5), 9: (0, 0, 0, 0, None)}
+    for _ in range(2):
+        crawl = f"{tmp_path}/crawl-0.parquet"
+        earlier = exports.publish_influence(spark, accounts, crawl, output, iterations=0)
+        assert by_id(earlier)[1] == (0, 1, 0, 0, 0.5)
+    assert exports.influence_table(spark, output).version == 3
