@@ -6,6 +6,7 @@ from concurrent.futures import ThreadPoolExecutor
 
 import numpy as np
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from linkloom.queries import clustering, paths, triangles
 from linkloom.queries.catalog import REPORTS
@@ -30,8 +31,27 @@ ESTIMATES_OF_NOTHING = {
 }
 
 
+def assert_scalable(df):
+    plan = physical_plan(df)
+    assert not any(step in plan for step in ("Cartesian", "NestedLoop", "Python")), plan
+
+
+@pytest.fixture(scope="module")
+def checked_writes():
+    """Checks the plan of every snapshot and table that a report writes on its way."""
+    write = DataFrameWriter.parquet
+
+    def check_and_write(writer, path):
+        assert_scalable(writer._df)
+        write(writer, path)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrameWriter, "parquet", check_and_write)
+        yield
+
+
 @pytest.fixture(scope="module")
-def started(request, spark, warehouses):
+def started(request, spark, warehouses, checked_writes):
     """Starts the reports of all selected tests side by side; each alone leaves most cores idle."""
     selected = [item for item in request.session.items if "started" in item.fixturenames]
     cases = [(item.callspec.params["name"], item.callspec.params["tables"]) for item in selected]
@@ -44,8 +64,7 @@ def started(request, spark, warehouses):
 @pytest.mark.parametrize("name", STATEMENTS)
 def test_report_equals_its_statement(started, warehouses, name, tables):
     result = started[name, tables].result()
-    plan = physical_plan(result)
-    assert not any(step in plan for step in ("Cartesian", "NestedLoop", "Python"))
+    assert_scalable(result)
     assert_matches_sql(result, STATEMENTS[name], warehouses[tables])
 
 
