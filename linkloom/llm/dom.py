@@ -15,6 +15,7 @@ _INLINE = set(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark nobr picture"
     " q rp rt ruby s samp small span strike strong sub sup time tt u var".split()
 )
+_CONTAINERS = {"", *"article aside center div footer form header main nav section td".split()}
 HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 _ENDED_BY = {
     "li": {"li"},
@@ -74,7 +75,7 @@ class Block:
 
 @dataclass
 class Page:
-    """``elements`` are in page order, so each comes after its parent."""
+    """``elements`` are in such an order that each comes after its parent."""
 
     title: str = ""
     elements: list[Element] = field(default_factory=list)
@@ -98,8 +99,7 @@ def parse(source: str) -> Page:
         elif tag and tag not in _RAW:
             builder.open(tag, attributes)
     builder.add_text(source[at:])
-    builder.end_block()
-    return builder.page
+    return builder.finish()
 
 
 class _Builder:
@@ -114,9 +114,7 @@ class _Builder:
         if tag in ("html", "head", "body"):
             return
         if tag in _VOID:
-            if tag == "br":
-                self.add_text(" ")
-            elif tag == "hr":
+            if tag in ("br", "hr"):
                 self.end_block()
             return
         if tag == "a" and self._current.tag == "a":
@@ -164,6 +162,19 @@ class _Builder:
             outermost = min(holders, key=lambda element: element.depth)
             self.page.blocks.append(Block(text, outermost, min(linked / len(text), 1)))
 
+    def finish(self) -> Page:
+        """Bare text that shares a container with other blocks becomes a paragraph of its own."""
+        self.end_block()
+        shares = Counter(block.element.block for block in self.page.blocks)
+        shares.update([element.parent.block for element in shares if element.parent])
+        for block in self.page.blocks:
+            holder = block.element
+            if holder.block.tag in _CONTAINERS and (shares[holder.block] > 1 or not holder.parent):
+                block.element = Element("p", holder, depth=holder.depth + 1)
+                block.element.block = block.element
+                self.page.elements.append(block.element)
+        return self.page
+
     def _pop(self) -> str:
         element = self._current
         if element.block is element:

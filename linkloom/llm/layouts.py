@@ -28,6 +28,13 @@ def labelled_page(seed: int) -> tuple[str, str]:
     return _Designer(seed).page()
 
 
+def _unboxed(region: str) -> str:
+    """A table cell needs no plain ``div`` around its content."""
+    box = '<div class="">'
+    lone = region.startswith(box) and region.endswith("</div>") and region.count("<div") == 1
+    return region.removeprefix(box).removesuffix("</div>") if lone else region
+
+
 class _Designer:
     def __init__(self, seed: int) -> None:
         self._draw = random.Random(seed)
@@ -43,13 +50,15 @@ class _Designer:
         column += comments * (not inside)
         if self._chance(0.5):
             column = self._region("content", column, "main")
-        row = [column, self._sidebar() * self._chance(0.55)]
+        row = [column, self._draw.choice([self._sidebar(), self._sidebar(), self._menu(), "", ""])]
         self._draw.shuffle(row)
-        if self._chance(0.08):
-            row = ["<table><tr>", *(f"<td>{cell}</td>" for cell in row), "</tr></table>"]
-        top = [self._header(site) * self._chance(0.6), self._menu() * self._chance(0.75)]
-        body = "".join([self._extras(0.2), *top, self._extras(0.5), self._wrapped("".join(row))])
-        body += self._extras(0.3) + self._footer() * self._chance(0.9)
+        top = self._extras(0.2) + self._header(site) * self._chance(0.6)
+        top += self._menu() * self._chance(0.7) + self._extras(0.5)
+        bottom = self._extras(0.3) + self._footer() * self._chance(0.9)
+        body = top + self._wrapped("".join(row)) + bottom
+        if self._chance(0.1):
+            rows = ["<td>".join(map(_unboxed, cells)) for cells in ([top], row, [bottom])]
+            body = f"<table><tr><td>{'<tr><td>'.join(rows)}</table>"
         if self._chance(0.05):
             self._main.clear()
             body = self._article(headline, "")
@@ -64,7 +73,7 @@ class _Designer:
         if self._chance(0.85):
             top = self._kept(self._draw.choice(["h1"] * 6 + ["h2"]), headline)
             top = self._region("header", top) if self._chance(0.2) else top
-        tag = self._draw.choice(["p"] * 6 + ["div"])
+        tag = self._draw.choice(["p"] * 7 + ["div", "br"])
         breaks, variety = self._draw.choice([0, 0, 0.2]), self._draw.choice([0, 0.15, 0.4])
         sections = [
             "".join(
@@ -108,7 +117,7 @@ class _Designer:
             first = self._draw.randrange(len(words) - 2)
             words[first] = f'<a href="/">{words[first]}'
             words[first + self._draw.randrange(3)] += "</a>"
-        return f"<{tag}>{' '.join(words)}</{tag}>"
+        return f"<{tag}>{' '.join(words)}</{tag}>".replace("</br>", "<br>")
 
     def _extras(self, chance: float) -> str:
         if not self._chance(chance):
@@ -120,8 +129,8 @@ class _Designer:
         return self._region(cue, f"<p>{text}</p>" if self._chance(0.4) else text)
 
     def _header(self, site: str) -> str:
-        tag = self._draw.choice(["h1", "h2", "div", "div"])
-        name = f'<a href="/">{site}</a>' if self._chance(0.5) else site
+        tag = self._draw.choice(["h1", "h2", "div", "span", "span"])
+        name = self._draw.choice([f'<a href="/">{site}</a>', site, site, self._sentence(2, 8)])
         motto = f"<p>{self._sentence(3, 14)}</p>" * self._chance(0.4)
         menu = self._menu() * self._chance(0.4)
         return self._region("header", f"<{tag}>{name}</{tag}>{motto}{menu}")
@@ -134,7 +143,11 @@ class _Designer:
             self._heading() + (self._links() if self._chance(0.6) else self._paragraphs(2))
             for _ in self._times(1, 3)
         )
-        return self._region("sidebar", "".join(map(self._wrapped, boxes)) + self._extras(0.3))
+        inner = "".join(map(self._wrapped, boxes))
+        if self._chance(0.15):
+            teaser = f"<h3>{self._link(8)}</h3>{self._paragraphs(1)}"
+            inner += self._region("content", teaser, "article")
+        return self._region("sidebar", inner + self._extras(0.3))
 
     def _footer(self) -> str:
         text = "&copy; " * self._chance(0.6) + self._sentence(3, 30)

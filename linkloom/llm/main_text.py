@@ -17,9 +17,9 @@ from linkloom.llm.crf import Chains, Crf, fit_crf
 from linkloom.llm.frames import map_texts, store
 from linkloom.llm.layouts import labelled_page
 
-TRAINING_PAGES = 1_500
+TRAINING_PAGES = 2_000
 TRAINING_BLOCKS_PER_PAGE = 300
-LAYOUT_PAGES = 1_000
+LAYOUT_PAGES = 1_600
 SELF_LABELLED_PAGES = 200
 
 _BLOCK_BYTES = 512 * 1024
@@ -82,10 +82,10 @@ def fit_extractor(labelled: DataFrame, training_pages: int = TRAINING_PAGES) ->
 def extract_main_text(pages: DataFrame, model: Crf, html_col: str = "html") -> DataFrame:
     """Add each page's main ``text``: the blocks that the model keeps, one per line, in page order.
 
-    Character references are decoded, and white space within a block, ``<br>`` included, becomes one
-    space. Scripts, styles, controls and hidden elements never count as text. The text is empty for
-    null or empty HTML, and where no block is kept. Pages of any length and with broken markup are
-    read whole, one by one, so no row is added or dropped.
+    Character references are decoded, and white space within a block becomes one space. ``<br>``
+    ends a block. Scripts, styles, controls and hidden elements never count as text. The text is
+    empty for null or empty HTML, and where no block is kept. Pages of any length and with broken
+    markup are read whole, one by one, so no row is added or dropped.
     """
     extract = partial(_main_texts, model=model)
     return pages.withColumn("text", map_texts(extract, html_col, "string", _BLOCK_BYTES))

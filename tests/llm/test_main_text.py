@@ -50,7 +50,7 @@ def extract(spark, model):
 @pytest.mark.parametrize(
     ("source", "blocks"),
     [
-        ("<p>a<b>b</b>\n c<br>d<p>e", ["ab c d", "e"]),
+        ("<p>a<b>b</b>\n c<br>d<p>e", ["ab c", "d", "e"]),
         ("x &lt;p&gt; &amp;amp;&nbsp;&#233; 1 < 2", ["x <p> &amp; é 1 < 2"]),
         ("<script>'</p><p>'</SCRIPT >a<!-- <p>no -->b<style>p{}</style>", ["ab"]),
         ("<div title='a>b'>a<p>b</p>c</i></div></div>d", ["a", "b", "c", "d"]),
