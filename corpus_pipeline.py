@@ -25,10 +25,9 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     The languages are learned from the documents that carry a label. Null, empty and letterless
     texts go, and so do all texts if none carries a label.
     """
-    texts = docs.select("text", F.struct("*").alias("row"))
-    labelled = language.identify_languages(texts, language.fit_languages(docs))
-    row = F.col("row").withField("lang", F.col("lang_pred")).alias("row")
-    return labelled.where(F.col("score") >= MIN_LANGUAGE_SCORE).select(row).select("row.*")
+    labelled = language.identify_languages(_set_aside(docs), language.fit_languages(docs))
+    kept = labelled.where(F.col("score") >= MIN_LANGUAGE_SCORE)
+    return _restored(kept.withColumn("row", F.col("row").withField("lang", kept.lang_pred)), docs)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -38,18 +37,14 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Put a placeholder in the place of every secret, and recount ``n_chars``. All rows stay."""
-    texts = docs.select("text", F.struct("*").dropFields("text").alias("row"))
-    scanned = secrets.find_secrets(texts, queries.secret_model(docs))
-    clean = secrets.redacted(F.col("text"), F.col("secrets")).alias("text")
-    recounted = scanned.select("row.*", clean).withColumn("n_chars", F.length("text").cast("long"))
-    return recounted.select(*(f"`{name}`" for name in docs.columns))
+    redacted = secrets.redact_secrets(docs, queries.secret_model(docs))
+    return redacted.withColumn("n_chars", F.length("text").cast("long"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Thin out large sources, repeat small ones and shuffle. Copies keep their document's id."""
-    rows = docs.select("doc_id", "text", "source", F.struct("*").dropFields("text").alias("row"))
-    mixed = mixing.mix_sources(rows, mixing.tempered_weights(queries.SOURCE_EXPONENT))
-    return mixed.select("row.*", "text").select(*(f"`{name}`" for name in docs.columns))
+    weights = mixing.tempered_weights(queries.SOURCE_EXPONENT)
+    return _restored(mixing.mix_sources(_set_aside(docs), weights), docs)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -77,6 +72,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
+def _set_aside(docs: DataFrame) -> DataFrame:
+    """What the operators read, and the whole ``row`` where no result column can replace it."""
+    return docs.select("doc_id", "text", "source", F.struct("*").dropFields("text").alias("row"))
+
+
+def _restored(result: DataFrame, docs: DataFrame) -> DataFrame:
+    kept = {name: F.col("row")[name] for name in docs.columns} | {"text": F.col("text")}
+    return result.select(*(column.alias(name) for name, column in kept.items()))
+
+
 if __name__ == "__main__":
     parser = argparse.ArgumentParser(description=__doc__)
     parser.add_argument("tables", help="the folder that holds documents.parquet")

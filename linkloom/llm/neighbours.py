@@ -208,6 +208,7 @@ def _probes_for_recall(index: VectorIndex, sample: pa.Table, k: int) -> int:
         yield pa.record_batch(list(leaders.found()), names=["query_id", "vec_id", "score"])
 
     truth = _best(index.rows.select("id", "vector").mapInArrow(brute_force, _FOUND), k)
+    # That is k rows for each sampled query, whatever the size of the index.
     listed = index.rows.join(F.broadcast(truth), F.col("id") == F.col("vec_id"))
     found = listed.select("query_id", "list").toArrow()
     depths = quantizer.nearest_lists(matrix).argsort(axis=1)

@@ -153,33 +153,49 @@ def find_secrets(
     return docs.withColumn("secrets", map_texts(scan, text_col, _SPANS))
 
 
-def redacted(text: Column, secrets: Column, placeholder: str = PLACEHOLDER) -> Column:
-    """``text`` with one placeholder for each stretch of overlapping ``secrets``."""
-    values = F.sort_array(F.transform(secrets, lambda s: F.array(s.value_start, s.end)))
+def redact_secrets(
+    docs: DataFrame,
+    model: SecretModel,
+    text_col: str = "text",
+    min_log_odds: float = MIN_LOG_ODDS,
+    placeholder: str = PLACEHOLDER,
+) -> DataFrame:
+    """Replace what ``find_secrets`` finds by one placeholder per stretch of overlapping secrets.
+
+    The name in an assignment stays. Null and clean texts, and all other columns, are unchanged.
+    """
 
-    def state(done: Column, reached: Column) -> Column:
-        return F.struct(done.alias("done"), reached.cast("int").alias("reached"))
+    def changed_texts(texts: pa.Array) -> pa.Array:
+        found = zip(texts, _spans_per_text(texts, model, min_log_odds))
+        changed = [_redacted(text.as_py(), s, placeholder) if s else None for text, s in found]
+        return pa.array(changed, pa.string())
 
-    def step(so_far: Column, value: Column) -> Column:
-        gap = F.substring(text, so_far.reached + 1, (value[0] - so_far.reached).cast("int"))
-        added = F.when(value[0] >= so_far.reached, F.concat(gap, F.lit(placeholder))).otherwise("")
-        return state(F.concat(so_far.done, added), F.greatest(so_far.reached, value[1]))
+    changed = map_texts(changed_texts, text_col, "string")
+    return docs.withColumn(text_col, F.coalesce(changed, text_col))
 
-    def finish(so_far: Column) -> Column:
-        return F.concat(so_far.done, F.substr(text, so_far.reached + 1))
 
-    cleaned = F.aggregate(values, state(F.lit(""), F.lit(0)), step, finish)
-    return F.when(F.size(secrets) > 0, cleaned).otherwise(text)
+def _redacted(text: str, spans: list[_Span], placeholder: str) -> str:
+    parts, reached = [], 0
+    for start, end in sorted((span.value_start, span.end) for span in spans):
+        if start >= reached:
+            parts += [text[reached:start], placeholder]
+        reached = max(reached, end)
+    return "".join([*parts, text[reached:]])
 
 
 def _scan(texts: pa.Array, model: SecretModel, min_log_odds: float) -> pa.Array:
+    types = [pa.string(), pa.int64(), pa.int64(), pa.int64(), pa.float64()]
+    layout = pa.list_(pa.struct(zip(_Span._fields, types)))
+    return pa.array(_spans_per_text(texts, model, min_log_odds), layout)
+
+
+def _spans_per_text(texts: pa.Array, model: SecretModel, min_log_odds: float) -> list[list[_Span]]:
     found = [[] for _ in range(len(texts))]
     for row, _, spans in _base_spans(texts):
         found[row] = spans
     for row, span in _learned_spans(texts, model, min_log_odds):
         found[row].append(span)
-    types = [pa.string(), pa.int64(), pa.int64(), pa.int64(), pa.float64()]
-    return pa.array(map(_in_order, found), pa.list_(pa.struct(zip(_Span._fields, types))))
+    return [_in_order(spans) for spans in found]
 
 
 def _in_order(spans: list[_Span]) -> list[_Span]:

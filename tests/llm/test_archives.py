@@ -6,6 +6,7 @@ from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import functions as F
 
+from linkloom.llm.__main__ import main
 from linkloom.llm.revisits import NOT_MODIFIED_PROFILE, canonical_url, resolve_revisits
 from linkloom.llm.warc import RECORD_SCHEMA, read_warc, write_warc
 from linkloom.plans.rows import small_table
@@ -119,6 +120,14 @@ def test_a_hot_url_over_many_ranges_equals_brute_force(spark, as_if_large):
         assert resolved(spark, listed, "payload") == expected
 
 
+def test_the_command_goes_from_files_to_a_table(spark, tmp_path):
+    crawl = small_table(spark, [record("old", 1, b"abc"), record("new", 2)], RECORD_SCHEMA)
+    write_warc(crawl, f"{tmp_path}/archive")
+    main(["resolve-revisits", f"{tmp_path}/archive", f"{tmp_path}/resolved"])
+    found = spark.read.parquet(f"{tmp_path}/resolved")
+    assert rows(found.select("record_id", "payload")) == [("new", b"abc")]
+
+
 def test_no_rows(spark, tmp_path):
     write_warc(small_table(spark, [], RECORD_SCHEMA), f"{tmp_path}/archive")
     assert rows(resolve_revisits(read_warc(spark, f"{tmp_path}/archive"))) == []

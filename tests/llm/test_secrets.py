@@ -7,11 +7,10 @@ import string
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from linkloom.llm import queries
 from linkloom.llm.automata import infer_automaton
-from linkloom.llm.secrets import example_credentials, find_secrets, fit_secrets, redacted
+from linkloom.llm.secrets import example_credentials, find_secrets, fit_secrets, redact_secrets
 from linkloom.plans.rows import small_table
 from tests.comparing import by_id, rows
 from tests.llm.samples import prose, records, stored, with_clutter
@@ -86,8 +85,8 @@ def test_base_patterns_equal_plain_regular_expressions(spark, docs_of):
 def test_redaction_covers_overlapping_secrets_once(docs_of, model):
     text = f'é token = "{"ab12" * 5}XY" and {house_key(500)}, {"0" * 16}'
     docs = with_clutter(docs_of([(1, text), (1, text), (None, None), (2, "")]), "secrets found")
-    scanned = find_secrets(docs, model)
-    cleaned = rows(scanned.select("doc_id", redacted(F.col("text"), F.col("secrets")), "found"))
+    assert rows(find_secrets(docs, model).selectExpr("size(secrets)")) == [(0,), (0,), (4,), (4,)]
+    cleaned = rows(redact_secrets(docs, model).drop("found"))
     clean = 'é token = "[SECRET]" and [SECRET], [SECRET]'
     assert cleaned == [(None, None, "mine"), *[(1, clean, "mine")] * 2, (2, "", "mine")]
 
