@@ -14,13 +14,11 @@ from __future__ import annotations
 import heapq
 import math
 from collections.abc import Iterable, Iterator, Sequence
-from functools import partial
-from itertools import count
+from itertools import chain, count
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -33,7 +31,7 @@ TOKENS_PER_GROUP = 2_000_000
 
 _TEXT_BLOCK_BYTES = 512 * 1024
 _WINDOW_GROWTH = 1.002
-_SEQUENCE_BITS_PER_TASK = 32
+_SEQUENCE_BITS_PER_PART = 32
 _ID_TYPE = np.dtype("<u4")
 _PIECES = (
     "start long, length long, token_ids binary, doc_tokens long, sequence_id long, offset long"
@@ -70,15 +68,17 @@ def pack_documents(
     """
     if min(capacity, grain) < 1:
         raise ValueError("capacity and grain must be positive")
-    groups = partial(_groups, encoder=TextEncoder(tokenizer_path), end_id=end_id)
+    encoder = TextEncoder(tokenizer_path)
 
-    def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        numbers = count(TaskContext.get().partitionId() << _SEQUENCE_BITS_PER_TASK)
-        for ids, tokens in groups(batches, tokens_per_group):
-            sequences = _sequences([len(doc) for doc in tokens], capacity, grain)
-            yield _as_rows(ids, tokens, sequences, numbers)
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if first := next(batches, None):
+            numbers = count(first["part"][0].as_py() << _SEQUENCE_BITS_PER_PART)
+            for ids, tokens in _groups(chain([first], batches), tokens_per_group, encoder, end_id):
+                sequences = _sequences([len(doc) for doc in tokens], capacity, grain)
+                yield _as_rows(ids, tokens, sequences, numbers)
 
-    texts = docs.select(id_col, F.make_valid_utf8(text_col)).toDF("id", "text").fillna("", "text")
+    texts = docs.select(id_col, F.make_valid_utf8(text_col), F.spark_partition_id())
+    texts = texts.toDF("id", "text", "part").fillna("", "text")
     schema = f"id {texts.schema['id'].dataType.simpleString()}, {_PIECES}"
     return texts.mapInArrow(pack, schema).withColumnRenamed("id", id_col)
 

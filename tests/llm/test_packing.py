@@ -87,6 +87,12 @@ def test_repeated_rows_are_packed_each_time(docs_of):
     assert rows(pieces.select("doc_id", "start", "length")) == [(1, 0, 3), (1, 0, 3)]
 
 
+def test_sequence_ids_stay_unique_when_one_task_packs_several_partitions(spark):
+    docs = spark.range(0, 3, 1, 3).selectExpr("id AS doc_id", "'a b' AS text")
+    pieces = pack_documents(docs, queries.default_tokenizer()).coalesce(1)
+    assert len(set(rows(pieces.select("sequence_id")))) == 3
+
+
 def test_no_rows(docs_of):
     assert rows(pack_documents(docs_of([]), queries.default_tokenizer())) == []
 
