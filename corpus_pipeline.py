@@ -3,6 +3,9 @@
 Each stage takes the session, the documents that the stage before it kept, and the folder of the
 source tables. Its result is written as Parquet and read again, so a lost executor costs at most
 the stage that is running.
+
+Every stage reads whole texts of any length, and gives no rows for no rows. All but the last return
+the columns that they were given, whatever further ones there are and however those are named.
 """
 
 from __future__ import annotations
@@ -23,7 +26,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     """Set ``lang`` to the predicted language, and drop texts that are in no learned language.
 
     The languages are learned from the documents that carry a label. Null, empty and letterless
-    texts go, and so do all texts if none carries a label.
+    texts go, and so do all texts if none carries a label. Repeated rows stay or go together.
     """
     labelled = language.identify_languages(_set_aside(docs), language.fit_languages(docs))
     kept = labelled.where(F.col("score") >= MIN_LANGUAGE_SCORE)
@@ -31,25 +34,38 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row, with the smallest id, of each group of exact and near copies."""
+    """Keep one row, with the smallest id, of each group of exact and near copies.
+
+    A repeated row stays at most once, a null id comes last, and texts without words form one group.
+    """
     return simhash.drop_near_duplicates(docs)
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Put a placeholder in the place of every secret, and recount ``n_chars``. All rows stay."""
+    """Put a placeholder in the place of every secret, and recount ``n_chars``.
+
+    All rows stay, repeated ones too. A null text stays null and gets a null ``n_chars``.
+    """
     redacted = secrets.redact_secrets(docs, queries.secret_model(docs))
     return redacted.withColumn("n_chars", F.length("text").cast("long"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Thin out large sources, repeat small ones and shuffle. Copies keep their document's id."""
+    """Thin out large sources, repeat small ones and shuffle. Copies keep their document's id.
+
+    Null is a source of its own, an empty text weighs one character, and repeated rows fare alike.
+    """
     weights = mixing.tempered_weights(queries.SOURCE_EXPONENT)
     return _restored(mixing.mix_sources(_set_aside(docs), weights), docs)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize every row, copies included, and return the pieces of the packed sequences."""
-    return packing.pack_documents(docs, queries.default_tokenizer())
+    """Tokenize every row, copies included, and return the pieces of the packed sequences.
+
+    A null or empty text is its end marker alone. ``ids_crc32`` lets a reader verify a piece.
+    """
+    pieces = packing.pack_documents(docs, queries.default_tokenizer())
+    return pieces.withColumn("ids_crc32", F.crc32("token_ids"))
 
 
 STAGES = [

@@ -35,6 +35,7 @@ MEASUREMENTS = {
     "n_letter_words": "words with a letter",
     "n_capital_words": "words with capitals and no small letter",
     "top_word_count": "occurrences of the most frequent word",
+    "n_doubled_words": "words that equal the word before them",
     "n_bullet_lines": "lines that start with a bullet",
     "n_ellipsis_lines": "lines that end in an ellipsis",
     "n_sentence_lines": "lines that end like a sentence",
@@ -79,12 +80,13 @@ RULES = (
     Rule(7, "one_word_dominates", "10 * top_word_count > 3 * n_words"),
     Rule(8, "bullet_list", "10 * n_bullet_lines > 9 * n_lines"),
     Rule(9, "teaser_lines", "10 * n_ellipsis_lines > 3 * n_lines AND n_ellipsis_lines > 1"),
-    Rule(10, "few_sentences", "2 * n_sentence_lines < n_lines"),
-    Rule(11, "short", "n_words < 50"),
+    Rule(10, "stuttering", "10 * n_doubled_words > 3 * n_words"),
+    Rule(11, "few_sentences", "2 * n_sentence_lines < n_lines"),
+    Rule(12, "short", "n_words < 50"),
 )
 BASE_POLICY = Policy(1, RULES[:2])
-STANDARD_POLICY = Policy(2, RULES[:10])
-STRICT_POLICY = Policy(3, RULES[:12])
+STANDARD_POLICY = Policy(2, RULES[:11])
+STRICT_POLICY = Policy(3, RULES[:13])
 POLICIES = (BASE_POLICY, STANDARD_POLICY, STRICT_POLICY)
 
 
@@ -186,6 +188,7 @@ def _measure(texts: pa.Array) -> pa.Array:
         n_letter_words=words.count(r"\pL"),
         n_capital_words=words.per_text(words.each(pc.utf8_is_upper(words.distinct))),
         top_word_count=top_word_count,
+        n_doubled_words=words.per_text(~arrays.run_heads(words.ids)),
         n_bullet_lines=lines.count(r"^\s*[-*•‣◦▪]\s"),
         n_ellipsis_lines=lines.count(r"(\.\.\.|…)\s*$"),
         n_sentence_lines=lines.count(r"""[.!?。！？]["'”’»)]*\s*$"""),

@@ -253,9 +253,12 @@ def _candidates(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         starts, ends = np.flatnonzero(inside[1:] != inside[:-1]).reshape(-1, 2).T
         long = ends - starts >= SHORTEST_SECRET
         starts, ends = starts[long], ends[long]
-        found.append(starts << 32 | 0xFFFFFFFF - (ends - starts - (data[ends - 1] == ord("."))))
-    distinct = np.unique(np.concatenate(found))
-    return distinct >> 32, ~distinct & 0xFFFFFFFF
+        full_stops = data[ends - 1] == ord(".")
+        found.append((starts, ends - full_stops - starts))
+    starts, lengths = np.concatenate(found, axis=1)
+    order = np.lexsort((-lengths, starts))
+    order = order[arrays.run_heads(starts[order]) | arrays.run_heads(lengths[order])]
+    return starts[order], lengths[order]
 
 
 def _numbered(groups: Iterable[str], data: np.ndarray) -> np.ndarray:

@@ -20,6 +20,7 @@ JUNK = {
     "one_word_dominates": prose(60).replace(" ", " buy "),
     "bullet_list": "".join(f"- {prose(6, n)}.\n" for n in range(10)),
     "teaser_lines": "".join(f"{prose(6, n)}…\n" for n in range(10)),
+    "stuttering": " ".join(word for word in prose(20).split() for _ in range(3)),
     "few_sentences": prose(60),
     "short": f"{prose(30)}.",
 }
