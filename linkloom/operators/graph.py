@@ -89,4 +89,7 @@ class Graph:
         if sparse and fits_broadcast(state.sparkSession, table_bytes(state, rows)):
             edges = self._edges.drop(*self._split.salt)
             return edges.join(F.broadcast(senders), ["src", *self.layers])
-        return self._edges.join(self._split.right(senders, self.layers).hint("merge"), self._keys)
+        # Left to itself, Spark does not shuffle state again that was just summed by vertex.
+        if not self._split.is_plain_shuffle(state.sparkSession):
+            senders = self._split.right(senders, self.layers)
+        return self._edges.join(senders.hint("merge"), self._keys)

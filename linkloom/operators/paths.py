@@ -42,7 +42,11 @@ def two_hop_paths(edges: DataFrame, strategy: Strategy = "auto") -> DataFrame:
     numbered = expand_copies(count_copies(edges.select("src", "dst")))
     first = numbered.df.toDF("src", "via", "first_copy")
     second = numbered.df.toDF("via", "dst", "second_copy")
-    joined = fan_out_join(first, second, "via", numbered.rows, numbered.rows, strategy)
+
+    def count_paths() -> int:
+        return two_hop_cardinality(numbered.df).first().paths
+
+    joined = fan_out_join(first, second, "via", numbered.rows, numbered.rows, strategy, count_paths)
     return joined.select("src", "dst")
 
 

@@ -7,10 +7,10 @@ this: it judges skew by input size, and a hub's cost lies in the output.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from typing import Literal
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkloom.functions import aggregates
@@ -57,6 +57,10 @@ class KeySplit:
         hot = load.where(_work() > share)
         self._grids = materialize(hot.select(*on, height.alias("_height"), width.alias("_width")))
 
+    def is_plain_shuffle(self, spark: SparkSession) -> bool:
+        """Whether rows go where the session's own joins and aggregations would put them."""
+        return not self.salt and spark.conf.get("spark.sql.shuffle.partitions") == str(self._tasks)
+
     def left(self, df: DataFrame, also_on: Sequence[str] = ()) -> DataFrame:
         """``df`` partitioned as the left side of a join on the keys, ``also_on`` and ``salt``."""
         return self._placed(df, also_on, _pick(df, "_height"), _each("_width"))
@@ -150,15 +154,17 @@ def fan_out_join(
     left_rows: int,
     right_rows: int,
     strategy: Strategy = "auto",
+    count_output: Callable[[], int] | None = None,
 ) -> DataFrame:
     """Inner join in which a key may have many rows on both sides.
 
     A shuffle is sized by the exact number of output rows. ``left_rows`` and ``right_rows`` are
     counted upper bounds. Equal rows stay in one task, so collapse or number copies beforehand.
+    Where the output may dwarf both sides, ``count_output`` sizes the tasks of a broadcast join too.
     """
     keys = [on] if isinstance(on, str) else list(on)
     if fits_broadcast(left.sparkSession, table_bytes(right, right_rows), strategy):
-        return _spread_out(left, left_rows).join(F.broadcast(right), keys)
+        return _spread_out(left, left_rows, count_output).join(F.broadcast(right), keys)
     if fits_broadcast(left.sparkSession, table_bytes(left, left_rows), strategy):
         return F.broadcast(left).join(right, keys)
     sides = left.select(*keys, F.lit(True).alias("_left")).unionByName(
@@ -173,11 +179,12 @@ def fan_out_join(
     return KeySplit(measured.df, keys, **measured.metrics).join(left, right, "inner")
 
 
-def _spread_out(df: DataFrame, rows: int) -> DataFrame:
-    """Give a small input, which may be a single file, as many tasks as its output will need."""
-    if rows > MAX_ROWS_PER_TASK:
+def _spread_out(df: DataFrame, rows: int, count_output: Callable[[], int] | None) -> DataFrame:
+    """Give an input, which may be a single file, as many tasks as its output will need."""
+    output = count_output() if count_output else rows * _TYPICAL_FAN_OUT
+    if rows > MAX_ROWS_PER_TASK and output <= rows * _TYPICAL_FAN_OUT:
         return df
-    return df.repartition(tasks_for(df.sparkSession, rows * _TYPICAL_FAN_OUT), *df.columns)
+    return df.repartition(tasks_for(df.sparkSession, max(rows, output)), *df.columns)
 
 
 def _count_lookups(rows: DataFrame, keys: Sequence[str]) -> Snapshot:
