@@ -1,4 +1,4 @@
-"""The dense parts of a network: cores, trusses and friend circles.
+"""The dense parts of a network: trusses and friend circles.
 
 Repeats and self-follows are ignored throughout.
 """
@@ -8,46 +8,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkloom.functions.aggregates import peak
-from linkloom.operators.edges import both_ways, mutual_follows, ties, without_loops
+from linkloom.operators.edges import mutual_follows, ties
 from linkloom.operators.graph import Graph
 from linkloom.operators.triples import TripleIndex
 from linkloom.plans.joins import lookup_join
-from linkloom.plans.lineage import combine, materialize, repeat
-from linkloom.plans.sizing import broadcast_if_small
-
-_LONGEST_LOG = 10
-_COUNTS = ("dst", "value", "contacts", "number")
-
-
-def core_numbers(edges: DataFrame) -> DataFrame:
-    """Each account's ``core``: the largest k such that it is in a set where all have k contacts.
-
-    Every account starts at its number of contacts and repeatedly drops to the h-index of its
-    contacts' values, which converges to the core number (Montresor, De Pellegrini and Miorandi,
-    2013). Those values are kept as a log of counts per account and value, so a hub's contacts are
-    never gathered. An account that drops appends a correction for each contact, and only these
-    contacts are looked at in the next pass. Settled accounts are neither shuffled nor rewritten.
-    """
-    tied = materialize(ties(without_loops(edges)).select("src", "dst"))
-    with Graph(both_ways(tied.df)) as graph:
-        start = graph.degrees.selectExpr("id", "out_degree AS value", "1L AS contacts")
-        log = [materialize(_counts_per_value(graph.send(start), 0))]
-        while log[-1].rows:
-            news, number = log[-1], log[-1].metrics.get("number", 0)
-            counts, asked = combine(log).df, news.df.select("id")
-            if number:
-                counts = counts.join(broadcast_if_small(asked, news.rows), "id", "left_semi")
-            dropped = _h_indexes(counts, number).where("core < previous")
-            corrections = graph.send(dropped, news.rows).selectExpr(
-                "dst", "stack(2, previous, -1L, core, 1L) AS (value, contacts)"
-            )
-            latest = materialize(_counts_per_value(corrections, number + 1), number=peak("number"))
-            if len(log) >= _LONGEST_LOG:
-                merged = combine(log)
-                log = [merged.succeeded_by(_counts_per_value(merged.df.toDF(*_COUNTS), number))]
-            log.append(latest)
-    return _h_indexes(combine(log).df, 0).select("id", F.col("core").cast("int"))
+from linkloom.plans.lineage import materialize, repeat
 
 
 def truss(edges: DataFrame, min_support: int = 2) -> DataFrame:
@@ -93,27 +58,3 @@ def label_communities(edges: DataFrame, iterations: int) -> DataFrame:
     sizes = materialize(labels.groupBy("community_id").agg(F.count("*").alias("community_size")))
     sized = lookup_join(labels, sizes.df, "community_id", sizes.rows)
     return sized.select("id", "community_id", "community_size")
-
-
-def _counts_per_value(messages: DataFrame, number: int) -> DataFrame:
-    """Rows for the log: how many more ``contacts`` of an ``id`` have a ``value`` after a pass."""
-    summed = messages.groupBy(F.col("dst").alias("id"), "value").agg(F.sum("contacts").alias("n"))
-    return summed.where("n != 0").selectExpr("id", "value", "n AS contacts", f"{number} AS number")
-
-
-def _h_indexes(counts: DataFrame, number: int) -> DataFrame:
-    """Each account's ``core`` by the log, and the ``previous`` one, before the pass ``number``."""
-    downwards = "OVER (PARTITION BY id ORDER BY value DESC)"
-    return (
-        counts.selectExpr(
-            "id",
-            "contacts",
-            f"least(value, sum(contacts) {downwards}) AS now",
-            f"least(value, sum(if(number < {number}, contacts, 0)) {downwards}) AS before",
-        )
-        .groupBy("id")
-        .agg(
-            F.expr("max(now) AS core"),
-            F.expr("if(max(before) > 0, max(before), sum(contacts)) AS previous"),
-        )
-    )

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from contextlib import ExitStack
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,6 +14,7 @@ from linkloom.plans.joins import KeySplit
 from linkloom.plans.lineage import materialize
 from linkloom.plans.rows import count_copies
 from linkloom.plans.sizing import fits_broadcast, table_bytes
+from linkloom.session import temporary_settings
 
 # State that is this many times smaller than the set of vertices is sent to the edges as a whole.
 _SPARSE_RATIO = 10
@@ -24,6 +27,10 @@ class Graph:
     cache is only an accelerator: a lost block is rebuilt from the input. Use the graph in a
     ``with`` block; ``degrees`` and all operator results stay valid after it.
 
+    Inside the block, all shuffles have as many partitions as the edges, and adaptive execution is
+    off. The partitions are already sized and balanced, and state that was just summed by vertex
+    is sent on without another shuffle.
+
     A ``two_way`` graph has two layers that are traversed side by side: state rows whose column
     ``backward`` is true travel against the edges. Its degrees count both layers.
     ``message_weight`` makes partitions smaller for messages that are larger than a few numbers.
@@ -54,20 +61,27 @@ class Graph:
         else:
             placed = count_copies(self._split.left(edges, self.layers))
         self._edges = placed.sortWithinPartitions(*self._keys)
-        self._kept: list[DataFrame] = []
+        self._undo = ExitStack()
 
     def __enter__(self) -> Graph:
-        # Spark relies on the partitioning of a cache only once the cache has been filled.
-        self.keep(self._edges).count()
+        fixed_plans = {
+            "spark.sql.adaptive.enabled": "false",
+            "spark.sql.shuffle.partitions": str(self._split.tasks),
+            # This lets the equal stages of several iterations share their compiled code.
+            "spark.sql.codegen.useIdInClassName": "false",
+        }
+        with ExitStack() as undo:
+            undo.enter_context(temporary_settings(self._edges.sparkSession, fixed_plans))
+            undo.callback(self._edges.persist().unpersist)
+            self._undo = undo.pop_all()
         return self
 
     def __exit__(self, *_: object) -> None:
-        while self._kept:
-            self._kept.pop().unpersist()
+        self._undo.close()
 
     def keep(self, df: DataFrame) -> DataFrame:
         """Cache a table that every iteration reads, until the ``with`` block ends."""
-        self._kept.append(df.persist())
+        self._undo.callback(df.persist().unpersist)
         return df
 
     @property
@@ -90,6 +104,6 @@ class Graph:
             edges = self._edges.drop(*self._split.salt)
             return edges.join(F.broadcast(senders), ["src", *self.layers])
         # Left to itself, Spark does not shuffle state again that was just summed by vertex.
-        if not self._split.is_plain_shuffle(state.sparkSession):
+        if self._split.salt:
             senders = self._split.right(senders, self.layers)
         return self._edges.join(senders.hint("merge"), self._keys)

@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from typing import Literal
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkloom.functions import aggregates
@@ -44,9 +44,9 @@ class KeySplit:
     def __init__(
         self, load: DataFrame, on: Sequence[str], total: float, peak: float, row_weight: float = 1
     ) -> None:
-        self._tasks = tasks_for(load.sparkSession, total * row_weight)
+        self.tasks = tasks_for(load.sparkSession, total * row_weight)
         self._on = list(on)
-        share = total / self._tasks
+        share = total / self.tasks
         self.salt = ["_task", "_tile"] if peak > share else []
         if not self.salt:
             return
@@ -57,10 +57,6 @@ class KeySplit:
         hot = load.where(_work() > share)
         self._grids = materialize(hot.select(*on, height.alias("_height"), width.alias("_width")))
 
-    def is_plain_shuffle(self, spark: SparkSession) -> bool:
-        """Whether rows go where the session's own joins and aggregations would put them."""
-        return not self.salt and spark.conf.get("spark.sql.shuffle.partitions") == str(self._tasks)
-
     def left(self, df: DataFrame, also_on: Sequence[str] = ()) -> DataFrame:
         """``df`` partitioned as the left side of a join on the keys, ``also_on`` and ``salt``."""
         return self._placed(df, also_on, _pick(df, "_height"), _each("_width"))
@@ -75,15 +71,15 @@ class KeySplit:
 
     def _placed(self, df: DataFrame, also_on: Sequence[str], row: str, column: str) -> DataFrame:
         if not self.salt:
-            return df.repartition(self._tasks, *self._on, *also_on)
+            return df.repartition(self.tasks, *self._on, *also_on)
         # A key's tiles go to consecutive tasks; hashed, several would pile up in one.
-        task = f"int(pmod(hash({_listed(self._on)}) + _tile, {self._tasks})) AS _task"
+        task = f"int(pmod(hash({_listed(self._on)}) + _tile, {self.tasks})) AS _task"
         return (
             df.join(F.broadcast(self._grids.df), self._on, "left")
             .selectExpr("*", f"{row} AS _row", f"{column} AS _column")
             .select(*df.columns, F.expr("_row * coalesce(_width, 1) + _column AS _tile"))
             .selectExpr("*", task)
-            .repartitionById(self._tasks, "_task")
+            .repartitionById(self.tasks, "_task")
         )
 
 

@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+_lock = threading.Lock()
+# By session and key: the original value under None, followed by the value of each open block.
+_overrides: dict[tuple[SparkSession, str], dict[object, str | None]] = {}
+
 
 def build_session(name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session that shows times in UTC. The master and all sizing are left to the cluster."""
@@ -16,15 +21,30 @@ def build_session(name: str, settings: Mapping[str, str] | None = None) -> Spark
 
 @contextmanager
 def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply ``settings`` inside the block, and put back what was there before."""
-    before = {key: spark.conf.get(key, None) for key in settings}
+    """Apply ``settings`` inside the block, and put back what was there before.
+
+    Blocks of several threads may overlap. The latest one that is still open decides.
+    """
+    block = object()
     try:
-        for key, value in settings.items():
-            spark.conf.set(key, value)
+        with _lock:
+            for key, value in settings.items():
+                stack = _overrides.setdefault((spark, key), {None: spark.conf.get(key, None)})
+                stack[block] = value
+                spark.conf.set(key, value)
         yield
     finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
+        with _lock:
+            for key in settings:
+                if block in (stack := _overrides.get((spark, key), {})):
+                    del stack[block]
+                    _apply(spark, key, next(reversed(stack.values())))
+                    if len(stack) == 1:
+                        del _overrides[spark, key]
+
+
+def _apply(spark: SparkSession, key: str, value: str | None) -> None:
+    if value is None:
+        spark.conf.unset(key)
+    else:
+        spark.conf.set(key, value)

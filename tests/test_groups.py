@@ -2,7 +2,7 @@ from itertools import combinations
 
 import pytest
 
-from linkloom.operators import cohesion, components
+from linkloom.operators import cohesion, components, cores
 from tests import brute_force
 from tests.comparing import by_id, rows
 from tests.samples import odd_graph, sparse_graph
@@ -36,10 +36,14 @@ def test_the_diameter_is_that_of_the_largest_component_not_the_busiest(edges_of)
     assert lower <= 4 <= upper <= 2 * lower
 
 
-def test_core_numbers(edges_of):
+@pytest.mark.parametrize("counters", [0, 32])
+def test_core_numbers(edges_of, monkeypatch, counters):
+    monkeypatch.setattr(cores, "_MOST_COUNTERS", counters)
     tail = [(n, n + 1) for n in range(100, 105)]
     graph = odd_graph(1, size=40) + list(combinations(range(105, 112), 2)) + tail
-    assert by_id(cohesion.core_numbers(edges_of(graph))) == brute_force.core_numbers(graph)
+    # A strip that hangs on the clique, and goes on unravelling after all else has settled.
+    graph += [(n, n + step) for n in range(110, 122) for step in (1, 2)]
+    assert by_id(cores.core_numbers(edges_of(graph))) == brute_force.core_numbers(graph)
 
 
 @pytest.mark.parametrize("min_support", [2, 9])

@@ -1,6 +1,7 @@
 """The joins and orderings that guard against skew, and the plans that operators get from them."""
 
 from collections import Counter
+from contextlib import ExitStack
 from itertools import accumulate
 
 import pytest
@@ -129,3 +130,14 @@ def test_the_id_bound_reaches_the_scan(spark, warehouse):
 def test_suggestions_are_cut_to_the_best_before_they_are_shuffled(edges_of):
     plan = physical_plan(recommend_follows(edges_of(TINY), 5))
     assert any("WindowGroupLimit" in line and "Partial" in line for line in plan.splitlines())
+
+
+def test_overlapping_changes_of_a_setting_are_all_undone(spark):
+    key = "spark.sql.shuffle.partitions"
+    first, second = (temporary_settings(spark, {key: value}) for value in ("3", "5"))
+    with ExitStack() as earlier:
+        earlier.enter_context(first)
+        with second:
+            earlier.close()
+            assert spark.conf.get(key) == "5"
+    assert spark.conf.get(key) == "8"
