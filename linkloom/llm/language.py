@@ -66,7 +66,7 @@ _BUCKETS = 1 << _BUCKET_BITS
 _GRAM_MULTIPLIER = np.uint32(0x9E3779B1)
 _SHARED_WEIGHT = 0.01
 _GRAM_BLOCK_BYTES = 256 * 1024
-_LATTICE_BYTES = 24 * 1024**2
+_LATTICE_BYTES = 12 * 1024**2
 
 
 @dataclass(frozen=True)
