@@ -1,4 +1,5 @@
 from itertools import combinations
+from unittest.mock import Mock
 
 import pytest
 
@@ -40,10 +41,13 @@ def test_the_diameter_is_that_of_the_largest_component_not_the_busiest(edges_of)
 def test_core_numbers(edges_of, monkeypatch, counters):
     monkeypatch.setattr(cores, "_MOST_COUNTERS", counters)
     tail = [(n, n + 1) for n in range(100, 105)]
-    graph = odd_graph(1, size=40) + list(combinations(range(105, 112), 2)) + tail
+    graph = odd_graph(1, size=40, edges=300) + list(combinations(range(105, 112), 2)) + tail
     # A strip that hangs on the clique, and goes on unravelling after all else has settled.
-    graph += [(n, n + step) for n in range(110, 122) for step in (1, 2)]
+    graph += [(n, n + step) for n in range(110, 134) for step in (1, 2)]
+    shrink = Mock(wraps=cores._without_settled)
+    monkeypatch.setattr(cores, "_without_settled", shrink)
     assert by_id(cores.core_numbers(edges_of(graph))) == brute_force.core_numbers(graph)
+    assert shrink.called
 
 
 @pytest.mark.parametrize("min_support", [2, 9])
