@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+import re
+from collections.abc import Callable, Iterable, Iterator
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+SCAN_CHUNK = 500
+
 
 def byte_lengths(values: pa.Array) -> np.ndarray:
     """The size of each text or byte string; 0 for null."""
@@ -58,6 +61,20 @@ def blocks(sizes: np.ndarray, limit: int) -> Iterator[slice]:
     return (slice(*bounds) for bounds in pairwise([*cuts, len(sizes)]))
 
 
+def segments(texts: pa.Array, boundary: re.Pattern, chars: int) -> pa.ListArray:
+    """Each non-null text, cut before the next ``boundary`` after every ``chars`` code points."""
+
+    def cut(text: str) -> list[str]:
+        cuts = [0]
+        while found := boundary.search(text, cuts[-1] + chars):
+            cuts.append(found.start())
+        return [text[start:end] for start, end in pairwise([*cuts, len(text)])]
+
+    if byte_lengths(texts).max(initial=0) <= chars:
+        return pa.ListArray.from_arrays(np.arange(len(texts) + 1, dtype=np.int32), texts)
+    return pa.array(map(cut, texts.to_pylist()), pa.list_(texts.type))
+
+
 def whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:
     """Cut batches that are sorted by ``key`` anew, so that no key is spread over two."""
     held = None
@@ -71,6 +88,38 @@ def whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.Rec
         yield held
 
 
+def scan(
+    step: Callable[[np.ndarray, np.ndarray], np.ndarray],
+    start: np.ndarray,
+    values: np.ndarray,
+    lengths: np.ndarray,
+) -> np.ndarray:
+    """The state after each column of ``values``, whose columns form sequences of these ``lengths``.
+
+    Every sequence begins in the state ``start``, and ``step`` takes columns of states and of values
+    to the next states, which must not be NaN. Long sequences are cut into chunks that all advance
+    together. A chunk is run again whenever the one before it ends in a new state, so the result is
+    exact, and a recurrence that forgets its past needs two passes (Maleki et al., 2014).
+    """
+    counts = -(-lengths // SCAN_CHUNK)
+    skips = SCAN_CHUNK * ranges(np.zeros_like(counts), counts)
+    firsts = np.repeat(offsets_of(lengths)[:-1], counts) + skips
+    sizes, inner = np.diff(firsts, append=values.shape[1]), np.flatnonzero(skips)
+    entries = np.tile(start[:, None], len(firsts))
+    states = np.empty((len(start), values.shape[1]), start.dtype)
+    stale = np.arange(len(firsts))
+    while len(stale):
+        stale = stale[np.argsort(-sizes[stale], kind="stable")]
+        state, columns = entries[:, stale], firsts[stale] - 1
+        for going_on in len(stale) - np.cumsum(np.bincount(sizes[stale]))[:-1]:
+            columns = columns[:going_on] + 1
+            states[:, columns] = state = step(state[:, :going_on], values.take(columns, axis=1))
+        reached = states[:, firsts[inner] - 1]
+        stale = inner[(reached != entries[:, inner]).any(axis=0)]
+        entries[:, inner] = reached
+    return states
+
+
 class Lockstep:
     """Lays sequences out step by step, so that a recurrence advances through all of them at once.
 

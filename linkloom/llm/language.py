@@ -7,6 +7,8 @@ language for every word, where each change of language costs a fixed penalty.
 
 from __future__ import annotations
 
+import math
+import re
 import sys
 import unicodedata
 from collections.abc import Iterable, Iterator
@@ -67,6 +69,9 @@ _GRAM_MULTIPLIER = np.uint32(0x9E3779B1)
 _SHARED_WEIGHT = 0.01
 _GRAM_BLOCK_BYTES = 256 * 1024
 _LATTICE_BYTES = 12 * 1024**2
+_SEGMENT_CHARS = 128 * 1024
+# ASCII spaces, digits and punctuation, and the full stops and commas of scripts without spaces.
+_BETWEEN_WORDS = re.compile("[\0-@、。，။។།]")
 
 
 @dataclass(frozen=True)
@@ -127,6 +132,8 @@ def identify_languages(
     if no language was learned. Letters of a script that no language uses count for none, so a text
     of these alone gets the most frequent language with score 0. Rows are neither added nor dropped.
     """
+    if not 0 <= switch_penalty < math.inf:
+        raise ValueError("switch_penalty must be finite and not negative")
     label = partial(_label, model=model, alphabet=_alphabet(), penalty=switch_penalty)
     spans = "array<struct<start: long, end: long, lang: string>>"
     result = f"lang_pred string, score double, lang_spans {spans}"
@@ -136,17 +143,20 @@ def identify_languages(
 
 def best_path(scores: np.ndarray, lengths: np.ndarray, penalty: float) -> np.ndarray:
     """Viterbi labels for the columns of ``scores``, which form sequences of these ``lengths``."""
-    layout = arrays.Lockstep(lengths)
-    lattice = scores.take(layout.order, axis=1).astype(np.float64)
-    for earlier, later in layout.steps:
-        before = lattice[:, earlier]
-        lattice[:, later] += np.maximum(before, before.max(axis=0) - penalty)
-    path = lattice.argmax(axis=0)
+
+    def advance(best: np.ndarray, word: np.ndarray) -> np.ndarray:
+        return word + np.maximum(best - best.max(axis=0), -penalty)
+
+    def trace_back(later: np.ndarray, choices: np.ndarray) -> np.ndarray:
+        return choices[later, np.arange(later.shape[1])]
+
+    lattice = arrays.scan(advance, np.zeros(len(scores), scores.dtype), scores, lengths)
+    labels = np.arange(len(scores), dtype=np.min_scalar_type(len(scores) - 1))
     worth_staying = lattice >= lattice.max(axis=0) - penalty
-    columns = np.arange(len(path))
-    for earlier, later in reversed(layout.steps):
-        np.copyto(path[earlier], path[later], where=worth_staying[path[later], columns[earlier]])
-    return layout.restored(path)
+    worth_staying[:, np.cumsum(lengths) - 1] = False
+    # For each label of the next word, the best label of this one.
+    choices = np.where(worth_staying, labels[:, None], labels[lattice.argmax(axis=0)])
+    return arrays.scan(trace_back, labels[:1], choices[:, ::-1].copy(), lengths[::-1])[0, ::-1]
 
 
 @dataclass(frozen=True)
@@ -168,11 +178,16 @@ def _alphabet() -> _Alphabet:
 
 
 class _Words:
-    """The words of some texts, in order, and the hashed n-grams of each."""
+    """The words of some segments of texts, in order, and the hashed n-grams of each.
+
+    ``owners`` tells which text each segment is from, and ``origins`` where in it it starts.
+    """
 
-    def __init__(self, texts: pa.Array, alphabet: _Alphabet) -> None:
+    def __init__(
+        self, segments: pa.Array, owners: np.ndarray, origins: np.ndarray, alphabet: _Alphabet
+    ) -> None:
         # Unlike str.lower, Arrow maps each code point to exactly one, which keeps offsets valid.
-        joined = " ".join(["", *pc.utf8_lower(texts).to_pylist(), " " * _LONGEST_GRAM])
+        joined = " ".join(["", *pc.utf8_lower(segments).to_pylist(), " " * _LONGEST_GRAM])
         codes = np.frombuffer(joined.encode("utf-32-le"), np.uint32)
         scripts = alphabet.script[codes]
         self._runs = np.flatnonzero(arrays.run_heads(scripts))
@@ -181,10 +196,11 @@ class _Words:
         self._words = np.flatnonzero(letters)
 
         starts, ends = self._runs[self._words], self._runs[self._words + 1]
-        text_starts = arrays.offsets_of(pc.utf8_length(texts).to_numpy() + 1) + 1
-        self.per_text = np.diff(np.searchsorted(starts, text_starts))
-        origins = np.repeat(text_starts[:-1], self.per_text)
-        self.bounds = np.stack((starts - origins, ends - origins)).astype(np.int32)
+        segment_starts = arrays.offsets_of(pc.utf8_length(segments).to_numpy() + 1) + 1
+        per_segment = np.diff(np.searchsorted(starts, segment_starts))
+        shifts = np.repeat(origins - segment_starts[:-1], per_segment)
+        self.owners = np.repeat(owners, per_segment)
+        self.bounds = np.stack((starts + shifts, ends + shifts)).astype(np.int32)
         self.scripts, self.letters = scripts[starts], letters[self._words]
 
     def grams(self) -> Iterator[np.ndarray]:
@@ -215,6 +231,16 @@ class _Words:
         return scores
 
 
+def _words_in_blocks(texts: pa.Array, alphabet: _Alphabet) -> Iterator[_Words]:
+    """All words of one or more texts. A long text is cut between words, to bound the n-grams."""
+    cut = arrays.segments(texts, _BETWEEN_WORDS, _SEGMENT_CHARS)
+    segments, owners = cut.flatten(), cut.value_parent_indices().to_numpy().astype(np.int32)
+    starts = arrays.offsets_of(pc.utf8_length(segments).to_numpy())
+    origins = starts[:-1] - starts[cut.offsets.to_numpy()[owners]]
+    for part in arrays.blocks(arrays.byte_lengths(segments), _GRAM_BLOCK_BYTES):
+        yield _Words(segments[part], owners[part], origins[part], alphabet)
+
+
 def _count(batches: Iterable[pa.RecordBatch], alphabet: _Alphabet) -> Iterator[pa.RecordBatch]:
     """A task's counts for each language: first of the n-gram buckets, then of the scripts."""
     counts: dict[int, np.ndarray] = {}
@@ -222,8 +248,7 @@ def _count(batches: Iterable[pa.RecordBatch], alphabet: _Alphabet) -> Iterator[p
         for number in batch["no"].unique().to_pylist():
             texts = batch["text"].filter(pc.equal(batch["no"], number))
             slots = counts.setdefault(number, np.zeros(_BUCKETS + _SCRIPTS, np.int64))
-            for part in arrays.blocks(arrays.byte_lengths(texts), _GRAM_BLOCK_BYTES):
-                words = _Words(texts[part], alphabet)
+            for words in _words_in_blocks(texts, alphabet):
                 np.add.at(slots[_BUCKETS:], words.scripts, words.letters.astype(np.int64))
                 for gram in words.grams():
                     slots[1:_BUCKETS] += np.bincount(gram, minlength=_BUCKETS)[1:]
@@ -245,17 +270,15 @@ def _estimate(languages: tuple[str, ...], grams: np.ndarray, letters: np.ndarray
 
 def _label(texts: pa.Array, model: LanguageModel, alphabet: _Alphabet, penalty: float) -> pa.Array:
     names = pa.array([*model.languages, UNDETERMINED], pa.string())
-    parts = []
-    for part in arrays.blocks(arrays.byte_lengths(texts), _GRAM_BLOCK_BYTES):
-        block = texts[part] if model.languages else pa.repeat("", len(texts[part]))
-        words = _Words(block, alphabet)
-        parts.append(
-            (words.scores(model), words.per_text, words.bounds, words.scripts, words.letters)
-        )
-    scores, lengths, bounds, scripts, letters = (np.concatenate(p, axis=-1) for p in zip(*parts))
+    readable = texts if model.languages else pa.repeat("", len(texts))
+    parts = (
+        (words.scores(model), words.owners, words.bounds, words.scripts, words.letters)
+        for words in _words_in_blocks(readable, alphabet)
+    )
+    scores, text_of_word, bounds, scripts, letters = (np.concatenate(p, -1) for p in zip(*parts))
+    lengths = np.bincount(text_of_word, minlength=len(texts))
     path = best_path(scores, lengths, penalty) if scores.size else np.zeros(0, np.int64)
 
-    text_of_word = np.repeat(np.arange(len(texts)), lengths)
     first = np.flatnonzero(arrays.run_heads(text_of_word) | arrays.run_heads(path))
     last = np.append(first, len(path))[1:] - 1
     text, lang = text_of_word[first], path[first]

@@ -4,7 +4,7 @@ from itertools import pairwise, product
 import numpy as np
 import pytest
 
-from linkloom.llm import queries
+from linkloom.llm import arrays, queries
 from linkloom.llm.language import best_path, fit_languages, identify_languages
 from linkloom.plans.rows import small_table
 from tests.comparing import rows
@@ -18,7 +18,9 @@ def model(spark):
     return fit_languages(small_table(spark, labelled, "text string, lang string"))
 
 
-def test_viterbi_finds_the_best_of_all_labellings():
+@pytest.mark.parametrize("chunk", [1, 2, 500])
+def test_viterbi_finds_the_best_of_all_labellings(monkeypatch, chunk):
+    monkeypatch.setattr(arrays, "SCAN_CHUNK", chunk)
     draw = np.random.default_rng(0)
     lengths = np.array([3, 0, 6, 1, 6, 4])
     scores = draw.normal(size=(3, lengths.sum()))
@@ -32,6 +34,28 @@ def test_viterbi_finds_the_best_of_all_labellings():
         assert tuple(path) == max(totals, key=totals.get)
 
 
+@pytest.mark.parametrize("telling_word", [0, 1700, 2999])
+def test_one_word_decides_for_all_chunks_that_tell_nothing(telling_word):
+    scores = np.zeros((3, 3002))
+    scores[2, telling_word] = 1
+    assert best_path(scores, np.array([0, 3000, 2]), 5).tolist() == [2] * 3000 + [0] * 2
+
+
+def test_spans_of_a_long_text_keep_their_places(docs_of, model):
+    parts = [(lang, prose(25_000, seed, lang)) for seed in range(2) for lang in SYLLABLES]
+    text = " 😀 ".join(part for _, part in parts)
+    found = records(identify_languages(docs_of(["lami", text, "", text]).coalesce(1), model))
+    spans = found[1]["lang_spans"]
+    assert [(span["lang"], text[span["start"] : span["end"]]) for span in spans] == parts
+    assert found[3]["lang_spans"] == spans
+
+
+@pytest.mark.parametrize("penalty", [-1, float("inf"), float("nan")])
+def test_unusable_penalties_are_refused(docs_of, model, penalty):
+    with pytest.raises(ValueError, match="switch_penalty"):
+        identify_languages(docs_of([]), model, switch_penalty=penalty)
+
+
 def test_mixed_text_is_cut_into_spans(docs_of, model):
     parts = {"soft": prose(20, 7), "hard": prose(60, 7, "hard"), "cyrillic": "Да"}
     text = "İ😀 " + " 12, ".join(parts.values())
