@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import re
 from collections.abc import Iterator
 from functools import cached_property
 from pathlib import Path
@@ -18,15 +19,20 @@ from linkloom.llm import arrays
 _SPLIT_PATTERN = r"""'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s+(?!\S)|\s+"""
 _PRINTABLE_BYTES = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 
+# Places where that pattern always splits, whatever comes before and after them.
+_SURE_SPLIT = re.compile(r"(?<=\S)[ \n]|(?<=[A-Za-z])[0-9]|(?<=[0-9]),")
+
 _LONGEST_QUICK_RUN = 4096
+_SEGMENT_CHARS = 4096
 
 
 class TextEncoder:
     """Encodes texts without adding special tokens. It travels to tasks with its vocabulary.
 
     Plain byte-level BPE is run by ``tiktoken``, which gives the same ids about five times faster.
-    The file's own library takes all other kinds, the texts that spell out an added token, and those
-    with a run so long that ``tiktoken`` would need quadratic time or give up.
+    The file's own library takes all other kinds. It needs nearly 200 bytes per character, so of
+    plain BPE it gets only the segments of a text that spell out an added token, or that hold a run
+    so long that ``tiktoken`` would need quadratic time or give up.
     """
 
     def __init__(self, path: str) -> None:
@@ -34,6 +40,10 @@ class TextEncoder:
         parsed = json.loads(self._definition)
         self._added = [token["content"] for token in parsed["added_tokens"]]
         self._ranks = _byte_ranks(parsed)
+        self._may_cut = bool(self._ranks) and not any(
+            token["rstrip"] or token["single_word"] or _SURE_SPLIT.search(token["content"])
+            for token in parsed["added_tokens"]
+        )
 
     def encode(self, texts: pa.Array) -> Iterator[np.ndarray]:
         """The ids of each non-null text, as unsigned 32-bit integers."""
@@ -50,6 +60,10 @@ class TextEncoder:
                 return self._quick.encode_to_numpy(text, disallowed_special=())
             except ValueError:
                 pass
+        if self._may_cut:
+            segments = arrays.segments(pa.array([text]), _SURE_SPLIT, _SEGMENT_CHARS).flatten()
+            if len(segments) > 1:
+                return np.concatenate(list(self.encode(segments)))
         return np.array(self._general.encode(text, add_special_tokens=False).ids, np.uint32)
 
     @cached_property

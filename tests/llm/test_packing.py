@@ -1,7 +1,9 @@
+import json
 import os
 import random
 import zlib
 from collections import defaultdict
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -68,6 +70,22 @@ def test_the_encoder_gives_the_ids_of_the_files_own_library(file):
     assert [ids.tolist() for ids in found] == [encoding.ids for encoding in expected]
 
 
+@pytest.mark.parametrize(
+    "added", [{}, {"lstrip": True}, {"rstrip": True}, {"single_word": True}, {"content": "a9"}]
+)
+def test_cutting_a_text_into_segments_changes_no_id(monkeypatch, tmp_path, added):
+    monkeypatch.setattr("linkloom.llm.tokens._SEGMENT_CHARS", 1)
+    definition, draw = json.loads(Path(queries.default_tokenizer()).read_bytes()), random.Random(1)
+    definition["added_tokens"][0].update(added)
+    path = tmp_path / "tokenizer.json"
+    path.write_text(json.dumps(definition))
+    parts = [*"aaÉ99٣,,'\n\t\xa0\x85 \x1c語-", "'s", "'ll", "  ", "<|endoftext|>"]
+    texts = ["".join(draw.choices(parts, k=60)) for _ in range(300)]
+    expected = Tokenizer.from_file(str(path)).encode_batch(texts, add_special_tokens=False)
+    found = TextEncoder(str(path)).encode(pa.array(texts))
+    assert [ids.tolist() for ids in found] == [encoding.ids for encoding in expected]
+
+
 def test_odd_documents_round_trip_through_padded_sequences(docs_of, tokens_of):
     texts = [(0, None), (1, ""), (None, "no id"), (2, prose(150_000))]
     texts += [(n, prose(n, n)) for n in range(3, 60)]
