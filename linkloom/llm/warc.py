@@ -6,13 +6,21 @@ import gzip
 import io
 import re
 import zlib
-from collections.abc import Iterable, Iterator
+from collections.abc import Buffer, Iterable, Iterator
+from contextlib import suppress
+from functools import reduce
+from itertools import groupby, pairwise
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from linkloom.llm import arrays
+
+STREAMED_SUFFIXES = (".gz", ".warc")
 RECORD_SCHEMA = (
     "record_id string, record_type string, target_uri string, date timestamp, profile string, "
     "truncated boolean, status int, headers array<struct<name: string, value: string>>, "
@@ -25,19 +33,22 @@ _FRAMES = pa.schema(
 _CONTENT_LENGTH = re.compile(rb"^content-length:[ \t]*(\d{1,18})\s*$", re.I | re.M)
 _HTTP_HEAD = re.compile(rb"(HTTP/\d.*?)(?:\r?\n\r?\n|\Z)", re.DOTALL)
 _BATCH_BYTES = 4 * 1024**2
+_PASSTHROUGH_CODEC = "org.apache.hadoop.io.compress.PassthroughCodec"
+_GZIP_MAGIC = b"\x1f\x8b"
 
 
 def read_warc(spark: SparkSession, path: str) -> DataFrame:
     """The records of plain or gzipped WARC files, in ``RECORD_SCHEMA``.
 
-    A task holds one file as it is stored, and unpacks it record by record. Records are framed by
-    their Content-Length, so a payload may hold anything. An HTTP response is split into ``status``,
-    ``headers`` with names in lower case, and its ``payload`` as sent; any other block is all
-    payload. Missing or unreadable fields are null. Damage between records is skipped, and a record
-    that its file breaks off in is ``truncated``.
+    A file with one of the ``STREAMED_SUFFIXES`` passes through its task a few records at a time,
+    and may have any size. Any other file is held whole, and must be below 2 GB.
+
+    Records are framed by their Content-Length, so a payload may hold anything. An HTTP response is
+    split into ``status``, ``headers`` with names in lower case, and its ``payload`` as sent; any
+    other block is all payload. Missing or unreadable fields are null. Damage between records is
+    skipped, and a record that its file breaks off in is ``truncated``.
     """
-    files = spark.read.format("binaryFile").load(path).select("content")
-    frames = files.mapInArrow(_unpack, from_arrow_schema(_FRAMES))
+    frames = _stored_lines(spark, path).mapInArrow(_unpack, from_arrow_schema(_FRAMES))
 
     def field(name: str) -> Column:
         value = F.regexp_extract("warc_head", rf"(?i)\nWARC-{name}:[ \t]*([^\r\n]*)", 1)
@@ -104,10 +115,39 @@ def _parse_headers(head: Column) -> Column:
     return F.transform(F.filter(lines, lambda line, n: (n > 0) & line.contains(":")), entry)
 
 
+def _stored_lines(spark: SparkSession, path: str) -> DataFrame:
+    """The stored bytes of each ``file``, cut at line feeds, in order and in one partition.
+
+    The passthrough codec keeps Spark from splitting or unpacking a file. Spark could then only fail
+    on a damaged archive, or else pass over a failed read from the store as well.
+    """
+    # Shaded builds of Hadoop rename this option, so the codec is asked what it is called.
+    suffix_option = getattr(spark._jvm, _PASSTHROUGH_CODEC).OPT_EXTENSION
+    name, file = F.col("_metadata.file_name"), F.xxhash64("_metadata.file_path")
+    whole, streamed = spark.read.format("binaryFile").load(path), []
+    for suffix in STREAMED_SUFFIXES:
+        as_stored = {"io.compression.codecs": _PASSTHROUGH_CODEC, suffix_option: suffix}
+        lines = spark.read.options(**as_stored).text(path, lineSep="\n")
+        streamed.append(lines.where(name.endswith(suffix)).select(file, lines.value.cast("binary")))
+        whole = whole.where(~name.endswith(suffix))
+    return reduce(DataFrame.union, streamed, whole.select(file, "content")).toDF("file", "line")
+
+
+def _stored_pieces(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, Buffer]]:
+    """Consecutive pieces of each file, with the line feeds put back."""
+    previous = None
+    for batch in batches:
+        files = batch["file"].to_numpy()
+        data, offsets = arrays.flat_bytes(pc.binary_join_element_wise(b"", batch["line"], b"\n"))
+        for first, end in pairwise([*np.flatnonzero(arrays.run_heads(files)), len(files)]):
+            opens, previous = files[first] != previous, files[first]
+            yield previous, data[offsets[first] + opens : offsets[end]]
+
+
 def _unpack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     frames, size = [], 0
-    for content in (content for batch in batches for content in batch["content"]):
-        for frame in _frames(content.as_buffer()):
+    for _, pieces in groupby(_stored_pieces(batches), lambda piece: piece[0]):
+        for frame in _frames(_opened(data for _, data in pieces)):
             frames.append(frame)
             size += len(frame[0]) + len(frame[2])
             if size >= _BATCH_BYTES:
@@ -117,8 +157,7 @@ def _unpack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch(list(zip(*frames)), _FRAMES)
 
 
-def _frames(content: pa.Buffer) -> Iterator[tuple[str, str | None, bytes, bool]]:
-    stream = io.BufferedReader(_Unpacked(content))
+def _frames(stream: io.BufferedReader) -> Iterator[tuple[str, str | None, bytes, bool]]:
     for line in stream:
         if not line.startswith(b"WARC/"):
             continue
@@ -141,21 +180,29 @@ def _frames(content: pa.Buffer) -> Iterator[tuple[str, str | None, bytes, bool]]
         )
 
 
-class _Unpacked(io.RawIOBase):
+def _opened(pieces: Iterable[Buffer]) -> io.BufferedReader:
     """The bytes of a plain or gzipped file, which end where a damaged one cannot be read on."""
+    stored = io.BufferedReader(_Joined(pieces))
+
+    def unzipped() -> Iterator[bytes]:
+        with suppress(EOFError, gzip.BadGzipFile, zlib.error):
+            yield from iter(gzip.GzipFile(fileobj=stored, mode="rb").read1, b"")
+
+    zipped = stored.peek().startswith(_GZIP_MAGIC)
+    return io.BufferedReader(_Joined(unzipped())) if zipped else stored
+
+
+class _Joined(io.RawIOBase):
+    """Pieces of bytes as one stream."""
 
-    def __init__(self, content: pa.Buffer) -> None:
-        stored = pa.BufferReader(content)
-        zipped = content[:2].to_pybytes() == b"\x1f\x8b"
-        self._read = gzip.GzipFile(fileobj=stored, mode="rb").read1 if zipped else stored.read
+    def __init__(self, pieces: Iterable[Buffer]) -> None:
+        self._pieces, self._rest = filter(len, map(memoryview, pieces)), b""
 
     def readable(self) -> bool:
         return True
 
     def readinto(self, target: memoryview) -> int:
-        try:
-            data = self._read(len(target))
-        except (EOFError, gzip.BadGzipFile, zlib.error):
-            return 0
-        target[: len(data)] = data
-        return len(data)
+        piece = self._rest or next(self._pieces, b"")
+        size = min(len(target), len(piece))
+        target[:size], self._rest = piece[:size], piece[size:]
+        return size

@@ -2,8 +2,10 @@
 
 import gzip
 import random
+import zlib
 from datetime import UTC, datetime, timedelta
 
+import pytest
 from pyspark.sql import functions as F
 
 from linkloom.llm.__main__ import main
@@ -64,6 +66,21 @@ def test_files_of_other_tools_and_damaged_ones(spark, tmp_path):
     assert rows(found) == [(b"bo", True, *rest), *[(b"body", False, *rest)] * 3]
 
 
+@pytest.mark.parametrize("partition_bytes", ["10k", "1g"])
+def test_files_stay_whole_across_batches_and_partitions(spark, tmp_path, partition_bytes):
+    draw = random.Random(0)
+    payloads = [draw.randbytes(9_000) + bytes(draw.choices(b"\r\n", k=50)) for _ in range(400)]
+    listed = [b"WARC/1.1\r\nContent-Length: %d\r\n\r\n%b\r\n\r\n" % (len(p), p) for p in payloads]
+    zipped = b"".join(map(gzip.compress, listed))
+    files = {"a.warc": b"".join(listed), "b.warc.gz": zipped, "c.gz": zipped, "d": zipped}
+    for name, content in (files | {"empty.warc": b"", "empty.gz": b""}).items():
+        (tmp_path / name).write_bytes(content)
+    sizes = {"maxPartitionBytes": partition_bytes, "minPartitionNum": "1"}
+    with temporary_settings(spark, {f"spark.sql.files.{key}": n for key, n in sizes.items()}):
+        found = read_warc(spark, str(tmp_path)).where("NOT truncated").select(F.crc32("payload"))
+        assert rows(found) == sorted((zlib.crc32(payload),) for payload in payloads * len(files))
+
+
 def test_outcomes(spark):
     listed = [
         record("first", 1, b"one", etag='"1"', last_modified="Mon"),
