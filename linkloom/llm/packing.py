@@ -83,14 +83,22 @@ def pack_documents(
     return texts.mapInArrow(pack, schema).withColumnRenamed("id", id_col)
 
 
-def padded_sequences(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
-    """One row per sequence: its ``token_ids``, padded with id 0, and its ``piece_lengths``."""
+def padded_sequences(
+    pieces: DataFrame, capacity: int = CAPACITY, pad_all: bool = False
+) -> DataFrame:
+    """One row per sequence: its ``token_ids``, padded with id 0, and its ``piece_lengths``.
+
+    A sequence whose length is a power of two can be batched with its like as it is, so it is padded
+    to ``capacity`` only with ``pad_all``.
+    """
     parts = F.sort_array(F.collect_list(F.struct("offset", "length", "token_ids")))
     joined = F.array_join(F.col("parts.token_ids").cast("array<string>"), "").cast("binary")
-    padded = F.rpad(joined, capacity * _ID_TYPE.itemsize, F.lit(b"\0")).alias("token_ids")
+    stays = (F.bit_count("tokens") == 1) & F.lit(not pad_all)
+    size = F.when(stays, F.col("tokens")).otherwise(capacity) * _ID_TYPE.itemsize
+    padded = F.rpad(joined, size, F.lit(b"\0")).alias("token_ids")
     return (
         pieces.groupBy("sequence_id")
-        .agg(parts.alias("parts"))
+        .agg(parts.alias("parts"), F.sum("length").cast("int").alias("tokens"))
         .select("sequence_id", padded, F.col("parts.length").alias("piece_lengths"))
     )
 

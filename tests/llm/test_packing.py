@@ -91,7 +91,8 @@ def test_odd_documents_round_trip_through_padded_sequences(docs_of, tokens_of):
     texts += [(n, prose(n, n)) for n in range(3, 60)]
     docs = with_clutter(docs_of(texts), "id start offset")
     packed = pack_documents(docs, queries.default_tokenizer(), 100, 30, tokens_per_group=500)
-    pieces, sequences = packed.toArrow().to_pylist(), by_id(padded_sequences(packed, 100))
+    pieces = packed.toArrow().to_pylist()
+    sequences = by_id(padded_sequences(packed, 100, pad_all=True))
     restored = defaultdict(bytes)
     for piece in sorted(pieces, key=lambda piece: piece["start"]):
         sequence, _ = sequences[piece["sequence_id"]]
@@ -100,6 +101,13 @@ def test_odd_documents_round_trip_through_padded_sequences(docs_of, tokens_of):
     assert {len(ids) for ids, _ in sequences.values()} == {400}
 
 
+@pytest.mark.parametrize(("words", "size"), [(0, 1), (3, 4), (4, 1024), (511, 512), (1023, 1024)])
+def test_a_power_of_two_is_not_padded(docs_of, tokens_of, words, size):
+    pieces = pack_documents(docs_of([" a" * words]), queries.default_tokenizer())
+    padded = as_bytes(tokens_of(" a" * words)).ljust(4 * size, b"\0")
+    assert rows(padded_sequences(pieces).select("token_ids")) == [(padded,)]
+
+
 def test_repeated_rows_are_packed_each_time(docs_of):
     pieces = pack_documents(docs_of([(1, "a b"), (1, "a b")]), queries.default_tokenizer())
     assert rows(pieces.select("doc_id", "start", "length")) == [(1, 0, 3), (1, 0, 3)]
