@@ -2,7 +2,8 @@
 
 This is ALERGIA (Carrasco and Oncina, 1994). Random characters would make every path of the prefix
 tree unique, so its edges are character classes, while each state counts the characters themselves.
-A fixed prefix thus keeps its own states, and the random part folds into a loop.
+A fixed prefix thus keeps its own states, and the random part folds into a loop. Length counts only
+through each state's smoothed chance of ending, so no length is ruled out.
 """
 
 from __future__ import annotations
@@ -11,6 +12,7 @@ import math
 import string
 from collections.abc import Sequence
 from dataclasses import dataclass, field
+from itertools import accumulate
 
 import numpy as np
 
@@ -28,6 +30,8 @@ SIGNIFICANCE = 0.01
 _CODES = 128
 _END = 0
 _PSEUDO_COUNT = 0.5
+# Fewer ranges than this are read faster one by one than side by side.
+_FEW_RANGES = 64
 _CLASS_OF = {ord(char): number for number, chars in enumerate(CLASSES) for char in chars}
 _MEMBERS = np.array([[chr(code) in chars for code in range(_CODES)] for chars in CLASSES], float)
 
@@ -38,24 +42,25 @@ class Automaton:
 
     scores: np.ndarray
     successors: np.ndarray
-    shortest: int
-    longest: int
 
     def log_likelihoods(
         self, data: np.ndarray, starts: np.ndarray, lengths: np.ndarray
     ) -> np.ndarray:
-        """Of some ASCII ranges of ``data``; minus infinity for an unseen class or length."""
-        totals = np.full(len(starts), -np.inf)
-        alive = np.flatnonzero((lengths >= self.shortest) & (lengths <= self.longest))
-        totals[alive] = 0
+        """Of some ASCII ranges of ``data``, of any length; minus infinity for an unseen class."""
+        totals, alive = np.zeros(len(starts)), np.arange(len(starts))
         states, depth = np.zeros(len(alive), np.intp), 0
-        while len(alive):
+        while len(alive) >= _FEW_RANGES:
             going_on = depth < lengths[alive]
             codes = np.where(going_on, data.take(starts[alive] + depth, mode="clip"), _END)
             totals[alive] += self.scores[states, codes]
             going_on &= np.isfinite(totals[alive])
             alive, states = alive[going_on], self.successors[states, codes][going_on]
             depth += 1
+        successors = self.successors.tolist()
+        for n, state in zip(alive, states.tolist()):
+            codes = np.append(data[starts[n] + depth : starts[n] + lengths[n]], np.uint8(_END))
+            path = accumulate(codes.tobytes(), lambda at, code: successors[at][code], initial=state)
+            totals[n] += self.scores[np.fromiter(path, np.int32, len(codes)), codes].sum()
         return totals
 
 
@@ -91,12 +96,13 @@ def infer_automaton(examples: Sequence[str], significance: float = SIGNIFICANCE)
         else:
             settled.append(state)
 
+    _add_fallback(settled)
     successors = np.zeros((len(settled), _CODES), np.intp)
     for row, state in zip(successors, settled):
         for edge, child in state.children.items():
             row[_MEMBERS[edge] > 0] = settled.index(child)
     scores = np.array([_smoothed_scores(state) for state in settled])
-    return Automaton(scores, successors, min(map(len, examples)), max(map(len, examples)))
+    return Automaton(scores, successors)
 
 
 def _prefix_tree(examples: Sequence[str]) -> _State:
@@ -141,9 +147,24 @@ def _fold(settled: _State, tree: _State) -> None:
                 pairs.append((target.children[edge], child))
 
 
+def _add_fallback(settled: list[_State]) -> None:
+    """Let a string go on where the examples ran out, in a loop over all their characters.
+
+    They ran out in a state where all of them ended, and in one that saw some character only once,
+    as it has probably missed others.
+    """
+    loop = _State(sum(state.counts for state in settled))
+    loop.children = dict.fromkeys(np.flatnonzero(_MEMBERS @ loop.counts).tolist(), loop)
+    for state in settled:
+        if not state.children or 1 in np.delete(state.counts, _END):
+            state.counts = state.counts + _PSEUDO_COUNT * loop.counts / loop.counts.sum()
+            state.children = loop.children | state.children
+    settled.append(loop)
+
+
 def _smoothed_scores(state: _State) -> np.ndarray:
-    """Each class keeps its observed share, which is smoothed only among its own characters."""
+    """Every state may end. A class's observed count is smoothed only among its own characters."""
     padded = state.counts + _PSEUDO_COUNT
     expected = padded * (((_MEMBERS @ state.counts) / (_MEMBERS @ padded)) @ _MEMBERS)
-    expected[_END] = state.counts[_END]
-    return np.log(expected / state.visits, out=np.full(_CODES, -np.inf), where=expected > 0)
+    expected[_END] = padded[_END]
+    return np.log(expected / expected.sum(), out=np.full(_CODES, -np.inf), where=expected > 0)

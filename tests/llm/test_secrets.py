@@ -56,7 +56,37 @@ def test_merging_keeps_the_prefix_and_folds_the_random_part():
     np.testing.assert_allclose(np.exp(automaton.scores).sum(axis=1), 1)
     assert likelihood(unseen) == pytest.approx(-24 * np.log(34) - np.log(25) - 1, abs=3)
     assert likelihood(f"XY{unseen[2:]}") < likelihood(unseen) - 10
-    assert likelihood(unseen.lower()) == likelihood(unseen[:-1]) == -np.inf
+    assert likelihood(unseen.lower()) == -np.inf
+    assert likelihood(unseen[:-1]) == pytest.approx(likelihood(unseen) + np.log(34), abs=0.5)
+
+
+def test_a_format_without_a_loop_scores_every_length_and_prefers_its_own():
+    draw = random.Random(0)
+    automaton = infer_automaton(["".join(draw.choices(string.digits, k=16)) for _ in range(200)])
+    data = np.array(draw.choices(string.digits.encode(), k=200), np.uint8)
+    starts, lengths = np.zeros(201, int), np.arange(201)
+    together = automaton.log_likelihoods(data, starts, lengths)
+    alone = [automaton.log_likelihoods(data, starts[:1], lengths[[n]])[0] for n in lengths]
+    np.testing.assert_allclose(together, alone)
+    length_terms = together + lengths * np.log(10)
+    assert length_terms.argmax() == 16 and length_terms.min() > -25
+
+
+def test_credentials_of_unseen_lengths_are_redacted_whole(docs_of, model):
+    draw = random.Random(0)
+
+    def noise(length, extra=""):
+        return "".join(draw.choices(string.ascii_letters + string.digits + extra, k=length))
+
+    def jwt(length):
+        return f"eyJ{noise(33, '_-')}.eyJ{noise(length - 383, '_-')}.{noise(342, '_-')}"
+
+    made = [("jwt", jwt(length)) for length in (*range(600, 900), 100_000)]
+    made += [("stripe", f"sk_live_{noise(99)}")]
+    made += [("house", house_key(500)[:-2]), ("house", house_key(500) + house_key(501)[3:])]
+    docs = docs_of([f"Bearer {value} is mine" for _, value in made])
+    assert spans_of(docs, model) == [[(f"like_{kind}", 7, 7 + len(v))] for kind, v in made]
+    assert {text for _, text in rows(redact_secrets(docs, model))} == {"Bearer [SECRET] is mine"}
 
 
 def test_held_out_credentials_are_found_without_a_keyword(spark, docs_of, model):
