@@ -91,13 +91,19 @@ def fit_languages(
 ) -> LanguageModel:
     """Learn from the rows that have both a text and a language.
 
-    Of a language with more rows, a sample of about ``texts_per_language`` is drawn by a hash of the
-    text, and copies count once. Tasks count the n-grams, so only the model itself is collected.
+    Of a language with more distinct texts, about ``texts_per_language`` are drawn by their hash,
+    and copies count once. Tasks count the n-grams, so only the model itself is collected.
     More than ``MAX_LANGUAGES`` different labels are refused; without rows, no language is learned.
     """
     spark = labelled.sparkSession
     rows = labelled.select(text_col, lang_col).toDF("text", "lang").dropna()
-    sizes = rows.groupBy("lang").count().orderBy(F.desc("count"), "lang").take(MAX_LANGUAGES + 1)
+    sizes = (
+        rows.groupBy("lang")
+        .agg(F.count("*").alias("rows"), F.count_distinct(F.xxhash64("text")).alias("texts"))
+        .orderBy(F.desc("rows"), "lang")
+        .select("lang", "texts")
+        .take(MAX_LANGUAGES + 1)
+    )
     if len(sizes) > MAX_LANGUAGES:
         raise ValueError(f"{lang_col} holds more than {MAX_LANGUAGES} different languages")
     rates = [(lang, number, texts_per_language / n) for number, (lang, n) in enumerate(sizes)]

@@ -80,6 +80,16 @@ def test_odd_texts(docs_of, model):
     assert {row[3] for row in found} == {"mine"}
 
 
+@pytest.mark.parametrize("wanted", [20, 50])
+def test_copies_do_not_shrink_the_training_sample(spark, wanted):
+    distinct = [(prose(30, seed, lang), lang) for lang in ("hard", "soft") for seed in range(40)]
+    copied = small_table(spark, distinct + distinct[-1:] * 5000, "text string, lang string")
+    plain = fit_languages(copied.distinct(), texts_per_language=wanted)
+    skewed = fit_languages(copied, texts_per_language=wanted)
+    assert (plain.languages, skewed.languages) == (("hard", "soft"), ("soft", "hard"))
+    np.testing.assert_array_equal(skewed.gram_scores[::-1], plain.gram_scores)
+
+
 def test_no_rows_to_learn_from_or_to_label(spark, docs_of, model):
     nothing = fit_languages(small_table(spark, [], "text string, lang string"))
     assert rows(identify_languages(docs_of(["words"]), nothing)) == [(0, "words", "und", 0, [])]
