@@ -3,6 +3,9 @@
 A word is a run of letters of one script. Its script decides which languages are candidates, and
 naive Bayes over its character n-grams scores them. The Viterbi algorithm then finds the best
 language for every word, where each change of language costs a fixed penalty.
+
+That only ranks the learned languages. Whether a text is in the winner at all is told by a Markov
+chain over the same n-grams, which must predict it better than letters in random order do.
 """
 
 from __future__ import annotations
@@ -65,8 +68,15 @@ _SCRIPTS = len(SCRIPT_RANGES) + 2
 _LONGEST_GRAM = 4
 _BUCKET_BITS = 17
 _BUCKETS = 1 << _BUCKET_BITS
+_SLOTS = 2 * _BUCKETS + _SCRIPTS
 _GRAM_MULTIPLIER = np.uint32(0x9E3779B1)
 _SHARED_WEIGHT = 0.01
+_BACKOFF_COUNT = 5
+# Names, keys and quotations occur in any text, which bounds what one word can tell either way.
+_FOREIGN_WORD_SHARE = 0.05
+_RARE_LETTER_SHARE = 1e-4
+# The odds for a learned language before a text is read, so that a few odd words do not reject it.
+_KNOWN_LOG_ODDS = 12.0
 _GRAM_BLOCK_BYTES = 256 * 1024
 _LATTICE_BYTES = 12 * 1024**2
 _SEGMENT_CHARS = 128 * 1024
@@ -76,11 +86,17 @@ _BETWEEN_WORDS = re.compile("[\0-@、。，။។།]")
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """The learned languages, most frequent first, with one row for each in both tables."""
+    """The learned languages, most frequent first, with one row for each in every table.
+
+    A symbol is a letter or the end of a word. Bucket 0 of ``gram_counts`` counts the ends.
+    """
 
     languages: tuple[str, ...]
     gram_scores: np.ndarray
     uses_script: np.ndarray
+    gram_counts: np.ndarray
+    symbol_totals: np.ndarray
+    alphabet_sizes: np.ndarray
 
 
 def fit_languages(
@@ -117,9 +133,9 @@ def fit_languages(
     )
     counted = sample.mapInArrow(partial(_count, alphabet=_alphabet()), "no long, slot long, n long")
     totals = counted.groupBy("no", "slot").agg(F.sum("n").alias("n")).toArrow()
-    counts = np.zeros((len(sizes), _BUCKETS + _SCRIPTS), np.float32)
+    counts = np.zeros((len(sizes), _SLOTS), np.float32)
     counts[totals["no"].to_numpy(), totals["slot"].to_numpy()] = totals["n"].to_numpy()
-    return _estimate(tuple(lang for lang, _ in sizes), counts[:, :_BUCKETS], counts[:, _BUCKETS:])
+    return _estimate(tuple(lang for lang, _ in sizes), counts)
 
 
 def identify_languages(
@@ -132,7 +148,9 @@ def identify_languages(
 
     A span has a ``lang`` and reaches from its first to its last word, in code points with an
     exclusive end. ``lang_pred`` is the language with the most letters, ties going to the more
-    frequent language. ``score`` is its share of the letters times its probability on its spans.
+    frequent language. ``score`` is its share of the letters times two probabilities on its spans:
+    against the other languages, and against letters in random order. The second is near 0 for junk
+    and for unlearned languages, unless the text has only a few words or resembles a learned one.
 
     A text that is null or has no letter is ``und`` with score 0 and no spans, and so is every text
     if no language was learned. Letters of a script that no language uses count for none, so a text
@@ -208,6 +226,7 @@ class _Words:
         self.owners = np.repeat(owners, per_segment)
         self.bounds = np.stack((starts + shifts, ends + shifts)).astype(np.int32)
         self.scripts, self.letters = scripts[starts], letters[self._words]
+        self._after_digit = (codes[starts - 1] >= ord("0")) & (codes[starts - 1] <= ord("9"))
 
     def grams(self) -> Iterator[np.ndarray]:
         """For each length, the bucket of the n-gram at every position; 0 where there is none.
@@ -236,6 +255,39 @@ class _Words:
                 np.copyto(row, per_run[self._words], where=candidate)
         return scores
 
+    def fits(self, model: LanguageModel) -> np.ndarray:
+        """The log-odds of each word against symbols in random order, with one row per language.
+
+        In a first layer those are drawn by the language's frequencies, and in a second evenly from
+        its alphabet. Words in a script that the language does not use get 0, and so do those
+        right after a digit, so that a key does not count as a dozen words.
+        """
+        grams = list(self.grams())
+        # For each longer n-gram, whether one ends at a position.
+        ending = [np.roll(gram > 0, ahead) for ahead, gram in enumerate(grams[1:])]
+        is_symbol, starts = ending[0] | ending[1], self._runs[self._words]
+        native, foreign = 1 - _FOREIGN_WORD_SHARE, _FOREIGN_WORD_SHARE
+        fits = np.zeros((2, len(model.languages), len(self._words)), np.float32)
+        for number, candidate in enumerate(model.uses_script[:, self.scripts] & ~self._after_digit):
+            if not candidate.any():
+                continue
+            counts = [model.gram_counts[number].take(gram) for gram in grams]
+            chance = (counts[0] + 1) / (model.symbol_totals[number] + 1)
+            backgrounds = (chance, 1 / model.alphabet_sizes[number])
+            context = np.roll(counts[0], 1)
+            for ahead, (count, ends) in enumerate(zip(counts[1:], ending)):
+                seen = np.roll(context, ahead) * ends
+                followed = np.minimum(np.roll(count, ahead), seen)
+                # The root stands in for the sightings left out, one per different next symbol.
+                backoff = _BACKOFF_COUNT + np.sqrt(seen)
+                chance = (followed + backoff * chance) / (seen + _BACKOFF_COUNT)
+                context = count
+            for row, background in zip(fits[:, number], backgrounds):
+                gains = np.add.reduceat(np.log(chance / background) * is_symbol, starts)
+                odds = np.exp(np.minimum(gains, 50))
+                row[:] = np.log((native * odds + foreign) / (foreign * odds + native)) * candidate
+        return fits
+
 
 def _words_in_blocks(texts: pa.Array, alphabet: _Alphabet) -> Iterator[_Words]:
     """All words of one or more texts. A long text is cut between words, to bound the n-grams."""
@@ -248,40 +300,49 @@ def _words_in_blocks(texts: pa.Array, alphabet: _Alphabet) -> Iterator[_Words]:
 
 
 def _count(batches: Iterable[pa.RecordBatch], alphabet: _Alphabet) -> Iterator[pa.RecordBatch]:
-    """A task's counts for each language: first of the n-gram buckets, then of the scripts."""
+    """A task's counts for each language: of the n-gram buckets, the symbols and the scripts."""
     counts: dict[int, np.ndarray] = {}
     for batch in batches:
         for number in batch["no"].unique().to_pylist():
             texts = batch["text"].filter(pc.equal(batch["no"], number))
-            slots = counts.setdefault(number, np.zeros(_BUCKETS + _SCRIPTS, np.int64))
+            slots = counts.setdefault(number, np.zeros(_SLOTS, np.int64))
+            grams, symbols, letters = np.split(slots, [_BUCKETS, 2 * _BUCKETS])
             for words in _words_in_blocks(texts, alphabet):
-                np.add.at(slots[_BUCKETS:], words.scripts, words.letters.astype(np.int64))
-                for gram in words.grams():
-                    slots[1:_BUCKETS] += np.bincount(gram, minlength=_BUCKETS)[1:]
+                np.add.at(letters, words.scripts, words.letters.astype(np.int64))
+                by_length = [np.bincount(gram, minlength=_BUCKETS)[1:] for gram in words.grams()]
+                grams[1:] += sum(by_length)
+                symbols += np.append(len(words.letters), by_length[0])
     for number, slots in counts.items():
         used = np.flatnonzero(slots)
         yield pa.record_batch({"no": np.full(len(used), number), "slot": used, "n": slots[used]})
 
 
-def _estimate(languages: tuple[str, ...], grams: np.ndarray, letters: np.ndarray) -> LanguageModel:
+def _estimate(languages: tuple[str, ...], counts: np.ndarray) -> LanguageModel:
     """Smooth towards the mean of all languages, so that an unseen n-gram favours none of them."""
+    grams, symbols, letters = np.split(counts, [_BUCKETS, 2 * _BUCKETS], axis=1)
     shares = grams / np.maximum(grams.sum(axis=1, keepdims=True), 1)
     shared = shares.sum(axis=0) / max(len(languages), 1)
     lift = np.divide(shares, shared, out=np.ones_like(shares), where=shared > 0)
     # The n-grams of all lengths tell of the same letters, so they share one vote.
     scores = np.log((1 - _SHARED_WEIGHT) * lift + _SHARED_WEIGHT) / _LONGEST_GRAM
     uses_script = letters > MIN_SCRIPT_SHARE * letters.sum(axis=1, keepdims=True)
-    return LanguageModel(languages, scores.astype(np.float32), uses_script)
+    # One sighting is left out, or junk in the training sample would vouch for itself.
+    repeated = np.maximum(np.column_stack((symbols[:, 0], grams[:, 1:])) - 1, 0)
+    totals = symbols.sum(axis=1)
+    common = symbols > _RARE_LETTER_SHARE * totals[:, None]
+    sizes = np.maximum(common.sum(axis=1, dtype=np.float32), 1)
+    return LanguageModel(languages, scores.astype(np.float32), uses_script, repeated, totals, sizes)
 
 
 def _label(texts: pa.Array, model: LanguageModel, alphabet: _Alphabet, penalty: float) -> pa.Array:
     names = pa.array([*model.languages, UNDETERMINED], pa.string())
     readable = texts if model.languages else pa.repeat("", len(texts))
     parts = (
-        (words.scores(model), words.owners, words.bounds, words.scripts, words.letters)
-        for words in _words_in_blocks(readable, alphabet)
+        (w.scores(model), w.fits(model), w.owners, w.bounds, w.scripts, w.letters)
+        for w in _words_in_blocks(readable, alphabet)
     )
-    scores, text_of_word, bounds, scripts, letters = (np.concatenate(p, -1) for p in zip(*parts))
+    joined = (np.concatenate(part, -1) for part in zip(*parts))
+    scores, fits, text_of_word, bounds, scripts, letters = joined
     lengths = np.bincount(text_of_word, minlength=len(texts))
     path = best_path(scores, lengths, penalty) if scores.size else np.zeros(0, np.int64)
 
@@ -300,9 +361,12 @@ def _label(texts: pa.Array, model: LanguageModel, alphabet: _Alphabet, penalty:
     won = lang == winner[text]
     np.add.at(evidence, text[won], np.add.reduceat(scores, first, axis=1).T[won])
     odds = np.exp(evidence - evidence.max(axis=1, keepdims=True, initial=-np.inf))
+    span_fits = np.add.reduceat(fits[:, path, np.arange(len(path))], first, axis=1)
+    fit = np.minimum(*(np.bincount(text[won], layer[won], len(texts)) for layer in span_fits))
+    known = np.exp(-np.logaddexp(0, -_KNOWN_LOG_ODDS - fit))
     spans = arrays.record(start=start, end=end, lang=names.take(lang))
     return arrays.record(
         lang_pred=names.take(winner),
-        score=share / np.maximum(odds.sum(axis=1), 1),
+        score=share * known / np.maximum(odds.sum(axis=1), 1),
         lang_spans=arrays.lists_by_owner(text, len(texts), spans),
     )

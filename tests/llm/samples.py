@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import string
 
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
@@ -20,6 +21,11 @@ def prose(words: int, seed: int = 0, language: str = "soft") -> str:
     return " ".join("".join(draw.choices(syllables, k=draw.randint(2, 4))) for _ in range(words))
 
 
+def junk(words: int, seed: int = 0) -> str:
+    draw = random.Random(seed)
+    return " ".join("".join(draw.choices(string.ascii_lowercase, k=6)) for _ in range(words))
+
+
 def stored(warehouse: str, table: str) -> list[dict]:
     return pq.read_table(f"{warehouse}/{table}.parquet").to_pylist()
 

@@ -8,7 +8,7 @@ from linkloom.llm import arrays, queries
 from linkloom.llm.language import best_path, fit_languages, identify_languages
 from linkloom.plans.rows import small_table
 from tests.comparing import rows
-from tests.llm.samples import SYLLABLES, prose, records, stored, with_clutter
+from tests.llm.samples import SYLLABLES, junk, prose, records, stored, with_clutter
 
 
 @pytest.fixture(scope="module")
@@ -71,6 +71,17 @@ def test_the_penalty_keeps_a_stray_word_in_its_span(docs_of, model):
     assert len(records(identify_languages(docs, model, switch_penalty=0.1))[0]["lang_spans"]) == 3
 
 
+def test_junk_scores_low_but_a_key_does_not_spoil_a_short_text(docs_of, model):
+    # The junk and the key are made up for the test.
+    texts = [junk(30), f"{prose(3, 7)} token = {'b64b244acde2e3b0aa8f' * 3}"]
+    found = records(identify_languages(docs_of(texts), model))
+    letters = dict.fromkeys(model.languages, 0)
+    for span in found[1]["lang_spans"]:
+        letters[span["lang"]] += sum(map(str.isalpha, texts[1][span["start"] : span["end"]]))
+    share = max(letters.values()) / sum(letters.values())
+    assert found[0]["score"] < 0.01 and found[1]["score"] == pytest.approx(share, rel=0.01)
+
+
 def test_odd_texts(docs_of, model):
     texts = [None, "", "12 + 3 ́", "ελληνικά", prose(60_000, 1, "hard").upper()]
     docs = with_clutter(docs_of([*texts, (None, "lami"), (None, "lami")]), "score _fields lang")

@@ -5,7 +5,7 @@ from tokenizers import Tokenizer
 import corpus_pipeline
 from linkloom.llm import queries
 from tests.comparing import rows
-from tests.llm.samples import prose
+from tests.llm.samples import junk, prose, stored
 
 COLUMNS = ("doc_id", "text", "lang", "source", "n_chars", "score", "secrets", "copy_no", "row")
 SCHEMA = pa.schema({n: pa.int64() if n in ("doc_id", "n_chars") else pa.string() for n in COLUMNS})
@@ -46,5 +46,23 @@ def test_every_stage_takes_effect_on_what_the_one_before_kept(spark, tmp_path):
         assert rows(pieces.selectExpr("sum(length)")) == [(tokens,)]
 
 
+def test_junk_and_unlearned_languages_go_although_their_script_is_known(spark, warehouse, tmp_path):
+    given = [[doc[name] for name in COLUMNS[:4]] for doc in stored(warehouse, "documents")]
+    # The junk and the Finnish, Polish and Italian sentences are made up for the test.
+    unknown = [
+        (junk(50, 1), None),
+        (junk(50, 2), "en"),
+        ("asdf qwer zxcv hjkl " * 10, None),
+        ("Eilen illalla kävimme ystävien kanssa elokuvissa ja sitten juttelimme pitkään", None),
+        ("Wczoraj wieczorem poszliśmy z przyjaciółmi do kina, a potem długo rozmawialiśmy", None),
+        ("Ieri sera siamo andati al cinema con gli amici e poi abbiamo parlato a lungo", None),
+    ]
+    added = [(-n, text, lang, "web") for n, (text, lang) in enumerate(unknown, 1)]
+    folder = write_documents(tmp_path, given + added)
+    docs = queries.read_table(spark, folder, "documents")
+    kept = corpus_pipeline.keep_known_languages(spark, docs, folder)
+    assert rows(kept.select("doc_id")) == sorted((row[0],) for row in given)
+
+
 def test_no_documents(spark, tmp_path):
     assert rows(corpus_pipeline.run(spark, write_documents(tmp_path, []))) == []
