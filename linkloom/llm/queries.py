@@ -8,7 +8,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkloom.llm import (
+    collocations,
     language,
+    lines,
     main_text,
     mixing,
     neighbours,
@@ -23,6 +25,7 @@ FOLDS, HELD_OUT_FOLD = 4, 2
 SOURCE_EXPONENT = 0.5
 TOKENIZER_FILE = "byte_bpe_50k.json"
 QUERY_STRIDE, NEIGHBOURS = 20, 20
+PHRASES_PER_LANGUAGE = 2_000
 
 QUALITY_MEASURES_SQL = r"""
 WITH split AS (
@@ -47,6 +50,56 @@ SELECT doc_id, len(words) AS n_words,
 FROM split LEFT JOIN covered USING (doc_id)
 """
 
+COMMON_LINES_SQL = r"""
+WITH split AS (
+    SELECT doc_id, string_split(coalesce(text, ''), chr(10)) AS lines FROM documents
+), keyed AS (
+    SELECT doc_id, position, lines[position] AS line,
+           translate(regexp_replace(line, '^[\x20\x09-\x0D]+|[\x20\x09-\x0D]+$', '', 'g'),
+                     'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS key
+    FROM split, unnest(range(1, len(lines) + 1)) AS places(position)
+), common AS (
+    SELECT key, max(doc_id) AS keeper FROM keyed WHERE length(key) >= 40
+    GROUP BY key HAVING count(DISTINCT doc_id) >= 5
+)
+SELECT doc_id, count(*) AS n_lines, count(*) FILTER (doc_id < keeper) AS n_dropped,
+       sha256(coalesce(string_agg(line, chr(10) ORDER BY position)
+                       FILTER (keeper IS NULL OR doc_id = keeper), '')) AS kept_sha256
+FROM keyed LEFT JOIN common USING (key) GROUP BY doc_id
+"""
+
+TOP_PHRASES_SQL = r"""
+WITH pieces AS (
+    SELECT coalesce(lang, 'und') AS lang, regexp_extract_all(piece, '[^\x20\x09]+') AS words
+    FROM documents, unnest(regexp_split_to_array(
+        translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+        '[.,;:!?\x0A-\x0D]')) AS split(piece)
+), totals AS (
+    SELECT lang, sum(len(words))::BIGINT AS n FROM pieces GROUP BY lang
+), frequent AS (
+    SELECT lang, words[first:first + size - 1] AS gram, count(*) AS f
+    FROM pieces, range(1, 6) AS sizes(size), unnest(range(1, len(words) - size + 2)) AS starts(first)
+    GROUP BY ALL HAVING count(*) >= 100
+), candidates AS (
+    SELECT *, array_to_string(gram, ' ') AS phrase FROM frequent WHERE len(gram) > 1
+), cuts AS (
+    SELECT *, unnest(range(1, len(gram))) AS k FROM candidates c WHERE NOT EXISTS (
+        SELECT 1 FROM candidates longer
+        WHERE longer.lang = c.lang AND len(longer.gram) > len(c.gram) AND longer.f >= c.f
+          AND contains(' ' || longer.phrase || ' ', ' ' || c.phrase || ' '))
+), scored AS (
+    SELECT c.lang, phrase, c.f AS a, head.f AS l, rest.f AS r, n,
+           (1000::HUGEINT * c.f * n // (head.f::HUGEINT * rest.f))::BIGINT AS score
+    FROM cuts c JOIN totals USING (lang)
+    JOIN frequent head ON head.lang = c.lang AND head.gram = c.gram[:k]
+    JOIN frequent rest ON rest.lang = c.lang AND rest.gram = c.gram[k + 1:]
+    QUALIFY row_number() OVER (PARTITION BY c.lang, phrase ORDER BY score, k) = 1
+)
+SELECT lang, row_number() OVER (PARTITION BY lang ORDER BY score DESC, a DESC, phrase) AS rank,
+       phrase, a, l, r, n, score
+FROM scored QUALIFY rank <= 2000
+"""
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
@@ -157,3 +210,23 @@ def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     vectors = read_table(spark, folder, "embeddings")
     asked = vectors.where(F.col("vec_id") % QUERY_STRIDE == 0)
     return neighbours.search(neighbours.build_index(vectors), asked, NEIGHBOURS)
+
+
+def top_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """Each language's strongest collocations.
+
+    A phrase occurs ``a`` times among ``n`` words, and the parts of its weakest cut ``l`` and ``r``
+    times.
+    """
+    found = collocations.find_collocations(read_table(spark, folder, "documents"))
+    return collocations.top_collocations(found, PHRASES_PER_LANGUAGE).selectExpr(
+        *("lang", "rank", "phrase"),
+        *("count AS a", "left_count AS l", "right_count AS r", "total_words AS n", "score"),
+    )
+
+
+def common_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """How many lines each document loses as boilerplate, and a digest of what is left."""
+    cleaned = lines.drop_common_lines(read_table(spark, folder, "documents"))
+    digest = "sha2(coalesce(text, ''), 256) AS kept_sha256"
+    return cleaned.selectExpr("doc_id", "n_lines", "n_dropped", digest)

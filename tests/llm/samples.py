@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 import string
 
+import duckdb
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -30,6 +31,12 @@ def stored(warehouse: str, table: str) -> list[dict]:
     return pq.read_table(f"{warehouse}/{table}.parquet").to_pylist()
 
 
+def sql_rows(sql: str, warehouse: str) -> list[tuple]:
+    with duckdb.connect() as connection:
+        connection.read_parquet(f"{warehouse}/documents.parquet").create_view("documents")
+        return sorted(connection.sql(sql).fetchall())
+
+
 def with_clutter(df: DataFrame, names: str) -> DataFrame:
     """Add columns, all holding "mine", under names that an operator may want for itself."""
     return df.withColumns({name: F.lit("mine") for name in names.split()})
