@@ -23,6 +23,7 @@ from linkloom.operators.edges import (
 from linkloom.operators.pairs import Neighborhoods
 from linkloom.operators.paths import Closing, size_below_bounds, under_each_bound
 from linkloom.operators.triples import TripleIndex
+from linkloom.operators.walks import WalkCounter
 from linkloom.plans.joins import lookup_join
 from linkloom.plans.lineage import materialize
 from linkloom.plans.rows import small_table
@@ -55,10 +56,9 @@ def closed_walk_count(
     """One row: ``closed_walks``, the number of two-hop paths with a closing edge.
 
     Each rotation and each copy of an edge counts, and the three accounts need not differ. The
-    paths are never listed: copies become factors, and self-follows are added in closed form.
+    count comes from the sizes of list intersections, so neither paths nor triangles are listed.
     """
-    index = TripleIndex(ties(filter_max_id(edges, max_id)), strategy)
-    return _walks(index, closing, strategy).agg(total("walks").alias("closed_walks"))
+    return WalkCounter(filter_max_id(edges, max_id), closing, strategy).closed_walks()
 
 
 def triangle_count(
@@ -246,22 +246,12 @@ def _count_per_member(index: TripleIndex, groups: DataFrame) -> DataFrame:
     return index.contacts.df.join(counted, "id", "left").fillna(0, ["triangles"])
 
 
-def _walks(
-    index: TripleIndex, closing: Closing = "inner", strategy: Strategy = "auto"
-) -> DataFrame:
+def _walks(index: TripleIndex) -> DataFrame:
     """All closed three-step walks, as rows with a number of ``walks`` and their ``top_id``."""
-
-    def walks(first: Column, second: Column, last: Column) -> Column:
-        return {"inner": first * second * last, "semi": first * second}[closing]
-
-    def rotations(*edge_counts: str) -> Column:
-        x, y, z = map(F.col, edge_counts)
-        return walks(x, y, z) + walks(y, z, x) + walks(z, x, y)
-
     loops = index.ties.df.where("src = dst").selectExpr("src AS id", "forth AS loops")
     mutual = tie_ends(index.ties.df.where("forth > 0 AND back > 0"))
-    looped = lookup_join(mutual, loops, "id", index.ties.metrics["loops"], strategy=strategy)
-    on_three = _cycles(index).select(F.greatest("a", "b", "c"), rotations("ab", "bc", "ca"))
-    on_two = looped.select(F.greatest("id", "other"), rotations("loops", "outgoing", "incoming"))
-    on_one = loops.select("id", walks(F.col("loops"), F.col("loops"), F.col("loops")))
+    looped = lookup_join(mutual, loops, "id", index.ties.metrics["loops"])
+    on_three = _cycles(index).selectExpr("greatest(a, b, c)", "3 * ab * bc * ca")
+    on_two = looped.selectExpr("greatest(id, other)", "3 * loops * outgoing * incoming")
+    on_one = loops.selectExpr("id", "loops * loops * loops")
     return on_three.union(on_two).union(on_one).toDF("top_id", "walks")
