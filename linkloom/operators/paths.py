@@ -12,18 +12,22 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from linkloom.functions.aggregates import total
+from linkloom.functions.aggregates import peak, total
 from linkloom.operators.degrees import degrees, tie_ends
 from linkloom.operators.edges import reverse_edges, ties
+from linkloom.plans.bloom import BloomFilter
 from linkloom.plans.joins import fan_out_join, lookup_join
 from linkloom.plans.lineage import materialize
 from linkloom.plans.ordering import Ordered, top_places
 from linkloom.plans.rows import count_copies, expand_copies
-from linkloom.plans.sizing import Strategy
+from linkloom.plans.sizing import Strategy, fits_broadcast, table_bytes
 
 # "inner" counts a path once per copy of its closing edge, "semi" once if there is any.
 Closing = Literal["inner", "semi"]
 
+_ENDS = ["src", "dst"]
+_MOST_STREAMED_COPIES = 100
+
 
 def two_hop_cardinality(edges: DataFrame) -> DataFrame:
     """The exact number of ``paths``, from the degrees alone."""
@@ -54,17 +58,27 @@ def with_closing_edges(
     paths: DataFrame, edges: DataFrame, strategy: Strategy = "auto"
 ) -> DataFrame:
     """The rows of ``paths`` that have ``closing_edges`` from ``dst`` back to ``src``."""
-    closing = materialize(count_copies(reverse_edges(edges)).toDF("src", "dst", "closing_edges"))
-    closed = lookup_join(paths, closing.df, ["src", "dst"], closing.rows, strategy=strategy)
-    return closed.select(*paths.columns, "closing_edges")
+    return _ClosingPairs(edges, strategy).joined_to(paths)
 
 
 def close_paths(
     paths: DataFrame, edges: DataFrame, closing: Closing = "inner", strategy: Strategy = "auto"
 ) -> DataFrame:
-    """The paths that an edge closes, each as often as ``closing`` counts it."""
+    """The paths that an edge closes, each as often as ``closing`` counts it.
+
+    While the edges fit a broadcast, the paths stream past them where they are, and are neither
+    shuffled, grouped nor stored. Beyond that, a Bloom filter of the closing pairs drops nearly all
+    open paths first. Only the rest are counted per pair, joined, and multiplied out again by as
+    many tasks as that takes. An edge that closes each of its paths very often goes that way too.
+    """
     matches = {"inner": F.col("closing_edges"), "semi": F.lit(1)}[closing]
-    closed = with_closing_edges(count_copies(paths), edges, strategy)
+    pairs = _ClosingPairs(edges, strategy)
+    if pairs.fit_broadcast and closing == "semi":
+        return paths.join(F.broadcast(pairs.df), _ENDS, "left_semi").select(*paths.columns)
+    if pairs.fit_broadcast and pairs.most_copies <= _MOST_STREAMED_COPIES:
+        each_copy = F.explode(F.sequence(F.lit(1), matches))
+        return pairs.joined_to(paths).withColumn("closing_edges", each_copy).drop("closing_edges")
+    closed = pairs.joined_to(paths, count=True)
     repeats = closed.select(*paths.columns, (F.col("copies") * matches).alias("copies"))
     return expand_copies(repeats).df.drop("copy_no")
 
@@ -72,15 +86,19 @@ def close_paths(
 def count_closed_paths(paths: DataFrame, edges: DataFrame) -> DataFrame:
     """One row: the number of ``paths``, and of ``closed_walks`` that they form with ``edges``.
 
-    Both inputs are counted per pair in one aggregation, so that a pair with many routes or copies
-    is combined before the shuffle and never multiplied out.
+    The paths are read once, and never multiplied out. If the edges are too many to broadcast, the
+    paths that their Bloom filter rejects lose their ends, and leave each task as one count.
     """
-    tagged = paths.select("src", "dst", F.lit(True).alias("is_path")).unionByName(
-        reverse_edges(edges).withColumn("is_path", F.lit(False))
-    )
-    per_pair = tagged.groupBy("src", "dst").agg(
-        F.count_if("is_path").alias("paths"), F.count_if(~F.col("is_path")).alias("closing_edges")
-    )
+    pairs = _ClosingPairs(edges)
+    if pairs.fit_broadcast:
+        per_pair = paths.withColumn("paths", F.lit(1)).join(F.broadcast(pairs.df), _ENDS, "left")
+    else:
+        marked = pairs.filter.mark(paths.select(*_ENDS), "may_close").selectExpr(
+            *(f"if(may_close, {end}, NULL) AS {end}" for end in _ENDS), "1 AS paths"
+        )
+        both = marked.unionByName(pairs.df, allowMissingColumns=True)
+        sums = (F.sum(count).alias(count) for count in ("paths", "closing_edges"))
+        per_pair = both.groupBy(*_ENDS).agg(*sums)
     return per_pair.agg(
         total("paths").alias("paths"),
         total(F.col("paths") * F.col("closing_edges")).alias("closed_walks"),
@@ -145,5 +163,29 @@ def bounds_for_path_budgets(edges: DataFrame, percents: Sequence[int]) -> DataFr
     )
 
 
+class _ClosingPairs:
+    """The ends ``src`` and ``dst`` of the paths that some edges close, and by how many edges."""
+
+    def __init__(self, edges: DataFrame, strategy: Strategy = "auto") -> None:
+        widest = F.greatest(*(F.octet_length(F.col(end).cast("string")) for end in _ENDS))
+        counted = count_copies(reverse_edges(edges).dropna()).toDF(*_ENDS, "closing_edges")
+        stored = materialize(counted, most=peak("closing_edges"), widest=peak(widest))
+        self.df, self.most_copies = stored.df, stored.metrics["most"]
+        self._rows, self._strategy = stored.rows, strategy
+        size = table_bytes(self.df, stored.rows, stored.metrics["widest"])
+        self.fit_broadcast = fits_broadcast(edges.sparkSession, size, strategy)
+        self.filter = BloomFilter(self.df.select(*_ENDS), stored.rows)
+
+    def joined_to(self, paths: DataFrame, count: bool = False) -> DataFrame:
+        """The closed ``paths``, or with ``count`` the distinct ones and their ``copies``."""
+        if self.fit_broadcast:
+            closed = paths.join(F.broadcast(self.df), _ENDS).select(*paths.columns, "closing_edges")
+            return count_copies(closed) if count else closed
+        likely = self.filter.sift(paths)
+        likely = materialize(count_copies(likely) if count else likely).df
+        closed = lookup_join(likely, self.df, _ENDS, self._rows, strategy=self._strategy)
+        return closed.select(*likely.columns, "closing_edges")
+
+
 def _paths_through(edges: DataFrame) -> DataFrame:
     return degrees(edges).withColumn("paths", F.col("in_degree") * F.col("out_degree"))
