@@ -3,22 +3,20 @@
 from __future__ import annotations
 
 from contextlib import ExitStack
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkloom.functions.aggregates import peak, total
 from linkloom.operators.degrees import degrees
+from linkloom.operators.edge_index import EdgeIndex
 from linkloom.operators.edges import both_ways
 from linkloom.plans.joins import KeySplit
 from linkloom.plans.lineage import materialize
 from linkloom.plans.rows import count_copies
-from linkloom.plans.sizing import fits_broadcast, table_bytes
 from linkloom.session import temporary_settings
 
-# State that is this many times smaller than the set of vertices is sent to the edges as a whole.
-_SPARSE_RATIO = 10
-
 
 class Graph:
     """Edges partitioned, sorted and cached by follower, so that iterations shuffle only state.
@@ -48,6 +46,7 @@ class Graph:
         counted = materialize(
             degrees(edges, extra_vertices), total=total("out_degree"), peak=peak("out_degree")
         )
+        self._input, self._counted = edges, counted
         self.degrees = counted.df
         self.vertex_count = counted.rows
         self.layers = ["backward"] if two_way else []
@@ -84,6 +83,11 @@ class Graph:
         self._undo.callback(df.persist().unpersist)
         return df
 
+    @cached_property
+    def edge_index(self) -> EdgeIndex:
+        """The edges as searches need them. It is stored on first use, and needs no cache."""
+        return EdgeIndex(self._input, self._counted, self.layers, self._split.tasks)
+
     @property
     def vertices(self) -> DataFrame:
         return self.degrees.select("id")
@@ -92,17 +96,12 @@ class Graph:
         """The vertices that occur in ``ids``, once each."""
         return self.vertices.join(ids.select("id").distinct(), "id", "left_semi")
 
-    def send(self, state: DataFrame, rows: int | None = None) -> DataFrame:
+    def send(self, state: DataFrame) -> DataFrame:
         """Pass each row of ``state`` along the distinct edges that leave its ``id`` in its layer.
 
         The result has ``src``, ``dst``, the edge's ``copies`` and the other columns of ``state``.
-        If a counted bound on its ``rows`` shows the state to be small, it just filters the edges.
         """
         senders = state.withColumnRenamed("id", "src")
-        sparse = rows is not None and rows * _SPARSE_RATIO <= self.vertex_count
-        if sparse and fits_broadcast(state.sparkSession, table_bytes(state, rows)):
-            edges = self._edges.drop(*self._split.salt)
-            return edges.join(F.broadcast(senders), ["src", *self.layers])
         # Left to itself, Spark does not shuffle state again that was just summed by vertex.
         if self._split.salt:
             senders = self._split.right(senders, self.layers)

@@ -7,14 +7,15 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from linkloom.functions.formatting import UNREACHED
 from linkloom.operators.graph import Graph
-from linkloom.plans.lineage import Snapshot, combine, materialize
-from linkloom.plans.sizing import fits_broadcast, table_bytes
+from linkloom.plans import buckets, pruning
+from linkloom.plans.lineage import Snapshot
+from linkloom.session import temporary_settings
 
-# Beyond this many stored frontiers they are merged, so that deep searches read few folders.
+# Beyond this many stored frontiers they are merged, so that deep searches read few files.
 _MAX_FRONTIERS = 30
-# A frontier that is this many times smaller than what is known counts as the tail of the search.
-_TAIL_RATIO = 100
+_SETTINGS = buckets.READ_SETTINGS | pruning.READ_SETTINGS
 
 
 def spread(
@@ -31,45 +32,32 @@ def spread(
     a lane belong to independent searches that advance together. ``carry`` holds named aggregates
     over the messages that arrive at a vertex in one hop, which ``seeds`` must have as columns too.
 
-    Each hop expands and writes only the vertices that have just improved. The result holds every
-    improvement. That is one row per reached vertex if the seeds are true distances; otherwise the
-    smallest row of each vertex counts.
+    Each hop expands and writes only the vertices that have just improved, and shuffles only them
+    and their offers: the edges and the visited rows are stored in buckets and stay there.
+
+    The result holds every improvement. That is one row per reached vertex if the seeds are true
+    distances; otherwise the smallest row of each vertex counts. No sum reaches ``UNREACHED``.
     """
+    spark, edges = seeds.sparkSession, graph.edge_index
     searches = [*graph.layers, *lanes]
-    arrival = [*searches, F.col("dst").alias("id")]
+    arrival, key = [*searches, F.col("dst").alias("id")], [*searches, "id"]
     best = (F.min("dist") + step).alias("dist")
-    frontier = materialize(seeds.withColumn("dist", F.col("dist").cast("long")))
-    found, hops = [frontier], 0
-    while frontier.rows and (max_hops is None or hops < max_hops):
-        known = combine(found)
-        offers = graph.send(frontier.df, frontier.rows).groupBy(*arrival).agg(best, *carry)
-        frontier = _improvements(offers, known, [*searches, "id"], frontier.rows)
-        if len(found) >= _MAX_FRONTIERS:
-            found = [known.succeeded_by(known.df)]
-        found.append(frontier)
-        hops += 1
-    return combine(found)
-
-
-def _improvements(offers: DataFrame, known: Snapshot, key: list[str], senders: int) -> Snapshot:
-    """Store the offers that beat all known values.
-
-    Most hops of a search are a long tail with few offers. There the offers are counted first, so
-    that they can pick out their rivals, instead of all known values being shuffled again.
-    """
-    spark = offers.sparkSession
-    rivals = known.df.select(*key, "dist")
+    goes_on = F.col("dist") < UNREACHED - step if step else F.lit(True)
+    visited, hops = buckets.BucketedLog(spark, key, edges.buckets), 0
+    with temporary_settings(spark, _SETTINGS):
+        seeds = seeds.withColumn("dist", F.col("dist").cast("long"))
+        frontier = visited.append(visited.partitioned(seeds))
+        while frontier.rows and (max_hops is None or hops < max_hops):
+            if len(visited.parts) > _MAX_FRONTIERS:
+                visited.compact()
+            sent = edges.send(frontier.df.where(goes_on), frontier.rows)
+            offers = sent.groupBy(*arrival).agg(best, *carry)
+            frontier = visited.append(_unbeaten(offers, visited.whole().df, key))
+            hops += 1
+    return visited.whole()
+
+
+def _unbeaten(offers: DataFrame, known: DataFrame, key: Sequence[str]) -> DataFrame:
     same_vertex = " AND ".join(f"offer.{column} = rival.{column}" for column in key)
     beaten = F.expr(f"{same_vertex} AND rival.dist <= offer.dist")
-
-    def unbeaten(offered: DataFrame, by: DataFrame) -> DataFrame:
-        return offered.alias("offer").join(by.alias("rival"), beaten, "left_anti")
-
-    in_tail = senders * _TAIL_RATIO < known.rows
-    if not in_tail or fits_broadcast(spark, table_bytes(rivals, known.rows)):
-        return materialize(unbeaten(offers, rivals.hint("merge")))
-    stored = materialize(offers)
-    asked = stored.df.select(*key)
-    if fits_broadcast(spark, table_bytes(asked, stored.rows)):
-        rivals = rivals.join(F.broadcast(asked), key, "left_semi")
-    return stored.succeeded_by(unbeaten(stored.df, rivals))
+    return offers.alias("offer").join(known.hint("merge").alias("rival"), beaten, "left_anti")

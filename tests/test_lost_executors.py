@@ -5,35 +5,40 @@ import pytest
 from linkloom.operators.distances import shortest_distances
 from linkloom.operators.pagerank import pagerank
 from linkloom.plans import lineage
+from linkloom.plans.buckets import BucketedLog
 from tests import brute_force
 from tests.comparing import by_id
 from tests.samples import TINY, odd_graph
 
 
 @pytest.fixture
-def lost_caches(spark, monkeypatch):
-    """Drops all cached blocks and shuffle outputs before every snapshot, and lists the caches."""
+def losses(spark, monkeypatch):
+    """Drops all cached blocks and shuffle outputs before every snapshot; lists the caches lost."""
     context, lost = spark.sparkContext._jsc, []
-    next_path = lineage.scratch_path
 
-    def after_a_loss(session):
-        for cache in context.getPersistentRDDs().values():
-            cache.unpersist(True)
-            lost.append(cache.id())
-        environment = context.sc().env()
-        environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
-        return next_path(session)
+    def after_a_loss(step):
+        def run(*arguments):
+            caches = list(context.getPersistentRDDs().values())
+            for cache in caches:
+                cache.unpersist(True)
+            lost.append(len(caches))
+            environment = context.sc().env()
+            environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+            return step(*arguments)
 
-    monkeypatch.setattr(lineage, "scratch_path", after_a_loss)
+        return run
+
+    monkeypatch.setattr(lineage, "scratch_path", after_a_loss(lineage.scratch_path))
+    monkeypatch.setattr(BucketedLog, "append", after_a_loss(BucketedLog.append))
     return lost
 
 
-def test_a_search(edges_of, lost_caches):
+def test_a_search(edges_of, losses):
     found = by_id(shortest_distances(edges_of(TINY), 7))
-    assert lost_caches and found == brute_force.distances(TINY, 7)
+    assert found == brute_force.distances(TINY, 7) and len(losses) > max(found.values())
 
 
-def test_pagerank_with_split_hubs(edges_of, lost_caches, as_if_large):
+def test_pagerank_with_split_hubs(edges_of, losses, as_if_large):
     graph = odd_graph(1) + [(1, n) for n in range(100)]
     ranks = by_id(pagerank(edges_of(graph), 2))
-    assert lost_caches and ranks == pytest.approx(brute_force.pagerank(graph, 2))
+    assert any(losses) and ranks == pytest.approx(brute_force.pagerank(graph, 2))

@@ -39,14 +39,17 @@ def assert_scalable(df):
 @pytest.fixture(scope="module")
 def checked_writes():
     """Checks the plan of every snapshot and table that a report writes on its way."""
-    write = DataFrameWriter.parquet
 
-    def check_and_write(writer, path):
-        assert_scalable(writer._df)
-        write(writer, path)
+    def checked(write):
+        def check_and_write(writer, *target):
+            assert_scalable(writer._df)
+            write(writer, *target)
+
+        return check_and_write
 
     with pytest.MonkeyPatch.context() as patch:
-        patch.setattr(DataFrameWriter, "parquet", check_and_write)
+        for method in ("parquet", "saveAsTable"):
+            patch.setattr(DataFrameWriter, method, checked(getattr(DataFrameWriter, method)))
         yield
 
 
