@@ -58,7 +58,7 @@ def is_adjacency_line(line: Column) -> Column:
 def is_search_state_line(line: Column) -> Column:
     """Whether a line has the form ``id:id,id,...:distance``."""
     return (
-        line.rlike(rf"^{_INTEGER}:{_ID_LIST}:[0-9]++\z")
+        line.rlike(rf"^{_INTEGER}:{_ID_LIST}:{_INTEGER}\z")
         & _starts_with_readable_ids(line)
         & field(line, 3, ":").try_cast("long").isNotNull()
     )

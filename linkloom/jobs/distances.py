@@ -80,7 +80,8 @@ def extend_search(
     """Search any mix of state and adjacency files, to carry a saved search on into new lists.
 
     All files in GRAPH_FOLDER and its subfolders are one input, whichever tool wrote them. A line
-    with three fields is state, whose distance is trusted until a shorter route turns up.
+    with three fields is state: it starts its account at that distance, which holds until a shorter
+    route turns up. With strict, state that starts another account at 0 is refused.
     """
     ids = _format(text_ids)
     source = ids.value(source)
@@ -88,7 +89,8 @@ def extend_search(
 
     def write(folder: str) -> None:
         raw = read_lines(spark, graph_folder, subfolders=True)
-        known = _searched_from(source, ids.adjacency_and_state(raw, strict))
+        known = ids.adjacency_and_state(raw, strict)
+        known = _searched_from(source, known) if strict else materialize(known).df
         edges = adjacency_to_edges(known)
         found = distances.resume_distances(edges, known.drop("neighbors"), source=source)
         _write_state(found, edges, folder)

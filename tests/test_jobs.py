@@ -118,12 +118,18 @@ def test_a_saved_search_goes_on_into_new_lists(spark, text_folder, tmp_path, out
     distances.extend_search(spark, 1, f"{tmp_path}/mixed", output)
     reached = ["1:2,3,5:0", "2:9:1", "3:4:1", "4:5:2", "5::1", "8::3", "9:8:2"]
     assert lines_in(output) == sorted([*reached, f"6::{UNREACHED}", f"7:1:{UNREACHED}"])
-    with pytest.raises(ValueError, match="not searched from"):
-        distances.extend_search(spark, 7, f"{tmp_path}/mixed", f"{output}-2")
     with pytest.raises(PySparkException, match="unreadable line: bad"):
         distances.extend_search(spark, 1, f"{tmp_path}/mixed", f"{output}-3", strict=True)
 
 
+def test_every_state_line_starts_its_account_unless_the_job_is_strict(spark, text_folder, output):
+    folder = text_folder("state", "1:2:0\n3:4:-5\n7:1,5:+9\n")
+    found = distances.extend_search(spark, 7, folder, output).drop("neighbors")
+    assert rows(found) == [(1, 0), (2, 1), (3, -5), (4, -4), (5, 1), (7, 0)]
+    with pytest.raises(ValueError, match="not searched from"):
+        distances.extend_search(spark, 7, folder, f"{output}-2", strict=True)
+
+
 def test_a_name_keeps_a_byte_order_mark_at_the_start_of_a_file(spark, text_folder, output):
     folder = text_folder("edges", "\n\ufeffann,ann\n")
     state = distances.edges_to_distances(spark, "\ufeffann", folder, output, text_ids=True)
