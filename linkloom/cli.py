@@ -25,6 +25,7 @@ from linkloom.jobs import (
     prediction,
     ranking,
     refresh,
+    sharding,
     triangles,
 )
 from linkloom.queries.catalog import run_report
@@ -40,6 +41,7 @@ COMMANDS: dict[str, Callable[..., DataFrame]] = {
     "number-lines": ingest.number_lines,
     "gate": ingest.gate_edge_files,
     "renumber": numbering.renumber_accounts,
+    "shard": sharding.shard_graph,
     "count-followers": counts.count_followers,
     "count-followers-as-tuples": counts.count_followers_as_tuples,
     "count-paths": triangles.count_two_hop_paths,

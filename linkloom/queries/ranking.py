@@ -1,4 +1,4 @@
-"""Reports on PageRank."""
+"""Reports on PageRank, and on hubs and authorities."""
 
 from __future__ import annotations
 
@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from linkloom.jobs.exports import publish_influence
 from linkloom.jobs.ranking import rank_chains
-from linkloom.operators import edges, pagerank
+from linkloom.operators import edges, hits, pagerank
 from linkloom.operators.degrees import follower_counts
 from linkloom.plans.lineage import scratch_path
 from linkloom.queries.sql_parts import (
@@ -152,6 +152,25 @@ SELECT account_id,
 FROM accounts"""
 
 
+def hubs_and_authorities(spark: SparkSession, warehouse: str) -> DataFrame:
+    """The curators who follow the best accounts, and the authorities whom the best ones follow."""
+    scored = hits.hubs_and_authorities(Warehouse(spark, warehouse).edges())
+    return scored.withColumnRenamed("id", "account_id")
+
+
+HUBS_AND_AUTHORITIES_SQL = f"""
+WITH RECURSIVE {SIMPLE_EDGES}, {VERTICES},
+turns AS (SELECT 0 AS parity, src, dst FROM edges UNION ALL SELECT 1, dst, src FROM edges),
+scores(step, id, score) AS (
+    SELECT 0, id, 1 / count(*) OVER () FROM vertices
+    UNION ALL
+    SELECT step + 1, dst, sum(score) / sum(sum(score)) OVER ()
+    FROM scores JOIN turns ON src = id AND parity = step % 2 WHERE step < 20 GROUP BY step, dst)
+SELECT id AS account_id, coalesce(sum(score) FILTER (step = 20), 0) AS hub_score,
+       coalesce(sum(score) FILTER (step = 19), 0) AS authority_score
+FROM scores GROUP BY id"""
+
+
 def _chain_count(tables: Warehouse) -> int:
     """The largest k whose cube, the work of ranking k chains, is at most the account count."""
     accounts = tables.accounts().count()
