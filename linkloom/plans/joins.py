@@ -17,6 +17,7 @@ from linkloom.functions import aggregates
 from linkloom.plans.lineage import Snapshot, materialize
 from linkloom.plans.sizing import (
     MAX_ROWS_PER_TASK,
+    MAX_TASKS,
     Strategy,
     fits_broadcast,
     table_bytes,
@@ -38,13 +39,20 @@ class KeySplit:
 
     ``load`` has one row per key with its ``left_rows`` and ``right_rows``. ``peak`` is their
     largest product, and ``total`` at least the sum of all. A row counts as ``row_weight`` ordinary
-    ones.
+    ones, and there are at least ``min_tasks`` however few the rows.
     """
 
     def __init__(
-        self, load: DataFrame, on: Sequence[str], total: float, peak: float, row_weight: float = 1
+        self,
+        load: DataFrame,
+        on: Sequence[str],
+        total: float,
+        peak: float,
+        row_weight: float = 1,
+        min_tasks: int = 1,
     ) -> None:
-        self.tasks = tasks_for(load.sparkSession, total * row_weight)
+        needed = tasks_for(load.sparkSession, total * row_weight)
+        self.tasks = max(needed, min(min_tasks, MAX_TASKS))
         self._on = list(on)
         share = total / self.tasks
         self.salt = ["_task", "_tile"] if peak > share else []
