@@ -5,11 +5,10 @@ from __future__ import annotations
 from collections import Counter
 from dataclasses import dataclass
 
-from linkloom.llm.dom import HEADINGS, Block, Element, Page
+from linkloom.llm.dom import HEADINGS, KNOWN_TAGS, Block, Element, Page
 
 RELATIONS = 4
 
-_MOST_ANCESTOR_FEATURES = 24
 _FARTHEST = 4
 _LEAD_CHARS = 80
 _SUSPECT_WEIGHT = 0.01
@@ -53,8 +52,7 @@ def regions_of(page: Page) -> dict[Element | None, Region]:
             continue
         against = cue not in (None, "content") and element not in wrappers
         features = {f"cue={cue},{element in wrappers}"} if cue else set()
-        if len(outer.features) < _MOST_ANCESTOR_FEATURES:
-            features.add(f"in={element.tag}")
+        features.add(f"in={element.tag if element.tag in KNOWN_TAGS else 'other'}")
         regions[element] = Region(
             outer.features | features,
             cue if against or cue == "content" and outer.clean else outer.nearest,

@@ -1,7 +1,8 @@
 """A linear-chain conditional random field with two labels (Lafferty, McCallum and Pereira, 2001).
 
 An item has binary features, and each pair of neighbours has one of a few relations, which selects
-the transition scores between them. All chains of a batch are worked through in lockstep.
+the transition scores between them. All chains of a batch are worked through side by side, and in
+training so are the chunks of a long chain.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from itertools import chain
 
 import numpy as np
 
-from linkloom.llm.arrays import Lockstep
+from linkloom.llm.arrays import Lockstep, offsets_of, scan
 
 MIN_FEATURE_COUNT = 2
 
@@ -74,29 +75,26 @@ class _Likelihood:
     def __init__(
         self, chains: Chains, labels: np.ndarray, names: list[str], relations: int
     ) -> None:
-        layout = Lockstep(chains.lengths)
         column = {name: number for number, name in enumerate(names)}
-        known = [[column[f] for f in chains.features[n] if f in column] for n in layout.order]
+        known = [[column[name] for name in item if name in column] for item in chains.features]
         self._items = np.repeat(np.arange(len(known)), np.fromiter(map(len, known), np.intp))
         self._columns = np.fromiter(chain.from_iterable(known), np.intp)
-        self._steps = layout.steps
-        self._labels = labels[layout.order].astype(np.intp)
-        self._relations = chains.relations[layout.order]
-        self._before = np.full(len(known), -1)
-        for earlier, later in layout.steps:
-            self._before[later] = np.arange(earlier.start, earlier.stop)
+        self._lengths, self._relations = chains.lengths, chains.relations
+        self._labels = labels.astype(np.intp)
+        self._before = np.arange(len(known)) - 1
+        self._before[offsets_of(chains.lengths)[:-1][chains.lengths > 0]] = -1
         self._in_relation = np.eye(relations)[self._relations].T * (self._before >= 0)
 
     def gradient(self, weights: np.ndarray, transitions: np.ndarray) -> np.ndarray:
         """Observed less expected counts, with the expectations from a forward-backward pass."""
         scores = np.bincount(self._items, weights[self._columns], len(self._labels))
         unary = np.exp(_by_label(scores) - np.maximum(scores, 0)[:, None])
-        pairs = np.exp(transitions.reshape(-1, 2, 2))[self._relations] * unary[:, None, :]
-        forward, backward = unary.copy(), np.ones_like(unary)
-        for earlier, later in self._steps:
-            forward[later] = _normalised(np.einsum("na,nab->nb", forward[earlier], pairs[later]))
-        for earlier, later in reversed(self._steps):
-            backward[earlier] = _normalised(np.einsum("nab,nb->na", pairs[later], backward[later]))
+        pairs = np.exp(transitions.reshape(-1, 2, 2))[self._relations]
+        pairs[self._before < 0] = 1
+        pairs *= unary[:, None, :]
+        forward = _messages(pairs, self._lengths)
+        # A chain's first item looks the same from either label, so the chain before learns nothing.
+        backward = _messages(np.roll(pairs, -1, axis=0).mT[::-1], self._lengths[::-1])[::-1]
 
         surprise = self._labels - _normalised(forward * backward)[:, 1]
         joint = forward[self._before, :, None] * pairs * backward[:, None, :]
@@ -106,6 +104,16 @@ class _Likelihood:
         return np.concatenate((by_feature, by_relation.ravel()))
 
 
+def _messages(steps: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The odds of both labels after each of the 2-by-2 ``steps`` of some chains."""
+
+    def advance(odds: np.ndarray, step: np.ndarray) -> np.ndarray:
+        reached = odds[0] * step[:2] + odds[1] * step[2:]
+        return reached / (reached[0] + reached[1])
+
+    return scan(advance, np.ones(2), steps.reshape(-1, 4).T.copy(), lengths).T
+
+
 def _by_label(scores: np.ndarray) -> np.ndarray:
     return np.stack((np.zeros(len(scores)), scores), axis=1)
 

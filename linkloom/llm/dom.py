@@ -17,6 +17,8 @@ _INLINE = set(
 )
 _CONTAINERS = {"", *"article aside center div footer form header main nav section td".split()}
 HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
+_STRUCTURE = "blockquote caption dd details dl dt figcaption figure li ol p pre table th tr ul"
+KNOWN_TAGS = _INLINE | _CONTAINERS | HEADINGS | set(_STRUCTURE.split())
 _ENDED_BY = {
     "li": {"li"},
     **dict.fromkeys(("dt", "dd"), {"dt", "dd"}),

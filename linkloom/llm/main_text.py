@@ -18,7 +18,6 @@ from linkloom.llm.frames import map_texts, store
 from linkloom.llm.layouts import labelled_page
 
 TRAINING_PAGES = 2_000
-TRAINING_BLOCKS_PER_PAGE = 300
 LAYOUT_PAGES = 1_600
 SELF_LABELLED_PAGES = 200
 
@@ -49,8 +48,8 @@ def fit_extractor(labelled: DataFrame, training_pages: int = TRAINING_PAGES) ->
     """Learn from rows of ``html`` and main ``text``; a block is main if it is a line of the text.
 
     About ``training_pages`` distinct pages at most are drawn by hash. Tasks parse them, and only
-    their features are collected. Rows with a null and pages of more than
-    ``TRAINING_BLOCKS_PER_PAGE`` blocks are passed over. Without rows, the model keeps no block.
+    their features are collected. Pages of any size teach whole, copies count once, and rows with a
+    null are passed over. Without rows, the model keeps no block.
     """
     stored = store(labelled.select("html", "text").dropna())
 
@@ -65,7 +64,6 @@ def fit_extractor(labelled: DataFrame, training_pages: int = TRAINING_PAGES) ->
         _sample(stored.df, training_pages)
         .select(F.xxhash64("html", "text").alias("key"), described.alias("page"))
         .select("key", "page.*")
-        .where(F.size("labels") <= TRAINING_BLOCKS_PER_PAGE)
         .toArrow()
         .sort_by("key")
     )
@@ -85,14 +83,16 @@ def extract_main_text(pages: DataFrame, model: Crf, html_col: str = "html") -> D
     Character references are decoded, and white space within a block becomes one space. ``<br>``
     ends a block. Scripts, styles, controls and hidden elements never count as text. The text is
     empty for null or empty HTML, and where no block is kept. Pages of any length and with broken
-    markup are read whole, one by one, so no row is added or dropped.
+    markup are read whole, one by one, so no row is added or dropped. Where two labellings score the
+    same, the last block in which they differ is left out.
     """
     extract = partial(_main_texts, model=model)
     return pages.withColumn("text", map_texts(extract, html_col, "string", _BLOCK_BYTES))
 
 
 def _sample(pages: DataFrame, size: int) -> DataFrame:
-    return pages.where(uniform(size, "html") * pages.count() < size).distinct()
+    [(distinct,)] = pages.select(F.count_distinct(F.xxhash64("html"))).collect()
+    return pages.where(uniform(size, "html") * distinct < size).distinct()
 
 
 def _example(source: str, text: str) -> tuple[list[str], list[int], list[bool]]:

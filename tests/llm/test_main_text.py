@@ -5,10 +5,16 @@ from itertools import pairwise, product
 import numpy as np
 import pytest
 
-from linkloom.llm import dom, queries
-from linkloom.llm.crf import Chains, Crf, fit_crf
+from linkloom.llm import arrays, dom, queries
+from linkloom.llm.block_features import describe
+from linkloom.llm.crf import Chains, Crf, _Likelihood, fit_crf
 from linkloom.llm.layouts import labelled_page
-from linkloom.llm.main_text import extract_main_text, fit_extractor, layout_pages
+from linkloom.llm.main_text import (
+    extract_main_text,
+    fit_extractor,
+    layout_pages,
+    self_labelled_pages,
+)
 from linkloom.plans.rows import small_table
 from tests.comparing import by_id, rows
 from tests.llm.samples import prose, stored, with_clutter
@@ -78,6 +84,70 @@ def test_viterbi_finds_the_best_of_all_labellings():
         assert tuple(found[items]) == max(totals, key=totals.get)
 
 
+def test_a_tie_leaves_the_later_block_out():
+    only_one_of_two = Crf({"x": 1.0}, np.array([[[0, 0], [0, -5.0]]]))
+    chains = Chains(np.array([2, 1]), [["x"], ["x"], []], np.zeros(3, int))
+    assert only_one_of_two.decode(chains).tolist() == [True, False, False]
+
+
+@pytest.mark.parametrize("chunk", [2, 500])
+def test_the_gradient_equals_a_sum_over_all_labellings(monkeypatch, chunk):
+    monkeypatch.setattr(arrays, "SCAN_CHUNK", chunk)
+    draw, lengths = np.random.default_rng(0), np.array([5, 0, 1, 7])
+    labels, relations, values = *draw.integers(2, size=(2, 13)), draw.normal(size=13 + 8)
+    names = [str(n) for n in range(13)]
+
+    def counts(items, labelling):
+        pairs = zip(relations[items[1:]], pairwise(labelling))
+        steps = [13 + 4 * relation + 2 * a + b for relation, (a, b) in pairs]
+        return np.bincount([*items[np.array(labelling, bool)], *steps, 21])[:21]
+
+    expected = 0
+    for items in np.split(np.arange(13), np.cumsum(lengths)[:-1]):
+        every = np.array([counts(items, choice) for choice in product((0, 1), repeat=len(items))])
+        expected += counts(items, labels[items]) - np.average(every, 0, np.exp(every @ values))
+    likelihood = _Likelihood(Chains(lengths, [[n] for n in names], relations), labels, names, 2)
+    np.testing.assert_allclose(likelihood.gradient(values[:13], values[13:]), expected, atol=1e-12)
+
+
+def test_pages_of_a_thousand_blocks_teach(spark):
+    def page(seed):
+        lines = [f"{prose(8, 1000 * seed + n)}." for n in range(900)]
+        menu = "".join(f"<li><a href=/>{prose(1, n)}</a>" for n in range(100))
+        return f"<ul>{menu}</ul><div><p>{'<p>'.join(lines)}</div>", "\n".join(lines)
+
+    seen = small_table(spark, [page(0), page(1)], "html string, text string")
+    unseen = small_table(spark, [page(2)[:1]], "html string")
+    assert rows(extract_main_text(unseen, fit_extractor(seen))) == [page(2)]
+
+
+def test_copies_do_not_shrink_the_sample_of_pages(spark):
+    pages = spark.range(50_000).selectExpr("concat('<article><p>Page ', least(id, 999)) AS html")
+    assert 150 < self_labelled_pages(pages, 200).count() < 250
+
+
+def test_the_innermost_ancestor_counts_below_any_number_of_others():
+    wrappers = "".join(f"<x-{n}>" for n in range(100))
+    [features], _ = describe(dom.parse(f"{wrappers}<blockquote><p>Deep down."))
+    assert {name for name in features if name[:3] == "in="} >= {"in=other", "in=blockquote", "in=p"}
+    assert len(features) < 40
+
+
+def test_extraction_equals_a_plain_search_for_each_pages_best_labelling(extract, model):
+    def plain(source):
+        page, paths = dom.parse(source), [(0, ())]
+        for features, relation in zip(*describe(page)):
+            own, steps = sum(model.weights.get(f, 0) for f in features), model.transitions[relation]
+            paths = [
+                max((s + to * own + (steps[p[-1], to] if p else 0), (*p, to)) for s, p in paths)
+                for to in (0, 1)
+            ]
+        return "\n".join(block.text for block, kept in zip(page.blocks, max(paths)[1]) if kept)
+
+    sources = [labelled_page(seed)[0] for seed in range(20_000, 20_060)]
+    assert extract(sources) == list(map(plain, sources))
+
+
 def test_training_learns_what_only_transitions_can_tell():
     flips = np.random.default_rng(0).integers(2, size=(200, 6))
     labels = (np.cumsum(flips, axis=1) % 2).astype(bool)
