@@ -32,7 +32,7 @@ from linkloom.plans.rows import small_table
 UNDETERMINED = "und"
 SWITCH_PENALTY = 12.0
 TEXTS_PER_LANGUAGE = 5_000
-MAX_LANGUAGES = 256
+MAX_MODEL_BYTES = 64 * 1024**2
 MIN_SCRIPT_SHARE = 0.02
 
 # The Unicode blocks of the major scripts. Letters outside them count as one further script.
@@ -66,9 +66,8 @@ SCRIPT_RANGES = {
 
 _SCRIPTS = len(SCRIPT_RANGES) + 2
 _LONGEST_GRAM = 4
-_BUCKET_BITS = 17
-_BUCKETS = 1 << _BUCKET_BITS
-_SLOTS = 2 * _BUCKETS + _SCRIPTS
+_FEWEST_BUCKETS, _MOST_BUCKETS = 2**6, 2**17
+_BYTES_PER_BUCKET = 8
 _GRAM_MULTIPLIER = np.uint32(0x9E3779B1)
 _SHARED_WEIGHT = 0.01
 _BACKOFF_COUNT = 5
@@ -104,24 +103,30 @@ def fit_languages(
     text_col: str = "text",
     lang_col: str = "lang",
     texts_per_language: int = TEXTS_PER_LANGUAGE,
+    max_model_bytes: int = MAX_MODEL_BYTES,
 ) -> LanguageModel:
     """Learn from the rows that have both a text and a language.
 
     Of a language with more distinct texts, about ``texts_per_language`` are drawn by their hash,
     and copies count once. Tasks count the n-grams, so only the model itself is collected.
-    More than ``MAX_LANGUAGES`` different labels are refused; without rows, no language is learned.
+    Without rows, no language is learned.
+
+    Every task gets a copy of the model, so it stays within ``max_model_bytes``: very many languages
+    get fewer hash buckets each. Labels so many that even the fewest would not fit are an error.
     """
     spark = labelled.sparkSession
+    room = max_model_bytes // _BYTES_PER_BUCKET
     rows = labelled.select(text_col, lang_col).toDF("text", "lang").dropna()
     sizes = (
         rows.groupBy("lang")
         .agg(F.count("*").alias("rows"), F.count_distinct(F.xxhash64("text")).alias("texts"))
         .orderBy(F.desc("rows"), "lang")
         .select("lang", "texts")
-        .take(MAX_LANGUAGES + 1)
+        .take(room // _FEWEST_BUCKETS + 1)
     )
-    if len(sizes) > MAX_LANGUAGES:
-        raise ValueError(f"{lang_col} holds more than {MAX_LANGUAGES} different languages")
+    if len(sizes) * _FEWEST_BUCKETS > room:
+        raise ValueError(f"a model of all labels in {lang_col} needs more than max_model_bytes")
+    buckets = min(1 << (room // max(len(sizes), 1)).bit_length() - 1, _MOST_BUCKETS)
     rates = [(lang, number, texts_per_language / n) for number, (lang, n) in enumerate(sizes)]
     numbered = small_table(spark, rates, "lang string, no int, rate double")
     sample = (
@@ -131,11 +136,12 @@ def fit_languages(
         .distinct()
         .repartition(spark.sparkContext.defaultParallelism)
     )
-    counted = sample.mapInArrow(partial(_count, alphabet=_alphabet()), "no long, slot long, n long")
+    count = partial(_count, alphabet=_alphabet(), buckets=buckets)
+    counted = sample.mapInArrow(count, "no long, slot long, n long")
     totals = counted.groupBy("no", "slot").agg(F.sum("n").alias("n")).toArrow()
-    counts = np.zeros((len(sizes), _SLOTS), np.float32)
+    counts = np.zeros((len(sizes), 2 * buckets + _SCRIPTS), np.float32)
     counts[totals["no"].to_numpy(), totals["slot"].to_numpy()] = totals["n"].to_numpy()
-    return _estimate(tuple(lang for lang, _ in sizes), counts)
+    return _estimate(tuple(lang for lang, _ in sizes), counts, buckets)
 
 
 def identify_languages(
@@ -228,14 +234,14 @@ class _Words:
         self.scripts, self.letters = scripts[starts], letters[self._words]
         self._after_digit = (codes[starts - 1] >= ord("0")) & (codes[starts - 1] <= ord("9"))
 
-    def grams(self) -> Iterator[np.ndarray]:
+    def grams(self, buckets: int) -> Iterator[np.ndarray]:
         """For each length, the bucket of the n-gram at every position; 0 where there is none.
 
         A unigram is a letter. A longer n-gram starts one place before a letter, so it may hold the
         space in front of its word or behind it, but never reaches into the next word.
         """
         codes, in_word = self._codes, self._codes != ord(" ")
-        shift = np.uint32(32 - _BUCKET_BITS)
+        shift = np.uint32(33 - buckets.bit_length())
         yield ((codes * _GRAM_MULTIPLIER >> shift) * in_word).astype(np.intp)
         state, inside = np.roll(codes, 1) * _GRAM_MULTIPLIER, in_word
         for ahead in range(_LONGEST_GRAM - 1):
@@ -245,7 +251,7 @@ class _Words:
 
     def scores(self, model: LanguageModel) -> np.ndarray:
         """The log-likelihood of each word, with one row per language."""
-        grams = list(self.grams())
+        grams = list(self.grams(model.gram_scores.shape[1]))
         known = model.uses_script.any(axis=0)[self.scripts]
         scores = np.tile(np.where(known, -np.inf, 0).astype(np.float32), (len(model.languages), 1))
         for row, table, uses_script in zip(scores, model.gram_scores, model.uses_script):
@@ -262,7 +268,7 @@ class _Words:
         its alphabet. Words in a script that the language does not use get 0, and so do those
         right after a digit, so that a key does not count as a dozen words.
         """
-        grams = list(self.grams())
+        grams = list(self.grams(model.gram_scores.shape[1]))
         # For each longer n-gram, whether one ends at a position.
         ending = [np.roll(gram > 0, ahead) for ahead, gram in enumerate(grams[1:])]
         is_symbol, starts = ending[0] | ending[1], self._runs[self._words]
@@ -299,17 +305,19 @@ def _words_in_blocks(texts: pa.Array, alphabet: _Alphabet) -> Iterator[_Words]:
         yield _Words(segments[part], owners[part], origins[part], alphabet)
 
 
-def _count(batches: Iterable[pa.RecordBatch], alphabet: _Alphabet) -> Iterator[pa.RecordBatch]:
+def _count(
+    batches: Iterable[pa.RecordBatch], alphabet: _Alphabet, buckets: int
+) -> Iterator[pa.RecordBatch]:
     """A task's counts for each language: of the n-gram buckets, the symbols and the scripts."""
     counts: dict[int, np.ndarray] = {}
     for batch in batches:
         for number in batch["no"].unique().to_pylist():
             texts = batch["text"].filter(pc.equal(batch["no"], number))
-            slots = counts.setdefault(number, np.zeros(_SLOTS, np.int64))
-            grams, symbols, letters = np.split(slots, [_BUCKETS, 2 * _BUCKETS])
+            slots = counts.setdefault(number, np.zeros(2 * buckets + _SCRIPTS, np.int64))
+            grams, symbols, letters = np.split(slots, [buckets, 2 * buckets])
             for words in _words_in_blocks(texts, alphabet):
                 np.add.at(letters, words.scripts, words.letters.astype(np.int64))
-                by_length = [np.bincount(gram, minlength=_BUCKETS)[1:] for gram in words.grams()]
+                by_length = [np.bincount(gram, None, buckets)[1:] for gram in words.grams(buckets)]
                 grams[1:] += sum(by_length)
                 symbols += np.append(len(words.letters), by_length[0])
     for number, slots in counts.items():
@@ -317,9 +325,9 @@ def _count(batches: Iterable[pa.RecordBatch], alphabet: _Alphabet) -> Iterator[p
         yield pa.record_batch({"no": np.full(len(used), number), "slot": used, "n": slots[used]})
 
 
-def _estimate(languages: tuple[str, ...], counts: np.ndarray) -> LanguageModel:
+def _estimate(languages: tuple[str, ...], counts: np.ndarray, buckets: int) -> LanguageModel:
     """Smooth towards the mean of all languages, so that an unseen n-gram favours none of them."""
-    grams, symbols, letters = np.split(counts, [_BUCKETS, 2 * _BUCKETS], axis=1)
+    grams, symbols, letters = np.split(counts, [buckets, 2 * buckets], axis=1)
     shares = grams / np.maximum(grams.sum(axis=1, keepdims=True), 1)
     shared = shares.sum(axis=0) / max(len(languages), 1)
     lift = np.divide(shares, shared, out=np.ones_like(shares), where=shared > 0)

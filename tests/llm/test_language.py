@@ -1,5 +1,10 @@
+import math
+import random
+import re
+import string
 import zlib
-from itertools import pairwise, product
+from collections import Counter
+from itertools import groupby, pairwise, product
 
 import numpy as np
 import pytest
@@ -101,6 +106,64 @@ def test_copies_do_not_shrink_the_training_sample(spark, wanted):
     np.testing.assert_array_equal(skewed.gram_scores[::-1], plain.gram_scores)
 
 
+def plain_grams(word):
+    padded = f" {word} "
+    longer = (padded[at : at + size] for at in range(len(word)) for size in (2, 3, 4))
+    return [*word, *(gram for gram, _ in groupby(longer))]
+
+
+def test_labels_equal_plain_naive_bayes_with_a_search_over_all_labellings(spark, docs_of):
+    training = {"hard": prose(300, 0, "hard"), "soft": prose(300, 0, "soft")}
+    counts = {
+        lang: Counter(gram for word in text.split() for gram in plain_grams(word))
+        for lang, text in training.items()
+    }
+
+    def score(word, lang):
+        total = 0
+        for gram in plain_grams(word):
+            shares = {name: seen[gram] / seen.total() for name, seen in counts.items()}
+            lift = 2 * shares[lang] / sum(shares.values()) if any(shares.values()) else 1
+            total += math.log(0.99 * lift + 0.01) / 4
+        return total
+
+    draw = random.Random(0)
+    texts = [
+        " ".join(prose(1, draw.random(), draw.choice(list(training))) for _ in range(7))
+        for _ in range(30)
+    ]
+    learned = fit_languages(small_table(spark, training.items(), "lang string, text string"))
+    found = records(identify_languages(docs_of(texts), learned))
+    for number, text in enumerate(texts):
+        words = list(re.finditer("[a-z]+", text))
+        scores = [{lang: score(word[0], lang) for lang in training} for word in words]
+        totals = {
+            path: sum(map(dict.get, scores, path)) - 12 * sum(a != b for a, b in pairwise(path))
+            for path in product(training, repeat=len(words))
+        }
+        spans, letters = found[number]["lang_spans"], Counter(dict.fromkeys(training, 0))
+        labels = [s["lang"] for w in words for s in spans if s["start"] <= w.start() < s["end"]]
+        assert totals[tuple(labels)] == pytest.approx(max(totals.values()))
+        letters.update(lang for word, lang in zip(words, labels) for _ in word[0])
+        [(winner, most)] = letters.most_common(1)
+        assert found[number]["lang_pred"] == winner
+        assert found[number]["score"] == pytest.approx(most / letters.total(), rel=1e-3)
+
+
+def test_three_hundred_languages_fit_a_model_of_bounded_size(spark, docs_of):
+    def text(lang, seed):
+        draw = random.Random(lang)
+        words = ["".join(draw.choices(string.ascii_lowercase, k=6)) for _ in range(10)]
+        return " ".join(random.Random(seed).choices(words, k=40))
+
+    listed = [(text(n, 0), f"l{n}") for n in range(300)]
+    labelled = small_table(spark, listed, "text string, lang string")
+    many = fit_languages(labelled, max_model_bytes=10**7)
+    assert many.gram_scores.nbytes + many.gram_counts.nbytes <= 10**7
+    found = identify_languages(docs_of([text(n, 1) for n in range(300)]), many)
+    assert rows(found.select("doc_id", "lang_pred")) == [(n, f"l{n}") for n in range(300)]
+
+
 def test_no_rows_to_learn_from_or_to_label(spark, docs_of, model):
     nothing = fit_languages(small_table(spark, [], "text string, lang string"))
     assert rows(identify_languages(docs_of(["words"]), nothing)) == [(0, "words", "und", 0, [])]
