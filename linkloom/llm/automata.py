@@ -4,6 +4,8 @@ This is ALERGIA (Carrasco and Oncina, 1994). Random characters would make every
 tree unique, so its edges are character classes, while each state counts the characters themselves.
 A fixed prefix thus keeps its own states, and the random part folds into a loop. Length counts only
 through each state's smoothed chance of ending, so no length is ruled out.
+
+The tree is grown only as far as the merges look into it, so long examples cost time but no memory.
 """
 
 from __future__ import annotations
@@ -12,7 +14,7 @@ import math
 import string
 from collections.abc import Sequence
 from dataclasses import dataclass, field
-from itertools import accumulate
+from itertools import accumulate, islice
 
 import numpy as np
 
@@ -47,7 +49,17 @@ class Automaton:
         self, data: np.ndarray, starts: np.ndarray, lengths: np.ndarray
     ) -> np.ndarray:
         """Of some ASCII ranges of ``data``, of any length; minus infinity for an unseen class."""
-        totals, alive = np.zeros(len(starts)), np.arange(len(starts))
+        return self.read(data, starts, lengths, np.zeros(len(starts)))[0]
+
+    def read(
+        self, data: np.ndarray, starts: np.ndarray, lengths: np.ndarray, chances: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The ``log_likelihoods``, and each range's greatest *lead* over chance along the way.
+
+        ``chances`` has, for each range, the log-probability of any one character by chance. A range
+        that is drawn so has a lead of x or more at most once in e^x, however long it is.
+        """
+        totals, leads, alive = np.zeros(len(starts)), np.zeros(len(starts)), np.arange(len(starts))
         states, depth = np.zeros(len(alive), np.intp), 0
         while len(alive) >= _FEW_RANGES:
             going_on = depth < lengths[alive]
@@ -56,23 +68,61 @@ class Automaton:
             going_on &= np.isfinite(totals[alive])
             alive, states = alive[going_on], self.successors[states, codes][going_on]
             depth += 1
+            leads[alive] = np.maximum(leads[alive], totals[alive] - depth * chances[alive])
         successors = self.successors.tolist()
         for n, state in zip(alive, states.tolist()):
             codes = np.append(data[starts[n] + depth : starts[n] + lengths[n]], np.uint8(_END))
             path = accumulate(codes.tobytes(), lambda at, code: successors[at][code], initial=state)
-            totals[n] += self.scores[np.fromiter(path, np.int32, len(codes)), codes].sum()
-        return totals
+            steps = self.scores[np.fromiter(path, np.int32, len(codes)), codes]
+            ahead = totals[n] - depth * chances[n] + np.cumsum(steps[:-1] - chances[n])
+            totals[n], leads[n] = totals[n] + steps.sum(), ahead.max(initial=leads[n])
+        return totals, leads
 
 
 @dataclass(eq=False)
 class _State:
-    counts: np.ndarray = field(default_factory=lambda: np.zeros(_CODES, np.int32))
+    """Until it is ``settled``, a state keeps the ``rests`` of the examples that pass through it."""
+
+    counts: np.ndarray = field(default_factory=lambda: np.zeros(_CODES, np.int64))
     visits: int = 0
     children: dict[int, _State] = field(default_factory=dict)
+    settled: bool = False
+    rests: list[tuple[bytes, int]] = field(default_factory=list)
+    passed_on: int = 0
 
     def frequencies(self) -> np.ndarray:
         return np.concatenate((self.counts, _MEMBERS @ self.counts)) / self.visits
 
+    def add(self, example: bytes, at: int) -> None:
+        """Count the rest of an example, up to the first state that is not settled."""
+        state = self
+        while True:
+            code = example[at]
+            state.counts[code] += 1
+            state.visits += 1
+            if not state.settled:
+                state.rests.append((example, at))
+            if not state.settled or code == _END:
+                return
+            state, at = state._child(code), at + 1
+
+    def grown(self) -> dict[int, _State]:
+        """The children, once all rests have been passed on to them."""
+        for example, at in islice(self.rests, self.passed_on, None):
+            if example[at] != _END:
+                self._child(example[at]).add(example, at + 1)
+        self.passed_on = len(self.rests)
+        return self.children
+
+    def settle(self) -> _State:
+        self.grown()
+        self.settled = True
+        return self
+
+    def _child(self, code: int) -> _State:
+        edge = _CLASS_OF[code]
+        return self.children.get(edge) or self.children.setdefault(edge, _State())
+
 
 def infer_automaton(examples: Sequence[str], significance: float = SIGNIFICANCE) -> Automaton:
     """Learn the format of one or more ``examples``, which hold only characters of ``CLASSES``.
@@ -80,21 +130,24 @@ def infer_automaton(examples: Sequence[str], significance: float = SIGNIFICANCE)
     The most visited state next to the settled ones is merged into the most similar settled state
     that it is compatible with, or else becomes settled itself.
     """
-    settled = [_prefix_tree(examples)]
+    settled = [_State().settle()]
+    for example in examples:
+        settled[0].add(example.encode() + bytes([_END]), 0)
     while fringe := [
         (state, edge)
         for state in settled
         for edge, child in state.children.items()
-        if child not in settled
+        if not child.settled
     ]:
         parent, edge = max(fringe, key=lambda place: place[0].children[place[1]].visits)
         state = parent.children[edge]
         options = [other for other in settled if _compatible(other, state, significance)]
         if options:
             parent.children[edge] = min(options, key=lambda other: _difference(other, state))
-            _fold(parent.children[edge], state)
+            for rest in state.rests:
+                parent.children[edge].add(*rest)
         else:
-            settled.append(state)
+            settled.append(state.settle())
 
     _add_fallback(settled)
     successors = np.zeros((len(settled), _CODES), np.intp)
@@ -105,19 +158,6 @@ def infer_automaton(examples: Sequence[str], significance: float = SIGNIFICANCE)
     return Automaton(scores, successors)
 
 
-def _prefix_tree(examples: Sequence[str]) -> _State:
-    root = _State()
-    for example in examples:
-        state = root
-        for code in [*example.encode(), _END]:
-            state.counts[code] += 1
-            state.visits += 1
-            if code != _END:
-                edge = _CLASS_OF[code]
-                state = state.children.get(edge) or state.children.setdefault(edge, _State())
-    return root
-
-
 def _difference(a: _State, b: _State) -> float:
     return np.abs(a.frequencies() - b.frequencies()).max()
 
@@ -132,21 +172,10 @@ def _compatible(settled: _State, tree: _State, significance: float) -> bool:
         if bound < 1:
             if _difference(a, b) > bound:
                 return False
-            pairs += [(a.children[e], b.children[e]) for e in a.children.keys() & b.children.keys()]
+            pairs += [(a.children[e], b.children[e]) for e in a.grown().keys() & b.grown().keys()]
     return True
 
 
-def _fold(settled: _State, tree: _State) -> None:
-    pairs = [(settled, tree)]
-    while pairs:
-        target, source = pairs.pop()
-        target.counts += source.counts
-        target.visits += source.visits
-        for edge, child in source.children.items():
-            if target.children.setdefault(edge, child) is not child:
-                pairs.append((target.children[edge], child))
-
-
 def _add_fallback(settled: list[_State]) -> None:
     """Let a string go on where the examples ran out, in a loop over all their characters.
 

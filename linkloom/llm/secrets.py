@@ -2,7 +2,8 @@
 
 The patterns find what is certain. Labelled credentials, such as the patterns' own finds, teach one
 automaton per kind. Every run of credential characters is then scored by every automaton, and is a
-secret if a format explains it far better than the corpus's ordinary text does.
+secret only if a format beats two rivals: the corpus's ordinary text, and random characters from the
+run's own alphabet. The second is what spares UUIDs, base64 data and other harmless identifiers.
 """
 
 from __future__ import annotations
@@ -10,7 +11,6 @@ from __future__ import annotations
 import random
 import re
 import string
-from collections import defaultdict
 from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass
 from functools import partial
@@ -22,16 +22,19 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from linkloom.functions.aggregates import peak
 from linkloom.functions.hashing import uniform
 from linkloom.llm import arrays
-from linkloom.llm.automata import Automaton, infer_automaton
+from linkloom.llm.automata import CLASSES, Automaton, infer_automaton
 from linkloom.llm.frames import TEXT_BLOCK_BYTES, map_texts, store
+from linkloom.plans.joins import lookup_join
 from linkloom.plans.rows import small_table
 
 EXAMPLES_PER_KIND = 300
-MAX_KINDS = 200
-SHORTEST_SECRET, LONGEST_EXAMPLE = 12, 1024
+SHORTEST_SECRET = 12
 MIN_LOG_ODDS = 12.0
+# At most one random string in 3,000 gives a format such a lead.
+MIN_LEAD_OVER_CHANCE = 8.0
 PLACEHOLDER = "[SECRET]"
 
 # By kind: a pattern whose last group, if it has one, is the secret itself, and its least length.
@@ -117,23 +120,21 @@ def fit_secrets(
 ) -> SecretModel:
     """Learn formats from ``kind`` and ``value`` rows, and ordinary text from all of ``docs``.
 
-    Of a kind with more distinct values, about ``examples_per_kind`` are drawn by their hash. Rows
-    with a null, with other than credential characters, or with a length outside ``SHORTEST_SECRET``
-    and ``LONGEST_EXAMPLE`` teach nothing. More than ``MAX_KINDS`` kinds are refused.
+    Of a kind with more distinct values, about ``examples_per_kind`` are drawn by their hash, and a
+    task infers the kind's automaton from them. There may be any number of kinds, and values of any
+    length. Rows with a null, an empty value or other than credential characters teach nothing.
     """
-    usable = F.col("value").rlike(rf"\A[A-Za-z0-9+/_.=-]{{{SHORTEST_SECRET},{LONGEST_EXAMPLE}}}\z")
+    usable = F.col("value").rlike(r"\A[A-Za-z0-9+/_.=-]++\z")
     labelled = store(credentials.select("kind", "value").dropna().where(usable).distinct())
-    sizes = labelled.df.groupBy("kind").count().take(MAX_KINDS + 1)
-    if len(sizes) > MAX_KINDS:
-        raise ValueError(f"the credentials are of more than {MAX_KINDS} kinds")
-    counted = F.broadcast(small_table(docs.sparkSession, sizes, "kind string, n long"))
-    sample = labelled.df.join(counted, "kind")
-    sample = sample.where(uniform(0, "value") * F.col("n") < examples_per_kind)
-    examples = defaultdict(list)
-    for kind, value, _ in sorted(sample.collect()):
-        examples[kind].append(value)
+    sizes = store(labelled.df.groupBy("kind").count(), widest=peak(F.octet_length("kind")))
+    counted = lookup_join(
+        labelled.df, sizes.df, "kind", sizes.rows, widest_value=sizes.metrics["widest"]
+    )
+    sample = counted.where(uniform(0, "value") * F.col("count") < examples_per_kind)
+    tables = "kind string, scores array<array<double>>, successors array<array<long>>"
+    learned = sorted(sample.groupBy("kind").applyInArrow(_infer, tables).collect())
     labelled.discard()
-    formats = {kind: infer_automaton(values) for kind, values in examples.items()}
+    formats = {kind: Automaton(*map(np.array, automaton)) for kind, *automaton in learned}
     return SecretModel(formats, _fit_prose(docs.select(F.col(text_col).alias("text")).dropna()))
 
 
@@ -174,6 +175,12 @@ def redact_secrets(
     return docs.withColumn(text_col, F.coalesce(changed, text_col))
 
 
+def _infer(examples: pa.Table) -> pa.Table:
+    automaton = infer_automaton(sorted(examples["value"].to_pylist()))
+    tables = {name: [table.tolist()] for name, table in vars(automaton).items()}
+    return pa.table({"kind": examples["kind"][:1], **tables})
+
+
 def _redacted(text: str, spans: list[_Span], placeholder: str) -> str:
     parts, reached = [], 0
     for start, end in sorted((span.value_start, span.end) for span in spans):
@@ -228,7 +235,10 @@ def _learned_spans(
         return
     data, offsets = arrays.flat_bytes(pc.binary_join_element_wise(texts.cast(pa.string()), "", " "))
     starts, lengths = _candidates(data)
-    fits = np.array([a.log_likelihoods(data, starts, lengths) for a in model.formats.values()])
+    chances = -np.log(_alphabet_sizes(data, starts, lengths))
+    readings = [known.read(data, starts, lengths, chances) for known in model.formats.values()]
+    fits, leads = np.stack(readings, axis=1)
+    fits[leads < MIN_LEAD_OVER_CHANCE] = -np.inf
     possible = np.isfinite(fits).any(axis=0)
     starts, lengths, fits = starts[possible], lengths[possible], fits[:, possible]
     log_odds = fits.max(axis=0) - _prose_likelihoods(data, starts, lengths, model.prose_scores)
@@ -261,6 +271,13 @@ def _candidates(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return starts[order], lengths[order]
 
 
+def _alphabet_sizes(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """For each range, the number of characters in all ``CLASSES`` that it draws on."""
+    classes = np.uint16(1) << _numbered(CLASSES, data[arrays.ranges(starts, lengths)])
+    used = np.bitwise_or.reduceat(classes, arrays.offsets_of(lengths)[:-1])
+    return sum(len(chars) * (used >> n & 1).astype(float) for n, chars in enumerate(CLASSES, 1))
+
+
 def _numbered(groups: Iterable[str], data: np.ndarray) -> np.ndarray:
     """For each byte, the number from 1 of the group of characters that holds it, or else 0."""
     numbers = {ord(char): number for number, chars in enumerate(groups, 1) for char in chars}

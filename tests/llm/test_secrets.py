@@ -1,15 +1,18 @@
 """Every credential in this file is made up for the tests."""
 
+import base64
 import hashlib
+import math
 import random
 import re
 import string
+import uuid
 
 import numpy as np
 import pytest
 
 from linkloom.llm import queries
-from linkloom.llm.automata import infer_automaton
+from linkloom.llm.automata import CLASSES, infer_automaton
 from linkloom.llm.secrets import example_credentials, find_secrets, fit_secrets, redact_secrets
 from linkloom.plans.rows import small_table
 from tests.comparing import by_id, rows
@@ -103,6 +106,69 @@ def test_ordinary_long_words_are_left_alone(docs_of, model):
     assert spans_of(docs_of(texts), model) == [[], [], []]
 
 
+def harmless_identifiers(count):
+    draw = random.Random(0)
+
+    def noise(alphabet, length):
+        return "".join(draw.choices(alphabet, k=length))
+
+    url_safe, capitals = string.ascii_letters + string.digits + "_-", string.ascii_uppercase
+    makers = {
+        "uuid": lambda: f"order {uuid.UUID(int=draw.getrandbits(128), version=4)} was sent",
+        "image": lambda: f"data:image/png;base64,{base64.b64encode(draw.randbytes(600)).decode()}",
+        "url": lambda: f"https://docs.example.com/document/d/{noise(url_safe, 44)}/edit",
+        "parcel": lambda: f"parcel 1Z{noise(capitals + string.digits, 16)} is on its way",
+    }
+    return {kind: [make() for _ in range(count)] for kind, make in makers.items()}
+
+
+@pytest.mark.parametrize("kind", harmless_identifiers(0))
+def test_random_identifiers_without_a_known_format_are_left_alone(docs_of, model, kind):
+    assert sum(map(bool, spans_of(docs_of(harmless_identifiers(500)[kind]), model))) <= 5
+
+
+def test_learned_spans_equal_a_plain_walk_through_each_automaton(spark, docs_of, model):
+    def likeliest_kind(value):
+        chance = -math.log(sum(len(chars) for chars in CLASSES if set(chars) & set(value)))
+        fits = {}
+        for kind, automaton in model.formats.items():
+            state = total = lead = 0
+            for read, code in enumerate(value.encode(), start=1):
+                total += automaton.scores[state, code]
+                state = automaton.successors[state, code]
+                lead = max(lead, total - read * chance)
+            if lead >= 8 and total > -math.inf:
+                fits[f"like_{kind}"] = total + automaton.scores[state, 0]
+        return max(fits, key=fits.get, default=None)
+
+    tokens = [value for _, value in rows(example_credentials(spark, 20))]
+    values = [*tokens, *(token[::-1] for token in tokens), *(token[2:] for token in tokens)]
+    found = spans_of(docs_of(values), model)
+    whole = [{kind for kind, *at in spans if at == [0, len(v)]} for v, spans in zip(values, found)]
+    assert whole == [{likeliest_kind(value)} - {None} for value in values]
+    assert len(tokens) <= sum(map(bool, whole)) < 2 * len(tokens)
+
+
+def test_any_number_of_kinds_and_long_examples_are_learned(spark, docs_of):
+    def long_key(seed):
+        return "LONGKEY-" + "".join(random.Random(seed).choices(string.ascii_letters, k=2000))
+
+    labelled = [("long", long_key(seed)) for seed in range(80)]
+    labelled += [(f"kind {n}", str(n)) for n in range(300)]
+    credentials = small_table(spark, labelled, "kind string, value string")
+    learned = fit_secrets(credentials, docs_of([prose(500)]))
+    assert len(learned.formats) == 301
+    assert spans_of(docs_of([long_key(99)]), learned) == [[("like_long", 0, 2008)]]
+
+
+def test_the_query_adds_learned_spans_to_the_base_ones(spark, docs_of, tmp_path):
+    token = "ghp_" + "".join(random.Random(7).choices(string.ascii_letters + string.digits, k=36))
+    docs_of([f"{token} {'0' * 16}", prose(2000)]).write.parquet(f"{tmp_path}/documents.parquet")
+    found = records(queries.secret_spans(spark, str(tmp_path)))
+    assert [found[n]["spans"] for n in range(2)] == ["like_github:0:40,hex:41:57", ""]
+    assert found[0]["base_sha256"] == hashlib.sha256(b"hex:41:57").hexdigest()
+
+
 def test_base_patterns_equal_plain_regular_expressions(spark, docs_of):
     draw = random.Random(0)
     parts = [*"=: \"'é", "ToKen", "api_key", "toKen=", "secret=", "AKIA", "0123abcd", "XY456789"]
