@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkloom.llm.arrays import blocks, byte_lengths
+from linkloom.plans.joins import KeySplit
 from linkloom.plans.lineage import Snapshot, materialize
 from linkloom.plans.sizing import fits_broadcast
 from linkloom.session import temporary_settings
@@ -77,6 +78,16 @@ def attach(
     return with_fields(joined, F.col(side.columns[1])).drop(*side.columns)
 
 
+def split_keys(load: Snapshot, on: Sequence[str], rows: int, row_weight: float = 1) -> KeySplit:
+    """For a lookup by so many ``rows``; ``load`` has each key's ``left_rows``, and their ``peak``.
+
+    The join gets no fewer tasks than the session's other shuffles.
+    """
+    partitions = int(load.df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    per_key = load.df.withColumn("right_rows", F.lit(1))
+    return KeySplit(per_key, on, rows, load.metrics["peak"], row_weight, partitions)
+
+
 def store(df: DataFrame, **metrics: Column) -> Snapshot:
     """``materialize``, and free the shuffle files that led up to the snapshot straight away."""
     with temporary_settings(df.sparkSession, _FREE_SHUFFLE_FILES):

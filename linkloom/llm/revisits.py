@@ -10,9 +10,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from linkloom.llm.frames import store
+from linkloom.functions.aggregates import peak
+from linkloom.llm.frames import split_keys, store
 from linkloom.llm.warc import header
+from linkloom.plans.bloom import BloomFilter
 from linkloom.plans.ordering import Ordered
+from linkloom.plans.sizing import ORDINARY_ROW_BYTES
 
 NOT_MODIFIED_PROFILE = "http://netpreserve.org/warc/1.1/revisit/server-not-modified"
 
@@ -35,6 +38,7 @@ PROTECTED_HEADERS = (
 
 _TRACKING_PARAMETER = r"(?i)^(utm_[a-z]+|gclid|fbclid|msclkid)(=|$)"
 _ORIGIN = r"^[A-Za-z][A-Za-z0-9+.-]*://[^/]*"
+_TYPICAL_PAYLOAD_BYTES = 32 * 1024
 
 
 def canonical_url(url: Column) -> Column:
@@ -70,7 +74,8 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
 
     Responses without URL or date are never chosen. A repeated record counts once, null headers
     count as none, other columns are ignored, and no rows give no rows. Only metadata is sorted, in
-    ranges, so a URL with most of the records is spread over tasks; payloads are shuffled once.
+    ranges, so a URL with most of the records is spread over tasks. So are the revisits of one
+    response. A payload is shuffled once, and hardly ever unless a revisit needs it.
     """
     is_response = F.expr("record_type = 'response' AND status = 200 AND truncated IS NOT TRUE")
     not_modified = F.col("profile").endswith("/server-not-modified") | (F.col("status") == 304)
@@ -107,10 +112,16 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
         F.col("latest.date").alias("response_date"),
         F.when(resolved, _merged(F.col("latest.headers"), F.col("headers"))).alias("headers"),
     )
+    judged = store(judged)
+    events.discard()
+    per_key = judged.df.groupBy("key").agg(F.count("*").alias("left_rows"))
+    wanted = store(per_key, peak=peak("left_rows"))
     payloads = records.where(is_response).select(key, "payload")
+    payloads = BloomFilter(wanted.df.select("key"), wanted.rows).sift(payloads)
     if events.metrics["repeated"]:
         payloads = payloads.distinct()
-    return judged.join(payloads, "key", "left").drop("key")
+    split = split_keys(wanted, ["key"], judged.rows, _TYPICAL_PAYLOAD_BYTES / ORDINARY_ROW_BYTES)
+    return split.join(judged.df, payloads, "left").drop("key")
 
 
 def _validated(stored: Column, fresh: Column) -> Column:

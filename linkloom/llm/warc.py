@@ -2,12 +2,10 @@
 
 from __future__ import annotations
 
-import gzip
 import io
 import re
 import zlib
 from collections.abc import Buffer, Iterable, Iterator
-from contextlib import suppress
 from functools import reduce
 from itertools import groupby, pairwise
 
@@ -21,6 +19,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from linkloom.llm import arrays
 
 STREAMED_SUFFIXES = (".gz", ".warc")
+UNREADABLE = "unreadable"
 RECORD_SCHEMA = (
     "record_id string, record_type string, target_uri string, date timestamp, profile string, "
     "truncated boolean, status int, headers array<struct<name: string, value: string>>, "
@@ -34,7 +33,10 @@ _CONTENT_LENGTH = re.compile(rb"^content-length:[ \t]*(\d{1,18})\s*$", re.I | re
 _HTTP_HEAD = re.compile(rb"(HTTP/\d.*?)(?:\r?\n\r?\n|\Z)", re.DOTALL)
 _BATCH_BYTES = 4 * 1024**2
 _PASSTHROUGH_CODEC = "org.apache.hadoop.io.compress.PassthroughCodec"
-_GZIP_MAGIC = b"\x1f\x8b"
+_GZIP_MAGIC = b"\x1f\x8b\x08"
+_GZIP_STEP_BYTES = 16 * 1024
+
+_Frame = tuple[str, str | None, bytes, bool]
 
 
 def read_warc(spark: SparkSession, path: str) -> DataFrame:
@@ -45,8 +47,12 @@ def read_warc(spark: SparkSession, path: str) -> DataFrame:
 
     Records are framed by their Content-Length, so a payload may hold anything. An HTTP response is
     split into ``status``, ``headers`` with names in lower case, and its ``payload`` as sent; any
-    other block is all payload. Missing or unreadable fields are null. Damage between records is
-    skipped, and a record that its file breaks off in is ``truncated``.
+    other block is all payload. Missing or unreadable fields are null. Stray text between records is
+    skipped, and a record that breaks off is ``truncated``.
+
+    Where a gzipped file cannot be unpacked, reading resumes at its next intact member. Each such
+    gap gives a truncated row of the type ``UNREADABLE``, whose id holds the ``xxhash64`` of the
+    file's path and the offset in it.
     """
     frames = _stored_lines(spark, path).mapInArrow(_unpack, from_arrow_schema(_FRAMES))
 
@@ -146,8 +152,8 @@ def _stored_pieces(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, Buf
 
 def _unpack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     frames, size = [], 0
-    for _, pieces in groupby(_stored_pieces(batches), lambda piece: piece[0]):
-        for frame in _frames(_opened(data for _, data in pieces)):
+    for file, pieces in groupby(_stored_pieces(batches), lambda piece: piece[0]):
+        for frame in _file_frames(file, (data for _, data in pieces)):
             frames.append(frame)
             size += len(frame[0]) + len(frame[2])
             if size >= _BATCH_BYTES:
@@ -157,7 +163,21 @@ def _unpack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch(list(zip(*frames)), _FRAMES)
 
 
-def _frames(stream: io.BufferedReader) -> Iterator[tuple[str, str | None, bytes, bool]]:
+def _file_frames(file: int, pieces: Iterable[Buffer]) -> Iterator[_Frame]:
+    stored = io.BufferedReader(_Joined(pieces))
+    if _GZIP_MAGIC not in stored.peek().partition(b"WARC/")[0]:
+        yield from _frames(stored)
+        return
+    members = _GzipMembers(stored)
+    while True:
+        yield from _frames(io.BufferedReader(_Joined(members.up_to_damage())))
+        if members.damage_at is None:
+            return
+        name = f"<urn:{UNREADABLE}:{file}:{members.damage_at}>"
+        yield f"WARC/1.1\nWARC-Type: {UNREADABLE}\nWARC-Record-ID: {name}\n", None, b"", True
+
+
+def _frames(stream: io.BufferedReader) -> Iterator[_Frame]:
     for line in stream:
         if not line.startswith(b"WARC/"):
             continue
@@ -180,16 +200,66 @@ def _frames(stream: io.BufferedReader) -> Iterator[tuple[str, str | None, bytes,
         )
 
 
-def _opened(pieces: Iterable[Buffer]) -> io.BufferedReader:
-    """The bytes of a plain or gzipped file, which end where a damaged one cannot be read on."""
-    stored = io.BufferedReader(_Joined(pieces))
+class _GzipMembers:
+    """Unpacks the members of a gzipped file, and finds the next one after damage.
 
-    def unzipped() -> Iterator[bytes]:
-        with suppress(EOFError, gzip.BadGzipFile, zlib.error):
-            yield from iter(gzip.GzipFile(fileobj=stored, mode="rb").read1, b"")
+    A broken member may run on into its successors before that is noticed. So its last
+    ``_BATCH_BYTES`` or more are held, to be searched again.
+    """
 
-    zipped = stored.peek().startswith(_GZIP_MAGIC)
-    return io.BufferedReader(_Joined(unzipped())) if zipped else stored
+    def __init__(self, stored: io.BufferedReader) -> None:
+        self._stored, self._held, self._offset = stored, bytearray(), 0
+        self.damage_at: int | None = None
+
+    def up_to_damage(self) -> Iterator[bytes]:
+        """The unpacked bytes up to the end, or up to a gap, whose offset is then ``damage_at``."""
+        in_gap, self.damage_at = self.damage_at is not None, None
+        while self._held or self._read_on():
+            start = self._offset
+            try:
+                for piece in filter(None, self._member()):
+                    in_gap = False
+                    yield piece
+            except (zlib.error, EOFError):
+                self._skip_to_next_member()
+                if not in_gap:
+                    self.damage_at = start
+                    return
+
+    def _member(self) -> Iterator[bytes]:
+        """The last piece is kept back until the checksum holds, so a false record is cut short."""
+        unpacker, fed, latest = zlib.decompressobj(16 + zlib.MAX_WBITS), 0, b""
+        while not unpacker.eof:
+            if fed == len(self._held) and not self._read_on():
+                yield latest
+                raise EOFError
+            step = self._held[fed : fed + _GZIP_STEP_BYTES]
+            fed += len(step)
+            if piece := unpacker.decompress(step):
+                yield latest
+                latest = piece
+            if fed > 2 * _BATCH_BYTES:
+                fed -= self._drop(_BATCH_BYTES)
+        self._drop(fed - len(unpacker.unused_data))
+        yield latest
+
+    def _skip_to_next_member(self) -> None:
+        self._drop(1)
+        while (found := self._held.find(_GZIP_MAGIC)) < 0:
+            self._drop(max(0, len(self._held) - len(_GZIP_MAGIC)))
+            if not self._read_on():
+                found = len(self._held)
+                break
+        self._drop(found)
+
+    def _read_on(self) -> bool:
+        self._held += (more := self._stored.read(_GZIP_STEP_BYTES))
+        return bool(more)
+
+    def _drop(self, size: int) -> int:
+        del self._held[:size]
+        self._offset += size
+        return size
 
 
 class _Joined(io.RawIOBase):

@@ -3,6 +3,7 @@
 import gzip
 import random
 import zlib
+from collections import Counter
 from datetime import UTC, datetime, timedelta
 
 import pytest
@@ -10,10 +11,10 @@ from pyspark.sql import functions as F
 
 from linkloom.llm.__main__ import main
 from linkloom.llm.revisits import NOT_MODIFIED_PROFILE, canonical_url, resolve_revisits
-from linkloom.llm.warc import RECORD_SCHEMA, read_warc, write_warc
+from linkloom.llm.warc import RECORD_SCHEMA, UNREADABLE, read_warc, write_warc
 from linkloom.plans.rows import small_table
 from linkloom.session import temporary_settings
-from tests.comparing import by_id, rows
+from tests.comparing import by_id, rows, rows_shuffled
 from tests.llm.samples import with_clutter
 
 URL = "http://example.com/"
@@ -63,7 +64,32 @@ def test_files_of_other_tools_and_damaged_ones(spark, tmp_path):
     (tmp_path / "members.warc.gz").write_bytes(gzip.compress(whole) * 2 + gzip.compress(whole)[:12])
     found = read_warc(spark, str(tmp_path)).select("payload", "truncated", "target_uri", "headers")
     rest = ("http://a/", [{"name": "x-long", "value": "a b"}])
-    assert rows(found) == [(b"bo", True, *rest), *[(b"body", False, *rest)] * 3]
+    gap = (b"", True, None, None)
+    assert rows(found) == [gap, (b"bo", True, *rest), *[(b"body", False, *rest)] * 3]
+
+
+# Ways in which the tests corrupt the third member of a file, and whether that loses its record.
+DAMAGE = {
+    "stray bytes": (lambda member: b"oops" + member, False),
+    "false starts": (lambda member: b"\x1f\x8b\x08" * 30_000 + member, False),
+    "cut short": (lambda member: member[: len(member) // 2], True),
+    "wrong content": (lambda member: member[:200] + bytes(8) + member[208:], True),
+}
+
+
+@pytest.mark.parametrize("size", [500, 100_000])
+@pytest.mark.parametrize("damage", DAMAGE)
+def test_reading_goes_on_after_a_damaged_member(spark, tmp_path, damage, size):
+    spoil, loses_record = DAMAGE[damage]
+    payloads = [random.Random(n).randbytes(size) for n in range(100)]
+    head = b"WARC/1.1\r\nContent-Length: %d\r\n\r\n" % size
+    members = [gzip.compress(head + payload + b"\r\n\r\n", 1) for payload in payloads]
+    (tmp_path / "a.warc.gz").write_bytes(b"".join([*members[:2], spoil(members[2]), *members[3:]]))
+    found = read_warc(spark, str(tmp_path)).toArrow().to_pylist()
+    whole = [record["payload"] for record in found if not record["truncated"]]
+    assert whole == payloads[:2] + payloads[2 + loses_record :]
+    [gap] = [record["record_id"] for record in found if record["record_type"] == UNREADABLE]
+    assert gap.endswith(f":{len(members[0] + members[1])}>")
 
 
 @pytest.mark.parametrize("partition_bytes", ["10k", "1g"])
@@ -137,6 +163,16 @@ def test_a_hot_url_over_many_ranges_equals_brute_force(spark, as_if_large):
         assert resolved(spark, listed, "payload") == expected
 
 
+def test_a_hot_response_is_spread_over_tasks_and_unwanted_payloads_stay_put(spark):
+    listed = [record("hot", 1, b"wanted"), *(record(str(n), n) for n in range(2, 402))]
+    listed += [record(f"cold {n}", 1, b"unwanted", f"{URL}{n}") for n in range(2000)]
+    found = resolve_revisits(small_table(spark, listed, RECORD_SCHEMA))
+    per_task = Counter(rows(found.select(F.spark_partition_id(), "payload")))
+    assert {payload for _, payload in per_task} == {b"wanted"}
+    assert per_task.total() == 400 and max(per_task.values()) < 100
+    assert rows_shuffled(found) < 500
+
+
 def test_the_command_goes_from_files_to_a_table(spark, tmp_path):
     crawl = small_table(spark, [record("old", 1, b"abc"), record("new", 2)], RECORD_SCHEMA)
     write_warc(crawl, f"{tmp_path}/archive")
