@@ -7,12 +7,16 @@ equality join of variants has no hot key. The fingerprints that hold one value,
 values, form a *cell*, in which distances are verified and only a spanning forest is kept.
 
 A cell that is too large to verify in one go is indexed again, by the bits outside its segment.
+
+In a cloud of near copies, one fingerprint lies in very many cells. So each task merges the forests
+of its cells, and the tasks' forests are merged once more by fingerprint, which leaves about one
+link for each.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
-from functools import partial, reduce
+from functools import reduce
 from itertools import pairwise, repeat
 
 import numpy as np
@@ -21,9 +25,11 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from linkloom.functions.aggregates import peak
 from linkloom.llm import arrays
 from linkloom.llm.frames import ROW_KEY_BYTES, attach, map_texts, row_key, spare_name, store
 from linkloom.operators.components import weak_components
+from linkloom.plans.joins import lookup_join
 from linkloom.plans.lineage import Snapshot
 
 SHINGLE_WORDS = 3
@@ -33,6 +39,8 @@ HASH_SEED = 42
 
 _BITS = 64
 _SHINGLES_PER_STEP = 65_536
+_FOREST_LINKS = 500_000
+_LINKS = "src long, dst long"
 
 
 def fingerprint(text_col: str, shingle_words: int = SHINGLE_WORDS) -> Column:
@@ -112,7 +120,8 @@ def spanning_links(
             break
         entries = stored.df.where(crowded)
     cells = reduce(DataFrame.union, ready).repartition("cell").sortWithinPartitions("cell")
-    return cells.mapInArrow(partial(_verify, max_distance=max_distance), "src long, dst long")
+    forests = cells.mapInArrow(lambda members: _merged(_verify(members, max_distance)), _LINKS)
+    return forests.repartition("src").mapInArrow(_merged, _LINKS)
 
 
 def _fingerprints(docs: DataFrame, shingle_words: int, id_col: str, text_col: str) -> DataFrame:
@@ -131,8 +140,11 @@ def _leaders(prints: DataFrame, max_distance: int) -> Snapshot:
     ).df
     components = weak_components(spanning_links(firsts, max_distance))
     linked = store(firsts.join(components.withColumnRenamed("id", "fingerprint"), "fingerprint")).df
-    best = linked.groupBy("component_id").agg(F.min("first").alias("best"))
-    of_linked = linked.join(best, "component_id").select("fingerprint", "best")
+    per_component = linked.groupBy("component_id").agg(F.min("first").alias("best"))
+    best = store(per_component, id_bytes=peak(F.octet_length(F.col("best.id").cast("string"))))
+    width = 2 * ROW_KEY_BYTES + best.metrics["id_bytes"]
+    of_linked = lookup_join(linked, best.df, "component_id", best.rows, widest_value=width)
+    of_linked = of_linked.select("fingerprint", "best")
     leaders = firsts.join(of_linked, "fingerprint", "left").selectExpr(
         "fingerprint",
         "coalesce(best, first) AS leader",
@@ -196,8 +208,33 @@ def _verify(batches: Iterable[pa.RecordBatch], max_distance: int) -> Iterator[pa
             near = rows[distances <= max_distance]
             roots = _united(roots, node_of[near], node_of[near + gap])
             gap += 1
-        linked = roots != np.arange(len(nodes))
-        yield pa.record_batch({"src": nodes[linked], "dst": nodes[roots[linked]]})
+        yield _to_roots(nodes, roots)
+
+
+def _merged(forests: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One forest that connects what all of them do, or several if it would outgrow its memory."""
+
+    def merge(parts: list[pa.RecordBatch]) -> pa.RecordBatch:
+        ends = np.stack([end.to_numpy() for end in pa.concat_batches(parts).columns])
+        nodes, node_of = np.unique(ends, return_inverse=True)
+        merged = _to_roots(nodes, _united(np.arange(len(nodes)), *node_of.reshape(2, -1)))
+        return merged.cast(parts[0].schema)
+
+    held, links = [], 0
+    for forest in filter(len, forests):
+        held, links = [*held, forest], links + len(forest)
+        if links > 2 * _FOREST_LINKS:
+            held = [merge(held)]
+            if len(held[0]) > _FOREST_LINKS:
+                yield held.pop()
+            links = sum(map(len, held))
+    if held:
+        yield merge(held)
+
+
+def _to_roots(nodes: np.ndarray, roots: np.ndarray) -> pa.RecordBatch:
+    linked = roots != np.arange(len(nodes))
+    return pa.record_batch({"src": nodes[linked], "dst": nodes[roots[linked]]})
 
 
 def _united(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:

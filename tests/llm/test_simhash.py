@@ -2,10 +2,11 @@ import random
 import re
 from itertools import combinations
 
+import pyarrow as pa
 import pytest
 import xxhash
 
-from linkloom.llm import queries
+from linkloom.llm import queries, simhash
 from linkloom.llm.simhash import drop_near_duplicates, near_duplicate_groups, spanning_links
 from linkloom.plans.rows import small_table
 from tests.comparing import by_id, rows
@@ -47,6 +48,23 @@ def test_links_connect_exactly_the_near_fingerprints(spark, limit, cell_size):
     assert found == smallest_reachable(prints, near_pairs({p: p for p in prints}, limit))
 
 
+def test_a_cloud_of_near_copies_gives_about_one_link_each(spark):
+    bits = random.Random(0).sample(range(63), 18)
+    prints = [sum(1 << bit for bit in flips) for n in range(5) for flips in combinations(bits, n)]
+    links = rows(spanning_links(small_table(spark, zip(prints), "fingerprint long")))
+    assert len(links) < 1.1 * len(prints)
+    assert set(smallest_reachable(prints, [(b, a) for a, b in links]).values()) == {0}
+
+
+def test_a_forest_that_outgrows_its_memory_loses_no_link(monkeypatch):
+    monkeypatch.setattr(simhash, "_FOREST_LINKS", 10)
+    draw = random.Random(0)
+    links = [(draw.randrange(200), draw.randrange(200)) for _ in range(120)]
+    forests = (pa.record_batch({"src": [a] * 3, "dst": [b] * 3}) for a, b in links)
+    kept = [tuple(link.values()) for part in simhash._merged(forests) for link in part.to_pylist()]
+    assert smallest_reachable(range(200), kept) == smallest_reachable(range(200), links)
+
+
 def test_odd_texts_and_ids(docs_of):
     long = prose(70_000)
     texts = [(5, None), (3, " \t\n"), (7, "One\x0bTWO"), (8, "one two"), (8, "one two")]
