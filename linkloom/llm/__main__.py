@@ -1,38 +1,78 @@
-"""The command line: ``python -m linkloom.llm JOB TABLES OUTPUT``."""
+"""The command line: ``python -m linkloom.llm JOB INPUT OUTPUT``."""
 
 from __future__ import annotations
 
 import argparse
 from collections.abc import Sequence
 
-from linkloom.llm import queries
+from pyspark.sql import DataFrame, SparkSession
+
+from linkloom.llm import quality, queries
+from linkloom.llm.lines import drop_common_lines
+from linkloom.llm.manifest import Manifest, build_manifest
 from linkloom.llm.revisits import resolve_revisits
 from linkloom.llm.warc import read_warc
 from linkloom.session import build_session
 
+POLICIES = {policy.version: policy for policy in quality.POLICIES}
+
+# The jobs that turn one input folder into one table.
 JOBS = {
     "identify-languages": queries.language_id,
-    "measure-repeats": queries.repeated_passages,
+    "remove-repeats": queries.repeated_passages,
+    "drop-common-lines": lambda spark, folder: drop_common_lines(_documents(spark, folder)),
     "extract-pages": queries.page_texts,
     "resolve-revisits": lambda spark, folder: resolve_revisits(read_warc(spark, folder)),
     "mix-sources": queries.mixed_sources,
     "scan-secrets": queries.secret_spans,
     "group-near-duplicates": queries.near_duplicates,
-    "judge-quality": queries.quality_verdicts,
-    "ablate-quality-rules": queries.quality_ablations,
+    "measure-quality": queries.quality_ledger,
+    "ablate-quality-rules": lambda spark, ledger: quality.ablations(spark.read.parquet(ledger)),
+    "mine-phrases": queries.top_phrases,
     "pack": queries.packed_pieces,
     "search-embeddings": queries.nearest_embeddings,
 }
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="linkloom.llm", description="Corpus jobs on Spark.")
-    parser.add_argument("job", choices=JOBS)
-    parser.add_argument("input", help="a folder of tables, or of WARC files for resolve-revisits")
+    parser.add_argument("job", choices=[*JOBS, "judge-quality", "build-manifest", "audit"])
+    parser.add_argument(
+        "input",
+        help="a folder of tables; WARC files for resolve-revisits; the output of measure-quality"
+        " for judge-quality and ablate-quality-rules",
+    )
     parser.add_argument("output", help="a new folder for the result, as Parquet")
-    arguments = parser.parse_args(argv)
-    spark = build_session(f"linkloom {arguments.job}")
-    JOBS[arguments.job](spark, arguments.input).write.parquet(arguments.output)
+    standard = quality.STANDARD_POLICY.version
+    parser.add_argument(
+        "--policy", type=int, choices=POLICIES, default=standard, help="for judge-quality"
+    )
+    parser.add_argument("--manifest", help="for audit: the output of build-manifest")
+    return parser
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    parser = build_parser()
+    given = parser.parse_args(argv)
+    if given.job == "audit" and not given.manifest:
+        parser.error("audit needs --manifest")
+    spark = build_session(f"linkloom {given.job}")
+    if given.job == "build-manifest":
+        manifest = build_manifest(_documents(spark, given.input))
+        manifest.write(given.output)
+        print(manifest.root)
+        return
+    if given.job == "audit":
+        result = Manifest.read(spark, given.manifest).differences(_documents(spark, given.input))
+    elif given.job == "judge-quality":
+        result = quality.apply_policy(spark.read.parquet(given.input), POLICIES[given.policy])
+    else:
+        result = JOBS[given.job](spark, given.input)
+    result.write.parquet(given.output)
+
+
+def _documents(spark: SparkSession, folder: str) -> DataFrame:
+    return queries.read_table(spark, folder, "documents")
 
 
 if __name__ == "__main__":

@@ -5,7 +5,7 @@ the words of its own rows, and they are merged by bitwise OR. A directory holds
 bits before each word, summed through blocks of blocks of words (Jacobson, 1989). A row's position
 is then a rank query: its word's directory entry plus the popcount of the bits below its own.
 
-No key of any step has more than ``2 ** BLOCK_BITS`` different ids or entries, however large a group.
+No key of any step has more than ``2 ** BLOCK_BITS`` different entries, however large a group is.
 """
 
 from __future__ import annotations

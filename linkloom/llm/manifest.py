@@ -60,7 +60,7 @@ class Manifest:
 
         ``folded_root`` is what the proof makes of that row, and ``verified`` tells whether it is
         the root. Of several rows with one id, an unchanged one is taken, or else that with the
-        smallest leaf. If there is none, ``folded_root`` is null. See ``unlisted`` for added rows.
+        smallest leaf. If there is none, ``folded_root`` is null. Added rows go unnoticed here.
         """
         shown = store(_leaves(docs, self.fields).select("id", "leaf").distinct()).df
         unchanged = shown.selectExpr("leaf", "leaf AS unchanged")
@@ -78,11 +78,18 @@ class Manifest:
             .withColumn("verified", F.col("folded_root").eqNullSafe(F.col("root")))
         )
 
-    def unlisted(self, docs: DataFrame) -> DataFrame:
-        """The id and ``leaf`` of each distinct row of ``docs`` that was added or changed."""
-        shown = _leaves(docs, self.fields).select("id", "leaf").distinct()
-        new = shown.join(self.entries.select("leaf").distinct(), "leaf", "left_anti")
-        return new.select(F.col("id").alias(self.fields[0]), "leaf")
+    def differences(self, docs: DataFrame) -> DataFrame:
+        """Each id whose distinct rows in ``docs`` were ``added``, ``removed`` or ``changed``."""
+        shown = _leaves(docs, self.fields).selectExpr("id", "leaf", "false AS listed")
+        both = self.entries.selectExpr("id", "leaf", "true AS listed").union(shown)
+        status = F.when(~F.bool_or("was"), "added").when(~F.bool_or("is"), "removed")
+        return (
+            both.groupBy("id", "leaf")
+            .agg(F.bool_or("listed").alias("was"), F.bool_or(~F.col("listed")).alias("is"))
+            .groupBy(F.col("id").alias(self.fields[0]))
+            .agg(status.when(F.bool_or(F.col("was") != F.col("is")), "changed").alias("status"))
+            .where("status IS NOT NULL")
+        )
 
     def write(self, folder: str) -> None:
         """Store the manifest in a new ``folder``. It can be read only once it is whole."""

@@ -20,6 +20,7 @@ from linkloom.llm import (
     secrets,
     simhash,
 )
+from linkloom.llm.frames import store
 
 FOLDS, HELD_OUT_FOLD = 4, 2
 SOURCE_EXPONENT = 0.5
@@ -78,7 +79,8 @@ WITH pieces AS (
     SELECT lang, sum(len(words))::BIGINT AS n FROM pieces GROUP BY lang
 ), frequent AS (
     SELECT lang, words[first:first + size - 1] AS gram, count(*) AS f
-    FROM pieces, range(1, 6) AS sizes(size), unnest(range(1, len(words) - size + 2)) AS starts(first)
+    FROM pieces, range(1, 6) AS sizes(size),
+         unnest(range(1, len(words) - size + 2)) AS starts(first)
     GROUP BY ALL HAVING count(*) >= 100
 ), candidates AS (
     SELECT *, array_to_string(gram, ' ') AS phrase FROM frequent WHERE len(gram) > 1
@@ -143,10 +145,15 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
+def quality_ledger(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's measurements and failure bits: all that any policy needs to know of it."""
+    ledger = quality.build_ledger(read_table(spark, folder, "documents"))
+    return ledger.select("doc_id", *quality.MEASUREMENTS, "failure_bits")
+
+
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's main measurements, and the verdicts of the base and standard policies."""
-    ledger = quality.build_ledger(read_table(spark, folder, "documents"))
-    return quality.apply_policy(ledger).select(
+    return quality.apply_policy(store(quality_ledger(spark, folder)).df).select(
         "doc_id",
         "n_words",
         "word_chars",
@@ -162,7 +169,7 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 
 def quality_ablations(spark: SparkSession, folder: str) -> DataFrame:
     """For each rule of each policy: how many documents fail it, and how many fail it alone."""
-    return quality.ablations(quality.build_ledger(read_table(spark, folder, "documents")))
+    return quality.ablations(store(quality_ledger(spark, folder)).df)
 
 
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:

@@ -96,8 +96,9 @@ def test_many_shards_ranges_and_lanes_equal_brute_force(
     docs = [(draw.choice(langs), "".join(draw.choices(parts, k=25))) for _ in range(150)]
     docs += [*docs[:20], ("en", None), ("en", ""), ("mute", " ., "), (None, None)]
     with temporary_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "9"}):
-        found = find_collocations(table(spark, docs), min_count, max_words, percent, range_bytes=999)
-        assert rows(found) == brute_force(docs, min_count, max_words, percent)
+        limits = min_count, max_words, percent
+        found = find_collocations(table(spark, docs), *limits, range_bytes=999)
+        assert rows(found) == brute_force(docs, *limits)
 
 
 def test_a_very_frequent_pair_is_spread_over_ranges(spark):
@@ -113,18 +114,19 @@ def test_a_very_long_text_without_breaks(spark):
 
 
 def test_scores_are_exact_beyond_64_bits(spark):
-    cases = [(10**15 + 7, 10**16 + 1, 3 * 10**15, 10**15 + 9), (10**15 - 1, 10**15 + 1, *[10**15] * 2)]
+    huge = 10**15
+    cases = [(huge + 7, 10 * huge + 1, 3 * huge, huge + 9), (huge - 1, huge + 1, huge, huge)]
     counts = small_table(spark, cases, "a long, n long, l long, r long")
     expected = sorted((1000 * a * n // (left * right),) for a, n, left, right in cases)
     assert rows(counts.select(lift("a", "n", "l", "r"))) == expected
 
 
 def test_ranks_break_ties_by_count_and_then_by_bytes(spark):
-    found = [("en", phrase, 5, 9) for phrase in ("😀 a", "￿ a", "z a")]
+    found = [("en", phrase, 5, 9) for phrase in ("😀 a", "\uffff a", "z a")]
     found += [("en", "b b", 6, 9), ("en", "c c", 1, 10), ("de", "d d", 1, 1)]
     scored = small_table(spark, found, "lang string, phrase string, count long, score long")
     best = rows(top_collocations(scored, 4).select("lang", "rank", "phrase"))
-    assert [phrase for *_, phrase in best] == ["d d", "c c", "b b", "z a", "￿ a"]
+    assert [phrase for *_, phrase in best] == ["d d", "c c", "b b", "z a", "\uffff a"]
 
 
 def test_other_names_and_columns(spark):

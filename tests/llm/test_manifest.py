@@ -5,10 +5,11 @@ from itertools import groupby
 from pyspark.sql import functions as F
 
 from linkloom.llm import id_ranks, manifest
+from linkloom.llm.__main__ import main
 from linkloom.llm.manifest import Manifest, build_manifest, fold_proof
 from linkloom.plans.rows import small_table
 from tests.comparing import by_id, physical_plan, rows
-from tests.llm.samples import prose, with_clutter
+from tests.llm.samples import prose, stored, with_clutter
 from tests.samples import LARGEST_ID, SMALLEST_ID
 
 SCHEMA = "doc_id long, source string, lang string, n_chars long, text string"
@@ -80,7 +81,7 @@ def test_ranks_of_dense_sparse_and_extreme_ids_need_no_sort_of_the_rows(spark):
 
 def test_sources_of_every_shape_over_several_tiers(spark, monkeypatch, as_if_large):
     monkeypatch.setattr(manifest, "TILE_LEVELS", 2)
-    sizes = dict(zip([None, "", "B", "a", "é", "￿", "😀", *"uvwx"], [1, 2, 3, 4, 9, 10, 27, 28]))
+    sizes = {None: 1, "": 2, "B": 3, "a": 4, "é": 9, "\uffff": 10, "😀": 27, "w": 28}
     sizes |= {"x": 81, "y": 82, "z": 1}
     ids = iter(random.Random(0).sample(range(-300, 3000), sum(sizes.values())))
     assert_exact(spark, [document(next(ids), s) for s, size in sizes.items() for _ in range(size)])
@@ -99,20 +100,30 @@ def test_nulls_ties_repeated_rows_and_long_texts(spark):
 def test_an_audit_of_a_stored_manifest_finds_every_change(spark, tmp_path):
     docs = [*(document(n, f"s{n % 2}") for n in range(6)), document(5, text="twin"), document(None)]
     build_manifest(small_table(spark, docs, SCHEMA)).write(f"{tmp_path}/manifest")
-    stored = Manifest.read(spark, f"{tmp_path}/manifest")
+    kept = Manifest.read(spark, f"{tmp_path}/manifest")
     changes = [document(1, "s1", "other words"), document(2, "moved"), document(9)]
     later = small_table(spark, [*changes, *docs[3:], docs[3]], SCHEMA)
 
-    audited = stored.audit(later)
+    audited = kept.audit(later)
     assert rows(audited.select("doc_id", "verified", F.isnull("folded_root"))) == [
         (None, True, False),
         (0, False, True),
         *[(n, False, False) for n in (1, 2)],
         *[(n, True, False) for n in (3, 4, 5, 5)],
     ]
-    assert by_id(stored.unlisted(later)) == {doc[0]: leaf_of(doc) for doc in changes}
-    folded = stored.proofs().select(fold_proof(F.col("leaf"), F.col("proof"))).distinct()
-    assert rows(folded) == [(stored.root,)]
+    assert by_id(kept.differences(later)) == {0: "removed", 1: "changed", 2: "changed", 9: "added"}
+    folded = kept.proofs().select(fold_proof(F.col("leaf"), F.col("proof"))).distinct()
+    assert rows(folded) == [(kept.root,)]
+
+
+def test_the_commands_publish_a_root_and_find_an_unchanged_table_unchanged(
+    spark, warehouse, tmp_path, capsys
+):
+    main(["build-manifest", warehouse, f"{tmp_path}/manifest"])
+    docs = [[doc[field] for field in manifest.FIELDS] for doc in stored(warehouse, "documents")]
+    assert {capsys.readouterr().out.strip()} == {root for *_, root, _ in brute_force(docs).values()}
+    main(["audit", warehouse, f"{tmp_path}/audit", "--manifest", f"{tmp_path}/manifest"])
+    assert rows(spark.read.parquet(f"{tmp_path}/audit")) == []
 
 
 def test_no_rows(spark):

@@ -1,12 +1,16 @@
 import random
+import re
+from collections import Counter
+from itertools import pairwise
 
 import duckdb
 import pytest
 
 from linkloom.llm import queries
+from linkloom.llm.__main__ import main
 from linkloom.llm.quality import POLICIES, RULES, Rule, ablations, apply_policy, build_ledger
 from tests.comparing import by_id, rows
-from tests.llm.samples import prose, records, with_clutter
+from tests.llm.samples import prose, records, stored, with_clutter
 
 # Junk that is made up for the test, each under the rule that it must fail.
 JUNK = {
@@ -49,6 +53,48 @@ def test_odd_texts_are_measured_like_the_statement_does(spark, docs_of, tmp_path
     assert_matches_sql(spark, tmp_path)
 
 
+def plain_measurements(text):
+    word = r"[^ \t-\r]+"
+    words, lines = re.findall(word, text), [li for li in text.split("\n") if re.search(word, li)]
+    again = [line for at, line in enumerate(lines) if line in lines[:at]]
+    windows = [tuple(words[at : at + 8]) for at in range(len(words) - 7)]
+    seen = Counter(windows)
+    covered = {at + n for at, window in enumerate(windows) if seen[window] > 1 for n in range(8)}
+    endings = [line.rstrip().rstrip("\"'”’»)")[-1:] for line in lines]
+    return {
+        "n_words": len(words),
+        "word_chars": sum(map(len, words)),
+        "n_symbols": sum(map(text.count, "#*$%&|<>")),
+        "n_dup_lines": len(again),
+        "n_repeat_words": len(covered),
+        "n_lines": len(lines),
+        "dup_line_chars": sum(map(len, again)),
+        "n_letter_words": sum(any(map(str.isalpha, word)) for word in words),
+        "n_capital_words": sum(map(str.isupper, words)),
+        "top_word_count": max(Counter(words).values(), default=0),
+        "n_doubled_words": sum(a == b for a, b in pairwise(words)),
+        "n_bullet_lines": sum(line.lstrip().startswith(("- ", "* ", "• ")) for line in lines),
+        "n_ellipsis_lines": sum(line.rstrip().endswith(("...", "…")) for line in lines),
+        "n_sentence_lines": sum(ending in set(".!?。！？") for ending in endings),
+    }
+
+
+def test_all_measurements_equal_plain_python(docs_of, warehouse):
+    texts = [*JUNK.values(), *(doc["text"] for doc in stored(warehouse, "documents")), "", "É 1.)"]
+    found = records(build_ledger(docs_of(texts)).drop("text", "failure_bits"))
+    assert found == {n: {"doc_id": n, **plain_measurements(text)} for n, text in enumerate(texts)}
+
+
+def test_the_commands_measure_once_and_judge_from_the_ledger(spark, warehouse, tmp_path):
+    main(["measure-quality", warehouse, f"{tmp_path}/ledger"])
+    main(["judge-quality", f"{tmp_path}/ledger", f"{tmp_path}/strict", "--policy", "3"])
+    main(["ablate-quality-rules", f"{tmp_path}/ledger", f"{tmp_path}/ablations"])
+    judged, ablated = (spark.read.parquet(f"{tmp_path}/{name}") for name in ("strict", "ablations"))
+    assert set(judged.columns) > set(plain_measurements(""))
+    kept = judged.where("kept AND policy_version = 3").count()
+    assert kept and rows(ablated.where("policy_version = 3").select("kept").distinct()) == [(kept,)]
+
+
 def test_each_rule_sets_its_bit_and_clean_text_sets_none(docs_of):
     texts = [*(JUNK[rule.name] for rule in RULES), f"{prose(200_000)}."]
     *junk, clean = by_id(build_ledger(docs_of(texts)).select("doc_id", "failure_bits")).values()
