@@ -11,6 +11,7 @@ the columns that they were given, whatever further ones there are and however th
 from __future__ import annotations
 
 import argparse
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,14 +23,22 @@ from linkloom.session import build_session
 MIN_LANGUAGE_SCORE = 0.3
 
 
-def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+def keep_known_languages(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, model: language.LanguageModel | None = None
+) -> DataFrame:
     """Set ``lang`` to the predicted language, and drop texts that are in no learned language.
 
-    The languages are learned from the documents that carry a label. Null, empty and letterless
-    texts go, and so do all texts if none carries a label. Repeated rows stay or go together.
+    Unless a ``model`` is given, the languages are learned from the documents that carry a label.
+    If none does, no language can be ruled out: the stage warns, and keeps the texts as ``und``.
+    Null, empty and letterless texts always go. Repeated rows stay or go together.
     """
-    labelled = language.identify_languages(_set_aside(docs), language.fit_languages(docs))
-    kept = labelled.where(F.col("score") >= MIN_LANGUAGE_SCORE)
+    model = model or language.fit_languages(docs)
+    labelled = language.identify_languages(_set_aside(docs), model)
+    if model.languages:
+        kept = labelled.where(F.col("score") >= MIN_LANGUAGE_SCORE)
+    else:
+        logging.getLogger(__name__).warning("no document has a language to learn from")
+        kept = labelled.where(F.col("text").rlike(r"\p{L}"))
     return _restored(kept.withColumn("row", F.col("row").withField("lang", kept.lang_pred)), docs)
 
 
