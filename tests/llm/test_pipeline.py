@@ -1,9 +1,10 @@
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from linkloom.llm import queries
+from linkloom.llm import language, queries
 from tests.comparing import rows
 from tests.llm.samples import junk, prose, stored
 
@@ -64,5 +65,40 @@ def test_junk_and_unlearned_languages_go_although_their_script_is_known(spark, w
     assert rows(kept.select("doc_id")) == sorted((row[0],) for row in given)
 
 
+@pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)
+def test_each_stage_alone_on_null_empty_repeated_and_very_long_texts(spark, tmp_path, name, stage):
+    long, short = prose(150_000), prose(200, 1)
+    given = [(0, None, "soft", "a"), (1, "", None, None), (2, long, "soft", "b")]
+    folder = write_documents(tmp_path, given + [(3, short, None, "c")] * 2)
+    result = stage(spark, queries.read_table(spark, folder, "documents"), folder)
+    texts = [None, "", long, short]
+    if name == "packing":
+        tokenizer = Tokenizer.from_file(queries.default_tokenizer())
+        tokens = [len(tokenizer.encode(text or "").ids) + 1 for text in texts]
+        found = rows(result.groupBy("doc_id").sum("length"))
+        assert found == list(enumerate([*tokens[:3], 2 * tokens[3]]))
+        return
+    assert result.columns == list(COLUMNS)
+    found = rows(result.select("doc_id", "text"))
+    assert all(text == texts[doc_id] for doc_id, text in found)
+    kept = [doc_id for doc_id, _ in found]
+    if name == "source_mixing":
+        assert min(map(kept.count, (0, 1, 3))) > 2
+    else:
+        staying = {"language_id": [2, 3, 3], "simhash_dedup": [0, 2, 3]}
+        assert kept == staying.get(name, [0, 1, 2, 3, 3])
+
+
+def test_a_corpus_without_labels_is_kept_or_judged_by_a_given_model(spark, tmp_path):
+    given = [(0, prose(100), None, "web"), (1, junk(100), None, "web"), (2, "1 + 2", None, "web")]
+    folder = write_documents(tmp_path, given)
+    docs = queries.read_table(spark, folder, "documents")
+    kept = corpus_pipeline.keep_known_languages(spark, docs, folder)
+    assert rows(kept.select("doc_id", "lang")) == [(0, "und"), (1, "und")]
+    model = language.fit_languages(spark.sql("SELECT ? AS text, 'soft' AS lang", [prose(3000, 1)]))
+    kept = corpus_pipeline.keep_known_languages(spark, docs, folder, model)
+    assert rows(kept.select("doc_id", "lang")) == [(0, "soft")]
+
+
 def test_no_documents(spark, tmp_path):
     assert rows(corpus_pipeline.run(spark, write_documents(tmp_path, []))) == []
