@@ -27,6 +27,7 @@ SOURCE_EXPONENT = 0.5
 TOKENIZER_FILE = "byte_bpe_50k.json"
 QUERY_STRIDE, NEIGHBOURS = 20, 20
 PHRASES_PER_LANGUAGE = 2_000
+PASSAGE_WORDS = 51
 
 QUALITY_MEASURES_SQL = r"""
 WITH split AS (
@@ -129,13 +130,24 @@ def language_id(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
-    """How much of each document lies in repeated passages, and a digest of what is left."""
-    return repeats.remove_repeats(read_table(spark, folder, "documents")).selectExpr(
+    """How much of each document lies in repeated passages, and what is left, with its digest.
+
+    In the remaining ``text``, the stump of a character that a cut went through reads as U+FFFD.
+    ``n_repeated_words`` counts the words in repeats of ``PASSAGE_WORDS``, however few their bytes.
+    """
+
+    def covered(spans: str) -> str:
+        return f"aggregate({spans}, 0L, (sum, span) -> sum + span.end - span.start)"
+
+    docs = read_table(spark, folder, "documents")
+    return repeats.remove_repeats(docs, window_words=PASSAGE_WORDS).selectExpr(
         "doc_id",
         "bigint(coalesce(octet_length(text), 0)) AS n_bytes",
-        "aggregate(removed_spans, 0L, (sum, span) -> sum + span.end - span.start) AS n_removed",
+        f"{covered('removed_spans')} AS n_removed",
         "bigint(size(removed_spans)) AS n_spans",
         "sha2(kept_bytes, 256) AS kept_sha256",
+        f"{covered('repeated_words')} AS n_repeated_words",
+        "make_valid_utf8(string(kept_bytes)) AS text",
     )
 
 

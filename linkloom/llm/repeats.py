@@ -22,13 +22,16 @@ from itertools import chain, repeat
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+import xxhash
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from linkloom.functions.aggregates import peak, total
 from linkloom.llm import arrays
-from linkloom.llm.frames import ROW_KEY_BYTES, attach, row_key, store
-from linkloom.plans.lineage import combine
+from linkloom.llm.frames import ROW_KEY_BYTES, attach, map_texts, row_key, split_keys, store
+from linkloom.plans.lineage import Snapshot, combine
 
 WINDOW_BYTES = 400
 BUCKET_BYTES = 256 * 1024
@@ -38,6 +41,7 @@ _HASH_BLOCK_BYTES = 128 * 1024
 _SORT_BLOCK_BYTES = 512 * 1024
 _FIRST_DIGIT_BYTES, _DIGIT_BYTES = 8, 56
 _HASH_BASE = 0x9E3779B97F4A7C15
+_TOKEN_BYTES = 3
 
 _PLACE = "doc struct<id_hash: long, text_hash: long>, start long"
 _STRETCHES = f"{_PLACE}, skip int, bytes int, anchor long, recurs boolean"
@@ -50,6 +54,7 @@ def remove_repeats(
     id_col: str = "doc_id",
     text_col: str = "text",
     bucket_bytes: int = BUCKET_BYTES,
+    window_words: int | None = None,
 ) -> DataFrame:
     """Remove every byte that lies in a string of ``window`` bytes which also starts elsewhere.
 
@@ -57,24 +62,60 @@ def remove_repeats(
     the same text. Adds ``removed_spans``, the maximal removed runs as byte offsets with exclusive
     ends, and ``kept_bytes``, which is binary because a cut may fall inside a character.
 
-    A null text counts as empty, and one shorter than ``window`` stays whole. Every row is a
-    document, whatever its id: a repeated row repeats its text. No rows give no rows.
+    A passage of short words can be long and still fit into the window. With ``window_words``, the
+    same sort runs over words too, and ``repeated_words`` marks the runs that it finds, as word
+    offsets; they are not removed. Words are split at ASCII white space and compared by 24-bit
+    hashes, so about one run in several million is a word too long.
+
+    A null text counts as empty, and one shorter than ``window`` stays whole. The time for a text is
+    linear in its length, however many spans it has. Every row is a document, whatever its id: a
+    repeated row repeats its text. No rows give no rows.
     """
-    if window < 1 or bucket_bytes < 4 * window:
-        raise ValueError("window must be positive, and bucket_bytes must hold four windows")
+    windows = [window] if window_words is None else [window, _TOKEN_BYTES * window_words]
+    if min(windows) < 1 or bucket_bytes < 4 * max(windows):
+        raise ValueError("windows must be positive, and bucket_bytes must hold four of them")
     key = row_key(id_col, text_col)
     data = F.coalesce(F.col(text_col).cast("binary"), F.lit(b""))
-    texts = docs.select(key.alias("doc"), data.alias("data"))
-    spans = store(_merged(_repeated_runs(texts, window, bucket_bytes)), n=F.sum(F.size("spans")))
-    size = ROW_KEY_BYTES * (spans.rows + (spans.metrics["n"] or 0))
-    marked = attach(docs, key, spans.df.toDF("doc", "removed_spans"), size).withColumns(
-        {"removed_spans": F.coalesce("removed_spans", F.array()), "kept_bytes": data}
+    found = [_repeated_spans(docs.select(key, data), window, bucket_bytes)]
+    spans = found[0].df.toDF("doc", "removed_spans")
+    if window_words is not None:
+        tokens = docs.select(key, map_texts(_word_tokens, text_col, "binary"))
+        found.append(_repeated_spans(tokens, windows[1], bucket_bytes))
+        whole_words = f"""transform(spans, span -> struct(
+            (span.start + {_TOKEN_BYTES - 1}) DIV {_TOKEN_BYTES} AS start,
+            span.end DIV {_TOKEN_BYTES} AS end)) AS repeated_words"""
+        spans = spans.join(found[1].df.selectExpr("doc", whole_words), "doc", "full")
+    size = ROW_KEY_BYTES * sum(stored.rows + stored.metrics["spans"] for stored in found)
+    marked = attach(docs, key, spans, size).withColumns(
+        {name: F.coalesce(name, F.array()) for name in spans.columns[1:]}
     )
-    return marked.withColumn("kept_bytes", _without(F.col("kept_bytes"), F.col("removed_spans")))
+    touched = F.when(F.size("removed_spans") > 0, data)
+    cut = F.arrow_udf(_without, "binary")(touched, "removed_spans")
+    return marked.withColumn("kept_bytes", F.coalesce(cut, data))
+
+
+def _repeated_spans(texts: DataFrame, window: int, bucket_bytes: int) -> Snapshot:
+    runs = _repeated_runs(texts.toDF("doc", "data"), window, bucket_bytes)
+    ranges = runs.df.where("end IS NOT NULL").drop("data")
+    spans = store(_merged(ranges), spans=total(F.size("spans")))
+    runs.discard()
+    return spans
+
 
+def _word_tokens(texts: pa.Array) -> pa.Array:
+    """Each text as the hashes of its words, end to end."""
+    split = pc.ascii_split_whitespace(texts)
+    filled = pc.not_equal(split.flatten(), "")
+    words = split.flatten().filter(filled).dictionary_encode()
+    distinct = words.dictionary.cast(pa.binary()).to_pylist()
+    tokens = pa.array([xxhash.xxh32_digest(word)[:_TOKEN_BYTES] for word in distinct], pa.binary())
+    owners = split.value_parent_indices().filter(filled).to_numpy()
+    listed = arrays.lists_by_owner(owners, len(texts), tokens.take(words.indices))
+    return pc.binary_join(listed, b"")
 
-def _repeated_runs(texts: DataFrame, window: int, bucket_bytes: int) -> DataFrame:
-    """Byte ranges, possibly overlapping, that together cover exactly the repeated windows."""
+
+def _repeated_runs(texts: DataFrame, window: int, bucket_bytes: int) -> Snapshot:
+    """Findings whose byte ranges, possibly overlapping, cover exactly the repeated windows."""
     starts = F.sequence(F.lit(0).cast("long"), F.length("data") - window, F.lit(WINDOWS_PER_PIECE))
     piece = F.substring("data", F.col("start").cast("int") + 1, WINDOWS_PER_PIECE + window - 1)
     pieces = (
@@ -88,26 +129,25 @@ def _repeated_runs(texts: DataFrame, window: int, bucket_bytes: int) -> DataFram
         base = _HASH_BASE + 8 * len(passes)
         cut = partial(_cut_stretches, window=window, anchor_bytes=next(anchor_lengths), base=base)
         stretches = store(pieces.mapInArrow(cut, _STRETCHES))
-        buckets = _shared_buckets(stretches.df, pieces, bucket_bytes)
+        buckets = _shared_buckets(stretches, pieces, bucket_bytes)
         findings = buckets.mapInArrow(partial(_sort_buckets, window=window), _FINDINGS)
         passes.append(store(findings, unsettled=F.count("data")))
         stretches.discard()
         pieces = passes[-1].df.where("data IS NOT NULL").drop("end")
-    return combine(passes).df.where("end IS NOT NULL").drop("data")
+    return combine(passes)
 
 
-def _shared_buckets(stretches: DataFrame, pieces: DataFrame, bucket_bytes: int) -> DataFrame:
+def _shared_buckets(stretches: Snapshot, pieces: DataFrame, bucket_bytes: int) -> DataFrame:
     """The bytes of the stretches whose anchor occurs more than once, in order of ``bucket``."""
-    shared = (
-        stretches.groupBy("anchor")
-        .agg(
-            F.expr("count(*) > 1 OR bool_or(recurs) AS shared"),
-            F.ceil(F.sum("bytes") / bucket_bytes).alias("parts"),
-        )
-        .where("shared")
+    per_anchor = stretches.df.groupBy("anchor").agg(
+        F.count("*").alias("left_rows"),
+        F.bool_or("recurs").alias("recurs"),
+        F.ceil(F.sum("bytes") / bucket_bytes).alias("parts"),
     )
+    shared = store(per_anchor.where("left_rows > 1 OR recurs"), peak=peak("left_rows"))
     wanted = (
-        stretches.join(shared, "anchor")
+        split_keys(shared, ["anchor"], stretches.rows)
+        .join(stretches.df, shared.df.select("anchor", "parts"), "inner")
         .groupBy("doc", "start")
         .agg(F.collect_set(F.struct("skip", "bytes", "anchor", "parts")).alias("wanted"))
     )
@@ -140,13 +180,15 @@ def _merged(runs: DataFrame) -> DataFrame:
     )
 
 
-def _without(data: Column, spans: Column) -> Column:
-    def between(start: Column, end: Column) -> Column:
-        return F.substring(data, start.cast("int") + 1, (end - start).cast("int")).cast("string")
+def _without(texts: pa.Array, spans: pa.Array) -> pa.Array:
+    """Each non-null text without its ascending ``spans``."""
+
+    def kept(text: bytes, gone: list[dict[str, int]]) -> bytes:
+        cuts = [0, *(at for span in gone for at in (span["start"], span["end"])), len(text)]
+        return b"".join(text[start:end] for start, end in zip(cuts[::2], cuts[1::2]))
 
-    starts = F.array_prepend(spans["end"], F.lit(0).cast("long"))
-    ends = F.array_append(spans["start"], F.length(data).cast("long"))
-    return F.array_join(F.zip_with(starts, ends, between), "").cast("binary")
+    pairs = zip((text.as_py() for text in texts), spans.to_pylist())
+    return pa.array([text and kept(text, gone) for text, gone in pairs], pa.binary())
 
 
 def _cut_stretches(

@@ -1,12 +1,16 @@
 import hashlib
 import random
+import time
 from collections import Counter
 from itertools import groupby
 
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from linkloom.llm import queries, repeats
 from linkloom.llm.repeats import remove_repeats
+from linkloom.plans.joins import KeySplit
 from tests.comparing import by_id, rows
 from tests.llm.samples import prose, records, stored, with_clutter
 
@@ -25,6 +29,15 @@ def brute_force(texts, window):
         yield [{"start": run[0], "end": run[-1] + 1} for run in runs], kept
 
 
+def repeated_words(texts, size):
+    """For each text, the places of the words that lie in a run of ``size`` that recurs."""
+    split = [tuple((text or "").encode().split()) for text in texts]
+    runs = [[words[at : at + size] for at in range(len(words) - size + 1)] for words in split]
+    seen = Counter(run for listed in runs for run in listed)
+    for listed in runs:
+        yield {at + n for at, run in enumerate(listed) if seen[run] > 1 for n in range(size)}
+
+
 def assert_exact(docs_of, texts, window, **options):
     found = by_id(remove_repeats(docs_of(texts), window, **options).drop("text"))
     assert found == dict(enumerate(brute_force(texts, window)))
@@ -56,6 +69,38 @@ def test_long_texts_are_matched_across_their_pieces(docs_of):
     assert_exact(docs_of, [long, long[border - 300 : border + 500], "ho " * 30_000], 400)
 
 
+def test_runs_of_words_are_marked_whatever_their_spacing(docs_of):
+    draw = random.Random(0)
+    texts = ["".join(draw.choices(["a ", "bb\n", " é\t"], k=n)) for n in range(30)] + [None, " "]
+    found = records(remove_repeats(docs_of(texts), window_words=6))
+    marked = [
+        {at for span in found[n]["repeated_words"] for at in range(*span.values())}
+        for n in range(len(texts))
+    ]
+    assert any(marked) and marked == list(repeated_words(texts, 6))
+
+
+def test_the_stretches_of_a_common_passage_are_joined_in_many_tasks(docs_of, monkeypatch):
+    join, per_task = KeySplit.join, Counter()
+
+    def watched(*arguments):
+        joined = join(*arguments)
+        per_task.update(rows(joined.select(F.spark_partition_id())))
+        return joined
+
+    monkeypatch.setattr(KeySplit, "join", watched)
+    assert_exact(docs_of, ["the same in all of them"] * 800, 23)
+    assert per_task.total() == 800 and max(per_task.values()) < 200
+
+
+def test_a_long_text_with_many_spans_is_cut_in_one_pass():
+    spans = [{"start": at, "end": at + 99} for at in range(0, 20_000_000, 100)]
+    text, listed = pa.array([(b"-" * 99 + b"x") * len(spans)]), pa.array([spans])
+    started = time.process_time()
+    assert repeats._without(text, listed).to_pylist() == [b"x" * len(spans)]
+    assert time.process_time() - started < 10
+
+
 def test_repeated_rows_shared_ids_and_missing_ids(docs_of):
     docs = docs_of([(1, "abcdef"), (1, "abcdef"), (1, "uvwxyz"), (None, "-abcd"), (None, "1234")])
     found = rows(remove_repeats(docs, 4).select("doc_id", "kept_bytes"))
@@ -76,9 +121,9 @@ def test_no_rows(docs_of):
 
 def test_the_query_equals_brute_force(spark, warehouse):
     docs = stored(warehouse, "documents")
-    expected = {}
-    for doc, (spans, kept) in zip(docs, brute_force([doc["text"] for doc in docs], 400)):
+    texts, expected = [doc["text"] for doc in docs], {}
+    for doc, (spans, kept), words in zip(docs, brute_force(texts, 400), repeated_words(texts, 51)):
         size = len((doc["text"] or "").encode())
-        digest = hashlib.sha256(kept).hexdigest()
-        expected[doc["doc_id"]] = (size, size - len(kept), len(spans), digest)
+        left = hashlib.sha256(kept).hexdigest(), len(words), kept.decode(errors="replace")
+        expected[doc["doc_id"]] = (size, size - len(kept), len(spans), *left)
     assert by_id(queries.repeated_passages(spark, warehouse)) == expected
