@@ -103,7 +103,7 @@ def find_collocations(
 
 
 def top_collocations(collocations: DataFrame, limit: int) -> DataFrame:
-    """Each language's first ``limit`` by score, count and then phrase, with their ``rank`` from 1."""
+    """Each language's first ``limit`` by score, count and phrase, with their ``rank`` from 1."""
 
     def best(rows: DataFrame, *group: Column | str) -> DataFrame:
         order = Window.partitionBy(*group).orderBy(F.desc("score"), F.desc("count"), "phrase")
@@ -272,14 +272,16 @@ def _with_part_counts(parts: DataFrame, frequent: DataFrame, bounds: Broadcast)
         return pa.array(_range_of(keys, bounds.value))
 
     ranged = range_of.asNondeterministic()("key")
-    wanted = store(parts.withColumn("range", ranged)).df
+    wanted = store(parts.withColumn("range", ranged))
+    partitions = int(parts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    per_lane = min(LOOKUPS_PER_TASK, wanted.rows // partitions + 1)
 
     def in_lanes(rows: DataFrame, lane: str) -> DataFrame:
-        needed = F.ceil(F.count("*") / LOOKUPS_PER_TASK).alias("lanes")
-        per_range = F.broadcast(wanted.groupBy("range").agg(needed))
+        needed = F.ceil(F.count("*") / per_lane).alias("lanes")
+        per_range = F.broadcast(wanted.df.groupBy("range").agg(needed))
         return rows.join(per_range, "range").withColumn("lane", F.expr(lane)).drop("lanes")
 
-    asking = in_lanes(wanted, "pmod(xxhash64(phrase, cut), lanes)")
+    asking = in_lanes(wanted.df, "pmod(xxhash64(phrase, cut), lanes)")
     knowing = in_lanes(frequent.withColumn("range", ranged), "explode(sequence(0L, lanes - 1))")
     answers = "lang string, phrase string, count long, cut int, side string, part_count long"
     paired = asking.groupBy("range", "lane").cogroup(knowing.groupBy("range", "lane"))
