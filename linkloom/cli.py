@@ -47,6 +47,7 @@ COMMANDS: dict[str, Callable[..., DataFrame]] = {
     "count-paths": triangles.count_two_hop_paths,
     "store-paths": triangles.store_two_hop_paths,
     "close-paths": triangles.close_two_hop_paths,
+    "store-closed-paths": triangles.store_closed_paths,
     "count-triangles": triangles.count_triangles,
     "build-adjacency": distances.build_adjacency,
     "expand-adjacency": distances.expand_adjacency,
@@ -54,6 +55,8 @@ COMMANDS: dict[str, Callable[..., DataFrame]] = {
     "search-edges": distances.edges_to_distances,
     "extend-search": distances.extend_search,
     "search-two-sources": distances.two_source_distances,
+    "index-edges": distances.index_edges,
+    "search-index": distances.search_index,
     "rank-chains": ranking.rank_chains,
     "rank": ranking.rank_accounts,
     "cluster": clustering.cluster_counts,

@@ -10,10 +10,13 @@ from pyspark.sql import functions as F
 
 from linkloom.operators import distances
 from linkloom.operators.adjacency import adjacency_lists, adjacency_to_edges
+from linkloom.operators.edge_index import EdgeIndex
+from linkloom.operators.graph import Graph
 from linkloom.plans.lineage import materialize
+from linkloom.plans.rows import small_table
 from linkloom.sources import readers, writers
 from linkloom.sources.lines import INTEGER_IDS, TEXT_IDS, IdFormat
-from linkloom.sources.publishing import Publisher
+from linkloom.sources.publishing import Publisher, existing_folder
 from linkloom.sources.readers import read_lines
 
 
@@ -133,6 +136,31 @@ def two_source_distances(
     )
 
 
+def index_edges(
+    spark: SparkSession, edge_folder: str, output: str, strict: bool = False, text_ids: bool = False
+) -> DataFrame:
+    """Store edge files by follower, so that many small searches need not read them all."""
+    publisher = Publisher(spark, "edge-index", [edge_folder], strict=strict, text_ids=text_ids)
+    edges = _format(text_ids).edges(read_lines(spark, edge_folder), strict)
+    publisher.publish(output, lambda folder: Graph(edges).index_into(folder).keep())
+    return _open_index(spark, output).edges.select("src", "dst")
+
+
+def search_index(
+    spark: SparkSession, sources: str, index_folder: str, max_hops: int | None = None
+) -> DataFrame:
+    """Find the hops from each of the comma-separated SOURCES to what it reaches in an index."""
+    listed = small_table(spark, zip(sources.split(",")), "id string")
+    return distances.indexed_distances(_open_index(spark, index_folder), listed, max_hops)
+
+
+def _open_index(spark: SparkSession, path: str) -> EdgeIndex:
+    folder = existing_folder(spark, path)
+    if not folder.is_complete():
+        raise ValueError(f"{path} does not hold a completely written index")
+    return EdgeIndex.open(spark, folder.path)
+
+
 def _format(text_ids: bool) -> IdFormat:
     return TEXT_IDS if text_ids else INTEGER_IDS
 

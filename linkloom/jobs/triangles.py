@@ -43,11 +43,40 @@ def close_two_hop_paths(
     strict: bool = False,
 ) -> DataFrame:
     """Count the stored paths and the closed walks that they form with the edges: stage two."""
-    if not existing_folder(spark, path_folder).is_complete():
-        raise ValueError(f"{path_folder} does not hold completely written paths")
+    stored = _read_paths(spark, path_folder)
     edges = filter_max_id(read_edges(spark, edge_folder, strict), max_id)
-    counted = paths.count_closed_paths(read_edges(spark, path_folder, strict=True), edges)
-    return counted.withColumnRenamed("paths", "stored_paths")
+    return paths.count_closed_paths(stored, edges).withColumnRenamed("paths", "stored_paths")
+
+
+def store_closed_paths(
+    spark: SparkSession,
+    edge_folder: str,
+    output: str,
+    stored_paths: str | None = None,
+    max_id: int | None = None,
+    closing: Closing = "inner",
+    strategy: Strategy = "auto",
+    strict: bool = False,
+) -> DataFrame:
+    """Write the two-hop paths that an edge closes as start,end lines.
+
+    They are picked from the folder stored_paths if one is named. Otherwise they are all such paths
+    of the edges, found without listing the open ones.
+    """
+    inputs = [edge_folder, *filter(None, [stored_paths])]
+    settings = {"max_id": max_id, "closing": closing, "strict": strict}
+    publisher = Publisher(spark, "closed-paths", inputs, **settings)
+    edges = filter_max_id(read_edges(spark, edge_folder, strict), max_id)
+
+    def write(folder: str) -> None:
+        if stored_paths:
+            closed = paths.close_paths(_read_paths(spark, stored_paths), edges, closing, strategy)
+        else:
+            closed = triangles.closed_two_hop_paths(edges, closing)
+        write_pairs(closed, folder)
+
+    publisher.publish(output, write)
+    return read_edges(spark, output)
 
 
 def count_triangles(
@@ -65,3 +94,9 @@ def count_triangles(
     """
     edges = read_edges(spark, edge_folder, strict)
     return triangles.triangle_count(edges, max_id, closing, strategy, simple)
+
+
+def _read_paths(spark: SparkSession, folder: str) -> DataFrame:
+    if not existing_folder(spark, folder).is_complete():
+        raise ValueError(f"{folder} does not hold completely written paths")
+    return read_edges(spark, folder, strict=True)

@@ -24,7 +24,7 @@ def source_betweenness(edges: DataFrame, sources: DataFrame) -> DataFrame:
         seeds = graph.vertices_among(sources).selectExpr(
             "id", "id AS source_id", "false AS backward", "0 AS dist", "1.0D AS routes"
         )
-        reached = spread(graph, seeds, ["source_id"], [F.sum("routes").alias("routes")]).df
+        reached = spread(graph.index, seeds, ["source_id"], [F.sum("routes").alias("routes")]).df
         depth = reached.agg(peak("dist")).first()[0]
 
         def level(dist: int) -> DataFrame:

@@ -67,7 +67,7 @@ def strong_components(edges: DataFrame) -> DataFrame:
             if len(found) == 1:
                 starts = starts.orderBy(F.desc("out_degree"), "id").limit(1)
             seeds = in_both_directions(starts.select("id", shuffled_id("id").alias("dist")))
-            reached = spread(graph, seeds, step=0)
+            reached = spread(graph.index, seeds, step=0)
         labels = reached.succeeded_by(
             reached.df.unionByName(graph.vertices, allowMissingColumns=True)
             .groupBy("id")
@@ -111,7 +111,7 @@ def approximate_diameter(edges: DataFrame) -> DataFrame:
 def _farthest(graph: Graph, source: int) -> tuple[int, Row]:
     """How many vertices ``source`` reaches, and the farthest of them."""
     seed = small_table(graph.vertices.sparkSession, [(source, 0)], "id long, dist long")
-    reached = spread(graph, seed)
+    reached = spread(graph.index, seed)
     farthest = reached.df.orderBy(F.desc("dist"), "id").first()
     reached.discard()
     return reached.rows, farthest

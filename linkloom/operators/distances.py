@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from linkloom.operators.degrees import follower_counts
+from linkloom.operators.edge_index import EdgeIndex
 from linkloom.operators.graph import Graph
 from linkloom.operators.search import spread
 from linkloom.plans.joins import lookup_both_ends, lookup_join
@@ -39,7 +40,7 @@ def shortest_distances(
     """Every vertex's ``dist`` from ``source``; null beyond ``max_hops``."""
     with Graph(edges, extra_vertices) as graph:
         seed = _at_zero(graph.vertices.where(F.col("id") == source))
-        reached = spread(graph, seed, max_hops=max_hops)
+        reached = spread(graph.index, seed, max_hops=max_hops)
     return graph.vertices.join(reached.df, "id", "left")
 
 
@@ -54,7 +55,7 @@ def resume_distances(
         if source is not None:
             saved = saved.unionByName(_at_zero(graph.vertices.where(F.col("id") == source)))
         seeds = _nearest(saved.where("dist IS NOT NULL"))
-        reached = spread(graph, seeds, max_hops=max_hops)
+        reached = spread(graph.index, seeds, max_hops=max_hops)
     return _nearest(reached.df.unionByName(graph.vertices, allowMissingColumns=True))
 
 
@@ -67,7 +68,7 @@ def distances_side_by_side(
     """Every vertex's distances from a few sources, as ``dist1``, ``dist2`` and so on."""
     with Graph(edges, extra_vertices) as graph:
         seeds = _own_lane(graph.vertices.where(F.col("id").isin(*sources)))
-        reached = spread(graph, seeds, ["source_id"], max_hops=max_hops)
+        reached = spread(graph.index, seeds, ["source_id"], max_hops=max_hops)
     columns = [
         F.min(F.when(F.col("source_id") == source, F.col("dist"))).alias(f"dist{number}")
         for number, source in enumerate(sources, start=1)
@@ -79,7 +80,19 @@ def distances_side_by_side(
 def multi_source_distances(edges: DataFrame, sources: DataFrame) -> DataFrame:
     """One row per ``source_id`` in ``sources`` and ``id`` that it reaches, with the ``dist``."""
     with Graph(edges) as graph:
-        reached = spread(graph, _own_lane(graph.vertices_among(sources)), ["source_id"])
+        reached = spread(graph.index, _own_lane(graph.vertices_among(sources)), ["source_id"])
+    return reached.df.select("source_id", "id", "dist")
+
+
+def indexed_distances(
+    index: EdgeIndex, sources: DataFrame, max_hops: int | None = None
+) -> DataFrame:
+    """Like ``multi_source_distances``, but the work follows only what the sources reach.
+
+    Nothing scans the whole graph, so every source is taken to be a vertex of it.
+    """
+    ids = sources.select(F.col("id").try_cast(index.edges.schema["src"].dataType))
+    reached = spread(index, _own_lane(ids.dropna().distinct()), ["source_id"], max_hops=max_hops)
     return reached.df.select("source_id", "id", "dist")
 
 
@@ -87,7 +100,7 @@ def nearest_source(edges: DataFrame, sources: DataFrame) -> DataFrame:
     """Every vertex's ``dist`` from the nearest source, and the smallest such ``source_id``."""
     with Graph(edges) as graph:
         seeds = _own_lane(graph.vertices_among(sources))
-        reached = spread(graph, seeds, carry=[F.min("source_id").alias("source_id")])
+        reached = spread(graph.index, seeds, carry=[F.min("source_id").alias("source_id")])
     return graph.vertices.join(reached.df.select("id", "source_id", "dist"), "id", "left")
 
 
@@ -99,7 +112,7 @@ def shortest_routes(edges: DataFrame, sources: DataFrame) -> DataFrame:
         )
         route = F.array_append(F.min_by("route", "src"), F.col("dst"))
         reached = spread(
-            graph, seeds, carry=[F.min("src").alias("parent_id"), route.alias("route")]
+            graph.index, seeds, carry=[F.min("src").alias("parent_id"), route.alias("route")]
         )
     return reached.df
 
@@ -124,7 +137,7 @@ def bow_tie_regions(edges: DataFrame) -> DataFrame:
     counts = follower_counts(edges.select("src", "dst").distinct())
     centre = counts.orderBy(F.desc("followers"), "id").limit(1).select("id")
     with Graph(edges, two_way=True) as graph:
-        reached = spread(graph, in_both_directions(_at_zero(centre)))
+        reached = spread(graph.index, in_both_directions(_at_zero(centre)))
     hops = (
         reached.df.unionByName(graph.vertices, allowMissingColumns=True)
         .groupBy("id")
@@ -147,7 +160,7 @@ def landmark_estimates(pairs: DataFrame, edges: DataFrame, landmarks: DataFrame)
     """
     with Graph(edges, two_way=True) as graph:
         seeds = in_both_directions(_own_lane(graph.vertices_among(landmarks)))
-        reached = spread(graph, seeds, ["source_id"])
+        reached = spread(graph.index, seeds, ["source_id"])
     to_landmark = reached.df.where("backward").selectExpr("id AS src", "source_id", "dist AS there")
     onward = reached.df.where("NOT backward").selectExpr("id AS dst", "source_id", "dist AS onward")
     halves = lookup_join(pairs.select("src", "dst").distinct(), to_landmark, "src", reached.rows)
@@ -172,7 +185,7 @@ def refresh_distances(edges: DataFrame, before: DataFrame, changes: DataFrame) -
     if sound_up_to is None:
         return known.df
     with Graph(edges) as graph:
-        return spread(graph, known.df.where(F.col("dist") <= sound_up_to)).df
+        return spread(graph.index, known.df.where(F.col("dist") <= sound_up_to)).df
 
 
 def in_both_directions(seeds: DataFrame) -> DataFrame:

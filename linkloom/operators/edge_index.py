@@ -3,41 +3,65 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkloom.plans.buckets import ROWS_PER_PAGE, BucketedLog
+from linkloom.plans.buckets import ROWS_PER_PAGE, Buckets
 from linkloom.plans.joins import TILES_PER_TASK
-from linkloom.plans.lineage import Snapshot, materialize
+from linkloom.plans.lineage import Snapshot
 from linkloom.plans.pruning import MAX_LISTED_KEYS, listed_keys
+from linkloom.plans.rows import small_table
 
+_SUMMARY = "columns string, edge_count long, layers array<string>, buckets int, has_hubs boolean"
 
+
+@dataclass(frozen=True)
 class EdgeIndex:
     """The distinct edges in ``buckets`` on shared storage, sorted by a hash of their follower.
 
     That hash is an edge's *slot*. An account with more than a bucket's share of the edges has many
-    slots, so there are fewer such hubs than buckets. ``degrees`` has each ``id``'s ``out_degree``,
-    and their ``total`` and ``peak`` as metrics. Edges of different ``layers`` are kept apart.
+    slots, and there are fewer such ``hubs`` than buckets. Edges of different ``layers`` are apart.
     """
 
-    def __init__(
-        self, edges: DataFrame, degrees: Snapshot, layers: Sequence[str], buckets: int
-    ) -> None:
-        self.buckets = buckets
-        self._sender = ["src", *layers]
-        self._pages = max(buckets, degrees.metrics["total"] / ROWS_PER_PAGE)
-        self._hubs = None
-        share = degrees.metrics["total"] / buckets
+    folder: str
+    edges: DataFrame
+    edge_count: int
+    layers: Sequence[str]
+    buckets: int
+    hubs: DataFrame | None
+
+    @classmethod
+    def build(
+        cls, edges: DataFrame, degrees: Snapshot, layers: Sequence[str], buckets: int, folder: str
+    ) -> EdgeIndex:
+        """``degrees`` has each ``id``'s ``out_degree``, and their ``total`` and ``peak``."""
+        hubs, share = None, degrees.metrics["total"] / buckets
         if degrees.metrics["peak"] > share:
             slots = F.ceil(F.col("out_degree") * TILES_PER_TASK / share)
             hubs = degrees.df.where(F.col("out_degree") > share).select("id", slots)
-            self._hubs = materialize(hubs.toDF("src", "_slots")).df
+            hubs.toDF("src", "_slots").write.parquet(f"{folder}/hubs")
+            hubs = edges.sparkSession.read.parquet(f"{folder}/hubs")
             # Copies of one edge share a slot, so next to hubs they are merged before they move.
             edges = edges.distinct()
-        log = BucketedLog(edges.sparkSession, ["_slot"], buckets, then=self._sender)
-        slotted = self._slotted(edges, "pmod(xxhash64(dst), _slots)")
-        self._edges = log.append(log.partitioned(slotted).distinct()).df
+        layout = _layout(buckets, layers)
+        slotted = _slotted(edges, layers, hubs, "pmod(xxhash64(dst), _slots)")
+        stored = layout.write(layout.partitioned(slotted).distinct(), f"{folder}/edges")
+        return cls(folder, stored.df, stored.rows, layers, buckets, hubs)
+
+    def keep(self) -> None:
+        """Add what ``open`` needs to the folder, so that other applications can search it."""
+        shape = (self.edge_count, list(self.layers), self.buckets, self.hubs is not None)
+        summary = small_table(self._spark, [(self.edges.schema.toDDL(), *shape)], _SUMMARY)
+        summary.coalesce(1).write.parquet(f"{self.folder}/summary")
+
+    @classmethod
+    def open(cls, spark: SparkSession, folder: str) -> EdgeIndex:
+        columns, count, layers, buckets, has_hubs = spark.read.parquet(f"{folder}/summary").first()
+        edges = _layout(buckets, layers).read(spark, f"{folder}/edges", columns)
+        hubs = spark.read.parquet(f"{folder}/hubs") if has_hubs else None
+        return cls(folder, edges, count, layers, buckets, hubs)
 
     def send(self, state: DataFrame, rows: int) -> DataFrame:
         """Pass each row of ``state`` along the edges that leave its ``id``, which becomes ``src``.
@@ -45,22 +69,31 @@ class EdgeIndex:
         Only the state moves. If its counted ``rows`` are few, its slots are listed and pushed into
         the scan, which then skips the files of all other buckets and the pages of all other slots.
         """
-        every_slot = "explode(sequence(0L, _slots - 1))"
-        senders = self._slotted(state.withColumnRenamed("id", "src"), every_slot)
-        edges = self._edges
-        if rows <= min(MAX_LISTED_KEYS, self._pages / 2):
+        senders, edges = state.withColumnRenamed("id", "src"), self.edges
+        senders = _slotted(senders, self.layers, self.hubs, "explode(sequence(0L, _slots - 1))")
+        pages = max(self.buckets, self.edge_count / ROWS_PER_PAGE)
+        if rows <= min(MAX_LISTED_KEYS, pages / 2):
             senders = senders.coalesce(1)
             if slots := listed_keys(senders, "_slot"):
                 edges = edges.where(f"_slot IN {slots}")
         placed = senders.repartition(self.buckets, "_slot")
-        return placed.join(edges.hint("merge"), ["_slot", *self._sender]).drop("_slot")
-
-    def _slotted(self, df: DataFrame, number: str) -> DataFrame:
-        if self._hubs is None:
-            return df.withColumn("_slot", F.xxhash64(*self._sender))
-        return (
-            df.join(F.broadcast(self._hubs), "src", "left")
-            .fillna(1, ["_slots"])
-            .withColumn("_number", F.expr(number))
-            .select(*df.columns, F.xxhash64(*self._sender, "_number").alias("_slot"))
-        )
+        return placed.join(edges.hint("merge"), ["_slot", "src", *self.layers]).drop("_slot")
+
+    @property
+    def _spark(self) -> SparkSession:
+        return self.edges.sparkSession
+
+
+def _layout(buckets: int, layers: Sequence[str]) -> Buckets:
+    return Buckets(buckets, ["_slot"], ["src", *layers])
+
+
+def _slotted(df: DataFrame, layers: Sequence[str], hubs: DataFrame | None, pick: str) -> DataFrame:
+    if hubs is None:
+        return df.withColumn("_slot", F.xxhash64("src", *layers))
+    return (
+        df.join(F.broadcast(hubs), "src", "left")
+        .fillna(1, ["_slots"])
+        .withColumn("_pick", F.expr(pick))
+        .select(*df.columns, F.xxhash64("src", *layers, "_pick").alias("_slot"))
+    )

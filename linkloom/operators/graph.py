@@ -13,9 +13,9 @@ from linkloom.operators.degrees import degrees
 from linkloom.operators.edge_index import EdgeIndex
 from linkloom.operators.edges import both_ways
 from linkloom.plans.joins import KeySplit
-from linkloom.plans.lineage import materialize
+from linkloom.plans.lineage import materialize, scratch_path
 from linkloom.plans.rows import count_copies
-from linkloom.session import temporary_settings
+from linkloom.session import fixed_plans
 
 
 class Graph:
@@ -63,14 +63,8 @@ class Graph:
         self._undo = ExitStack()
 
     def __enter__(self) -> Graph:
-        fixed_plans = {
-            "spark.sql.adaptive.enabled": "false",
-            "spark.sql.shuffle.partitions": str(self._split.tasks),
-            # This lets the equal stages of several iterations share their compiled code.
-            "spark.sql.codegen.useIdInClassName": "false",
-        }
         with ExitStack() as undo:
-            undo.enter_context(temporary_settings(self._edges.sparkSession, fixed_plans))
+            undo.enter_context(fixed_plans(self._edges.sparkSession, self._split.tasks))
             undo.callback(self._edges.persist().unpersist)
             self._undo = undo.pop_all()
         return self
@@ -84,9 +78,12 @@ class Graph:
         return df
 
     @cached_property
-    def edge_index(self) -> EdgeIndex:
+    def index(self) -> EdgeIndex:
         """The edges as searches need them. It is stored on first use, and needs no cache."""
-        return EdgeIndex(self._input, self._counted, self.layers, self._split.tasks)
+        return self.index_into(scratch_path(self._input.sparkSession))
+
+    def index_into(self, folder: str) -> EdgeIndex:
+        return EdgeIndex.build(self._input, self._counted, self.layers, self._split.tasks, folder)
 
     @property
     def vertices(self) -> DataFrame:

@@ -8,10 +8,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkloom.functions.formatting import UNREACHED
-from linkloom.operators.graph import Graph
+from linkloom.operators.edge_index import EdgeIndex
 from linkloom.plans import buckets, pruning
 from linkloom.plans.lineage import Snapshot
-from linkloom.session import temporary_settings
+from linkloom.session import fixed_plans, temporary_settings
 
 # Beyond this many stored frontiers they are merged, so that deep searches read few files.
 _MAX_FRONTIERS = 30
@@ -19,7 +19,7 @@ _SETTINGS = buckets.READ_SETTINGS | pruning.READ_SETTINGS
 
 
 def spread(
-    graph: Graph,
+    edges: EdgeIndex,
     seeds: DataFrame,
     lanes: Sequence[str] = (),
     carry: Sequence[Column] = (),
@@ -28,7 +28,7 @@ def spread(
 ) -> Snapshot:
     """Pass ``dist`` plus ``step`` along the edges until no vertex gets a smaller value.
 
-    ``seeds`` has ``id``, ``dist``, the graph's layers and ``lanes``; rows that differ in a layer or
+    ``seeds`` has ``id``, ``dist``, the edges' layers and ``lanes``; rows that differ in a layer or
     a lane belong to independent searches that advance together. ``carry`` holds named aggregates
     over the messages that arrive at a vertex in one hop, which ``seeds`` must have as columns too.
 
@@ -38,15 +38,15 @@ def spread(
     The result holds every improvement. That is one row per reached vertex if the seeds are true
     distances; otherwise the smallest row of each vertex counts. No sum reaches ``UNREACHED``.
     """
-    spark, edges = seeds.sparkSession, graph.edge_index
-    searches = [*graph.layers, *lanes]
+    spark, searches = seeds.sparkSession, [*edges.layers, *lanes]
     arrival, key = [*searches, F.col("dst").alias("id")], [*searches, "id"]
     best = (F.min("dist") + step).alias("dist")
     goes_on = F.col("dist") < UNREACHED - step if step else F.lit(True)
-    visited, hops = buckets.BucketedLog(spark, key, edges.buckets), 0
-    with temporary_settings(spark, _SETTINGS):
+    layout = buckets.Buckets(edges.buckets, key)
+    visited, hops = buckets.BucketedLog(spark, layout), 0
+    with fixed_plans(spark, edges.buckets), temporary_settings(spark, _SETTINGS):
         seeds = seeds.withColumn("dist", F.col("dist").cast("long"))
-        frontier = visited.append(visited.partitioned(seeds))
+        frontier = visited.append(layout.partitioned(seeds))
         while frontier.rows and (max_hops is None or hops < max_hops):
             if len(visited.parts) > _MAX_FRONTIERS:
                 visited.compact()

@@ -26,7 +26,7 @@ from linkloom.operators.triples import TripleIndex
 from linkloom.operators.walks import WalkCounter
 from linkloom.plans.joins import lookup_join
 from linkloom.plans.lineage import materialize
-from linkloom.plans.rows import small_table
+from linkloom.plans.rows import expand_copies, small_table
 from linkloom.plans.sizing import Strategy
 
 PATTERNS = (
@@ -76,6 +76,23 @@ def triangle_count(
     return walks.withColumn("triangles", F.expr("closed_walks DIV 3"))
 
 
+def closed_two_hop_paths(edges: DataFrame, closing: Closing = "inner") -> DataFrame:
+    """The rows of ``paths.close_paths`` for all two-hop paths of ``edges``, made from the cycles.
+
+    No open path ever exists. So this suits graphs whose hubs lie on too many paths to list, or
+    whose edges are too many for a Bloom filter.
+    """
+    index = TripleIndex(ties(edges))
+    loops, looped = _self_follows(index)
+    on_two = looped.selectExpr("id AS a", "id AS b", "other", "loops", "outgoing", "incoming")
+    on_one = loops.selectExpr("id AS src", "id AS dst", "loops * loops", "loops")
+    rotations = "stack(3, a, c, ab * bc, ca, b, a, bc * ca, ab, c, b, ca * ab, bc)"
+    closed = _cycles(index).union(on_two).selectExpr(rotations).union(on_one)
+    copies = {"inner": "routes * closing_edges", "semi": "routes"}[closing]
+    counted = closed.toDF("src", "dst", "routes", "closing_edges")
+    return expand_copies(counted.selectExpr("src", "dst", f"{copies} AS copies")).df.drop("copy_no")
+
+
 def sweep_id_bounds(edges: DataFrame, bounds: Sequence[int]) -> DataFrame:
     """``edges``, ``paths``, ``closed_walks`` and ``triangles`` per ``max_id``, in one search."""
     kept = filter_max_id(edges, max(bounds))
@@ -246,11 +263,16 @@ def _count_per_member(index: TripleIndex, groups: DataFrame) -> DataFrame:
     return index.contacts.df.join(counted, "id", "left").fillna(0, ["triangles"])
 
 
-def _walks(index: TripleIndex) -> DataFrame:
-    """All closed three-step walks, as rows with a number of ``walks`` and their ``top_id``."""
+def _self_follows(index: TripleIndex) -> tuple[DataFrame, DataFrame]:
+    """The ``loops`` of each ``id`` that has any, alone and with each of its mutual ties."""
     loops = index.ties.df.where("src = dst").selectExpr("src AS id", "forth AS loops")
     mutual = tie_ends(index.ties.df.where("forth > 0 AND back > 0"))
-    looped = lookup_join(mutual, loops, "id", index.ties.metrics["loops"])
+    return loops, lookup_join(mutual, loops, "id", index.ties.metrics["loops"])
+
+
+def _walks(index: TripleIndex) -> DataFrame:
+    """All closed three-step walks, as rows with a number of ``walks`` and their ``top_id``."""
+    loops, looped = _self_follows(index)
     on_three = _cycles(index).selectExpr("greatest(a, b, c)", "3 * ab * bc * ca")
     on_two = looped.selectExpr("greatest(id, other)", "3 * loops * outgoing * incoming")
     on_one = loops.selectExpr("id", "loops * loops * loops")

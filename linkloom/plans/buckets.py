@@ -1,7 +1,7 @@
 """Snapshots that keep their partitioning, so that later joins on their key do not shuffle them.
 
-They are bucketed Parquet tables in the shared checkpoint folder, sorted by the key. A filter on a
-key of one column opens only the files of its buckets, and reads only the pages that can hold it.
+They are bucketed Parquet tables on shared storage, sorted by the key. A filter on a key of one
+column opens only the files of its buckets, and reads only the pages that can hold it.
 
 Spark learns of buckets only through its catalog. A table is registered there just until its
 DataFrame is resolved, so nothing is left behind in a shared metastore.
@@ -12,6 +12,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -30,48 +31,60 @@ READ_SETTINGS = {
 }
 
 
-class BucketedLog:
-    """A table that grows part by part, in ``buckets`` by ``key``, sorted by it and by ``then``."""
+@dataclass(frozen=True)
+class Buckets:
+    """A layout in ``count`` buckets by ``key``, sorted by it and ``then`` by further columns."""
 
-    def __init__(
-        self, spark: SparkSession, key: Sequence[str], buckets: int, then: Sequence[str] = ()
-    ) -> None:
-        self._spark, self._key, self._buckets = spark, list(key), buckets
-        self._order = [*key, *then]
-        self._folder = scratch_path(spark)
-        self._superseded: Snapshot | None = None
-        self.parts: list[Snapshot] = []
+    count: int
+    key: Sequence[str]
+    then: Sequence[str] = ()
 
     def partitioned(self, df: DataFrame) -> DataFrame:
-        return df.repartition(self._buckets, *self._key)
+        return df.repartition(self.count, *self.key)
 
-    def append(self, df: DataFrame) -> Snapshot:
-        """Store ``df`` as a new part. Unless it is ``partitioned``, a bucket gets many files."""
-        path, observation = f"{self._folder}/{len(self.parts)}", Observation()
+    def write(self, df: DataFrame, path: str) -> Snapshot:
+        """Store ``df`` in a new folder. Unless it is ``partitioned``, a bucket gets many files."""
         options = {
             "path": path,
             "parquet.page.row.count.limit": ROWS_PER_PAGE,
             "mapreduce.fileoutputcommitter.marksuccessfuljobs": False,
         }
+        observation = Observation()
         writer = df.observe(observation, F.expr("count(1) AS rows")).write.options(**options)
-        writer = writer.bucketBy(self._buckets, self._key).sortBy(self._order)
-        with self._table_name() as name:
+        writer = writer.bucketBy(self.count, *self.key).sortBy(*self.key, *self.then)
+        with _table_name(df.sparkSession) as name:
             writer.saveAsTable(name, "parquet")
-            stored = self._spark.table(name)
-        self.parts.append(Snapshot(stored, observation.get["rows"], {}, (path,)))
+            return Snapshot(df.sparkSession.table(name), observation.get["rows"], {}, (path,))
+
+    def read(self, spark: SparkSession, path: str, schema: str) -> DataFrame:
+        """All that was written with this layout in or below ``path``, as one bucketed scan."""
+        location = path.replace("\\", "\\\\").replace("'", "\\'")
+        with _table_name(spark) as name:
+            spark.sql(
+                f"""CREATE TABLE {name} ({schema}) USING parquet OPTIONS (recursiveFileLookup true)
+                CLUSTERED BY ({", ".join(self.key)})
+                SORTED BY ({", ".join([*self.key, *self.then])})
+                INTO {self.count} BUCKETS LOCATION '{location}'"""
+            )
+            return spark.table(name)
+
+
+class BucketedLog:
+    """A bucketed table in the checkpoint folder that grows part by part."""
+
+    def __init__(self, spark: SparkSession, layout: Buckets) -> None:
+        self._spark, self._layout = spark, layout
+        self._folder = scratch_path(spark)
+        self._superseded: Snapshot | None = None
+        self.parts: list[Snapshot] = []
+
+    def append(self, df: DataFrame) -> Snapshot:
+        self.parts.append(self._layout.write(df, f"{self._folder}/{len(self.parts)}"))
         return self.parts[-1]
 
     def whole(self) -> Snapshot:
-        """The rows of all parts so far, as one bucketed scan."""
-        key = ", ".join(f"`{column}`" for column in self._key)
-        location = self._folder.replace("\\", "\\\\").replace("'", "\\'")
-        with self._table_name() as name:
-            self._spark.sql(
-                f"""CREATE TABLE {name} ({self.parts[0].df.schema.toDDL()}) USING parquet
-                OPTIONS (recursiveFileLookup true)
-                CLUSTERED BY ({key}) INTO {self._buckets} BUCKETS LOCATION '{location}'"""
-            )
-            stored = self._spark.table(name)
+        """The rows of all parts so far."""
+        stored = self._layout.read(self._spark, self._folder, self.parts[0].df.schema.toDDL())
         return Snapshot(stored, sum(part.rows for part in self.parts), {}, (self._folder,))
 
     def compact(self) -> None:
@@ -83,10 +96,11 @@ class BucketedLog:
         with temporary_settings(self._spark, READ_SETTINGS):
             self.append(self._superseded.df)
 
-    @contextmanager
-    def _table_name(self) -> Iterator[str]:
-        name = f"spark_catalog.default.linkloom_{uuid.uuid4().hex}"
-        try:
-            yield name
-        finally:
-            self._spark.sql(f"DROP TABLE IF EXISTS {name}")
+
+@contextmanager
+def _table_name(spark: SparkSession) -> Iterator[str]:
+    name = f"spark_catalog.default.linkloom_{uuid.uuid4().hex}"
+    try:
+        yield name
+    finally:
+        spark.sql(f"DROP TABLE IF EXISTS {name}")

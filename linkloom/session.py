@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import threading
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -43,6 +43,17 @@ def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iter
                         del _overrides[spark, key]
 
 
+def fixed_plans(spark: SparkSession, partitions: int) -> AbstractContextManager[None]:
+    """Settings for a loop whose shuffles are already sized and balanced at ``partitions``."""
+    settings = {
+        "spark.sql.adaptive.enabled": "false",
+        "spark.sql.shuffle.partitions": str(partitions),
+        # This lets the equal stages of several iterations share their compiled code.
+        "spark.sql.codegen.useIdInClassName": "false",
+    }
+    return temporary_settings(spark, settings)
+
+
 def _apply(spark: SparkSession, key: str, value: str | None) -> None:
     if value is None:
         spark.conf.unset(key)

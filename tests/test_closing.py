@@ -2,6 +2,7 @@
 
 import pytest
 
+from linkloom.jobs import triangles as jobs
 from linkloom.operators import paths
 from linkloom.plans import joins, lineage, sizing
 from linkloom.plans import rows as row_tools
@@ -100,3 +101,15 @@ def test_text_ids_nulls_and_further_columns(spark, strategy):
     assert rows(paths.close_paths(asked, edges, "semi", strategy)) == listed[:1]
     assert rows(paths.close_paths(asked, edges, "inner", strategy)) == listed[:1] * 2
     assert rows(paths.with_closing_edges(asked, edges, strategy)) == [(*listed[0], 2)]
+
+
+@pytest.mark.parametrize("closing", ["inner", "semi"])
+def test_the_job_finds_the_same_paths_among_stored_ones_and_from_cycles(
+    spark, text_folder, tmp_path, closing
+):
+    graph = odd_graph(4)
+    edges = text_folder("edges", "".join(f"{src},{dst}\n" for src, dst in graph))
+    jobs.store_two_hop_paths(spark, edges, f"{tmp_path}/paths")
+    for name, among in {"picked": f"{tmp_path}/paths", "made": None}.items():
+        closed = jobs.store_closed_paths(spark, edges, f"{tmp_path}/{name}", among, closing=closing)
+        assert rows(closed) == sorted(brute_force.closed_paths(graph, closing))

@@ -5,13 +5,14 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from linkloom.jobs.distances import index_edges, search_index
 from linkloom.operators import distances, search
 from linkloom.operators.graph import Graph
 from linkloom.plans import sizing
-from linkloom.plans.buckets import ROWS_PER_PAGE, BucketedLog
+from linkloom.plans.buckets import ROWS_PER_PAGE, BucketedLog, Buckets
 from tests import brute_force
 from tests.comparing import by_id, physical_plan, plan_steps, rows
-from tests.samples import LARGEST_ID
+from tests.samples import LARGEST_ID, odd_graph
 
 
 @pytest.fixture
@@ -32,9 +33,10 @@ def hops(monkeypatch):
 
 
 def test_a_log_keeps_its_buckets_and_leaves_no_table_behind(spark):
-    log = BucketedLog(spark, ["id"], 8)
+    layout = Buckets(8, ["id"])
+    log = BucketedLog(spark, layout)
     for part in range(3):
-        log.append(log.partitioned(spark.range(100 * part, 100 * part + 100)))
+        log.append(layout.partitioned(spark.range(100 * part, 100 * part + 100)))
     for _ in range(2):
         counted = log.whole().df.groupBy("id").count()
         assert "Exchange" not in physical_plan(counted)
@@ -72,12 +74,27 @@ def test_visited_rows_and_edges_are_never_exchanged(edges_of, ids_of, hops, monk
 def test_the_edges_of_a_hub_lie_in_many_buckets(edges_of, ids_of, as_if_large):
     edges = [(1, n) for n in range(600)] + [(2, 3)] * 100
     with Graph(edges_of(edges)) as graph:
-        sent = graph.edge_index.send(ids_of(1, 2, 3), 3)
+        sent = graph.index.send(ids_of(1, 2, 3), 3)
         assert rows(sent) == sorted(set(edges))
         per_task = Counter(rows(sent.select(F.spark_partition_id())))
     assert max(per_task.values()) < 150
 
 
+@pytest.mark.parametrize("text_ids", [False, True])
+def test_a_stored_index_serves_searches_from_its_folder_alone(
+    spark, text_folder, tmp_path, as_if_large, text_ids
+):
+    spelled = str if text_ids else int
+    graph = [tuple(map(spelled, edge)) for edge in odd_graph(1) + [(1, n) for n in range(99)]]
+    folder = text_folder("edges", "".join(f"{src},{dst}\n" for src, dst in graph))
+    index = f"{tmp_path}/ann's index"
+    assert rows(index_edges(spark, folder, index, text_ids=text_ids)) == sorted(set(graph))
+    expected = brute_force.all_distances(graph, map(spelled, (1, 3, 777)))
+    assert rows(search_index(spark, "1,3,3,777", index, max_hops=2)) == sorted(
+        (source, *item) for source in expected for item in expected[source].items() if item[1] <= 2
+    )
+
+
 def test_a_deep_search_merges_its_frontiers(edges_of, monkeypatch):
     monkeypatch.setattr(search, "_MAX_FRONTIERS", 2)
     ring = [(n, (n + 1) % 8) for n in range(8)]
