@@ -38,7 +38,6 @@ PROTECTED_HEADERS = (
 
 _TRACKING_PARAMETER = r"(?i)^(utm_[a-z]+|gclid|fbclid|msclkid)(=|$)"
 _ORIGIN = r"^[A-Za-z][A-Za-z0-9+.-]*://[^/]*"
-_TYPICAL_PAYLOAD_BYTES = 32 * 1024
 
 
 def canonical_url(url: Column) -> Column:
@@ -81,15 +80,17 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     not_modified = F.col("profile").endswith("/server-not-modified") | (F.col("status") == 304)
     content = F.xxhash64("record_type", "target_uri", "date", "headers", "payload")
     key = F.struct(F.xxhash64("record_id").alias("id"), content.alias("content")).alias("key")
+    fields = ("record_id", "target_uri", "date", "headers")
     events = store(
         records.where(is_response | (F.col("record_type") == "revisit") & not_modified)
-        .select(key, is_response.alias("full"), "record_id", "target_uri", "date", "headers")
-        .groupBy("key", "full", "record_id", "target_uri", "date", "headers")
+        .select(key, is_response.alias("full"), *fields, F.octet_length("payload").alias("bytes"))
+        .groupBy("key", "full", *fields, "bytes")
         .agg(F.count("*").alias("copies"))
         .withColumn("url", canonical_url(F.nullif(F.trim("target_uri"), F.lit(""))))
         .withColumn("headers", F.coalesce("headers", F.array()))
         .drop("target_uri"),
         repeated=F.count_if(F.col("full") & (F.col("copies") > 1)),
+        payload_bytes=F.avg(F.when(F.col("full"), F.col("bytes"))),
     )
     placed = F.isnotnull("url") & F.isnotnull("date")
     candidate = F.when(F.col("full") & placed, F.struct("date", "record_id", "key", "headers"))
@@ -120,7 +121,8 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     payloads = BloomFilter(wanted.df.select("key"), wanted.rows).sift(payloads)
     if events.metrics["repeated"]:
         payloads = payloads.distinct()
-    split = split_keys(wanted, ["key"], judged.rows, _TYPICAL_PAYLOAD_BYTES / ORDINARY_ROW_BYTES)
+    weight = 1 + (events.metrics["payload_bytes"] or 0) / ORDINARY_ROW_BYTES
+    split = split_keys(wanted, ["key"], judged.rows, weight)
     return split.join(judged.df, payloads, "left").drop("key")
 
 
