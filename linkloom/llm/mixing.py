@@ -53,9 +53,10 @@ def mix_sources(
     ``repetition_rate``, a ``copy_no`` from 0, and a ``shuffle_key`` in [0, 1) that ascends within
     and across partitions.
 
-    The null source is a source like any other. A null or empty text counts as one character. Rows
-    that are equal in id and text draw the same number of copies. No rows, or no positive weight,
-    give no rows; negative and infinite weights are refused.
+    The null source is a source like any other. A null or empty text counts as one character, and a
+    very long one is weighed and copied whole. Rows that are equal in id and text draw the same
+    number of copies. No rows, or no positive weight, give no rows; negative and infinite weights
+    are refused.
     """
     if epochs < 0:
         raise ValueError("epochs must not be negative")

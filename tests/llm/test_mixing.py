@@ -64,6 +64,13 @@ def test_odd_rows_and_other_columns(docs_of):
     assert rows(mixed.select(names.split()).distinct()) == [("mine",) * 6]
 
 
+def test_a_very_long_text_is_weighed_and_copied_whole(docs_of):
+    docs = docs_of(["x" * 999_000, "y" * 1000]).withColumn("source", F.col("doc_id").cast("string"))
+    mixed = mix_sources(docs, tempered_weights(0), epochs=20)
+    found = by_id(mixed.select(F.length("text"), "repetition_rate").distinct())
+    assert found == pytest.approx({1000: 10_000, 999_000: 10_000 / 999})
+
+
 def test_no_rows_and_unusable_weights(corpus):
     assert rows(mix_sources(corpus.limit(0), tempered_weights(1))) == []
     assert rows(mix_sources(corpus, fixed_weights({}))) == []
