@@ -91,7 +91,7 @@ def indexed_distances(
 
     Nothing scans the whole graph, so every source is taken to be a vertex of it.
     """
-    ids = sources.select(F.col("id").try_cast(index.edges.schema["src"].dataType))
+    ids = sources.select(F.col("id").try_cast(index.id_type))
     reached = spread(index, _own_lane(ids.dropna().distinct()), ["source_id"], max_hops=max_hops)
     return reached.df.select("source_id", "id", "dist")
 

@@ -7,6 +7,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
 from linkloom.plans.buckets import ROWS_PER_PAGE, Buckets
 from linkloom.plans.joins import TILES_PER_TASK
@@ -37,6 +38,9 @@ class EdgeIndex:
         cls, edges: DataFrame, degrees: Snapshot, layers: Sequence[str], buckets: int, folder: str
     ) -> EdgeIndex:
         """``degrees`` has each ``id``'s ``out_degree``, and their ``total`` and ``peak``."""
+        # Equal numbers of different widths have different hashes.
+        id_type = degrees.df.schema["id"].dataType
+        edges = edges.withColumns({end: F.col(end).cast(id_type) for end in ("src", "dst")})
         hubs, share = None, degrees.metrics["total"] / buckets
         if degrees.metrics["peak"] > share:
             slots = F.ceil(F.col("out_degree") * TILES_PER_TASK / share)
@@ -79,6 +83,11 @@ class EdgeIndex:
         placed = senders.repartition(self.buckets, "_slot")
         return placed.join(edges.hint("merge"), ["_slot", "src", *self.layers]).drop("_slot")
 
+    @property
+    def id_type(self) -> DataType:
+        """The type that the ids of all state must have."""
+        return self.edges.schema["src"].dataType
+
     @property
     def _spark(self) -> SparkSession:
         return self.edges.sparkSession

@@ -45,8 +45,8 @@ def spread(
     layout = buckets.Buckets(edges.buckets, key)
     visited, hops = buckets.BucketedLog(spark, layout), 0
     with fixed_plans(spark, edges.buckets), temporary_settings(spark, _SETTINGS):
-        seeds = seeds.withColumn("dist", F.col("dist").cast("long"))
-        frontier = visited.append(layout.partitioned(seeds))
+        typed = {"id": F.col("id").cast(edges.id_type), "dist": F.col("dist").cast("long")}
+        frontier = visited.append(layout.partitioned(seeds.withColumns(typed)))
         while frontier.rows and (max_hops is None or hops < max_hops):
             if len(visited.parts) > _MAX_FRONTIERS:
                 visited.compact()

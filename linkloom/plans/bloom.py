@@ -40,7 +40,8 @@ class BloomFilter:
 
     def sift(self, df: DataFrame) -> DataFrame:
         """All rows of ``df`` whose columns of the same names are among the keys, and a few more."""
-        return self._joined(df, "left_semi") if self._is_useful else df
+        # Spark would move a semi join below the keys' expressions, and repeat them for each word.
+        return self._joined(df, "inner").drop("_block", *_WORDS) if self._is_useful else df
 
     def mark(self, df: DataFrame, name: str) -> DataFrame:
         """Add a column that tells whether ``sift`` would keep the row."""

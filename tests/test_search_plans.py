@@ -105,3 +105,10 @@ def test_saved_distances_may_be_negative_and_never_overflow(edges_of):
     saved = edges_of([(1, LARGEST_ID - 2), (5, -3)]).toDF("id", "dist")
     found = distances.resume_distances(edges_of("1,2 2,3 3,4 5,6"), saved)
     assert by_id(found) == {1: LARGEST_ID - 2, 2: LARGEST_ID - 1, 3: None, 4: None, 5: -3, 6: -2}
+
+
+def test_ids_of_different_widths_meet_in_the_same_buckets(edges_of, monkeypatch):
+    monkeypatch.setattr(sizing, "MAX_ROWS_PER_TASK", 1)
+    edges = edges_of("1,2 2,3 3,1").selectExpr("int(src) AS src", "int(dst) AS dst")
+    found = distances.resume_distances(edges, edges_of("1,0").toDF("id", "dist"), max_hops=5)
+    assert by_id(found) == {1: 0, 2: 1, 3: 2}
