@@ -117,7 +117,9 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     events.discard()
     per_key = judged.df.groupBy("key").agg(F.count("*").alias("left_rows"))
     wanted = store(per_key, peak=peak("left_rows"))
-    payloads = records.where(is_response).select(key, "payload")
+    # Keys that differed even in nullability would be cast for the join, and shuffled once more.
+    as_stored = key.cast(judged.df.schema["key"].dataType).alias("key")
+    payloads = records.where(is_response).select(as_stored, "payload")
     payloads = BloomFilter(wanted.df.select("key"), wanted.rows).sift(payloads)
     if events.metrics["repeated"]:
         payloads = payloads.distinct()

@@ -173,6 +173,13 @@ def test_a_hot_response_is_spread_over_tasks_and_unwanted_payloads_stay_put(spar
     assert rows_shuffled(found) < 500
 
 
+def test_a_wanted_payload_is_shuffled_once(spark):
+    listed = [record(f"full {n}", 1, b"abc", f"{URL}{n}") for n in range(50)]
+    listed += [record(f"again {n}", 2, url=f"{URL}{n}") for n in range(50)]
+    found = resolve_revisits(small_table(spark, listed, RECORD_SCHEMA))
+    assert 100 <= rows_shuffled(found) < 125
+
+
 def test_the_command_goes_from_files_to_a_table(spark, tmp_path):
     crawl = small_table(spark, [record("old", 1, b"abc"), record("new", 2)], RECORD_SCHEMA)
     write_warc(crawl, f"{tmp_path}/archive")
