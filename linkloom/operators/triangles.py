@@ -210,7 +210,7 @@ def estimate_triangles(edges: DataFrame, error: float = 0.1, seed: int = 0) -> D
         if _STANDARD_ERRORS * math.sqrt(squares * (1 - rate)) + unseen <= error * estimate:
             return small_table(edges.sparkSession, [(round(estimate),)], "triangles_estimate long")
         rate *= 4
-    return _cycles(TripleIndex(ties(edges))).agg(F.count("*").alias("triangles_estimate"))
+    return triangle_count(edges, simple=True).selectExpr("triangles AS triangles_estimate")
 
 
 def _credits(edges: DataFrame, sample: DataFrame) -> DataFrame:
