@@ -30,6 +30,8 @@ _PROBES_PER_RUN = 32
 # This many entries of a list take about as long to ship or intersect as one ordinary row to join.
 _ENTRIES_PER_ROW = 4
 _BYTES_PER_LAYER = 96
+# Beyond this, the probes dwarf the files of the lists, whose splits then make too few tasks.
+_DENSE_WORK_PER_ENTRY = 2_000
 
 
 class WalkCounter:
@@ -76,11 +78,13 @@ class WalkCounter:
         ids = table_bytes(stored.select("id"), 2 * measured["entries"], self._widest_id)
         cost = measured["entries"] + measured["work"] / _ENTRIES_PER_ROW
         runs = _runs(stored)
+        spread = runs.repartition(tasks_for(self._spark, cost), "id", "layer", "first")
         if fits_broadcast(self._spark, ids + _BYTES_PER_LAYER * measured["layers"], self._strategy):
-            spread = runs.repartition(tasks_for(self._spark, cost), "id", "layer", "first")
             joined = _probes(spread).join(F.broadcast(members), "b")
         else:
-            hopeful = _probes(runs).where("size(a_followers) > 0 OR size(a_followees) > 0")
+            dense = measured["work"] > _DENSE_WORK_PER_ENTRY * measured["entries"]
+            sent = _probes(spread if dense else runs)
+            hopeful = sent.where("size(a_followers) > 0 OR size(a_followees) > 0")
             joined = self._split_by_work(cost).join(hopeful, members, "inner")
         onward = self._rotations("forth") * _shared("a_followers", "b_followees")
         backward = self._rotations("back") * _shared("a_followees", "b_followers")

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from linkloom.operators import triples
+from linkloom.operators import walks as walk_plans
 from linkloom.operators.edges import ties
 from linkloom.operators.triples import TripleIndex
 from linkloom.operators.walks import WalkCounter
@@ -79,6 +80,12 @@ def test_the_probes_of_one_hub_are_split_over_tasks(edges_of, monkeypatch):
     assert sum(shares) == 2700 and max(shares) < 600
 
 
+def test_the_probes_of_a_very_dense_graph_are_made_by_many_tasks_too(spark, monkeypatch):
+    monkeypatch.setattr(walk_plans, "_DENSE_WORK_PER_ENTRY", 10)
+    counted = WalkCounter(complete_graph(spark, 70), strategy="shuffle").closed_walks()
+    assert "hashpartitioning(id" in physical_plan(counted) and rows(counted) == [(70 * 69 * 68,)]
+
+
 def test_lists_too_large_for_the_requested_broadcast_are_shuffled(spark, monkeypatch):
     monkeypatch.setattr(sizing, "MAX_REQUESTED_BROADCAST_BYTES", 1000)
     counted = WalkCounter(complete_graph(spark, 20), strategy="broadcast").closed_walks()
