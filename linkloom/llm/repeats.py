@@ -18,12 +18,11 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from functools import partial
-from itertools import chain, repeat
+from itertools import chain, pairwise, repeat
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import xxhash
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -79,7 +78,7 @@ def remove_repeats(
     found = [_repeated_spans(docs.select(key, data), window, bucket_bytes)]
     spans = found[0].df.toDF("doc", "removed_spans")
     if window_words is not None:
-        tokens = docs.select(key, map_texts(_word_tokens, text_col, "binary"))
+        tokens = docs.select(key, map_texts(_word_tokens, text_col, "binary", _SORT_BLOCK_BYTES))
         found.append(_repeated_spans(tokens, windows[1], bucket_bytes))
         whole_words = f"""transform(spans, span -> struct(
             (span.start + {_TOKEN_BYTES - 1}) DIV {_TOKEN_BYTES} AS start,
@@ -104,14 +103,23 @@ def _repeated_spans(texts: DataFrame, window: int, bucket_bytes: int) -> Snapsho
 
 def _word_tokens(texts: pa.Array) -> pa.Array:
     """Each text as the hashes of its words, end to end."""
-    split = pc.ascii_split_whitespace(texts)
-    filled = pc.not_equal(split.flatten(), "")
-    words = split.flatten().filter(filled).dictionary_encode()
-    distinct = words.dictionary.cast(pa.binary()).to_pylist()
-    tokens = pa.array([xxhash.xxh32_digest(word)[:_TOKEN_BYTES] for word in distinct], pa.binary())
-    owners = split.value_parent_indices().filter(filled).to_numpy()
-    listed = arrays.lists_by_owner(owners, len(texts), tokens.take(words.indices))
-    return pc.binary_join(listed, b"")
+    data, offsets = arrays.flat_bytes(pc.binary_join_element_wise(texts.cast(pa.string()), "", " "))
+    in_word = (data != ord(" ")) & ((data < ord("\t")) | (data > ord("\r")))
+    starts, ends = np.flatnonzero(np.diff(in_word, prepend=False)).reshape(-1, 2).T
+    padded = np.append(data, np.zeros(8, np.uint8))
+    eight_bytes = np.ndarray(len(data), "<u8", padded, strides=(1,))
+    lengths = ends - starts
+    chunks = (lengths + 7) // 8
+    skips = 8 * arrays.ranges(np.zeros_like(chunks), chunks)
+    spare_bits = 8 * np.maximum(8 - (np.repeat(lengths, chunks) - skips), 0)
+    mixed = eight_bytes[np.repeat(starts, chunks) + skips] << spare_bits.view(np.uint64)
+    mixed += (skips + spare_bits).view(np.uint64)
+    for _ in range(2):
+        mixed = (mixed ^ mixed >> np.uint64(32)) * np.uint64(_HASH_BASE)
+    hashes = np.add.reduceat(mixed, arrays.offsets_of(chunks)[:-1])
+    tokens = hashes.view(np.uint8).reshape(-1, 8)[:, -_TOKEN_BYTES:].tobytes()
+    bounds = pairwise((_TOKEN_BYTES * np.searchsorted(starts, offsets)).tolist())
+    return pa.array([tokens[start:end] for start, end in bounds], pa.binary())
 
 
 def _repeated_runs(texts: DataFrame, window: int, bucket_bytes: int) -> Snapshot:
