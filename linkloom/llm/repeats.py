@@ -70,8 +70,7 @@ def remove_repeats(
     linear in its length, however many spans it has. Every row is a document, whatever its id: a
     repeated row repeats its text. No rows give no rows.
     """
-    windows = [window] if window_words is None else [window, _TOKEN_BYTES * window_words]
-    if min(windows) < 1 or bucket_bytes < 4 * max(windows):
+    if window < 1 or bucket_bytes < 4 * window or (window_words is not None and window_words < 1):
         raise ValueError("windows must be positive, and bucket_bytes must hold four of them")
     key = row_key(id_col, text_col)
     data = F.coalesce(F.col(text_col).cast("binary"), F.lit(b""))
@@ -79,7 +78,8 @@ def remove_repeats(
     spans = found[0].df.toDF("doc", "removed_spans")
     if window_words is not None:
         tokens = docs.select(key, map_texts(_word_tokens, text_col, "binary", _SORT_BLOCK_BYTES))
-        found.append(_repeated_spans(tokens, windows[1], bucket_bytes))
+        token_window = _TOKEN_BYTES * window_words
+        found.append(_repeated_spans(tokens, token_window, bucket_bytes // window * token_window))
         whole_words = f"""transform(spans, span -> struct(
             (span.start + {_TOKEN_BYTES - 1}) DIV {_TOKEN_BYTES} AS start,
             span.end DIV {_TOKEN_BYTES} AS end)) AS repeated_words"""
