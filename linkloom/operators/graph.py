@@ -6,7 +6,6 @@ from contextlib import ExitStack
 from functools import cached_property
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from linkloom.functions.aggregates import peak, total
 from linkloom.operators.degrees import degrees

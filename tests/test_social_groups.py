@@ -5,7 +5,6 @@ from collections import Counter
 from itertools import combinations, permutations, product
 
 import numpy as np
-import pytest
 
 from linkloom.jobs.sharding import read_shard, shard_graph
 from linkloom.operators.circles import contact_circles
