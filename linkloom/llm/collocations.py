@@ -37,6 +37,7 @@ from linkloom.llm.transducers import (
     Transducer,
     label_symbols,
 )
+from linkloom.plans.ordering import Ordered
 from linkloom.plans.sizing import MAX_TASKS
 
 MIN_COUNT = 100
@@ -59,7 +60,7 @@ _RANGES_PER_TASK = 4
 _SHARD_BYTES = 3 * 1024**2
 _UNION_BYTES = 16 * 1024**2
 _PROBE_STRIDE = 64
-_RANKING_LANES = 64
+_HEATS = 256
 
 _SEPARATORS = f"{PHRASE_BREAKS}\t".encode()
 _FOLDED = bytes.maketrans(_SEPARATORS, b" " * len(_SEPARATORS)).lower()
@@ -103,15 +104,16 @@ def find_collocations(
 
 
 def top_collocations(collocations: DataFrame, limit: int) -> DataFrame:
-    """Each language's first ``limit`` by score, count and phrase, with their ``rank`` from 1."""
+    """Each language's first ``limit`` by score, count and phrase, with their ``rank`` from 1.
 
-    def best(rows: DataFrame, *group: Column | str) -> DataFrame:
-        order = Window.partitionBy(*group).orderBy(F.desc("score"), F.desc("count"), "phrase")
-        return rows.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= limit)
-
-    # Heats keep the task that ranks a language from getting the best rows of every other task.
-    finalists = best(collocations, "lang", F.pmod(F.xxhash64("phrase"), F.lit(_RANKING_LANES)))
-    return best(finalists, "lang").withColumn("rank", F.col("rank").cast("long"))
+    Heats pick the finalists, which are ranked in range slices, so no task gets a whole language.
+    """
+    order = [F.desc("score"), F.desc("count"), "phrase"]
+    heat = Window.partitionBy("lang", F.pmod(F.xxhash64("phrase"), F.lit(_HEATS))).orderBy(*order)
+    leads = F.col("rank") <= limit
+    finalists = store(collocations.withColumn("rank", F.row_number().over(heat)).where(leads)).df
+    ranked = Ordered.of(finalists, ["lang"], order).sum_before(rank=F.lit(1).cast("long")).df
+    return ranked.withColumn("rank", F.col("rank") + 1).where(leads)
 
 
 def lift(count: str, total_words: str, left_count: str, right_count: str) -> Column:
