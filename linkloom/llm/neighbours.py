@@ -1,78 +1,57 @@
 """Approximate search for the largest inner products, in inverted lists with an adaptive scan.
 
-Every vector joins the list of its nearest centroid. The lists are laid end to end and cut into
-shards of equal size, so a crowded list spans several shards and small ones share one. A query first
-visits one shard of its nearest list. The k-th score found there goes with it to all other lists
-that it probes, where ``dimension_scan`` uses it to abandon most candidates early.
+Every vector joins the list of its nearest centroid in a two-level ``codebook``. The lists are laid
+end to end and cut into shards of equal size, so a crowded list spans several shards and small ones
+of one region share one. A query first visits one shard of its nearest list. The k-th score found
+there goes with it to all other lists that it probes, where ``dimension_scan`` uses it to abandon
+most candidates early.
+
+Vectors travel only as they were given, in their own precision. The task that scans a shard rotates
+it into column blocks, which costs less than shuffling those blocks as well.
 """
 
 from __future__ import annotations
 
 import math
+from bisect import bisect_left
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from linkloom.functions.hashing import uniform
 from linkloom.llm import arrays
+from linkloom.llm.codebook import Codebook, as_matrix, directions, fit_codebook, in_steps, sample
 from linkloom.llm.dimension_scan import Leaders, Vectors, critical_shares, scan_lists
 from linkloom.llm.frames import store
 from linkloom.plans.lineage import Snapshot
 from linkloom.plans.rows import small_table
 from linkloom.plans.sizing import broadcast_if_small
 
-MAX_LISTS = 4096
-SAMPLE_ROWS_PER_LIST = 32
-SHARD_ROWS = 8192
-QUERIES_PER_TASK = 4096
+SHARD_ROWS = 32_768
+QUERIES_PER_TASK = 32_768
+# Wide vectors make both smaller, so that neither side of a task has more components than this.
+VALUES_PER_TASK = 2**22
 BLOCK_DIMENSIONS = 16
 SIGNIFICANCE = 0.005
 TARGET_RECALL = 0.96
 CALIBRATION_QUERIES = 200
 
-_KMEANS_STEPS = 10
 _ROWS_PER_STEP = 1024
-_VECTOR = "id long, vector array<double>"
-_ROUTED = f"{_VECTOR}, visits array<struct<shard long, lists array<int>>>, home long"
+_ROUTE = "visits array<struct<shard long, lists array<int>>>, home long"
 _FOUND = "query_id long, vec_id long, score double"
 
 
-@dataclass(frozen=True)
-class _Quantizer:
-    """The random rotation and the centroids' directions. Its size does not depend on the data."""
-
-    rotation: np.ndarray
-    centroids: np.ndarray
-
-    @property
-    def widths(self) -> list[int]:
-        return [len(rows) for rows in self.cut(self.rotation[:1].T, axis=0)]
-
-    def cut(self, matrix: np.ndarray, axis: int = 1) -> list[np.ndarray]:
-        return np.split(matrix, range(BLOCK_DIMENSIONS, len(self.rotation), BLOCK_DIMENSIONS), axis)
-
-    def matrix(self, vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
-        return _matrix(vectors, len(self.rotation))
-
-    def blocks(self, matrix: np.ndarray) -> list[np.ndarray]:
-        return [part.astype(np.float32) for part in self.cut(_directions(matrix) @ self.rotation)]
-
-    def nearest_lists(self, matrix: np.ndarray) -> np.ndarray:
-        return np.argsort(-(matrix @ self.centroids.T), axis=1, kind="stable")
-
-
 @dataclass(frozen=True)
 class VectorIndex:
-    """``rows`` holds each vector with its list, its shard and its rotated column blocks."""
+    """``rows`` holds each vector with its list and its shard. No list is empty."""
 
     rows: DataFrame
-    quantizer: _Quantizer
+    codebook: Codebook
+    rotation: np.ndarray
     list_offsets: np.ndarray
     shard_rows: int
 
@@ -84,40 +63,34 @@ def build_index(
     shard_rows: int = SHARD_ROWS,
     seed: int = 0,
 ) -> VectorIndex:
-    """Index every usable vector, under as many lists as the root of their number.
+    """Index every usable vector, under lists that ``fit_codebook`` learns from a bounded sample.
 
-    There are at most ``MAX_LISTS``, fitted to about ``SAMPLE_ROWS_PER_LIST`` vectors each. Rows
-    without an id, and vectors that are null, zero or hold a null or non-finite component, take no
-    part. Of rows that share an id, the least vector counts. Shorter vectors are padded with zeros.
+    Rows without an id, and vectors that are null, zero or hold a null or non-finite component, take
+    no part. Of rows that share an id, the least vector counts. Shorter vectors are padded with 0.
     """
     spark = vectors.sparkSession
     usable = _usable(vectors, id_col, vector_col)
-    lists = min(math.isqrt(usable.rows), MAX_LISTS)
-    sample = _sample(usable, SAMPLE_ROWS_PER_LIST * lists, seed)["vector"]
-    quantizer = _fit_quantizer(_matrix(sample, usable.metrics["width"] or 1), lists, seed)
+    width = usable.metrics["width"] or 1
+    codebook = fit_codebook(usable, width, seed)
 
     def assign(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in _in_steps(batches):
-            matrix = quantizer.matrix(batch["vector"])
-            nearest = (matrix @ quantizer.centroids.T).argmax(axis=1)
-            batch = batch.append_column("list", pa.array(nearest))
-            for number, block in enumerate(quantizer.blocks(matrix)):
-                offsets = np.arange(0, block.size + 1, block.shape[1], dtype=np.int32)
-                column = pa.ListArray.from_arrays(offsets, block.ravel())
-                batch = batch.append_column(f"block_{number}", column)
-            yield batch
-
-    blocks = (f"block_{number} array<float>" for number in range(len(quantizer.widths)))
-    schema = f"{_VECTOR}, list long, {', '.join(blocks)}"
+        for batch, nearest in codebook.ranked(batches, 1):
+            yield batch.append_column("list", pa.array(nearest[:, 0]))
+
+    schema = f"{usable.df.schema.toDDL()}, list long"
     assigned = usable.succeeded_by(usable.df.mapInArrow(assign, schema)).df
-    sizes = dict(assigned.groupBy("list").count().collect())
-    offsets = arrays.offsets_of(np.array([sizes.get(n, 0) for n in range(lists)], np.int64))
-    shard_rows = min(shard_rows, usable.rows // spark.sparkContext.defaultParallelism + 1)
-    places = [(number, int(offsets[number]), size) for number, size in sizes.items()]
-    layout = F.broadcast(small_table(spark, places, "list long, first long, size long"))
-    shard = F.expr(f"(first + pmod(xxhash64(id), size)) div {shard_rows}")
-    rows = assigned.join(layout, "list").withColumn("shard", shard).drop("first", "size")
-    return VectorIndex(rows, quantizer, offsets, shard_rows)
+    counted = assigned.groupBy("list").count().toArrow().sort_by("list")
+    used, sizes = counted["list"].to_numpy(), counted["count"].to_numpy()
+    offsets = arrays.offsets_of(sizes)
+    per_core = usable.rows // spark.sparkContext.defaultParallelism + 1
+    shard_rows = min(shard_rows, per_core, math.ceil(VALUES_PER_TASK / width))
+    places = list(zip(used.tolist(), range(len(used)), offsets.tolist(), sizes.tolist()))
+    layout = small_table(spark, places, "list long, number long, first long, size long")
+    shard = f"(first + pmod(xxhash64(id), size)) div {shard_rows} AS shard"
+    placed = assigned.join(F.broadcast(layout), "list")
+    rows = placed.selectExpr("id", "vector", "number AS list", shard)
+    rotation = np.linalg.qr(np.random.default_rng(seed).normal(size=(width, width))).Q
+    return VectorIndex(rows, codebook.only(used), rotation, offsets, shard_rows)
 
 
 def search(
@@ -147,14 +120,15 @@ def search(
         return _best(small_table(queries.sparkSession, [], _FOUND), k)
     route = partial(
         _route,
-        quantizer=index.quantizer,
+        codebook=index.codebook,
         offsets=index.list_offsets,
         shard_rows=index.shard_rows,
-        probes=probes or _probes_for_recall(index, _sample(asked, CALIBRATION_QUERIES, 0), k),
+        probes=probes or _probes_for_recall(index, sample(asked, CALIBRATION_QUERIES, 0), k),
         k=k,
     )
-    routed = asked.succeeded_by(asked.df.mapInArrow(route, _ROUTED)).df
-    shares = critical_shares(index.quantizer.widths, significance)
+    schema = f"{asked.df.schema.toDDL()}, {_ROUTE}"
+    routed = asked.succeeded_by(asked.df.mapInArrow(route, schema)).df
+    shares = critical_shares([block.shape[1] for block in _blocks(index.rotation)], significance)
 
     def visit(with_floors: DataFrame, condition: str) -> DataFrame:
         visits = with_floors.select("*", F.inline("visits")).where(condition)
@@ -168,39 +142,24 @@ def search(
 
 
 def _usable(vectors: DataFrame, id_col: str, vector_col: str) -> Snapshot:
-    rows = vectors.select(F.col(id_col).cast("long"), F.col(vector_col).cast("array<double>"))
+    given = vectors.select(vector_col).dtypes[0][1]
+    precision = given if given == "array<float>" else "array<double>"
+    rows = vectors.select(F.col(id_col).cast("long"), F.col(vector_col).cast(precision))
     finite = F.forall("vector", lambda value: F.coalesce(F.abs(value) < math.inf, F.lit(False)))
     usable = F.isnotnull("id") & finite & F.exists("vector", lambda value: value != 0)
     by_id = rows.toDF("id", "vector").where(usable).groupBy("id")
     return store(by_id.agg(F.min("vector").alias("vector")), width=F.max(F.size("vector")))
 
 
-def _sample(rows: Snapshot, size: int, seed: int) -> pa.Table:
-    return rows.df.where(uniform(seed, "id") * rows.rows < size).toArrow().sort_by("id")
-
-
-def _fit_quantizer(sample: np.ndarray, lists: int, seed: int) -> _Quantizer:
-    """Spherical k-means; a centroid that loses all its vectors stays where it was."""
-    draw, points = np.random.default_rng(seed), _directions(sample)
-    rotation = np.linalg.qr(draw.normal(size=(sample.shape[1],) * 2)).Q
-    centroids = draw.permutation(np.unique(points, axis=0))[:lists]
-    for _ in range(_KMEANS_STEPS if len(centroids) else 0):
-        sums = np.zeros_like(centroids)
-        for part in np.split(points, range(_ROWS_PER_STEP, len(points), _ROWS_PER_STEP)):
-            np.add.at(sums, (part @ centroids.T).argmax(axis=1), part)
-        centroids = np.where(sums.any(axis=1, keepdims=True), _directions(sums), centroids)
-    return _Quantizer(rotation, centroids)
-
-
-def _probes_for_recall(index: VectorIndex, sample: pa.Table, k: int) -> int:
-    """Find the sample's true neighbours by brute force, and see how deep their lists lie."""
-    quantizer = index.quantizer
-    ids, matrix = sample["id"].to_numpy(), quantizer.matrix(sample["vector"])
+def _probes_for_recall(index: VectorIndex, queries: DataFrame, k: int) -> int:
+    """Find a few queries' true neighbours by brute force, and see how many lists it takes."""
+    few, width = queries.toArrow().sort_by("id"), len(index.rotation)
+    ids, matrix = few["id"].to_numpy(), as_matrix(few["vector"], width)
 
     def brute_force(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         leaders = Leaders(len(ids), k)
-        for batch in _in_steps(batches):
-            others, scores = batch["id"].to_numpy(), matrix @ quantizer.matrix(batch["vector"]).T
+        for batch in in_steps(batches, _ROWS_PER_STEP):
+            others, scores = batch["id"].to_numpy(), matrix @ as_matrix(batch["vector"], width).T
             scores[ids[:, None] == others] = -np.inf
             place = -min(k, len(others))
             query, other = np.nonzero(scores >= np.partition(scores, place)[:, [place]])
@@ -211,14 +170,23 @@ def _probes_for_recall(index: VectorIndex, sample: pa.Table, k: int) -> int:
     # That is k rows for each sampled query, whatever the size of the index.
     listed = index.rows.join(F.broadcast(truth), F.col("id") == F.col("vec_id"))
     found = listed.select("query_id", "list").toArrow()
-    depths = quantizer.nearest_lists(matrix).argsort(axis=1)
-    needed = depths[found["query_id"].to_numpy(), found["list"].to_numpy()] + 1
-    return int(np.quantile(needed, TARGET_RECALL, method="higher")) if len(needed) else 1
+    lists = len(index.codebook)
+    needed = found["query_id"].to_numpy() * lists + found["list"].to_numpy()
+
+    def enough(probes: int) -> bool:
+        ranked = index.codebook.ranked(few.to_batches(), probes)
+        probed = np.vstack([nearest for _, nearest in ranked]) + lists * np.c_[: len(ids)]
+        return np.isin(needed, probed).sum() >= TARGET_RECALL * len(needed)
+
+    most = 1
+    while not enough(most):
+        most *= 2
+    return bisect_left(range(most), True, most // 2 + 1, key=enough)
 
 
 def _route(
     batches: Iterable[pa.RecordBatch],
-    quantizer: _Quantizer,
+    codebook: Codebook,
     offsets: np.ndarray,
     shard_rows: int,
     probes: int,
@@ -226,9 +194,8 @@ def _route(
 ) -> Iterator[pa.RecordBatch]:
     """Add to each query the lists that it probes, by shard, and the shard that it visits first."""
     sizes, first_shard = np.diff(offsets), offsets[:-1] // shard_rows
-    shard_count = np.where(sizes > 0, (offsets[1:] - 1) // shard_rows - first_shard + 1, 0)
-    for batch in _in_steps(batches):
-        nearest = quantizer.nearest_lists(quantizer.matrix(batch["vector"]))
+    shard_count = (offsets[1:] - 1) // shard_rows - first_shard + 1
+    for batch, nearest in codebook.ranked(batches, max(probes, k + 1)):
         held_before = np.cumsum(sizes[nearest], axis=1) - sizes[nearest]
         query, depth = np.nonzero((np.arange(nearest.shape[1]) < probes) | (held_before <= k))
         lists = nearest[query, depth]
@@ -247,23 +214,23 @@ def _route(
 
 def _scan(index: VectorIndex, visits: DataFrame, k: int, shares: list[float]) -> DataFrame:
     """Bring shards and their visitors together; a shard with many is scanned by several tasks."""
-    quantizer = index.quantizer
+    rotation = index.rotation
+
+    def rotated(rows: pa.Table) -> Vectors:
+        matrix = as_matrix(rows["vector"], len(rotation))
+        return Vectors(rows["id"].to_numpy(), matrix, _blocks(directions(matrix) @ rotation))
 
     def scan(visitors: pa.Table, members: pa.Table) -> pa.Table:
-        matrix, lists = quantizer.matrix(visitors["vector"]), visitors["lists"].combine_chunks()
-        queries = Vectors(visitors["id"].to_numpy(), matrix, quantizer.blocks(matrix))
-        blocks = [
-            pc.list_flatten(members[f"block_{number}"]).to_numpy().reshape(-1, width)
-            for number, width in enumerate(quantizer.widths)
-        ]
-        shard = Vectors(members["id"].to_numpy(), quantizer.matrix(members["vector"]), blocks)
+        queries, shard = rotated(visitors), rotated(members)
+        lists = visitors["lists"].combine_chunks()
         probes = lists.value_parent_indices().to_numpy(), lists.flatten().to_numpy()
         floors, listed = visitors["floor"].to_numpy(), members["list"].to_numpy()
         query, ids, scores = scan_lists(queries, floors, probes, shard, listed, k, shares).found()
         found = pa.table({"query_id": queries.ids[query], "vec_id": ids, "score": scores})
         return found.filter(scores >= floors[query])
 
-    loads = store(visits.groupBy("shard").agg(F.ceil(F.count("*") / QUERIES_PER_TASK).alias("n")))
+    per_task = min(QUERIES_PER_TASK, VALUES_PER_TASK / len(rotation))
+    loads = store(visits.groupBy("shard").agg(F.ceil(F.count("*") / per_task).alias("n")))
     turns = broadcast_if_small(loads.df, loads.rows)
     visitors = visits.join(turns, "shard").withColumn("turn", F.pmod(F.xxhash64("id"), "n"))
     members = index.rows.join(turns.toDF("shard", "turns"), "shard")
@@ -277,18 +244,6 @@ def _best(found: DataFrame, k: int) -> DataFrame:
     return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
 
-def _in_steps(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for first in range(0, len(batch), _ROWS_PER_STEP):
-            yield batch[first : first + _ROWS_PER_STEP]
-
-
-def _matrix(vectors: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
-    """Vectors as rows of ``width`` components; missing ones are 0, and further ones meet only 0."""
-    fitted = pc.list_slice(vectors, 0, width, return_fixed_size_list=True)
-    return pc.list_flatten(fitted).fill_null(0).to_numpy().reshape(-1, width)
-
-
-def _directions(matrix: np.ndarray) -> np.ndarray:
-    norms = np.linalg.norm(matrix, axis=1, keepdims=True)
-    return np.divide(matrix, norms, out=np.zeros_like(matrix), where=norms > 0)
+def _blocks(matrix: np.ndarray) -> list[np.ndarray]:
+    cuts = range(BLOCK_DIMENSIONS, matrix.shape[1], BLOCK_DIMENSIONS)
+    return [block.astype(np.float32) for block in np.split(matrix, cuts, axis=1)]

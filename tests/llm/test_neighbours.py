@@ -1,13 +1,14 @@
 import math
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from linkloom.llm import neighbours, queries
+from linkloom.llm import codebook, neighbours, queries
 from linkloom.llm.dimension_scan import Vectors, critical_shares, surviving_pairs
 from linkloom.llm.neighbours import build_index, search
 from linkloom.plans.rows import small_table
-from tests.comparing import rows
+from tests.comparing import plan_steps, rows
 from tests.llm.samples import stored, with_clutter
 
 
@@ -56,6 +57,49 @@ def test_recall_with_uneven_norms_and_a_crowded_list(spark, monkeypatch, as_if_l
     assert_recall(found, vectors, range(0, 3000, 40), 10)
 
 
+def clustered(count):
+    """Single-precision vectors in tight clusters of about 50, which lie in 12 loose ones."""
+    draw = np.random.default_rng(count)
+    tight = draw.normal(size=(12, 32))[draw.integers(12, size=count // 50)]
+    tight += 0.5 * draw.normal(size=tight.shape)
+    points = tight[draw.integers(len(tight), size=count)] + 0.1 * draw.normal(size=(count, 32))
+    return dict(enumerate(codebook.directions(points).astype(np.float32).astype(float)))
+
+
+def test_lists_grow_with_the_data_and_the_shuffle_about_linearly(spark, monkeypatch):
+    monkeypatch.setattr(codebook, "LISTS_PER_REGION", 8)
+    monkeypatch.setattr(neighbours, "QUERIES_PER_TASK", 50)
+    lists, moved = [], []
+    for count in (1500, 6000):
+        vectors = clustered(count)
+        listed = [(n, vector.tolist()) for n, vector in vectors.items()]
+        indexed = small_table(spark, listed, "vec_id long, embedding array<float>")
+        index = build_index(indexed, shard_rows=100)
+        assert dict(index.rows.dtypes)["vector"] == "array<float>"
+        assert len(index.codebook.regions) >= 5 and index.list_offsets[-1] == count
+        found = search(index, indexed.where("vec_id % 20 = 0"), 10)
+        moved.append(sum(step.get("shuffleBytesWritten", 0) for _, step in plan_steps(found)))
+        lists.append(len(index.codebook))
+        assert_recall(rows(found), vectors, range(0, count, 20), 10)
+    assert 1.7 < lists[1] / lists[0] < 2.3
+    assert moved[1] / moved[0] < 6
+
+
+@pytest.mark.parametrize("compared, least_agreement", [(1024, 1), (40, 0.95)])
+def test_near_regions_hold_the_nearest_lists(monkeypatch, compared, least_agreement):
+    monkeypatch.setattr(codebook, "MIN_COMPARED_LISTS", compared)
+    draw = np.random.default_rng(0)
+    regions = codebook.directions(draw.normal(size=(30, 24)))
+    owners = np.sort(draw.integers(1, 30, size=600))
+    centroids = codebook.directions(regions[owners] + 0.1 * draw.normal(size=(600, 24)))
+    book = codebook.Codebook(regions, centroids, np.searchsorted(owners, np.arange(31)))
+    book = book.only(np.arange(0, 600, 2))
+    points = centroids + 0.05 * draw.normal(size=(600, 24))
+    ranked = book.ranked([pa.record_batch({"vector": points.tolist()})], 3)
+    expected = np.argsort(-(points @ book.centroids.T), axis=1)[:, :3]
+    assert (np.vstack([nearest for _, nearest in ranked]) == expected).mean() >= least_agreement
+
+
 def test_few_odd_vectors_are_all_returned_in_order(spark):
     usable = {0: [1, 0], 1: [2, 1], 2: [2, 1], 3: [-1, 3], 4: [0, 5], 5: [3, 0]}
     listed = [*list(usable.items())[:5], (5, [3]), (2, [2, 1]), (4, [9, 9]), (None, [1, 1])]
