@@ -6,7 +6,8 @@ once per bit, with that bit made a wildcard. A variant then fits at most two val
 equality join of variants has no hot key. The fingerprints that hold one value, or two matched
 values, form a *cell*, in which distances are verified and only a spanning forest is kept.
 
-A cell that is too large to verify in one go is indexed again, by the bits outside its segment.
+The fingerprints of a very common value get their cells in several tasks. A cell that is too large
+to verify in one go is indexed again, by the bits outside its segment.
 
 In a cloud of near copies, one fingerprint lies in very many cells. So each task merges the forests
 of its cells, and the tasks' forests are merged once more by fingerprint, which leaves about one
@@ -186,7 +187,8 @@ def _cell_members(entries: DataFrame, width: int, segments: int) -> DataFrame:
     equal = values.where("size > 1").selectExpr(
         "segment", "value", "xxhash64(segment, value) AS cell", "size"
     )
-    members = cut.join(one_bit_apart.union(equal), ["value", "segment"])
+    cells = store(one_bit_apart.union(equal))
+    members = lookup_join(cut, cells.df, ["value", "segment"], cells.rows)
     return members.select("cell", "size", "fingerprint", "rest")
 
 

@@ -1,5 +1,6 @@
 import random
 import re
+from collections import Counter
 from itertools import combinations
 
 import pyarrow as pa
@@ -56,6 +57,14 @@ def test_a_cloud_of_near_copies_gives_about_one_link_each(spark):
     assert set(smallest_reachable(prints, [(b, a) for a, b in links]).values()) == {0}
 
 
+def test_the_fingerprints_of_one_segment_value_are_spread_over_tasks(spark, as_if_large):
+    same_low_half = spark.range(1000).selectExpr("shiftleft(xxhash64(id), 32) AS fingerprint")
+    entries = same_low_half.selectExpr("0L AS cell", "fingerprint", "fingerprint AS rest")
+    members = simhash._cell_members(entries, 64, 2)
+    per_task = Counter(rows(members.selectExpr("spark_partition_id()")))
+    assert per_task.total() == 1000 and max(per_task.values()) < 100
+
+
 def test_a_forest_that_outgrows_its_memory_loses_no_link(monkeypatch):
     monkeypatch.setattr(simhash, "_FOREST_LINKS", 10)
     draw = random.Random(0)
