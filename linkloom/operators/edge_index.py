@@ -15,7 +15,10 @@ from linkloom.plans.lineage import Snapshot
 from linkloom.plans.pruning import MAX_LISTED_KEYS, listed_keys
 from linkloom.plans.rows import small_table
 
-_SUMMARY = "columns string, edge_count long, layers array<string>, buckets int, has_hubs boolean"
+_SUMMARY = (
+    "columns string, edge_count long, vertex_count long, layers array<string>, buckets int, "
+    "has_hubs boolean"
+)
 
 
 @dataclass(frozen=True)
@@ -29,6 +32,7 @@ class EdgeIndex:
     folder: str
     edges: DataFrame
     edge_count: int
+    vertex_count: int
     layers: Sequence[str]
     buckets: int
     hubs: DataFrame | None
@@ -52,20 +56,22 @@ class EdgeIndex:
         layout = _layout(buckets, layers)
         slotted = _slotted(edges, layers, hubs, "pmod(xxhash64(dst), _slots)")
         stored = layout.write(layout.partitioned(slotted).distinct(), f"{folder}/edges")
-        return cls(folder, stored.df, stored.rows, layers, buckets, hubs)
+        return cls(folder, stored.df, stored.rows, degrees.rows, layers, buckets, hubs)
 
     def keep(self) -> None:
         """Add what ``open`` needs to the folder, so that other applications can search it."""
-        shape = (self.edge_count, list(self.layers), self.buckets, self.hubs is not None)
+        counts = self.edge_count, self.vertex_count
+        shape = (*counts, list(self.layers), self.buckets, self.hubs is not None)
         summary = small_table(self._spark, [(self.edges.schema.toDDL(), *shape)], _SUMMARY)
         summary.coalesce(1).write.parquet(f"{self.folder}/summary")
 
     @classmethod
     def open(cls, spark: SparkSession, folder: str) -> EdgeIndex:
-        columns, count, layers, buckets, has_hubs = spark.read.parquet(f"{folder}/summary").first()
+        summary = spark.read.parquet(f"{folder}/summary").first()
+        columns, *counts, layers, buckets, has_hubs = summary
         edges = _layout(buckets, layers).read(spark, f"{folder}/edges", columns)
         hubs = spark.read.parquet(f"{folder}/hubs") if has_hubs else None
-        return cls(folder, edges, count, layers, buckets, hubs)
+        return cls(folder, edges, *counts, layers, buckets, hubs)
 
     def send(self, state: DataFrame, rows: int) -> DataFrame:
         """Pass each row of ``state`` along the edges that leave its ``id``, which becomes ``src``.

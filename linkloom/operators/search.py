@@ -2,19 +2,22 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkloom.functions.formatting import UNREACHED
 from linkloom.operators.edge_index import EdgeIndex
-from linkloom.plans import buckets, pruning
+from linkloom.plans import buckets, pruning, sizing
 from linkloom.plans.lineage import Snapshot
 from linkloom.session import fixed_plans, temporary_settings
 
 # Beyond this many stored frontiers they are merged, so that deep searches read few files.
 _MAX_FRONTIERS = 30
+# Every hop writes a file per bucket, and reads all earlier ones, so small buckets do not pay.
+_MIN_ROWS_PER_BUCKET = 250_000
 _SETTINGS = buckets.READ_SETTINGS | pruning.READ_SETTINGS
 
 
@@ -42,9 +45,11 @@ def spread(
     arrival, key = [*searches, F.col("dst").alias("id")], [*searches, "id"]
     best = (F.min("dist") + step).alias("dist")
     goes_on = F.col("dist") < UNREACHED - step if step else F.lit(True)
-    layout = buckets.Buckets(edges.buckets, key)
+    # Under a hop limit, very many lanes may together reach only a small part of the graph.
+    full_lanes = seeds.select(*lanes).distinct().count() if lanes and max_hops is None else 1
+    layout = buckets.Buckets(_visited_buckets(spark, edges, full_lanes), key)
     visited, hops = buckets.BucketedLog(spark, layout), 0
-    with fixed_plans(spark, edges.buckets), temporary_settings(spark, _SETTINGS):
+    with fixed_plans(spark, layout.count), temporary_settings(spark, _SETTINGS):
         typed = {"id": F.col("id").cast(edges.id_type), "dist": F.col("dist").cast("long")}
         frontier = visited.append(layout.partitioned(seeds.withColumns(typed)))
         while frontier.rows and (max_hops is None or hops < max_hops):
@@ -57,6 +62,13 @@ def spread(
     return visited.whole()
 
 
+def _visited_buckets(spark: SparkSession, edges: EdgeIndex, lanes: int) -> int:
+    """Enough buckets for an offer along every edge, and for all lanes to reach every vertex."""
+    rows = max(edges.edge_count, edges.vertex_count * lanes * 2 ** len(edges.layers), 1)
+    least_rows = min(_MIN_ROWS_PER_BUCKET, sizing.MAX_ROWS_PER_TASK)
+    return min(sizing.tasks_for(spark, rows), math.ceil(rows / least_rows))
+
+
 def _unbeaten(offers: DataFrame, known: DataFrame, key: Sequence[str]) -> DataFrame:
     same_vertex = " AND ".join(f"offer.{column} = rival.{column}" for column in key)
     beaten = F.expr(f"{same_vertex} AND rival.dist <= offer.dist")

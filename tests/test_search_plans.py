@@ -71,6 +71,16 @@ def test_visited_rows_and_edges_are_never_exchanged(edges_of, ids_of, hops, monk
     assert moved[2:] == [2, 2, 2, 1]
 
 
+def test_the_buckets_of_visited_rows_grow_with_the_sources(edges_of, ids_of, monkeypatch):
+    monkeypatch.setattr(sizing, "MAX_ROWS_PER_TASK", 200)
+    star = edges_of([edge for n in range(1, 50) for edge in ((0, n), (n, 0))])
+    for sources, buckets in ((2, 1), (40, 10)):
+        found = distances.multi_source_distances(star, ids_of(*range(sources)))
+        files = Counter(rows(found.select(F.input_file_name())))
+        assert files.total() == 50 * sources and max(files.values()) < 300
+        assert len({name.rsplit("_", 1)[1] for (name,) in files}) == buckets
+
+
 def test_the_edges_of_a_hub_lie_in_many_buckets(edges_of, ids_of, as_if_large):
     edges = [(1, n) for n in range(600)] + [(2, 3)] * 100
     with Graph(edges_of(edges)) as graph:
