@@ -176,7 +176,8 @@ def _cell_members(entries: DataFrame, width: int, segments: int) -> DataFrame:
         "bit_get(value, wildcard) = 1 AS is_set",
         "size",
     )
-    with_bit = variants.where("is_set").withColumnRenamed("size", "other_size")
+    # Spark's size estimate ignores that each value has many variants, and would broadcast them.
+    with_bit = variants.where("is_set").withColumnRenamed("size", "other_size").hint("merge")
     matches = variants.where("NOT is_set").join(with_bit, ["variant", "segment", "wildcard"])
     one_bit_apart = matches.selectExpr(
         "segment",

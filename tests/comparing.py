@@ -2,16 +2,26 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterator
+from contextlib import contextmanager
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from py4j.java_gateway import JavaObject
+from pyspark.sql import DataFrame, SparkSession
 
 from linkloom.sources.warehouse import SCHEMAS
 
+BROADCAST_ROWS = ("BroadcastExchangeExec", "numOutputRows")
+SHUFFLED_ROWS = ("ShuffleExchangeExec", "shuffleRecordsWritten")
+SHUFFLE_TASKS = ("ShuffleExchangeExec", "numPartitions")
+SCANNED_ROWS = ("FileSourceScanExec", "numOutputRows")
+_MEASURED = (BROADCAST_ROWS, SHUFFLED_ROWS, SHUFFLE_TASKS, SCANNED_ROWS)
+
 
 def rows(df: DataFrame) -> list[tuple]:
     """All rows in ascending order, nulls first. Times are in UTC."""
@@ -38,6 +48,12 @@ def physical_plan(df: DataFrame) -> str:
 
 def plan_steps(df: DataFrame) -> Iterator[tuple[str, dict[str, int]]]:
     """Run ``df``, and yield the name and the metrics of each step of its final plan."""
+    as_java = df.sparkSession._jvm.scala.jdk.javaapi.CollectionConverters.asJava
+    for kind, step in plan_nodes(df):
+        yield kind, {name: metric.value() for name, metric in as_java(step.metrics()).items()}
+
+
+def plan_nodes(df: DataFrame) -> Iterator[tuple[str, JavaObject]]:
     df.collect()
     pending = [df._jdf.queryExecution().executedPlan()]
     for step in pending:
@@ -47,9 +63,9 @@ def plan_steps(df: DataFrame) -> Iterator[tuple[str, dict[str, int]]]:
         elif kind.endswith("QueryStageExec"):
             pending.append(step.plan())
         else:
-            as_java = df.sparkSession._jvm.scala.jdk.javaapi.CollectionConverters.asJava
-            pending.extend(as_java(step.children()))
-            yield kind, {name: metric.value() for name, metric in as_java(step.metrics()).items()}
+            children = step.children()
+            pending.extend(map(children.apply, range(children.size())))
+            yield kind, step
 
 
 def rows_scanned(df: DataFrame) -> int:
@@ -87,3 +103,19 @@ def assert_matches_sql(result: DataFrame, sql: str, warehouse: str) -> None:
 def _sorted(relation: duckdb.DuckDBPyRelation) -> pa.Table:
     exact_first = sorted(zip(relation.columns, relation.types), key=lambda c: str(c[1]) == "DOUBLE")
     return relation.order(", ".join(f'"{name}"' for name, _ in exact_first)).to_arrow_table()
+
+
+@contextmanager
+def stored_steps(spark: SparkSession) -> Iterator[defaultdict[tuple[str, str], list[int]]]:
+    """Lists, by kind of step and metric, the values behind every snapshot taken in the block."""
+    frame, measured = type(spark.range(0)), defaultdict(list)
+    observe = frame.observe
+
+    def measure_and_observe(df, *arguments):
+        for kind, step in plan_nodes(df.select("*")):
+            for key in filter(lambda key: key[0] == kind, _MEASURED):
+                measured[key].append(step.metrics().apply(key[1]).value())
+        return observe(df, *arguments)
+
+    with patch.object(frame, "observe", measure_and_observe):
+        yield measured

@@ -5,7 +5,7 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from linkloom.llm import language, queries
-from tests.comparing import rows
+from tests.comparing import BROADCAST_ROWS, rows, stored_steps
 from tests.llm.samples import junk, prose, stored
 
 COLUMNS = ("doc_id", "text", "lang", "source", "n_chars", "score", "secrets", "copy_no", "row")
@@ -102,3 +102,11 @@ def test_a_corpus_without_labels_is_kept_or_judged_by_a_given_model(spark, tmp_p
 
 def test_no_documents(spark, tmp_path):
     assert rows(corpus_pipeline.run(spark, write_documents(tmp_path, []))) == []
+
+
+def test_the_variants_of_fingerprints_are_never_broadcast(spark, docs_of):
+    docs = docs_of([prose(20, seed) for seed in range(50)])
+    with stored_steps(spark) as steps:
+        kept = corpus_pipeline.drop_near_duplicates(spark, docs, "")
+    assert rows(kept) == rows(docs)
+    assert max(steps[BROADCAST_ROWS], default=0) <= 50
