@@ -140,6 +140,8 @@ def _leaders(prints: DataFrame, max_distance: int) -> Snapshot:
         .agg(F.min(row).alias("first"))
     ).df
     components = weak_components(spanning_links(firsts, max_distance))
+    # These rows take several times their stored size in memory, so that size allows no broadcast.
+    firsts = firsts.hint("merge")
     linked = store(firsts.join(components.withColumnRenamed("id", "fingerprint"), "fingerprint")).df
     per_component = linked.groupBy("component_id").agg(F.min("first").alias("best"))
     best = store(per_component, id_bytes=peak(F.octet_length(F.col("best.id").cast("string"))))

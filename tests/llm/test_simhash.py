@@ -10,7 +10,7 @@ import xxhash
 from linkloom.llm import queries, simhash
 from linkloom.llm.simhash import drop_near_duplicates, near_duplicate_groups, spanning_links
 from linkloom.plans.rows import small_table
-from tests.comparing import by_id, rows
+from tests.comparing import BROADCAST_ROWS, by_id, rows, stored_steps
 from tests.llm.samples import prose, stored, with_clutter
 
 
@@ -102,3 +102,12 @@ def test_the_query_equals_brute_force(spark, warehouse):
     groups = smallest_reachable(prints, near_pairs(prints, 3))
     expected = {doc_id: (f"{value:016x}", groups[doc_id]) for doc_id, value in prints.items()}
     assert by_id(queries.near_duplicates(spark, warehouse)) == expected
+
+
+def test_groups_are_found_without_broadcasting_every_fingerprint(spark, docs_of):
+    long = prose(70_000)
+    texts = [long, f"{long} more", *(prose(20, seed) for seed in range(1, 49))]
+    with stored_steps(spark) as steps:
+        groups = near_duplicate_groups(docs_of(texts))
+    assert [row[2] for row in rows(groups)] == [0, 0, *range(2, 50)]
+    assert max(steps[BROADCAST_ROWS], default=0) < 10
