@@ -10,15 +10,13 @@ from pyspark.sql import functions as F
 
 from linkloom.llm.arrays import blocks, byte_lengths
 from linkloom.plans.joins import KeySplit
-from linkloom.plans.lineage import Snapshot, materialize
+from linkloom.plans.lineage import FREE_SHUFFLE_FILES, Snapshot, materialize
 from linkloom.plans.sizing import fits_broadcast
 from linkloom.session import temporary_settings
 
 TEXT_BLOCK_BYTES = 2 * 1024**2
 ROW_KEY_BYTES = 32
 
-_FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
-
 
 def map_texts(
     function: Callable[[pa.Array], pa.Array],
@@ -90,5 +88,5 @@ def split_keys(load: Snapshot, on: Sequence[str], rows: int, row_weight: float =
 
 def store(df: DataFrame, **metrics: Column) -> Snapshot:
     """``materialize``, and free the shuffle files that led up to the snapshot straight away."""
-    with temporary_settings(df.sparkSession, _FREE_SHUFFLE_FILES):
+    with temporary_settings(df.sparkSession, FREE_SHUFFLE_FILES):
         return materialize(df, **metrics)

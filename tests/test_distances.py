@@ -3,10 +3,11 @@ import pytest
 from linkloom.operators import distances, reach, search
 from linkloom.operators.adjacency import adjacency_to_edges
 from linkloom.operators.betweenness import source_betweenness
+from linkloom.plans import sizing
 from linkloom.plans.rows import small_table
 from linkloom.sources.readers import read_text_adjacency
 from tests import brute_force
-from tests.comparing import by_id, rows
+from tests.comparing import SHUFFLED_ROWS, by_id, rows, stored_steps
 from tests.samples import LARGEST_ID, TINY, odd_graph, stored_edges
 
 CHAIN = [(n, n + 1) for n in range(1, 13)]
@@ -120,3 +121,17 @@ def test_audience_estimates_are_close_and_independent_of_row_order(edges_of, all
     assert all(error <= (0.5 * size + 2 if size else 0) for error, size in errors)
     assert sum(error <= 0.1 * size + 1 for error, size in errors) >= 0.95 * len(errors)
     assert estimates == by_id(reach.estimate_audiences(edges_of(graph[::-1]).repartition(3), 3))
+
+
+def test_sketches_are_sent_in_batches_and_from_hubs(spark, edges_of, monkeypatch):
+    graph = [(n, 7 * n % 600 + step) for n in range(1, 600) for step in (1, 2)]
+    graph += [(0, n) for n in range(1, 600)] + [(n, 0) for n in range(1000, 1100)]
+    monkeypatch.setattr(sizing, "MAX_ROWS_PER_TASK", 4000)
+    with stored_steps(spark) as steps:
+        estimates = by_id(reach.estimate_audiences(edges_of(graph), 3))
+    fans = brute_force.neighbors((dst, src) for src, dst in graph)
+    reached_by = {account: {account} for account in brute_force.vertices(graph)}
+    for _ in range(3):
+        reached_by = {v: own.union(*map(reached_by.get, fans[v])) for v, own in reached_by.items()}
+    assert estimates == {account: len(others) - 1 for account, others in reached_by.items()}
+    assert steps[SHUFFLED_ROWS][-1] < 0.6 * len(graph)
