@@ -1,3 +1,6 @@
+import time
+from pathlib import Path
+
 import pytest
 
 from linkloom.operators import distances, reach, search
@@ -135,3 +138,17 @@ def test_sketches_are_sent_in_batches_and_from_hubs(spark, edges_of, monkeypatch
         reached_by = {v: own.union(*map(reached_by.get, fans[v])) for v, own in reached_by.items()}
     assert estimates == {account: len(others) - 1 for account, others in reached_by.items()}
     assert steps[SHUFFLED_ROWS][-1] < 0.6 * len(graph)
+
+
+def test_the_hop_plot_does_not_pile_up_shuffle_files(spark, edges_of):
+    folders = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager().localDirsString()
+
+    def shuffle_files():
+        return {file for folder in folders for file in Path(folder).glob("*/shuffle_*.data")}
+
+    before = shuffle_files()
+    assert by_id(reach.estimate_hop_plot(edges_of(CHAIN), 3)) == {1: 25, 2: 36, 3: 46}
+    deadline = time.monotonic() + 10
+    while shuffle_files() - before and time.monotonic() < deadline:
+        time.sleep(0.1)
+    assert not shuffle_files() - before
