@@ -6,15 +6,17 @@ Every copy of an edge carries its own share of the follower's rank. Ranks always
 from __future__ import annotations
 
 import math
+from dataclasses import dataclass
+from functools import partial
 
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from linkloom.functions.aggregates import peak, total
-from linkloom.functions.literals import array_sql, double_sql
 from linkloom.operators.edges import vertices
-from linkloom.operators.graph import Graph
-from linkloom.plans.lineage import materialize
+from linkloom.operators.link_matrix import Columns, LinkMatrix, figure, kept_apart
+from linkloom.plans.lineage import STEPS_PER_SNAPSHOT, materialize
 from linkloom.plans.ordering import top_places, with_places
 from linkloom.plans.rows import small_table
 
@@ -37,14 +39,11 @@ def pagerank(
     Vertices start at their rank in ``start``, or else at 1/N, scaled to sum to 1. ``sink_id`` names
     a dummy that marks dead ends: it is no vertex, and edges into it are no edges.
     """
-    with _graph_without(edges, sink_id) as graph:
-        state = _even_ranks(graph)
+    with _matrix_without(edges, sink_id) as matrix:
+        walk = _Walk(damping, matrix.vertex_count)
         if start is not None:
-            given = state.join(start.selectExpr("id", "rank AS given"), "id", "left")
-            filled = given.selectExpr("id", "out_degree", "coalesce(given, rank) AS rank")
-            stored = materialize(filled, sum=F.sum("rank"))
-            state = stored.df.withColumn("rank", F.col("rank") / stored.metrics["sum"])
-        return _Walk(graph, state, damping).ranks_after(iterations)
+            start = matrix.load(start.selectExpr("id", "rank AS given"), walk.even)
+        return _ranks_after(matrix, walk, start, iterations)
 
 
 def pagerank_step(edges: DataFrame, ranks: DataFrame, sink_id: int | None = None) -> DataFrame:
@@ -55,12 +54,14 @@ def pagerank_step(edges: DataFrame, ranks: DataFrame, sink_id: int | None = None
 def trace_pagerank(edges: DataFrame, iterations: int, damping: float = 1.0) -> DataFrame:
     """Per ``iteration``, the ``dangling_mass`` before it and the ``movement`` of rank in it."""
     steps = []
-    with Graph(edges) as graph:
-        walk = _Walk(graph, _even_ranks(graph), damping)
-        for number in range(1, iterations + 1 if graph.vertex_count else 1):
-            mass = walk.state.metrics["dangling"]
-            walk.advance(movement=total(F.abs(F.col("rank") - F.col("previous"))))
-            steps.append((number, mass, walk.state.metrics["movement"]))
+    figures = {name: total(figure(name)) for name in ("dangling", "movement")}
+    with LinkMatrix(edges) as matrix:
+        advance = _Walk(damping, matrix.vertex_count).traced
+        state = materialize(matrix.step(None, advance), **figures)
+        for number in range(1, iterations + 1 if matrix.vertex_count else 1):
+            mass = state.metrics["dangling"]
+            state = state.succeeded_by(matrix.step(state.df, advance), **figures)
+            steps.append((number, mass, state.metrics["movement"]))
     schema = "iteration int, dangling_mass double, movement double"
     return small_table(edges.sparkSession, steps, schema)
 
@@ -69,15 +70,13 @@ def personalized_pagerank(
     edges: DataFrame, sources: DataFrame, iterations: int, damping: float = 0.85
 ) -> DataFrame:
     """Ranks when all rank starts at, and returns to, the ``sources``; none without sources."""
-    with Graph(edges) as graph:
-        trusted = materialize(graph.vertices_among(sources))
-        shares = trusted.df.withColumn("rank", F.lit(1 / max(trusted.rows, 1)))
-        if not trusted.rows:
-            return shares
-        state = graph.degrees.join(shares, "id", "left").selectExpr(
-            "id", "out_degree", "coalesce(rank, 0) AS rank", "int(rank IS NOT NULL) AS favoured"
-        )
-        return _Walk(graph, state, damping, favoured=trusted.rows).ranks_after(iterations)
+    with LinkMatrix(edges) as matrix:
+        marked = matrix.load(sources.selectExpr("id", "1 AS given").distinct(), 0)
+        start = materialize(marked, trusted=total(figure("total")))
+        if not start.metrics["trusted"]:
+            return vertices(edges).limit(0).withColumn("rank", F.lit(1.0))
+        walk = _Walk(damping, matrix.vertex_count, returns_to_start=True)
+        return _ranks_after(matrix, walk, start.df, iterations)
 
 
 def settled_pagerank(edges: DataFrame, damping: float = 0.85, error: float = 1e-3) -> DataFrame:
@@ -91,16 +90,15 @@ def settled_pagerank(edges: DataFrame, damping: float = 0.85, error: float = 1e-
     """
     if not 0 < damping < 1 or error <= 0:
         raise ValueError("damping must lie between 0 and 1, and error must be positive")
-    change = peak(F.abs(F.col("estimate") - F.col("previous_estimate")) / F.col("rank"))
-    with Graph(edges) as graph:
-        enough = _harmless_change(graph.vertex_count, damping, error)
-        own = graph.keep(graph.degrees.select("id", "out_degree"))
-        start = own.selectExpr("*", "1.0D AS rank", "1.0D AS estimate")
-        state = materialize(_run_block(graph, start, own, damping))
+    with LinkMatrix(edges) as matrix:
+        enough = _harmless_change(matrix.vertex_count, damping, error)
+        start = matrix.step(None, partial(_leak, damping))
+        state = materialize(_run_block(matrix, start, damping))
         while state.metrics.get("change", math.inf) > enough:
-            advanced = _run_block(graph, state.df, own, damping)
-            state = state.succeeded_by(advanced, change=change, sum=F.sum("estimate"))
-    return state.df.select("id", (F.col("estimate") / state.metrics["sum"]).alias("rank"))
+            advanced = _run_block(matrix, state.df, damping)
+            state = state.succeeded_by(advanced, change=peak(figure("change")))
+        ranks = matrix.rows(state.df, lambda own: {"rank": own["estimate"] / own["total"]}, "rank")
+        return state.succeeded_by(ranks).df
 
 
 def dangling_mass(edges: DataFrame, ranks: DataFrame, sink_id: int | None = None) -> DataFrame:
@@ -135,28 +133,31 @@ def with_follower_places(top: DataFrame, counts: DataFrame) -> DataFrame:
     return listed.join(places, "followers")
 
 
-def _graph_without(edges: DataFrame, sink_id: int | None) -> Graph:
+def _matrix_without(edges: DataFrame, sink_id: int | None) -> LinkMatrix:
     if sink_id is None:
-        return Graph(edges)
+        return LinkMatrix(edges)
     real = (F.col("src") != sink_id) & (F.col("dst") != sink_id)
-    return Graph(edges.where(real), vertices(edges.where(~real)).where(F.col("id") != sink_id))
+    return LinkMatrix(edges.where(real), vertices(edges.where(~real)).where(F.col("id") != sink_id))
 
 
-def _even_ranks(graph: Graph) -> DataFrame:
-    even = F.lit(1 / max(graph.vertex_count, 1))
-    return graph.degrees.select("id", "out_degree", even.alias("rank"))
+def _run_block(matrix: LinkMatrix, state: DataFrame, damping: float) -> DataFrame:
+    """The unscaled ``rank`` and its ``estimate`` a block later, and their largest ``change``."""
+    moving, before = kept_apart(state)
+    for _ in range(_BLOCK - 1):
+        moving = matrix.step(moving, partial(_leak, damping))
+    return matrix.step(moving.union(before), partial(_extrapolate, damping))
 
 
-def _run_block(graph: Graph, state: DataFrame, own: DataFrame, damping: float) -> DataFrame:
-    """The unscaled ``rank`` and its ``estimate`` a block later, next to their previous values."""
-    grown = (1 + damping * F.col("incoming")).alias("rank")
-    ranks = state
-    for _ in range(_BLOCK - 1):
-        ranks = _gather(graph, ranks, own).select(*own.columns, grown)
-    before = state.selectExpr(*own.columns, "rank AS previous", "estimate AS previous_estimate")
-    after = _gather(graph, ranks, before).select(*before.columns, grown)
-    ratio = damping**_BLOCK
-    return after.withColumn("estimate", (F.col("rank") - ratio * F.col("previous")) / (1 - ratio))
+def _leak(damping: float, own: Columns) -> Columns:
+    return _handed_on(1 + damping * own["incoming"], own)
+
+
+def _extrapolate(damping: float, own: Columns) -> Columns:
+    rank, ratio = 1 + damping * own["incoming"], damping**_BLOCK
+    estimate = (rank - ratio * own.get("rank", 1)) / (1 - ratio)
+    change = np.max(np.abs(estimate - own.get("estimate", 1)) / rank)
+    found = {"rank": rank, "estimate": estimate, "change": change, "total": estimate.sum()}
+    return _handed_on(rank, own) | found
 
 
 def _harmless_change(vertex_count: int, damping: float, error: float) -> float:
@@ -170,54 +171,57 @@ def _harmless_change(vertex_count: int, damping: float, error: float) -> float:
     return error / (2 + error) * _BLOCK / horizon
 
 
+@dataclass(frozen=True)
 class _Walk:
-    """Stored ranks that advance one iteration at a time, from ``id``, ``out_degree`` and ``rank``.
+    """An iteration as a step of a ``LinkMatrix``, from even ranks or from loaded ones.
 
-    Rank that follows no edge is handed to all vertices, or, if the number of ``favoured`` vertices
-    is given, to those with a 1 in the column of that name.
+    Rank that follows no edge is handed to all vertices alike, unless it ``returns_to_start``.
     """
 
-    def __init__(
-        self, graph: Graph, start: DataFrame, damping: float, favoured: int | None = None
-    ) -> None:
-        if not 0 <= damping <= 1:
+    damping: float
+    vertex_count: int
+    returns_to_start: bool = False
+
+    def __post_init__(self) -> None:
+        if not 0 <= self.damping <= 1:
             raise ValueError("damping must lie from 0 to 1")
-        self._graph = graph
-        self._damping = damping
-        self._receivers = favoured or graph.vertex_count
-        # Either index depends on the row, so that Spark does not fold the array into a number.
-        self._receives = "favoured" if favoured else "int(out_degree >= 0)"
-        self._own = graph.keep(start.drop("rank"))
-        self._dangling = total(F.when(F.col("out_degree") == 0, F.col("rank")))
-        self.state = materialize(start, dangling=self._dangling)
-
-    def ranks_after(self, iterations: int) -> DataFrame:
-        if iterations < 0:
-            raise ValueError("iterations must not be negative")
-        for _ in range(iterations if self.state.rows else 0):
-            self.advance()
-        return self.state.df.select("id", "rank")
-
-    def advance(self, **comparisons: Column) -> None:
-        """One iteration. ``comparisons`` are aggregates over ``rank`` and the ``previous`` rank."""
-        returned = 1 - self._damping + self._damping * self.state.metrics["dangling"]
-        shares = array_sql([0, returned / self._receivers])
-        rank = f"{double_sql(self._damping)} * incoming + get({shares}, {self._receives}) AS rank"
-        own = self._own
-        if comparisons:
-            own = self.state.df.selectExpr(*own.columns, "rank AS previous")
-        ranked = _gather(self._graph, self.state.df, own).selectExpr(*own.columns, rank)
-        self.state = self.state.succeeded_by(ranked, dangling=self._dangling, **comparisons)
-
-
-def _gather(graph: Graph, ranks: DataFrame, own: DataFrame) -> DataFrame:
-    """Each row of ``own``, which has one per vertex, with the vertex's ``incoming`` rank.
-
-    Those rows ride along in the shuffle that sums the messages, which saves a join.
-    """
-    messages = graph.send(ranks.where("out_degree > 0 AND rank > 0")).selectExpr(
-        "dst AS id", "rank / out_degree * copies AS incoming"
-    )
-    carried = [F.expr(f"max({column}) AS {column}") for column in own.columns if column != "id"]
-    rows = own.unionByName(messages, allowMissingColumns=True)
-    return rows.groupBy("id").agg(F.expr("coalesce(sum(incoming), 0) AS incoming"), *carried)
+
+    @property
+    def even(self) -> float:
+        return 1 / max(self.vertex_count, 1)
+
+    def ranks(self, own: Columns) -> np.ndarray:
+        if "given" in own:
+            return own["given"] * (1 / own["total"])
+        if "dangling" not in own:
+            return np.full(len(own["id"]), self.even)
+        returned = 1 - self.damping + self.damping * own["dangling"]
+        return self.damping * own["incoming"] + returned * own.get("start", self.even)
+
+    def advance(self, own: Columns) -> Columns:
+        rank = self.ranks(own)
+        kept = {"start": own.get("start", rank)} if self.returns_to_start else {}
+        return _handed_on(rank, own) | kept | {"dangling": rank[own["out_degree"] == 0].sum()}
+
+    def traced(self, own: Columns) -> Columns:
+        rank = self.ranks(own)
+        movement = np.abs(rank - own.get("rank", rank)).sum()
+        return self.advance(own) | {"rank": rank, "movement": movement}
+
+
+def _ranks_after(
+    matrix: LinkMatrix, walk: _Walk, state: DataFrame | None, iterations: int
+) -> DataFrame:
+    if iterations < 0:
+        raise ValueError("iterations must not be negative")
+    store = materialize
+    for done in range(iterations if matrix.vertex_count else 0):
+        if done and done % STEPS_PER_SNAPSHOT == 0:
+            stored = store(state)
+            state, store = stored.df, stored.succeeded_by
+        state = matrix.step(state, walk.advance)
+    return store(matrix.rows(state, lambda own: {"rank": walk.ranks(own)}, "rank")).df
+
+
+def _handed_on(rank: np.ndarray, own: Columns) -> Columns:
+    return {"to_followees": rank / np.maximum(own["out_degree"], 1)}

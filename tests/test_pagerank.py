@@ -5,9 +5,11 @@ from linkloom.operators import pagerank
 from linkloom.operators.edges import CHAIN_SINK, chain_graph
 from linkloom.plans.rows import small_table
 from tests import brute_force
-from tests.comparing import by_id, rows
+from tests.comparing import SHUFFLED_ROWS, by_id, rows, stored_steps
 from tests.samples import TINY, odd_graph, sparse_graph
 
+MESH = [(n, (n * n + step) % 500) for n in range(450) for step in range(4)]
+
 
 def test_each_chain_ends_in_the_sink(spark):
     assert rows(chain_graph(spark, 2)) == [(1, 2), (2, 0), (3, 4), (4, 0)]
@@ -66,3 +68,18 @@ def test_noise_in_the_last_digits_does_not_decide_a_place(spark):
         spark, [(2, 0.3 + 1e-15), (1, 0.3), (3, 0.4), (4, 0.0)], "id long, rank double"
     )
     assert rows(pagerank.top_ranks(ranks, 3).select("place", "id")) == [(1, 3), (2, 1), (3, 2)]
+
+
+def test_settling_shuffles_arrays_instead_of_a_row_per_account(spark, edges_of):
+    with stored_steps(spark) as steps:
+        ranks = by_id(pagerank.settled_pagerank(edges_of(MESH), damping=0.5))
+    assert ranks == pytest.approx(brute_force.pagerank(MESH, 60, 0.5), rel=1e-3)
+    assert max(steps[SHUFFLED_ROWS]) < 10
+
+
+def test_text_ids_and_a_partial_start_across_blocks(spark, as_if_large):
+    graph = [(f"a{n}", f"a{(n + 1) % 50}") for n in range(50)]
+    edges = small_table(spark, graph, "src string, dst string")
+    given = [("a7", 0.51), ("a7", 0.51), ("a9", None), ("", 3.0), ("stranger", 3.0), (None, 3.0)]
+    ranks = pagerank.pagerank_step(edges, small_table(spark, given, "id string, rank double"))
+    assert by_id(ranks) == pytest.approx({name: 0.01 for name, _ in graph} | {"a8": 0.51})
