@@ -6,21 +6,27 @@ end is only looked up. A pair that involves a hub therefore costs no more than i
 
 from __future__ import annotations
 
-import copy
+from collections.abc import Callable
 from dataclasses import replace
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkloom.operators.degrees import degrees
 from linkloom.operators.edges import both_ways, simple_edges, without_loops
+from linkloom.plans import sizing
+from linkloom.plans.buckets import Buckets
 from linkloom.plans.joins import fan_out_join, lookup_both_ends, lookup_join
-from linkloom.plans.lineage import Snapshot, materialize
+from linkloom.plans.lineage import Snapshot, materialize, scratch_path
 from linkloom.plans.pruning import listed_keys
+from linkloom.session import fixed_plans
 
 PAIR = ["src", "dst"]
 GAP = ["from_id", "to_id"]
 
+_LIST = ["id", "backward"]
+
 
 def describe_pairs(pairs: DataFrame, edges: DataFrame) -> DataFrame:
     """One row per distinct ``src`` and ``dst``.
@@ -98,6 +104,10 @@ class Neighborhoods:
     def linked(self, rows: DataFrame, start: str = "src", end: str = "dst") -> DataFrame:
         """The rows with an edge from the column ``start`` to the column ``end``."""
         edges = self._edges.df.toDF(start, end)
+        # A lookup in a large table reads the rows twice, which would repeat the joins behind them.
+        size = sizing.table_bytes(edges, self._edges.rows)
+        if not sizing.fits_broadcast(rows.sparkSession, size):
+            rows = materialize(rows).df
         return lookup_join(rows, edges, [start, end], self._edges.rows, "left_semi")
 
     def step_closer(self, sized: Snapshot) -> DataFrame:
@@ -121,31 +131,99 @@ class Neighborhoods:
 
     def _neighbors(self, sized: Snapshot, from_dst: Column, backward: Column) -> DataFrame:
         start = F.when(from_dst, F.col("dst")).otherwise(F.col("src"))
-        starts = sized.df.select(*PAIR, start.alias("id"), backward.alias("backward"))
-        links = both_ways(self._edges.df).toDF("id", "neighbor", "backward")
-        return fan_out_join(starts, links, ["id", "backward"], sized.rows, 2 * self._edges.rows)
+        followers = F.when(from_dst, F.col("dst_in")).otherwise(F.col("src_in"))
+        followees = F.when(from_dst, F.col("dst_out")).otherwise(F.col("src_out"))
+        length = F.when(backward, followers).otherwise(followees)
+        starts = sized.df.select(*PAIR, start, backward, length).toDF(*PAIR, *_LIST, "length")
+        return self._walk(starts.where("length > 0"), sized.rows).drop("length")
+
+    def _walk(self, starts: DataFrame, rows: int) -> DataFrame:
+        """Each row with every ``neighbor`` in the list that it names, which has that ``length``."""
+        return fan_out_join(starts, _lists(self._edges.df), _LIST, rows, 2 * self._edges.rows)
 
 
 class RouteIndex(Neighborhoods):
-    """Neighborhoods that are stored in order of either end, for many small sets of pairs."""
+    """Neighborhoods in sorted buckets, so that no question makes the edges move again.
+
+    The edges are stored by pair, and once more as the list of either end. A list that is longer
+    than a bucket's share is kept apart, spread over many files.
+    """
 
     def __init__(self, edges: DataFrame) -> None:
-        self._edges = materialize(simple_edges(edges).sort("src", "dst"))
-        self._incoming = materialize(self._edges.df.sort("dst", "src")).df
-        self._degrees = materialize(degrees(self._edges.df).sort("id"))
+        spark = edges.sparkSession
+        buckets = sizing.tasks_for(spark, 2 * edges.count())
+        by_pair, by_list = Buckets(buckets, PAIR), Buckets(buckets, _LIST)
+        with fixed_plans(spark, buckets):
+            self._edges = by_pair.write(simple_edges(edges), scratch_path(spark))
+            least_rows = min(sizing.MIN_ROWS_PER_TASK, sizing.MAX_ROWS_PER_TASK)
+            self._share = max(2 * self._edges.rows // buckets, least_rows)
+            is_long = F.greatest("in_degree", "out_degree") > self._share
+            counted = degrees(self._edges.df).sortWithinPartitions("id")
+            self._degrees = materialize(counted, long=F.count_if(is_long))
+            short, apart = _lists(self._edges.df), []
+            if self._degrees.metrics["long"]:
+                sides = "stack(2, false, out_degree, true, in_degree) AS (backward, length)"
+                lengths = self._degrees.df.selectExpr("id", sides)
+                long = F.broadcast(lengths.where(F.col("length") > self._share))
+                of_hubs = short.join(long, _LIST, "left_semi")
+                apart.append(materialize(of_hubs.sort(*_LIST, "neighbor")).df)
+                short = short.join(long, _LIST, "left_anti")
+            self._short = by_list.write(by_list.partitioned(short), scratch_path(spark)).df
+        self._lists = reduce(DataFrame.unionByName, apart, self._short)
 
     def between(self, pairs: DataFrame) -> Neighborhoods:
         """A view for the ``routes`` of ``pairs``, which reads only their edges if they are few."""
         starts, ends = listed_keys(pairs, "src"), listed_keys(pairs, "dst")
         if starts is None or ends is None:
             return self
-        leaving = self._edges.df.where(f"src IN {starts}")
-        arriving = self._incoming.where(f"dst IN {ends} AND src NOT IN {starts}")
+        leaving = self._lists.where(f"id IN {starts} AND NOT backward")
+        arriving = self._lists.where(f"id IN {ends} AND backward AND neighbor NOT IN {starts}")
+        nearby = leaving.select("id", "neighbor").union(arriving.select("neighbor", "id"))
         sizes = self._degrees.df.where(f"id IN {starts} OR id IN {ends}")
-        view = copy.copy(self)
-        view._edges = replace(self._edges, df=leaving.union(arriving))
-        view._degrees = replace(self._degrees, df=sizes)
-        return view
+        return _View(replace(self._edges, df=nearby.toDF(*PAIR)), replace(self._degrees, df=sizes))
+
+    def linked(self, rows: DataFrame, start: str = "src", end: str = "dst") -> DataFrame:
+        asked, edges, gap = materialize(rows).df, self._edges.df.toDF(start, end), [start, end]
+
+        def look_up(busy: DataFrame, hot: DataFrame) -> DataFrame:
+            return busy.join(F.broadcast(edges.join(hot, gap, "left_semi")), gap)
+
+        return self._join_in_place(asked, edges, gap, F.count("*"), look_up)
+
+    def _walk(self, starts: DataFrame, rows: int) -> DataFrame:
+        def spread_out(busy: DataFrame, hot: DataFrame) -> DataFrame:
+            lists = materialize(self._lists.join(hot, _LIST, "left_semi"))
+            return fan_out_join(busy, lists.df, _LIST, rows, lists.rows, "shuffle")
+
+        return self._join_in_place(starts, self._short, _LIST, F.sum("length"), spread_out)
+
+    def _join_in_place(
+        self,
+        rows: DataFrame,
+        stored: DataFrame,
+        key: list[str],
+        work: Column,
+        join_hot: Callable[[DataFrame, DataFrame], DataFrame],
+    ) -> DataFrame:
+        """Take ``rows`` to their buckets, but for keys with more ``work`` than a bucket's share."""
+        load = rows.groupBy(*key).agg(work.alias("work"))
+        found = materialize(load.where(F.col("work") > self._share).select(*key))
+        if not found.rows:
+            return rows.join(stored.hint("merge"), key)
+        hot = F.broadcast(found.df)
+        calm = rows.join(hot, key, "left_anti").join(stored.hint("merge"), key)
+        return calm.unionByName(join_hot(rows.join(hot, key, "left_semi"), hot))
+
+
+class _View(Neighborhoods):
+    """Parts of the edges and degrees that an index has stored."""
+
+    def __init__(self, edges: Snapshot, sizes: Snapshot) -> None:
+        self._edges, self._degrees = edges, sizes
+
+
+def _lists(edges: DataFrame) -> DataFrame:
+    return both_ways(edges).toDF("id", "neighbor", "backward")
 
 
 def _fact(rows: DataFrame, value: str | int) -> DataFrame:

@@ -6,8 +6,9 @@ import pytest
 from linkloom.operators import pairs, paths, second_degree
 from linkloom.plans.joins import fan_out_join
 from linkloom.plans.rows import small_table
+from linkloom.session import temporary_settings
 from tests import brute_force
-from tests.comparing import by_id, rows, rows_scanned
+from tests.comparing import SHUFFLED_ROWS, by_id, rows, rows_scanned, rows_shuffled, stored_steps
 from tests.samples import odd_graph, sparse_graph
 
 # Two accounts that each lie on more two-hop paths than the graph has edges.
@@ -124,3 +125,31 @@ def test_pair_separation(spark, edges_of):
     assert by_id(
         pairs.pair_separation(table, edges_of(graph)).select("n", "separation")
     ) == expected
+
+
+@pytest.fixture
+def long_chain(spark):
+    """5,000 edges in a row, with broadcasts off."""
+    with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        yield spark.range(5000).selectExpr("id AS src", "id + 1 AS dst")
+
+
+def test_many_questions_do_not_move_the_edges_of_an_index(spark, long_chain):
+    index = pairs.RouteIndex(long_chain)
+    asked = spark.range(600).selectExpr("id AS src", "id + 2 AS dst")
+    graph = index.between(asked)
+    sized = graph.with_degrees(asked)
+    with stored_steps(spark) as steps:
+        routes = graph.routes(sized)
+    assert rows(routes) == [(n, n + 2, n + 1) for n in range(600)]
+    assert sum(steps[SHUFFLED_ROWS]) + rows_shuffled(routes) < 5000
+
+
+def test_an_index_serves_hubs_and_much_asked_edges(edges_of, as_if_large):
+    between = range(10, 70)
+    index = pairs.RouteIndex(edges_of([(1, n) for n in between] + [(n, 2) for n in between]))
+    asked = edges_of("1,2 2,1 10,2")
+    for graph in (index, index.between(asked)):
+        assert rows(graph.routes(graph.with_degrees(asked))) == [(1, 2, n) for n in between]
+    often = edges_of([(1, 10)] * 50 + [(10, 1)] * 50 + [(11, 2), (2, 11)])
+    assert rows(index.linked(often)) == [(1, 10)] * 50 + [(11, 2)]
