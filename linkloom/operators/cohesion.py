@@ -5,38 +5,81 @@ Repeats and self-follows are ignored throughout.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from linkloom.operators.edges import mutual_follows, ties
 from linkloom.operators.graph import Graph
 from linkloom.operators.triples import TripleIndex
-from linkloom.plans.joins import lookup_join
-from linkloom.plans.lineage import materialize, repeat
+from linkloom.plans import sizing
+from linkloom.plans.buckets import READ_SETTINGS, BucketedLog, Buckets
+from linkloom.plans.joins import TILES_PER_TASK, lookup_join
+from linkloom.plans.lineage import materialize, repeat, scratch_path
+from linkloom.session import fixed_plans, temporary_settings
+
+_TIE = ["src", "dst"]
+_LANE = [*_TIE, "lane"]
+# Beyond this many stored passes they are merged, so that long unravellings read few files.
+_MAX_PASSES_APART = 30
 
 
 def truss(edges: DataFrame, min_support: int = 2) -> DataFrame:
     """The largest set of ties ``src < dst`` that each lie in ``min_support`` triangles of the set.
 
-    Triangles are listed once. Each pass drops those that rest on a weak tie, until none is weak.
+    Triangles are listed once, and stored in buckets under each of their sides. Each pass breaks
+    those that rest on a weak tie, until none is weak. Only the sides of newly broken triangles are
+    shuffled, so all passes together move each side at most three times.
     """
     if min_support < 1:
         raise ValueError("min_support must be positive")
-    # Triples come in one global order of the accounts, so a tie always has its ends the same way.
-    triangles = materialize(TripleIndex(ties(edges)).triples().select("a", "b", "c"))
-    while True:
-        sides = triangles.df.selectExpr("stack(3, a, b, a, c, b, c) AS (one, other)")
-        support = sides.groupBy("one", "other").agg(F.count("*").alias("support"))
-        weak = materialize(support.where(F.col("support") < min_support).drop("support"))
-        if not weak.rows:
-            return support.selectExpr(
-                "least(one, other) AS src", "greatest(one, other) AS dst", "support"
-            )
-        sound = triangles.df
-        for side in (["a", "b"], ["a", "c"], ["b", "c"]):
-            sound = lookup_join(sound, weak.df.toDF(*side), side, weak.rows, "left_anti")
-        triangles = triangles.succeeded_by(sound)
-        weak.discard()
+    spark, index = edges.sparkSession, TripleIndex(ties(edges))
+    triangles = materialize(index.triples().select("a", "b", "c"))
+    layout = Buckets(sizing.tasks_for(spark, 3 * triangles.rows), _LANE, ["third"])
+    # Only a tie between two hubs can lie in enough triangles to overload a bucket.
+    is_hub = F.col("contacts") > sizing.MAX_ROWS_PER_TASK // TILES_PER_TASK
+    hubs = [hub.id for hub in index.contacts.df.where(is_hub).collect()]
+    broken = BucketedLog(spark, layout)
+    with fixed_plans(spark, layout.count), temporary_settings(spark, READ_SETTINGS):
+        sides = layout.write(_sides(triangles.df, layout, hubs), scratch_path(spark))
+        triangles.discard()
+        sound = in_doubt = sides.df
+        while True:
+            weak = _weak_sides(in_doubt, sound if hubs else None, min_support)
+            latest = broken.append(_sides(weak, layout, hubs).distinct())
+            if not latest.rows:
+                break
+            if len(broken.parts) > _MAX_PASSES_APART:
+                broken.compact()
+            gone = broken.whole().df.hint("merge")
+            touched = sides.df.join(latest.df.hint("merge"), _LANE, "left_semi")
+            in_doubt = touched.join(gone, [*_LANE, "third"], "left_anti")
+            sound = sides.df.join(gone, [*_LANE, "third"], "left_anti")
+        per_lane = sound.groupBy(*_LANE).count()
+        return sides.succeeded_by(per_lane.groupBy(*_TIE).agg(F.sum("count").alias("support"))).df
+
+
+def _sides(triangles: DataFrame, layout: Buckets, hubs: list) -> DataFrame:
+    """Each triangle under each of its ties. Ties between hubs have many lanes, others lane 0."""
+    sides = (
+        triangles.toDF("a", "b", "c")
+        .selectExpr("stack(3, a, b, c, a, c, b, b, c, a) AS (one, other, third)")
+        .selectExpr("least(one, other) AS src", "greatest(one, other) AS dst", "third")
+    )
+    between_hubs = F.col("src").isin(hubs) & F.col("dst").isin(hubs)
+    drawn = 1 + F.pmod(F.xxhash64("third"), F.lit(layout.count))
+    return layout.partitioned(sides.withColumn("lane", between_hubs.cast("int") * drawn))
+
+
+def _weak_sides(in_doubt: DataFrame, with_hubs: DataFrame | None, min_support: int) -> DataFrame:
+    """The triangles on weak ties. Ties between hubs are counted over all their lanes."""
+    support = F.count("*").over(Window.partitionBy(*_LANE))
+    counted = in_doubt.where("lane < 1").withColumn("support", support)
+    weak = counted.where(F.col("support") < min_support).select(*_TIE, "third")
+    if with_hubs is None:
+        return weak
+    split = with_hubs.where("lane > 0")
+    thin = split.groupBy(*_TIE).count().where(F.col("count") < min_support)
+    return weak.union(split.join(F.broadcast(thin), _TIE).select(*_TIE, "third"))
 
 
 def label_communities(edges: DataFrame, iterations: int) -> DataFrame:

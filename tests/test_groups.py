@@ -5,7 +5,7 @@ import pytest
 
 from linkloom.operators import cohesion, components, cores
 from tests import brute_force
-from tests.comparing import by_id, rows
+from tests.comparing import SHUFFLED_ROWS, by_id, rows, stored_steps
 from tests.samples import odd_graph, sparse_graph
 
 
@@ -71,3 +71,21 @@ def test_labels_spread_only_over_mutual_follows(edges_of):
     graph = [*brute_force.undirected(friends), (1, 7), (20, 1), (21, 21)]
     expected = {account: (1 if account < 5 else 7, 3) for account in (1, 2, 3, 7, 8, 9)}
     assert by_id(cohesion.label_communities(edges_of(graph), 3)) == expected
+
+
+def test_the_passes_of_a_truss_shuffle_only_broken_triangles(spark, edges_of):
+    fans = [(centre, n) for centre in (98, 99) for n in range(200, 204)]
+    graph = list(combinations(range(24), 2)) + fans + [(n, n + 1) for n in range(200, 203)]
+    with stored_steps(spark) as steps:
+        assert rows(cohesion.truss(edges_of(graph))) == brute_force.truss(graph, 2)
+    *_, last_but_one, last, _ = steps[SHUFFLED_ROWS]
+    assert last_but_one + last < 30
+
+
+def test_a_tie_between_hubs_stays_or_goes_as_a_whole(edges_of, as_if_large, monkeypatch):
+    monkeypatch.setattr(cohesion, "_MAX_PASSES_APART", 1)
+    pages = [(hub, n) for hub in (1, 2, 3) for n in range(10, 25)]
+    graph = [(1, 2), (1, 3), (2, 3), *pages]
+    graph += [(4, 5), *((hub, n) for hub in (4, 5) for n in range(30, 45))]
+    graph += [(4, 1), (5, 1), (4, 2)]
+    assert rows(cohesion.truss(edges_of(graph))) == brute_force.truss(graph, 2)
