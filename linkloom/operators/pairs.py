@@ -73,7 +73,7 @@ def pair_separation(pairs: DataFrame, edges: DataFrame) -> DataFrame:
 
     The search runs from both ends, and twice moves whichever end has fewer edges to follow.
     """
-    graph = Neighborhoods(edges)
+    graph = RouteIndex(edges)
     apart = graph.with_degrees(without_loops(pairs))
     after_one = materialize(graph.step_closer(apart)).df
     first, second = graph.linked(apart.df), graph.linked(after_one, *GAP)

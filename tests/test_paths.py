@@ -153,3 +153,11 @@ def test_an_index_serves_hubs_and_much_asked_edges(edges_of, as_if_large):
         assert rows(graph.routes(graph.with_degrees(asked))) == [(1, 2, n) for n in between]
     often = edges_of([(1, 10)] * 50 + [(10, 1)] * 50 + [(11, 2), (2, 11)])
     assert rows(index.linked(often)) == [(1, 10)] * 50 + [(11, 2)]
+
+
+def test_separation_shuffles_the_lists_once(spark, long_chain):
+    asked = spark.range(5).selectExpr("0L AS src", "id AS dst")
+    with stored_steps(spark) as steps:
+        found = pairs.pair_separation(asked, long_chain)
+    assert by_id(found.drop("src")) == {0: 0, 1: 1, 2: 2, 3: 3, 4: None}
+    assert steps[SHUFFLED_ROWS].count(2 * 5000) == 1
