@@ -83,3 +83,11 @@ def test_text_ids_and_a_partial_start_across_blocks(spark, as_if_large):
     given = [("a7", 0.51), ("a7", 0.51), ("a9", None), ("", 3.0), ("stranger", 3.0), (None, 3.0)]
     ranks = pagerank.pagerank_step(edges, small_table(spark, given, "id string, rank double"))
     assert by_id(ranks) == pytest.approx({name: 0.01 for name, _ in graph} | {"a8": 0.51})
+
+
+def test_a_restart_from_saved_ranks_shuffles_arrays(spark, edges_of):
+    saved = pagerank.pagerank(edges_of(MESH), 6)
+    with stored_steps(spark) as steps:
+        ranks = by_id(pagerank.pagerank(edges_of(MESH), 2, start=saved))
+    assert ranks == pytest.approx(brute_force.pagerank(MESH, 8), rel=1e-9)
+    assert max(steps[SHUFFLED_ROWS]) < 10
