@@ -5,7 +5,7 @@ from linkloom.operators import pagerank
 from linkloom.operators.edges import CHAIN_SINK, chain_graph
 from linkloom.plans.rows import small_table
 from tests import brute_force
-from tests.comparing import SHUFFLED_ROWS, by_id, rows, stored_steps
+from tests.comparing import SCANNED_ROWS, SHUFFLED_ROWS, by_id, rows, stored_steps
 from tests.samples import TINY, odd_graph, sparse_graph
 
 MESH = [(n, (n * n + step) % 500) for n in range(450) for step in range(4)]
@@ -91,3 +91,12 @@ def test_a_restart_from_saved_ranks_shuffles_arrays(spark, edges_of):
         ranks = by_id(pagerank.pagerank(edges_of(MESH), 2, start=saved))
     assert ranks == pytest.approx(brute_force.pagerank(MESH, 8), rel=1e-9)
     assert max(steps[SHUFFLED_ROWS]) < 10
+
+
+def test_trust_is_not_stored_in_every_iteration(spark, edges_of, ids_of):
+    ring = [(n, (n + 1) % 50) for n in range(50)]
+    with stored_steps(spark) as steps:
+        trust = by_id(pagerank.personalized_pagerank(edges_of(ring), ids_of(0), 7, damping=0.5))
+    expected = {n: 0.5 ** (n + 1) if n < 7 else 0 for n in range(50)} | {7: 0.5**7}
+    assert trust == pytest.approx(expected)
+    assert sum(steps[SCANNED_ROWS]) < len(ring)
