@@ -291,12 +291,15 @@ def _with_part_counts(parts: DataFrame, frequent: DataFrame, bounds: Broadcast)
 
 
 def _look_up(wanted: pa.Table, known: pa.Table) -> pa.Table:
+    asked_by = wanted.select(["lang", "phrase", "count", "cut", "side"])
+    # Every lane of a range gets its counts, even a lane that no question falls into.
+    if not len(wanted):
+        return asked_by.append_column("part_count", pa.array([], pa.int64()))
     keys = wanted["key"].unique()
     acceptor = Phrases.parse(keys, np.ones(len(keys), np.int64))
     counts = Phrases.parse(known["key"].combine_chunks(), known["count"].to_numpy())
     found = _listed(Transducer.build(acceptor.sorted()).compose(Transducer.build(counts.sorted())))
     answers = found["count"].take(pc.index_in(wanted["key"], found["key"]))
-    asked_by = wanted.select(["lang", "phrase", "count", "cut", "side"])
     return asked_by.append_column("part_count", answers)
 
 

@@ -145,3 +145,11 @@ def test_the_query_equals_brute_force_and_its_statement(spark, warehouse):
     docs = [(doc["lang"], doc["text"]) for doc in stored(warehouse, "documents")]
     assert found and sorted((lang, *rest) for lang, _, *rest in found) == brute_force(docs)
     assert found == sql_rows(queries.TOP_PHRASES_SQL, warehouse)
+
+
+def test_a_lane_without_questions_gives_no_answers():
+    texts = dict.fromkeys(("key", "lang", "phrase", "side"), pa.string())
+    wanted = pa.schema(texts | {"count": pa.int64(), "cut": pa.int32()}).empty_table()
+    answers = collocations._look_up(wanted, pa.table({"key": ["a b"], "count": [2]}))
+    assert answers.column_names == ["lang", "phrase", "count", "cut", "side", "part_count"]
+    assert len(answers) == 0
