@@ -3,7 +3,7 @@ from itertools import product
 
 import pytest
 
-from linkloom.operators import pairs, paths, second_degree
+from linkloom.operators import pairs, paths, prediction, second_degree
 from linkloom.plans.joins import fan_out_join
 from linkloom.plans.rows import small_table
 from linkloom.session import temporary_settings
@@ -161,3 +161,12 @@ def test_separation_shuffles_the_lists_once(spark, long_chain):
         found = pairs.pair_separation(asked, long_chain)
     assert by_id(found.drop("src")) == {0: 0, 1: 1, 2: 2, 3: 3, 4: None}
     assert steps[SHUFFLED_ROWS].count(2 * 5000) == 1
+
+
+def test_the_examples_for_a_prediction_shuffle_the_lists_once(spark, edges_of, long_chain):
+    schema = "follower long, followee long, change_kind string"
+    events = small_table(spark, [(1, 3, "follow")], schema)
+    with stored_steps(spark) as steps:
+        found = prediction.follow_examples(edges_of("1,2 1,3 2,1"), long_chain, events)
+    assert rows(found) == [(1, 3, 1, 1, False, True), (2, 1, 0, 1, True, False)]
+    assert steps[SHUFFLED_ROWS].count(2 * 5000) == 1 and rows_shuffled(found) < 100
