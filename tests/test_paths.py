@@ -170,3 +170,10 @@ def test_the_examples_for_a_prediction_shuffle_the_lists_once(spark, edges_of, l
         found = prediction.follow_examples(edges_of("1,2 1,3 2,1"), long_chain, events)
     assert rows(found) == [(1, 3, 1, 1, False, True), (2, 1, 0, 1, True, False)]
     assert steps[SHUFFLED_ROWS].count(2 * 5000) == 1 and rows_shuffled(found) < 100
+
+
+def test_connections_shuffle_the_lists_once(spark, edges_of, long_chain):
+    with stored_steps(spark) as steps:
+        found = pairs.pair_connections(edges_of("1,2 1,3"), long_chain)
+    assert rows(found) == [(1, 2, True, False, 0, 0, 0.0, 1), (1, 3, False, False, 1, 0, 0.0, 1)]
+    assert steps[SHUFFLED_ROWS].count(2 * 5000) == 1
