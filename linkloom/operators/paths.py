@@ -20,7 +20,7 @@ from linkloom.plans.joins import fan_out_join, lookup_join
 from linkloom.plans.lineage import materialize
 from linkloom.plans.ordering import Ordered, top_places
 from linkloom.plans.rows import count_copies, expand_copies
-from linkloom.plans.sizing import Strategy, fits_broadcast, table_bytes
+from linkloom.plans.sizing import Strategy, fits_broadcast, sized_tasks, table_bytes
 
 # "inner" counts a path once per copy of its closing edge, "semi" once if there is any.
 Closing = Literal["inner", "semi"]
@@ -136,17 +136,19 @@ def bounds_for_path_budgets(edges: DataFrame, percents: Sequence[int]) -> DataFr
         .groupBy("id", F.greatest("id", "other").alias("level"))
         .agg(F.sum("incoming").alias("incoming"), F.sum("outgoing").alias("outgoing"))
     )
-    grown = Ordered.of(arrivals, ["id"], ["level"]).sum_before(
-        in_before=F.col("incoming"), out_before=F.col("outgoing")
-    )
     added = F.expr("(in_before + incoming) * (out_before + outgoing) - in_before * out_before")
-    per_level = grown.df.groupBy("level").agg(
-        F.sum("outgoing").alias("new_edges"), F.sum(added).alias("new_paths")
-    )
-    levels = materialize(per_level, paths=total("new_paths"))
-    below = Ordered.of(levels.df, [], ["level"]).sum_before(
-        edges=F.col("new_edges"), paths=F.col("new_paths")
-    )
+    # An edge has two ends, and each takes the room of two ordinary rows while it is grouped.
+    with sized_tasks(edges.sparkSession, 4 * edges.count()):
+        grown = Ordered.of(arrivals, ["id"], ["level"]).sum_before(
+            in_before=F.col("incoming"), out_before=F.col("outgoing")
+        )
+        per_level = grown.df.groupBy("level").agg(
+            F.sum("outgoing").alias("new_edges"), F.sum(added).alias("new_paths")
+        )
+        levels = materialize(per_level, paths=total("new_paths"))
+        below = Ordered.of(levels.df, [], ["level"]).sum_before(
+            edges=F.col("new_edges"), paths=F.col("new_paths")
+        )
     budgets = [
         F.struct(
             F.lit(percent).alias("budget_percent"),

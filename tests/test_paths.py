@@ -4,11 +4,20 @@ from itertools import product
 import pytest
 
 from linkloom.operators import pairs, paths, prediction, second_degree
+from linkloom.plans import sizing
 from linkloom.plans.joins import fan_out_join
 from linkloom.plans.rows import small_table
 from linkloom.session import temporary_settings
 from tests import brute_force
-from tests.comparing import SHUFFLED_ROWS, by_id, rows, rows_scanned, rows_shuffled, stored_steps
+from tests.comparing import (
+    SHUFFLE_TASKS,
+    SHUFFLED_ROWS,
+    by_id,
+    rows,
+    rows_scanned,
+    rows_shuffled,
+    stored_steps,
+)
 from tests.samples import odd_graph, sparse_graph
 
 # Two accounts that each lie on more two-hop paths than the graph has edges.
@@ -177,3 +186,11 @@ def test_connections_shuffle_the_lists_once(spark, edges_of, long_chain):
         found = pairs.pair_connections(edges_of("1,2 1,3"), long_chain)
     assert rows(found) == [(1, 2, True, False, 0, 0, 0.0, 1), (1, 3, False, False, 1, 0, 0.0, 1)]
     assert steps[SHUFFLED_ROWS].count(2 * 5000) == 1
+
+
+def test_the_tasks_that_try_all_bounds_grow_with_the_edges(spark, long_chain, monkeypatch):
+    monkeypatch.setattr(sizing, "MAX_ROWS_PER_TASK", 1000)
+    with stored_steps(spark) as steps:
+        found = paths.bounds_for_path_budgets(long_chain, [50])
+    assert rows(found) == [(50, 2499, 2501, 2500, 2499)]
+    assert min(steps[SHUFFLE_TASKS]) == 20
