@@ -216,7 +216,8 @@ def _ranks_after(
         raise ValueError("iterations must not be negative")
     store = materialize
     for done in range(iterations if matrix.vertex_count else 0):
-        if done and done % STEPS_PER_SNAPSHOT == 0:
+        # The first snapshot comes after one step, so that no loss reaches back to the start.
+        if done % STEPS_PER_SNAPSHOT == 1:
             stored = store(state)
             state, store = stored.df, stored.succeeded_by
         state = matrix.step(state, walk.advance)

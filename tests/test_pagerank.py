@@ -1,11 +1,15 @@
+from collections import Counter
+
+import numpy as np
 import pytest
 
 from linkloom.jobs.ranking import rank_chains
 from linkloom.operators import pagerank
 from linkloom.operators.edges import CHAIN_SINK, chain_graph
+from linkloom.operators.link_matrix import LinkMatrix
 from linkloom.plans.rows import small_table
 from tests import brute_force
-from tests.comparing import SCANNED_ROWS, SHUFFLED_ROWS, by_id, rows, stored_steps
+from tests.comparing import SCANNED_ROWS, SHUFFLED_ROWS, by_id, plan_nodes, rows, stored_steps
 from tests.samples import TINY, odd_graph, sparse_graph
 
 MESH = [(n, (n * n + step) % 500) for n in range(450) for step in range(4)]
@@ -100,3 +104,14 @@ def test_trust_is_not_stored_in_every_iteration(spark, edges_of, ids_of):
     expected = {n: 0.5 ** (n + 1) if n < 7 else 0 for n in range(50)} | {7: 0.5**7}
     assert trust == pytest.approx(expected)
     assert sum(steps[SCANNED_ROWS]) < len(ring)
+
+
+def test_an_iteration_is_one_shuffle_that_leaves_the_edges_in_place(edges_of, as_if_large):
+    def send_ones(own):
+        return {"to_followees": np.ones(len(own["id"]))}
+
+    graph = TINY + [(1, n) for n in range(100)]
+    with LinkMatrix(edges_of(graph)) as matrix:
+        summed = matrix.rows(matrix.step(None, send_ones), dict, "incoming")
+        assert [kind for kind, _ in plan_nodes(summed.select("*"))].count(SHUFFLED_ROWS[0]) == 1
+        assert Counter(by_id(summed)) == Counter(dst for _, dst in graph)
