@@ -2,35 +2,52 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkloom.functions.aggregates import total
-from linkloom.operators.edges import reverse_edges, simple_edges
-from linkloom.operators.graph import Graph
+from linkloom.operators.edges import without_loops
+from linkloom.operators.link_matrix import Columns, LinkMatrix
 from linkloom.plans.lineage import STEPS_PER_SNAPSHOT, materialize
 
+_SCORES = ("hub_score", "authority_score")
+
 
 def hubs_and_authorities(edges: DataFrame, iterations: int = 10) -> DataFrame:
     """Every vertex's ``hub_score`` and ``authority_score``, each of which sums to 1.
 
     Hub scores start equal. In an iteration, an authority score becomes the sum of the followers'
     hub scores, and then a hub score the sum of the followees' new authority scores. Repeats and
-    self-follows are ignored. Scaling commutes with both sums, so it is done only when scores are
-    stored, by a total that is taken while they are written.
+    self-follows are ignored. Scaling commutes with both sums, so it is done a step late, when the
+    total is known.
     """
     if iterations < 1:
         raise ValueError("iterations must be positive")
-    follows, steps, stored = materialize(simple_edges(edges)).df, 2 * iterations, []
-    with Graph(follows) as to_followees, Graph(reverse_edges(follows)) as to_followers:
-        scores = to_followees.vertices.withColumn("score", F.lit(1.0))
-        for step in range(1, steps + 1):
-            sent = (to_followees if step % 2 else to_followers).send(scores)
-            scores = sent.groupBy(F.col("dst").alias("id")).agg(F.sum("score").alias("score"))
-            if step % STEPS_PER_SNAPSHOT == 0 or step >= steps - 1:
-                snapshot = materialize(scores, total=total("score"))
-                scores = snapshot.df.withColumn("score", F.col("score") / snapshot.metrics["total"])
-                stored.append(scores)
-    authorities = stored[-2].toDF("id", "authority_score")
-    both = stored[-1].toDF("id", "hub_score").unionByName(authorities, allowMissingColumns=True)
-    return both.groupBy("id").agg(*(total(score).alias(score) for score in both.columns[1:]))
+    with LinkMatrix(without_loops(edges), repeats=False) as matrix:
+        state, store = matrix.step(None, _equal_hubs), materialize
+        for done in range(1, iterations):
+            state = matrix.step(matrix.step(state, _authorities), _hubs)
+            if done % STEPS_PER_SNAPSHOT == 0:
+                stored = store(state)
+                state, store = stored.df, stored.succeeded_by
+        state = matrix.step(state, lambda own: _authorities(own) | {"authority_score": _score(own)})
+        both = matrix.rows(state, lambda own: own | {"hub_score": _score(own)}, *_SCORES)
+        scores = store(both, **{score: total(score) for score in _SCORES})
+    return scores.df.withColumns({score: F.col(score) / scores.metrics[score] for score in _SCORES})
+
+
+def _equal_hubs(own: Columns) -> Columns:
+    return {"to_followees": np.ones(len(own["id"])), "total": len(own["id"])}
+
+
+def _authorities(own: Columns) -> Columns:
+    return {"to_followers": _score(own), "total": _score(own).sum()}
+
+
+def _hubs(own: Columns) -> Columns:
+    return {"to_followees": _score(own), "total": _score(own).sum()}
+
+
+def _score(own: Columns) -> np.ndarray:
+    return own["incoming"] / own["total"]

@@ -13,7 +13,7 @@ from linkloom.operators.hits import hubs_and_authorities
 from linkloom.operators.sharding import balanced_shards
 from linkloom.queries import groups
 from tests import brute_force
-from tests.comparing import by_id, rows, rows_scanned
+from tests.comparing import SHUFFLED_ROWS, by_id, rows, rows_scanned, stored_steps
 from tests.samples import odd_graph, stored_edges, write_table
 
 
@@ -104,3 +104,11 @@ def test_hidden_communities_become_shards_that_are_read_alone(spark, edges_of, t
         edges = read_shard(spark, f"{tmp_path}/out", shard)
         expected = sorted(edge for edge in brute_force.simple(graph) if found[edge[0]][0] == shard)
         assert rows_scanned(edges) == len(expected) and rows(edges) == expected
+
+
+def test_hub_and_authority_scores_travel_as_arrays(spark, edges_of):
+    ring = [(n, (n + step) % 256) for n in range(256) for step in (1, 1, 2)]
+    with stored_steps(spark) as steps:
+        scores = by_id(hubs_and_authorities(edges_of(ring), 6))
+    assert scores == dict.fromkeys(range(256), (1 / 256, 1 / 256))
+    assert max(steps[SHUFFLED_ROWS]) < 10
