@@ -19,6 +19,7 @@ from linkloom.operators.link_matrix import Columns, LinkMatrix, figure, kept_apa
 from linkloom.plans.lineage import STEPS_PER_SNAPSHOT, materialize
 from linkloom.plans.ordering import top_places, with_places
 from linkloom.plans.rows import small_table
+from linkloom.plans.sizing import sized_tasks
 
 # Ranks that agree to this many decimals are tied; finer differences depend on summation order.
 RANK_DECIMALS = 10
@@ -105,7 +106,9 @@ def dangling_mass(edges: DataFrame, ranks: DataFrame, sink_id: int | None = None
     """One row: the ``mass`` of rank on vertices that have no edge to anything but the sink."""
     real = edges if sink_id is None else edges.where(F.col("dst") != sink_id)
     followers = real.select(F.col("src").alias("id")).distinct()
-    return ranks.join(followers, "id", "left_anti").agg(total("rank").alias("mass"))
+    dead_ends = ranks.join(followers.hint("merge"), "id", "left_anti")
+    with sized_tasks(edges.sparkSession, real.count() + ranks.count()):
+        return materialize(dead_ends.agg(total("rank").alias("mass"))).df
 
 
 def top_ranks(ranks: DataFrame, limit: int) -> DataFrame:

@@ -7,9 +7,18 @@ from linkloom.jobs.ranking import rank_chains
 from linkloom.operators import pagerank
 from linkloom.operators.edges import CHAIN_SINK, chain_graph
 from linkloom.operators.link_matrix import LinkMatrix
+from linkloom.plans import sizing
 from linkloom.plans.rows import small_table
 from tests import brute_force
-from tests.comparing import SCANNED_ROWS, SHUFFLED_ROWS, by_id, plan_nodes, rows, stored_steps
+from tests.comparing import (
+    SCANNED_ROWS,
+    SHUFFLE_TASKS,
+    SHUFFLED_ROWS,
+    by_id,
+    plan_nodes,
+    rows,
+    stored_steps,
+)
 from tests.samples import TINY, odd_graph, sparse_graph
 
 MESH = [(n, (n * n + step) % 500) for n in range(450) for step in range(4)]
@@ -115,3 +124,11 @@ def test_an_iteration_is_one_shuffle_that_leaves_the_edges_in_place(edges_of, as
         summed = matrix.rows(matrix.step(None, send_ones), dict, "incoming")
         assert [kind for kind, _ in plan_nodes(summed.select("*"))].count(SHUFFLED_ROWS[0]) == 1
         assert Counter(by_id(summed)) == Counter(dst for _, dst in graph)
+
+
+def test_the_tasks_that_find_dead_ends_grow_with_the_edges(spark, edges_of, monkeypatch):
+    monkeypatch.setattr(sizing, "MAX_ROWS_PER_TASK", 100)
+    even = spark.range(500).selectExpr("id", "0.002D AS rank")
+    with stored_steps(spark) as steps:
+        assert rows(pagerank.dangling_mass(edges_of(MESH), even)) == [(pytest.approx(0.1),)]
+    assert max(steps[SHUFFLE_TASKS]) == (len(MESH) + 500) // 100
