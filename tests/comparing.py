@@ -20,7 +20,8 @@ BROADCAST_ROWS = ("BroadcastExchangeExec", "numOutputRows")
 SHUFFLED_ROWS = ("ShuffleExchangeExec", "shuffleRecordsWritten")
 SHUFFLE_TASKS = ("ShuffleExchangeExec", "numPartitions")
 SCANNED_ROWS = ("FileSourceScanExec", "numOutputRows")
-_MEASURED = (BROADCAST_ROWS, SHUFFLED_ROWS, SHUFFLE_TASKS, SCANNED_ROWS)
+SORTING_TASKS = ("ObjectHashAggregateExec", "numTasksFallBacked")
+_MEASURED = (BROADCAST_ROWS, SHUFFLED_ROWS, SHUFFLE_TASKS, SCANNED_ROWS, SORTING_TASKS)
 
 
 def rows(df: DataFrame) -> list[tuple]:

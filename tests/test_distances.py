@@ -10,7 +10,7 @@ from linkloom.plans import sizing
 from linkloom.plans.rows import small_table
 from linkloom.sources.readers import read_text_adjacency
 from tests import brute_force
-from tests.comparing import SHUFFLED_ROWS, by_id, rows, stored_steps
+from tests.comparing import SHUFFLED_ROWS, SORTING_TASKS, by_id, rows, stored_steps
 from tests.samples import LARGEST_ID, TINY, odd_graph, stored_edges
 
 CHAIN = [(n, n + 1) for n in range(1, 13)]
@@ -152,3 +152,10 @@ def test_the_hop_plot_does_not_pile_up_shuffle_files(spark, edges_of):
     while shuffle_files() - before and time.monotonic() < deadline:
         time.sleep(0.1)
     assert not shuffle_files() - before
+
+
+def test_the_hop_plot_merges_sketches_without_sorting_them(spark, edges_of):
+    ring = edges_of([(n, (n + 1) % 500) for n in range(500)])
+    with stored_steps(spark) as steps:
+        assert by_id(reach.estimate_hop_plot(ring, 2)) == {1: 1000, 2: 1500}
+    assert set(steps[SORTING_TASKS]) == {0}
