@@ -2,7 +2,8 @@
 
 Every account starts at its number of contacts and repeatedly drops to the h-index of its contacts'
 values, which converges to the core number (Montresor, De Pellegrini and Miorandi, 2013). The
-h-index is taken from counts per value, so a hub's contacts are never gathered.
+h-index is taken from counts per value, so a hub's contacts are never gathered. The ties stay in the
+blocks of a ``LinkMatrix``, and a pass shuffles only arrays of small numbers.
 
 A drop from p to c matters only to accounts with a value above c and up to p, and the drops that it
 causes stay within such ranges. So all accounts at other values are settled for good. They leave the
@@ -11,50 +12,57 @@ graph, and what they tell their contacts is kept as fixed counts.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import partial, reduce
 
-from pyspark.sql import Column, DataFrame, Row, Window
+import numpy as np
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from linkloom.operators.edges import both_ways, ties, without_loops
-from linkloom.operators.graph import Graph
-from linkloom.plans.joins import lookup_both_ends, lookup_join
-from linkloom.plans.lineage import Snapshot, materialize, repeat
-from linkloom.plans.rows import small_table
+from linkloom.operators.block import Block
+from linkloom.operators.edges import both_ways, without_loops
+from linkloom.operators.link_matrix import LinkMatrix, kept_apart
+from linkloom.operators.parcels import KEPT, Columns, Parcel, contents, split
+from linkloom.plans.lineage import STEPS_PER_SNAPSHOT, Snapshot, materialize
 
-# With up to this many possible values, every account keeps one counter for each of them.
+# An account with a value up to this gets a counter for each smaller one. Others sort.
 _MOST_COUNTERS = 32
-_PASSES_WITH_COUNTERS, _PASSES_WITH_SORT = 5, 3
 # The graph is rebuilt once no more than this share of its accounts is unsettled.
 _UNSETTLED_SHARE = 0.25
 
 
 def core_numbers(edges: DataFrame) -> DataFrame:
     """Each account's ``core``: the largest k such that it is in a set where all have k contacts."""
-    links = both_ways(materialize(ties(without_loops(edges)).select("src", "dst")).df)
-    values = materialize(links.groupBy("src").count().toDF("id", "core")).df
-    # Through a loop, each account passes its state on to itself.
-    links = links.select("src", "dst").union(values.select("id", "id"))
-    fixed = small_table(edges.sparkSession, [], "dst long, core long, contacts long")
-    settled, floor, ceiling = [], 1, None
+    links, values, fixed, settled = both_ways(without_loops(edges)), None, None, []
     while True:
-        with Graph(links) as graph:
-            unsettled = graph.vertex_count
-            while unsettled > _UNSETTLED_SHARE * graph.vertex_count:
-                state = _lower(graph, values, fixed, floor, ceiling)
-                values = state.df
-                # An h-index is at most the root of twice the ties, so there are few levels.
-                levels = values.groupBy("core").agg(F.max("previous"), F.count("*")).collect()
-                open_levels = _open_levels(levels)
-                unsettled, ceiling = sum(open_levels.values()), max(levels).core
-        values = values.select("id", "core")
-        if not unsettled:
-            return reduce(DataFrame.union, settled, values).select("id", F.col("core").cast("int"))
-        is_open = F.col("core").isin(*open_levels)
-        links, fixed = _without_settled(links, fixed, state, is_open)
+        with LinkMatrix(links, values, repeats=False) as matrix:
+            given = None if values is None else matrix.dealt(values).union(matrix.dealt(fixed))
+            state, open_levels = _lower(matrix, given)
+            schema = f"id {matrix.id_type}, core int"
+            listed = matrix.listed(kept_apart(state.df)[1], _values, schema)
+            values, is_open = materialize(listed).df, F.col("core").isin(open_levels)
+            if open_levels:
+                links, fixed = _without_settled(matrix, state, open_levels)
+        state.discard()
+        if not open_levels:
+            return reduce(DataFrame.union, settled, values)
         settled.append(values.where(~is_open))
         values = values.where(is_open)
-        floor, ceiling = min(core for core, was, _ in levels if core < was), max(open_levels)
+
+
+def _lower(matrix: LinkMatrix, given: DataFrame | None) -> tuple[Snapshot, list[int]]:
+    """The state once most accounts are settled, and the values of the others."""
+    state = materialize(matrix.advance(given, _first_pass))
+    while True:
+        advanced = state.df
+        for _ in range(STEPS_PER_SNAPSHOT):
+            advanced = matrix.advance(advanced, _next_pass)
+        state = state.succeeded_by(advanced)
+        values = contents(kept_apart(state.df)[1], "core long, previous long")
+        # An h-index is at most the root of twice the ties, so there are few levels.
+        levels = _open_levels(values.groupBy("core").agg(F.max("previous"), F.count("*")).collect())
+        if sum(levels.values()) <= _UNSETTLED_SHARE * matrix.vertex_count:
+            return state, list(levels)
 
 
 def _open_levels(levels: list[Row]) -> dict[int, int]:
@@ -67,62 +75,108 @@ def _open_levels(levels: list[Row]) -> dict[int, int]:
     return doubted
 
 
-def _lower(
-    graph: Graph, values: DataFrame, fixed: DataFrame, floor: int, ceiling: int | None
-) -> Snapshot:
-    """Each account's ``core`` a few passes on, and its ``previous`` one before the last of them."""
-    if ceiling is None or ceiling - floor > _MOST_COUNTERS:
-        return repeat(values, partial(_pass_by_sorting, graph, fixed), _PASSES_WITH_SORT)
-    step = partial(_pass_with_counters, graph, fixed, range(floor + 1, ceiling + 1))
-    return repeat(values, step, _PASSES_WITH_COUNTERS)
-
-
-def _pass_with_counters(
-    graph: Graph, fixed: DataFrame, levels: range, state: DataFrame
-) -> DataFrame:
-    """The ``counters`` hold the contacts that reach each level. With them, only drops travel."""
-    if "counters" in state.columns:
-        told = graph.send(state).where("src = dst OR core < previous")
-        amount = "if(src = dst, get(counters, {0}), -int(core < {1} AND previous >= {1}))"
-    else:
-        told, amount = _all_values(graph, fixed, state), "if(core >= {1}, contacts, 0)"
-    sums = ", ".join(f"sum({amount.format(*level)})" for level in enumerate(levels))
-    counters = F.expr(f"array({sums}) AS counters")
-    reached = "".join(f" + int(get(counters, {at}) >= {k})" for at, k in enumerate(levels))
-    counted = told.groupBy(F.col("dst").alias("id")).agg(_own_value(), counters)
-    return counted.selectExpr("*", f"{levels.start - 1}L{reached} AS core")
-
-
-def _pass_by_sorting(graph: Graph, fixed: DataFrame, state: DataFrame) -> DataFrame:
-    at_least = F.sum("contacts").over(Window.partitionBy("dst").orderBy(F.desc("core")))
-    return (
-        _all_values(graph, fixed, state)
-        .groupBy("dst", "core")
-        .agg(F.sum("contacts").alias("contacts"), _own_value())
-        .withColumn("supported", F.least("core", at_least))
-        .groupBy(F.col("dst").alias("id"))
-        .agg(F.max("supported").alias("core"), F.max("previous").alias("previous"))
-    )
-
-
-def _all_values(graph: Graph, fixed: DataFrame, state: DataFrame) -> DataFrame:
-    sent = graph.send(state.select("id", "core")).selectExpr("*", "bigint(src != dst) AS contacts")
-    return sent.unionByName(fixed, allowMissingColumns=True)
-
-
-def _own_value() -> Column:
-    return F.expr("max(if(src = dst, core, NULL)) AS previous")
+def _first_pass(block: Block) -> Iterator[Parcel]:
+    """A *tally* has three rows: an account, a value, and how many of its contacts have that."""
+    core, own = block.layout["out_degree"].astype(np.int64), block.own
+    fixed = np.empty((3, 0), np.int64)
+    if "core" in own:
+        core[block.places(own["id"])[0]] = own["core"]
+    if "listener" in own:
+        fixed = np.stack([block.places(own["listener"])[0], own["value"], own["contacts"]])
+    return _told(block, core, core, fixed)
+
+
+def _next_pass(block: Block) -> Iterator[Parcel]:
+    previous, fixed = block.own["core"], block.own["fixed"]
+    near, slot = block.edges("plain")
+    heard, copies = block.told("plain", "core").take(slot), block.layout.get("plain_copies", near)
+    tally = np.hstack([fixed, _heard_by_hubs(block)])
+    support = _support(previous, near, heard, copies) + _support(previous, *tally)
+    drops = support < previous
+    asked = np.flatnonzero(drops.take(near))
+    of_edges = np.stack([row[asked].astype(np.int64) for row in (near, heard, copies)])
+    tally = np.hstack([of_edges, tally[:, drops[tally[0]]]])
+    tally[1] = np.minimum(tally[1], previous[tally[0]])
+    core, is_low = previous.copy(), previous[tally[0]] <= _MOST_COUNTERS
+    for chosen, h_index in ((is_low, _index_by_counters), (~is_low, _index_by_sorting)):
+        if chosen.any():
+            account, value, contacts = tally[:, chosen]
+            accounts, account = np.unique(account, return_inverse=True)
+            core[accounts] = h_index(account, value, contacts)
+    return _told(block, core, previous, fixed)
+
+
+def _support(
+    core: np.ndarray, account: np.ndarray, value: np.ndarray, contacts: np.ndarray
+) -> np.ndarray:
+    return np.bincount(account, contacts * (value >= core.take(account)), len(core))
+
+
+def _index_by_counters(account: np.ndarray, value: np.ndarray, contacts: np.ndarray) -> np.ndarray:
+    accounts, levels = account.max() + 1, value.max() + 1
+    counters = np.bincount(value * accounts + account, contacts, levels * accounts)
+    at_least = counters.reshape(levels, accounts)[:0:-1].cumsum(axis=0)
+    return (at_least >= np.arange(levels - 1, 0, -1)[:, None]).sum(axis=0)
+
+
+def _index_by_sorting(account: np.ndarray, value: np.ndarray, contacts: np.ndarray) -> np.ndarray:
+    order = np.argsort(account * (value.max() + 1) - value)
+    account, value, contacts = account[order], value[order], contacts[order]
+    starts, running = np.flatnonzero(np.diff(account, prepend=-1)), contacts.cumsum()
+    at_least = running - (running - contacts)[starts][account]
+    return np.maximum.reduceat(np.minimum(value, at_least), starts)
+
+
+def _told(
+    block: Block, core: np.ndarray, previous: np.ndarray, fixed: np.ndarray
+) -> Iterator[Parcel]:
+    """Contacts get each account's value. A hub gets only the counts of the block's values."""
+    top = int(core.max())
+    core = core.astype(np.min_scalar_type(top))
+    yield KEPT, {"core": core, "previous": previous, "fixed": fixed}
+    yield from block.tell_slots("plain", "core", core)
+    near, slot = block.edges("hub")
+    if len(near):
+        keys, key = np.unique(slot.astype(np.int64) * (top + 1) + core[near], return_inverse=True)
+        counts = np.bincount(key, block.layout["hub_copies"]).astype(np.int64)
+        (slot, value), cuts = np.divmod(keys, top + 1), block.layout["hub_cuts"]
+        tally = {"next_hub": np.diff(slot, prepend=-1), "hub_value": value, "hub_contacts": counts}
+        yield from split(tally, np.searchsorted(slot, cuts))
+
+
+def _heard_by_hubs(block: Block) -> np.ndarray:
+    if "next_hub" not in block.own:
+        return np.empty((3, 0), np.int64)
+    hub = block.layout["hub_far"][block.own["next_hub"].cumsum() - 1]
+    return np.stack([hub, block.own["hub_value"], block.own["hub_contacts"]])
+
+
+def _values(block: Block) -> Iterator[Columns]:
+    yield {"id": block.ids, "core": block.own["core"]}
 
 
 def _without_settled(
-    links: DataFrame, fixed: DataFrame, state: Snapshot, is_open: Column
+    matrix: LinkMatrix, state: Snapshot, open_levels: list[int]
 ) -> tuple[DataFrame, DataFrame]:
     """The links among the unsettled accounts, and the counts of their settled contacts."""
-    marked = state.df.select("id", "core", is_open.alias("open"))
-    inward = materialize(lookup_both_ends(links, marked, state.rows).where("dst_open")).df
-    listeners = marked.where("open").selectExpr("id AS dst")
-    counts = lookup_join(fixed, listeners, "dst", state.rows, "left_semi").union(
-        inward.where("NOT src_open").selectExpr("dst", "src_core", "1L")
-    )
-    summed = counts.groupBy("dst", "core").agg(F.sum("contacts").alias("contacts"))
-    return inward.where("src_open").select("src", "dst"), materialize(summed).df
+
+    def announce(block: Block) -> Iterator[Parcel]:
+        yield block.number, {"fixed": block.own["fixed"]}
+        yield from block.announce(np.ones(len(block.ids), bool), core=block.own["core"])
+
+    def sort_out(block: Block) -> Iterator[Columns]:
+        fixed, is_open = block.own["fixed"], np.isin(block.own["core"], open_levels)
+        account, value, contacts = fixed[:, is_open[fixed[0]]]
+        yield {"src": block.ids[account], "value": value, "contacts": contacts}
+        for ends in block.announced("core"):
+            listens, speaks = (np.isin(ends[f"{end}_core"], open_levels) for end in ("src", "dst"))
+            live, quiet = np.flatnonzero(listens & speaks), np.flatnonzero(listens & ~speaks)
+            yield {"src": ends["src_id"][live], "dst": ends["dst_id"][live]}
+            one = np.ones(len(quiet), np.int64)
+            yield {"src": ends["src_id"][quiet], "value": ends["dst_core"][quiet], "contacts": one}
+
+    schema = f"src {matrix.id_type}, dst {matrix.id_type}, value long, contacts long"
+    announced = matrix.advance(kept_apart(state.df)[1], announce)
+    heard = materialize(matrix.listed(announced, sort_out, schema)).df
+    counts = heard.where("dst IS NULL").groupBy("src", "value").sum("contacts")
+    return heard.select("src", "dst").dropna(), counts.toDF("listener", "value", "contacts")

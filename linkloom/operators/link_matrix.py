@@ -1,4 +1,4 @@
-"""Summing one number per vertex along all edges, many times over.
+"""Passing numbers along all edges, many times over.
 
 A join and a grouped sum would shuffle an id and a row with every number in every iteration, though
 the ids never change. Here the vertices are cut into *blocks* of consecutive ids, and any two blocks
@@ -12,41 +12,34 @@ end of its edges, and exchanges one number per slot.
 
 from __future__ import annotations
 
-import sys
-from collections import Counter, defaultdict
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import ExitStack
 from functools import partial
-from itertools import batched, pairwise
-from typing import Any
 
 import numpy as np
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_type
 
 from linkloom.functions.aggregates import total
-from linkloom.plans.joins import TILES_PER_TASK
+from linkloom.operators.block import DIRECTIONS, KINDS, Block
+from linkloom.operators.parcels import (
+    KEPT,
+    PARCELS,
+    Columns,
+    Parcel,
+    arrow_fields,
+    as_table,
+    blocks_and_hubs,
+    packed,
+    split,
+    unpacked,
+)
 from linkloom.plans.lineage import FREE_SHUFFLE_FILES, materialize
-from linkloom.plans.sizing import tasks_for
 from linkloom.session import fixed_plans, temporary_settings
 
-# Executors need not have the library installed: the functions of a step travel with its tasks.
-cloudpickle.register_pickle_by_value(sys.modules[__package__])
-
-# Named arrays and single numbers, and such a set with the block that it is addressed to.
-Columns = dict[str, Any]
-Parcel = tuple[int, Columns]
 Update = Callable[[Columns], Columns]
 
-_PARCELS = "block int, sender int, figures map<string, double>, arrays binary"
-_KEPT = -1
-_KINDS = ("plain", "hub")
-_DRAWS_PER_BLOCK = 200
-_BATCHES_PER_DEAL = 100
-
 
 class LinkMatrix:
     """The edges in cached blocks. Use it in a ``with`` block, and store results inside that.
@@ -61,29 +54,29 @@ class LinkMatrix:
         links = edges.selectExpr("src AS near", "dst AS far", "1L AS copies")
         if extra_vertices is not None:
             links = links.union(extra_vertices.select("id", "id", F.lit(0)))
-        self._id_type = links.select(F.coalesce("near", "far")).schema[0].dataType
-        typed = {end: F.col(end).cast(self._id_type) for end in ("near", "far")}
+        self.id_type = links.select(F.coalesce("near", "far")).dtypes[0][1]
+        typed = {end: F.col(end).cast(self.id_type) for end in ("near", "far")}
         links = links.withColumns(typed).dropna()
-        self._bounds, hubs = _bounds_and_hubs(links)
-        self._blocks = len(self._bounds) + 1
+        blocks, hubs = blocks_and_hubs(links.select("near", "far"))
+        self._blocks = blocks
 
         held = links.withColumn("hub", F.lit(False))
         if hubs:
             of_hub = F.col("near").isin(hubs)
             turned = links.where(of_hub).groupBy("far", "near").sum("copies")
             held = held.where(~of_hub).union(turned.withColumn("hub", F.lit(True)))
-        slotted = self._exchanged(self._dealt(held), partial(_index_edges, self._bounds, repeats))
-        indexed = self._exchanged(slotted, partial(_index_vertices, self._blocks))
+        slotted = blocks.exchanged(self.dealt(held), partial(_index_edges, blocks.bounds, repeats))
+        indexed = blocks.exchanged(slotted, partial(_index_vertices, blocks.count))
         with temporary_settings(edges.sparkSession, FREE_SHUFFLE_FILES):
             stored = materialize(indexed, vertices=total(figure("vertices")))
         self.vertex_count = int(stored.metrics["vertices"])
-        self._layout = self._delivered(stored.df).sortWithinPartitions("block")
+        self._layout = blocks.delivered(stored.df).sortWithinPartitions("block")
         self._undo = ExitStack()
 
     def __enter__(self) -> LinkMatrix:
         spark = self._layout.sparkSession
         with ExitStack() as undo:
-            undo.enter_context(fixed_plans(spark, self._blocks))
+            undo.enter_context(fixed_plans(spark, self._blocks.count))
             undo.enter_context(temporary_settings(spark, FREE_SHUFFLE_FILES))
             undo.callback(self._layout.persist().unpersist)
             self._undo = undo.pop_all()
@@ -92,10 +85,14 @@ class LinkMatrix:
     def __exit__(self, *_: object) -> None:
         self._undo.close()
 
+    def dealt(self, rows: DataFrame) -> DataFrame:
+        """A state that holds each row without nulls in the block of the id in its first column."""
+        typed = rows.withColumn(rows.columns[0], rows[0].try_cast(self.id_type))
+        return self._blocks.dealt(typed.dropna())
+
     def load(self, values: DataFrame, default: float) -> DataFrame:
         """A state with the sum of each ``id``'s ``given`` values, and the ``total`` of all."""
-        typed = values.select(F.col("id").try_cast(self._id_type), F.col("given").cast("double"))
-        dealt = self._dealt(typed.toDF("near", "given").dropna())
+        dealt = self.dealt(values.selectExpr("id AS near", "double(given) AS given"))
         return self.step(dealt, partial(_aligned, default))
 
     def step(self, state: DataFrame | None, update: Update) -> DataFrame:
@@ -105,51 +102,48 @@ class LinkMatrix:
         An array that it returns as ``to_followees`` or ``to_followers`` is passed along the edges,
         and makes the next ``incoming``. A single number reaches all blocks, summed over them.
         """
-        blocks = self._blocks
+        blocks = self._blocks.count
 
-        def advance(block: int, layout: Columns, own: Columns) -> pa.Table:
-            return _packed(block, _dispatched(blocks, layout, update(own)))
+        def work(block: Block) -> Iterator[Parcel]:
+            return _dispatched(blocks, block.layout, update(_arrived(block.layout, block.own)))
 
-        return self._beside_layout(state, advance, _PARCELS)
+        return self.advance(state, work)
 
     def rows(self, state: DataFrame | None, update: Update, *names: str) -> DataFrame:
         """Every vertex's ``id``, and the arrays of these ``names`` that ``update`` returns."""
-        id_type = to_arrow_type(self._id_type)
 
-        def listed(block: int, layout: Columns, own: Columns) -> pa.Table:
-            columns = update(own)
-            return pa.table({"id": pa.array(own["id"], id_type)} | {n: columns[n] for n in names})
+        def work(block: Block) -> Iterator[Columns]:
+            yield update(_arrived(block.layout, block.own)) | {"id": block.ids}
 
-        fields = [f"id {self._id_type.simpleString()}", *(f"{name} double" for name in names)]
-        return self._beside_layout(state, listed, ", ".join(fields))
+        fields = [f"id {self.id_type}", *(f"{name} double" for name in names)]
+        return self.listed(state, work, ", ".join(fields))
+
+    def advance(
+        self, state: DataFrame | None, work: Callable[[Block], Iterable[Parcel]]
+    ) -> DataFrame:
+        """The next state, for ``work`` that chooses by itself what each block sends and keeps."""
+        return self._beside_layout(state, lambda block: packed(block.number, work(block)), PARCELS)
+
+    def listed(
+        self, state: DataFrame | None, work: Callable[[Block], Iterable[Columns]], schema: str
+    ) -> DataFrame:
+        """The rows that ``work`` makes of each block."""
+        fields = arrow_fields(schema)
+        return self._beside_layout(state, lambda block: as_table(work(block), fields), schema)
 
     def _beside_layout(
-        self, state: DataFrame | None, work: Callable[..., pa.Table], schema: str
+        self, state: DataFrame | None, work: Callable[[Block], pa.Table], schema: str
     ) -> DataFrame:
         def run(stored: pa.Table, parcels: pa.Table) -> pa.Table:
             if not len(stored):
                 return pa.table({})
-            block, layout = stored["block"][0].as_py(), _unpacked(stored)
-            return work(block, layout, _arrived(layout, _unpacked(parcels)))
+            return work(Block(stored["block"][0].as_py(), unpacked(stored), unpacked(parcels)))
 
         blocks = self._layout.groupBy("block")
         if state is None:
             return blocks.applyInArrow(lambda stored: run(stored, stored[:0]), schema)
-        return blocks.cogroup(self._delivered(state).groupBy("block")).applyInArrow(run, schema)
-
-    def _dealt(self, rows: DataFrame) -> DataFrame:
-        bounds = self._bounds
-        return rows.mapInArrow(lambda batches: _deal(bounds, batches), _PARCELS)
-
-    def _delivered(self, parcels: DataFrame) -> DataFrame:
-        return parcels.repartitionById(self._blocks, "block")
-
-    def _exchanged(self, parcels: DataFrame, work: Callable[..., Iterable[Parcel]]) -> DataFrame:
-        def run(received: pa.Table) -> pa.Table:
-            block = received["block"][0].as_py()
-            return _packed(block, work(block, _unpacked(received)))
-
-        return self._delivered(parcels).groupBy("block").applyInArrow(run, _PARCELS)
+        arrived = self._blocks.delivered(state).groupBy("block")
+        return blocks.cogroup(arrived).applyInArrow(run, schema)
 
 
 def figure(name: str) -> Column:
@@ -159,39 +153,12 @@ def figure(name: str) -> Column:
 
 def kept_apart(state: DataFrame) -> tuple[DataFrame, DataFrame]:
     """A state without the arrays that stay in their blocks, and those, to join a later state."""
-    return state.where(F.col("sender") != _KEPT), state.where(F.col("sender") == _KEPT)
-
-
-def _bounds_and_hubs(links: DataFrame) -> tuple[np.ndarray, list]:
-    """The first id of each block but the first, and the accounts that would overload theirs.
-
-    As in any range partitioning, they come from a few drawn rows. They affect only the balance.
-    """
-    rows = links.count()
-    blocks = tasks_for(links.sparkSession, 2 * rows)
-    if blocks == 1:
-        return np.empty(0, np.int64), []
-    drawn = links.sample(min(1.0, _DRAWS_PER_BLOCK * blocks / rows), seed=0).toArrow()
-    near, far = drawn["near"].to_numpy(), drawn["far"].to_numpy()
-    followers, follower, counts = np.unique(near, return_inverse=True, return_counts=True)
-    is_hub = counts * TILES_PER_TASK * blocks > len(drawn)
-    ends = np.sort(np.concatenate([np.where(is_hub[follower], far, near), np.unique(far)]))
-    return np.unique(ends[np.arange(1, blocks) * len(ends) // blocks]), followers[is_hub].tolist()
-
-
-def _deal(bounds: np.ndarray, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Address rows to the block of their ``near`` id."""
-    for group in batched(batches, _BATCHES_PER_DEAL):
-        table = pa.Table.from_batches(group)
-        order = np.argsort(table["near"].to_numpy())
-        columns = {name: table[name].to_numpy()[order] for name in table.column_names}
-        cuts = np.searchsorted(columns["near"], bounds)
-        yield from _packed(0, _split(columns, cuts)).to_batches()
+    return state.where(F.col("sender") != KEPT), state.where(F.col("sender") == KEPT)
 
 
 def _index_edges(bounds: np.ndarray, repeats: bool, block: int, held: Columns) -> Iterator[Parcel]:
     """Merge the copies among a block's edges, and tell the other blocks the ids of its slots."""
-    for kind, chosen in zip(_KINDS, (~held["hub"], held["hub"])):
+    for kind, chosen in zip(KINDS, (~held["hub"], held["hub"])):
         near_ids, near = np.unique(held["near"][chosen], return_inverse=True)
         far_ids, slot = np.unique(held["far"][chosen], return_inverse=True)
         _, first, edge = np.unique(near * len(far_ids) + slot, True, True)
@@ -204,15 +171,16 @@ def _index_edges(bounds: np.ndarray, repeats: bool, block: int, held: Columns) -
         if kind == "hub":
             there["edges"] = np.bincount(slot, copies)
         yield block, {f"{kind}_{name}": values for name, values in here.items()}
-        yield from _split({f"{kind}_{name}": values for name, values in there.items()}, cuts)
+        yield from split({f"{kind}_{name}": values for name, values in there.items()}, cuts)
 
 
 def _index_vertices(blocks: int, block: int, layout: Columns) -> Iterator[Parcel]:
     """List a block's vertices, and turn all ids into places in that list."""
     listed = {name: layout.pop(name) for name in list(layout) if name.endswith("_ids")}
-    ids = np.unique(np.concatenate(list(listed.values())))
-    places = {name: np.searchsorted(ids, some).astype(np.int32) for name, some in listed.items()}
-    for kind in _KINDS:
+    ids, place = np.unique(np.concatenate(list(listed.values())), return_inverse=True)
+    ends = np.cumsum([len(some) for some in listed.values()])
+    places = dict(zip(listed, np.split(place.astype(np.int32), ends)))
+    for kind in KINDS:
         if f"{kind}_near_ids" in places:
             layout[f"{kind}_near"] = places[f"{kind}_near_ids"][layout[f"{kind}_near"]]
         if f"{kind}_far_ids" in places:
@@ -237,68 +205,26 @@ def _aligned(default: float, own: Columns) -> Columns:
 
 def _dispatched(blocks: int, layout: Columns, columns: Columns) -> Iterator[Parcel]:
     """A near end's numbers leave as ``sums`` by slot; a far end's go to the slots as ``values``."""
-    for name, (near, far) in (("to_followees", _KINDS), ("to_followers", _KINDS[::-1])):
+    for name, (near, far) in DIRECTIONS.items():
         sent = columns.pop(name, None)
         if sent is not None and f"{near}_near" in layout:
             per_edge = sent[layout[f"{near}_near"]] * layout[f"{near}_copies"]
             sums = np.bincount(layout[f"{near}_slot"], per_edge)
-            yield from _split({f"{near}_sums": sums}, layout[f"{near}_cuts"])
+            yield from split({f"{near}_sums": sums}, layout[f"{near}_cuts"])
         if sent is not None and f"{far}_far" in layout:
             values = sent[layout[f"{far}_far"]]
-            yield from _split({f"{far}_values": values}, layout[f"{far}_far_cuts"])
+            yield from split({f"{far}_values": values}, layout[f"{far}_far_cuts"])
     if figures := {name: columns.pop(name) for name in list(columns) if np.isscalar(columns[name])}:
         yield from ((block, figures) for block in range(blocks))
-    yield _KEPT, columns
+    yield KEPT, columns
 
 
 def _arrived(layout: Columns, received: Columns) -> Columns:
     incoming = np.zeros(len(layout["id"]))
-    for kind in _KINDS:
+    for kind in KINDS:
         if (sums := received.pop(f"{kind}_sums", None)) is not None:
             incoming += np.bincount(layout[f"{kind}_far"], sums, len(incoming))
         if (values := received.pop(f"{kind}_values", None)) is not None:
             per_edge = values[layout[f"{kind}_slot"]] * layout[f"{kind}_copies"]
             incoming += np.bincount(layout[f"{kind}_near"], per_edge, len(incoming))
     return received | {"id": layout["id"], "out_degree": layout["out_degree"], "incoming": incoming}
-
-
-def _split(columns: Columns, cuts: np.ndarray) -> Iterator[Parcel]:
-    size = max(map(len, columns.values()))
-    for block, (start, end) in enumerate(pairwise([0, *cuts, size])):
-        if start < end:
-            yield block, {name: values[start:end] for name, values in columns.items()}
-
-
-def _packed(sender: int, parcels: Iterable[Parcel]) -> pa.Table:
-    """One row per parcel, with its arrays as a compressed Arrow stream."""
-    options, rows = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False), []
-    for block, columns in parcels:
-        figures = {name: float(value) for name, value in columns.items() if np.isscalar(value)}
-        lists = {
-            name: pa.ListArray.from_arrays([0, len(values)], pa.array(values))
-            for name, values in columns.items()
-            if name not in figures
-        }
-        stream = pa.BufferOutputStream()
-        if lists:
-            batch = pa.record_batch(lists)
-            with pa.ipc.new_stream(stream, batch.schema, options=options) as writer:
-                writer.write_batch(batch)
-        address = (sender, _KEPT) if block == _KEPT else (block, sender)
-        rows.append((*address, list(figures.items()), stream.getvalue().to_pybytes()))
-    types = (pa.int32(), pa.int32(), pa.map_(pa.string(), pa.float64()), pa.binary())
-    fields = [pa.array([row[at] for row in rows], kind) for at, kind in enumerate(types)]
-    return pa.table(fields, names=["block", "sender", "figures", "arrays"])
-
-
-def _unpacked(parcels: pa.Table) -> Columns:
-    """Arrays of one name are joined in the order of their senders, and numbers are added up."""
-    pieces, figures = defaultdict(list), Counter()
-    options = pa.ipc.IpcReadOptions(use_threads=False)
-    for row in sorted(parcels.to_pylist(), key=lambda row: row["sender"]):
-        figures.update(dict(row["figures"]))
-        if row["arrays"]:
-            batch = pa.ipc.open_stream(row["arrays"], options=options).read_next_batch()
-            for name, column in zip(batch.column_names, batch.columns):
-                pieces[name].append(column.values.to_numpy(zero_copy_only=False))
-    return {name: np.concatenate(some) for name, some in pieces.items()} | dict(figures)

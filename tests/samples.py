@@ -17,6 +17,9 @@ from linkloom.sources.warehouse import SCHEMAS
 TINY = [(1, 2), (2, 3), (3, 1), (2, 1), (3, 4), (4, 5), (5, 3), (5, 6), (7, 1)]
 TINY_TEXT = "".join(f"{src},{dst}\n" for src, dst in TINY)
 
+# Forty accounts in a ring, each following the next twenty.
+WIDE_RING = [(n, (n + step) % 40) for n in range(40) for step in range(1, 21)]
+
 SMALLEST_ID, LARGEST_ID = -(2**63), 2**63 - 1
 START = datetime(2025, 3, 3, tzinfo=UTC)
 
