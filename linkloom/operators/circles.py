@@ -1,15 +1,47 @@
-"""The separate social circles among each account's contacts."""
+"""The separate social circles among each account's contacts.
+
+Accounts are ranked by their number of contacts, and each lists those of a higher rank. Whoever has
+the lists of all its contacts sees every tie among them once, and can tell its circles inside its
+own block (Epasto, Lattanzi and Paes Leme, 2017).
+
+The contacts of a hub are never gathered in one place. Each becomes a numbered *seat*, a triangle
+links two seats of each hub in it, and the circles of all hubs are the components of that graph.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from dataclasses import dataclass
+
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from linkloom.operators.block import Block
 from linkloom.operators.components import weak_components
-from linkloom.operators.edges import ties, without_loops
+from linkloom.operators.edges import both_ways, with_one_id_type, without_loops
+from linkloom.operators.floods import flood, hops_in
+from linkloom.operators.link_matrix import LinkMatrix
+from linkloom.operators.parcels import Blocks, Columns, Parcel, blocks_and_hubs, split
+from linkloom.operators.short_lists import (
+    Lists,
+    coded,
+    distinct_rows,
+    firsts,
+    grouped,
+    look_up,
+    portions,
+    received,
+    spans,
+)
 from linkloom.operators.triples import TripleIndex
 from linkloom.plans.joins import lookup_join
-from linkloom.plans.lineage import materialize
+from linkloom.plans.lineage import FREE_SHUFFLE_FILES, materialize
+from linkloom.plans.rows import small_table
+from linkloom.session import temporary_settings
+
+# The seats within so many links of a hub's busiest one are merged before components are sought.
+_MERGED_HOPS = 7
 
 
 def contact_circles(edges: DataFrame) -> DataFrame:
@@ -17,21 +49,166 @@ def contact_circles(edges: DataFrame) -> DataFrame:
 
     Two contacts share a circle if ties among the account's contacts alone lead from one to the
     other. Directions, repeats and self-follows are ignored.
+    """
+    spark, links = edges.sparkSession, both_ways(with_one_id_type(without_loops(edges)))
+    links, kind = links.select("src", "dst"), links.dtypes[0][1]
+    blocks, hubs = blocks_and_hubs(links)
+    of_hub, to_hub = F.col("src").isin(hubs), F.col("dst").isin(hubs)
+    # There are only a few hubs for each block, so every task can know the ties among them.
+    among = links.where(of_hub & to_hub).where("src < dst").distinct().sort("src").toArrow()
+    src, dst = (column.to_numpy() for column in among.columns)
+    finder = _Finder(blocks, np.array(hubs, src.dtype), grouped(src, dst))
+    sized = blocks.exchanged(blocks.dealt(links.where(~of_hub)), finder.tell_sizes)
+    circle = f"id {kind}, contact {kind}, circle_id {kind}, circle_size long"
+    listed = blocks.exchanged(sized, finder.send_lists)
+    with temporary_settings(spark, FREE_SHUFFLE_FILES):
+        found = materialize(blocks.opened(listed, finder.find, f"{circle}, src long, dst long")).df
+    circles = found.where("src IS NULL").drop("src", "dst")
+    if not hubs:
+        return circles
+
+    numbered = zip(src.tolist(), dst.tolist(), *finder.mutual_seats(src, dst))
+    tied = small_table(spark, numbered, f"src {kind}, dst {kind}, forth long, back long")
+    seats = found.selectExpr("id", "contact", "src AS seat").dropna()
+    seats = seats.union(tied.selectExpr("stack(2, src, dst, forth, dst, src, back)"))
+    seat_links = found.select("src", "dst").dropna()
+    if len(among) > 2:
+        triples = TripleIndex(tied).triples()
+        seat_links = seat_links.union(triples.selectExpr("stack(3, ab, ac, ba, bc, ca, cb)"))
+    return circles.union(_circles_of_hubs(seats, seat_links, len(hubs)))
+
+
+@dataclass(frozen=True)
+class _Finder:
+    """The three steps of a block. Hubs rank above all other accounts, in the order of their ids."""
+
+    blocks: Blocks
+    hubs: np.ndarray
+    hub_lists: tuple[np.ndarray, ...]
+
+    def tell_sizes(self, block: int, own: Columns) -> Iterator[Parcel]:
+        """Tell the blocks of each account's contacts how many it has, and its place here."""
+        order = distinct_rows(own["src"], own["dst"])
+        ids, sizes, contact = grouped(own["src"][order], own["dst"][order])
+        yield block, {"id": ids, "size": sizes, "contact": contact}
+        keys = np.sort(self.blocks.of(contact) * len(ids) + np.repeat(np.arange(len(ids)), sizes))
+        reader, place = np.divmod(keys[firsts(keys)], len(ids))
+        told = {"told_size": sizes[place], "told_place": place}
+        for target, part in split(told, reader.searchsorted(range(1, self.blocks.count))):
+            yield target, part | {"told_id": ids[part["told_place"]]}
+
+    def send_lists(self, block: int, own: Columns) -> Iterator[Parcel]:
+        if "id" not in own:
+            return
+        account, contact = np.repeat(own["id"], own["size"]), own["contact"]
+        place, higher = look_up(self.hubs, contact)
+        plain = np.flatnonzero(~higher)
+        if len(plain):
+            others, other = np.unique(contact[plain], return_inverse=True)
+            told = np.searchsorted(own["told_id"], others)[other]
+            lead = own["told_size"][told] - np.repeat(own["size"], own["size"])[plain]
+            higher[plain] = (lead > 0) | (lead == 0) & (contact[plain] > account[plain])
+            place[plain] = own["told_place"][told]
+        kept = {name: own[name] for name in ("id", "size", "contact")}
+        yield block, kept | {"higher": higher, "higher_place": place[higher]}
+        lists = Lists(*grouped(account[higher], contact[higher]))
+        yield from lists.sent(account[plain], contact[plain], self.blocks)
+
+    def find(self, block: int, own: Columns) -> Iterator[Columns]:
+        """The circles of a block's accounts, their seats at hubs, and links between seats."""
+        if "id" not in own:
+            return
+        ids, contact, higher = own["id"], own["contact"], own["higher"]
+        account = np.repeat(np.arange(len(ids)), own["size"])
+        hub, is_hub = look_up(self.hubs, contact)
+        home, place = np.where(is_hub, self.blocks.count, self.blocks.of(contact)), hub.copy()
+        place[higher] = own["higher_place"]
+        seat = self._seat(hub, block, account)
+        yield {"id": contact[is_hub], "contact": ids[account[is_hub]], "src": seat[is_hub]}
+
+        lists = Lists(*map(np.concatenate, zip(received(own, ids), self.hub_lists)))
+        starts, sizes = lists.find(contact)
+        known, code, member = coded(contact, lists.members)
+        keys = account * len(known) + code
+        for part in portions(account, sizes + 1):
+            lower, entry = spans(starts[part], sizes[part])
+            upper, tied = look_up(keys[part], account[part][lower] * len(known) + member[entry])
+            lower, upper = lower[tied], upper[tied]
+            root = _smallest_linked(part.stop - part.start, lower, upper)
+            circle = {"circle_id": contact[part][root], "circle_size": np.bincount(root)[root]}
+            yield {"id": ids[account[part]], "contact": contact[part]} | circle
+            # Of the corners of a triangle, only the lowest in rank tells the hubs.
+            lowest = higher[part][lower]
+            corners = lower[lowest] + part.start, upper[lowest] + part.start
+            for one, other in (corners, corners[::-1]):
+                one, other = one[is_hub[one]], other[is_hub[one]]
+                yield {"src": seat[one], "dst": self._seat(hub[one], home[other], place[other])}
 
-    Each end of each tie becomes a numbered *seat*, and each triangle links the two seats at every
-    one of its corners (Epasto, Lattanzi and Paes Leme, 2017). The circles of all accounts are then
-    the components of one graph, so the contacts of a hub are never gathered in one place.
+    def mutual_seats(self, src: np.ndarray, dst: np.ndarray) -> list[list[int]]:
+        """For ties between hubs, the seat of ``dst`` at ``src`` and that of ``src`` at ``dst``."""
+        ends = np.searchsorted(self.hubs, src), np.searchsorted(self.hubs, dst)
+        return [self._seat(a, self.blocks.count, b).tolist() for a, b in (ends, ends[::-1])]
+
+    def _seat(self, hub: np.ndarray, block: np.ndarray | int, place: np.ndarray) -> np.ndarray:
+        """A contact is known by its block and its place there. Hubs count as one more block."""
+        return (place * (self.blocks.count + 1) + block) * len(self.hubs) + hub
+
+
+def _smallest_linked(size: int, one: np.ndarray, other: np.ndarray) -> np.ndarray:
+    """For each number below ``size``, the smallest one that the given links connect it with."""
+    root = np.arange(size)
+    while len(one):
+        np.minimum.at(root, np.maximum(one, other), np.minimum(one, other))
+        while not np.array_equal(root, above := root[root]):
+            root = above
+        apart = root[one] != root[other]
+        one, other = root[one[apart]], root[other[apart]]
+    return root
+
+
+def _circles_of_hubs(seats: DataFrame, links: DataFrame, hubs: int) -> DataFrame:
+    merged, between = _merge_near_busiest(links, hubs)
+    components = materialize(weak_components(between).selectExpr("id AS name", "component_id"))
+    named = seats.join(merged, "seat", "left").withColumn("name", F.coalesce("name", "seat"))
+    named = materialize(named.drop("seat")).df
+    parts = named.groupBy("name").agg(F.min("contact").alias("least"), F.count("*").alias("size"))
+    parts = parts.join(components.df, "name", "left")
+    parts = materialize(parts.withColumn("component_id", F.coalesce("component_id", "name")))
+    circles = parts.df.groupBy("component_id").agg(
+        F.min("least").alias("circle_id"), F.sum("size").alias("circle_size")
+    )
+    by_name = lookup_join(parts.df.drop("least", "size"), circles, "component_id", parts.rows)
+    seated = lookup_join(named, by_name.drop("component_id"), "name", parts.rows)
+    return seated.select("id", "contact", "circle_id", "circle_size")
+
+
+def _merge_near_busiest(links: DataFrame, hubs: int) -> tuple[DataFrame, DataFrame]:
+    """The seats that get a common ``name``, and the links that remain under such names.
+
+    Most contacts of a hub are in one circle, which a short search finds at little cost.
     """
-    number = F.monotonically_increasing_id() * 2
-    numbered = ties(without_loops(edges)).select("src", "dst", number.alias("forth"))
-    index = TripleIndex(numbered.withColumn("back", F.col("forth") + 1))
-    links = index.triples().selectExpr("stack(3, ab, ac, ba, bc, ca, cb) AS (src, dst)")
-    components = weak_components(links).toDF("seat", "component", "circle_size")
-
-    ends = "stack(2, forth, src, dst, back, dst, src) AS (seat, id, contact)"
-    seated = materialize(index.ties.df.selectExpr(ends).join(components, "seat", "left")).df
-    in_company = seated.where("component IS NOT NULL")
-    names = materialize(in_company.groupBy("component").agg(F.min("contact").alias("circle_id")))
-    named = lookup_join(in_company, names.df, "component", names.rows)
-    alone = seated.where("component IS NULL").selectExpr("id", "contact", "contact", "1L")
-    return named.select("id", "contact", "circle_id", "circle_size").union(alone)
+
+    def names(block: Block) -> np.ndarray:
+        return np.where(hops_in(block)[:, 0] >= 0, -1 - block.ids % hubs, block.ids)
+
+    def renamed(block: Block) -> Iterator[Columns]:
+        name = names(block)
+        yield {"seat": block.ids[name < 0], "name": name[name < 0]}
+
+    def announce(block: Block) -> Iterator[Parcel]:
+        hops = hops_in(block)[:, 0]
+        return block.announce((hops < 0) | (hops == _MERGED_HOPS), name=names(block))
+
+    def remaining(block: Block) -> Iterator[Columns]:
+        for ends in block.announced("name"):
+            once = ends["src_name"] < ends["dst_name"]
+            yield {"src": ends["src_name"][once], "dst": ends["dst_name"][once]}
+
+    counted = links.groupBy("dst").count().groupBy(F.col("dst") % hubs)
+    busiest = counted.agg(F.max(F.struct("count", "dst")).alias("best"))
+    with LinkMatrix(both_ways(links), repeats=False) as matrix:
+        seeds = busiest.selectExpr("best.dst AS id", "0 AS lane", "0 AS hops")
+        state = flood(matrix, seeds, max_hops=_MERGED_HOPS)
+        merged = materialize(matrix.listed(state.df, renamed, "seat long, name long")).df
+        between = matrix.listed(matrix.advance(state.df, announce), remaining, "src long, dst long")
+        return merged, state.succeeded_by(between).df

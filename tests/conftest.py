@@ -87,3 +87,9 @@ def as_if_large(spark, monkeypatch) -> Iterator[None]:
     monkeypatch.setattr(sizing, "MAX_ROWS_PER_TASK", 40)
     with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         yield
+
+
+@pytest.fixture
+def in_few_blocks(as_if_large, monkeypatch) -> None:
+    """Like ``as_if_large``, with so few tasks that only the busiest accounts count as hubs."""
+    monkeypatch.setattr(sizing, "MAX_ROWS_PER_TASK", 200)
