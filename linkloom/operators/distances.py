@@ -5,17 +5,23 @@ A source is 0 hops from itself if it is a vertex of the graph, and reaches nothi
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from linkloom.operators.block import DIRECTIONS, Block
 from linkloom.operators.degrees import follower_counts
 from linkloom.operators.edge_index import EdgeIndex
+from linkloom.operators.floods import flood, hops_in, in_lanes
 from linkloom.operators.graph import Graph
+from linkloom.operators.link_matrix import LinkMatrix
+from linkloom.operators.parcels import Columns
 from linkloom.operators.search import spread
 from linkloom.plans.joins import lookup_both_ends, lookup_join
-from linkloom.plans.lineage import materialize
+from linkloom.plans.lineage import Snapshot, materialize
+
+_LANDMARKS_AT_ONCE = 32
 
 
 def relax_distances(edges: DataFrame, distances: DataFrame) -> DataFrame:
@@ -156,17 +162,29 @@ def landmark_estimates(pairs: DataFrame, edges: DataFrame, landmarks: DataFrame)
     """Each row of ``pairs`` with the shortest detour through a landmark, an upper distance bound.
 
     ``upper_bound`` is the detour's length and ``landmark_id`` the smallest landmark that gives it.
-    The distance table grows with the number of landmarks, so keep to a few dozen.
+    A few dozen landmarks are searched at once, so the time grows with their number beyond that.
     """
-    with Graph(edges, two_way=True) as graph:
-        seeds = in_both_directions(_own_lane(graph.vertices_among(landmarks)))
-        reached = spread(graph.index, seeds, ["source_id"])
-    to_landmark = reached.df.where("backward").selectExpr("id AS src", "source_id", "dist AS there")
-    onward = reached.df.where("NOT backward").selectExpr("id AS dst", "source_id", "dist AS onward")
-    halves = lookup_join(pairs.select("src", "dst").distinct(), to_landmark, "src", reached.rows)
-    detours = lookup_join(halves, onward, ["dst", "source_id"], reached.rows)
-    best = F.expr("min(struct(there + onward AS upper_bound, source_id AS landmark_id)) AS best")
-    bounds = materialize(detours.groupBy("src", "dst").agg(best).select("src", "dst", "best.*"))
+    asked = materialize(pairs.select("src", "dst").distinct()).df
+    with LinkMatrix(edges, repeats=False) as matrix:
+        batches = in_lanes(matrix, landmarks, _LANDMARKS_AT_ONCE)
+        tables = [(batch, _hops_both_ways(matrix, seeds, len(batch))) for batch, seeds in batches]
+    kind = matrix.id_type
+    unknown = "bigint(NULL) AS upper_bound", f"cast(NULL AS {kind}) AS landmark_id"
+    detours = asked.limit(0).selectExpr("src", "dst", *unknown)
+    lengths = "zip_with(to_followers, to_followees, (a, b) -> if(a < 0 OR b < 0, NULL, a + b))"
+    for batch, hops in tables:
+        both = asked
+        for end, direction in (("src", "to_followers"), ("dst", "to_followees")):
+            half = hops.df.select(F.col("id").alias(end), direction)
+            both = lookup_join(both, half, end, hops.rows, widest_value=16 + 4 * len(batch))
+        shortest = F.array_min("lengths")
+        landmark = F.get(F.lit(batch), F.array_position("lengths", shortest).cast("int") - 1)
+        measured = both.withColumn("lengths", F.expr(lengths))
+        detours = detours.union(measured.select("src", "dst", shortest, landmark.cast(kind)))
+    if len(tables) > 1:
+        best = F.min(F.struct("upper_bound", "landmark_id")).alias("best")
+        detours = detours.dropna().groupBy("src", "dst").agg(best).select("src", "dst", "best.*")
+    bounds = materialize(detours)
     return lookup_join(pairs, bounds.df, ["src", "dst"], bounds.rows, "left")
 
 
@@ -193,6 +211,17 @@ def in_both_directions(seeds: DataFrame) -> DataFrame:
     return seeds.withColumn("backward", F.explode(F.lit([False, True])))
 
 
+def _hops_both_ways(matrix: LinkMatrix, seeds: DataFrame, lanes: int) -> Snapshot:
+    """Per vertex and direction, an array with its hops from each seed; negative without a route."""
+
+    def listed(block: Block) -> Iterator[Columns]:
+        yield {"id": block.ids} | {name: hops_in(block, name) for name in DIRECTIONS}
+
+    state = flood(matrix, seeds, lanes, list(DIRECTIONS))
+    schema = f"id {matrix.id_type}, to_followees array<int>, to_followers array<int>"
+    return state.succeeded_by(matrix.listed(state.df, listed, schema))
+
+
 def _at_zero(sources: DataFrame) -> DataFrame:
     return sources.withColumn("dist", F.lit(0))
 
