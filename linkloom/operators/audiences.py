@@ -5,14 +5,25 @@ from __future__ import annotations
 from collections.abc import Iterator, Sequence
 from itertools import accumulate, islice
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from linkloom.operators.degrees import degrees, follower_counts
-from linkloom.operators.edges import simple_edges
-from linkloom.plans.joins import fan_out_join, lookup_both_ends, lookup_join
-from linkloom.plans.lineage import materialize
-from linkloom.plans.ordering import Ordered
+from linkloom.functions.aggregates import total
+from linkloom.operators.degrees import follower_counts
+from linkloom.operators.edges import simple_edges, with_one_id_type, without_loops
+from linkloom.operators.parcels import Blocks, Columns, Parcel, blocks_and_hubs
+from linkloom.operators.short_lists import (
+    Lists,
+    coded,
+    distinct_rows,
+    grouped,
+    look_up,
+    portions,
+    spans,
+)
+from linkloom.plans.joins import fan_out_join, lookup_join
+from linkloom.plans.lineage import Snapshot, materialize
 from linkloom.plans.rows import small_table
 
 COVER_SCHEMA = "place int, id long, followers long, newly_reached long, total_reached long"
@@ -28,6 +39,9 @@ def similar_audiences(edges: DataFrame, min_overlap: float, min_common: int) ->
     one order, with the choosiest followers first. The first follower that a similar pair shares has
     all other shared ones behind it, so only the front of each audience is joined. Followers of very
     many accounts stand at the back, and count only when the candidates are verified.
+
+    Audiences are ordered and compared as lists in blocks of accounts. The few *giants* whose
+    audience would overload a block are compared with all accounts of a fitting size by a join.
     """
     if not 0 < min_overlap <= 1 or min_common < 1:
         raise ValueError("min_overlap must lie in (0, 1], and min_common must be positive")
@@ -36,36 +50,31 @@ def similar_audiences(edges: DataFrame, min_overlap: float, min_common: int) ->
         share = min_overlap / (1 + min_overlap) - _ROUNDING_SLACK
         return common >= F.greatest(sizes * share, F.lit(min_common))
 
-    follows = materialize(simple_edges(edges))
-    sizes = materialize(degrees(follows.df))
-    sized = lookup_both_ends(follows.df, sizes.df, sizes.rows).selectExpr(
-        "src AS fan", "dst AS id", "dst_in_degree AS size", "src_out_degree AS followees"
-    )
-    ordered = Ordered.of(sized.where(F.col("size") >= min_common), ["id"], ["followees", "fan"])
-    placed = ordered.sum_before(ahead=F.lit(1)).df.where("followees > 1")
-    members = materialize(placed.selectExpr("fan", "id", "size", "size - ahead AS rest"))
+    follows = with_one_id_type(without_loops(edges)).toDF("fan", "id")
+    blocks, giants = blocks_and_hubs(follows.select("id", "fan"))
+    ordered = _in_order(follows.where(~F.col("id").isin(giants)), blocks, min_common)
+    members = materialize(ordered)
 
     size, rest = F.col("size"), F.col("rest")
     as_smaller = members.df.where(enough(rest, 2 * size))
     as_larger = members.df.where(enough(rest, (1 + min_overlap) * size))
     as_larger = as_larger.toDF("fan", "other", "other_size", "other_rest")
-    pair = ["id", "size", "other", "other_size"]
     candidates = materialize(
         fan_out_join(as_smaller, as_larger, "fan", members.rows, members.rows)
         .where("size < other_size OR size = other_size AND id < other")
         .where(enough(F.least("rest", "other_rest"), size + F.col("other_size")))
-        .select(*pair)
-        .distinct()
+        .selectExpr("id", "other", "size + other_size AS both")
+        .distinct(),
+        entries=total("both"),
     )
-    fans = members.df.select("fan", "id")
-    walked = fan_out_join(candidates.df, fans, "id", candidates.rows, members.rows)
-    shared = lookup_join(walked, fans.toDF("fan", "other"), ["fan", "other"], members.rows)
-    counted = shared.groupBy(*pair).count().where(F.col("count") >= min_common)
-    measured = counted.selectExpr(
+    counted = _count_shared(candidates, members.df, min_common)
+    if giants:
+        counted = counted.unionByName(_shared_with_giants(follows, giants, min_overlap))
+    measured = counted.where(F.col("count") >= min_common).selectExpr(
         "least(id, other) AS src",
         "greatest(id, other) AS dst",
         "count AS common_followers",
-        "count / (size + other_size - count) AS overlap",
+        "count / (both - count) AS overlap",
     )
     return measured.where(F.col("overlap") >= min_overlap)
 
@@ -92,6 +101,91 @@ def audience_cover(edges: DataFrame, limit: int) -> DataFrame:
     return small_table(edges.sparkSession, rows, COVER_SCHEMA)
 
 
+def _in_order(follows: DataFrame, blocks: Blocks, min_size: int) -> DataFrame:
+    """Each ``fan`` of several accounts, with the ``size`` of the audience and its ``rest``."""
+    by_fan, eager = blocks_and_hubs(follows)
+
+    def count_followees(block: int, own: Columns) -> Iterator[Parcel]:
+        order = distinct_rows(own["fan"], own["id"])
+        fans, counts, ids = grouped(own["fan"][order], own["id"][order])
+        fan, followees = np.repeat(fans, counts), np.repeat(counts, counts)
+        return blocks.addressed({"id": ids, "fan": fan, "followees": followees})
+
+    def order_fans(block: int, own: Columns) -> Iterator[Columns]:
+        kept = distinct_rows(own["id"], own["fan"])
+        ids, sizes, fan = grouped(own["id"][kept], own["fan"][kept])
+        account = np.repeat(np.arange(len(ids)), sizes)
+        counts, count = np.unique(own["followees"][kept], return_inverse=True)
+        place = np.empty(len(fan), np.int64)
+        place[np.argsort(account * len(counts) + count, kind="stable")] = np.arange(len(fan))
+        rest, size = sizes.cumsum()[account] - place, sizes[account]
+        used = (counts[count] > 1) & (size >= min_size)
+        yield {"fan": fan[used], "id": ids[account[used]], "size": size[used], "rest": rest[used]}
+
+    # Fans that would overload their block are not counted. They stand behind all others.
+    is_eager, kind = F.col("fan").isin(eager), follows.dtypes[0][1]
+    counted = by_fan.exchanged(by_fan.dealt(follows.where(~is_eager)), count_followees)
+    if eager:
+        last = F.lit(np.iinfo(np.int64).max).alias("followees")
+        counted = counted.union(blocks.dealt(follows.where(is_eager).select("id", "fan", last)))
+    return blocks.opened(counted, order_fans, f"fan {kind}, id {kind}, size long, rest long")
+
+
+def _count_shared(candidates: Snapshot, members: DataFrame, least: int) -> DataFrame:
+    """The candidates whose ``count`` of shared followers is at least ``least``."""
+    rows = members.select("id", "id").union(candidates.df.select("other", "id"))
+    blocks, _ = blocks_and_hubs(rows.toDF("near", "far"), candidates.metrics["entries"] / 2)
+
+    def send_smaller(block: int, own: Columns) -> Iterator[Parcel]:
+        order = distinct_rows(own["account"], own["fan"])
+        audiences = grouped(own["account"][order], own["fan"][order])
+        yield block, dict(zip(("account", "size", "fan"), audiences))
+        if "id" in own:
+            yield from blocks.addressed({name: own[name] for name in ("other", "id", "both")})
+            yield from Lists(*audiences).sent(own["id"], own["other"], blocks)
+
+    def compare(block: int, own: Columns) -> Iterator[Columns]:
+        if "id" not in own:
+            return
+        order = np.argsort(own["other"])
+        pairs = {name: own[name][order] for name in ("id", "other", "both")}
+        known, fan, member = coded(own["fan"], own["members"])
+        keys = np.repeat(np.arange(len(own["size"])), own["size"]) * len(known) + fan
+        larger = np.searchsorted(own["account"], pairs["other"]) * len(known)
+        starts, sizes = Lists(own["owners"], own["sizes"], member).find(pairs["id"])
+        for part in portions(order, sizes):
+            pair, entry = spans(starts[part], sizes[part])
+            shared = look_up(keys, larger[part][pair] + member[entry])[1]
+            count = np.bincount(pair[shared], minlength=part.stop - part.start)
+            found = {name: values[part] for name, values in pairs.items()} | {"count": count}
+            yield {name: values[count >= least] for name, values in found.items()}
+
+    kind, lists = members.dtypes[0][1], blocks.dealt(members.selectExpr("id AS account", "fan"))
+    sent = blocks.exchanged(lists.union(blocks.dealt(candidates.df)), send_smaller)
+    return blocks.opened(sent, compare, f"id {kind}, other {kind}, both long, count long")
+
+
+def _shared_with_giants(follows: DataFrame, giants: list, min_overlap: float) -> DataFrame:
+    """The ``count`` of followers that each giant shares with each account that is large enough."""
+    is_giant = F.col("id").isin(giants)
+    of_giants = materialize(follows.where(is_giant).distinct())
+    smallest = of_giants.df.groupBy("id").count().agg(F.min("count")).first()[0]
+    others = follows.where(~is_giant)
+    large = others.groupBy("id").count().where(F.col("count") >= int(min_overlap * smallest))
+    large = materialize(large.select("id"))
+    of_large = materialize(lookup_join(others, large.df, "id", large.rows, "left_semi").distinct())
+    compared, rows = of_giants.df.unionByName(of_large.df), of_giants.rows + of_large.rows
+    counted = (
+        fan_out_join(compared, of_giants.df.toDF("fan", "other"), "fan", rows, of_giants.rows)
+        .where(~is_giant | (F.col("id") < F.col("other")))
+        .groupBy("id", "other")
+        .count()
+    )
+    sizes = materialize(compared.groupBy("id").count()).df
+    sized = counted.join(sizes.toDF("id", "size"), "id").join(sizes.toDF("other", "its"), "other")
+    return sized.selectExpr("id", "other", "size + its AS both", "count")
+
+
 def _picks(edges: DataFrame, leaders: Sequence[Row]) -> Iterator[tuple[int, int]]:
     """Greedy choices among a shortlist, with their gains, while no other account can beat them.
 
