@@ -2,41 +2,83 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from functools import partial
+
+import numpy as np
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from linkloom.functions.aggregates import peak, total
+from linkloom.functions.aggregates import total
+from linkloom.operators.block import Block
 from linkloom.operators.edges import without_loops
-from linkloom.operators.graph import Graph
-from linkloom.operators.search import spread
-from linkloom.plans.lineage import combine, materialize
+from linkloom.operators.floods import in_lanes, seeded
+from linkloom.operators.link_matrix import LinkMatrix, figure, kept_apart
+from linkloom.operators.parcels import KEPT, Columns, Parcel
+from linkloom.plans.lineage import STEPS_PER_SNAPSHOT, Snapshot, materialize
+
+_SOURCES_AT_ONCE = 8
 
 
 def source_betweenness(edges: DataFrame, sources: DataFrame) -> DataFrame:
     """Every vertex's unscaled ``betweenness``, summed over ``sources`` and all their targets.
 
-    This is the method of Brandes (2001), for all sources at once. A forward search counts the
+    This is the method of Brandes (2001), for several sources at once. A forward search counts the
     shortest ``routes`` to each vertex. A sweep back from the farthest level then adds up
-    ``beyond``: the sum of 1 / routes over all shortest continuations from a vertex. Repeats and
-    self-follows are ignored.
+    ``beyond``: the sum of 1 / routes over all shortest continuations from a vertex. Either way, an
+    edge carries one number per source. Repeats and self-follows are ignored.
     """
-    with Graph(without_loops(edges), two_way=True) as graph:
-        seeds = graph.vertices_among(sources).selectExpr(
-            "id", "id AS source_id", "false AS backward", "0 AS dist", "1.0D AS routes"
-        )
-        reached = spread(graph.index, seeds, ["source_id"], [F.sum("routes").alias("routes")]).df
-        depth = reached.agg(peak("dist")).first()[0]
-
-        def level(dist: int) -> DataFrame:
-            return reached.where(F.col("dist") == dist).select("source_id", "id", "routes")
-
-        swept = [materialize(level(depth).withColumn("beyond", F.lit(0.0)))]
-        for dist in range(depth - 1, 0, -1):
-            returned = (
-                graph.send(swept[-1].df.withColumn("backward", F.lit(True)))
-                .groupBy("source_id", F.col("dst").alias("id"))
-                .agg(F.expr("sum(1 / routes + coalesce(beyond, 0)) AS beyond"))
-            )
-            swept.append(materialize(level(dist).join(returned, ["source_id", "id"], "left")))
-    shares = combine(swept).df.unionByName(graph.vertices, allowMissingColumns=True)
-    return shares.groupBy("id").agg(total(F.col("routes") * F.col("beyond")).alias("betweenness"))
+    with LinkMatrix(without_loops(edges), repeats=False) as matrix:
+        sums, store = None, materialize
+        for batch, seeds in in_lanes(matrix, sources, _SOURCES_AT_ONCE):
+            levels = _levels(matrix, seeds, len(batch))
+            for dist in range(len(levels) - 2, 0, -1):
+                level = kept_apart(levels[dist].df)[1]
+                arrived = level if sums is None else sums.union(level)
+                sums = matrix.advance(arrived, partial(_sweep_back, len(batch), dist))
+                if dist % STEPS_PER_SNAPSHOT == 1:
+                    stored = store(sums)
+                    sums, store = stored.df, stored.succeeded_by
+            for level in levels:
+                level.discard()
+        return store(matrix.listed(sums, _listed, f"id {matrix.id_type}, betweenness double")).df
+
+
+def _levels(matrix: LinkMatrix, seeds: DataFrame, lanes: int) -> list[Snapshot]:
+    """The state after each hop, up to the first one that reaches nothing new."""
+    levels, state = [], matrix.dealt(seeds)
+    while not levels or levels[-1].metrics["moved"]:
+        advanced = matrix.advance(state, partial(_count_routes, lanes))
+        levels.append(materialize(advanced, moved=total(figure("moved"))))
+        state = kept_apart(levels[-1].df)[0]
+    return levels
+
+
+def _count_routes(lanes: int, block: Block) -> Iterator[Parcel]:
+    routes = (seeded(block, lanes) > 0).astype(float)
+    seen = block.own.get("seen", np.zeros((len(routes), (lanes + 7) // 8), np.uint8))
+    block.take_in("to_followees", routes, np.add)
+    routes[_by_lane(seen, lanes)] = 0
+    is_new = routes > 0
+    new = np.packbits(is_new, axis=1)
+    yield KEPT, {"level": new, "routes": routes[is_new]}
+    yield block.number, {"seen": seen | new, "moved": np.count_nonzero(new)}
+    yield from block.pass_on("to_followees", routes, np.add)
+
+
+def _sweep_back(lanes: int, dist: int, block: Block) -> Iterator[Parcel]:
+    level, routes = _by_lane(block.own["level"], lanes), block.own["routes"]
+    beyond = block.take_in("to_followers", np.zeros(level.shape), np.add)[level]
+    shares = np.bincount(np.nonzero(level)[0], routes * beyond, len(level))
+    yield block.number, {"betweenness": block.own.get("betweenness", 0.0) + shares}
+    if dist > 1:
+        returned = np.zeros(level.shape)
+        returned[level] = 1 / routes + beyond
+        yield from block.pass_on("to_followers", returned, np.add)
+
+
+def _by_lane(bits: np.ndarray, lanes: int) -> np.ndarray:
+    return np.unpackbits(bits, axis=1, count=lanes).view(bool)
+
+
+def _listed(block: Block) -> Iterator[Columns]:
+    yield {"id": block.ids, "betweenness": block.own.get("betweenness", np.zeros(len(block.ids)))}
