@@ -2,16 +2,21 @@
 
 from __future__ import annotations
 
-from functools import reduce
+from collections.abc import Iterator
+from functools import partial, reduce
 
+import numpy as np
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from linkloom.functions.hashing import shuffled_id
+from linkloom.operators.block import DIRECTIONS, Block
 from linkloom.operators.degrees import degrees
-from linkloom.operators.distances import in_both_directions
-from linkloom.operators.edges import both_ways, simple_edges, vertices, without_loops
+from linkloom.operators.edges import both_ways, simple_edges, without_loops
+from linkloom.operators.floods import until_still
 from linkloom.operators.graph import Graph
+from linkloom.operators.link_matrix import LinkMatrix
+from linkloom.operators.parcels import Columns, Parcel
 from linkloom.operators.search import spread
 from linkloom.plans.joins import lookup_both_ends, lookup_join
 from linkloom.plans.lineage import Snapshot, materialize
@@ -54,36 +59,28 @@ def weak_components(edges: DataFrame) -> DataFrame:
 def strong_components(edges: DataFrame) -> DataFrame:
     """Every vertex's ``component_id`` and ``component_size``, where members reach each other.
 
-    Each pass spreads the smallest hashed id forwards and backwards. A vertex that gets the same
-    label both ways is in that label's component. An edge whose ends differ in either label lies in
-    no component and is dropped. The first pass starts from the busiest vertex alone, since in a
-    social graph that finds the giant component with two plain searches.
+    Each pass spreads the largest of random labels forwards and backwards. A vertex that gets the
+    same label both ways is in that label's component. An edge whose ends differ in either label
+    lies in no component and is dropped. The first pass starts from the busiest vertex alone, since
+    in a social graph that finds the giant component with two plain searches.
     """
-    found = [vertices(edges).withColumn("label", F.lit(None).cast("long"))]
-    remaining = _without_dead_ends(materialize(simple_edges(edges)).df)
+    with LinkMatrix(edges, repeats=False) as matrix:
+        first = _label_both_ways(matrix, matrix.dealt(_busiest(matrix)))
+    found, remaining = [], _without_dead_ends(first.select("src", "dst").dropna())
     while remaining.rows:
-        with Graph(remaining.df, two_way=True) as graph:
-            starts = graph.degrees
-            if len(found) == 1:
-                starts = starts.orderBy(F.desc("out_degree"), "id").limit(1)
-            seeds = in_both_directions(starts.select("id", shuffled_id("id").alias("dist")))
-            reached = spread(graph.index, seeds, step=0)
-        labels = reached.succeeded_by(
-            reached.df.unionByName(graph.vertices, allowMissingColumns=True)
-            .groupBy("id")
-            .agg(
-                F.expr("min(dist) FILTER (WHERE NOT backward) AS above"),
-                F.expr("min(dist) FILTER (WHERE backward) AS below"),
-            )
-        )
-        found.append(labels.df.where("above = below").selectExpr("id", "above AS label"))
-        undecided = lookup_both_ends(remaining.df, labels.df, labels.rows).where(
-            "src_above <=> dst_above AND src_below <=> dst_below"
-            " AND (src_above = src_below) IS NOT TRUE"
-        )
-        remaining = _without_dead_ends(remaining.succeeded_by(undecided.select("src", "dst")).df)
-    label = F.coalesce(F.max("label"), shuffled_id("id")).alias("label")
-    return _describe_groups(reduce(DataFrame.union, found).groupBy("id").agg(label), ["label"])
+        with LinkMatrix(remaining.df) as matrix:
+            later = _label_both_ways(matrix, None)
+        found.append(later.where("label != 0").selectExpr("id", "label", f"{len(found)} AS turn"))
+        remaining.discard()
+        remaining = _without_dead_ends(later.select("src", "dst").dropna())
+
+    giant, others = (first.where(f"label = {label}").select("id") for label in (1, 0))
+    name, size = giant.agg(F.min("id"), F.count("*")).first()
+    described = others.selectExpr("id", "id AS component_id", "1L AS component_size")
+    if found:
+        small = materialize(_describe_groups(reduce(DataFrame.union, found), ["turn", "label"])).df
+        described = described.join(small, "id", "left_anti").unionByName(small)
+    return described.union(giant.select("id", F.lit(name).cast(matrix.id_type), F.lit(size)))
 
 
 def approximate_diameter(edges: DataFrame) -> DataFrame:
@@ -117,6 +114,58 @@ def _farthest(graph: Graph, source: int) -> tuple[int, Row]:
     return reached.rows, farthest
 
 
+def _busiest(matrix: LinkMatrix) -> DataFrame:
+    """As ``start``, the vertex through which most two-hop paths run."""
+    counted = matrix.step(None, lambda own: {"to_followees": np.ones(len(own["id"]))})
+    sizes, paths = matrix.rows(counted, dict, "incoming", "out_degree"), "incoming * out_degree"
+    return sizes.orderBy(F.expr(paths).desc(), "id").limit(1).selectExpr("id AS start")
+
+
+def _label_both_ways(matrix: LinkMatrix, start: DataFrame | None) -> DataFrame:
+    """Each ``id`` with its ``label``, 0 if undecided, and the undecided edges as further rows.
+
+    The ``start`` spreads the label 1. Without one, every vertex spreads a label of its own.
+    """
+
+    def hand_on(hop: int, block: Block) -> Iterator[Parcel]:
+        for direction in DIRECTIONS:
+            if hop:
+                before = block.own[direction]
+                labels = block.take_in(direction, before.copy(), np.maximum)
+            else:
+                before, labels = 0, _first_labels(block, from_all)[:, None]
+            grown = labels * (labels > before)
+            yield block.number, {direction: labels, "moved": np.count_nonzero(grown)}
+            yield from block.pass_on(direction, grown, np.maximum)
+
+    def announce(block: Block) -> Iterator[Parcel]:
+        above, below = (block.own[direction][:, 0] for direction in DIRECTIONS)
+        return block.announce((above != below) | (above == 0), above=above, below=below)
+
+    def listed(block: Block) -> Iterator[Columns]:
+        label = block.own["above"].astype(np.int64) * ~block.own["chosen"]
+        yield {"id": block.ids, "label": label}
+        for ends in block.announced("above", "below"):
+            same = {name: ends[f"src_{name}"] == ends[f"dst_{name}"] for name in ("above", "below")}
+            kept = same["above"] & same["below"] & (ends["src_id"] != ends["dst_id"])
+            yield {"src": ends["src_id"][kept], "dst": ends["dst_id"][kept]}
+
+    from_all, kind = start is None, matrix.id_type
+    state = until_still(matrix, start, hand_on)
+    schema = f"id {kind}, label long, src {kind}, dst {kind}"
+    return state.succeeded_by(matrix.listed(matrix.advance(state.df, announce), listed, schema)).df
+
+
+def _first_labels(block: Block, for_all: bool) -> np.ndarray:
+    if not for_all:
+        return np.isin(block.ids, block.own.get("start", [])).astype(np.uint8)
+    # Each step is one-to-one and keeps 0 in its place, so all labels differ and none is 0.
+    labels = np.arange(1, len(block.ids) + 1, dtype=np.uint64) + np.uint64(block.number << 32)
+    for factor in (0xBF58476D1CE4E5B9, 0x94D049BB133111EB):
+        labels = (labels ^ (labels >> np.uint64(30))) * np.uint64(factor)
+    return labels
+
+
 def _without_dead_ends(edges: DataFrame) -> Snapshot:
     """Drop the vertices that lack followers or followees; they cannot lie on a cycle."""
     passable = materialize(degrees(edges).where("in_degree > 0 AND out_degree > 0").select("id"))
