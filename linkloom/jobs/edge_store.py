@@ -35,7 +35,8 @@ class EdgeStore:
 
     def load(self, edges: DataFrame) -> None:
         """Store the first crawl. Once a store has one, this does nothing."""
-        distinct = edges.select("src", "dst").distinct()
+        # The table is stored in this order, so one shuffle serves to sort and to merge copies.
+        distinct = edges.select("src", "dst").repartitionByRange("src", "dst").distinct()
         undated = {"event_time": F.lit(None), "event_id": F.lit(None), "following": F.lit(True)}
         self.table.replace("first-crawl", distinct.withColumns(undated))
 

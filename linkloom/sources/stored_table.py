@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from linkloom.plans.bloom import BloomFilter
 from linkloom.plans.joins import lookup_join
 from linkloom.plans.lineage import Snapshot, materialize
 from linkloom.plans.pruning import WRITE_SETTINGS, listed_keys
@@ -143,10 +144,13 @@ class StoredTable:
         return self._newest(rows) if len(commits) > 1 else rows
 
     def _overlay(self, base: DataFrame, upserts: DataFrame) -> DataFrame:
-        """The newest rows. While the upserts' keys can be broadcast, no other row is shuffled."""
+        """The newest rows. Hardly any row is shuffled whose key the upserts do not have."""
         touched = upserts.select(*self._key)
-        if not fits_broadcast(self._spark, table_bytes(touched, touched.count())):
-            return self._newest(base.unionByName(upserts))
+        rows = touched.count()
+        if not fits_broadcast(self._spark, table_bytes(touched, rows)):
+            marked = BloomFilter(touched, rows).mark(base, "_maybe")
+            doubted, sure = (marked.where(c).drop("_maybe") for c in ("_maybe", "NOT _maybe"))
+            return sure.unionByName(self._newest(doubted.unionByName(upserts)))
         untouched = base.join(F.broadcast(touched), self._key, "left_anti")
         if self._newest_by:
             upserts = upserts.unionByName(base.join(F.broadcast(touched), self._key, "left_semi"))
