@@ -5,16 +5,37 @@ through it than the graph has edges; listing those would cost its followers time
 So accounts are grouped into *circles* by the set of hubs that they follow. The lists of a circle's
 hubs are merged once for all its members, and the list of its largest hub is only looked up. An
 account lists just its other paths, and looks each of their ends up in its circle.
+
+Most accounts follow no hub and meet only short lists. Their paths are never shuffled: a block of
+such accounts fetches the lists of their followees, and counts the ends where it stands.
 """
 
 from __future__ import annotations
 
+import math
+from collections.abc import Iterator
+from functools import partial
+
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from linkloom.functions.aggregates import peak, total
 from linkloom.operators.degrees import degrees
-from linkloom.operators.edges import reverse_edges, simple_edges
+from linkloom.operators.edges import reverse_edges, simple_edges, with_one_id_type
+from linkloom.operators.parcels import Blocks, Columns, Parcel, blocks_and_hubs
+from linkloom.operators.short_lists import (
+    Lists,
+    coded,
+    distinct_rows,
+    firsts,
+    grouped,
+    look_up,
+    portions,
+    received,
+    spans,
+)
+from linkloom.plans import sizing
 from linkloom.plans.joins import fan_out_join, lookup_join
 from linkloom.plans.lineage import Snapshot, materialize
 from linkloom.plans.ordering import Ordered
@@ -22,6 +43,8 @@ from linkloom.plans.rows import expand_copies
 
 _CIRCLE = ["circle", "hub"]
 _BYTES_PER_HUB = 48
+# So many entries of a list take the room of one ordinary row.
+_ENTRIES_PER_ROW = 2
 
 
 def recommend_follows(edges: DataFrame, limit: int) -> DataFrame:
@@ -30,7 +53,7 @@ def recommend_follows(edges: DataFrame, limit: int) -> DataFrame:
     ``routes`` is the number of those followees; ties go to the smaller id.
     """
     hops = _TwoHops(edges)
-    candidates = hops.ends_without_hub()
+    candidates = hops.ends_without_hub(limit)
     if hops.has_hubs:
         with_hub = hops.ends_with_hub(hops.best_of_circle(limit))
         routes = F.col("routes") + F.col("hub_routes")
@@ -63,19 +86,36 @@ class _TwoHops:
     """The accounts ``dst`` within two hops of each ``src``."""
 
     def __init__(self, edges: DataFrame) -> None:
-        self._edges = materialize(simple_edges(edges))
+        self._edges = materialize(simple_edges(with_one_id_type(edges)))
         is_hub = F.col("in_degree").cast("double") * F.col("out_degree") > self._edges.rows
-        self.degrees = materialize(degrees(self._edges.df), hubs=F.count_if(is_hub))
+        self._is_long = is_hub | (F.col("out_degree") > math.isqrt(sizing.MAX_ROWS_PER_TASK))
+        self.degrees = materialize(
+            degrees(self._edges.df),
+            hubs=F.count_if(is_hub),
+            long=F.count_if(self._is_long),
+            short_paths=total(F.when(~self._is_long, F.col("in_degree") * F.col("out_degree"))),
+        )
         self.has_hubs = self.degrees.metrics["hubs"] > 0
         if self.has_hubs:
             self._form_circles(self.degrees.df.where(is_hub).select("id", "out_degree"))
 
-    def ends_without_hub(self) -> DataFrame:
-        """``routes`` and ``followed`` for all ends of the accounts that follow no hub."""
-        own = self._edges.df
+    def ends_without_hub(self, best: int | None = None) -> DataFrame:
+        """``routes`` and ``followed`` for all ends of the accounts that follow no hub.
+
+        If only the ``best`` few new ends of each account are wanted, others may be left out.
+        """
+        edges, counts = self._edges.df, self.degrees.metrics
+        if not counts["long"]:
+            return _ends_in_blocks(edges, None, counts["short_paths"], best)
+        long = self.degrees.df.where(self._is_long).selectExpr("id AS src")
+        fans = lookup_join(edges, long.toDF("dst"), "dst", counts["long"], "left_semi")
+        busy = materialize(fans.select("src").union(long).distinct())
+        short = lookup_join(edges, long, "src", counts["long"], "left_anti")
+        calm = _ends_in_blocks(short, busy.df, counts["short_paths"], best)
         if self.has_hubs:
-            own = lookup_join(own, self.members.df, "src", self.members.rows, "left_anti")
-        return _tally(["src", "dst"], self._second_hop(own), own)
+            busy = materialize(busy.df.join(self.members.df, "src", "left_anti"))
+        own = materialize(lookup_join(edges, busy.df, "src", busy.rows, "left_semi"))
+        return calm.unionByName(_tally(["src", "dst"], self._second_hop(own.df, own.rows), own.df))
 
     def ends_with_hub(self, also: DataFrame) -> DataFrame:
         """The same for the ``members`` of circles, but for ends that only their hubs lead to.
@@ -137,9 +177,67 @@ class _TwoHops:
         hubs = self._hubs.toDF(end, "hub_degree")
         return lookup_join(rows, hubs, end, self.degrees.metrics["hubs"], how)
 
-    def _second_hop(self, first: DataFrame) -> DataFrame:
+    def _second_hop(self, first: DataFrame, rows: int | None = None) -> DataFrame:
         second, most = self._edges.df.toDF("via", "dst"), self._edges.rows
-        return fan_out_join(first.withColumnRenamed("dst", "via"), second, "via", most, most)
+        first = first.withColumnRenamed("dst", "via")
+        return fan_out_join(first, second, "via", most if rows is None else rows, most)
+
+
+def _ends_in_blocks(
+    edges: DataFrame, skipped: DataFrame | None, paths: int, best: int | None
+) -> DataFrame:
+    """The ends of all accounts but the ``skipped`` ones, over edges that form short lists."""
+    blocks, _ = blocks_and_hubs(edges, paths / _ENTRIES_PER_ROW)
+    parcels, kind = blocks.dealt(edges), edges.dtypes[0][1]
+    if skipped is not None:
+        parcels = parcels.union(blocks.dealt(skipped.toDF("skipped")))
+    for step in (_ask_for_lists, _send_lists):
+        parcels = blocks.exchanged(parcels, partial(step, blocks))
+    schema = f"src {kind}, dst {kind}, routes long, followed boolean"
+    return blocks.opened(parcels, partial(_count_ends, best), schema)
+
+
+def _ask_for_lists(blocks: Blocks, block: int, own: Columns) -> Iterator[Parcel]:
+    if "src" in own:
+        order = distinct_rows(own["src"], own["dst"])
+        ids, sizes, dst = grouped(own["src"][order], own["dst"][order])
+        asks = ~look_up(np.sort(own.get("skipped", ids[:0])), ids)[1]
+        yield block, {"id": ids, "size": sizes, "dst": dst, "asks": asks}
+        wanted = np.sort(dst[np.repeat(asks, sizes)])
+        wanted = wanted[firsts(wanted)]
+        yield from blocks.addressed({"wanted": wanted, "reader": ids[:1].repeat(len(wanted))})
+
+
+def _send_lists(blocks: Blocks, block: int, own: Columns) -> Iterator[Parcel]:
+    if "id" in own:
+        asks = own["asks"]
+        via = own["dst"][np.repeat(asks, own["size"])]
+        yield block, {"id": own["id"][asks], "size": own["size"][asks], "via": via}
+        if "wanted" in own:
+            lists = Lists(own["id"], own["size"], own["dst"])
+            yield from lists.sent(own["wanted"], own["reader"], blocks)
+
+
+def _count_ends(best: int | None, block: int, own: Columns) -> Iterator[Columns]:
+    lists = Lists(*received(own, own["id"]))
+    starts, sizes = lists.find(own["via"])
+    known, itself, via, member = coded(own["id"], own["via"], lists.members)
+    start = np.repeat(itself, own["size"]) * len(known)
+    for part in portions(start, sizes + 1):
+        edge, entry = spans(starts[part], sizes[part])
+        direct, paths = start[part] + via[part], start[part][edge] + member[entry]
+        # The lowest bit puts an edge ahead of the paths that have the same two ends.
+        keys = np.sort(np.concatenate([2 * direct, 2 * paths + 1]))
+        first = np.flatnonzero(firsts(keys >> 1))
+        (src, dst), followed = np.divmod(keys[first] >> 1, len(known)), keys[first] & 1 == 0
+        routes, kept = np.diff(first, append=len(keys)) - followed, slice(None)
+        if best is not None:
+            kept = np.flatnonzero(~followed & (src != dst))
+            kept = kept[np.argsort((src * (routes.max() + 1) - routes)[kept], kind="stable")]
+            heads = np.flatnonzero(firsts(src[kept]))
+            kept = kept[spans(heads, np.diff(heads, append=len(kept)).clip(0, max(best, 0)))[1]]
+        ends = {"src": known[src[kept]], "dst": known[dst[kept]]}
+        yield ends | {"routes": routes[kept], "followed": followed[kept]}
 
 
 def _firsts(asked: DataFrame, lists: Snapshot, key: str, order: list[Column | str]) -> DataFrame:
