@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from linkloom.operators.block import DIRECTIONS, Block
 from linkloom.operators.degrees import follower_counts
 from linkloom.operators.edge_index import EdgeIndex
-from linkloom.operators.floods import flood, hops_in, in_lanes
+from linkloom.operators.floods import flood, flooded_distances, hops_in, in_lanes
 from linkloom.operators.graph import Graph
 from linkloom.operators.link_matrix import LinkMatrix
 from linkloom.operators.parcels import Columns
@@ -43,7 +43,14 @@ def shortest_distances(
     max_hops: int | None = None,
     extra_vertices: DataFrame | None = None,
 ) -> DataFrame:
-    """Every vertex's ``dist`` from ``source``; null beyond ``max_hops``."""
+    """Every vertex's ``dist`` from ``source``; null beyond ``max_hops``.
+
+    A search without a limit floods the graph. One with a limit reads just the edges that it needs.
+    """
+    if max_hops is None:
+        seed = edges.sparkSession.range(0, 1, 1, 1).select(F.lit(source), F.lit(0))
+        with LinkMatrix(edges, extra_vertices, repeats=False) as matrix:
+            return flooded_distances(matrix, seed.toDF("id", "hops"))
     with Graph(edges, extra_vertices) as graph:
         seed = _at_zero(graph.vertices.where(F.col("id") == source))
         reached = spread(graph.index, seed, max_hops=max_hops)
@@ -202,8 +209,11 @@ def refresh_distances(edges: DataFrame, before: DataFrame, changes: DataFrame) -
     sound_up_to = placed.where(shortcut | cut).agg(F.min("src_dist")).first()[0]
     if sound_up_to is None:
         return known.df
-    with Graph(edges) as graph:
-        return spread(graph.index, known.df.where(F.col("dist") <= sound_up_to)).df
+    sound = known.df.where(F.col("dist") <= sound_up_to).select("id", "dist")
+    seeds = sound.selectExpr("id", f"if(dist = {sound_up_to}, 0, -1) AS hops")
+    with LinkMatrix(edges, repeats=False) as matrix:
+        farther = flooded_distances(matrix, seeds).where("dist > 0")
+    return sound.union(farther.withColumn("dist", F.col("dist") + sound_up_to))
 
 
 def in_both_directions(seeds: DataFrame) -> DataFrame:

@@ -164,6 +164,8 @@ class StoredTable:
             if len(on) == 1:
                 return rows
         if on == self._key:
+            if not fits_broadcast(self._spark, table_bytes(keys, matching.rows)):
+                rows = BloomFilter(keys, matching.rows).sift(rows)
             return rows.join(broadcast_if_small(keys, matching.rows), on, "left_semi")
         return lookup_join(rows, keys, on, matching.rows, "left_semi")
 

@@ -1,6 +1,7 @@
 """What reading a changed edge store moves."""
 
 from linkloom.jobs.edge_store import EdgeStore
+from linkloom.plans.lineage import materialize
 from linkloom.plans.rows import small_table
 from tests.comparing import rows, rows_shuffled
 from tests.samples import WIDE_RING, at
@@ -16,3 +17,12 @@ def test_events_too_many_to_broadcast_leave_the_other_edges_in_place(
     store.merge_events("log", small_table(spark, log, schema))
     assert rows(store.edges()) == sorted([*WIDE_RING[1:], (50, 51)])
     assert rows_shuffled(store.edges()) < 20
+
+
+def test_the_rows_of_changed_pairs_are_picked_before_the_shuffle(
+    spark, edges_of, tmp_path, as_if_large
+):
+    store = EdgeStore(spark, f"{tmp_path}/store")
+    store.load(edges_of(WIDE_RING))
+    found = store.table.read(matching=materialize(edges_of(WIDE_RING[::20]))).select("src", "dst")
+    assert rows_shuffled(found) < 100 and rows(found) == WIDE_RING[::20]
