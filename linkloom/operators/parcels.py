@@ -93,7 +93,9 @@ class Blocks:
         def run(received: pa.Table) -> pa.Table:
             return as_table(work(received["block"][0].as_py(), unpacked(received)), fields)
 
-        return self.delivered(parcels).groupBy("block").applyInArrow(run, schema)
+        # After a single partition, Spark would keep all later groupings in that one task too.
+        delivered = parcels.repartitionById(max(self.count, 2), "block")
+        return delivered.groupBy("block").applyInArrow(run, schema)
 
 
 def blocks_and_hubs(links: DataFrame, work: float = 0) -> tuple[Blocks, list]:
