@@ -22,7 +22,7 @@ from linkloom.plans.joins import lookup_join
 from linkloom.plans.lineage import Snapshot, materialize
 from linkloom.plans.pruning import WRITE_SETTINGS, listed_keys
 from linkloom.plans.rows import small_table
-from linkloom.plans.sizing import broadcast_if_small, fits_broadcast, table_bytes
+from linkloom.plans.sizing import fits_broadcast, table_bytes
 from linkloom.session import temporary_settings
 from linkloom.sources.folders import Folder
 
@@ -164,9 +164,11 @@ class StoredTable:
             if len(on) == 1:
                 return rows
         if on == self._key:
-            if not fits_broadcast(self._spark, table_bytes(keys, matching.rows)):
-                rows = BloomFilter(keys, matching.rows).sift(rows)
-            return rows.join(broadcast_if_small(keys, matching.rows), on, "left_semi")
+            if fits_broadcast(self._spark, table_bytes(keys, matching.rows)):
+                return rows.join(F.broadcast(keys), on, "left_semi")
+            # Spark would move a semi join below the filter, and so shuffle all rows.
+            likely = BloomFilter(keys, matching.rows).sift(rows)
+            return likely.join(keys.distinct(), on)
         return lookup_join(rows, keys, on, matching.rows, "left_semi")
 
     def _visible(self, rows: DataFrame) -> DataFrame:
